@@ -7,7 +7,7 @@ row per calendar day, which is what makes per-series windows safe everywhere els
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import in_usd, is_extreme
@@ -29,19 +29,20 @@ def standardize_returns(feed: DataFrame, columns: Mapping[str, str] | None = Non
 
     `columns` maps a standard name to the feed's own, for names that aren't known here.
     """
-    delivered = {name.lower(): name for name in feed.columns}
+    types = {name.lower(): data_type for name, data_type in feed.dtypes}
 
-    def find(standard: str) -> str:
+    def find(standard: str, data_type: str) -> Column:
         names = [columns[standard]] if standard in (columns or {}) else FEED_COLUMNS[standard]
-        for name in names:
-            if name.lower() in delivered:
-                return delivered[name.lower()]
+        for name in map(str.lower, names):
+            if name in types:
+                # Even a cast that changes nothing can keep filters from reaching a database.
+                return F.col(name) if types[name] == data_type else F.col(name).cast(data_type)
         raise MissingColumnError("the return feed", [standard])
 
     return feed.select(
-        F.col(find("as_of_date")).cast("date").alias("as_of_date"),
-        F.col(find("benchmark_id")).cast("string").alias("benchmark_id"),
-        F.nanvl(F.col(find("return")).cast("double"), F.lit(None)).alias("return"),
+        find("as_of_date", "date").alias("as_of_date"),
+        find("benchmark_id", "string").alias("benchmark_id"),
+        F.nanvl(find("return", "double"), F.lit(None)).alias("return"),
     )
 
 

@@ -1,5 +1,8 @@
 """Options under which the text formats carry every value unchanged."""
 
+# These store no types, so they take theirs from the table's declaration.
+TEXT_FORMATS = ("csv", "json")
+
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV = {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.session import concurrently
-from plumbline.sources.formats import READ_OPTIONS
+from plumbline.sources.formats import READ_OPTIONS, TEXT_FORMATS
 from plumbline.sources.remote import RemoteWarehouse
 from plumbline.sources.schemas import (
     BIGINT,
@@ -117,25 +117,28 @@ class Warehouse:
         """
         declared = TABLES[name].schema
         if location.kind == "json":
-            require_columns(name, declared.names, self._json_keys(location.address, declared.names))
-            return declared
-        reader = self.spark.read.options(**READ_OPTIONS[location.kind])
-        stored = reader.load(location.address, location.kind).schema
-        require_columns(name, declared.names, stored.names)
-        if location.kind != "csv":
+            columns = self._json_keys(location.address, declared.names)
+        else:
+            reader = self.spark.read.options(**READ_OPTIONS[location.kind])
+            stored = reader.load(location.address, location.kind).schema
+            columns = stored.names
+        require_columns(name, declared.names, columns)
+        if location.kind not in TEXT_FORMATS:
             return stored
         types = {field.name: field.dataType for field in declared}
         return T.StructType(
-            [T.StructField(column, types.get(column.lower(), STRING)) for column in stored.names]
+            [T.StructField(column, types.get(column.lower(), STRING)) for column in columns]
         )
 
     def _json_keys(self, path: str, wanted: list[str]) -> list[str]:
-        """The wanted keys that any record has. Usually the first record settles it."""
-        keys = F.array_intersect(F.json_object_keys("value"), F.lit(wanted))
+        """The wanted keys that any record has, as spelled there. Often one record settles it."""
+        keys = F.filter(F.json_object_keys("value"), lambda key: F.lower(key).isin(wanted))
         records = self.spark.read.text(path).select(keys.alias("keys")).dropna()
         first = records.first()
-        if first is None or len(first["keys"]) == len(wanted):
+        if first is None:
             return wanted
+        if len(first["keys"]) == len(wanted):
+            return first["keys"]
         return [key for (key,) in records.select(F.explode("keys")).distinct().collect()]
 
 
