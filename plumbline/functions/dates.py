@@ -1,5 +1,6 @@
 """Calendar expressions that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -9,6 +10,12 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def date_array(dates: Iterable[date]) -> Column:
+    """A literal array of dates, built with one call to the JVM however many there are."""
+    literals = ", ".join(f"DATE '{each.isoformat()}'" for each in dates)
+    return F.expr(f"CAST(array({literals}) AS array<date>)")
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the date's calendar month."""
     return F.trunc(day, "month")

@@ -17,6 +17,10 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def nan_as_null(value: Column | str) -> Column:
+    return F.nanvl(value, F.lit(None))
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

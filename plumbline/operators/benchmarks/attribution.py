@@ -13,10 +13,10 @@ from plumbline.operators.benchmarks.fundamentals import (
     fundamental_spans,
     newest_fundamentals,
 )
-from plumbline.operators.benchmarks.membership import member_spans, with_names
+from plumbline.operators.benchmarks.membership import LIST_KEY, member_spans, with_names
 from plumbline.operators.prices import ticker_returns
-from plumbline.operators.relational import lookup, salted_join
-from plumbline.operators.returns import current_usd_returns
+from plumbline.operators.relational import lookup, salted_join, spread, union_all
+from plumbline.operators.returns import DAY_KEY, current_usd_returns
 
 # Price-to-book ratios below these limits make a member 'value' or 'core'; the rest is 'growth'.
 VALUE_BELOW = 1.0
@@ -41,26 +41,21 @@ def attribution_fact(
     `attribution_fact_point_in_time`.
     """
     start, end = months_before(as_of, months), F.col("next_rebalance_date")
-    days = with_names(usd_returns.where(F.col("trade_date") >= start), master)
-    unexpired = constituents.where(end.isNull() | (end >= start)).drop(*DIMENSIONS)
-    newest = newest_fundamentals(fundamentals, *_FACT_RATIOS, *DIMENSIONS)
-    members = lookup(unexpired, newest, "ticker", "left").withColumn(
-        "valid_until", end if half_open else F.date_add(end, 1)
+    days = usd_returns.where(F.col("trade_date") >= start).select(*DAY_KEY, "total_return_usd")
+    unexpired = constituents.where(end.isNull() | (end >= start)).select(
+        *LIST_KEY, "ticker", "weight", F.date_add(end, 0 if half_open else 1).alias("valid_until")
     )
-    # All lookups come first, so that the multiplied rows are never shuffled.
-    return (
-        salted_join(members, days, ["benchmark_id"], "ticker", sized_by=unexpired)
-        .where(in_span("trade_date", "as_of_date", "valid_until"))
-        .select(
-            "trade_date",
-            "benchmark_id",
-            "benchmark_name",
-            "ticker",
-            "weight",
-            "total_return_usd",
-            *_FACT_RATIOS,
-            *DIMENSIONS,
-        )
+    newest = newest_fundamentals(fundamentals, *_FACT_RATIOS, *DIMENSIONS)
+    members = lookup(unexpired, newest, "ticker", "left")
+    return _member_days(members, with_names(days, master), (unexpired, days)).select(
+        "trade_date",
+        "benchmark_id",
+        "benchmark_name",
+        "ticker",
+        "weight",
+        "total_return_usd",
+        *_FACT_RATIOS,
+        *DIMENSIONS,
     )
 
 
@@ -73,38 +68,50 @@ def attribution_fact_point_in_time(
 ) -> DataFrame:
     """One row per benchmark, day and member in force, with only what was known on that day."""
     start = months_before(as_of, months)
-    days = current_usd_returns(usd_returns.where(F.col("trade_date") >= start), as_of)
+    recent = usd_returns.where(F.col("trade_date") >= start)
     known = constituents.where(F.col("as_of_date") <= as_of)
     spans = member_spans(known, "weight", *DIMENSIONS, since=start)
-
-    # Members carry their ticker's few relevant periods into the join, newest first. Each day
-    # then picks its own in place, and the multiplied rows are never shuffled.
-    period = F.struct("period_end_date", *_FACT_RATIOS)
-    periods = (
-        fundamental_spans(fundamentals.where(F.col("period_end_date") <= as_of), *_FACT_RATIOS)
-        .where(F.col("superseded_on").isNull() | (F.col("superseded_on") > start))
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(period), asc=False).alias("periods"))
-    )
-    ended = F.filter("periods", lambda each: each["period_end_date"] <= F.col("trade_date"))
     unexpired = known.where(F.coalesce(F.col("next_rebalance_date") > start, F.lit(True)))
-    members = lookup(spans, periods, "ticker", "left")
+    members = _cut_at_periods(spans, fundamentals.where(F.col("period_end_date") <= as_of), start)
+    return _member_days(members, current_usd_returns(recent, as_of), (unexpired, recent)).select(
+        "trade_date",
+        "benchmark_id",
+        "ticker",
+        "weight",
+        *DIMENSIONS,
+        F.col("return").alias("total_return_usd"),
+        "period_end_date",
+        *_FACT_RATIOS,
+    )
+
+
+def _cut_at_periods(spans: DataFrame, fundamentals: DataFrame, since: Column) -> DataFrame:
+    """Member spans cut into pieces, in each of which one period, or none, is the ticker's newest."""
+    reported = fundamental_spans(fundamentals, *_FACT_RATIOS)
+    before_first = reported.groupBy("ticker").agg(F.min("period_end_date").alias("superseded_on"))
+    periods = union_all([reported, before_first], fill_missing=True)
+    first = F.greatest("as_of_date", "period_end_date", since)
+    until = F.least("valid_until", "superseded_on")
     return (
-        salted_join(members, days, ["benchmark_id"], "ticker", sized_by=unexpired)
-        .where(in_span("trade_date", "as_of_date", "valid_until"))
-        .withColumn("period", F.get(ended, 0))
-        .select(
-            "trade_date",
-            "benchmark_id",
-            "ticker",
-            "weight",
-            *DIMENSIONS,
-            F.col("return").alias("total_return_usd"),
-            "period.*",
-        )
+        lookup(spans, periods, "ticker", "left")
+        .where(until.isNull() | (first < until))
+        .withColumns({"as_of_date": first, "valid_until": until})
+        .drop("superseded_on")
     )
 
 
+def _member_days(
+    members: DataFrame, days: DataFrame, sized_by: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    """Each member row with each of its benchmark's days in `[as_of_date, valid_until)`.
+
+    This multiplies the rows, so it must be the last step that shuffles. Members are dealt evenly
+    in case the days are small enough to broadcast; if they aren't, a huge benchmark is sliced.
+    """
+    paired = salted_join(spread(members, *LIST_KEY, "ticker"), days, "benchmark_id", sized_by)
+    return paired.where(in_span("trade_date", "as_of_date", "valid_until"))
+
+
 def return_contribution(constituents: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
     """Monthly sums of member weight times daily USD return, by sector and by country."""
     members = member_spans(constituents, "weight", *DIMENSIONS, since=_first_priced(prices))

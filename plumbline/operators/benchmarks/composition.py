@@ -11,7 +11,7 @@ from plumbline.operators.benchmarks.membership import (
     newest_lists,
     with_names,
 )
-from plumbline.operators.relational import lookup, top_per_key
+from plumbline.operators.relational import lookup, sorted_by, top_per_key
 from plumbline.session import checkpointed
 
 DIMENSIONS = ("sector", "country")
@@ -31,11 +31,10 @@ def latest_constituents(
     constituents: DataFrame, master: DataFrame, per_benchmark: bool = False
 ) -> DataFrame:
     """The stored member rows of the newest rebalance date, heaviest first in each benchmark."""
-    return (
-        with_names(newest_lists(constituents, per_benchmark), master)
-        .select("as_of_date", "benchmark_id", "benchmark_name", "ticker", "weight", *DIMENSIONS)
-        .orderBy("benchmark_id", F.desc_nulls_last("weight"), "ticker")
+    members = with_names(newest_lists(constituents, per_benchmark), master).select(
+        "as_of_date", "benchmark_id", "benchmark_name", "ticker", "weight", *DIMENSIONS
     )
+    return sorted_by(members, "benchmark_id", F.desc_nulls_last("weight"), "ticker")
 
 
 def top_constituents(

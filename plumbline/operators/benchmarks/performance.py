@@ -10,6 +10,7 @@ from plumbline.functions.dates import month_of, months_before
 from plumbline.functions.numeric import compounded, in_usd
 from plumbline.operators.benchmarks.membership import with_names
 from plumbline.operators.prices import price_vs_sma
+from plumbline.operators.relational import sorted_by
 from plumbline.operators.returns import current_usd_returns
 
 TRAILING_MONTHS = (1, 3, 6, 12)
@@ -32,7 +33,7 @@ def fx_normalized_returns(
         "fx_rate_to_usd",
         in_usd("total_return_local").alias("total_return_usd"),
     )
-    return named.orderBy("trade_date", "benchmark_id")
+    return sorted_by(named, "trade_date", "benchmark_id")
 
 
 def monthly_returns(usd_returns: DataFrame) -> DataFrame:

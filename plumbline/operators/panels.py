@@ -4,6 +4,7 @@ A vector is as long as the lookback window, so rows have a fixed size while thei
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -11,40 +12,52 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.dates import date_array
 from plumbline.functions.numeric import array_total, or_zero
 from plumbline.functions.vectors import dot, to_matrix
-from plumbline.operators.relational import last_dates
+from plumbline.operators.relational import spread
+from plumbline.session import checkpointed
 from plumbline.settings import Lookback
 
 SERIES_PER_BLOCK = 512
 
 
-def window_series(daily: DataFrame, key: str, n_dates: int) -> DataFrame:
-    """`key, n_obs, returns` over the last `n_dates` dates; a missing date is a null element."""
-    calendar = last_dates(daily, n_dates)
-    observed = F.col("observed")
+def window_series(daily: DataFrame, key: str, as_of: date, n_dates: int) -> DataFrame:
+    """`key, n_obs, returns` over the last `n_dates` dates; a missing date is a null element.
+
+    Only the weeks that normally hold that many trading dates are read, and the filter reaches
+    the scan. If they turn out to hold fewer, the whole history is read after all.
+    """
+    day, observed = F.col("trade_date"), F.col("observed")
+    newest_first = F.sort_array(F.collect_list(F.struct(day, "return")), asc=False)
+    known = daily.where(day <= as_of)
+    for rows in (known.where(day >= as_of - timedelta(weeks=n_dates / 4.75 + 2)), known):
+        packed = checkpointed(
+            spread(rows, key).groupBy(key).agg(F.slice(newest_first, 1, n_dates).alias("observed"))
+        )
+        dates = packed.select(F.explode(observed["trade_date"]).alias("trade_date")).distinct()
+        calendar = [row.trade_date for row in dates.orderBy(day.desc()).take(n_dates)]
+        if len(calendar) == n_dates:
+            break
+
+    inside = F.filter(observed, lambda each: each["trade_date"] >= min(calendar, default=as_of))
     missing = F.arrays_zip(
-        F.array_except(calendar, observed["trade_date"]).alias("trade_date"),
+        F.array_except(date_array(calendar), observed["trade_date"]).alias("trade_date"),
         F.array().cast("array<double>").alias("return"),
     )
-    return (
-        daily.where(F.col("trade_date") >= F.get(calendar, 0))
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("trade_date", "return")).alias("observed"))
-        .select(
-            key,
-            F.size(observed).alias("n_obs"),
-            F.sort_array(F.concat(observed, missing))["return"].alias("returns"),
-        )
+    return packed.withColumn("observed", inside).select(
+        key,
+        F.size(observed).alias("n_obs"),
+        F.sort_array(F.concat(observed, missing))["return"].alias("returns"),
     )
 
 
-def unit_vectors(daily: DataFrame, lookback: Lookback = Lookback()) -> DataFrame:
+def unit_vectors(daily: DataFrame, as_of: date, lookback: Lookback = Lookback()) -> DataFrame:
     """`benchmark_id, length, vector` for the well-covered series that aren't constant.
 
     A vector is the series less its mean, 0 on missing dates, divided by its `length`.
     """
-    usable = window_series(daily, "benchmark_id", lookback.days).where(
+    usable = window_series(daily, "benchmark_id", as_of, lookback.days).where(
         (F.col("n_obs") >= lookback.min_obs) & (F.array_min("returns") < F.array_max("returns"))
     )
     mean = array_total("returns") / F.col("n_obs")

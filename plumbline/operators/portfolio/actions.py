@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import or_zero
+from plumbline.functions.numeric import nan_as_null, or_zero
 from plumbline.functions.text import fill, money, percent
 from plumbline.operators.portfolio.policies import (
     action_setting,
@@ -37,7 +37,7 @@ def drifted_targets() -> Column:
             target["asset_class"].alias("asset_class"),
             weight.alias("current_weight"),
             target["target_weight"].alias("target_weight"),
-            (weight - target["target_weight"]).alias("drift"),
+            (weight - nan_as_null(target["target_weight"])).alias("drift"),
         ),
     )
     threshold = action_setting("rebalance_threshold", 0.0)

@@ -8,8 +8,8 @@ from plumbline.functions.text import clean_symbol
 from plumbline.operators.benchmarks.fundamentals import newest_fundamentals
 from plumbline.operators.benchmarks.membership import newest_lists
 from plumbline.operators.portfolio.valuation import positions
-from plumbline.operators.relational import lookup, salted_join
-from plumbline.session import checkpointed
+from plumbline.operators.relational import lookup
+from plumbline.session import checkpointed, written
 
 UNKNOWN_SECTOR = "UNKNOWN"
 UNRESOLVED_SECTOR = "UNRESOLVED"
@@ -24,9 +24,9 @@ def fund_look_through(
     Funds are resolved among themselves first, so the holdings take part in a single join.
     """
     valued = positions(holdings).where(F.col("value").isNotNull())
-    mixes = _sector_mixes(constituents, fundamentals, max_depth)
+    mixes = written(_sector_mixes(constituents, fundamentals, max_depth))
     return (
-        salted_join(valued, mixes, ["symbol"], "holding_id", "left", sized_by=holdings)
+        lookup(valued, mixes, "symbol", "left")
         .fillna({"sector": UNKNOWN_SECTOR, "share": 1.0})
         .groupBy("portfolio_id", "sector")
         .agg(F.sum(F.col("value") * F.col("share")).alias("exposure"))
@@ -52,7 +52,7 @@ def _sector_mixes(constituents: DataFrame, fundamentals: DataFrame, max_depth: i
 
     # Plain members collapse into their sectors here; only funds in funds keep their symbol.
     is_fund = F.col("is_fund").isNotNull()
-    parts = checkpointed(
+    parts = written(
         lookup(lookup(members, funds, "fund"), symbols, "symbol", "left")
         .groupBy(
             "fund",
@@ -74,16 +74,17 @@ def _open_funds(parts: DataFrame, max_depth: int) -> DataFrame:
     nested = parts.where(F.col("inner").isNotNull()).select(
         "fund", "inner", F.col("share").alias("stake")
     )
-    mix = parts.drop("inner")
+    mix = _summed(parts)
     for _ in range(max_depth - 1):
-        inner = mix.groupBy(F.col("fund").alias("inner"), "sector").agg(
-            F.sum("share").alias("share")
-        )
-        passed_on = lookup(nested, inner, "inner").select(
+        passed_on = lookup(nested, mix.withColumnRenamed("fund", "inner"), "inner").select(
             "fund", "sector", (F.col("stake") * F.col("share")).alias("share")
         )
-        mix = direct.unionByName(passed_on)
-    return checkpointed(mix.groupBy("fund", "sector").agg(F.sum("share").alias("share")))
+        mix = _summed(direct.unionByName(passed_on))
+    return mix
+
+
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("fund", "sector").agg(F.sum("share").alias("share"))
 
 
 def symbol_reach(holdings: DataFrame, portfolios: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.dates import date_array
 from plumbline.functions.numeric import total
 from plumbline.operators.prices import usd_closes
 from plumbline.operators.relational import lookup, top_per_key
+from plumbline.session import written
 
 
 def portfolio_daily_pnl(
@@ -26,8 +28,8 @@ def portfolio_daily_pnl(
         known = F.filter("quotes", lambda quote: quote["trade_date"] <= report_day)
         return F.coalesce(F.array_max(known)["usd_close"], "opening")
 
-    days = F.lit(report_days).cast("array<date>")
-    closes = (
+    days = date_array(report_days)
+    closes = written(
         usd_closes(prices, end)
         .groupBy(F.col("ticker").alias("symbol"))
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import as_column
+from plumbline.functions.numeric import nan_as_null
 from plumbline.operators.portfolio.valuation import largest_positions, portfolio_totals
 
 
@@ -30,8 +30,9 @@ def portfolio_book(holdings: DataFrame, portfolios: DataFrame, top: int | None =
 
 
 def class_entry(entries: Column | str, asset_class: Column, field: str) -> Column:
-    """A field of a list's entry for an asset class; null if there is none."""
-    return F.get(F.filter(entries, lambda each: each["asset_class"] == asset_class), 0)[field]
+    """A number in a list's entry for an asset class; null if it is absent or NaN."""
+    entry = F.get(F.filter(entries, lambda each: each["asset_class"] == asset_class), 0)
+    return nan_as_null(entry[field])
 
 
 def action_setting(name: str, default: float) -> Column:
@@ -40,7 +41,7 @@ def action_setting(name: str, default: float) -> Column:
 
 def joined_lists(*lists: Column | str) -> Column:
     """The lists one after another; a null list counts as empty."""
-    return F.concat(*(F.coalesce(as_column(each), F.array()) for each in lists))
+    return F.concat(*(F.coalesce(each, F.array()) for each in lists))
 
 
 def explode_policies(portfolios: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def explode_policies(portfolios: DataFrame) -> DataFrame:
             place.cast("bigint").alias("ord"),
             scenario.alias("scenario"),
             asset_class.alias("asset_class"),
-            value.alias("value"),
+            nan_as_null(value).alias("value"),
         )
 
     def rows(entries, field: str, *heading) -> Column:

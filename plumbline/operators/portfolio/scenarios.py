@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import array_total, or_zero, percentiles
+from plumbline.functions.numeric import array_total, nan_as_null, or_zero, percentiles
 from plumbline.operators.portfolio.policies import class_entry, portfolio_book
 
 # A scenario's entry for this class applies to every class that it doesn't name.
@@ -16,7 +16,7 @@ def shocked(entries: str, amount: str, scenario: Column) -> Column:
     def effect(entry: Column) -> Column:
         named = class_entry(scenario["shocks"], entry["asset_class"], "shock")
         default = class_entry(scenario["shocks"], F.lit(DEFAULT_CLASS), "shock")
-        return entry[amount] * F.coalesce(named, default)
+        return nan_as_null(entry[amount]) * F.coalesce(named, default)
 
     return array_total(F.transform(entries, effect))
 
@@ -47,7 +47,7 @@ def stress_tests(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 def what_if_rebalanced(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Each scenario's result as the portfolio stands, and if it were at its targets."""
-    has_target = F.exists("policy_targets", lambda target: target["target_weight"].isNotNull())
+    has_target = F.exists("policy_targets.target_weight", lambda w: nan_as_null(w).isNotNull())
 
     def outcomes(scenario: Column) -> Column:
         at_target = F.col("total_value") * shocked("policy_targets", "target_weight", scenario)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import total
 from plumbline.functions.text import clean_symbol
-from plumbline.operators.relational import top_per_key
+from plumbline.operators.relational import spread, top_per_key
 
 TOP_POSITIONS = 5
 
@@ -94,7 +94,8 @@ def portfolio_totals(holdings: DataFrame) -> DataFrame:
             total(value * value).alias("squares"),
         )
     )
-    return classes.groupBy("portfolio_id").agg(
+    by_portfolio = spread(classes, "portfolio_id").groupBy("portfolio_id")
+    return by_portfolio.agg(
         F.sum("n_positions").alias("n_positions"),
         F.sum(value).alias("total_value"),
         total(F.when(F.col("asset_class").isNotNull(), value)).alias("classified_value"),

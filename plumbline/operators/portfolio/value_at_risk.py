@@ -16,11 +16,12 @@ from plumbline.functions.vectors import from_matrix, to_matrix
 from plumbline.operators.panels import window_series
 from plumbline.operators.portfolio.valuation import positions
 from plumbline.operators.prices import ticker_returns
-from plumbline.session import checkpointed
 
 TAIL_SHARE = Fraction(1, 20)
 SYMBOLS_PER_BLOCK = 8192
-POSITIONS_PER_TILE = 50_000
+
+# Every tile gets its own copy of a block, so it needs enough positions to be worth that.
+POSITIONS_PER_SYMBOL = 24
 
 _MAX_BLOCKS = 1 << 15
 _MEASURES = ("var_95", "expected_shortfall", "pnl_volatility")
@@ -33,7 +34,7 @@ def portfolio_value_at_risk(
     as_of: date,
     n_dates: int = TRADING_DAYS,
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
-    positions_per_tile: int = POSITIONS_PER_TILE,
+    positions_per_symbol: int = POSITIONS_PER_SYMBOL,
 ) -> DataFrame:
     """Each portfolio's one-day 95% value at risk, expected shortfall and annualized volatility.
 
@@ -42,14 +43,15 @@ def portfolio_value_at_risk(
     matrix and the dense symbols-by-dates matrix instead.
     """
     moves = ticker_returns(prices, as_of).withColumnRenamed("ticker", "symbol")
-    series = checkpointed(window_series(moves, "symbol", n_dates))
+    series = window_series(moves, "symbol", as_of, n_dates)
     n_symbols, window = series.agg(F.count("*"), F.max(F.size("returns"))).first()
     if not n_symbols or window < 2:
         unknown = dict.fromkeys(_MEASURES, F.lit(None).cast("double"))
         return holdings.select("portfolio_id").distinct().withColumns(unknown)
 
     n_blocks = min(math.ceil(n_symbols / symbols_per_block), _MAX_BLOCKS)
-    tiles = _tiles(holdings, series, n_blocks, positions_per_tile)
+    block_size = max(n_symbols // n_blocks, symbols_per_block // 8)
+    tiles = _tiles(holdings, _as_bytes(series), n_blocks, block_size * positions_per_symbol)
     if n_blocks == 1:
         return tiles.applyInArrow(
             lambda stakes, block: pa.table(_tail_measures(*_replay(stakes, block, window))),
@@ -75,6 +77,16 @@ def portfolio_value_at_risk(
     return parts.groupBy("portfolio_id").agg(whole.alias("pnl")).mapInArrow(measure, _RESULT_DDL)
 
 
+def _as_bytes(series: DataFrame) -> DataFrame:
+    """Each series as raw doubles, 0 where missing. These are far cheaper to copy than arrays."""
+
+    @F.arrow_udf("binary")
+    def pack(returns: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in np.nan_to_num(to_matrix(returns))], pa.binary())
+
+    return series.select("symbol", pack("returns").alias("returns"))
+
+
 def _tiles(
     holdings: DataFrame, series: DataFrame, n_blocks: int, positions_per_tile: int
 ) -> PandasCogroupedOps:
@@ -92,7 +104,8 @@ def _tiles(
         placed = rows.select("*", block).join(shards, "block").withColumn("shard", shard)
         return placed.drop("n_shards").groupBy("block", "shard")
 
-    stakes = positions(holdings).groupBy("portfolio_id", "symbol").agg(total("value").alias("value"))
+    lots = positions(holdings).groupBy("portfolio_id", "symbol")
+    stakes = lots.agg(total("value").alias("value"))
     own_shard = F.pmod(F.xxhash64("portfolio_id"), "n_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
     return sharded(stakes, own_shard).cogroup(sharded(series, every_shard))
@@ -103,7 +116,7 @@ def _replay(stakes: pa.Table, block: pa.Table, window: int) -> tuple[np.ndarray,
     ids, owner = np.unique(stakes["portfolio_id"].to_numpy(), return_inverse=True)
     # The extra last column stays 0 and stands for every symbol without prices.
     by_date = np.zeros((window, len(block) + 1))
-    by_date[:, :-1] = np.nan_to_num(to_matrix(block["returns"], window)).T
+    by_date[:, :-1] = np.frombuffer(b"".join(block["returns"].to_pylist())).reshape(-1, window).T
     column = pc.index_in(stakes["symbol"], block["symbol"]).fill_null(len(block)).to_numpy()
     value = stakes["value"].to_numpy()
     pnl = np.empty((window, len(ids)))

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 20_000
+from plumbline.session import parallelism
+
+ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -19,6 +21,14 @@ def for_each(frame: DataFrame, name: str, values: Sequence, data_type: str) -> D
     return frame.withColumn(name, F.explode(F.lit(list(values)).cast(f"array<{data_type}>")))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys at full width, ahead of work that is heavy for its input's size.
+
+    Adaptive execution would see only the few bytes and merge the partitions.
+    """
+    return frame.repartition(parallelism(frame.sparkSession), *keys)
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest `version` columns for each key; null is the lowest version.
 
@@ -55,43 +65,50 @@ def lookup(
 
 
 def salted_join(
-    members: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    sized_by: DataFrame | None = None,
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """An inner or left equi-join that cuts each hot key of `members` into slices.
+    """An inner many-to-many join that spreads each hot key over a grid of tasks.
 
-    It is for joins that multiply their input, where adaptive execution sees no skew because it
-    looks only at input sizes. A hot key's members are dealt out by `spread_by`, and its rows in
-    `others` are repeated per slice. Keys beyond the `MAX_HOT_KEYS` largest join unsliced, which
-    bounds the broadcast; none of them can hold more than one in `MAX_HOT_KEYS` rows.
+    Adaptive execution judges skew by input bytes, so it misses a key that is hot in the output.
+    Here a hot key's rows are dealt into slices on either side, and every slice meets every slice
+    of the other side. Keys beyond the `MAX_HOT_KEYS` largest join unsliced, which bounds the
+    broadcast; none of them can make up more than one in `MAX_HOT_KEYS` of the work.
 
-    Keys are counted in `sized_by` if given: a cheaper frame with at least as many rows per key.
+    Keys are counted in `sized_by` if given: two cheaper frames with about as many rows per key.
     """
-    keys = list(keys)
-    hot = F.broadcast(
-        (members if sized_by is None else sized_by)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_HOT_KEYS)
+    names = ("_left", "_right")
+    most = 4 * parallelism(left.sparkSession)
+    sides = union_all(
+        frame.select(key, F.lit(name).alias("side"))
+        for name, frame in zip(names, sized_by or (left, right))
     )
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(frame: DataFrame, number: Column) -> DataFrame:
-        return frame.join(hot, keys, "left").withColumn("_slice", number).drop("_slices")
-
-    dealt = sliced(members, F.pmod(F.xxhash64(spread_by), slices))
-    repeated = sliced(others, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
-
-
-def last_dates(frame: DataFrame, n_dates: int) -> Column:
-    """A scalar subquery: the frame's last `n_dates` distinct trade dates, in order."""
-    dates = frame.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(n_dates)
-    return dates.agg(F.sort_array(F.collect_list("trade_date"))).scalar()
+    slices = {
+        name: F.least(F.ceil(F.count_if(F.col("side") == name) / rows_per_slice), F.lit(most))
+        for name in names
+    }
+    cells = F.col("_left") * F.col("_right")
+    counted = sides.groupBy(key).agg(*(count.alias(name) for name, count in slices.items()))
+    hot = F.broadcast(counted.where(cells > 1).orderBy(cells.desc(), key).limit(MAX_HOT_KEYS))
+
+    def on_grid(frame: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number tells exact copies apart, and is the same when a task is retried.
+        salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
+        return (
+            frame.withColumn("_salt", salt)
+            .join(hot, key, "left")
+            .fillna(1, list(names))
+            .withColumn(own, F.pmod("_salt", own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .drop("_salt")
+        )
+
+    return on_grid(left, *names).join(on_grid(right, *reversed(names)), [key, *names]).drop(*names)
+
+
+def sorted_by(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Like `orderBy`, except that a huge run of ties can span several tasks."""
+    return frame.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")

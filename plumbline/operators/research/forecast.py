@@ -24,9 +24,9 @@ _MAX_EXAMPLES_PER_TASK = 5_000_000
 class Boosting:
     """Returns are mostly noise, so the trees are few and shallow."""
 
-    n_trees: int = 8
-    max_depth: int = 3
-    learning_rate: float = 0.2
+    n_trees: int = 6
+    max_depth: int = 2
+    learning_rate: float = 0.4
     min_examples: int = 500
     seed: int = 7
 

@@ -10,16 +10,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import TRADING_DAYS, annualized_volatility, or_zero, percentiles
+from plumbline.operators.panels import window_series
 from plumbline.operators.prices import ticker_returns
-from plumbline.operators.relational import last_dates, lookup
+from plumbline.operators.relational import lookup, spread
 from plumbline.operators.returns import DAY_KEY, universe_members, without_extremes
-from plumbline.session import checkpointed, parallelism
+from plumbline.session import checkpointed
 from plumbline.settings import Lookback
 
 
-def volatility(daily: DataFrame, universe: DataFrame, lookback: Lookback = Lookback()) -> DataFrame:
+def volatility(
+    daily: DataFrame, universe: DataFrame, as_of: date, lookback: Lookback = Lookback()
+) -> DataFrame:
     """Each member's annualized volatility; null if too little of the window is observed."""
-    members = universe_members(universe).join(_series_risk(daily, lookback), "benchmark_id", "left")
+    measured = (
+        window_series(daily, "benchmark_id", as_of, lookback.days)
+        .select("benchmark_id", F.explode("returns").alias("recent"))
+        .groupBy("benchmark_id")
+        .agg(F.count("recent").alias("n_obs"), _volatility_if_covered("recent", lookback))
+    )
+    members = universe_members(universe).join(measured, "benchmark_id", "left")
     return members.select(
         "asset_class",
         "benchmark_id",
@@ -29,13 +38,29 @@ def volatility(daily: DataFrame, universe: DataFrame, lookback: Lookback = Lookb
     )
 
 
+def _volatility_if_covered(returns: str, lookback: Lookback) -> Column:
+    is_covered = F.count(returns) >= lookback.min_obs
+    return F.when(is_covered, annualized_volatility(returns)).alias("volatility")
+
+
 def cross_asset_heatmap(
     daily: DataFrame, universe: DataFrame, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """Each member's latest return and volatility beside the means of its asset class."""
+    day = F.col("trade_date")
+    window = daily.select(day).distinct().orderBy(day.desc()).limit(lookback.days)
+    measured = (
+        daily.withColumn("recent", F.when(day >= window.agg(F.min(day)).scalar(), F.col("return")))
+        .groupBy("benchmark_id")
+        .agg(
+            F.max(day).alias("latest_date"),
+            F.max_by("return", day).alias("latest_return"),
+            _volatility_if_covered("recent", lookback),
+        )
+    )
     cells = checkpointed(
         universe_members(universe)
-        .join(_series_risk(daily, lookback), "benchmark_id")
+        .join(measured, "benchmark_id")
         .select("asset_class", "benchmark_id", "latest_date", "latest_return", "volatility")
     )
     # Whoever reported on a class's latest date has it as their own latest date too.
@@ -51,21 +76,6 @@ def cross_asset_heatmap(
     return lookup(cells, classes, "asset_class")
 
 
-def _series_risk(daily: DataFrame, lookback: Lookback) -> DataFrame:
-    in_window = F.col("trade_date") >= F.get(last_dates(daily, lookback.days), 0)
-    n_obs = F.count("recent")
-    return (
-        daily.withColumn("recent", F.when(in_window, F.col("return")))
-        .groupBy("benchmark_id")
-        .agg(
-            F.max("trade_date").alias("latest_date"),
-            F.max_by("return", "trade_date").alias("latest_return"),
-            n_obs.alias("n_obs"),
-            F.when(n_obs >= lookback.min_obs, annualized_volatility("recent")).alias("volatility"),
-        )
-    )
-
-
 def return_quantiles(daily: DataFrame, universe: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The distribution of the members' daily returns per class and year.
 
@@ -130,21 +140,19 @@ def rolling_class_correlations(class_daily: DataFrame, n_dates: int = TRADING_DA
     def side(name: str) -> DataFrame:
         return class_daily.withColumnsRenamed({"asset_class": f"class_{name}", "return": name})
 
+    pairs = side("a").join(side("b"), "trade_date").where(F.col("class_a") < F.col("class_b"))
     shared = Window.partitionBy("class_a", "class_b").orderBy("trade_date")
     recent = shared.rowsBetween(1 - n_dates, Window.currentRow)
     covariance = F.covar_samp("a", "b").over(recent)
-    spreads = F.stddev_samp("a").over(recent) * F.stddev_samp("b").over(recent)
+    deviations = F.stddev_samp("a").over(recent) * F.stddev_samp("b").over(recent)
     return (
-        side("a")
-        .join(side("b"), "trade_date")
-        .where(F.col("class_a") < F.col("class_b"))
-        .repartition(parallelism(class_daily.sparkSession), "class_a", "class_b")
+        spread(pairs, "class_a", "class_b")
         .select(
             "class_a",
             "class_b",
             "trade_date",
             (covariance * TRADING_DAYS).alias("covariance"),
-            F.try_divide(covariance, spreads).alias("correlation"),
+            F.try_divide(covariance, deviations).alias("correlation"),
             F.row_number().over(shared).alias("n_shared"),
         )
         .where(F.col("n_shared") >= n_dates)

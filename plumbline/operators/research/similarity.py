@@ -1,6 +1,7 @@
 """How alike two benchmarks' returns are: the correlation matrix, and near duplicates."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,18 @@ _MAX_BITS = 32
 
 
 def correlations(
-    daily: DataFrame, lookback: Lookback = Lookback(), block_size: int = SERIES_PER_BLOCK
+    daily: DataFrame,
+    as_of: date,
+    lookback: Lookback = Lookback(),
+    block_size: int = SERIES_PER_BLOCK,
 ) -> DataFrame:
     """The correlation matrix of the well-covered series, each pair on the dates that both have.
 
     The result itself is quadratic in the number of series. To find only the close pairs of a
     large universe, use `near_duplicate_benchmarks`.
     """
-    windowed = window_series(daily, "benchmark_id", lookback.days)
-    series = checkpointed(windowed.where(F.col("n_obs") >= lookback.min_obs))
+    windowed = window_series(daily, "benchmark_id", as_of, lookback.days)
+    series = windowed.where(F.col("n_obs") >= lookback.min_obs)
     measures = "n_obs bigint, correlation double"
     return compare_in_tiles(series, [], F.lit(series.count()), _pearson, measures, block_size)
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.numeric import in_usd, is_extreme
+from plumbline.functions.numeric import in_usd, is_extreme, nan_as_null
 from plumbline.operators.relational import latest_per_key, lookup, union_all
 from plumbline.sources.schemas import MissingColumnError
 
@@ -42,7 +42,7 @@ def standardize_returns(feed: DataFrame, columns: Mapping[str, str] | None = Non
     return feed.select(
         find("as_of_date", "date").alias("as_of_date"),
         find("benchmark_id", "string").alias("benchmark_id"),
-        F.nanvl(find("return", "double"), F.lit(None)).alias("return"),
+        nan_as_null(find("return", "double")).alias("return"),
     )
 
 

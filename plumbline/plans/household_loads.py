@@ -15,7 +15,7 @@ from plumbline.operators.portfolio.action_log import (
 )
 from plumbline.operators.portfolio.imports import position_changes
 from plumbline.operators.relational import lookup, union_all
-from plumbline.session import checkpointed, concurrently
+from plumbline.session import checkpointed, concurrently, written
 from plumbline.sinks.dated import publish_tables
 from plumbline.sinks.merged import DEFAULT_BUCKETS, MergedTable, by_hash, by_month
 from plumbline.sources.broker_imports import (
@@ -74,11 +74,11 @@ def merge_broker_holdings(
     )
     parsed = accepted_positions(parse_broker_imports(warehouse.table("broker_imports")))
     seed = partial(positions.seed, partial(warehouse.table, "holdings"))
-    imported, _ = concurrently(spark, [partial(checkpointed, parsed), seed])
+    imported, _ = concurrently(spark, [partial(written, parsed), seed])
 
     touched = positions.partitions_of(imported)
     stored = positions.read(touched)
-    newer = checkpointed(_newer_imports(imported, stored))
+    newer = written(_newer_imports(imported, stored))
     incoming = imported.join(newer, "import_id", "left_semi")
 
     # The report goes first. If the job stops in between, a rerun finds the same changes again.

@@ -108,20 +108,21 @@ def merge_price_revisions(
         f"{_PRICE_COLUMNS}, reason string",
         F.year("trade_date"),
     )
-    feed = warehouse.table("prices_snapshots").withColumn("reason", price_defect())
-
-    for cutoff in [*sorted(cutoffs), None]:
-        increment = feed if cutoff is None else feed.where(batch.isNull() | (batch < cutoff))
-        progress = prices.progress
-        if "last_batch" in progress:
-            loaded = progress["last_batch"]
-            increment = increment.where(batch.isNotNull() if loaded is None else batch > loaded)
-        n_rows, last_batch = increment.agg(F.count("*"), F.max(batch)).first()
-        if n_rows:
-            quarantine.add_distinct(increment.where("reason IS NOT NULL"))
-            versions = increment.where("reason IS NULL").distinct()
-            counted = versions.withColumn("n_versions", F.lit(1))
-            prices.upsert(counted, _latest_prices, progress={"last_batch": last_batch})
+    pending = warehouse.table("prices_snapshots").withColumn("reason", price_defect())
+    if progress := prices.progress:
+        loaded = progress["last_batch"]
+        pending = pending.where(batch.isNotNull() if loaded is None else batch > loaded)
+
+    number = F.size(F.filter(F.lit(list(cutoffs)), lambda cutoff: batch >= cutoff))
+    months = F.collect_set(by_month("trade_date").cast("string"))
+    contents = pending.groupBy(number).agg(F.max(batch), months)
+    set_aside = partial(quarantine.add_distinct, pending.where("reason IS NOT NULL"))
+    increments, _ = concurrently(spark, [contents.collect, set_aside])
+
+    for each, last_batch, touched in sorted(increments):
+        versions = pending.where(F.col("reason").isNull() & (number == each)).distinct()
+        counted = versions.withColumn("n_versions", F.lit(1))
+        prices.upsert(counted, _latest_prices, touched, progress={"last_batch": last_batch})
     return prices.read()
 
 

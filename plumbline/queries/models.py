@@ -33,13 +33,13 @@ def _class_returns(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame
 
 def _unit_vectors(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     feed = Warehouse(spark, data_dir).table("benchmark_returns")
-    return unit_vectors(returns.without_extremes(returns.current_returns(feed, as_of)))
+    return unit_vectors(returns.without_extremes(returns.current_returns(feed, as_of)), as_of)
 
 
 def volatility(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each universe member's annualized volatility over the last 252 dates."""
     feed, universe = _inputs(spark, data_dir)
-    return risk.volatility(returns.member_returns(feed, universe, as_of), universe)
+    return risk.volatility(returns.member_returns(feed, universe, as_of), universe, as_of)
 
 
 def cross_asset_heatmap(
@@ -77,7 +77,7 @@ def rolling_class_correlations(
 
 def correlations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The correlation matrix of the well-covered universe members."""
-    return similarity.correlations(_member_returns(spark, data_dir, as_of))
+    return similarity.correlations(_member_returns(spark, data_dir, as_of), as_of)
 
 
 def near_duplicate_benchmarks(

@@ -17,6 +17,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Market data compresses so well that a megabyte of shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and backfills run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -47,9 +53,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a scratch table, whose real size the planner can see.
+
+    Use it for a computed lookup table. Spark then broadcasts it if it is small enough, where it
+    would otherwise shuffle the other, far larger side before finding out.
+    """
+    path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to give a step that needs far more CPU than its input size suggests."""
-    return spark.sparkContext.defaultParallelism
+    """The number of tasks in a full-width shuffle stage."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:

@@ -20,6 +20,11 @@ def by_month(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: str, months: Collection[str]) -> Column:
+    """Whether a date lies in one of the given `by_month` partitions."""
+    return by_month(day).cast("string").isin(list(months))
+
+
 def by_hash(key: str, buckets: int) -> Column:
     """Partitioning for tables without a date. A table must keep its number of buckets."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
@@ -55,40 +60,42 @@ class MergedTable:
         """The partitions that rows fall into: at most the months or buckets of the table."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """Those of the rows that fall into the given partitions."""
-        return rows.where(self._partition.isin(list(partitions)))
-
     def seed(self, starting_rows: Callable[[], DataFrame]) -> None:
         """Fill the table if it has never been written."""
         base = self._last_commit()
         if base["version"] == 0:
             self._commit(base, starting_rows(), None, None)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        progress: Mapping | None = None,
-    ) -> set[str]:
-        """Make `rows` the content of the given partitions, or of the whole table.
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make `rows` the content of the given partitions, or of the whole table."""
+        self._commit(self._last_commit(), rows, partitions, None)
 
-        Returns the partitions that received rows.
+    def replace_where(
+        self, condition: Column, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
+        """Swap the stored rows that meet a condition for those of `rows` that do.
+
+        `partitions`, if given, must cover the condition.
         """
-        return self._commit(self._last_commit(), rows, partitions, progress)
+        base = self._last_commit()
+        kept = self._read(base, partitions).where(~condition)
+        self._commit(base, kept.unionByName(self._shaped(rows).where(condition)), partitions, None)
 
     def upsert(
         self,
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
+        touched: Collection[str] | None = None,
         progress: Mapping | None = None,
     ) -> set[str]:
         """Merge changes in, and return the partitions that they touched.
 
-        `resolve` gets the stored and the new rows together and returns those to keep.
+        `resolve` gets the stored and the new rows together and returns those to keep. A caller
+        that already knows the `touched` partitions saves a pass over the changes.
         """
         base = self._last_commit()
-        touched = self.partitions_of(changes) if base["partitions"] else None
+        if touched is None and base["partitions"]:
+            touched = self.partitions_of(changes)
         rows = self._read(base, touched).unionByName(self._shaped(changes))
         return self._commit(base, resolve(rows), touched, progress)
 

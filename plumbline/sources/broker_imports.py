@@ -13,7 +13,7 @@ from plumbline.functions.parsing import (
     value_at,
 )
 from plumbline.functions.text import trimmed
-from plumbline.operators.relational import latest_per_key
+from plumbline.operators.relational import latest_per_key, spread
 
 FIELDS = ("symbol", "quantity", "price", "asset_class")
 
@@ -56,7 +56,8 @@ def parse_broker_imports(imports: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), "bad_price")
     )
     return (
-        records.withColumn("fields", F.when(is_csv, csv_fields("record")))
+        spread(records, "import_id", "at")
+        .withColumn("fields", F.when(is_csv, csv_fields("record")))
         .withColumn("object", F.when(is_json, F.from_json("record", record_schema)))
         .withColumns(texts)
         .withColumns(

@@ -12,6 +12,7 @@ from plumbline.functions.parsing import (
     text_lines,
     value_at,
 )
+from plumbline.operators.relational import spread
 
 OK = "ok"
 
@@ -46,13 +47,16 @@ def parse_return_files(files: DataFrame) -> DataFrame:
         .when(F.col("return").isNull() & F.col("return_text").isNotNull(), "bad_return")
         .otherwise(OK)
     )
-    return (
+    lines = (
         files.dropDuplicates(["file_id"])
         .withColumn("lines", text_lines("csv_text"))
         .withColumn("header", csv_header("lines"))
         .withColumns(places)
         .select("*", F.posexplode_outer("lines").alias("at", "raw_text"))
         .where((F.col("at") > 0) & (F.col("raw_text") != ""))
+    )
+    return (
+        spread(lines, "file_id", "at")
         .withColumn("fields", csv_fields("raw_text"))
         .withColumns(texts)
         .withColumns(values)

@@ -236,29 +236,29 @@ def conform(frame: DataFrame, table: str, keep_nan: bool = False) -> DataFrame:
     """Give a frame exactly the declared columns and types of a table.
 
     NaN means "missing" in the feeds, but Spark sorts it above every number and spreads it
-    through sums. It becomes null here, at any depth, and the operators rely on that.
+    through sums. It becomes null here, and the operators rely on that. Only lists are left as
+    they are, because rebuilding one costs more than checking the few entries that get used.
     """
 
-    def fields(prefix: str, stored: T.StructType, declared: T.StructType) -> dict[str, str]:
+    def fields(prefix: str, stored: T.StructType, declared: T.StructType, clean: bool) -> list[str]:
         require_columns(table, declared.names, stored.names)
         by_name = {field.name.lower(): field for field in stored}
-        return {
-            name: value(f"{prefix}`{by_name[name].name}`", by_name[name].dataType, field.dataType)
-            for name, field in zip(declared.names, declared)
-        }
+        pairs = [(by_name[field.name], field) for field in declared]
+        return [
+            f"{value(f'{prefix}`{had.name}`', had.dataType, want.dataType, clean)} AS {want.name}"
+            for had, want in pairs
+        ]
 
-    def value(sql: str, stored: T.DataType, declared: T.DataType) -> str:
-        cleans_nan = not keep_nan and "double" in declared.simpleString()
-        if stored == declared and not cleans_nan:
+    def value(sql: str, stored: T.DataType, declared: T.DataType, clean: bool) -> str:
+        clean = clean and declared.typeName() != "array" and "double" in declared.simpleString()
+        if stored.simpleString() == declared.simpleString() and not clean:
             return sql
         if isinstance(stored, T.StructType) and isinstance(declared, T.StructType):
-            members = fields(f"{sql}.", stored, declared)
-            return f"struct({', '.join(f'{each} AS {name}' for name, each in members.items())})"
+            return f"struct({', '.join(fields(f'{sql}.', stored, declared, clean))})"
         if isinstance(stored, T.ArrayType) and isinstance(declared, T.ArrayType):
-            element = value("item", stored.elementType, declared.elementType)
+            element = value("item", stored.elementType, declared.elementType, clean)
             return f"transform({sql}, item -> {element})"
         typed = f"CAST({sql} AS {declared.simpleString()})"
-        return f"nanvl({typed}, NULL)" if cleans_nan and declared == DOUBLE else typed
+        return f"nanvl({typed}, NULL)" if clean and declared == DOUBLE else typed
 
-    columns = fields("", frame.schema, TABLES[table].schema)
-    return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    return frame.selectExpr(*fields("", frame.schema, TABLES[table].schema, not keep_nan))

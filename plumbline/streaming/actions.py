@@ -7,7 +7,7 @@ from plumbline.functions.dates import utc_date
 from plumbline.operators.portfolio.action_log import ACTION_SCHEMA, action_responses, action_states
 from plumbline.operators.relational import lookup
 from plumbline.session import checkpointed
-from plumbline.sinks.merged import by_month
+from plumbline.sinks.merged import by_month, in_months
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
@@ -72,14 +72,14 @@ class ActionResponsesStream(ActionEventsStream):
             "suggested_on date, action_type string, n_suggested bigint, n_accepted bigint, "
             "n_deferred bigint, mean_response_hours double"
         )
-        self._responses = self._table("responses", schema, by_month("suggested_on"))
+        self._responses = self._table("responses", schema)
 
     def apply(self, batch: DataFrame) -> None:
         is_suggestion = F.col("status") == "suggested"
         touched = self._events.partitions_of(self._record(batch).where(is_suggestion))
         events = self._events_of(self._events.read(touched).where(is_suggestion))
         responses = action_responses(checkpointed(events))
-        self._responses.replace(self._responses.within(responses, touched), touched)
+        self._responses.replace_where(in_months("suggested_on", touched), responses)
 
     def result(self) -> DataFrame:
         return self._responses.read()

@@ -1,5 +1,6 @@
 """Live tables fed by the return feeds. A batch rewrites only the months that it touches."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from plumbline.operators.relational import latest_per_key
 from plumbline.operators.research.coverage import daily_coverage
 from plumbline.operators.returns import DAY_KEY
 from plumbline.session import checkpointed
-from plumbline.sinks.merged import by_month
+from plumbline.sinks.merged import by_month, in_months
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
@@ -55,11 +56,13 @@ class MonthlyReturnsStream(TableStream):
         super().__init__(warehouse, output_dir)
         schema = "benchmark_id string, month date, n_days bigint, monthly_return double"
         self._days = self._table("days", _USD_RETURNS_SCHEMA, by_month("trade_date"))
-        self._months = self._table("months", schema, by_month("month"))
+        self._months = self._table("months", schema, F.year("month"))
 
     def apply(self, batch: DataFrame) -> None:
         touched = self._days.upsert(batch, _latest_loads)
-        self._months.replace(monthly_returns(self._days.read(touched)), touched)
+        years = {str(date.fromisoformat(month).year) for month in touched}
+        months = monthly_returns(self._days.read(touched))
+        self._months.replace_where(in_months("month", touched), months, years)
 
     def result(self) -> DataFrame:
         return self._months.read()
@@ -77,7 +80,7 @@ class ExtremeReturnAlertsStream(TableStream):
         # Ordinary days are remembered too: a correction may arrive before the value it corrects.
         self._days = self._table("days", f"{key}, newest {_LOAD_TYPE}, alert {_LOAD_TYPE}", month)
         alert = "alert_return double, alerted_at timestamp, current_return double, resolved boolean"
-        self._alerts = self._table("alerts", f"{key}, {alert}", month)
+        self._alerts = self._table("alerts", f"{key}, {alert}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         load = F.struct("load_timestamp", "total_return_usd")
@@ -96,7 +99,7 @@ class ExtremeReturnAlertsStream(TableStream):
             current.alias("current_return"),
             (current.isNull() | ~is_extreme(current)).alias("resolved"),
         )
-        self._alerts.replace(alerts, touched)
+        self._alerts.replace_where(in_months("trade_date", touched), alerts)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -116,7 +119,7 @@ class UniverseCoverageStream(TableStream):
         )
         month = by_month("trade_date")
         self._reported = self._table("reported", "benchmark_id string, trade_date date", month)
-        self._coverage = self._table("coverage", schema, month)
+        self._coverage = self._table("coverage", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*DAY_KEY)
@@ -124,7 +127,8 @@ class UniverseCoverageStream(TableStream):
     def apply(self, batch: DataFrame) -> None:
         touched = self._reported.add_distinct(batch)
         universe = self._warehouse.table("benchmark_universe")
-        self._coverage.replace(daily_coverage(universe, self._reported.read(touched)), touched)
+        coverage = daily_coverage(universe, self._reported.read(touched))
+        self._coverage.replace_where(in_months("trade_date", touched), coverage)
 
     def result(self) -> DataFrame:
         return self._coverage.read()

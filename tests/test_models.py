@@ -64,6 +64,10 @@ def long_frame(spark, wide: pd.DataFrame, key: str = "benchmark_id"):
     return spark.createDataFrame(rows.dropna())
 
 
+def vectors_of(spark, wide: pd.DataFrame):
+    return unit_vectors(long_frame(spark, wide), AS_OF)
+
+
 def test_tilts_solve_the_first_order_conditions(spark, folder):
     history = shared_class_returns(folder)
     expected = [
@@ -162,7 +166,7 @@ def test_risk_factors_are_the_leading_eigenvectors(spark, folder):
 
 def test_factors_without_variance_are_left_out(spark):
     series = np.random.default_rng(2).normal(0, 0.01, 252)
-    vectors = unit_vectors(long_frame(spark, wide_frame(np.column_stack([series, 2 * series]))))
+    vectors = vectors_of(spark, wide_frame(np.column_stack([series, 2 * series])))
     expected = [(1, "S000", 1.0, 1.0), (1, "S001", 1.0, 1.0)]
     assert_rows(rows_of(structure.statistical_risk_factors(vectors)), expected)
 
@@ -181,7 +185,7 @@ def test_peer_groups_are_stable_and_repeatable(spark, folder):
 
 def test_few_distinct_vectors_each_form_a_peer_group(spark):
     series = np.random.default_rng(3).normal(0, 0.01, (252, 2))
-    vectors = unit_vectors(long_frame(spark, wide_frame(series[:, [0, 1] * 4])))
+    vectors = vectors_of(spark, wide_frame(series[:, [0, 1] * 4]))
     expected = [(f"S00{number}", f"S00{number % 2}", 0.0) for number in range(8)]
     assert_rows(rows_of(structure.benchmark_peer_groups(vectors)), expected)
 
@@ -203,7 +207,7 @@ def test_near_duplicates_survive_long_hashes_and_a_hot_bucket(spark):
     copied = sources[:, [*range(40), *range(40), *[40] * 40]]
     wide = wide_frame(copied + random.normal(0, 0.0022, copied.shape))
     found = similarity.near_duplicate_benchmarks(
-        unit_vectors(long_frame(spark, wide)), bucket_size=2, block_size=8, miss_rate=1e-6
+        vectors_of(spark, wide), bucket_size=2, block_size=8, miss_rate=1e-6
     )
     expected = close_pairs(normalized(wide))
     assert len(expected) > 100
@@ -222,7 +226,10 @@ def test_correlations_do_not_depend_on_tiling(spark):
         both = wide[[a, b]].dropna()
         value = both[a].corr(both[b]) if both.nunique().min() > 1 else None
         expected.append((a, b, len(both), value))
-    assert_rows(rows_of(similarity.correlations(long_frame(spark, wide), block_size=2)), expected)
+    # The later as-of date leaves too few dates in the recent weeks that are read first.
+    for as_of, block_size in [(AS_OF, 2), (day("2026-09-01"), 100)]:
+        found = similarity.correlations(long_frame(spark, wide), as_of, block_size=block_size)
+        assert_rows(rows_of(found), expected)
 
 
 def assert_parity(found, wide: pd.DataFrame, members: dict[str, set]) -> None:
@@ -250,7 +257,7 @@ def test_risk_parity_with_more_members_than_dates(spark, table, members_per_task
     betas = np.append(random.uniform(0.5, 1.5, 279), -1)
     wide = wide_frame(random.normal(0, 0.01, (252, 1)) * betas + random.normal(0, 0.01, (252, 280)))
     universe = table("benchmark_universe", "asset_class benchmark_id", *(("x", s) for s in wide))
-    vectors = unit_vectors(long_frame(spark, wide))
+    vectors = vectors_of(spark, wide)
     found = risk_parity.risk_parity_weights(vectors, universe, members_per_task)
     assert_parity(found, wide, {"x": set(wide)})
 
@@ -260,7 +267,7 @@ def test_risk_parity_is_null_when_members_cancel_out(spark, table):
     wide = wide_frame(np.column_stack([series, -2 * series[:, 0]]))
     entries = [("hedged", name) for name in wide] + [("alone", "S001")]
     universe = table("benchmark_universe", "asset_class benchmark_id", *entries)
-    found = risk_parity.risk_parity_weights(unit_vectors(long_frame(spark, wide)), universe)
+    found = risk_parity.risk_parity_weights(vectors_of(spark, wide), universe)
     expected = [("hedged", name, None, None) for name in wide] + [("alone", "S001", 1.0, 1.0)]
     assert_rows(rows_of(found), expected)
 

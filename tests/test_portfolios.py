@@ -3,11 +3,10 @@
 import json
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plumbline.operators.portfolio import actions, exposure, planning, scenarios, valuation
+from plumbline.operators.portfolio import actions, exposure, planning, scenarios
 from plumbline.operators.portfolio.snapshots import portfolio_snapshots
 from plumbline.operators.portfolio.statements import portfolio_statements
 from plumbline.operators.portfolio.value_at_risk import portfolio_value_at_risk
@@ -189,7 +188,7 @@ def test_look_through_opens_exactly_ten_levels(table):
 def test_value_at_risk_does_not_depend_on_tiling(spark, tmp_path):
     folder = write_tables(tmp_path, **odd_tables())
     inputs = Warehouse(spark, folder).tables("holdings", "prices_snapshots")
-    found = portfolio_value_at_risk(*inputs, AS_OF, symbols_per_block=2, positions_per_tile=5)
+    found = portfolio_value_at_risk(*inputs, AS_OF, symbols_per_block=2, positions_per_symbol=3)
     assert_matches_sql(found, folder, portfolios_sql.PORTFOLIO_VALUE_AT_RISK)
 
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators.portfolio.valuation import value_holdings
-from plumbline.operators.relational import lookup, salted_join
+from plumbline.operators.relational import lookup, salted_join, sorted_by
 from plumbline.queries import benchmarks, models, portfolios, quality, research
+from plumbline.session import checkpointed
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.plans import executed_plan, session_settings
 
@@ -42,17 +43,22 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert largest_task_share(lookup(skewed, details, "key")) < 0.05
 
 
-def test_a_salted_join_spreads_a_hot_key(skewed):
-    others = skewed.select("key").distinct()
-    assert largest_task_share(salted_join(skewed, others, ["key"], "id", rows_per_slice=1000)) < 0.06
+def test_a_salted_join_spreads_copies_on_either_side(skewed):
+    copies, keys = skewed.select("key"), skewed.select("key").distinct()
+    for sides in [(copies, keys), (keys, copies)]:
+        assert largest_task_share(salted_join(*sides, "key", rows_per_slice=1000)) < 0.1
+    assert largest_task_share(salted_join(skewed, keys, "key", rows_per_slice=1000)) < 0.06
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_has_the_rows_of_a_plain_one(spark, how):
-    members = spark.range(60).withColumn("key", F.nullif(F.col("id") % 4, F.lit(3)))
-    others = spark.range(5).selectExpr("nullif(id % 3, 2) AS key", "id AS other")
-    salted = salted_join(members, others, ["key"], "id", how, rows_per_slice=4)
-    assert_rows(rows_of(salted), rows_of(members.join(others, "key", how)))
+def test_a_salted_join_has_the_rows_of_a_plain_one(spark):
+    left = spark.range(60).withColumn("key", F.nullif(F.col("id") % 4, F.lit(3)))
+    right = spark.range(30).selectExpr("nullif(least(id, 2), 1) AS key", "id AS other")
+    salted = salted_join(left, right, "key", rows_per_slice=4)
+    assert_rows(rows_of(salted), rows_of(left.join(right, "key")))
+
+
+def test_sorting_splits_a_huge_run_of_ties(skewed):
+    assert largest_task_share(checkpointed(sorted_by(skewed, "key"))) < 0.06
 
 
 def test_an_omnibus_portfolio_is_valued_across_tasks(skewed):
