@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from plumbline.plans import benchmark_analytics, household_loads, market_loads,
 from plumbline.plans.research import CADENCES, backfill_research, run_research
 from plumbline.session import session_builder
 from plumbline.settings import ResearchSettings
+from plumbline.sources.documents import household_tables, universe_table
 from plumbline.sources.remote import RemoteWarehouse
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming import actions, portfolios, returns
@@ -62,6 +63,12 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--input", help="folder of <table>.parquet inputs (default: the catalog)")
         job.add_argument("--output", required=True, help="folder to publish into")
         job.add_argument("--settings", type=Path, help="YAML or JSON settings file")
+        job.add_argument(
+            "--household",
+            type=Path,
+            action="append",
+            help="YAML or JSON portfolio document, instead of the holdings and portfolios tables",
+        )
         if dated:
             job.add_argument("--as-of", type=date.fromisoformat, default=date.today())
         return job
@@ -80,18 +87,27 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def open_warehouse(spark: SparkSession, root: str | None, settings: Mapping) -> Warehouse:
+def read_yaml(path: Path) -> dict:
+    return yaml.safe_load(path.read_text("utf-8")) or {}
+
+
+def open_warehouse(
+    spark: SparkSession, options: argparse.Namespace, settings: Mapping
+) -> Warehouse:
+    frames = {}
+    if "universe" in settings:
+        frames["benchmark_universe"] = universe_table(spark, settings["universe"])
+    if options.household:
+        frames |= household_tables(spark, [read_yaml(path) for path in options.household])
     remote = RemoteWarehouse(**settings.get("remote", {}))
-    return Warehouse(spark, root, remote=remote, **settings.get("warehouse", {}))
+    names = settings.get("warehouse", {})
+    return Warehouse(spark, options.input, frames=frames, remote=remote, **names)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(level=logging.WARNING)
-    settings = (options.settings and yaml.safe_load(options.settings.read_text("utf-8"))) or {}
+def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = read_yaml(options.settings) if options.settings else {}
     research = ResearchSettings.from_mapping(settings.get("research", {}))
-    spark = session_builder(f"plumbline {options.job}").getOrCreate()
-    warehouse, output_dir = open_warehouse(spark, options.input, settings), options.output
+    warehouse, output_dir = open_warehouse(spark, options, settings), options.output
 
     if options.job in CADENCES:
         run_research(warehouse, options.job, options.as_of, output_dir, research)
@@ -104,3 +120,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         DATED_JOBS[options.job](warehouse, options.as_of, output_dir)
     else:
         TABLE_JOBS[options.job](warehouse, output_dir)
+
+
+def main() -> None:
+    options = build_parser().parse_args()
+    logging.basicConfig(level=logging.WARNING)
+    with session_builder(f"plumbline {options.job}").getOrCreate() as spark:
+        run_job(spark, options)

@@ -13,6 +13,9 @@ from plumbline.functions.numeric import as_column
 
 NOT_AVAILABLE = "n/a"
 
+# The start and length of each group of hex digits in a UUID.
+_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+
 
 def slots(template: str) -> list[str]:
     return [name for _, name, _, _ in Formatter().parse(template) if name]
@@ -60,5 +63,5 @@ def clean_symbol(symbol: Column | str) -> Column:
 
 def stable_uuid(*parts: Column | str) -> Column:
     """An id in UUID form that depends only on its parts, so a rerun assigns it again."""
-    name = F.to_json(F.array(*(as_column(part).cast("string") for part in parts)))
-    return F.regexp_replace(F.md5(name), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    digest = F.md5(F.concat_ws("\x1f", *(as_column(part).cast("string") for part in parts)))
+    return F.concat_ws("-", *(F.substring(digest, *group) for group in _UUID_GROUPS))

@@ -86,7 +86,7 @@ def attribution_fact_point_in_time(
 
 
 def _cut_at_periods(spans: DataFrame, fundamentals: DataFrame, since: Column) -> DataFrame:
-    """Member spans cut into pieces, in each of which one period, or none, is the ticker's newest."""
+    """Member spans cut wherever another period becomes their ticker's newest."""
     reported = fundamental_spans(fundamentals, *_FACT_RATIOS)
     before_first = reported.groupBy("ticker").agg(F.min("period_end_date").alias("superseded_on"))
     periods = union_all([reported, before_first], fill_missing=True)

@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import array_total, nan_as_null, or_zero, percentiles
+from plumbline.functions.text import fill, percent
 from plumbline.operators.portfolio.policies import class_entry, portfolio_book
 
 # A scenario's entry for this class applies to every class that it doesn't name.
 DEFAULT_CLASS = "default"
 
+STRESS_MESSAGE = "In the {scenario} scenario this portfolio would lose over {limit}."
+
+# A uniform shock of exactly the limit must not alert by an accident of floating point.
+_NOISE = 1e-12
+
 
 def shocked(entries: str, amount: str, scenario: Column) -> Column:
     """The sum of each entry's amount times the scenario's shock to its asset class."""
@@ -45,6 +51,24 @@ def stress_tests(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     return portfolio_book(holdings, portfolios).select("portfolio_id", F.inline(stress_results()))
 
 
+def stress_alerts(holdings: DataFrame, portfolios: DataFrame, max_loss: float = 0.15) -> DataFrame:
+    """A push message for each portfolio whose worst scenario loses more than `max_loss` of it.
+
+    Of equally bad scenarios, the first in the document is named.
+    """
+    pnls = F.col("results.pnl")
+    worst = F.try_element_at("results", F.array_position(pnls, F.array_min(pnls)).cast("int"))
+    message = fill(STRESS_MESSAGE, limit=percent(F.lit(max_loss), 0))
+    return (
+        portfolio_book(holdings, portfolios)
+        .where(F.col("total_value") > 0)
+        .withColumn("results", stress_results())
+        .select("portfolio_id", "user_id", F.inline(F.array(worst)))
+        .where(F.col("pnl_pct") < -max_loss - _NOISE)
+        .select("portfolio_id", "user_id", "scenario", "pnl", "pnl_pct", message.alias("message"))
+    )
+
+
 def what_if_rebalanced(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Each scenario's result as the portfolio stands, and if it were at its targets."""
     has_target = F.exists("policy_targets.target_weight", lambda w: nan_as_null(w).isNotNull())

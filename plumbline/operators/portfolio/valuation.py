@@ -57,6 +57,18 @@ def asset_allocation(holdings: DataFrame) -> DataFrame:
     )
 
 
+def user_allocation(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Value and weight per asset class over all of a user's portfolios together."""
+    classified = F.sum("value").over(Window.partitionBy("user_id"))
+    return (
+        asset_allocation(holdings)
+        .join(portfolios, "portfolio_id")
+        .groupBy("user_id", "asset_class")
+        .agg(F.count("*").alias("n_portfolios"), F.sum("value").alias("value"))
+        .withColumn("weight", F.try_divide("value", classified))
+    )
+
+
 def by_size() -> list[Column]:
     """The order of positions within a portfolio: largest first, with every tie broken."""
     return [F.desc_nulls_last("value"), F.asc_nulls_last("symbol"), F.asc("holding_id")]

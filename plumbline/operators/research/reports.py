@@ -124,7 +124,9 @@ def feed_text(settings: ResearchSettings) -> Column:
         "coverage.asset_class",
         F.transform("coverage", lambda entry: entry.dropFields("first_entry", "asset_class")),
     )
-    data = F.struct(diagnostics.alias("diagnostics"), timing.alias("factor_timing"), saa.alias("saa"))
+    data = F.struct(
+        diagnostics.alias("diagnostics"), timing.alias("factor_timing"), saa.alias("saa")
+    )
     meta = F.struct("cadence", "feed", "as_of", "description")
     document = F.struct(meta.alias("meta"), data.alias("data"))
     return F.to_json(document, {"ignoreNullFields": "false"})

@@ -67,7 +67,7 @@ def scan_benchmark_returns(feed: DataFrame, universe: DataFrame, as_of: date) ->
 
 
 def latest_values(feed: DataFrame, value: str, version: str) -> DataFrame:
-    """`benchmark_id, trade_date, return`: the value of each day's greatest version, even if null."""
+    """`benchmark_id, trade_date, return` from each day's greatest version, even if it is null."""
     return feed.groupBy(*DAY_KEY).agg(F.max_by(value, F.struct(version)).alias("return"))
 
 

@@ -40,7 +40,9 @@ _CHANGES_SCHEMA = (
 )
 
 
-def load_broker_holdings(warehouse: Warehouse, as_of: date, output_dir: str) -> dict[str, DataFrame]:
+def load_broker_holdings(
+    warehouse: Warehouse, as_of: date, output_dir: str
+) -> dict[str, DataFrame]:
     """Parse the imports into `imported_positions`, `quarantined_records` and `import_statuses`."""
     records = checkpointed(parse_broker_imports(warehouse.table("broker_imports")))
     return publish_tables(
@@ -109,7 +111,8 @@ def _newer_imports(imported: DataFrame, stored: DataFrame) -> DataFrame:
 def action_queue_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The queue. `suggested_for` is the as-of date of the run that inserted a row, if one did."""
     schema = f"{ACTION_SCHEMA}, suggested_for date"
-    return MergedTable(spark, f"{output_dir}/action_queue", schema, by_month(utc_date("created_at")))
+    partition = by_month(utc_date("created_at"))
+    return MergedTable(spark, f"{output_dir}/action_queue", schema, partition)
 
 
 def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:

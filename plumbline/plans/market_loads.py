@@ -62,7 +62,7 @@ def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
     def stored_history() -> DataFrame:
         feed = warehouse.table("benchmark_returns")
         latest = latest_values(feed, "total_return_local", "vendor_batch_id")
-        return latest.withColumns({"total_return_local": F.col("return"), "was_stored": F.lit(True)})
+        return latest.selectExpr(*DAY_KEY, "return AS total_return_local", "true AS was_stored")
 
     def parse_and_quarantine() -> DataFrame:
         parsed = checkpointed(parse_return_files(warehouse.table("return_files")))
@@ -100,7 +100,10 @@ def merge_price_revisions(
     """
     spark, batch = warehouse.spark, F.col("vendor_batch_id")
     prices = MergedTable(
-        spark, f"{output_dir}/prices", f"{_PRICE_COLUMNS}, n_versions bigint", by_month("trade_date")
+        spark,
+        f"{output_dir}/prices",
+        f"{_PRICE_COLUMNS}, n_versions bigint",
+        by_month("trade_date"),
     )
     quarantine = MergedTable(
         spark,

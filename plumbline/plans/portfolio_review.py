@@ -20,7 +20,9 @@ from plumbline.sinks.dated import publish_tables
 from plumbline.sources.warehouse import Warehouse
 
 
-def run_portfolio_review(warehouse: Warehouse, as_of: date, output_dir: str) -> dict[str, DataFrame]:
+def run_portfolio_review(
+    warehouse: Warehouse, as_of: date, output_dir: str
+) -> dict[str, DataFrame]:
     """Value, stress, project and plan every portfolio. Returns the written tables by name."""
     holdings, portfolios = warehouse.tables("holdings", "portfolios")
     publish = partial(publish_tables, output_dir, as_of)

@@ -4,8 +4,9 @@ Under the output folder::
 
     reports/<cadence>/summary_<date>.md
     feeds/<cadence>/<date>/<feed>.json
-    alerts/daily/as_of=<date>/           Parquet
-    finished/<cadence>/<date>            written last
+    dashboards/<cadence>_<feed>.json      the newest of each feed, at a fixed path
+    alerts/daily/as_of=<date>/            Parquet
+    finished/<cadence>/<date>             written last
 """
 
 from collections.abc import Iterable, Sequence
@@ -125,17 +126,15 @@ class ResearchOutputs:
         self._write_documents(research, files, summary_text(research.settings.timing.enabled))
 
     def write_feeds(self, research: Research) -> None:
-        files = [
-            {
-                **run._asdict(),
-                "feed": feed.name,
-                "description": feed.description,
-                "file": run.feed_file(feed.name),
-            }
-            for run in research.runs
-            for feed in research.settings.feeds
-            if feed.cadence == run.cadence
-        ]
+        """Write each run's feeds. A cadence's newest run also replaces the dashboards' copies."""
+        files = []
+        for feed in research.settings.feeds:
+            runs = [run for run in research.runs if run.cadence == feed.cadence]
+            targets = [(run, run.feed_file(feed.name)) for run in runs]
+            if runs and not self._is_superseded(max(runs)):
+                targets.append((max(runs), f"dashboards/{feed.cadence}_{feed.name}.json"))
+            details = {"feed": feed.name, "description": feed.description}
+            files += [{**run._asdict(), **details, "file": file} for run, file in targets]
         self._write_documents(research, files, feed_text(research.settings))
 
     def write_alerts(self, research: Research, coverage: DataFrame) -> None:
@@ -161,6 +160,9 @@ class ResearchOutputs:
         alerts = self._spark.read.schema(_ALERT_SCHEMA).parquet(self._alerts.root)
         return alerts.select("as_of", "asset_class", "coverage", "title", "body")
 
+    def _is_superseded(self, run: Run) -> bool:
+        return any(day > str(run.as_of) for day in self._folder.names(f"feeds/{run.cadence}"))
+
     def _write_documents(self, research: Research, files: list[dict], text: Column) -> None:
         if files:
             documents = settings_frame(self._spark, files).join(research.findings, "as_of")

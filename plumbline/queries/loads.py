@@ -16,6 +16,11 @@ from plumbline.sources.warehouse import Warehouse
 PRICE_BATCH_CUTOFFS = ("VB20251201", "VB20260101")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str = "benchmark_returns") -> DataFrame:
+    """One input table by its logical name, with its declared schema."""
+    return Warehouse(spark, data_dir).table(name)
+
+
 def standardize_return_files(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -64,7 +69,9 @@ def merge_broker_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_loads.merge_broker_holdings(Warehouse(spark, data_dir), output_dir)
 
 
-def merge_action_queue(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def merge_action_queue(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The day's rebalancing trades, each either queued or already open."""
     output_dir = scratch_folder(spark, "action-queue")
     return household_loads.merge_action_queue(Warehouse(spark, data_dir), as_of, output_dir)

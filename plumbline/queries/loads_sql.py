@@ -17,11 +17,12 @@ def _fields(line: str) -> str:
 def _decimal(text: str) -> str:
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 _FILE_LINES = rf"""
-    files AS (SELECT DISTINCT file_id, received_at, {_lines("csv_text")} AS lines FROM return_files),
+    files AS (
+        SELECT DISTINCT file_id, received_at, {_lines("csv_text")} AS lines FROM return_files),
     headers AS (
         SELECT *, {_fields("lines[1]")} AS names, list_position(names, 'AS_OF_DATE') AS d,
                list_position(names, 'BENCHMARK_ID') AS b,
@@ -40,6 +41,8 @@ _FILE_LINES = rf"""
         WHERE ord > 1 AND entry <> '')
 """
 
+READ_TABLE = f"WITH {LOCAL_FEED} SELECT * FROM local_rows"
+
 STANDARDIZE_RETURN_FILES = f"""
     WITH {_FILE_LINES}
     SELECT file_id, line_no, status, if(status = 'ok', day, NULL) AS as_of_date,

@@ -63,7 +63,9 @@ def risk_factor_zscores(
     return risk.risk_factor_zscores(_member_returns(spark, data_dir, as_of))
 
 
-def price_beta_proxies(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def price_beta_proxies(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Each ticker's market beta, estimated from its prices."""
     return risk.price_beta_proxies(Warehouse(spark, data_dir).table("prices_snapshots"), as_of)
 
@@ -109,7 +111,9 @@ def risk_parity_weights(
     return risk_parity.risk_parity_weights(_unit_vectors(spark, data_dir, as_of), universe)
 
 
-def factor_timing_grid(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def factor_timing_grid(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The momentum signal of each class at each horizon."""
     return timing.factor_timing_grid(_class_returns(spark, data_dir, as_of), [as_of]).drop("as_of")
 

@@ -73,6 +73,11 @@ def asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.asset_allocation(load_holdings(spark, data_dir))
 
 
+def user_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each user, over all their portfolios."""
+    return valuation.user_allocation(*_households(spark, data_dir))
+
+
 def top_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's five largest positions."""
     return valuation.top_positions(load_holdings(spark, data_dir))
@@ -103,6 +108,11 @@ def what_if_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.what_if_rebalanced(*_households(spark, data_dir))
 
 
+def stress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A push message for each portfolio that would lose over 15% in its worst scenario."""
+    return scenarios.stress_alerts(*_households(spark, data_dir))
+
+
 def stress_loss_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of stress results over the whole book."""
     return scenarios.stress_loss_percentiles(*_households(spark, data_dir))

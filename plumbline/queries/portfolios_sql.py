@@ -31,6 +31,15 @@ VALUE_HOLDINGS = f"""
 
 ASSET_ALLOCATION = f"WITH {POSITIONS} SELECT * FROM allocation"
 
+USER_ALLOCATION = f"""
+    WITH {POSITIONS}
+    SELECT *, value / nullif(sum(value) OVER (PARTITION BY user_id), 0) AS weight
+    FROM (SELECT user_id, asset_class, count(DISTINCT portfolio_id) AS n_portfolios,
+                 coalesce(sum(value), 0) AS value
+          FROM positions JOIN portfolios USING (portfolio_id)
+          WHERE asset_class IS NOT NULL GROUP BY 1, 2)
+"""
+
 TOP_POSITIONS = f"""
     WITH {POSITIONS}
     SELECT portfolio_id, rank, holding_id, symbol, asset_class, value, weight
@@ -44,7 +53,8 @@ HERFINDAHL_INDEX = f"""
 
 FACTOR_EXPOSURES = f"""
     WITH {POSITIONS}
-    SELECT portfolio_id, level, if(level = 'theme', coalesce(w.theme, 'unassigned'), 'all') AS theme,
+    SELECT portfolio_id, level,
+           if(level = 'theme', coalesce(w.theme, 'unassigned'), 'all') AS theme,
            coalesce(sum(w.weight), 0) AS weight, coalesce(sum(w.weight * beta), 0) AS beta_exposure,
            coalesce(sum(w.weight) FILTER (beta IS NOT NULL), 0) AS beta_weight,
            coalesce(sum(w.weight * duration), 0) AS duration_exposure,
@@ -72,6 +82,15 @@ _STRESS_RESULTS = f"""
 
 STRESS_TESTS = f"SELECT * EXCLUDE (scenario_ord) FROM ({_STRESS_RESULTS})"
 
+STRESS_ALERTS = f"""
+    WITH {POSITIONS}
+    SELECT portfolio_id, user_id, scenario, pnl, pnl_pct,
+           printf('In the %s scenario this portfolio would lose over 15%%.', scenario) AS message
+    FROM ({_STRESS_RESULTS}) JOIN totals USING (portfolio_id) JOIN portfolios USING (portfolio_id)
+    WHERE total_value > 0 AND pnl_pct < -0.15e0 - 1e-12
+    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY pnl, scenario_ord) = 1
+"""
+
 WHAT_IF_REBALANCED = f"""
     WITH {POSITIONS}, {POLICIES},
     set_targets AS (SELECT * FROM targets WHERE target_weight IS NOT NULL)

@@ -28,7 +28,8 @@ def _research(dates: str) -> str:
             FROM benchmark_universe u, dates GROUP BY 1, 2),
         aged AS (
             SELECT *, CASE WHEN horizon >= row_number() OVER (
-                PARTITION BY as_of, asset_class, horizon ORDER BY trade_date DESC) THEN r END AS recent
+                PARTITION BY as_of, asset_class, horizon ORDER BY trade_date DESC
+            ) THEN r END AS recent
             FROM class_returns, dates, (SELECT unnest([21, 63, 252])::BIGINT AS horizon)
             WHERE trade_date <= as_of),
         grid AS (

@@ -131,10 +131,12 @@ def entries(source: str, column: str, keep: str = "portfolio_id") -> str:
 
 POLICIES = f"""
     targets AS (
-        SELECT portfolio_id, ord, entry.asset_class, {number("entry.target_weight")} AS target_weight
+        SELECT portfolio_id, ord, entry.asset_class,
+               {number("entry.target_weight")} AS target_weight
         FROM {entries("portfolios", "policy_targets")}),
     expectations AS (
-        SELECT portfolio_id, ord, entry.asset_class, {number("entry.annual_return")} AS annual_return
+        SELECT portfolio_id, ord, entry.asset_class,
+               {number("entry.annual_return")} AS annual_return
         FROM {entries("portfolios", "expected_returns")}),
     scenarios AS (
         SELECT portfolio_id, ord AS scenario_ord, entry.scenario, entry.description, entry.shocks

@@ -30,6 +30,10 @@ def by_hash(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
 class MergedTable:
     """A table that changes by rewriting only the partitions that a change touches.
 
@@ -46,6 +50,7 @@ class MergedTable:
         self._folder = Folder(spark, root)
         self._empty = empty_frame(spark, schema)
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
+        self._seen_version = 0
 
     @property
     def progress(self) -> dict:
@@ -123,10 +128,17 @@ class MergedTable:
         return rows.selectExpr(*columns)
 
     def _last_commit(self) -> dict:
-        commits = self._folder.names("commits")
-        if not commits:
+        """Versions have no gaps, so a galloping search finds the last without listing them all."""
+        version, step = self._seen_version, 1
+        while step:
+            if self._folder.exists(_commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._seen_version = version
+        if version == 0:
             return {"version": 0, "partitions": {}, "progress": {}}
-        return json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
+        return json.loads(self._folder.read_text(_commit_file(version)))
 
     def _paths(self, commit: dict, partitions: Collection[str] | None) -> list[str]:
         return [
@@ -165,5 +177,5 @@ class MergedTable:
             "progress": {**base["progress"], **(progress or {})},
         }
         # Of two writers that started from the same version, the second fails here.
-        self._folder.write_text(f"commits/{version:010d}.json", json.dumps(commit), replace=False)
+        self._folder.write_text(_commit_file(version), json.dumps(commit), replace=False)
         return written

@@ -10,11 +10,13 @@ A household document describes one portfolio, with mappings where the tables hav
      "action_templates": {"rebalance_threshold": 0.02, "notes": ["..."]}}
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.session import settings_frame
 from plumbline.sources.schemas import TABLES, conform
 
 # A holding's id is its portfolio's id times this, plus its place in the document.
@@ -63,6 +65,16 @@ def document_portfolios(documents: DataFrame) -> DataFrame:
     return conform(parsed.withColumns(lists), "portfolios")
 
 
+def household_tables(spark: SparkSession, households: Sequence[Mapping]) -> dict[str, DataFrame]:
+    """`holdings` and `portfolios` from a few parsed documents, which are numbered from 1."""
+    rows = [
+        {"portfolio_id": number, "user_id": number, "document": json.dumps(each, default=str)}
+        for number, each in enumerate(households, start=1)
+    ]
+    documents = settings_frame(spark, rows)
+    return {"holdings": document_holdings(documents), "portfolios": document_portfolios(documents)}
+
+
 def _parsed(schema: str) -> Column:
     """A document is written by hand, so a mistake in it should stop the job, not become null."""
     return F.from_json("document", schema, {"mode": "FAILFAST"})

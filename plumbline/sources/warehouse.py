@@ -39,7 +39,7 @@ class Warehouse:
     there is a root folder, else the catalog table `<database>.<schema>.<name>`.
 
     The variables `PLUMBLINE_TABLE_<NAME>`, `PLUMBLINE_DATABASE` and `PLUMBLINE_SCHEMA` override
-    the arguments.
+    the arguments. `frames` supplies tables directly, such as those made from configuration.
     """
 
     def __init__(
@@ -48,6 +48,7 @@ class Warehouse:
         root: str | None = None,
         *,
         tables: Mapping[str, str] | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
         database: str | None = None,
         schema: str | None = None,
         remote: RemoteWarehouse = RemoteWarehouse(),
@@ -56,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self._root = root
         self._tables = tables or {}
+        self._frames = frames or {}
         self._remote = remote.with_environment(environ)
         self._environ = environ
         namespace = (
@@ -80,7 +82,9 @@ class Warehouse:
     def table(self, name: str, keep_nan: bool = False) -> DataFrame:
         """The table with its declared schema. Raises `MissingColumnError` if it doesn't fit."""
         location = self.locate(name)
-        if location.kind == "catalog":
+        if name in self._frames:
+            stored = self._frames[name]
+        elif location.kind == "catalog":
             stored = self.spark.table(location.address)
         elif location.kind == "jdbc":
             stored = self._remote.table(self.spark, location.address, _range_column(name))
@@ -111,24 +115,22 @@ class Warehouse:
         return conform(reader.load(_as_pattern(location.address), location.kind), name)
 
     def _file_schema(self, name: str, location: Location) -> T.StructType:
-        """The schema to read files with, after checking that they have every declared column.
+        """The declared schema, in the files' spelling and order, once they prove to have it all.
 
-        Spark itself would fill an absent column with nulls and carry on.
+        Spark itself would fill an absent column with nulls and carry on. Where a file format
+        stores another type than the declared one, that is read, and `conform` casts it.
         """
-        declared = TABLES[name].schema
+        declared = {field.name: field.dataType for field in TABLES[name].schema}
         if location.kind == "json":
-            columns = self._json_keys(location.address, declared.names)
+            stored = dict.fromkeys(self._json_keys(location.address, list(declared)), STRING)
         else:
             reader = self.spark.read.options(**READ_OPTIONS[location.kind])
-            stored = reader.load(location.address, location.kind).schema
-            columns = stored.names
-        require_columns(name, declared.names, columns)
-        if location.kind not in TEXT_FORMATS:
-            return stored
-        types = {field.name: field.dataType for field in declared}
-        return T.StructType(
-            [T.StructField(column, types.get(column.lower(), STRING)) for column in columns]
-        )
+            fields = reader.load(location.address, location.kind).schema
+            stored = {field.name: field.dataType for field in fields}
+        require_columns(name, list(declared), list(stored))
+        if location.kind in TEXT_FORMATS:
+            stored = {column: declared.get(column.lower(), STRING) for column in stored}
+        return T.StructType([T.StructField(*column) for column in stored.items()])
 
     def _json_keys(self, path: str, wanted: list[str]) -> list[str]:
         """The wanted keys that any record has, as spelled there. Often one record settles it."""

@@ -50,7 +50,8 @@ class MarkedPortfoliosStream(TableStream):
         """The rows of the job's table, from `marked_holdings`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*PRICE_KEY, in_usd("close_price").alias("usd_close"), "vendor_batch_id")
+        usd_close = in_usd("close_price").alias("usd_close")
+        return stream.select(*PRICE_KEY, usd_close, "vendor_batch_id")
 
     def apply(self, batch: DataFrame) -> None:
         latest = partial(latest_per_key, keys=PRICE_KEY, version=["vendor_batch_id"])
@@ -111,9 +112,9 @@ class BrokerImportReviewsStream(TableStream):
     def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(warehouse, output_dir)
         origin = "portfolio_id bigint, import_id bigint, received_at timestamp"
-        figures = "n_positions bigint, total_value double, herfindahl_index double, worst_pnl double"
+        figures = "total_value double, herfindahl_index double, worst_pnl double"
         self._reviews = self._table(
-            "reviews", f"{origin}, {figures}", by_hash("portfolio_id", buckets)
+            "reviews", f"{origin}, n_positions bigint, {figures}", by_hash("portfolio_id", buckets)
         )
         self.quarantine = self._table(
             "quarantine",

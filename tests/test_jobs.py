@@ -2,11 +2,12 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.cli import main
+from plumbline.cli import build_parser, run_job
 from plumbline.plans import benchmark_analytics, household_loads, market_loads
 from plumbline.plans.portfolio_review import run_portfolio_review
 from plumbline.plans.research import CADENCES, Run, backfill_research, run_research, scheduled_runs
@@ -22,6 +23,7 @@ from tests.odd_tables import odd_tables
 from tests.plans import stopped_before_writing
 
 DAY_BEFORE = AS_OF - timedelta(days=1)
+EXAMPLES = Path(__file__).parent.parent / "examples"
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +38,10 @@ def warehouse(spark, folder):
 
 def test_the_daily_run_replaces_only_its_own_date(warehouse, folder, tmp_path):
     alerts = rows_of(run_sql(folder, research_sql.COVERAGE_ALERTS))
-    for as_of in (DAY_BEFORE, AS_OF, AS_OF):
+    for as_of in (AS_OF, AS_OF, DAY_BEFORE):
         outputs = run_research(warehouse, "daily", as_of, str(tmp_path))
+    newest = (tmp_path / "dashboards/daily_cross_asset_heatmap.json").read_text("utf-8")
+    assert json.loads(newest)["meta"]["as_of"] == "2025-12-31"
     assert_rows(rows_of(outputs.read_alerts().where(F.col("as_of") == AS_OF)), alerts)
     assert outputs.read_alerts().count() == 2 * len(alerts) > 0
 
@@ -45,7 +49,8 @@ def test_the_daily_run_replaces_only_its_own_date(warehouse, folder, tmp_path):
     lines = sorted(rows_of(run_sql(folder, research_sql.COVERAGE_SUMMARY), "seq", "line"))
     sentences = "\n".join(line for _, line in lines)
     title = "# Daily Cross-Asset Summary – 2025-12-31"
-    assert summary.startswith(f"{title}\n\n## Data Coverage\n\n{sentences}\n\n## Factor Timing High")
+    opening = [title, "## Data Coverage", sentences, "## Factor Timing Highlights"]
+    assert summary.startswith("\n\n".join(opening))
     assert summary.endswith("subject to data vendor revisions.\n")
 
     run_research(warehouse, "daily", AS_OF, str(tmp_path), ResearchSettings(alert_below=0))
@@ -56,9 +61,7 @@ def test_the_command_line_runs_with_models_disabled(spark, folder, tmp_path):
     settings = tmp_path / "settings.yaml"
     settings.write_text("research: {timing: {enabled: false}, allocation: {enabled: false}}")
     paths = ["--input", folder, "--output", str(tmp_path), "--settings", str(settings)]
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    main(["weekly", "--as-of", "2025-12-31", *paths])
-    spark.conf.set("spark.sql.session.timeZone", zone)
+    run_job(spark, build_parser().parse_args(["weekly", "--as-of", "2025-12-31", *paths]))
 
     for name in ("factor_timing_grid", "drawdown_summary"):
         feed = json.loads((tmp_path / f"feeds/weekly/2025-12-31/{name}.json").read_text("utf-8"))
@@ -69,6 +72,19 @@ def test_the_command_line_runs_with_models_disabled(spark, folder, tmp_path):
     assert not (tmp_path / "alerts").exists()
 
 
+def test_the_example_files_work_from_the_command_line(spark, folder, tmp_path):
+    def run(job: str, option: str, example: str) -> None:
+        paths = ["--input", folder, "--output", str(tmp_path), option, str(EXAMPLES / example)]
+        run_job(spark, build_parser().parse_args([job, "--as-of", "2025-12-31", *paths]))
+
+    run("monthly", "--settings", "settings.yaml")
+    summary = (tmp_path / "reports/monthly/summary_2025-12-31.md").read_text("utf-8")
+    assert "- **Equity**: coverage 0.0% (0 of 3 benchmarks)" in summary
+    run("portfolio-review", "--household", "household.yaml")
+    (statement,) = spark.read.parquet(str(tmp_path / "statements")).collect()
+    assert "- Total value: $40,000" in statement.statement
+
+
 def test_a_backfill_redoes_only_unfinished_runs(warehouse, tmp_path):
     period = (CADENCES, day("2025-12-01"), AS_OF)
     runs = scheduled_runs(*period)
@@ -165,10 +181,8 @@ def growing_warehouse(spark, folder: str, inbox, name: str) -> Warehouse:
 
 def test_return_files_merge_in_any_order_and_after_a_stop(spark, folder, tmp_path):
     files, output_dir = odd_tables()["return_files"], str(tmp_path / "out")
-    halves = [
-        growing_warehouse(spark, folder, write_tables(tmp_path / str(at), return_files=half), "return_files")
-        for at, half in enumerate([files[::2], files[1::2]])
-    ]
+    inboxes = [write_tables(tmp_path / str(at), return_files=files[at::2]) for at in (0, 1)]
+    halves = [growing_warehouse(spark, folder, inbox, "return_files") for inbox in inboxes]
     with stopped_before_writing("return_history/commits/0000000002"):
         market_loads.merge_return_files(halves[0], output_dir)
     for half in (halves[1], halves[0], halves[1]):
@@ -179,10 +193,11 @@ def test_return_files_merge_in_any_order_and_after_a_stop(spark, folder, tmp_pat
 def test_prices_load_incrementally_and_after_a_stop(spark, folder, tmp_path):
     prices, output_dir = odd_tables()["prices_snapshots"], str(tmp_path / "out")
     warehouse = growing_warehouse(spark, folder, tmp_path, "prices_snapshots")
-    for is_late in (False, True):
-        batches = [row for row in prices if ((row["vendor_batch_id"] or "") > "VB202512") == is_late]
+    early = [row for row in prices if (row["vendor_batch_id"] or "") < "VB202512"]
+    late = [row for row in prices if (row["vendor_batch_id"] or "") > "VB202512"]
+    for version, batches in [(2, early), (3, late)]:
         deliver(tmp_path, "prices_snapshots", batches)
-        with stopped_before_writing(f"/prices/commits/000000000{2 + is_late}"):
+        with stopped_before_writing(f"/prices/commits/{version:010d}"):
             market_loads.merge_price_revisions(warehouse, output_dir, ["VB202510"])
         market_loads.merge_price_revisions(warehouse, output_dir, ["VB202510"])
     merged = market_loads.merge_price_revisions(warehouse, output_dir)

@@ -176,7 +176,7 @@ def test_peer_groups_are_stable_and_repeatable(spark, folder):
     found = models.benchmark_peer_groups(spark, folder).toArrow()
     groups = found.to_pandas().set_index("benchmark_id").loc[vectors.index]
     centres = vectors.groupby(groups["peer_group"]).mean()
-    distances = pd.DataFrame({name: ((vectors - at) ** 2).sum(axis=1) for name, at in centres.T.items()})
+    distances = centres.apply(lambda centre: ((vectors - centre) ** 2).sum(axis=1), axis=1).T
     assert len(found) == len(vectors) and len(centres) == 6
     assert np.allclose(distances.min(axis=1), groups["distance"], atol=1e-12)
     assert all(name == min(own.index) for name, own in groups.groupby("peer_group"))

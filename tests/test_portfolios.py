@@ -1,7 +1,5 @@
 """Portfolio analytics on a worked example, on edge cases, and by their properties."""
 
-import json
-
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +10,7 @@ from plumbline.operators.portfolio.statements import portfolio_statements
 from plumbline.operators.portfolio.value_at_risk import portfolio_value_at_risk
 from plumbline.queries import portfolios, portfolios_sql
 from plumbline.queries.shared_sql import POSITIONS
-from plumbline.sources.documents import document_holdings, document_portfolios
+from plumbline.sources.documents import household_tables
 from plumbline.sources.warehouse import Warehouse
 from tests.builders import AS_OF, NAN, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of, run_sql
@@ -27,7 +25,11 @@ def by_class(*values: float) -> dict[str, float]:
 
 # A household made up for the test.
 HOUSEHOLD = {
-    "user_profile": {"risk_tolerance": "moderate", "investment_horizon_years": 10, "objective": "Grow."},
+    "user_profile": {
+        "risk_tolerance": "moderate",
+        "investment_horizon_years": 10,
+        "objective": "Grow.",
+    },
     "portfolio": {
         "holdings": [
             {"symbol": "AAPL", "quantity": 50, "price": 190, "asset_class": "equities"},
@@ -111,9 +113,8 @@ def statement_of(holdings, documents) -> str:
 
 
 def test_a_household_document_becomes_its_statement(spark):
-    schema = "portfolio_id bigint, user_id bigint, document string"
-    documents = spark.createDataFrame([(1, 1, json.dumps(HOUSEHOLD))], schema)
-    assert statement_of(document_holdings(documents), document_portfolios(documents)) == STATEMENT
+    tables = household_tables(spark, [HOUSEHOLD])
+    assert statement_of(tables["holdings"], tables["portfolios"]) == STATEMENT
 
 
 def test_a_statement_survives_missing_figures_and_a_missing_document(table):

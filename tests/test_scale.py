@@ -62,7 +62,7 @@ def test_sorting_splits_a_huge_run_of_ties(skewed):
 
 
 def test_an_omnibus_portfolio_is_valued_across_tasks(skewed):
-    holdings = skewed.selectExpr("id AS holding_id", "key AS portfolio_id", "1d quantity", "2d price")
+    holdings = skewed.selectExpr("id holding_id", "key portfolio_id", "1d quantity", "2d price")
     assert largest_task_share(value_holdings(holdings)) < 0.06
 
 

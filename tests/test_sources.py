@@ -108,7 +108,8 @@ def test_every_import_gets_a_status_and_every_reject_a_reason(table):
         ("csv", None),
     ]
     rows = [(number, *payload) for number, payload in enumerate(payloads)]
-    records = parse_broker_imports(table("broker_imports", "import_id payload_format payload", *rows))
+    imports = table("broker_imports", "import_id payload_format payload", *rows)
+    records = parse_broker_imports(imports)
     statuses = rows_of(import_statuses(records), "import_id", "n_accepted", "n_rejected", "status")
     readable = [(0, 1, 0, "accepted"), (1, 1, 3, "partly_accepted"), (2, 0, 1, "rejected")]
     assert_rows(statuses, readable + [(number, 0, 0, "unreadable") for number in range(3, 7)])
@@ -143,7 +144,7 @@ def database_url(spark, tmp_path_factory):
     log = tmp_path_factory.mktemp("database") / "derby.log"
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(log))
     rows = [(each, name, 0.5) for each in days_until(day("2026-01-02"), 10) for name in ("A", "B'")]
-    stored = spark.createDataFrame(rows, "AS_OF_DATE date, BENCHMARK_ID string, DAILY_RETURN double")
+    stored = spark.createDataFrame(rows, ["AS_OF_DATE", "BENCHMARK_ID", "DAILY_RETURN"])
     writer = stored.write.option("createTableColumnTypes", "BENCHMARK_ID VARCHAR(9)")
     writer.jdbc("jdbc:derby:memory:market;create=true", "BENCHMARK_RETURNS")
     return "jdbc:derby:memory:market"

@@ -45,7 +45,7 @@ def test_a_stream_survives_shuffled_batches_and_a_stop(spark, tmp_path, job, las
 
 def test_withdrawn_closes_fall_back_to_older_ones(spark, tmp_path):
     def close(text: str, price: float | None, batch: str) -> dict:
-        return {"ticker": "A", "trade_date": day(text), "close_price": price, "vendor_batch_id": batch}
+        return dict(ticker="A", trade_date=day(text), close_price=price, vendor_batch_id=batch)
 
     holding = {"holding_id": 1, "portfolio_id": 1, "symbol": "A", "quantity": 2, "price": 99}
     warehouse = Warehouse(spark, write_tables(tmp_path, holdings=[holding]))
