@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import yaml
@@ -11,10 +12,10 @@ from pyspark.sql import SparkSession
 
 from plumbline.plans import benchmark_analytics, household_loads, market_loads, portfolio_review
 from plumbline.plans.research import CADENCES, backfill_research, run_research
-from plumbline.session import session_builder
+from plumbline.session import session_builder, written
 from plumbline.settings import ResearchSettings
 from plumbline.sources.documents import household_tables, universe_table
-from plumbline.sources.remote import RemoteWarehouse
+from plumbline.sources.remote import RemoteWarehouse, fetch_returns
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming import actions, portfolios, returns
 
@@ -73,12 +74,16 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument("--as-of", type=date.fromisoformat, default=date.today())
         return job
 
-    for cadence in CADENCES:
-        add_job(cadence, f"Do the {cadence} research run.", dated=True)
+    runs = [add_job(cadence, f"Do the {cadence} research run.", dated=True) for cadence in CADENCES]
     backfill = add_job("backfill", "Do the scheduled research runs that haven't finished.")
     backfill.add_argument("--start", type=date.fromisoformat, required=True)
     backfill.add_argument("--end", type=date.fromisoformat, required=True)
     backfill.add_argument("--cadences", nargs="+", choices=CADENCES, default=CADENCES)
+    parser.set_defaults(remote_returns=False)
+    for job in (*runs, backfill):
+        job.add_argument(
+            "--remote-returns", action="store_true", help="fetch returns from the remote warehouse"
+        )
     for name, function in (DATED_JOBS | TABLE_JOBS).items():
         add_job(name, function.__doc__, dated=name in DATED_JOBS)
     stream = add_job("stream", "Keep a table current as rows arrive.")
@@ -99,9 +104,15 @@ def open_warehouse(
         frames["benchmark_universe"] = universe_table(spark, settings["universe"])
     if options.household:
         frames |= household_tables(spark, [read_yaml(path) for path in options.household])
-    remote = RemoteWarehouse(**settings.get("remote", {}))
+    remote = RemoteWarehouse(**settings.get("remote", {})).with_environment()
     names = settings.get("warehouse", {})
-    return Warehouse(spark, options.input, frames=frames, remote=remote, **names)
+    open_with = partial(Warehouse, spark, options.input, remote=remote, **names)
+    if options.remote_returns:
+        universe = open_with(frames=frames).table("benchmark_universe")
+        last_date = options.end if options.job == "backfill" else options.as_of
+        # Several steps read the returns, and the database should be asked only once.
+        frames["benchmark_returns"] = written(fetch_returns(remote, universe, last_date))
+    return open_with(frames=frames)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from plumbline.operators.benchmarks.fundamentals import (
 )
 from plumbline.operators.benchmarks.membership import LIST_KEY, member_spans, with_names
 from plumbline.operators.prices import ticker_returns
-from plumbline.operators.relational import lookup, salted_join, spread, union_all
+from plumbline.operators.relational import lookup, salted_join, union_all
 from plumbline.operators.returns import DAY_KEY, current_usd_returns
 
 # Price-to-book ratios below these limits make a member 'value' or 'core'; the rest is 'growth'.
@@ -105,10 +105,9 @@ def _member_days(
 ) -> DataFrame:
     """Each member row with each of its benchmark's days in `[as_of_date, valid_until)`.
 
-    This multiplies the rows, so it must be the last step that shuffles. Members are dealt evenly
-    in case the days are small enough to broadcast; if they aren't, a huge benchmark is sliced.
+    This multiplies the rows, so it must be the last step that shuffles.
     """
-    paired = salted_join(spread(members, *LIST_KEY, "ticker"), days, "benchmark_id", sized_by)
+    paired = salted_join(members, days, "benchmark_id", sized_by)
     return paired.where(in_span("trade_date", "as_of_date", "valid_until"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import nan_as_null
 from plumbline.operators.portfolio.valuation import largest_positions, portfolio_totals
+from plumbline.operators.relational import never_broadcast
 
 
 def portfolio_book(holdings: DataFrame, portfolios: DataFrame, top: int | None = None) -> DataFrame:
@@ -25,8 +26,9 @@ def portfolio_book(holdings: DataFrame, portfolios: DataFrame, top: int | None =
             "top_positions",
             lambda each: each.withField("weight", F.try_divide(each["value"], "total_value")),
         )
-        book = book.join(largest, "portfolio_id").withColumn("top_positions", weighted)
-    return book.join(portfolios, "portfolio_id", "left")
+        book = book.join(never_broadcast(largest), "portfolio_id")
+        book = book.withColumn("top_positions", weighted)
+    return book.join(never_broadcast(portfolios), "portfolio_id", "left")
 
 
 def class_entry(entries: Column | str, asset_class: Column, field: str) -> Column:

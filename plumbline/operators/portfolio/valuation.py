@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import total
 from plumbline.functions.text import clean_symbol
-from plumbline.operators.relational import spread, top_per_key
+from plumbline.operators.relational import never_broadcast, spread, top_per_key
 
 TOP_POSITIONS = 5
 
@@ -37,7 +37,7 @@ def value_holdings(holdings: DataFrame) -> DataFrame:
         .agg(total("value").alias("value"))
         .select(*key, F.sum("value").over(Window.partitionBy("portfolio_id")).alias("total_value"))
     )
-    return sliced.join(totals, key).select(
+    return sliced.join(totals, key, "left").select(
         *holdings.columns,
         "value",
         "total_value",
@@ -84,7 +84,7 @@ def top_positions(holdings: DataFrame, k: int = TOP_POSITIONS) -> DataFrame:
     totals = positions(holdings).groupBy("portfolio_id").agg(total("value").alias("total_value"))
     return (
         largest_positions(holdings, k)
-        .join(totals, "portfolio_id")
+        .join(never_broadcast(totals), "portfolio_id")
         .withColumn("weight", F.try_divide("value", "total_value"))
         .drop("total_value")
     )

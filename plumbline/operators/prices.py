@@ -50,10 +50,12 @@ def price_vs_sma(prices: DataFrame, as_of: date, n_days: int = 20) -> DataFrame:
     """Each ticker's last adjusted close against the mean of its last `n_days` usable ones."""
     usable = current_prices(prices, as_of, close=F.col("adjusted_close")).where("close > 0")
     recent = top_per_key(usable, ["ticker"], [F.desc("trade_date")], n_days)
+    # A frozen price is exactly its own mean, which summing and dividing might miss.
+    mean = F.when(F.min("close") == F.max("close"), F.min("close")).otherwise(F.avg("close"))
     averaged = recent.groupBy("ticker").agg(
         F.max("trade_date").alias("latest_date"),
         F.max_by("close", "trade_date").alias("adjusted_close"),
-        F.when(F.count("*") == n_days, F.avg("close")).alias("sma"),
+        F.when(F.count("*") == n_days, mean).alias("sma"),
     )
     return averaged.withColumn("price_vs_sma", F.col("adjusted_close") / F.col("sma") - 1)
 

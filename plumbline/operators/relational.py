@@ -29,6 +29,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Make the next join shuffle. For rows that are far larger than their compressed size says."""
+    return frame.hint("merge")
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest `version` columns for each key; null is the lowest version.
 
@@ -97,14 +102,14 @@ def salted_join(
     def on_grid(frame: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number tells exact copies apart, and is the same when a task is retried.
         salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
-        return (
+        placed = (
             frame.withColumn("_salt", salt)
             .join(hot, key, "left")
             .fillna(1, list(names))
             .withColumn(own, F.pmod("_salt", own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .drop("_salt")
         )
+        return never_broadcast(spread(placed.drop("_salt"), key, *names))
 
     return on_grid(left, *names).join(on_grid(right, *reversed(names)), [key, *names]).drop(*names)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.solvers import parity_direction, parity_terms
 from plumbline.functions.vectors import dot, to_matrix
 from plumbline.operators.panels import sum_over_vectors
-from plumbline.operators.relational import lookup, union_all
+from plumbline.operators.relational import lookup, never_broadcast, union_all
 from plumbline.operators.returns import universe_members
 from plumbline.session import checkpointed, concurrently
 
@@ -29,7 +29,8 @@ def risk_parity_weights(
     impossible. No members-by-members covariance is ever formed. A small class is solved in one
     task; a larger one stays distributed, and each Newton step is a pass over its members.
     """
-    members = checkpointed(universe_members(universe).join(vectors, "benchmark_id"))
+    listed = universe_members(universe)
+    members = checkpointed(listed.join(never_broadcast(vectors), "benchmark_id"))
     large = (
         members.groupBy("asset_class")
         .agg(F.count("*").alias("n_members"), F.max(F.size("vector")).alias("n_dates"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.vectors import from_matrix, to_matrix
 from plumbline.operators.panels import SERIES_PER_BLOCK, compare_in_tiles, window_series
-from plumbline.operators.relational import lookup
+from plumbline.operators.relational import lookup, never_broadcast
 from plumbline.session import checkpointed
 from plumbline.settings import Lookback
 
@@ -94,7 +94,7 @@ def near_duplicate_benchmarks(
     bucket = ["band", "hash"]
     entries = hashed.select("benchmark_id", F.posexplode("hashes").alias(*bucket))
     shared = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    candidates = lookup(entries, shared, bucket).join(hashed, "benchmark_id")
+    candidates = lookup(entries, shared, bucket).join(never_broadcast(hashed), "benchmark_id")
     return compare_in_tiles(
         candidates, bucket, F.col("count"), close_pairs, "similarity double", block_size
     )

@@ -13,15 +13,13 @@ from plumbline.operators.portfolio.action_log import (
     match_suggestions,
     suggested_actions,
 )
-from plumbline.operators.portfolio.imports import position_changes
+from plumbline.operators.portfolio.imports import IMPORT_ORDER, current_imports, position_changes
 from plumbline.operators.relational import lookup, union_all
 from plumbline.session import checkpointed, concurrently, written
 from plumbline.sinks.dated import publish_tables
 from plumbline.sinks.merged import DEFAULT_BUCKETS, MergedTable, by_hash, by_month
 from plumbline.sources.broker_imports import (
-    IMPORT_ORDER,
     accepted_positions,
-    current_imports,
     import_statuses,
     parse_broker_imports,
     rejected_records,

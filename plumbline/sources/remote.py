@@ -68,15 +68,26 @@ class RemoteWarehouse:
         return spark.read.format("jdbc").options(**options)
 
 
-def fetch_universe_returns(remote: RemoteWarehouse, universe: DataFrame, as_of: date) -> DataFrame:
-    """Each asset class's remote return history through `as_of`, in the standard schema.
+def fetch_returns(remote: RemoteWarehouse, universe: DataFrame, as_of: date) -> DataFrame:
+    """The remote feed through `as_of` as a `benchmark_returns` table, for the research runs.
 
-    The database applies the date cutoff, and the id filter too while the universe fits into an
-    IN list. A larger universe is matched by the join alone.
+    The database applies the date cutoff, and leaves out unlisted benchmarks too while the
+    universe fits into an IN list. A larger universe is matched later, by a join.
     """
     stored = remote.table(universe.sparkSession, remote.returns_table, remote.date_column, as_of)
     returns = standardize_returns(stored, columns={"as_of_date": remote.date_column})
     ids = universe.select("benchmark_id").dropna().distinct().take(MAX_PUSHED_IDS + 1)
     if len(ids) <= MAX_PUSHED_IDS:
         returns = returns.where(F.col("benchmark_id").isin([row.benchmark_id for row in ids]))
-    return scan_benchmark_returns(returns, universe, as_of)
+    return returns.where(F.col("as_of_date") <= as_of).select(
+        F.col("as_of_date").alias("trade_date"),
+        "benchmark_id",
+        F.col("return").alias("total_return_local"),
+        F.lit(None).cast("double").alias("fx_rate_to_usd"),
+        F.lit(None).cast("string").alias("vendor_batch_id"),
+    )
+
+
+def fetch_universe_returns(remote: RemoteWarehouse, universe: DataFrame, as_of: date) -> DataFrame:
+    """Each asset class's remote return history through `as_of`, in the standard schema."""
+    return scan_benchmark_returns(fetch_returns(remote, universe, as_of), universe, as_of)

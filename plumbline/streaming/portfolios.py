@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.dates import utc_date
 from plumbline.functions.numeric import in_usd, is_positive
 from plumbline.operators.portfolio.actions import drifted_targets
-from plumbline.operators.portfolio.imports import import_reviews
+from plumbline.operators.portfolio.imports import IMPORT_ORDER, import_reviews
 from plumbline.operators.portfolio.marking import last_two_closes, marked_holdings, portfolio_tiles
 from plumbline.operators.portfolio.policies import portfolio_book
 from plumbline.operators.prices import PRICE_KEY
@@ -17,7 +17,6 @@ from plumbline.operators.relational import latest_per_key, union_all
 from plumbline.session import checkpointed, concurrently
 from plumbline.sinks.merged import DEFAULT_BUCKETS, by_hash, by_month
 from plumbline.sources.broker_imports import (
-    IMPORT_ORDER,
     accepted_positions,
     parse_broker_imports,
     rejected_records,

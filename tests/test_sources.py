@@ -1,10 +1,12 @@
 """Finding, typing and parsing inputs."""
 
+import json
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.cli import build_parser, run_job
 from plumbline.functions.text import money, percent
 from plumbline.operators.research.coverage import universe_coverage
 from plumbline.operators.returns import standardize_class_feeds, standardize_returns
@@ -163,3 +165,14 @@ def test_remote_returns_are_fetched_in_parallel_and_filtered_remotely(
     plan = executed_plan(found)
     assert "numPartitions=3" in plan and "LessThanOrEqual(AS_OF_DATE" in plan
     assert ("In(BENCHMARK_ID" in plan) == (max_pushed_ids > 1)
+
+
+def test_a_research_run_needs_only_settings_and_the_remote_feed(spark, database_url, tmp_path):
+    universe = {"x": {"universe": ["A", "C"]}}
+    settings = {"universe": universe, "remote": {"options": {"url": database_url}}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    paths = ["--settings", str(tmp_path / "settings.json"), "--output", str(tmp_path)]
+    arguments = ["daily", "--remote-returns", "--as-of", "2025-12-31", *paths]
+    run_job(spark, build_parser().parse_args(arguments))
+    alerts = spark.read.parquet(str(tmp_path / "alerts/daily"))
+    assert rows_of(alerts, "title") == [("Data quality alert: x coverage 50.0% on 2025-12-31",)]
