@@ -93,19 +93,23 @@ def planned_actions(with_payload: bool = False) -> Column:
     Trades come first, then warnings, then notes. A `payload` is the action's figures as JSON.
     """
 
-    def action(kind: str, message: Column, figures: Column) -> Column:
-        payload = [F.to_json(figures).alias("payload")] if with_payload else []
-        return F.struct(F.lit(kind).alias("action_type"), message.alias("message"), *payload)
-
+    def of_type(action_type: str, suggestions: Column) -> Column:
+        def action(each: Column) -> Column:
+            fields = [F.lit(action_type).alias("action_type"), each["message"].alias("message")]
+            if with_payload:
+                fields.append(F.to_json(each.dropFields("message")).alias("payload"))
+            return F.struct(*fields)
+
+        return F.transform(suggestions, action)
+
+    notes = F.transform(
+        F.array_compact("action_templates.notes"),
+        lambda note: F.struct(note.alias("text"), note.alias("message")),
+    )
     actions = joined_lists(
-        F.transform(rebalance_trades(), lambda each: action("rebalance", each["message"], each)),
-        F.transform(
-            concentration_warnings(), lambda each: action("concentration", each["message"], each)
-        ),
-        F.transform(
-            F.array_compact("action_templates.notes"),
-            lambda note: action("note", note, F.struct(note.alias("text"))),
-        ),
+        of_type("rebalance", rebalance_trades()),
+        of_type("concentration", concentration_warnings()),
+        of_type("note", notes),
     )
     return F.transform(actions, lambda each, at: each.withField("seq", at.cast("bigint") + 1))
 

@@ -64,6 +64,7 @@ def snapshot_actions(snapshots: DataFrame) -> DataFrame:
         "user_id",
         "seq",
         "action_type",
+        "message",
         "payload",
         F.lit("suggested").alias("status"),
         utc_midnight("as_of").alias("created_at"),

@@ -117,12 +117,13 @@ def _replay(stakes: pa.Table, block: pa.Table, window: int) -> tuple[np.ndarray,
     # The extra last column stays 0 and stands for every symbol without prices.
     by_date = np.zeros((window, len(block) + 1))
     by_date[:, :-1] = np.frombuffer(b"".join(block["returns"].to_pylist())).reshape(-1, window).T
-    column = pc.index_in(stakes["symbol"], block["symbol"]).fill_null(len(block)).to_numpy()
-    value = stakes["value"].to_numpy()
-    pnl = np.empty((window, len(ids)))
+    found = pc.index_in(stakes["symbol"], block["symbol"]).fill_null(len(block))
+    column, value = found.to_numpy().astype(np.intp), stakes["value"].to_numpy()
+    pnl, gains = np.empty((window, len(ids))), np.empty_like(value)
     for at, returns in enumerate(by_date):
-        pnl[at] = np.bincount(owner, value * returns.take(column), len(ids))
-    return ids, pnl.T
+        np.multiply(returns.take(column, out=gains, mode="clip"), value, out=gains)
+        pnl[at] = np.bincount(owner, gains, len(ids))
+    return ids, np.ascontiguousarray(pnl.T)
 
 
 def _tail_measures(ids: np.ndarray, pnl: np.ndarray) -> dict[str, np.ndarray]:

@@ -14,7 +14,7 @@ from plumbline.operators.portfolio.action_log import (
     suggested_actions,
 )
 from plumbline.operators.portfolio.imports import IMPORT_ORDER, current_imports, position_changes
-from plumbline.operators.relational import lookup, union_all
+from plumbline.operators.relational import lookup
 from plumbline.session import checkpointed, concurrently, written
 from plumbline.sinks.dated import publish_tables
 from plumbline.sinks.merged import DEFAULT_BUCKETS, MergedTable, by_hash, by_month
@@ -55,8 +55,8 @@ def load_broker_holdings(
 def positions_table(
     spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS
 ) -> MergedTable:
-    partition = by_hash("portfolio_id", buckets)
-    return MergedTable(spark, f"{output_dir}/positions", _POSITIONS_SCHEMA, partition)
+    key, partition = ["portfolio_id"], by_hash("portfolio_id", buckets)
+    return MergedTable(spark, f"{output_dir}/positions", _POSITIONS_SCHEMA, key, partition)
 
 
 def merge_broker_holdings(
@@ -70,23 +70,24 @@ def merge_broker_holdings(
     spark = warehouse.spark
     positions = positions_table(spark, output_dir, buckets)
     changes = MergedTable(
-        spark, f"{output_dir}/position_changes", _CHANGES_SCHEMA, by_month(utc_date("received_at"))
+        spark,
+        f"{output_dir}/position_changes",
+        _CHANGES_SCHEMA,
+        ["import_id"],
+        by_month(utc_date("received_at")),
     )
     parsed = accepted_positions(parse_broker_imports(warehouse.table("broker_imports")))
     seed = partial(positions.seed, partial(warehouse.table, "holdings"))
     imported, _ = concurrently(spark, [partial(written, parsed), seed])
 
-    touched = positions.partitions_of(imported)
-    stored = positions.read(touched)
+    stored = positions.read(positions.partitions_of(imported))
     newer = written(_newer_imports(imported, stored))
     incoming = imported.join(newer, "import_id", "left_semi")
 
     # The report goes first. If the job stops in between, a rerun finds the same changes again.
     outgoing = stored.drop(*IMPORT_ORDER).join(newer, "portfolio_id")
-    key = ["import_id", "symbol"]
-    changes.upsert(position_changes(outgoing, incoming), lambda rows: rows.dropDuplicates(key))
-    untouched = stored.join(newer, "portfolio_id", "left_anti")
-    positions.replace(union_all([untouched, incoming], fill_missing=True), touched)
+    changes.upsert(position_changes(outgoing, incoming))
+    positions.upsert(incoming)
 
     in_effect = current_imports(imported)
     return lookup(changes.read(), in_effect, "import_id", "left_semi").select(
@@ -110,7 +111,7 @@ def action_queue_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The queue. `suggested_for` is the as-of date of the run that inserted a row, if one did."""
     schema = f"{ACTION_SCHEMA}, suggested_for date"
     partition = by_month(utc_date("created_at"))
-    return MergedTable(spark, f"{output_dir}/action_queue", schema, partition)
+    return MergedTable(spark, f"{output_dir}/action_queue", schema, ["action_id"], partition)
 
 
 def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
@@ -127,5 +128,5 @@ def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> Da
     holdings, portfolios = warehouse.tables("holdings", "portfolios")
     matches = checkpointed(match_suggestions(holdings, portfolios, stored.where(~own_run)))
     new = suggested_actions(matches, as_of).join(stored.where(own_run), "action_id", "left_anti")
-    queue.upsert(new.withColumn("suggested_for", F.lit(as_of)), lambda rows: rows)
+    queue.upsert(new.withColumn("suggested_for", F.lit(as_of)))
     return matches

@@ -50,12 +50,13 @@ def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
     """
     spark = warehouse.spark
     history = MergedTable(
-        spark, f"{output_dir}/return_history", _HISTORY_SCHEMA, by_month("trade_date")
+        spark, f"{output_dir}/return_history", _HISTORY_SCHEMA, DAY_KEY, by_month("trade_date")
     )
     quarantine = MergedTable(
         spark,
         f"{output_dir}/rejected_return_lines",
         _REJECTED_LINES_SCHEMA,
+        ["file_id", "line_no"],
         by_month(utc_date("received_at")),
     )
 
@@ -103,12 +104,14 @@ def merge_price_revisions(
         spark,
         f"{output_dir}/prices",
         f"{_PRICE_COLUMNS}, n_versions bigint",
+        PRICE_KEY,
         by_month("trade_date"),
     )
     quarantine = MergedTable(
         spark,
         f"{output_dir}/rejected_prices",
         f"{_PRICE_COLUMNS}, reason string",
+        PRICE_KEY,
         F.year("trade_date"),
     )
     pending = warehouse.table("prices_snapshots").withColumn("reason", price_defect())
@@ -116,24 +119,23 @@ def merge_price_revisions(
         loaded = progress["last_batch"]
         pending = pending.where(batch.isNotNull() if loaded is None else batch > loaded)
 
-    number = F.size(F.filter(F.lit(list(cutoffs)), lambda cutoff: batch >= cutoff))
-    months = F.collect_set(by_month("trade_date").cast("string"))
-    contents = pending.groupBy(number).agg(F.max(batch), months)
+    number = sum((F.when(batch >= cutoff, 1).otherwise(0) for cutoff in cutoffs), F.lit(0.0))
+    last_batches = pending.groupBy(number).agg(F.max(batch))
     set_aside = partial(quarantine.add_distinct, pending.where("reason IS NOT NULL"))
-    increments, _ = concurrently(spark, [contents.collect, set_aside])
+    increments, _ = concurrently(spark, [last_batches.collect, set_aside])
 
-    for each, last_batch, touched in sorted(increments):
-        versions = pending.where(F.col("reason").isNull() & (number == each)).distinct()
-        counted = versions.withColumn("n_versions", F.lit(1))
-        prices.upsert(counted, _latest_prices, touched, progress={"last_batch": last_batch})
+    valid = pending.where("reason IS NULL").withColumn("n_versions", F.lit(1))
+    for each, last_batch in sorted(increments):
+        increment = valid.where(number == each)
+        prices.upsert(increment, _latest_prices, progress={"last_batch": last_batch})
     return prices.read()
 
 
 def _latest_prices(rows: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in [*PRICE_KEY, "n_versions"]))
     latest = F.max_by(values, F.struct("vendor_batch_id")).alias("latest")
-    resolved = rows.groupBy(*PRICE_KEY).agg(latest, F.sum("n_versions").alias("n_versions"))
-    return resolved.select("*", "latest.*")
+    n_versions = F.sum("n_versions").alias("n_versions")
+    return rows.distinct().groupBy(*PRICE_KEY).agg(latest, n_versions).select("*", "latest.*")
 
 
 def build_usd_returns(warehouse: Warehouse, output_dir: str) -> DataFrame:

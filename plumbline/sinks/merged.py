@@ -2,27 +2,31 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.dates import month_of
 from plumbline.session import empty_frame
 from plumbline.sinks.files import Folder
 
 DEFAULT_BUCKETS = 16
+MAX_BROADCAST_KEYS = 500_000
 
+# This often, an upsert regroups all rows of its partitions, so that small files don't pile up.
+_COMPACT_EVERY = 16
 _PARTITION = "partition"
 
 
 def by_month(day: Column | str) -> Column:
     """Partitioning for daily facts, where most changes concern recent dates."""
-    return F.trunc(day, "month")
+    return month_of(day).cast("string")
 
 
 def in_months(day: str, months: Collection[str]) -> Column:
     """Whether a date lies in one of the given `by_month` partitions."""
-    return by_month(day).cast("string").isin(list(months))
+    return by_month(day).isin(list(months))
 
 
 def by_hash(key: str, buckets: int) -> Column:
@@ -41,14 +45,22 @@ class MergedTable:
     would lose rows. So new partitions go to a fresh folder, and one small commit file then says
     which folder holds each partition. Readers see all of a change or none of it. The table
     never deletes anything; `unused_paths` lists what a retention job may remove.
+
+    Upserts match rows on the `key` columns, which must not be null.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partition: Column | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, root)
         self._empty = empty_frame(spark, schema)
+        self._key = list(key)
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
         self._seen_version = 0
 
@@ -61,19 +73,19 @@ class MergedTable:
         """The current rows of the given partitions, or of all."""
         return self._read(self._last_commit(), partitions)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall into: at most the months or buckets of the table."""
-        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many rows fall into each partition: at most the months or buckets of the table."""
+        return dict(rows.groupBy(self._partition).count().collect())
 
     def seed(self, starting_rows: Callable[[], DataFrame]) -> None:
         """Fill the table if it has never been written."""
         base = self._last_commit()
         if base["version"] == 0:
-            self._commit(base, starting_rows(), None, None)
+            self._commit(base, starting_rows())
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make `rows` the content of the given partitions, or of the whole table."""
-        self._commit(self._last_commit(), rows, partitions, None)
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
+        self._commit(self._last_commit(), rows)
 
     def replace_where(
         self, condition: Column, rows: DataFrame, partitions: Collection[str] | None = None
@@ -84,48 +96,66 @@ class MergedTable:
         """
         base = self._last_commit()
         kept = self._read(base, partitions).where(~condition)
-        self._commit(base, kept.unionByName(self._shaped(rows).where(condition)), partitions, None)
+        self._commit(base, kept.unionByName(self._shaped(rows).where(condition)), partitions)
 
     def upsert(
         self,
         changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        touched: Collection[str] | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        moved_from: Collection[str] = (),
         progress: Mapping | None = None,
     ) -> set[str]:
         """Merge changes in, and return the partitions that they touched.
 
-        `resolve` gets the stored and the new rows together and returns those to keep. A caller
-        that already knows the `touched` partitions saves a pass over the changes.
+        A key's new rows replace its stored ones. Or else `resolve` gets stored and new rows
+        together and returns, key by key, those to keep. `moved_from` names further partitions
+        in which the changed keys may be stored.
         """
-        base = self._last_commit()
-        if touched is None and base["partitions"]:
-            touched = self.partitions_of(changes)
-        rows = self._read(base, touched).unionByName(self._shaped(changes))
-        return self._commit(base, resolve(rows), touched, progress)
+        base, changes = self._last_commit(), self._shaped(changes)
+        base["progress"].update(progress or {})
+        if not base["partitions"]:
+            return self._commit(base, resolve(changes) if resolve else changes)
+
+        sizes = self.partitions_of(changes)
+        touched = {*sizes, *moved_from}
+        stored, keys, unchanged = self._read(base, touched), changes.select(*self._key), None
+        if sum(sizes.values()) <= MAX_BROADCAST_KEYS and base["version"] % _COMPACT_EVERY:
+            # Few changes: all other rows are copied from file to file without any shuffle.
+            keys = F.broadcast(keys)
+            unchanged = stored.join(keys, self._key, "left_anti")
+            stored = stored.join(keys, self._key, "left_semi") if resolve else self._empty
+        if resolve:
+            rows = resolve(stored.unionByName(changes))
+        else:
+            rows = stored.join(keys, self._key, "left_anti").unionByName(changes)
+        self._commit(base, rows, touched, unchanged)
+        return touched
 
     def add_distinct(self, rows: DataFrame) -> set[str]:
         """Add those of the rows that the table doesn't have yet."""
         return self.upsert(rows, lambda together: together.distinct())
 
     def unused_paths(self) -> list[str]:
-        """Partition folders outside the current commit. Only earlier readers can need them."""
-        current = set(self._paths(self._last_commit(), None))
-        stored = (
+        """Partition folders that only a reader of an earlier commit could still need."""
+        commit = self._last_commit()
+        # A write with a higher number may be in progress.
+        over = f"{commit['version'] + 1:010d}"
+        stored = {
             self._folder.path(f"data/{write}/{partition}")
             for write in self._folder.names("data")
+            if write < over
             for partition in self._folder.names(f"data/{write}")
-        )
-        return [path for path in stored if path not in current]
+        }
+        return sorted(stored.difference(self._paths(commit, None)))
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types; a column they lack is null."""
-        given = set(rows.columns)
-        columns = [
-            f"CAST({f'`{name}`' if name in given else 'NULL'} AS {data_type}) AS `{name}`"
+        given = {name: f"`{name}`" for name in rows.columns}
+        casts = [
+            f"CAST({given.get(name, 'NULL')} AS {data_type}) AS `{name}`"
             for name, data_type in self._empty.dtypes
         ]
-        return rows.selectExpr(*columns)
+        return rows.selectExpr(*casts)
 
     def _last_commit(self) -> dict:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
@@ -155,15 +185,21 @@ class MergedTable:
         self,
         base: dict,
         rows: DataFrame,
-        replaced: Collection[str] | None,
-        progress: Mapping | None,
+        replaced: Collection[str] | None = None,
+        unchanged: DataFrame | None = None,
     ) -> set[str]:
+        """Write rows in place of the `replaced` partitions, or of all; return those written."""
+
+        def placed(part: DataFrame) -> DataFrame:
+            return self._shaped(part).withColumn(_PARTITION, self._partition)
+
+        # Rebalancing gives each partition few files, and still splits one that is very large.
+        content = placed(rows).hint("rebalance", _PARTITION)
+        if unchanged is not None:
+            content = content.unionByName(placed(unchanged))
         version = base["version"] + 1
         write = f"{version:010d}-{uuid.uuid4().hex}"
-        placed = self._shaped(rows).withColumn(_PARTITION, self._partition)
-        # Rebalancing gives each partition few files, and still splits one that is very large.
-        writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(self._folder.path(f"data/{write}"))
+        content.write.partitionBy(_PARTITION).parquet(self._folder.path(f"data/{write}"))
         written = {name.split("=", 1)[1] for name in self._folder.names(f"data/{write}")}
 
         kept = {}
@@ -171,11 +207,8 @@ class MergedTable:
             if strays := written.difference(replaced):
                 raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
             kept = {name: old for name, old in base["partitions"].items() if name not in replaced}
-        commit = {
-            "version": version,
-            "partitions": kept | dict.fromkeys(sorted(written), write),
-            "progress": {**base["progress"], **(progress or {})},
-        }
+        partitions = kept | dict.fromkeys(sorted(written), write)
+        commit = json.dumps({**base, "version": version, "partitions": partitions})
         # Of two writers that started from the same version, the second fails here.
-        self._folder.write_text(_commit_file(version), json.dumps(commit), replace=False)
+        self._folder.write_text(_commit_file(version), commit, replace=False)
         return written

@@ -1,6 +1,6 @@
 """Live tables fed by the action change log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import utc_date
@@ -17,6 +17,10 @@ _EVENT_SCHEMA = (
 )
 
 
+def _by_creation() -> Column:
+    return by_month(utc_date("created_at"))
+
+
 class ActionEventsStream(TableStream):
     """Keeps each event once, so that an action can be judged again when a late event arrives.
 
@@ -28,7 +32,7 @@ class ActionEventsStream(TableStream):
 
     def __init__(self, warehouse: Warehouse, output_dir: str):
         super().__init__(warehouse, output_dir)
-        self._events = self._table("events", _EVENT_SCHEMA, by_month(utc_date("created_at")))
+        self._events = self._table("events", _EVENT_SCHEMA, ["event_id"], _by_creation())
 
     def _record(self, batch: DataFrame) -> DataFrame:
         """Store the batch, and return all events so far of the actions that it mentions."""
@@ -47,15 +51,12 @@ class ActionQueueStream(ActionEventsStream):
 
     def __init__(self, warehouse: Warehouse, output_dir: str):
         super().__init__(warehouse, output_dir)
-        self._actions = self._table("actions", ACTION_SCHEMA, by_month(utc_date("created_at")))
+        self._actions = self._table("actions", ACTION_SCHEMA, ["action_id"], _by_creation())
 
     def apply(self, batch: DataFrame) -> None:
         events = checkpointed(self._record(batch))
         # A late first event moves an action to an earlier month. Both are months of its events.
-        touched = self._actions.partitions_of(events)
-        states = action_states(events)
-        others = self._actions.read(touched).join(states, "action_id", "left_anti")
-        self._actions.replace(others.unionByName(states), touched)
+        self._actions.upsert(action_states(events), moved_from=self._actions.partitions_of(events))
 
     def result(self) -> DataFrame:
         return self._actions.read()

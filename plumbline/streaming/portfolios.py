@@ -40,7 +40,7 @@ class MarkedPortfoliosStream(TableStream):
     def __init__(self, warehouse: Warehouse, output_dir: str):
         super().__init__(warehouse, output_dir)
         history_schema = f"{_CLOSE_COLUMNS}, vendor_batch_id string"
-        self._history = self._table("closes", history_schema, by_month("trade_date"))
+        self._history = self._table("closes", history_schema, PRICE_KEY, by_month("trade_date"))
         self._recent = self._table("recent_closes", f"{_CLOSE_COLUMNS}, rank bigint")
         self._current = self._table("current", self.schema)
 
@@ -113,11 +113,15 @@ class BrokerImportReviewsStream(TableStream):
         origin = "portfolio_id bigint, import_id bigint, received_at timestamp"
         figures = "total_value double, herfindahl_index double, worst_pnl double"
         self._reviews = self._table(
-            "reviews", f"{origin}, n_positions bigint, {figures}", by_hash("portfolio_id", buckets)
+            "reviews",
+            f"{origin}, n_positions bigint, {figures}",
+            ["portfolio_id"],
+            by_hash("portfolio_id", buckets),
         )
         self.quarantine = self._table(
             "quarantine",
             f"{origin}, record_no bigint, raw_text string, reason string",
+            ["import_id"],
             by_month(utc_date("received_at")),
         )
 

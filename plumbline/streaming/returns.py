@@ -17,9 +17,9 @@ from plumbline.sinks.merged import by_month, in_months
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
+_DAY_COLUMNS = "benchmark_id string, trade_date date"
 _USD_RETURNS_SCHEMA = (
-    "benchmark_id string, trade_date date, total_return_usd double, fx_rate_to_usd double, "
-    "load_timestamp timestamp"
+    f"{_DAY_COLUMNS}, total_return_usd double, fx_rate_to_usd double, load_timestamp timestamp"
 )
 _LOAD_TYPE = "struct<load_timestamp timestamp, total_return_usd double>"
 
@@ -34,7 +34,7 @@ class UsdReturnsStream(TableStream):
 
     def __init__(self, warehouse: Warehouse, output_dir: str):
         super().__init__(warehouse, output_dir)
-        self._days = self._table("days", _USD_RETURNS_SCHEMA, by_month("trade_date"))
+        self._days = self._table("days", _USD_RETURNS_SCHEMA, DAY_KEY, by_month("trade_date"))
 
     def apply(self, batch: DataFrame) -> None:
         self._days.upsert(batch, _latest_loads)
@@ -55,8 +55,8 @@ class MonthlyReturnsStream(TableStream):
     def __init__(self, warehouse: Warehouse, output_dir: str):
         super().__init__(warehouse, output_dir)
         schema = "benchmark_id string, month date, n_days bigint, monthly_return double"
-        self._days = self._table("days", _USD_RETURNS_SCHEMA, by_month("trade_date"))
-        self._months = self._table("months", schema, F.year("month"))
+        self._days = self._table("days", _USD_RETURNS_SCHEMA, DAY_KEY, by_month("trade_date"))
+        self._months = self._table("months", schema, partition=F.year("month"))
 
     def apply(self, batch: DataFrame) -> None:
         touched = self._days.upsert(batch, _latest_loads)
@@ -76,11 +76,11 @@ class ExtremeReturnAlertsStream(TableStream):
 
     def __init__(self, warehouse: Warehouse, output_dir: str):
         super().__init__(warehouse, output_dir)
-        key, month = "benchmark_id string, trade_date date", by_month("trade_date")
+        loads = f"{_DAY_COLUMNS}, newest {_LOAD_TYPE}, alert {_LOAD_TYPE}"
         # Ordinary days are remembered too: a correction may arrive before the value it corrects.
-        self._days = self._table("days", f"{key}, newest {_LOAD_TYPE}, alert {_LOAD_TYPE}", month)
+        self._days = self._table("days", loads, DAY_KEY, by_month("trade_date"))
         alert = "alert_return double, alerted_at timestamp, current_return double, resolved boolean"
-        self._alerts = self._table("alerts", f"{key}, {alert}")
+        self._alerts = self._table("alerts", f"{_DAY_COLUMNS}, {alert}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         load = F.struct("load_timestamp", "total_return_usd")
@@ -117,8 +117,7 @@ class UniverseCoverageStream(TableStream):
             "trade_date date, asset_class string, expected bigint, actual bigint, "
             "coverage double, alert boolean"
         )
-        month = by_month("trade_date")
-        self._reported = self._table("reported", "benchmark_id string, trade_date date", month)
+        self._reported = self._table("reported", _DAY_COLUMNS, DAY_KEY, by_month("trade_date"))
         self._coverage = self._table("coverage", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ DATES = days_until(day("2026-01-05"), 560)
 
 
 @cache
-def odd_tables() -> dict[str, list[dict]]:
-    maker = _Maker(random.Random(11))
+def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
+    maker = _Maker(random.Random(seed))
     return {
         "benchmark_master": maker.master(),
         "benchmark_universe": maker.universe(),

@@ -148,23 +148,36 @@ def test_the_overview_has_the_same_rows_as_json_and_csv(spark, warehouse, tmp_pa
     assert len(series) > 12 and series == sorted(series)
 
 
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_upserts_agree_with_and_without_a_broadcast(spark, tmp_path, monkeypatch, max_keys):
+    def rows(*values):
+        return spark.createDataFrame(values, "key int, n int")
+
+    monkeypatch.setattr("plumbline.sinks.merged.MAX_BROADCAST_KEYS", max_keys)
+    merged = MergedTable(spark, str(tmp_path), "key int, n int", ["key"], F.col("key") % 2)
+    merged.upsert(rows((1, 1), (1, 2), (2, 3), (3, 4), (4, 5)))
+    merged.upsert(rows((1, 6), (5, 7)))
+    merged.upsert(rows((2, 10)), lambda both: both.groupBy("key").agg(F.sum("n").alias("n")))
+    assert_rows(rows_of(merged.read()), [(1, 6), (2, 13), (3, 4), (4, 5), (5, 7)])
+
+
 def test_a_merged_table_rewrites_only_touched_partitions(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame([(value,) for value in values], "n int")
 
-    merged = MergedTable(spark, str(tmp_path), "n int", F.col("n") % 3)
+    merged = MergedTable(spark, str(tmp_path), "n int", ["n"], F.col("n") % 3)
     merged.add_distinct(rows(0, 1, 2))
     with stopped_before_writing("commits"):
         merged.add_distinct(rows(5))
     assert_rows(rows_of(merged.read()), [(0,), (1,), (2,)])
     assert merged.add_distinct(rows(1, 4)) == {"1"}
-    merged.replace(rows(), {"0"})
+    merged.replace_where(F.col("n") == 0, rows(), {"0"})
     assert_rows(rows_of(merged.read()), [(1,), (2,), (4,)])
     assert sorted(path[-1] for path in merged.unused_paths()) == ["0", "1", "2"]
 
 
 def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
-    merged = MergedTable(spark, str(tmp_path), "id bigint")
+    merged = MergedTable(spark, str(tmp_path), "id bigint", ["id"])
 
     def overtaken(rows):
         merged.add_distinct(spark.range(1))
