@@ -13,12 +13,26 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return array_total(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays as the rows of a matrix. A null element becomes NaN."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), width)
+    return values.reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row as raw doubles. Spark copies such bytes far faster than it does arrays."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def unpack_rows(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The inverse of `pack_rows`, without copying if the rows are in one chunk."""
+    fixed = rows.cast(pa.binary(width * 8))
+    if isinstance(fixed, pa.ChunkedArray):
+        fixed = fixed.chunk(0) if fixed.num_chunks == 1 else fixed.combine_chunks()
+    values = np.frombuffer(fixed.buffers()[1], count=(fixed.offset + len(fixed)) * width)
+    return values.reshape(-1, width)[fixed.offset :]

@@ -25,7 +25,7 @@ def factor_proxy_returns(
     rated = as_of_join(moves, _ranged_ratios(fundamentals, prices, as_of), "eve", "inner")
 
     whole_day = Window.partitionBy(*_DAY_FACTOR)
-    ranges = checkpointed(
+    ranges = (
         rated.groupBy(*_DAY_FACTOR, "range")
         .agg(F.count("*").alias("size"), F.sum("return").alias("return_sum"))
         .withColumn("last_rank", F.sum("size").over(whole_day.orderBy("range")))

@@ -116,13 +116,14 @@ def compare_in_tiles(
         return pa.table(ids | values)
 
     n_blocks = F.ceil(group_size / block_size)
-    pairs = (
+    placed = (
         series.withColumn("block", F.pmod(F.xxhash64("benchmark_id"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy(*group, "low", "high")
-        .applyInArrow(compare_tile, f"one string, other string, {measures}")
     )
+    tile = [*group, "low", "high"]
+    tiles = spread(placed, *tile).groupBy(*tile)
+    pairs = tiles.applyInArrow(compare_tile, f"one string, other string, {measures}")
     return pairs.select(
         F.least("one", "other").alias("benchmark_a"),
         F.greatest("one", "other").alias("benchmark_b"),

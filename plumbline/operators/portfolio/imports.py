@@ -51,7 +51,8 @@ def position_changes(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
 def import_reviews(imported: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Value, concentration and worst stress result of each portfolio's newest import."""
     newest = current_imports(imported)
-    book = portfolio_book(lookup(imported, newest, "import_id", "left_semi"), portfolios)
+    documents = portfolios.join(newest, "portfolio_id", "left_semi")
+    book = portfolio_book(lookup(imported, newest, "import_id", "left_semi"), documents)
     has_value = F.abs("total_value") >= NEGLIGIBLE
     return book.join(newest, "portfolio_id").select(
         "portfolio_id",

@@ -1,9 +1,10 @@
 """Historical value at risk: today's positions replayed through a window of actual price moves."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +13,21 @@ from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import TRADING_DAYS, total
-from plumbline.functions.vectors import from_matrix, to_matrix
+from plumbline.functions.vectors import pack_rows, to_matrix, unpack_rows
 from plumbline.operators.panels import window_series
 from plumbline.operators.portfolio.valuation import positions
 from plumbline.operators.prices import ticker_returns
 
 TAIL_SHARE = Fraction(1, 20)
-SYMBOLS_PER_BLOCK = 8192
+
+# About 200 MB of returns. While one block holds all symbols, a second shuffle is saved.
+SYMBOLS_PER_BLOCK = 100_000
 
 # Every tile gets its own copy of a block, so it needs enough positions to be worth that.
 POSITIONS_PER_SYMBOL = 24
 
 _MAX_BLOCKS = 1 << 15
+_PORTFOLIOS_PER_STEP = 64
 _MEASURES = ("var_95", "expected_shortfall", "pnl_volatility")
 _RESULT_DDL = ", ".join(["portfolio_id bigint", *(f"{name} double" for name in _MEASURES)])
 
@@ -50,39 +54,23 @@ def portfolio_value_at_risk(
         return holdings.select("portfolio_id").distinct().withColumns(unknown)
 
     n_blocks = min(math.ceil(n_symbols / symbols_per_block), _MAX_BLOCKS)
-    block_size = max(n_symbols // n_blocks, symbols_per_block // 8)
+    block_size = max(n_symbols // n_blocks, symbols_per_block // 100)
     tiles = _tiles(holdings, _as_bytes(series), n_blocks, block_size * positions_per_symbol)
     if n_blocks == 1:
-        return tiles.applyInArrow(
-            lambda stakes, block: pa.table(_tail_measures(*_replay(stakes, block, window))),
-            _RESULT_DDL,
-        )
-
-    def partial_pnl(stakes: pa.Table, block: pa.Table) -> pa.Table:
-        ids, pnl = _replay(stakes, block, window)
-        return pa.table({"portfolio_id": ids, "pnl": from_matrix(pnl)})
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pnl = to_matrix(batch["pnl"], window)
-            yield pa.record_batch(_tail_measures(batch["portfolio_id"].to_numpy(), pnl))
-
-    # A portfolio has at most one part per block.
-    whole = F.aggregate(
-        F.collect_list("pnl"),
-        F.array_repeat(F.lit(0.0), window).cast("array<double>"),
-        lambda so_far, part: F.zip_with(so_far, part, lambda a, b: a + b),
-    )
-    parts = tiles.applyInArrow(partial_pnl, "portfolio_id bigint, pnl array<double>")
-    return parts.groupBy("portfolio_id").agg(whole.alias("pnl")).mapInArrow(measure, _RESULT_DDL)
+        return _replay(tiles, window, _tail_measures, _RESULT_DDL)
+
+    parts_ddl = "portfolio_id bigint, pnl binary"
+    parts = _replay(tiles, window, lambda pnl: {"pnl": pack_rows(pnl)}, parts_ddl)
+    in_order = parts.repartition("portfolio_id").sortWithinPartitions("portfolio_id")
+    return in_order.mapInArrow(partial(_measure_parts, window=window), _RESULT_DDL)
 
 
 def _as_bytes(series: DataFrame) -> DataFrame:
-    """Each series as raw doubles, 0 where missing. These are far cheaper to copy than arrays."""
+    """Each series packed for copying to many tiles, with 0 where a return is missing."""
 
     @F.arrow_udf("binary")
     def pack(returns: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.nan_to_num(to_matrix(returns))], pa.binary())
+        return pack_rows(np.nan_to_num(to_matrix(returns)))
 
     return series.select("symbol", pack("returns").alias("returns"))
 
@@ -96,6 +84,7 @@ def _tiles(
     out. Lots are merged first, so even an omnibus portfolio brings one row per symbol.
     """
     block = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).alias("block")
+    # One row per block: `_MAX_BLOCKS` bounds this broadcast.
     shards = F.broadcast(
         holdings.groupBy(block).agg(F.ceil(F.count("*") / positions_per_tile).alias("n_shards"))
     )
@@ -111,24 +100,44 @@ def _tiles(
     return sharded(stakes, own_shard).cogroup(sharded(series, every_shard))
 
 
-def _replay(stakes: pa.Table, block: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The portfolio ids of a tile, and their profit or loss on each date."""
-    ids, owner = np.unique(stakes["portfolio_id"].to_numpy(), return_inverse=True)
-    # The extra last column stays 0 and stands for every symbol without prices.
-    by_date = np.zeros((window, len(block) + 1))
-    by_date[:, :-1] = np.frombuffer(b"".join(block["returns"].to_pylist())).reshape(-1, window).T
-    found = pc.index_in(stakes["symbol"], block["symbol"]).fill_null(len(block))
-    column, value = found.to_numpy().astype(np.intp), stakes["value"].to_numpy()
-    pnl, gains = np.empty((window, len(ids))), np.empty_like(value)
-    for at, returns in enumerate(by_date):
-        np.multiply(returns.take(column, out=gains, mode="clip"), value, out=gains)
-        pnl[at] = np.bincount(owner, gains, len(ids))
-    return ids, np.ascontiguousarray(pnl.T)
+def _replay(
+    tiles: PandasCogroupedOps, window: int, report: Callable[[np.ndarray], dict], schema: str
+) -> DataFrame:
+    """Per tile and portfolio, the columns that `report` makes of its profit or loss by date."""
+
+    def replay_tile(stakes: pa.Table, block: pa.Table) -> pa.Table:
+        returns = unpack_rows(block["returns"], window) if len(block) else np.zeros((1, window))
+        stakes = stakes.sort_by("portfolio_id")
+        found = pc.index_in(stakes["symbol"], block["symbol"])
+        row = found.fill_null(0).to_numpy()
+        value = pc.if_else(found.is_valid(), stakes["value"], 0.0).to_numpy()
+        ids, starts = np.unique(stakes["portfolio_id"].to_numpy(), return_index=True)
+        bounds = np.append(starts, len(stakes))
+
+        def step(first: int) -> pa.Table:
+            own = bounds[first : first + _PORTFOLIOS_PER_STEP + 1]
+            held = slice(own[0], own[-1])
+            pnl = np.add.reduceat(returns[row[held]] * value[held, None], own[:-1] - own[0])
+            return pa.table({"portfolio_id": ids[first : first + len(pnl)], **report(pnl)})
+
+        steps = [step(first) for first in range(0, len(ids), _PORTFOLIOS_PER_STEP)]
+        return pa.concat_tables(steps).combine_chunks() if steps else pa.table({})
+
+    return tiles.applyInArrow(replay_tile, schema)
+
+
+def _measure_parts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Add up each portfolio's parts and measure it. A batch's last one may go on in the next."""
+    ids, pnl = np.empty(0, dtype=np.int64), np.empty((0, window))
+    for batch in batches:
+        ids, starts = np.unique(np.append(ids[-1:], batch["portfolio_id"]), return_index=True)
+        pnl = np.add.reduceat(np.vstack([pnl[-1:], unpack_rows(batch["pnl"], window)]), starts)
+        yield pa.record_batch({"portfolio_id": ids[:-1], **_tail_measures(pnl[:-1])})
+    yield pa.record_batch({"portfolio_id": ids[-1:], **_tail_measures(pnl[-1:])})
 
 
-def _tail_measures(ids: np.ndarray, pnl: np.ndarray) -> dict[str, np.ndarray]:
+def _tail_measures(pnl: np.ndarray) -> dict[str, np.ndarray]:
     k = math.ceil(pnl.shape[1] * TAIL_SHARE)
     losses = 0.0 - np.partition(pnl, k - 1, axis=1)[:, :k]
     volatility = pnl.std(axis=1, ddof=1) * math.sqrt(TRADING_DAYS)
-    measures = (losses[:, -1], losses.mean(axis=1), volatility)
-    return {"portfolio_id": ids, **dict(zip(_MEASURES, measures))}
+    return dict(zip(_MEASURES, (losses[:, -1], losses.mean(axis=1), volatility)))

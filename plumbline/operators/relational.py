@@ -1,5 +1,6 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from plumbline.session import parallelism
 ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 10_000
 
+_MIN_TRAINING_TASKS = 4
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
@@ -29,6 +32,16 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def in_fixed_layout(frame: DataFrame, unique_key: Sequence[str], n_tasks: float) -> DataFrame:
+    """Partition and order rows by their content alone.
+
+    MLlib samples per partition. Only on such a layout is a seeded model the same on every run,
+    whatever the cluster and the input files.
+    """
+    partitioned = frame.repartition(max(math.ceil(n_tasks), _MIN_TRAINING_TASKS), *unique_key)
+    return partitioned.sortWithinPartitions(*unique_key)
+
+
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """Make the next join shuffle. For rows that are far larger than their compressed size says."""
     return frame.hint("merge")
@@ -100,10 +113,8 @@ def salted_join(
     hot = F.broadcast(counted.where(cells > 1).orderBy(cells.desc(), key).limit(MAX_HOT_KEYS))
 
     def on_grid(frame: DataFrame, own: str, other: str) -> DataFrame:
-        # The partition number tells exact copies apart, and is the same when a task is retried.
-        salt = F.xxhash64(F.spark_partition_id(), *frame.columns)
         placed = (
-            frame.withColumn("_salt", salt)
+            _salted(frame)
             .join(hot, key, "left")
             .fillna(1, list(names))
             .withColumn(own, F.pmod("_salt", own))
@@ -116,4 +127,14 @@ def salted_join(
 
 def sorted_by(frame: DataFrame, *order: Column | str) -> DataFrame:
     """Like `orderBy`, except that a huge run of ties can span several tasks."""
-    return frame.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+    return _salted(frame).orderBy(*order, "_salt").drop("_salt")
+
+
+def _salted(frame: DataFrame) -> DataFrame:
+    """Add a scattered number `_salt` that differs even between exact copies.
+
+    Rows are numbered after a local sort. A task that is run again may read them in another
+    order, yet must send the same rows to the same places.
+    """
+    settled = frame.sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns)
+    return settled.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))

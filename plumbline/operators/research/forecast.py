@@ -1,6 +1,5 @@
 """Return forecasts from gradient-boosted trees (Friedman, 2001) on trailing returns."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,13 +10,13 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.relational import union_all
+from plumbline.operators.relational import in_fixed_layout, union_all
 from plumbline.operators.research.timing import return_over, series_history, with_running_growth
 from plumbline.operators.returns import DAY_KEY, without_extremes
 from plumbline.session import checkpointed, concurrently
 from plumbline.settings import TimingSettings
 
-_MAX_EXAMPLES_PER_TASK = 5_000_000
+_EXAMPLES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -116,22 +115,17 @@ def _labelled(examples: DataFrame, horizon: int) -> DataFrame:
 
 
 def _fit(labelled: DataFrame, boosting: Boosting) -> tuple[GBTRegressionModel | None, int]:
-    """The fitted model, or None if there are too few examples, and the number of examples.
-
-    MLlib draws candidate splits from a sample per partition. Laying the examples out by their
-    own content and count makes the model independent of the cluster and of all other rows.
-    """
+    """The fitted model, or None if there are too few examples, and the number of examples."""
     n_train = labelled.count()
     if n_train < boosting.min_examples:
         return None, n_train
-    n_tasks = math.ceil(max(math.sqrt(n_train) / 200, n_train / _MAX_EXAMPLES_PER_TASK))
     trees = GBTRegressor(
         maxIter=boosting.n_trees,
         maxDepth=boosting.max_depth,
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
-    laid_out = labelled.repartition(n_tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    laid_out = in_fixed_layout(labelled, DAY_KEY, n_train / _EXAMPLES_PER_TASK)
     return trees.fit(checkpointed(laid_out.select("features", "label"))), n_train
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.vectors import from_matrix, to_matrix
 from plumbline.operators.panels import SERIES_PER_BLOCK, compare_in_tiles, window_series
 from plumbline.operators.relational import lookup, never_broadcast
-from plumbline.session import checkpointed
+from plumbline.session import checkpointed, parallelism
 from plumbline.settings import Lookback
 
 # Unrelated benchmarks share a market factor, so about this many of their sign bits agree.
@@ -32,8 +32,11 @@ def correlations(
     """
     windowed = window_series(daily, "benchmark_id", as_of, lookback.days)
     series = windowed.where(F.col("n_obs") >= lookback.min_obs)
+    n_series = series.count()
+    # Blocks shrink if that is what it takes to give every task a tile.
+    block_size = min(block_size, 1 + n_series // math.isqrt(2 * parallelism(daily.sparkSession)))
     measures = "n_obs bigint, correlation double"
-    return compare_in_tiles(series, [], F.lit(series.count()), _pearson, measures, block_size)
+    return compare_in_tiles(series, [], F.lit(n_series), _pearson, measures, block_size)
 
 
 def _pearson(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.numeric import array_total
 from plumbline.functions.vectors import from_matrix, to_matrix
 from plumbline.operators.panels import sum_over_vectors
+from plumbline.operators.relational import in_fixed_layout
 from plumbline.session import checkpointed, empty_frame
 
 SMALLEST_EIGENVALUE = 1e-6
@@ -78,9 +79,7 @@ def _with_clusters(vectors: DataFrame, n_groups: int, seed: int) -> DataFrame:
     if n_distinct <= n_groups:
         return vectors.withColumn("cluster", F.col("vector"))
 
-    # Seeding samples per partition, so reruns agree only if the layout follows from the content.
-    n_tasks = math.ceil(n_distinct / _VECTORS_PER_TASK)
-    laid_out = distinct.repartition(n_tasks, "first_id").sortWithinPartitions("first_id")
+    laid_out = in_fixed_layout(distinct, ["first_id"], n_distinct / _VECTORS_PER_TASK)
     features = array_to_vector("vector").alias("features")
     points = checkpointed(laid_out.select(features, "copies"))
     means = KMeans(k=n_groups, weightCol="copies", predictionCol="cluster", maxIter=100, tol=1e-6)

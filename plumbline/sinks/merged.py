@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import month_of
-from plumbline.session import empty_frame
+from plumbline.session import checkpointed, empty_frame
 from plumbline.sinks.files import Folder
 
 DEFAULT_BUCKETS = 16
@@ -61,6 +61,7 @@ class MergedTable:
         self._folder = Folder(spark, root)
         self._empty = empty_frame(spark, schema)
         self._key = list(key)
+        self._is_partitioned = partition is not None
         self._partition = (F.lit("all") if partition is None else partition).cast("string")
         self._seen_version = 0
 
@@ -116,6 +117,7 @@ class MergedTable:
         if not base["partitions"]:
             return self._commit(base, resolve(changes) if resolve else changes)
 
+        changes = checkpointed(changes)
         sizes = self.partitions_of(changes)
         touched = {*sizes, *moved_from}
         stored, keys, unchanged = self._read(base, touched), changes.select(*self._key), None
@@ -193,8 +195,10 @@ class MergedTable:
         def placed(part: DataFrame) -> DataFrame:
             return self._shaped(part).withColumn(_PARTITION, self._partition)
 
-        # Rebalancing gives each partition few files, and still splits one that is very large.
-        content = placed(rows).hint("rebalance", _PARTITION)
+        content = placed(rows)
+        if self._is_partitioned:
+            # This gives each partition few files, and still splits one that is very large.
+            content = content.hint("rebalance", _PARTITION)
         if unchanged is not None:
             content = content.unionByName(placed(unchanged))
         version = base["version"] + 1

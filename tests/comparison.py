@@ -24,7 +24,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            source = f"read_parquet('{files}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
     return connection
 
 

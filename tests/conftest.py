@@ -10,8 +10,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "960k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -15,6 +15,7 @@ from plumbline.sources.warehouse import Warehouse
 from tests.builders import AS_OF, NAN, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of, run_sql
 from tests.odd_tables import odd_tables
+from tests.plans import session_settings
 
 HOLDING = "holding_id portfolio_id symbol quantity price asset_class"
 
@@ -190,7 +191,8 @@ def test_value_at_risk_does_not_depend_on_tiling(spark, tmp_path):
     folder = write_tables(tmp_path, **odd_tables())
     inputs = Warehouse(spark, folder).tables("holdings", "prices_snapshots")
     found = portfolio_value_at_risk(*inputs, AS_OF, symbols_per_block=2, positions_per_symbol=3)
-    assert_matches_sql(found, folder, portfolios_sql.PORTFOLIO_VALUE_AT_RISK)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_matches_sql(found, folder, portfolios_sql.PORTFOLIO_VALUE_AT_RISK)
 
 
 def test_symbol_reach_is_close_to_exact_counts(spark):

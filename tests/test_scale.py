@@ -44,7 +44,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
 
 
 def test_a_salted_join_spreads_copies_on_either_side(skewed):
-    copies, keys = skewed.select("key"), skewed.select("key").distinct()
+    copies, keys = skewed.select("key").coalesce(1), skewed.select("key").distinct()
     for sides in [(copies, keys), (keys, copies)]:
         assert largest_task_share(salted_join(*sides, "key", rows_per_slice=1000)) < 0.1
     assert largest_task_share(salted_join(skewed, keys, "key", rows_per_slice=1000)) < 0.06
@@ -58,7 +58,8 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark):
 
 
 def test_sorting_splits_a_huge_run_of_ties(skewed):
-    assert largest_task_share(checkpointed(sorted_by(skewed, "key"))) < 0.06
+    copies = skewed.select("key").coalesce(2)
+    assert largest_task_share(checkpointed(sorted_by(copies, "key"))) < 0.06
 
 
 def test_an_omnibus_portfolio_is_valued_across_tasks(skewed):
