@@ -127,6 +127,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         backfill_research(warehouse, options.cadences, *period, output_dir, research)
     elif options.job == "stream":
         STREAMS[options.name](warehouse, output_dir).start(options.interval).awaitTermination()
+    elif options.job == "portfolio-review" and options.household:
+        review = portfolio_review.run_portfolio_review(warehouse, options.as_of, output_dir)
+        portfolio_review.write_statement_files(review["statements"], output_dir)
     elif options.job in DATED_JOBS:
         DATED_JOBS[options.job](warehouse, options.as_of, output_dir)
     else:

@@ -52,14 +52,19 @@ def window_series(daily: DataFrame, key: str, as_of: date, n_dates: int) -> Data
     )
 
 
+def covered_series(daily: DataFrame, as_of: date, lookback: Lookback) -> DataFrame:
+    """The `window_series` of the benchmarks that cover enough of the window."""
+    series = window_series(daily, "benchmark_id", as_of, lookback.days)
+    return series.where(F.col("n_obs") >= lookback.min_obs)
+
+
 def unit_vectors(daily: DataFrame, as_of: date, lookback: Lookback = Lookback()) -> DataFrame:
     """`benchmark_id, length, vector` for the well-covered series that aren't constant.
 
     A vector is the series less its mean, 0 on missing dates, divided by its `length`.
     """
-    usable = window_series(daily, "benchmark_id", as_of, lookback.days).where(
-        (F.col("n_obs") >= lookback.min_obs) & (F.array_min("returns") < F.array_max("returns"))
-    )
+    varies = F.array_min("returns") < F.array_max("returns")
+    usable = covered_series(daily, as_of, lookback).where(varies)
     mean = array_total("returns") / F.col("n_obs")
     return (
         usable.withColumn("centred", _each_with("returns", mean, lambda r, m: or_zero(r - m)))

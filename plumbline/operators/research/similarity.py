@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.vectors import from_matrix, to_matrix
-from plumbline.operators.panels import SERIES_PER_BLOCK, compare_in_tiles, window_series
+from plumbline.operators.panels import SERIES_PER_BLOCK, compare_in_tiles, covered_series
 from plumbline.operators.relational import lookup, never_broadcast
 from plumbline.session import checkpointed, parallelism
 from plumbline.settings import Lookback
@@ -27,11 +27,10 @@ def correlations(
 ) -> DataFrame:
     """The correlation matrix of the well-covered series, each pair on the dates that both have.
 
-    The result itself is quadratic in the number of series. To find only the close pairs of a
-    large universe, use `near_duplicate_benchmarks`.
+    The result itself is quadratic in the number of series. For a large universe, name the pairs
+    to `pair_correlations`, or let `near_duplicate_benchmarks` find the close ones.
     """
-    windowed = window_series(daily, "benchmark_id", as_of, lookback.days)
-    series = windowed.where(F.col("n_obs") >= lookback.min_obs)
+    series = covered_series(daily, as_of, lookback)
     n_series = series.count()
     # Blocks shrink if that is what it takes to give every task a tile.
     block_size = min(block_size, 1 + n_series // math.isqrt(2 * parallelism(daily.sparkSession)))
@@ -39,6 +38,20 @@ def correlations(
     return compare_in_tiles(series, [], F.lit(n_series), _pearson, measures, block_size)
 
 
+def pair_correlations(
+    daily: DataFrame, pairs: DataFrame, as_of: date, lookback: Lookback = Lookback()
+) -> DataFrame:
+    """The `correlations` of just the given `benchmark_a, benchmark_b` rows."""
+    series, key = covered_series(daily, as_of, lookback), ["benchmark_a", "benchmark_b"]
+    paired = pairs.select(*key).distinct()
+    for side in "ab":
+        own = series.selectExpr(f"benchmark_id AS benchmark_{side}", f"returns AS {side}")
+        paired = lookup(paired, never_broadcast(own), f"benchmark_{side}")
+    correlation = F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b"))
+    shared = paired.select(*key, F.inline(F.arrays_zip("a", "b"))).dropna()
+    return shared.groupBy(*key).agg(F.count("*").alias("n_obs"), correlation.alias("correlation"))
+
+
 def _pearson(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     def prepare(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         # Less its median, a series that is constant on most dates is exactly 0 on them.

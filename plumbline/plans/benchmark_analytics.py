@@ -31,9 +31,10 @@ log = logging.getLogger(__name__)
 def run_benchmark_analytics(
     warehouse: Warehouse, as_of: date, output_dir: str
 ) -> dict[str, DataFrame]:
-    """Write the seven reports and a `catalog` of the inputs. Returns the reports by name.
+    """Write the seven reports and a `catalog` of the inputs.
 
     The quality checks come first. What they find is published and logged, but stops nothing.
+    Returns the written reports by name.
     """
     inputs = {spec.name: warehouse.table(spec.name) for spec in MARKET_TABLES}
     master, constituents = inputs["benchmark_master"], inputs["benchmark_constituents"]
@@ -79,9 +80,9 @@ def table_catalog(warehouse: Warehouse) -> DataFrame:
 
 
 def publish_overview(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
-    """Export the overview dashboard as JSON and as CSV, and return the JSON read back.
+    """Export the overview dashboard as JSON and as CSV.
 
-    CSV cannot nest, so only the JSON has each benchmark's `drawdown_series`.
+    CSV cannot nest, so only the JSON has each benchmark's `drawdown_series`. It is returned.
     """
     inputs = warehouse.tables("benchmark_master", "benchmark_returns_fx", "prices_snapshots")
     overview = checkpointed(benchmark_overview(*inputs, as_of))
@@ -94,7 +95,7 @@ def publish_overview(warehouse: Warehouse, as_of: date, output_dir: str) -> Data
 
 
 def publish_health_board(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
-    """Export the data health dashboard as JSON, and return it read back."""
+    """Export the data health dashboard as JSON."""
     inputs = warehouse.tables(
         "benchmark_master", "benchmark_returns", "benchmark_returns_fx", "benchmark_constituents"
     )

@@ -62,10 +62,10 @@ def positions_table(
 def merge_broker_holdings(
     warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Replace each portfolio in `positions` with its newest usable import; return what changed.
+    """Replace each portfolio in `positions` with its newest usable import.
 
     The first run fills the table from the holdings. All portfolios switch in one commit, and an
-    import never replaces a newer one, so running again changes nothing.
+    import never replaces a newer one, so running again changes nothing. Returns what changed.
     """
     spark = warehouse.spark
     positions = positions_table(spark, output_dir, buckets)

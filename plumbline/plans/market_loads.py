@@ -92,7 +92,7 @@ def _latest_lines(rows: DataFrame) -> DataFrame:
 def merge_price_revisions(
     warehouse: Warehouse, output_dir: str, cutoffs: Sequence[str] = ()
 ) -> DataFrame:
-    """Load the price batches that are new since the last load into `prices`, and return it.
+    """Load the price batches that are new since the last load into `prices`.
 
     Batch ids sort in delivery order, so the table only has to record the greatest one loaded;
     it does so in the same commit as the rows. `cutoffs` divides the load into increments: the
@@ -139,7 +139,7 @@ def _latest_prices(rows: DataFrame) -> DataFrame:
 
 
 def build_usd_returns(warehouse: Warehouse, output_dir: str) -> DataFrame:
-    """Rebuild `usd_returns` from the local-currency feed, and return it.
+    """Rebuild `usd_returns` from the local-currency feed.
 
     A revised rate also changes the next day's conversion, so the table is rebuilt, not patched.
     """

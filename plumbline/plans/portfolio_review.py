@@ -2,7 +2,7 @@
 
 It writes four tables under the output folder, each partitioned by `as_of`: `snapshots`,
 `holdings`, `actions` and `statements`. Statements are rows, because a file per portfolio would
-be millions of tiny files.
+be millions of tiny files; `write_statement_files` makes files of a chosen few.
 """
 
 from datetime import date
@@ -17,13 +17,19 @@ from plumbline.operators.portfolio.snapshots import (
 )
 from plumbline.operators.portfolio.statements import portfolio_statements
 from plumbline.sinks.dated import publish_tables
+from plumbline.sinks.files import Folder
 from plumbline.sources.warehouse import Warehouse
 
+MAX_STATEMENT_FILES = 1000
+
 
 def run_portfolio_review(
     warehouse: Warehouse, as_of: date, output_dir: str
 ) -> dict[str, DataFrame]:
-    """Value, stress, project and plan every portfolio. Returns the written tables by name."""
+    """Value, stress, project and plan every portfolio.
+
+    Returns the written tables by name.
+    """
     holdings, portfolios = warehouse.tables("holdings", "portfolios")
     publish = partial(publish_tables, output_dir, as_of)
     valued = publish(
@@ -48,3 +54,13 @@ def publish_statements(warehouse: Warehouse, as_of: date, output_dir: str) -> Da
     snapshots = portfolio_snapshots(*warehouse.tables("holdings", "portfolios"), as_of)
     statements = portfolio_statements(snapshots)
     return publish_tables(output_dir, as_of, statements=statements)["statements"]
+
+
+def write_statement_files(statements: DataFrame, output_dir: str) -> None:
+    """Write each of a few statements as `reports/portfolios/<date>/portfolio_<id>.md`."""
+    rows = statements.take(MAX_STATEMENT_FILES + 1)
+    if len(rows) > MAX_STATEMENT_FILES:
+        raise ValueError(f"over {MAX_STATEMENT_FILES} statements: read the table instead")
+    folder = Folder(statements.sparkSession, f"{output_dir}/reports/portfolios")
+    for row in rows:
+        folder.write_text(f"{row.as_of}/portfolio_{row.portfolio_id}.md", row.statement)

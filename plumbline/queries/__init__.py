@@ -7,4 +7,5 @@ independently, and the tests compare the two.
 
 from datetime import date
 
+# Every report that depends on a date takes another as `as_of`.
 DEFAULT_AS_OF = date(2025, 12, 31)

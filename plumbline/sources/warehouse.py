@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,14 +125,23 @@ class Warehouse:
         if location.kind == "json":
             stored = dict.fromkeys(self._json_keys(location.address, list(declared)), STRING)
         else:
-            reader = self.spark.read.options(**READ_OPTIONS[location.kind])
-            fields = reader.load(location.address, location.kind).schema
-            stored = {field.name: field.dataType for field in fields}
+            stored = self._stored_types(location) or declared
         require_columns(name, list(declared), list(stored))
         if location.kind in TEXT_FORMATS:
             stored = {column: declared.get(column.lower(), STRING) for column in stored}
         return T.StructType([T.StructField(*column) for column in stored.items()])
 
+    def _stored_types(self, location: Location) -> dict[str, T.DataType]:
+        """The columns in a footer or header; none while the folder is still empty."""
+        reader = self.spark.read.options(**READ_OPTIONS[location.kind])
+        try:
+            fields = reader.load(location.address, location.kind).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return {}
+        return {field.name: field.dataType for field in fields}
+
     def _json_keys(self, path: str, wanted: list[str]) -> list[str]:
         """The wanted keys that any record has, as spelled there. Often one record settles it."""
         keys = F.filter(F.json_object_keys("value"), lambda key: F.lower(key).isin(wanted))

@@ -42,4 +42,6 @@ def deliver(folder: Path, name: str, records: list[dict]) -> None:
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
-    pq.write_table(arrow_table(name, records), parts / f"part-{number:03d}.parquet")
+    # Spark ignores hidden files, so a running stream never sees this one half written.
+    pq.write_table(arrow_table(name, records), parts / ".incoming")
+    (parts / ".incoming").rename(parts / f"part-{number:03d}.parquet")

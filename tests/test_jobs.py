@@ -81,8 +81,8 @@ def test_the_example_files_work_from_the_command_line(spark, folder, tmp_path):
     summary = (tmp_path / "reports/monthly/summary_2025-12-31.md").read_text("utf-8")
     assert "- **Equity**: coverage 0.0% (0 of 3 benchmarks)" in summary
     run("portfolio-review", "--household", "household.yaml")
-    (statement,) = spark.read.parquet(str(tmp_path / "statements")).collect()
-    assert "- Total value: $40,000" in statement.statement
+    statement = tmp_path / "reports/portfolios/2025-12-31/portfolio_1.md"
+    assert "- Total value: $40,000" in statement.read_text("utf-8")
 
 
 def test_a_backfill_redoes_only_unfinished_runs(warehouse, tmp_path):

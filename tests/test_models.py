@@ -231,6 +231,10 @@ def test_correlations_do_not_depend_on_tiling(spark):
         found = similarity.correlations(long_frame(spark, wide), as_of, block_size=block_size)
         assert_rows(rows_of(found), expected)
 
+    pairs = spark.createDataFrame([row[:2] for row in expected[:15]], found.columns[:2])
+    chosen = similarity.pair_correlations(long_frame(spark, wide), pairs, AS_OF)
+    assert_rows(rows_of(chosen), expected[:15])
+
 
 def assert_parity(found, wide: pd.DataFrame, members: dict[str, set]) -> None:
     centred = (wide - wide.mean()).fillna(0)

@@ -57,6 +57,17 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark):
     assert_rows(rows_of(salted), rows_of(left.join(right, "key")))
 
 
+def test_a_retry_that_reads_rows_in_another_order_sends_them_to_the_same_tasks(spark):
+    def placement(order: str) -> list[tuple]:
+        left = spark.range(0, 200, numPartitions=2).sortWithinPartitions(F.expr(order))
+        left = checkpointed(left.selectExpr("id DIV 1000 AS key", "id % 70 AS value"))
+        joined = salted_join(left, spark.range(1).toDF("key"), "key", rows_per_slice=10)
+        return rows_of(joined.select("value", F.spark_partition_id().alias("task")))
+
+    assert len({task for _, task in placement("id")}) > 4
+    assert_rows(placement("id"), placement("-id"))
+
+
 def test_sorting_splits_a_huge_run_of_ties(skewed):
     copies = skewed.select("key").coalesce(2)
     assert largest_task_share(checkpointed(sorted_by(copies, "key"))) < 0.06

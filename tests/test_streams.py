@@ -56,3 +56,17 @@ def test_withdrawn_closes_fall_back_to_older_ones(spark, tmp_path):
     assert rows_of(job.catch_up()) == [(1, 16, 8, day(dates[3]))]
     deliver(tmp_path, job.source, [close(dates[3], None, "2"), close(dates[2], 0, "2")])
     assert rows_of(job.catch_up()) == [(1, 4, 2, day(dates[1]))]
+
+
+def test_a_running_stream_picks_up_files_in_an_inbox_that_was_empty(spark, tmp_path):
+    job = returns.UsdReturnsStream(Warehouse(spark, str(tmp_path)), str(tmp_path / "out"))
+    (tmp_path / f"{job.source}.parquet").mkdir()
+    running = job.start(interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert job.result().isEmpty()
+        deliver(tmp_path, job.source, [{"benchmark_id": "A", "trade_date": day("2025-01-03")}])
+        running.processAllAvailable()
+        assert rows_of(job.result(), "benchmark_id") == [("A",)]
+    finally:
+        running.stop()
