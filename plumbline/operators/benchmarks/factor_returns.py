@@ -1,13 +1,14 @@
 """Long-short factor returns from sorting all tickers on a ratio every day."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.benchmarks.fundamentals import RATIOS, as_of_join, fundamental_spans
 from plumbline.operators.prices import ticker_returns
-from plumbline.session import checkpointed, parallelism
+from plumbline.session import checkpointed, concurrently, parallelism, written
 
 _DAY_FACTOR = ["trade_date", "factor"]
 
@@ -21,11 +22,13 @@ def factor_proxy_returns(
     each day's ranges are counted and summed. A range that lies wholly inside an end group
     contributes that sum; only the two in which the groups end are ranked row by row.
     """
-    moves = ticker_returns(prices, as_of).withColumn("eve", F.date_sub("trade_date", 1))
-    rated = as_of_join(moves, _ranged_ratios(fundamentals, prices, as_of), "eve", "inner")
+    inputs = (ticker_returns(prices, as_of), _ranged_ratios(fundamentals, prices, as_of))
+    # Both are read twice, and the range bounds come from a sample that must not be drawn again.
+    moves, ratios = concurrently(prices.sparkSession, [partial(written, each) for each in inputs])
+    rated = as_of_join(moves.withColumn("eve", F.date_sub("trade_date", 1)), ratios, "eve", "inner")
 
     whole_day = Window.partitionBy(*_DAY_FACTOR)
-    ranges = (
+    ranges = checkpointed(
         rated.groupBy(*_DAY_FACTOR, "range")
         .agg(F.count("*").alias("size"), F.sum("return").alias("return_sum"))
         .withColumn("last_rank", F.sum("size").over(whole_day.orderBy("range")))
@@ -65,12 +68,11 @@ def _ranged_ratios(fundamentals: DataFrame, prices: DataFrame, as_of: date) -> D
     """Each period's ratios as rows, with a `range` number that rises with `(ratio, ticker)`.
 
     The ticker is part of the cut, so a value that many tickers share is split like any other.
-    Range bounds come from a sample; the checkpoint fixes them for all later steps.
     """
     first_priced = prices.agg(F.min("trade_date")).scalar()
     spans = fundamental_spans(fundamentals.where(F.col("period_end_date") < as_of), *RATIOS)
     n_ranges = len(RATIOS) * parallelism(prices.sparkSession)
-    return checkpointed(
+    return (
         spans.where(F.col("superseded_on").isNull() | (F.col("superseded_on") >= first_priced))
         .unpivot(["ticker", "period_end_date", "superseded_on"], list(RATIOS), "factor", "ratio")
         .where(F.col("ratio").isNotNull())
