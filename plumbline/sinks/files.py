@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._system.isFile(self._locate(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it doesn't exist."""
         if not self.exists(subfolder):

@@ -32,10 +32,11 @@ class RemoteWarehouse:
 
     def with_environment(self, environ: Mapping[str, str] = os.environ) -> "RemoteWarehouse":
         """Let each variable `PLUMBLINE_JDBC_<OPTION>` override the option of that name."""
-        options = {name.lower(): value for name, value in self.options.items()}
+        options, spelling = dict(self.options), {name.lower(): name for name in self.options}
         for variable, value in environ.items():
             if variable.startswith(_ENVIRONMENT_PREFIX):
-                options[variable.removeprefix(_ENVIRONMENT_PREFIX).lower()] = value
+                name = variable.removeprefix(_ENVIRONMENT_PREFIX).lower()
+                options[spelling.get(name, name)] = value
         return replace(self, options=options)
 
     def table(

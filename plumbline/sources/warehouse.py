@@ -1,7 +1,6 @@
 """Opens the declared tables by logical name, wherever they are stored."""
 
 import os
-import re
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.session import concurrently
+from plumbline.sinks.files import Folder
 from plumbline.sources.formats import READ_OPTIONS, TEXT_FORMATS
 from plumbline.sources.remote import RemoteWarehouse
 from plumbline.sources.schemas import (
@@ -113,7 +113,13 @@ class Warehouse:
             raise ValueError(f"{name} is a JDBC table, which cannot be read as a stream")
         reader = reader.schema(self._file_schema(name, location))
         reader = reader.options(**READ_OPTIONS[location.kind], enforceSchema=False)
-        return conform(reader.load(_as_pattern(location.address), location.kind), name)
+        return conform(reader.load(self._stream_path(location.address), location.kind), name)
+
+    def _stream_path(self, path: str) -> str:
+        """A stream takes a single file only as a glob, which would hide a folder's partitions."""
+        parent, slash, name = path.rpartition("/")
+        is_file = Folder(self.spark, parent or ".").is_file(name)
+        return f"{parent}{slash}{{{name}}}" if is_file else path
 
     def _file_schema(self, name: str, location: Location) -> T.StructType:
         """The declared schema, in the files' spelling and order, once they prove to have it all.
@@ -158,11 +164,3 @@ def _range_column(name: str) -> str | None:
     """The key column, if any, by whose ranges a remote table can be fetched in parallel."""
     spec = TABLES[name]
     return next((key for key in spec.key if spec.schema[key].dataType in (DATE, BIGINT)), None)
-
-
-def _as_pattern(path: str) -> str:
-    """The path as a glob. A file stream takes a single file only in this form."""
-    if re.search(r"[*?\[{]", path):
-        return path
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    return f"{folder}{slash}{{{name}}}"

@@ -140,6 +140,13 @@ def test_numbers_print_as_python_prints_them(spark):
     )
 
 
+def test_connection_properties_keep_their_spelling_when_overridden():
+    configured = RemoteWarehouse({"sslMode": "off", "loginTimeout": "5"})
+    environ = {"PLUMBLINE_JDBC_SSLMODE": "on", "PLUMBLINE_JDBC_ROLE": "analyst", "HOME": "/"}
+    expected = {"sslMode": "on", "loginTimeout": "5", "role": "analyst"}
+    assert configured.with_environment(environ).options == expected
+
+
 @pytest.fixture(scope="module")
 def database_url(spark, tmp_path_factory):
     """An embedded database inside Spark's own JVM, holding ten days of two benchmarks."""

@@ -70,3 +70,11 @@ def test_a_running_stream_picks_up_files_in_an_inbox_that_was_empty(spark, tmp_p
         assert rows_of(job.result(), "benchmark_id") == [("A",)]
     finally:
         running.stop()
+
+
+def test_a_stream_reads_a_folder_that_is_partitioned_by_date(spark, table, tmp_path):
+    job = returns.UsdReturnsStream(Warehouse(spark, str(tmp_path)), str(tmp_path / "out"))
+    rows = [("A", day("2025-01-03")), ("A", day("2025-02-03"))]
+    writer = table(job.source, "benchmark_id trade_date", *rows).write.partitionBy("trade_date")
+    writer.parquet(str(tmp_path / f"{job.source}.parquet"))
+    assert sorted(rows_of(job.catch_up(), "benchmark_id", "trade_date")) == rows
