@@ -1,7 +1,7 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,6 +82,53 @@ def lookup(
     return facts.join(details.coalesce(1 << 20), on, how)
 
 
+def salted_lookup(
+    facts: DataFrame,
+    details: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """An inner or left `lookup` that splits hot keys by their counted rows, whatever their bytes.
+
+    A hot key's facts are dealt into slices by the `spread_by` columns, and its details are copied
+    to every slice. Only the `MAX_HOT_KEYS` largest keys are sliced, which bounds the broadcast.
+    Keys are counted in `sized_by` if given: a cheaper frame with about as many rows per key.
+    """
+    most = 4 * parallelism(facts.sparkSession)
+    slices = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(most))
+    counted = (facts if sized_by is None else sized_by).groupBy(key).agg(slices.alias("_slice"))
+    hot = counted.where(F.col("_slice") > 1).orderBy(F.desc("_slice"), key).limit(MAX_HOT_KEYS)
+
+    def sliced(frame: DataFrame, place: Column) -> DataFrame:
+        return frame.join(F.broadcast(hot), key, "left").withColumn("_slice", place)
+
+    n_slices, salt = F.coalesce("_slice", F.lit(1)), F.xxhash64(*spread_by)
+    # A null key matches nothing, so its rows may go anywhere.
+    dealt = sliced(facts, F.when(F.col(key).isNull(), salt).otherwise(F.pmod(salt, n_slices)))
+    copied = sliced(details, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Give each row totals over all rows of its key, as a window would, but in many tasks.
+
+    A total is a pair such as `(F.sum, "weight")`, whose function must be able to merge its own
+    results. It is taken per slice of a key, then over the slices. Null keys are left out.
+    """
+    n_slices = F.lit(parallelism(rows.sparkSession))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), n_slices))
+    parts = sliced.groupBy(key, "_slice").agg(
+        *(merge(value).alias(name) for name, (merge, value) in totals.items())
+    )
+    whole = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in totals.items()}
+    return sliced.join(parts.withColumns(whole), [key, "_slice"]).drop("_slice")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

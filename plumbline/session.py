@@ -1,6 +1,6 @@
 """The Spark session, its shared scratch space, and ways to run work on it."""
 
-import tempfile
+import os
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def session_builder(app_name: str = "plumbline") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Results don't depend on them."""
@@ -32,13 +34,17 @@ def session_builder(app_name: str = "plumbline") -> SparkSession.Builder:
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder within `spark.checkpoint.dir`, which all executors can reach."""
+    """This application's folder within `spark.checkpoint.dir`, which all executors can reach.
+
+    A local session may leave that unset. It then uses `PLUMBLINE_SCRATCH_DIR` or its warehouse.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="plumbline-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/plumbline-scratch"
+        context.setCheckpointDir(shared or os.environ.get("PLUMBLINE_SCRATCH_DIR", in_warehouse))
     return context.getCheckpointDir()
 
 
@@ -64,6 +70,20 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like `written`, and Spark frees the shuffle files behind the table as soon as it exists.
+
+    A job of several large steps then needs the disk of its largest step, not of them all.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        return written(frame)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks in a full-width shuffle stage."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
