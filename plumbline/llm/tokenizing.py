@@ -1,7 +1,5 @@
 """Turning batches of texts into token ids with a ready-made vocabulary."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +10,9 @@ from plumbline.llm.words import split_words
 
 MAX_REMEMBERED_BYTES = 32 << 20
 
-_WORDS_PER_CALL = 256
+_MARKER = "\x7f"
+_WORDS_PER_TEXT = 32
+_WORDS_PER_CALL = 1024
 _TEXTS_PER_CALL = 64
 _SPACING_PROBE = " It's a\ttest,\r\n of  WHITE space. "
 
@@ -43,9 +43,11 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        marker_ids, _ = super().encode(pa.array([_MARKER]))
+        self._marker_id = marker_ids[0] if len(marker_ids) == 1 else -1
         self._forget()
         probe = pa.array([_SPACING_PROBE])
-        if not np.array_equal(self.encode(probe)[0], TextEncoder.encode(self, probe)[0]):
+        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError("this tokenizer keeps white space, so it can't encode word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,18 +69,26 @@ class WordEncoder(TextEncoder):
         is_new = entries < 0
         entries[is_new] = len(self._words) + np.arange(is_new.sum())
 
-        new, ids, owners = words.filter(is_new), [], [np.zeros(0, np.int64)]
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            some = new.slice(at, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            owners.append(at + np.array(encoding.word_ids, np.int64))
-        ends = len(self._ids) + np.bincount(np.concatenate(owners), minlength=len(new)).cumsum()
+        new = words.filter(is_new)
+        listed = new.to_numpy(zero_copy_only=False).tolist()
+        calls = range(0, len(listed), _WORDS_PER_CALL)
+        encoded = [self._encode_words(listed[at : at + _WORDS_PER_CALL]) for at in calls]
+        lengths = np.concatenate([[len(self._ids)], *(lengths for _, lengths in encoded)])
         self._words = pa.concat_arrays([self._words, new])
-        self._offsets = np.concatenate([self._offsets, ends])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self._offsets = np.concatenate([self._offsets[:-1], lengths.cumsum()])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
         return entries
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as a few texts, with a marker after each. That saves a set-up per word."""
+        starts, gap = range(0, len(words), _WORDS_PER_TEXT), f" {_MARKER} "
+        texts = [gap.join(words[at : at + _WORDS_PER_TEXT]) + gap for at in starts]
+        ids, _ = super().encode(pa.array(texts))
+        markers = np.flatnonzero(ids == self._marker_id)
+        if len(markers) != len(words):
+            return super().encode(pa.array(words))
+        return np.delete(ids, markers), np.diff(markers, prepend=-1) - 1
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)

@@ -18,7 +18,7 @@ from tests.llm import corpora
 TRICKY_TEXTS = [
     "It's 'll don't' s",
     "e ́ é ΟΔΟΣ ΟΔΟΣ. İ x\x1cy\x85z  ",
-    "a<|endoftext|>b <|startoftext|> 12345!!",
+    "a<|endoftext|>b <|startoftext|> 12345!! \x7f a\x7f",
 ]
 
 
