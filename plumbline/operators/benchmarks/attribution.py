@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.dates import in_span, month_of, months_before
+from plumbline.functions.dates import date_array, in_span, month_of, months_before
 from plumbline.functions.numeric import array_total
 from plumbline.operators.benchmarks.composition import DIMENSIONS, dimension_buckets
 from plumbline.operators.benchmarks.fundamentals import (
@@ -47,7 +47,8 @@ def attribution_fact(
     )
     newest = newest_fundamentals(fundamentals, *_FACT_RATIOS, *DIMENSIONS)
     members = lookup(unexpired, newest, "ticker", "left")
-    return _member_days(members, with_names(days, master), (unexpired, days)).select(
+    named_days = with_names(days, master, "trade_date")
+    return _member_days(members, named_days, (unexpired, days)).select(
         "trade_date",
         "benchmark_id",
         "benchmark_name",
@@ -71,9 +72,9 @@ def attribution_fact_point_in_time(
     recent = usd_returns.where(F.col("trade_date") >= start)
     known = constituents.where(F.col("as_of_date") <= as_of)
     spans = member_spans(known, "weight", *DIMENSIONS, since=start)
-    unexpired = known.where(F.coalesce(F.col("next_rebalance_date") > start, F.lit(True)))
+    declared = known.withColumnRenamed("next_rebalance_date", "valid_until")
     members = _cut_at_periods(spans, fundamentals.where(F.col("period_end_date") <= as_of), start)
-    return _member_days(members, current_usd_returns(recent, as_of), (unexpired, recent)).select(
+    return _member_days(members, current_usd_returns(recent, as_of), (declared, recent)).select(
         "trade_date",
         "benchmark_id",
         "ticker",
@@ -105,9 +106,21 @@ def _member_days(
 ) -> DataFrame:
     """Each member row with each of its benchmark's days in `[as_of_date, valid_until)`.
 
-    This multiplies the rows, so it must be the last step that shuffles.
+    A member row meets only the days of the months that it overlaps. This multiplies the rows, so
+    it must be the last step that shuffles.
     """
-    paired = salted_join(members, days, "benchmark_id", sized_by)
+    month = month_of("trade_date").alias("month")
+    calendar = date_array(row.month for row in sized_by[1].select(month).distinct().collect())
+
+    def overlaps(first_day: Column) -> Column:
+        is_over = F.coalesce(F.col("valid_until") <= first_day, F.lit(False))
+        return (month_of("as_of_date") <= first_day) & ~is_over
+
+    def by_month(spans: DataFrame, dated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        months = F.explode(F.filter(calendar, overlaps))
+        return spans.withColumn("month", months), dated.select("*", month)
+
+    paired = salted_join(*by_month(members, days), ["benchmark_id", "month"], by_month(*sized_by))
     return paired.where(in_span("trade_date", "as_of_date", "valid_until"))
 
 
@@ -127,19 +140,36 @@ def factor_proxy_contribution(
 ) -> DataFrame:
     """The same monthly sums by style, judged from price-to-book on each member's list date."""
     members = member_spans(constituents, "weight", since=_first_priced(prices))
+    rated = as_of_join(members, fundamental_spans(fundamentals, "pb_ratio"), "as_of_date")
+    return (
+        _member_months(rated, prices, as_of)
+        .groupBy("benchmark_id", "month", _style_band().alias("band"))
+        .agg(*_contribution_sums())
+    )
+
+
+def contributions(
+    constituents: DataFrame, prices: DataFrame, fundamentals: DataFrame, as_of: date
+) -> DataFrame:
+    """`return_contribution` with style as a third dimension, 'factor_proxy', all in one pass."""
+    members = member_spans(constituents, "weight", *DIMENSIONS, since=_first_priced(prices))
+    rated = as_of_join(members, fundamental_spans(fundamentals, "pb_ratio"), "as_of_date")
+    return (
+        _member_months(rated.withColumn("factor_proxy", _style_band()), prices, as_of)
+        .select("*", dimension_buckets([*DIMENSIONS, "factor_proxy"]))
+        .groupBy("benchmark_id", "month", "dimension", "bucket")
+        .agg(*_contribution_sums())
+    )
+
+
+def _style_band() -> Column:
     ratio = F.col("pb_ratio")
-    band = (
+    return (
         F.when(ratio >= CORE_BELOW, "growth")
         .when(ratio >= VALUE_BELOW, "core")
         .when(ratio > 0, "value")
         .otherwise("unknown")
     )
-    rated = as_of_join(members, fundamental_spans(fundamentals, "pb_ratio"), "as_of_date")
-    return (
-        _member_months(rated, prices, as_of)
-        .groupBy("benchmark_id", "month", band.alias("band"))
-        .agg(*_contribution_sums())
-    )
 
 
 def _first_priced(prices: DataFrame) -> Column:

@@ -1,5 +1,7 @@
 """What benchmarks hold, and how that changes from one rebalance to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,30 +13,31 @@ from plumbline.operators.benchmarks.membership import (
     newest_lists,
     with_names,
 )
-from plumbline.operators.relational import lookup, sorted_by, top_per_key
+from plumbline.operators.relational import lookup, salted_lookup, sorted_by, top_per_key
 from plumbline.session import checkpointed
 
 DIMENSIONS = ("sector", "country")
 UNKNOWN = "Unknown"
 
 
-def dimension_buckets() -> Column:
-    """Generator: a row `dimension, bucket` for the sector, and another for the country."""
+def dimension_buckets(dimensions: Sequence[str] = DIMENSIONS) -> Column:
+    """Generator: a row `dimension, bucket` for each of these columns."""
     entries = [
         F.struct(F.lit(name).alias("dimension"), F.coalesce(name, F.lit(UNKNOWN)).alias("bucket"))
-        for name in DIMENSIONS
+        for name in dimensions
     ]
     return F.inline(F.array(*entries))
 
 
 def latest_constituents(
-    constituents: DataFrame, master: DataFrame, per_benchmark: bool = False
+    constituents: DataFrame, master: DataFrame, per_benchmark: bool = False, ordered: bool = True
 ) -> DataFrame:
-    """The stored member rows of the newest rebalance date, heaviest first in each benchmark."""
-    members = with_names(newest_lists(constituents, per_benchmark), master).select(
+    """The stored member rows of the newest rebalance date; if `ordered`, heaviest first."""
+    members = with_names(newest_lists(constituents, per_benchmark), master, "ticker").select(
         "as_of_date", "benchmark_id", "benchmark_name", "ticker", "weight", *DIMENSIONS
     )
-    return sorted_by(members, "benchmark_id", F.desc_nulls_last("weight"), "ticker")
+    order = "benchmark_id", F.desc_nulls_last("weight"), "ticker"
+    return sorted_by(members, *order) if ordered else members
 
 
 def top_constituents(
@@ -150,7 +153,8 @@ def _changes_since_previous(constituents: DataFrame, lists: DataFrame) -> DataFr
         .withColumn("is_new", F.col("list_date") == F.col("as_of_date"))
     )
     members = constituents.withColumnRenamed("as_of_date", "list_date")
-    return _side_by_side(lookup(members, compared, ["benchmark_id", "list_date"]))
+    same_list = ["benchmark_id", "list_date"]
+    return _side_by_side(salted_lookup(members, compared, same_list, ["ticker"]))
 
 
 def _side_by_side(sides: DataFrame) -> DataFrame:

@@ -47,7 +47,11 @@ def as_of_join(frame: DataFrame, spans: DataFrame, day: str, how: str = "left")
 
 
 def weighted_fundamentals(
-    constituents: DataFrame, fundamentals: DataFrame, master: DataFrame, per_benchmark: bool = False
+    constituents: DataFrame,
+    fundamentals: DataFrame,
+    master: DataFrame,
+    per_benchmark: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
     """Sums of weight times ratio over the newest members, using their newest fundamentals.
 
@@ -55,11 +59,9 @@ def weighted_fundamentals(
     """
     members = newest_lists(constituents, per_benchmark)
     rated = lookup(members, newest_fundamentals(fundamentals, *RATIOS), "ticker")
-    return (
-        with_names(rated.groupBy("benchmark_id").agg(*_weighted_sums()), master)
-        .select("benchmark_id", "benchmark_name", *WEIGHTED_RATIOS.values())
-        .orderBy("benchmark_id")
-    )
+    named = with_names(rated.groupBy("benchmark_id").agg(*_weighted_sums()), master)
+    ratios = named.select("benchmark_id", "benchmark_name", *WEIGHTED_RATIOS.values())
+    return ratios.orderBy("benchmark_id") if ordered else ratios
 
 
 def fundamental_trends(constituents: DataFrame, fundamentals: DataFrame) -> DataFrame:

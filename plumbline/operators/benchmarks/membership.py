@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.operators.relational import lookup
+from plumbline.operators.relational import salted_lookup
 
 LIST_KEY = ["benchmark_id", "as_of_date"]
 
 
-def with_names(frame: DataFrame, master: DataFrame) -> DataFrame:
-    """Add `benchmark_name`, leaving out the benchmarks that the master doesn't know."""
-    return frame.join(master.select("benchmark_id", "benchmark_name"), "benchmark_id")
+def with_names(frame: DataFrame, master: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Add `benchmark_name`, leaving out the benchmarks that the master doesn't know.
+
+    If one benchmark may have a large share of the rows, name a column to `spread_by`.
+    """
+    names = master.select("benchmark_id", "benchmark_name")
+    if spread_by:
+        return salted_lookup(frame, names, "benchmark_id", [spread_by])
+    return frame.join(names, "benchmark_id")
 
 
 def distinct_members(constituents: DataFrame, *columns: str) -> DataFrame:
@@ -27,7 +33,7 @@ def newest_lists(constituents: DataFrame, per_benchmark: bool = False) -> DataFr
     newest = F.max("as_of_date").alias("as_of_date")
     if per_benchmark:
         dates = constituents.groupBy("benchmark_id").agg(newest)
-        return lookup(constituents, dates, LIST_KEY, "left_semi")
+        return salted_lookup(constituents, dates, LIST_KEY, ["ticker"])
     return constituents.where(F.col("as_of_date") == constituents.agg(newest).scalar())
 
 
@@ -59,7 +65,8 @@ def member_spans(constituents: DataFrame, *columns: str, since: Column | None =
 
     declared = reaching(constituents, "next_rebalance_date")
     members = distinct_members(declared, "next_rebalance_date", *columns)
-    spans = lookup(members, list_dates(constituents), LIST_KEY).select(
+    lists = list_dates(constituents)
+    spans = salted_lookup(members, lists, LIST_KEY, ["ticker"], sized_by=constituents).select(
         *LIST_KEY,
         "ticker",
         *columns,

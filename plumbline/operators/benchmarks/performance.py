@@ -17,7 +17,7 @@ TRAILING_MONTHS = (1, 3, 6, 12)
 
 
 def fx_normalized_returns(
-    returns: DataFrame, master: DataFrame, as_of: date, months: int = 12
+    returns: DataFrame, master: DataFrame, as_of: date, months: int = 12, ordered: bool = True
 ) -> DataFrame:
     """Every stored return of the last `months`, both ends included, with name and USD figure.
 
@@ -25,7 +25,7 @@ def fx_normalized_returns(
     the true conversion.
     """
     recent = returns.where(F.col("trade_date").between(months_before(as_of, months), as_of))
-    named = with_names(recent, master).select(
+    named = with_names(recent, master, "trade_date").select(
         "trade_date",
         "benchmark_id",
         "benchmark_name",
@@ -33,7 +33,7 @@ def fx_normalized_returns(
         "fx_rate_to_usd",
         in_usd("total_return_local").alias("total_return_usd"),
     )
-    return sorted_by(named, "trade_date", "benchmark_id")
+    return sorted_by(named, "trade_date", "benchmark_id") if ordered else named
 
 
 def monthly_returns(usd_returns: DataFrame) -> DataFrame:
@@ -44,7 +44,9 @@ def monthly_returns(usd_returns: DataFrame) -> DataFrame:
     )
 
 
-def monthly_drawdowns(usd_returns: DataFrame, compound_months: bool = False) -> DataFrame:
+def monthly_drawdowns(
+    usd_returns: DataFrame, compound_months: bool = False, ordered: bool = True
+) -> DataFrame:
     """Each benchmark's cumulative return and its distance below the peak so far, by month.
 
     Every stored row counts. By default months are added up and the drawdown is a difference;
@@ -58,12 +60,12 @@ def monthly_drawdowns(usd_returns: DataFrame, compound_months: bool = False) ->
     else:
         path = F.sum("monthly_return").over(so_far)
         drawdown = cumulative - peak
-    return (
+    drawdowns = (
         monthly_returns(usd_returns)
         .select("month", "benchmark_id", path.alias("cum_return"))
         .withColumn("drawdown", drawdown)
-        .orderBy("month", "benchmark_id")
     )
+    return drawdowns.orderBy("month", "benchmark_id") if ordered else drawdowns
 
 
 def drawdown_summary(drawdowns: DataFrame, with_series: bool = False) -> DataFrame:

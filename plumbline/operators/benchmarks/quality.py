@@ -14,13 +14,12 @@ from plumbline.operators.returns import latest_values
 from plumbline.sources.schemas import TABLES
 
 
-def benchmark_freshness(returns: DataFrame) -> DataFrame:
-    """Each benchmark's latest date and stored row count, most recent first."""
-    return (
-        returns.groupBy("benchmark_id")
-        .agg(F.max("trade_date").alias("latest_date"), F.count("*").alias("rows_loaded"))
-        .orderBy(F.desc("latest_date"), "benchmark_id")
+def benchmark_freshness(returns: DataFrame, ordered: bool = True) -> DataFrame:
+    """Each benchmark's latest date and stored row count; if `ordered`, most recent first."""
+    freshness = returns.groupBy("benchmark_id").agg(
+        F.max("trade_date").alias("latest_date"), F.count("*").alias("rows_loaded")
     )
+    return freshness.orderBy(F.desc("latest_date"), "benchmark_id") if ordered else freshness
 
 
 def data_quality_checks(

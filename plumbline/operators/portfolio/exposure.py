@@ -8,7 +8,7 @@ from plumbline.functions.text import clean_symbol
 from plumbline.operators.benchmarks.fundamentals import newest_fundamentals
 from plumbline.operators.benchmarks.membership import newest_lists
 from plumbline.operators.portfolio.valuation import positions
-from plumbline.operators.relational import lookup
+from plumbline.operators.relational import lookup, salted_lookup
 from plumbline.session import checkpointed, written
 
 UNKNOWN_SECTOR = "UNKNOWN"
@@ -26,7 +26,7 @@ def fund_look_through(
     valued = positions(holdings).where(F.col("value").isNotNull())
     mixes = written(_sector_mixes(constituents, fundamentals, max_depth))
     return (
-        lookup(valued, mixes, "symbol", "left")
+        salted_lookup(valued, mixes, "symbol", ["holding_id"], "left", sized_by=holdings)
         .fillna({"sector": UNKNOWN_SECTOR, "share": 1.0})
         .groupBy("portfolio_id", "sector")
         .agg(F.sum(F.col("value") * F.col("share")).alias("exposure"))
@@ -97,11 +97,11 @@ def symbol_reach(holdings: DataFrame, portfolios: DataFrame, sketch_bits: int =
     def estimate(column: str):
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits))
 
+    owners = portfolios.select("portfolio_id", "user_id")
     return (
-        positions(holdings)
+        salted_lookup(positions(holdings), owners, "portfolio_id", ["holding_id"], "left")
         .withColumn("symbol", clean_symbol("symbol"))
         .where(F.col("symbol").isNotNull())
-        .join(portfolios.select("portfolio_id", "user_id"), "portfolio_id", "left")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_positions"),

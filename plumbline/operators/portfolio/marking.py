@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.dates import date_array
 from plumbline.functions.numeric import total
 from plumbline.operators.prices import usd_closes
-from plumbline.operators.relational import lookup, top_per_key
+from plumbline.operators.relational import salted_lookup, top_per_key
 from plumbline.session import written
 
 
@@ -43,7 +43,7 @@ def portfolio_daily_pnl(
         for at in range(len(report_days))
     ]
     return (
-        lookup(holdings, closes, "symbol", "left")
+        salted_lookup(holdings, closes, "symbol", ["holding_id"], "left")
         .groupBy("portfolio_id")
         .agg(F.array(*sums).cast("array<double>").alias("values"))
         .select("*", F.posexplode("values").alias("at", "market_value"))
@@ -81,7 +81,7 @@ def marked_holdings(holdings: DataFrame, recent_closes: DataFrame) -> DataFrame:
         )
         .withColumn("move", F.when(F.col("priced_on") == market_day, F.col("move")))
     )
-    quoted = lookup(holdings, quotes, "symbol", "left")
+    quoted = salted_lookup(holdings, quotes, "symbol", ["holding_id"], "left")
     return quoted.withColumn("price", F.coalesce("close", "price")).drop("close")
 
 

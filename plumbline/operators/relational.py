@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.session import parallelism
+from plumbline.session import fits_broadcast, parallelism
 
 ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 10_000
+MAX_PUSHED_KEYS = 1_000
 
 _MIN_TRAINING_TASKS = 4
 
@@ -85,31 +86,33 @@ def lookup(
 def salted_lookup(
     facts: DataFrame,
     details: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
     sized_by: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """An inner or left `lookup` that splits hot keys by their counted rows, whatever their bytes.
 
-    A hot key's facts are dealt into slices by the `spread_by` columns, and its details are copied
-    to every slice. Only the `MAX_HOT_KEYS` largest keys are sliced, which bounds the broadcast.
-    Keys are counted in `sized_by` if given: a cheaper frame with about as many rows per key.
+    Details that Spark knows to be small are simply broadcast. Otherwise a hot key's facts are
+    dealt into slices by the `spread_by` columns, and its details are copied to every slice. Only
+    the `MAX_HOT_KEYS` largest keys are sliced, which bounds the list of them. Keys are counted in
+    `sized_by` if given: a cheaper frame with about as many rows per key.
     """
-    most = 4 * parallelism(facts.sparkSession)
-    slices = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(most))
-    counted = (facts if sized_by is None else sized_by).groupBy(key).agg(slices.alias("_slice"))
-    hot = counted.where(F.col("_slice") > 1).orderBy(F.desc("_slice"), key).limit(MAX_HOT_KEYS)
+    key = _as_list(key)
+    if fits_broadcast(details):
+        return facts.join(details, key, how)
+    counted = (facts if sized_by is None else sized_by).groupBy(*key)
+    counted = counted.agg(_n_slices(facts, F.count("*"), ROWS_PER_SLICE).alias("_slice"))
+    hot = counted.where(F.col("_slice") > 1).orderBy(F.desc("_slice"), *key).limit(MAX_HOT_KEYS)
 
     def sliced(frame: DataFrame, place: Column) -> DataFrame:
         return frame.join(F.broadcast(hot), key, "left").withColumn("_slice", place)
 
     n_slices, salt = F.coalesce("_slice", F.lit(1)), F.xxhash64(*spread_by)
     # A null key matches nothing, so its rows may go anywhere.
-    dealt = sliced(facts, F.when(F.col(key).isNull(), salt).otherwise(F.pmod(salt, n_slices)))
+    dealt = sliced(facts, F.when(F.isnull(key[0]), salt).otherwise(F.pmod(salt, n_slices)))
     copied = sliced(details, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+    return dealt.join(copied, [*key, "_slice"], how).drop("_slice")
 
 
 def with_group_totals(
@@ -132,7 +135,7 @@ def with_group_totals(
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     sized_by: tuple[DataFrame, DataFrame] | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
@@ -140,36 +143,58 @@ def salted_join(
 
     Adaptive execution judges skew by input bytes, so it misses a key that is hot in the output.
     Here a hot key's rows are dealt into slices on either side, and every slice meets every slice
-    of the other side. Keys beyond the `MAX_HOT_KEYS` largest join unsliced, which bounds the
-    broadcast; none of them can make up more than one in `MAX_HOT_KEYS` of the work.
+    of the other side. Other keys take a plain join. So do those beyond the `MAX_HOT_KEYS` largest,
+    which bounds the broadcast; none of them can be over one in `MAX_HOT_KEYS` of the work.
 
-    Keys are counted in `sized_by` if given: two cheaper frames with about as many rows per key.
+    Keys are counted first, in `sized_by` if given: two cheaper frames with about as many rows.
     """
-    names = ("_left", "_right")
-    most = 4 * parallelism(left.sparkSession)
+    key, names = _as_list(key), ("_left", "_right")
     sides = union_all(
-        frame.select(key, F.lit(name).alias("side"))
+        frame.select(*key, F.lit(name).alias("side"))
         for name, frame in zip(names, sized_by or (left, right))
     )
-    slices = {
-        name: F.least(F.ceil(F.count_if(F.col("side") == name) / rows_per_slice), F.lit(most))
-        for name in names
-    }
+    counted = sides.groupBy(*key).agg(
+        *(
+            _n_slices(left, F.count_if(F.col("side") == name), rows_per_slice).alias(name)
+            for name in names
+        )
+    )
     cells = F.col("_left") * F.col("_right")
-    counted = sides.groupBy(key).agg(*(count.alias(name) for name, count in slices.items()))
-    hot = F.broadcast(counted.where(cells > 1).orderBy(cells.desc(), key).limit(MAX_HOT_KEYS))
+    hot_keys = counted.where(cells > 1).orderBy(cells.desc(), *key).limit(MAX_HOT_KEYS).toArrow()
+    if not len(hot_keys):
+        return spread(left, *key).join(right, key)
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
 
     def on_grid(frame: DataFrame, own: str, other: str) -> DataFrame:
         placed = (
-            _salted(frame)
-            .join(hot, key, "left")
-            .fillna(1, list(names))
+            _salted(frame.join(hot, key))
             .withColumn(own, F.pmod("_salt", own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
-        return never_broadcast(spread(placed.drop("_salt"), key, *names))
+        cold = frame.join(hot, key, "left_anti").withColumns(dict.fromkeys(names, F.lit(0)))
+        return never_broadcast(spread(cold.unionByName(placed.drop("_salt")), *key, *names))
+
+    return on_grid(left, *names).join(on_grid(right, *names[::-1]), [*key, *names]).drop(*names)
+
+
+def _as_list(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
-    return on_grid(left, *names).join(on_grid(right, *reversed(names)), [key, *names]).drop(*names)
+
+def _n_slices(frame: DataFrame, n_rows: Column, rows_per_slice: int) -> Column:
+    return F.least(F.ceil(n_rows / rows_per_slice), F.lit(4 * parallelism(frame.sparkSession)))
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` is among those of `wanted`.
+
+    Up to `MAX_PUSHED_KEYS` values become a filter, which lets the scan skip most of its input.
+    """
+    values = wanted.select(column).dropna().distinct()
+    few = values.limit(MAX_PUSHED_KEYS + 1).toArrow()[column].to_pylist()
+    if len(few) <= MAX_PUSHED_KEYS:
+        return rows.where(F.col(column).isin(few))
+    return lookup(rows, values, column, "left_semi").select(*rows.columns)
 
 
 def sorted_by(frame: DataFrame, *order: Column | str) -> DataFrame:

@@ -90,6 +90,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner's estimate of a frame's size is within its broadcast threshold."""
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that each fills the others' idle cores."""
     with ThreadPoolExecutor() as pool:
