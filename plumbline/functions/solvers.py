@@ -77,7 +77,7 @@ def parity_direction(
     `y` minimizes `y @ y / 2 - sum(log(x @ y))`, the dual of the convex risk parity problem
     (Spinu, 2013), and a member's weight is then `1 / (x @ y)`. Newton's method on it has one
     unknown per date, however many members there are. `summed_terms(y, floor)` must return
-    `parity_terms` summed over all members.
+    `parity_terms` summed over all members. Raises `ArithmeticError` rather than stop short.
     """
 
     def newton(point: np.ndarray, floor: float) -> tuple[float, bool, np.ndarray, float]:
@@ -99,6 +99,9 @@ def parity_direction(
                 value, feasible, step, gain = trial
             else:
                 step, gain = step / 2, gain / 2
-        if feasible:
+        has_settled = gain < 1e-10 * (1 + abs(value))
+        if feasible and has_settled:
             return direction + step
+    if not has_settled:
+        raise ArithmeticError(f"risk parity did not settle in {_MAX_NEWTON_STEPS} Newton steps")
     return None

@@ -21,11 +21,11 @@ _EXAMPLES_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """Returns are mostly noise, so the trees are few and shallow."""
+    """The size of a model. Choose another by the error of `factor_timing_walk_forward`."""
 
-    n_trees: int = 6
-    max_depth: int = 2
-    learning_rate: float = 0.4
+    n_trees: int = 8
+    max_depth: int = 3
+    learning_rate: float = 0.2
     min_examples: int = 500
     seed: int = 7
 

@@ -1,5 +1,6 @@
 """The common structure of all benchmarks' returns: principal factors and peer groups."""
 
+import json
 import math
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import array_total
@@ -19,7 +20,7 @@ from plumbline.session import checkpointed, empty_frame
 SMALLEST_EIGENVALUE = 1e-6
 
 _VECTORS_PER_TASK = 20_000
-_MAX_SEEDS = 20
+_FIRST_PASSES = 100
 
 
 def statistical_risk_factors(vectors: DataFrame, n_factors: int = 3) -> DataFrame:
@@ -61,12 +62,10 @@ def benchmark_peer_groups(vectors: DataFrame, n_groups: int = 6, seed: int = 7)
     """
     grouped = _with_clusters(checkpointed(vectors), n_groups, seed)
     groups = grouped.groupBy("cluster").agg(
-        F.min("benchmark_id").alias("peer_group"),
-        vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("centre"),
+        F.min("benchmark_id").alias("peer_group"), _mean_vector().alias("centre")
     )
-    distance = array_total(F.zip_with("vector", "centre", lambda a, b: (a - b) * (a - b)))
     return grouped.join(F.broadcast(groups), "cluster").select(
-        "benchmark_id", "peer_group", distance.alias("distance")
+        "benchmark_id", "peer_group", _distance_to(F.col("centre")).alias("distance")
     )
 
 
@@ -82,10 +81,39 @@ def _with_clusters(vectors: DataFrame, n_groups: int, seed: int) -> DataFrame:
     laid_out = in_fixed_layout(distinct, ["first_id"], n_distinct / _VECTORS_PER_TASK)
     features = array_to_vector("vector").alias("features")
     points = checkpointed(laid_out.select(features, "copies"))
-    means = KMeans(k=n_groups, weightCol="copies", predictionCol="cluster", maxIter=100, tol=1e-6)
-    # K-means can end with an empty group, which another seed cures.
-    for attempt in range(_MAX_SEEDS):
-        model = means.setSeed(seed + attempt).fit(points)
-        if np.count_nonzero(model.summary.clusterSizes) == n_groups:
-            break
-    return model.transform(vectors.select("*", features))
+    means = KMeans(k=n_groups, weightCol="copies", predictionCol="cluster", tol=1e-6, seed=seed)
+    model = means.setMaxIter(_FIRST_PASSES).fit(points)
+    sizes = model.summary.clusterSizes
+    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]
+    if len(centres) == n_groups and model.summary.numIter < _FIRST_PASSES:
+        return model.transform(vectors.select("*", features))
+    return with_settled_clusters(vectors, centres, n_groups)
+
+
+def with_settled_clusters(vectors: DataFrame, centres: list, n_groups: int) -> DataFrame:
+    """Carry k-means on from the given centres until it rests with `n_groups` non-empty groups.
+
+    An empty group is refilled with the vector that is farthest from its centre. Every pass lowers
+    the total distance, so this ends. There must be at least `n_groups` distinct vectors.
+    """
+    while True:
+        listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+        nearest = F.array_min(
+            F.transform(listed, lambda centre, at: F.struct(_distance_to(centre), at))
+        ).cast("struct<gap: double, cluster: int>")
+        grouped = vectors.select("*", F.inline(F.array(nearest)))
+        means = grouped.groupBy("cluster").agg(_mean_vector()).collect()
+        moved = [mean for _, mean in sorted(means)]
+        if len(moved) < n_groups:
+            moved.append(grouped.orderBy(F.desc("gap"), "benchmark_id").first().vector)
+        elif len(centres) == n_groups and np.allclose(moved, centres, rtol=0, atol=1e-12):
+            return grouped.drop("gap")
+        centres = moved
+
+
+def _mean_vector() -> Column:
+    return vector_to_array(Summarizer.mean(array_to_vector("vector")))
+
+
+def _distance_to(centre: Column) -> Column:
+    return array_total(F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b)))

@@ -10,6 +10,8 @@ from plumbline.functions.numeric import TRADING_DAYS, annualized_volatility, com
 from plumbline.operators.relational import for_each
 from plumbline.settings import TimingSettings
 
+_ROUNDING_OF_SUMS = 1e-9
+
 
 def known_by(class_daily: DataFrame, dates: Sequence[date]) -> DataFrame:
     """`class_returns` once for each as-of date, cut off at that date."""
@@ -72,18 +74,22 @@ def factor_timing_backtest(
 
     Every observation after the first `min_obs` is a test day. There are no trading costs.
     """
-    first_test = settings.min_obs + 1
-    signs = F.array(*(F.signum(return_over(-1 - horizon, -1)) for horizon in settings.horizons))
-    tests = (
+    day = F.struct("obs_no", "return", "log_level", "total_losses")
+    series = (
         with_running_growth(daily)
-        .withColumn("positions", signs)
-        .withColumn("held_before", F.lag("positions").over(series_history()))
-        .where(F.col("obs_no") >= first_test)
+        .groupBy("benchmark_id")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .where(F.size("days") > settings.min_obs)
+    )
+    test_days = F.sequence(F.lit(settings.min_obs), F.size("days") - 1)
+    tests = (
+        for_each(series, "horizon", settings.horizons, "int")
+        .withColumn("positions", F.transform(test_days, _position))
         .select("*", F.posexplode("positions").alias("at", "position"))
     )
-    horizon = F.get(F.lit(list(settings.horizons)), "at").cast("bigint")
-    payoff = F.col("position") * F.col("return")
-    switched = (F.col("obs_no") > first_test) & (F.col("position") != F.get("held_before", "at"))
+    horizon = F.col("horizon").cast("bigint")
+    payoff = F.col("position") * F.col("days")[F.col("at") + settings.min_obs]["return"]
+    switched = F.col("position") != F.get("positions", F.col("at") - 1)
     return tests.groupBy("benchmark_id", horizon.alias("horizon")).agg(
         F.count("*").alias("n_days"),
         (F.count_if(payoff > 0) / F.count("*")).alias("hit_rate"),
@@ -91,3 +97,24 @@ def factor_timing_backtest(
         annualized_volatility(payoff).alias("annual_volatility"),
         F.count_if(switched).alias("n_switches"),
     )
+
+
+def _position(n_before: Column) -> Column:
+    """The sign of the last `horizon` returns, compounded, among the first `n_before` of `days`.
+
+    Running sums decide, unless they are too close to tell a sign from their own rounding. Only
+    then are the returns multiplied out.
+    """
+    n_skipped = F.greatest(n_before - F.col("horizon"), F.lit(0))
+
+    def change(field: str) -> Column:
+        end, start = (or_zero(F.get("days", count - 1)[field]) for count in (n_before, n_skipped))
+        return end - start
+
+    window = F.slice("days", n_skipped + 1, n_before - n_skipped)
+    growth = F.aggregate(window, F.lit(1.0), lambda so_far, day: so_far * (1 + day["return"]))
+    return (
+        F.when(change("total_losses") > 0, -1.0)
+        .when(F.abs(change("log_level")) > _ROUNDING_OF_SUMS, F.signum(change("log_level")))
+        .otherwise(F.signum(growth - 1))
+    )

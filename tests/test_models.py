@@ -1,15 +1,18 @@
 """The models that SQL can't state, against brute force in NumPy."""
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from plumbline.functions import solvers
 from plumbline.operators.panels import unit_vectors
 from plumbline.operators.research import allocation, forecast, risk_parity, similarity, structure
 from plumbline.queries import models, research
 from plumbline.queries.shared_sql import UNIVERSE
+from plumbline.session import checkpointed
 from plumbline.settings import TimingSettings
 from tests.builders import AS_OF, day, days_until, write_tables
 from tests.comparison import assert_rows, data_dir, rows_of, run_sql
@@ -190,6 +193,28 @@ def test_few_distinct_vectors_each_form_a_peer_group(spark):
     assert_rows(rows_of(structure.benchmark_peer_groups(vectors)), expected)
 
 
+def test_empty_peer_groups_are_refilled(spark):
+    random = np.random.default_rng(9)
+    series = random.normal(0, 0.01, (252, 3))[:, [0, 1, 2] * 4] + random.normal(0, 0.001, (252, 12))
+    # No vector is nearest to the second centre, and there is no third.
+    centres = [[0.0] * 252, [9.0] * 252]
+    vectors = checkpointed(vectors_of(spark, wide_frame(series)))
+    found = structure.with_settled_clusters(vectors, centres, 3)
+    clusters = [cluster for _, cluster in sorted(rows_of(found, "benchmark_id", "cluster"))]
+    assert clusters == clusters[:3] * 4 and len(set(clusters)) == 3
+
+
+def test_peer_groups_settle_even_if_the_first_passes_run_out(spark, monkeypatch):
+    monkeypatch.setattr(structure, "_FIRST_PASSES", 1)
+    random = np.random.default_rng(10)
+    wide = wide_frame(random.normal(0, 0.01, (252, 2)) @ random.normal(0, 1, (2, 40)))
+    groups = structure.benchmark_peer_groups(vectors_of(spark, wide), n_groups=4).toPandas()
+    vectors, groups = normalized(wide).T, groups.set_index("benchmark_id").sort_index()
+    centres = vectors.groupby(groups["peer_group"]).mean().to_numpy()
+    nearest = ((vectors.to_numpy()[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    assert len(centres) == 4 and np.allclose(nearest, groups["distance"])
+
+
 def close_pairs(vectors: pd.DataFrame) -> list[tuple]:
     products = (vectors.T @ vectors).to_dict()
     pairs = combinations(sorted(vectors), 2)
@@ -266,6 +291,15 @@ def test_risk_parity_with_more_members_than_dates(spark, table, members_per_task
     assert_parity(found, wide, {"x": set(wide)})
 
 
+def test_risk_parity_raises_rather_than_stop_short(monkeypatch):
+    vectors = normalized(wide_frame(np.random.default_rng(11).normal(0, 0.01, (252, 100)))).T
+    solve = partial(solvers.parity_direction, partial(solvers.parity_terms, vectors.to_numpy()))
+    assert solve(*vectors.shape) is not None
+    monkeypatch.setattr(solvers, "_MAX_NEWTON_STEPS", 0)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        solve(*vectors.shape)
+
+
 def test_risk_parity_is_null_when_members_cancel_out(spark, table):
     series = np.random.default_rng(7).normal(0, 0.01, (252, 2))
     wide = wide_frame(np.column_stack([series, -2 * series[:, 0]]))
