@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import TRADING_DAYS, total
@@ -17,14 +17,15 @@ from plumbline.functions.vectors import pack_rows, to_matrix, unpack_rows
 from plumbline.operators.panels import window_series
 from plumbline.operators.portfolio.valuation import positions
 from plumbline.operators.prices import ticker_returns
+from plumbline.operators.relational import spread
+from plumbline.session import parallelism
 
 TAIL_SHARE = Fraction(1, 20)
 
-# About 200 MB of returns. While one block holds all symbols, a second shuffle is saved.
-SYMBOLS_PER_BLOCK = 100_000
-
-# Every tile gets its own copy of a block, so it needs enough positions to be worth that.
-POSITIONS_PER_SYMBOL = 24
+# A tile holds up to about 64 MB of returns and 8 MB of positions, whatever the size of the data.
+# While one block holds all symbols, a second shuffle is saved.
+SYMBOLS_PER_BLOCK = 32_000
+POSITIONS_PER_TILE = 250_000
 
 _MAX_BLOCKS = 1 << 15
 _PORTFOLIOS_PER_STEP = 64
@@ -38,7 +39,7 @@ def portfolio_value_at_risk(
     as_of: date,
     n_dates: int = TRADING_DAYS,
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
-    positions_per_symbol: int = POSITIONS_PER_SYMBOL,
+    positions_per_tile: int = POSITIONS_PER_TILE,
 ) -> DataFrame:
     """Each portfolio's one-day 95% value at risk, expected shortfall and annualized volatility.
 
@@ -54,8 +55,8 @@ def portfolio_value_at_risk(
         return holdings.select("portfolio_id").distinct().withColumns(unknown)
 
     n_blocks = min(math.ceil(n_symbols / symbols_per_block), _MAX_BLOCKS)
-    block_size = max(n_symbols // n_blocks, symbols_per_block // 100)
-    tiles = _tiles(holdings, _as_bytes(series), n_blocks, block_size * positions_per_symbol)
+    stakes, blocks = dealt_into_tiles(holdings, _as_bytes(series), n_blocks, positions_per_tile)
+    tiles = stakes.groupBy("block", "shard").cogroup(blocks.groupBy("block", "shard"))
     if n_blocks == 1:
         return _replay(tiles, window, _tail_measures, _RESULT_DDL)
 
@@ -75,29 +76,30 @@ def _as_bytes(series: DataFrame) -> DataFrame:
     return series.select("symbol", pack("returns").alias("returns"))
 
 
-def _tiles(
+def dealt_into_tiles(
     holdings: DataFrame, series: DataFrame, n_blocks: int, positions_per_tile: int
-) -> PandasCogroupedOps:
-    """Pair each block of symbols with each shard of the portfolios that hold them.
+) -> tuple[DataFrame, DataFrame]:
+    """The stakes and the series, each with its `block` of symbols and `shard` of portfolios.
 
-    A block gets as many shards as its positions need, so a symbol that everyone holds is spread
-    out. Lots are merged first, so even an omnibus portfolio brings one row per symbol.
+    A block gets as many shards as its positions need, and at least its part of the cluster's
+    tasks, so a symbol that everyone holds is spread out. Lots are merged first, so even an omnibus
+    portfolio brings one row per symbol.
     """
     block = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).alias("block")
+    fewest = math.ceil(parallelism(holdings.sparkSession) / n_blocks)
+    n_shards = F.greatest(F.ceil(F.count("*") / positions_per_tile), F.lit(fewest))
     # One row per block: `_MAX_BLOCKS` bounds this broadcast.
-    shards = F.broadcast(
-        holdings.groupBy(block).agg(F.ceil(F.count("*") / positions_per_tile).alias("n_shards"))
-    )
+    shards = F.broadcast(holdings.groupBy(block).agg(n_shards.alias("n_shards")))
 
-    def sharded(rows: DataFrame, shard: Column) -> GroupedData:
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
         placed = rows.select("*", block).join(shards, "block").withColumn("shard", shard)
-        return placed.drop("n_shards").groupBy("block", "shard")
+        return spread(placed.drop("n_shards"), "block", "shard")
 
     lots = positions(holdings).groupBy("portfolio_id", "symbol")
     stakes = lots.agg(total("value").alias("value"))
     own_shard = F.pmod(F.xxhash64("portfolio_id"), "n_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return sharded(stakes, own_shard).cogroup(sharded(series, every_shard))
+    return sharded(stakes, own_shard), sharded(series, every_shard)
 
 
 def _replay(

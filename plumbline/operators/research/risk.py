@@ -22,9 +22,14 @@ def volatility(
     daily: DataFrame, universe: DataFrame, as_of: date, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """Each member's annualized volatility; null if too little of the window is observed."""
+    series = window_series(daily, "benchmark_id", as_of, lookback.days)
+    return series_volatility(series, universe, lookback)
+
+
+def series_volatility(series: DataFrame, universe: DataFrame, lookback: Lookback) -> DataFrame:
+    """The same from `window_series` rows."""
     measured = (
-        window_series(daily, "benchmark_id", as_of, lookback.days)
-        .select("benchmark_id", F.explode("returns").alias("recent"))
+        series.select("benchmark_id", F.explode("returns").alias("recent"))
         .groupBy("benchmark_id")
         .agg(F.count("recent").alias("n_obs"), _volatility_if_covered("recent", lookback))
     )
@@ -164,7 +169,7 @@ def price_beta_proxies(
     prices: DataFrame, as_of: date, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """Each ticker's least-squares line against the equal-weight mean of all tickers."""
-    moves = without_extremes(ticker_returns(prices, as_of))
+    moves = checkpointed(without_extremes(ticker_returns(prices, as_of)))
     market = (
         moves.groupBy("trade_date")
         .agg(F.avg("return").alias("market"))

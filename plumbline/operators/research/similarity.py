@@ -8,15 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.vectors import from_matrix, to_matrix
+from plumbline.functions.vectors import dot, from_matrix, to_matrix
 from plumbline.operators.panels import SERIES_PER_BLOCK, compare_in_tiles, covered_series
-from plumbline.operators.relational import lookup, never_broadcast
+from plumbline.operators.relational import lookup, never_broadcast, salted_lookup
+from plumbline.operators.returns import universe_members
 from plumbline.session import checkpointed, parallelism
 from plumbline.settings import Lookback
 
 # Unrelated benchmarks share a market factor, so about this many of their sign bits agree.
 _BACKGROUND_AGREEMENT = 0.7
 _MAX_BITS = 32
+_SKETCH_BITS = 512
 
 
 def correlations(
@@ -42,16 +44,48 @@ def pair_correlations(
     daily: DataFrame, pairs: DataFrame, as_of: date, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """The `correlations` of just the given `benchmark_a, benchmark_b` rows."""
-    series, key = covered_series(daily, as_of, lookback), ["benchmark_a", "benchmark_b"]
-    paired = pairs.select(*key).distinct()
-    for side in "ab":
-        own = series.selectExpr(f"benchmark_id AS benchmark_{side}", f"returns AS {side}")
-        paired = lookup(paired, never_broadcast(own), f"benchmark_{side}")
+    return series_correlations(covered_series(daily, as_of, lookback), pairs)
+
+
+def series_correlations(series: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The same from `window_series` rows. A series may be in any number of the pairs."""
+    key = ["benchmark_a", "benchmark_b"]
+    paired = _with_both(pairs.select(*key).distinct(), series, "returns")
     correlation = F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b"))
     shared = paired.select(*key, F.inline(F.arrays_zip("a", "b"))).dropna()
     return shared.groupBy(*key).agg(F.count("*").alias("n_obs"), correlation.alias("correlation"))
 
 
+def class_leads(universe: DataFrame) -> DataFrame:
+    """`asset_class, lead_id`: the benchmark that each class lists first."""
+    listed = universe.where(F.col("benchmark_id").isNotNull())
+    return listed.groupBy("asset_class").agg(F.min_by("benchmark_id", "entry_id").alias("lead_id"))
+
+
+def lead_correlations(series: DataFrame, universe: DataFrame, lookback: Lookback) -> DataFrame:
+    """Every member with its class's first well-covered member, `n_shared` and `correlation`.
+
+    The last two are null unless the member itself covers enough of the `window_series`.
+    """
+    covered = series.where(F.col("n_obs") >= lookback.min_obs)
+    leads = class_leads(universe.join(covered, "benchmark_id", "left_semi"))
+    members = checkpointed(lookup(universe_members(universe), leads, "asset_class", "left"))
+    key = ["benchmark_id", "lead_id"]
+    measured = series_correlations(covered, members.select(*key).toDF("benchmark_a", "benchmark_b"))
+    joined = members.join(measured.toDF(*key, "n_shared", "correlation"), key, "left")
+    return joined.select("asset_class", *key, "n_shared", "correlation")
+
+
+def _with_both(pairs: DataFrame, series: DataFrame, column: str) -> DataFrame:
+    """Add the two benchmarks' values of a large column to each pair, as `a` and `b`."""
+    paired = pairs = checkpointed(pairs)
+    for side, other in ("ab", "ba"):
+        key = f"benchmark_{side}"
+        own = never_broadcast(series.selectExpr(f"benchmark_id AS {key}", f"{column} AS {side}"))
+        paired = salted_lookup(paired, own, key, [f"benchmark_{other}"], sized_by=pairs)
+    return paired
+
+
 def _pearson(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     def prepare(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         # Less its median, a series that is constant on most dates is exactly 0 on them.
@@ -82,38 +116,53 @@ def near_duplicate_benchmarks(
     Only vectors that share a random-hyperplane hash (Charikar, 2002) are compared. Hashes grow
     longer with the number of vectors, to keep buckets near `bucket_size`, and enough bands of
     them are used that a pair right at the threshold is missed with probability `miss_rate`.
-    Every reported similarity is exact, and an oversized bucket is tiled, not cut short.
+
+    Only ids and short bit sketches travel to the buckets, and an oversized bucket is tiled, not
+    cut short. Pairs whose sketches are close then fetch their vectors, for the exact similarity.
     """
     vectors = checkpointed(vectors.select("benchmark_id", "vector"))
-    n_bits, n_bands = _hash_shape(vectors.count() / bucket_size, threshold, miss_rate)
+    shape = _hash_shape(vectors.count() / bucket_size, threshold, miss_rate / 2)
+    pairs = likely_pairs(vectors, *shape, threshold, miss_rate / 2, block_size, seed)
+    measured = _with_both(pairs, vectors, "vector").withColumn("similarity", dot("a", "b"))
+    return measured.where(F.col("similarity") >= threshold).select(*pairs.columns, "similarity")
+
 
-    @F.arrow_udf("array<bigint>")
-    def hashes(vector: pa.Array) -> pa.Array:
+def likely_pairs(
+    vectors: DataFrame,
+    n_bits: int,
+    n_bands: int,
+    threshold: float,
+    miss_rate: float,
+    block_size: int = SERIES_PER_BLOCK,
+    seed: int = 7,
+) -> DataFrame:
+    """The pairs that share a hash in some band, and whose sketches differ in few enough bits."""
+    # By Hoeffding's inequality, a pair at the threshold exceeds this no more often than allowed.
+    margin = math.sqrt(math.log(1 / miss_rate) / (2 * _SKETCH_BITS))
+    most_differing = _SKETCH_BITS * (math.acos(threshold) / math.pi + margin)
+
+    @F.arrow_udf("hashes array<bigint>, sketch array<bigint>")
+    def signs(vector: pa.Array) -> pa.Array:
         matrix, random = to_matrix(vector), np.random.default_rng(seed)
         planes = random.standard_normal((n_bands, matrix.shape[1], n_bits))
         bands = [(matrix @ band > 0) @ (1 << np.arange(n_bits)) for band in planes]
-        return from_matrix(np.column_stack(bands))
-
-    def close_pairs(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        similarity = to_matrix(left["vector"]) @ to_matrix(right["vector"]).T
-        wanted = similarity >= threshold
-        # A pair may meet in many bands; only the first of them reports it.
-        i, j = np.nonzero(wanted)
-        left_hashes, right_hashes = to_matrix(left["hashes"]), to_matrix(right["hashes"])
-        for band in range(left["band"][0].as_py()):
-            met = left_hashes[i, band] == right_hashes[j, band]
-            wanted[i[met], j[met]] = False
-            i, j = i[~met], j[~met]
-        return wanted, {"similarity": similarity}
-
-    hashed = checkpointed(vectors.withColumn("hashes", hashes("vector")))
+        bits = matrix @ random.standard_normal((matrix.shape[1], _SKETCH_BITS)) > 0
+        columns = np.column_stack(bands), np.packbits(bits, axis=1).view(np.int64)
+        return pa.StructArray.from_arrays(list(map(from_matrix, columns)), ["hashes", "sketch"])
+
+    def close_pairs(*sides: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        octets = (to_matrix(side["sketch"]).view(np.uint8) for side in sides)
+        left, right = (np.unpackbits(each, axis=1) * np.float32(2) - 1 for each in octets)
+        differing = ((_SKETCH_BITS - left @ right.T) // 2).astype(np.int32)
+        return differing <= most_differing, {"differing": differing}
+
+    signed = checkpointed(vectors.select("benchmark_id", signs("vector").alias("signs")))
     bucket = ["band", "hash"]
-    entries = hashed.select("benchmark_id", F.posexplode("hashes").alias(*bucket))
-    shared = entries.groupBy(*bucket).count().where(F.col("count") > 1)
-    candidates = lookup(entries, shared, bucket).join(never_broadcast(hashed), "benchmark_id")
-    return compare_in_tiles(
-        candidates, bucket, F.col("count"), close_pairs, "similarity double", block_size
-    )
+    in_band = F.posexplode("signs.hashes").alias(*bucket)
+    entries = signed.select("benchmark_id", "signs.sketch", in_band)
+    shared = lookup(entries, entries.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
+    met = compare_in_tiles(shared, bucket, F.col("count"), close_pairs, "differing int", block_size)
+    return met.drop("differing").distinct()
 
 
 def _hash_shape(n_buckets: float, threshold: float, miss_rate: float) -> tuple[int, int]:

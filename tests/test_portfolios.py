@@ -24,7 +24,7 @@ def by_class(*values: float) -> dict[str, float]:
     return dict(zip(["equities", "bonds", "real_assets", "cash"], values))
 
 
-# A household made up for the test.
+# The golden portfolio of FIXTURES.md §2.
 HOUSEHOLD = {
     "user_profile": {
         "risk_tolerance": "moderate",
@@ -190,7 +190,7 @@ def test_look_through_opens_exactly_ten_levels(table):
 def test_value_at_risk_does_not_depend_on_tiling(spark, tmp_path):
     folder = write_tables(tmp_path, **odd_tables())
     inputs = Warehouse(spark, folder).tables("holdings", "prices_snapshots")
-    found = portfolio_value_at_risk(*inputs, AS_OF, symbols_per_block=2, positions_per_symbol=3)
+    found = portfolio_value_at_risk(*inputs, AS_OF, symbols_per_block=2, positions_per_tile=6)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_matches_sql(found, folder, portfolios_sql.PORTFOLIO_VALUE_AT_RISK)
 

@@ -5,11 +5,29 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.operators.benchmarks.membership import member_spans, newest_lists, with_names
+from plumbline.operators.portfolio.marking import marked_holdings
 from plumbline.operators.portfolio.valuation import value_holdings
-from plumbline.operators.relational import lookup, salted_join, sorted_by
-from plumbline.queries import benchmarks, models, portfolios, quality, research
+from plumbline.operators.portfolio.value_at_risk import dealt_into_tiles
+from plumbline.operators.relational import (
+    lookup,
+    salted_join,
+    salted_lookup,
+    sorted_by,
+    with_group_totals,
+)
+from plumbline.operators.research.similarity import likely_pairs
+from plumbline.queries import (
+    benchmarks,
+    benchmarks_sql,
+    models,
+    portfolios,
+    portfolios_sql,
+    quality,
+    research,
+)
 from plumbline.session import checkpointed
-from tests.comparison import assert_rows, data_dir, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of
 from tests.plans import executed_plan, session_settings
 
 # Under these settings, small test data is planned and split as large data would be.
@@ -112,3 +130,78 @@ def test_filters_and_column_choices_reach_the_scan(spark):
     assert "GreaterThanOrEqual(trade_date,2025-06-30)" in fact
     growth = executed_plan(portfolios.project_growth(spark, folder))
     assert "action_templates:struct<monthly_contribution:double>" in growth
+
+
+@pytest.fixture
+def unaided(spark, skewed):
+    """The same rows, with no help from adaptive execution."""
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield skewed
+
+
+def test_counted_hot_keys_and_null_keys_are_spread(unaided):
+    totals = with_group_totals(unaided, "key", "id", count=(F.sum, F.lit(1)))
+    details = unaided.groupBy("key").count()
+    assert largest_task_share(totals) < 0.1
+    assert totals.select("key", "count").distinct().exceptAll(details).isEmpty()
+    for facts in (unaided, unaided.replace(-1, None, "key")):
+        assert largest_task_share(salted_lookup(facts, details, "key", ["id"], "left")) < 0.06
+
+
+def test_a_symbol_that_everyone_holds_is_marked_across_tasks(unaided):
+    holdings = unaided.selectExpr("id holding_id", "string(key) symbol", "1d price")
+    quote = "string(key) ticker", "DATE '2025-01-02' trade_date", "2d usd_close", "1 rank"
+    closes = unaided.selectExpr(*quote).distinct()
+    assert largest_task_share(marked_holdings(holdings, closes)) < 0.06
+
+
+def test_an_all_world_benchmark_is_joined_across_tasks(unaided):
+    dates = "DATE '2025-01-02' as_of_date", "date(NULL) next_rebalance_date"
+    members = unaided.selectExpr("string(key) benchmark_id", "string(id) ticker", *dates)
+    master = members.selectExpr("benchmark_id", "benchmark_id benchmark_name").distinct()
+    assert largest_task_share(with_names(members, master, "ticker")) < 0.06
+    assert largest_task_share(member_spans(members)) < 0.06
+    assert largest_task_share(newest_lists(members, per_benchmark=True)) < 0.06
+
+
+@pytest.mark.parametrize(
+    "report, statement",
+    [
+        (benchmarks.attribution_fact, benchmarks_sql.ATTRIBUTION_FACT),
+        (benchmarks.rebalance_turnover, benchmarks_sql.REBALANCE_TURNOVER),
+        (portfolios.fund_look_through, portfolios_sql.FUND_LOOK_THROUGH),
+        (portfolios.portfolio_daily_pnl, portfolios_sql.PORTFOLIO_DAILY_PNL),
+    ],
+    ids=lambda each: getattr(each, "__name__", "sql"),
+)
+def test_reports_slice_hot_keys_and_keep_their_rows(spark, monkeypatch, report, statement):
+    monkeypatch.setattr("plumbline.operators.relational.ROWS_PER_SLICE", 10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = report(spark, data_dir("sf0.001"))
+        assert re.search(r"hashpartitioning\([^)]*_slice", executed_plan(found))
+        assert_matches_sql(found, data_dir("sf0.001"), statement)
+
+
+def test_the_fact_table_scans_each_input_once_and_joins_by_month(spark):
+    plan = executed_plan(benchmarks.attribution_fact(spark, data_dir("sf0.001")))
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 4 and "_salt" not in plan
+    assert re.search(r"keys \[2\]: \[benchmark_id#\d+, month#", plan)
+
+
+def test_value_at_risk_tiles_fill_the_cluster_and_then_grow_in_number(spark):
+    def tile_sizes(n_positions: int) -> list[int]:
+        columns = "id DIV 8 portfolio_id", "string(id % 50) symbol", "1d quantity", "1d price"
+        holdings = spark.range(n_positions).selectExpr(*columns)
+        stakes, _ = dealt_into_tiles(holdings, holdings.select("symbol"), 1, 2_000)
+        return [size for *_, size in stakes.groupBy("block", "shard").count().collect()]
+
+    few, many = tile_sizes(2_000), tile_sizes(400_000)
+    assert len(few) >= 8 and len(many) >= 200 and max(many) < 2_600
+
+
+def test_vectors_are_not_copied_to_the_hash_bands(spark):
+    columns = "string(id) benchmark_id", "array(cos(id), sin(id)) vector"
+    vectors = spark.range(50).selectExpr(*columns)
+    plan = executed_plan(likely_pairs(vectors, 4, 20, threshold=0.95, miss_rate=1e-4))
+    assert "Exchange" in plan and "vector#" not in plan
