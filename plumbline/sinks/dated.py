@@ -12,17 +12,22 @@ from plumbline.sinks.files import Folder
 
 
 class DatedTable:
-    """A job's output under `<root>/as_of=<date>`. A rerun replaces its own date and no other."""
+    """A job's output under `<root>/as_of=<date>`. A rerun replaces its own date and no other.
+
+    A date's old rows stay in place until its new ones are whole.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._folder = Folder(spark, root)
         self.root = root
 
     def replace(self, rows: DataFrame, as_of: date) -> DataFrame:
         """Make `rows` the date's whole content, even if there are none, and read them back."""
-        rows = rows.drop("as_of")
-        rows.write.mode("overwrite").parquet(self._partition(as_of))
-        written = self._spark.read.schema(rows.schema).parquet(self._partition(as_of))
+        rows, draft, partition = rows.drop("as_of"), self._folder.new_draft(), f"as_of={as_of}"
+        rows.write.parquet(self._folder.path(draft))
+        self._folder.swap_in(draft, partition)
+        written = self._spark.read.schema(rows.schema).parquet(self._folder.path(partition))
         return written.select(F.lit(as_of).alias("as_of"), "*")
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
@@ -30,16 +35,10 @@ class DatedTable:
         if len(dates) == 1:
             self.replace(rows, dates[0])
             return
-        # A dynamic overwrite leaves alone any date that has no new rows, so empty them first.
-        folder = Folder(self._spark, self.root)
-        for as_of in dates:
-            if folder.exists(f"as_of={as_of}"):
-                self.replace(rows.limit(0), as_of)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("as_of").parquet(self.root)
-
-    def _partition(self, as_of: date) -> str:
-        return f"{self.root}/as_of={as_of}"
+        draft = self._folder.new_draft()
+        rows.write.partitionBy("as_of").parquet(self._folder.path(draft))
+        for as_of in set(dates):
+            self._folder.swap_in(f"{draft}/as_of={as_of}", f"as_of={as_of}")
 
 
 def publish_tables(output_dir: str, as_of: date, **tables: DataFrame) -> dict[str, DataFrame]:

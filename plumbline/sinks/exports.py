@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from plumbline.sinks.files import Folder
 from plumbline.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 
 
 def export(rows: DataFrame, output_dir: str, name: str, file_format: str) -> DataFrame:
     """Publish rows as the folder `<name>.<format>`, in place of the last export, and read it back.
 
-    Nulls, empty strings, quotes, padding, line breaks and microseconds all survive.
+    Nulls, empty strings, quotes, padding, line breaks and microseconds all survive. The last
+    export stays in place until the new one is whole.
     """
-    path = f"{output_dir}/{name}.{file_format}"
-    rows.write.options(**WRITE_OPTIONS[file_format]).save(path, file_format, mode="overwrite")
+    folder, target = Folder(rows.sparkSession, output_dir), f"{name}.{file_format}"
+    draft = folder.new_draft()
+    rows.write.options(**WRITE_OPTIONS[file_format]).save(folder.path(draft), file_format)
+    folder.swap_in(draft, target)
     reader = rows.sparkSession.read.schema(rows.schema).options(**READ_OPTIONS[file_format])
-    return reader.load(path, file_format)
+    return reader.load(folder.path(target), file_format)

@@ -1,10 +1,42 @@
 """Small files on whichever file system Spark is configured for: local, HDFS or object store."""
 
+import hashlib
 import uuid
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    uri: str
+    size: int
+    modified_ms: int
+
+
+def describe_files(spark: SparkSession, uris: Collection[str]) -> list[StoredFile]:
+    """The size and age of each file, in order, with one listing per folder."""
+    java, configuration = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    by_name = {tuple(uri.rsplit("/", 1)): uri for uri in uris}
+    found = []
+    for parent in {parent for parent, _ in by_name}:
+        folder = java.org.apache.hadoop.fs.Path(java.java.net.URI(parent))
+        for entry in folder.getFileSystem(configuration).listStatus(folder):
+            name = entry.getPath().toUri().getRawPath().rsplit("/", 1)[1]
+            if uri := by_name.get((parent, name)):
+                found.append(StoredFile(uri, entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
+def digest_of(files: list[StoredFile]) -> str:
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def resolve(root: str, location: str) -> str:
+    """A configured location: as it is if it is absolute or a URI, and otherwise under `root`."""
+    return location if location.startswith("/") or ":/" in location else f"{root}/{location}"
+
+
 class Folder:
     """A folder for reports, feeds and markers. Bulk data goes through Spark's writers instead."""
 
@@ -58,6 +90,20 @@ class Folder:
         context = contexts.getFileContext(self._system.getUri(), self._configuration)
         context.rename(draft, target, options)
 
+    def new_draft(self) -> str:
+        """A hidden name to write under, before `swap_in`."""
+        return f"_drafts/{uuid.uuid4().hex}"
+
+    def swap_in(self, draft: str, name: str) -> None:
+        """Make a finished draft, or an empty folder if there is none, the subfolder `name`.
+
+        What was there moves to the hidden `_replaced`, where a retention job may remove it.
+        """
+        self._system.mkdirs(self._locate(draft))
+        if self.exists(name):
+            self._move(name, f"_replaced/{uuid.uuid4().hex}/{name}")
+        self._move(draft, name)
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder under a new name, which is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -65,6 +111,11 @@ class Folder:
         self._system.deleteOnExit(self._locate(name))
         return self.path(name)
 
+    def _move(self, old: str, new: str) -> None:
+        self._system.mkdirs(self._locate(new).getParent())
+        if not self._system.rename(self._locate(old), self._locate(new)):
+            raise OSError(f"could not move {self.path(old)} to {self.path(new)}")
+
     def _locate(self, name: str):
         return self._system.makeQualified(self._path_class(self.path(name)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import month_of
+from plumbline.operators.relational import salted_lookup, with_keys_of
 from plumbline.session import checkpointed, empty_frame
 from plumbline.sinks.files import Folder
 
@@ -17,6 +18,7 @@ MAX_BROADCAST_KEYS = 500_000
 # This often, an upsert regroups all rows of its partitions, so that small files don't pile up.
 _COMPACT_EVERY = 16
 _PARTITION = "partition"
+_WRITE_NUMBER = r"/data/(\d{10})-\w+/[^/]+/[^/]+$"
 
 
 def by_month(day: Column | str) -> Column:
@@ -38,6 +40,14 @@ def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+def read_merged(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of the merged table in a folder, with the schema and key it records."""
+    commit = MergedTable(spark, root, "unknown int").last_commit()
+    if commit["version"] == 0:
+        raise FileNotFoundError(f"no merged table has been written to {root}")
+    return MergedTable(spark, root, commit["schema"], commit["key"]).read()
+
+
 class MergedTable:
     """A table that changes by rewriting only the partitions that a change touches.
 
@@ -59,6 +69,7 @@ class MergedTable:
     ):
         self._spark = spark
         self._folder = Folder(spark, root)
+        self._schema = schema
         self._empty = empty_frame(spark, schema)
         self._key = list(key)
         self._is_partitioned = partition is not None
@@ -68,11 +79,18 @@ class MergedTable:
     @property
     def progress(self) -> dict:
         """What writers have recorded, in the same commits as their data, about work done."""
-        return self._last_commit()["progress"]
+        return self.last_commit()["progress"]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        return self._read(self._last_commit(), partitions)
+        return self._read(self.last_commit(), partitions)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the same first key column as any of `rows`."""
+        commit = self.last_commit()
+        if not commit["partitions"]:
+            return self._empty
+        return with_keys_of(self._read(commit, self.partitions_of(rows)), rows, self._key[0])
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many rows fall into each partition: at most the months or buckets of the table."""
@@ -80,13 +98,15 @@ class MergedTable:
 
     def seed(self, starting_rows: Callable[[], DataFrame]) -> None:
         """Fill the table if it has never been written."""
-        base = self._last_commit()
+        base = self.last_commit()
         if base["version"] == 0:
             self._commit(base, starting_rows())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(self._last_commit(), rows)
+        base = self.last_commit()
+        base["progress"].update(progress or {})
+        self._commit(base, rows)
 
     def replace_where(
         self, condition: Column, rows: DataFrame, partitions: Collection[str] | None = None
@@ -95,7 +115,7 @@ class MergedTable:
 
         `partitions`, if given, must cover the condition.
         """
-        base = self._last_commit()
+        base = self.last_commit()
         kept = self._read(base, partitions).where(~condition)
         self._commit(base, kept.unionByName(self._shaped(rows).where(condition)), partitions)
 
@@ -112,7 +132,7 @@ class MergedTable:
         together and returns, key by key, those to keep. `moved_from` names further partitions
         in which the changed keys may be stored.
         """
-        base, changes = self._last_commit(), self._shaped(changes)
+        base, changes = self.last_commit(), self._shaped(changes)
         base["progress"].update(progress or {})
         if not base["partitions"]:
             return self._commit(base, resolve(changes) if resolve else changes)
@@ -120,17 +140,20 @@ class MergedTable:
         changes = checkpointed(changes)
         sizes = self.partitions_of(changes)
         touched = {*sizes, *moved_from}
-        stored, keys, unchanged = self._read(base, touched), changes.select(*self._key), None
+        stored, keys = self._read(base, touched), changes.select(*self._key)
         if sum(sizes.values()) <= MAX_BROADCAST_KEYS and base["version"] % _COMPACT_EVERY:
             # Few changes: all other rows are copied from file to file without any shuffle.
-            keys = F.broadcast(keys)
-            unchanged = stored.join(keys, self._key, "left_anti")
-            stored = stored.join(keys, self._key, "left_semi") if resolve else self._empty
-        if resolve:
-            rows = resolve(stored.unionByName(changes))
+            unchanged = stored.join(F.broadcast(keys), self._key, "left_anti")
+            stored = stored.join(F.broadcast(keys), self._key, "left_semi")
+            rows = resolve(stored.unionByName(changes)) if resolve else changes
+            self._commit(base, rows, touched, unchanged)
+        elif resolve:
+            self._commit(base, resolve(stored.unionByName(changes)), touched)
         else:
-            rows = stored.join(keys, self._key, "left_anti").unionByName(changes)
-        self._commit(base, rows, touched, unchanged)
+            keys = keys.distinct().withColumn("_changed", F.lit(True))
+            marked = salted_lookup(stored, keys, self._key, stored.columns, "left")
+            kept = marked.where(F.isnull("_changed")).drop("_changed")
+            self._commit(base, kept.unionByName(changes), touched)
         return touched
 
     def add_distinct(self, rows: DataFrame) -> set[str]:
@@ -139,7 +162,7 @@ class MergedTable:
 
     def unused_paths(self) -> list[str]:
         """Partition folders that only a reader of an earlier commit could still need."""
-        commit = self._last_commit()
+        commit = self.last_commit()
         # A write with a higher number may be in progress.
         over = f"{commit['version'] + 1:010d}"
         stored = {
@@ -148,7 +171,7 @@ class MergedTable:
             if write < over
             for partition in self._folder.names(f"data/{write}")
         }
-        return sorted(stored.difference(self._paths(commit, None)))
+        return sorted(stored.difference(*self._paths(commit, None)))
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types; a column they lack is null."""
@@ -159,7 +182,7 @@ class MergedTable:
         ]
         return rows.selectExpr(*casts)
 
-    def _last_commit(self) -> dict:
+    def last_commit(self) -> dict:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
         version, step = self._seen_version, 1
         while step:
@@ -172,16 +195,36 @@ class MergedTable:
             return {"version": 0, "partitions": {}, "progress": {}}
         return json.loads(self._folder.read_text(_commit_file(version)))
 
-    def _paths(self, commit: dict, partitions: Collection[str] | None) -> list[str]:
+    def _paths(self, commit: dict, partitions: Collection[str] | None) -> list[list[str]]:
+        """Each partition's folders: the one last written whole, then any appended since."""
+        appended = commit.get("appended", {})
         return [
-            self._folder.path(f"data/{write}/{_PARTITION}={name}")
-            for name, write in commit["partitions"].items()
+            [
+                self._folder.path(f"data/{write}/{_PARTITION}={name}")
+                for write in [first, *appended.get(name, [])]
+            ]
+            for name, first in commit["partitions"].items()
             if partitions is None or name in partitions
         ]
 
     def _read(self, commit: dict, partitions: Collection[str] | None) -> DataFrame:
+        """A key's rows are those in the last of its partition's folders that has any."""
         paths = self._paths(commit, partitions)
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        if not paths:
+            return self._empty
+        reader = self._spark.read.schema(self._empty.schema)
+        firsts, later = [each[0] for each in paths], [path for each in paths for path in each[1:]]
+        if not later:
+            return reader.parquet(*firsts)
+        write = F.regexp_extract("_metadata.file_path", _WRITE_NUMBER, 1).alias("_write")
+        rows, newest = (
+            reader.parquet(*some).select("*", write, F.col("_metadata.row_index").alias("_place"))
+            for some in ([*firsts, *later], later)
+        )
+        newest = newest.groupBy(*self._key).agg(F.max("_write").alias("_newest"))
+        marked = salted_lookup(rows, newest, self._key, ["_place"], "left")
+        is_current = F.isnull("_newest") | (F.col("_newest") == F.col("_write"))
+        return marked.where(is_current).select(*self._empty.columns)
 
     def _commit(
         self,
@@ -191,6 +234,30 @@ class MergedTable:
         unchanged: DataFrame | None = None,
     ) -> set[str]:
         """Write rows in place of the `replaced` partitions, or of all; return those written."""
+        write, written = self._write(base, rows, unchanged)
+        kept = {}
+        if replaced is not None:
+            if strays := written.difference(replaced):
+                raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
+            kept = {name: old for name, old in base["partitions"].items() if name not in replaced}
+        appended = {name: more for name, more in base.get("appended", {}).items() if name in kept}
+        self._publish(base, kept | dict.fromkeys(sorted(written), write), appended)
+        return written
+
+    def _publish(self, base: dict, partitions: dict, appended: dict) -> None:
+        version = base["version"] + 1
+        layout = {"partitions": partitions, "appended": appended}
+        commit = {**base, "version": version, "schema": self._schema, "key": self._key, **layout}
+        # Of two writers that started from the same version, the second fails here.
+        self._folder.write_text(_commit_file(version), json.dumps(commit), replace=False)
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(
+        self, base: dict, rows: DataFrame, unchanged: DataFrame | None = None
+    ) -> tuple[str, set[str]]:
+        """Write rows to a fresh folder; return its name and the partitions in it."""
 
         def placed(part: DataFrame) -> DataFrame:
             return self._shaped(part).withColumn(_PARTITION, self._partition)
@@ -201,18 +268,43 @@ class MergedTable:
             content = content.hint("rebalance", _PARTITION)
         if unchanged is not None:
             content = content.unionByName(placed(unchanged))
-        version = base["version"] + 1
-        write = f"{version:010d}-{uuid.uuid4().hex}"
-        content.write.partitionBy(_PARTITION).parquet(self._folder.path(f"data/{write}"))
-        written = {name.split("=", 1)[1] for name in self._folder.names(f"data/{write}")}
+        write = f"{base['version'] + 1:010d}-{uuid.uuid4().hex}"
+        writer = self._in_file_order(content).write.partitionBy(_PARTITION)
+        writer.parquet(self._folder.path(f"data/{write}"))
+        return write, {name.split("=", 1)[1] for name in self._folder.names(f"data/{write}")}
 
-        kept = {}
-        if replaced is not None:
-            if strays := written.difference(replaced):
-                raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
-            kept = {name: old for name, old in base["partitions"].items() if name not in replaced}
-        partitions = kept | dict.fromkeys(sorted(written), write)
-        commit = json.dumps({**base, "version": version, "partitions": partitions})
-        # Of two writers that started from the same version, the second fails here.
-        self._folder.write_text(_commit_file(version), commit, replace=False)
+
+class AppendedTable(MergedTable):
+    """A merged table for scattered changes, which would touch every partition.
+
+    An upsert writes only the changed keys' rows, and readers pass over the older ones. Files are
+    sorted by key, so `read_matching` skips most of each. A partition is rewritten only once it
+    has gathered many small folders.
+    """
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        moved_from: Collection[str] = (),
+        progress: Mapping | None = None,
+    ) -> set[str]:
+        if moved_from:
+            raise ValueError("a key of an appended table must stay in its partition")
+        base, changes = self.last_commit(), self._shaped(changes)
+        base["progress"].update(progress or {})
+        if resolve and base["partitions"]:
+            changes = checkpointed(changes)
+            changes = self.read_matching(changes).unionByName(changes)
+        write, written = self._write(base, resolve(changes) if resolve else changes)
+
+        appended = base.get("appended", {})
+        for name in written.intersection(base["partitions"]):
+            appended[name] = [*appended.get(name, []), write]
+        self._publish(base, dict.fromkeys(sorted(written), write) | base["partitions"], appended)
+        if crowded := [name for name, writes in appended.items() if len(writes) >= _COMPACT_EVERY]:
+            self._commit(self.last_commit(), self.read(crowded), crowded)
         return written
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(_PARTITION, *self._key)
