@@ -64,14 +64,12 @@ def iso_date(text: Column | str) -> Column:
 
 
 def json_object(text: Column | str, fields: str) -> Column:
-    """The given fields (as DDL) of a JSON object; null unless the whole text is well formed.
+    """The given fields (as DDL) of a JSON object; null unless the text is exactly one JSON value.
 
-    `from_json` stops reading after the first value. Wrapping the text in an envelope makes it
-    read on, so that anything after the object is noticed as well as an object that is cut off.
+    `from_json` stops reading after the first value. So the text is also read as the first of two
+    elements of a list. The second is the text's own hash, which the text itself cannot supply.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        f"body struct<{fields}>, complete boolean",
-        {"allowSingleQuotes": "false"},
-    )
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)["body"]
+    strict, seal = {"allowSingleQuotes": "false"}, F.sha2(text, 224)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    is_whole = F.get(F.from_json(sealed, "array<string>", strict), 1) == seal
+    return F.from_json(F.when(is_whole, as_column(text)), fields, strict)

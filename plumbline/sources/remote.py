@@ -4,14 +4,17 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.returns import scan_benchmark_returns, standardize_returns
 
-# The longest IN list that all common databases accept.
+# The longest IN list that all common databases accept, and how many of them go into a statement.
 MAX_PUSHED_IDS = 1000
+MAX_PUSHED_LISTS = 10
 
 _ENVIRONMENT_PREFIX = "PLUMBLINE_JDBC_"
 
@@ -72,14 +75,18 @@ class RemoteWarehouse:
 def fetch_returns(remote: RemoteWarehouse, universe: DataFrame, as_of: date) -> DataFrame:
     """The remote feed through `as_of` as a `benchmark_returns` table, for the research runs.
 
-    The database applies the date cutoff, and leaves out unlisted benchmarks too while the
-    universe fits into an IN list. A larger universe is matched later, by a join.
+    It has only the universe's benchmarks. The database applies the date cutoff, and the ids too
+    if they fit into `MAX_PUSHED_LISTS` IN lists. A larger universe is matched here, by a join.
     """
     stored = remote.table(universe.sparkSession, remote.returns_table, remote.date_column, as_of)
     returns = standardize_returns(stored, columns={"as_of_date": remote.date_column})
-    ids = universe.select("benchmark_id").dropna().distinct().take(MAX_PUSHED_IDS + 1)
-    if len(ids) <= MAX_PUSHED_IDS:
-        returns = returns.where(F.col("benchmark_id").isin([row.benchmark_id for row in ids]))
+    listed, most = universe.select("benchmark_id").dropna(), MAX_PUSHED_LISTS * MAX_PUSHED_IDS
+    ids = [row.benchmark_id for row in listed.distinct().take(most + 1)]
+    if len(ids) <= most:
+        lists = (ids[at : at + MAX_PUSHED_IDS] for at in range(0, len(ids), MAX_PUSHED_IDS))
+        returns = returns.where(reduce(or_, map(F.col("benchmark_id").isin, lists), F.lit(False)))
+    else:
+        returns = returns.join(listed, "benchmark_id", "left_semi")
     return returns.where(F.col("as_of_date") <= as_of).select(
         F.col("as_of_date").alias("trade_date"),
         "benchmark_id",

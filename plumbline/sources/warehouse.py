@@ -1,5 +1,6 @@
 """Opens the declared tables by logical name, wherever they are stored."""
 
+import copy
 import os
 from collections.abc import Mapping
 from functools import partial
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.session import concurrently
-from plumbline.sinks.files import Folder
+from plumbline.sinks.files import Folder, StoredFile, describe_files, digest_of
+from plumbline.sinks.merged import read_merged
 from plumbline.sources.formats import READ_OPTIONS, TEXT_FORMATS
 from plumbline.sources.remote import RemoteWarehouse
 from plumbline.sources.schemas import (
@@ -24,9 +26,11 @@ from plumbline.sources.schemas import (
     require_columns,
 )
 
+_FREE_TEXT_TABLES = ("benchmark_master", "return_files", "broker_imports", "action_events")
+
 
 class Location(NamedTuple):
-    """`kind` is a file format, 'catalog' or 'jdbc'; `address` is a path or a table name."""
+    """`kind` is a file format, 'merged', 'catalog' or 'jdbc'; `address` is a path or a name."""
 
     kind: str
     address: str
@@ -36,11 +40,16 @@ class Warehouse:
     """The input of every job: logical table names resolved to typed DataFrames.
 
     `tables` maps a logical name to '<kind>:<address>', such as 'csv:s3a://feeds/master' or
-    'catalog:RETURNS_V2'. A name that isn't mapped stands for itself: `<root>/<name>.parquet` if
+    'catalog:RETURNS_V2'; 'merged:<folder>' is a table that one of the loads maintains.
+    A name that isn't mapped stands for itself: `<root>/<name>.parquet` if
     there is a root folder, else the catalog table `<database>.<schema>.<name>`.
 
     The variables `PLUMBLINE_TABLE_<NAME>`, `PLUMBLINE_DATABASE` and `PLUMBLINE_SCHEMA` override
     the arguments. `frames` supplies tables directly, such as those made from configuration.
+
+    `read_options` maps a logical name to options of Spark's reader. A CSV table whose values have
+    line breaks needs `multiLine`, which makes one task read each whole file. So that is on by
+    default only for the tables that hold free text.
     """
 
     def __init__(
@@ -50,6 +59,7 @@ class Warehouse:
         *,
         tables: Mapping[str, str] | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        read_options: Mapping[str, Mapping] | None = None,
         database: str | None = None,
         schema: str | None = None,
         remote: RemoteWarehouse = RemoteWarehouse(),
@@ -59,6 +69,8 @@ class Warehouse:
         self._root = root
         self._tables = tables or {}
         self._frames = frames or {}
+        self._read_options = read_options or {}
+        self._merged: dict[str, str] = {}
         self._remote = remote.with_environment(environ)
         self._environ = environ
         namespace = (
@@ -67,14 +79,23 @@ class Warehouse:
         )
         self._namespace = [part.upper() for part in namespace if part]
 
+    def with_merged(self, **folders: str) -> "Warehouse":
+        """The same warehouse, with these logical names standing for merged tables."""
+        changed = copy.copy(self)
+        changed._merged = self._merged | folders
+        changed._frames = {name: rows for name, rows in self._frames.items() if name not in folders}
+        return changed
+
     def locate(self, name: str) -> Location:
+        if name in self._merged:
+            return Location("merged", self._merged[name])
         setting = self._environ.get(f"PLUMBLINE_TABLE_{name.upper()}", self._tables.get(name, name))
         kind, colon, address = setting.partition(":")
         if not colon and self._root:
             return Location("parquet", f"{self._root}/{setting}.parquet")
         if not colon:
             kind, address = "catalog", setting
-        if kind in READ_OPTIONS:
+        if kind in READ_OPTIONS or kind == "merged":
             return Location(kind, address)
         if kind not in ("catalog", "jdbc"):
             raise ValueError(f"{name} is mapped to an unknown kind of storage: {setting!r}")
@@ -89,9 +110,11 @@ class Warehouse:
             stored = self.spark.table(location.address)
         elif location.kind == "jdbc":
             stored = self._remote.table(self.spark, location.address, _range_column(name))
+        elif location.kind == "merged":
+            stored = read_merged(self.spark, location.address)
         else:
             schema = self._file_schema(name, location)
-            reader = self.spark.read.schema(schema).options(**READ_OPTIONS[location.kind])
+            reader = self.spark.read.schema(schema).options(**self._options(name, location))
             stored = reader.load(location.address, location.kind, enforceSchema=False)
         return conform(stored, name, keep_nan)
 
@@ -103,18 +126,33 @@ class Warehouse:
         names = [spec.name for spec in MARKET_TABLES]
         return dict(zip(names, self.tables(*names, keep_nan=keep_nan)))
 
+    def files(self, name: str) -> list[StoredFile] | None:
+        """A table's files, from their listing alone; None if it isn't just files."""
+        if name in self._frames or self.locate(name).kind not in READ_OPTIONS:
+            return None
+        return describe_files(self.spark, self.table(name).inputFiles())
+
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever a table's `files` do; None if that can't be known."""
+        files = self.files(name)
+        return None if files is None else digest_of(files)
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream: its present files first, then those that arrive."""
         location = self.locate(name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if location.kind == "catalog":
             return conform(reader.table(location.address), name)
-        if location.kind == "jdbc":
-            raise ValueError(f"{name} is a JDBC table, which cannot be read as a stream")
+        if location.kind not in READ_OPTIONS:
+            raise ValueError(f"{name} is a {location.kind} table, which cannot be read as a stream")
         reader = reader.schema(self._file_schema(name, location))
-        reader = reader.options(**READ_OPTIONS[location.kind], enforceSchema=False)
+        reader = reader.options(**self._options(name, location), enforceSchema=False)
         return conform(reader.load(self._stream_path(location.address), location.kind), name)
 
+    def _options(self, name: str, location: Location) -> dict:
+        splitting = {"multiLine": name in _FREE_TEXT_TABLES} if location.kind == "csv" else {}
+        return {**READ_OPTIONS[location.kind], **splitting, **self._read_options.get(name, {})}
+
     def _stream_path(self, path: str) -> str:
         """A stream takes a single file only as a glob, which would hide a folder's partitions."""
         parent, slash, name = path.rpartition("/")
@@ -131,15 +169,15 @@ class Warehouse:
         if location.kind == "json":
             stored = dict.fromkeys(self._json_keys(location.address, list(declared)), STRING)
         else:
-            stored = self._stored_types(location) or declared
+            stored = self._stored_types(name, location) or declared
         require_columns(name, list(declared), list(stored))
         if location.kind in TEXT_FORMATS:
             stored = {column: declared.get(column.lower(), STRING) for column in stored}
         return T.StructType([T.StructField(*column) for column in stored.items()])
 
-    def _stored_types(self, location: Location) -> dict[str, T.DataType]:
+    def _stored_types(self, name: str, location: Location) -> dict[str, T.DataType]:
         """The columns in a footer or header; none while the folder is still empty."""
-        reader = self.spark.read.options(**READ_OPTIONS[location.kind])
+        reader = self.spark.read.options(**self._options(name, location))
         try:
             fields = reader.load(location.address, location.kind).schema
         except AnalysisException as error:

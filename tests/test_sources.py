@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from plumbline.sources.warehouse import Location, Warehouse
 from tests.builders import AS_OF, NAN, day, days_until, write_tables
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import odd_tables
-from tests.plans import executed_plan
+from tests.plans import executed_plan, session_settings
 
 
 def test_names_resolve_from_the_environment_then_settings_then_themselves(spark):
@@ -130,6 +131,31 @@ def test_every_import_gets_a_status_and_every_reject_a_reason(table):
     )
 
 
+def test_a_json_payload_must_be_exactly_one_value(table):
+    # The payloads are made up for the test, and all but the first two are corrupted on purpose.
+    whole = '{"holdings": [{"symbol": "a", "quantity": 1, "price": 2}]}'
+    tails = ["", " \n", ',"x":1', ',"complete":true} junk', ',"x"]', "]", "}", f",{whole}", whole]
+    payloads = [*(whole + tail for tail in tails), f"[{whole}]"]
+    rows = [(number, "json", payload) for number, payload in enumerate(payloads)]
+    imports = table("broker_imports", "import_id payload_format payload", *rows)
+    records = parse_broker_imports(imports)
+    reasons = [reason for _, reason in sorted(rows_of(records, "import_id", "reason"))]
+    assert reasons == [None, None] + ["malformed_json"] * 8
+
+
+def test_a_large_csv_file_is_split_unless_its_table_may_have_line_breaks(spark, tmp_path):
+    name = "benchmark_returns_fx"
+    given = Warehouse(spark, write_tables(tmp_path, **{name: odd_tables()[name]}))
+    export(given.table(name), str(tmp_path), "copy", "csv")
+    opened = partial(Warehouse, spark, tables={name: f"csv:{tmp_path}/copy.csv"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        split, whole = (
+            opened(read_options=options).table(name).select(F.spark_partition_id()).distinct()
+            for options in ({}, {name: {"multiLine": True}})
+        )
+        assert split.count() > whole.count() == 1
+
+
 def test_numbers_print_as_python_prints_them(spark):
     values = [step / divisor for step in range(-2500, 2500) for divisor in (2, 16, 200, 2000)]
     numbers = spark.createDataFrame([(value,) for value in values], "value double")
@@ -159,10 +185,11 @@ def database_url(spark, tmp_path_factory):
     return "jdbc:derby:memory:market"
 
 
-@pytest.mark.parametrize("max_pushed_ids", [1000, 1])
+@pytest.mark.parametrize("max_pushed_ids, max_lists", [(1000, 1), (1, 2), (1, 1)])
 def test_remote_returns_are_fetched_in_parallel_and_filtered_remotely(
-    table, database_url, monkeypatch, max_pushed_ids
+    table, database_url, monkeypatch, max_pushed_ids, max_lists
 ):
+    monkeypatch.setattr(remote, "MAX_PUSHED_LISTS", max_lists)
     monkeypatch.setattr(remote, "MAX_PUSHED_IDS", max_pushed_ids)
     configured = RemoteWarehouse({"URL": "jdbc:unused"}, max_connections=3)
     overridden = configured.with_environment({"PLUMBLINE_JDBC_URL": database_url})
@@ -172,6 +199,9 @@ def test_remote_returns_are_fetched_in_parallel_and_filtered_remotely(
     plan = executed_plan(found)
     assert "numPartitions=3" in plan and "LessThanOrEqual(AS_OF_DATE" in plan
     assert ("In(BENCHMARK_ID" in plan) == (max_pushed_ids > 1)
+    assert ("Or(EqualTo(BENCHMARK_ID" in plan) == (max_lists > 1)
+    fetched = remote.fetch_returns(overridden, universe, AS_OF)
+    assert set(rows_of(fetched, "benchmark_id")) == {("B'",)}
 
 
 def test_a_research_run_needs_only_settings_and_the_remote_feed(spark, database_url, tmp_path):
