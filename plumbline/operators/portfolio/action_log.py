@@ -14,6 +14,7 @@ from plumbline.operators.relational import lookup
 
 OPEN_STATUSES = ("suggested", "deferred", "accepted", "queued")
 RESPONSE_STATUSES = ("accepted", "deferred")
+STATE_FIELDS = ("user_id", "action_type", "status", "payload")
 
 ACTION_SCHEMA = (
     "action_id string, user_id bigint, action_type string, status string, payload string, "
@@ -30,8 +31,7 @@ def _event_order(where: Column | None = None) -> Column:
 def action_states(events: DataFrame) -> DataFrame:
     """One row per action. Each field has the last value that any event gave it."""
     fields = [
-        F.max_by(name, _event_order(F.col(name).isNotNull())).alias(name)
-        for name in ("user_id", "action_type", "status", "payload")
+        F.max_by(name, _event_order(F.col(name).isNotNull())).alias(name) for name in STATE_FIELDS
     ]
     return events.groupBy("action_id").agg(
         *fields,
@@ -43,6 +43,11 @@ def action_states(events: DataFrame) -> DataFrame:
 
 def action_responses(events: DataFrame, within_hours: int = 168) -> DataFrame:
     """By day and type: how many suggestions were accepted or deferred in time, and how fast."""
+    return response_rates(suggestion_outcomes(events, within_hours))
+
+
+def suggestion_outcomes(events: DataFrame, within_hours: int = 168) -> DataFrame:
+    """Per suggested action: its day and type, and the `status` and `hours` of a timely response."""
     first = F.struct(F.col("created_at").alias("suggested_at"), "action_type")
     suggestions = (
         events.where(F.col("status") == "suggested")
@@ -59,16 +64,20 @@ def action_responses(events: DataFrame, within_hours: int = 168) -> DataFrame:
         .groupBy("action_id")
         .agg(F.min_by(F.struct("status", "hours"), _event_order()).alias("response"))
     )
-    status = F.col("response.status")
-    return (
-        suggestions.join(responses, "action_id", "left")
-        .fillna({"action_type": "unknown"})
-        .groupBy(utc_date("suggested_at").alias("suggested_on"), "action_type")
-        .agg(
-            F.count("*").alias("n_suggested"),
-            *(F.count_if(status == each).alias(f"n_{each}") for each in RESPONSE_STATUSES),
-            F.avg("response.hours").alias("mean_response_hours"),
-        )
+    return suggestions.join(responses, "action_id", "left").select(
+        "action_id",
+        utc_date("suggested_at").alias("suggested_on"),
+        F.coalesce("action_type", F.lit("unknown")).alias("action_type"),
+        "response.*",
+    )
+
+
+def response_rates(outcomes: DataFrame) -> DataFrame:
+    """`action_responses` from `suggestion_outcomes`."""
+    return outcomes.groupBy("suggested_on", "action_type").agg(
+        F.count("*").alias("n_suggested"),
+        *(F.count_if(F.col("status") == each).alias(f"n_{each}") for each in RESPONSE_STATUSES),
+        F.avg("hours").alias("mean_response_hours"),
     )
 
 

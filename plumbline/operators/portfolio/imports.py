@@ -1,6 +1,6 @@
 """What a broker import means for its portfolio: changed positions, and a quick review."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import or_zero
@@ -22,6 +22,18 @@ def current_imports(positions: DataFrame) -> DataFrame:
     return latest_per_key(imports, ["portfolio_id"], IMPORT_ORDER)
 
 
+def imported_holding_id() -> Column:
+    """An id for an imported position that every run gives it again. Brokers' own aren't negative.
+
+    The import and the record are packed into it. Only numbers too large for that are hashed.
+    """
+    import_id, record_no = F.col("import_id"), F.col("record_no")
+    fits = import_id.between(0, (1 << 38) - 1) & (record_no < 1 << 24)
+    packed = F.shiftleft(import_id, 24) + record_no - (1 << 62)
+    hashed = F.shiftrightunsigned(F.xxhash64(import_id, record_no), 2) + F.lit(-(1 << 63))
+    return F.when(fits, packed).otherwise(hashed)
+
+
 def position_changes(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Old and new quantity per portfolio and cleaned symbol, and the kind of change.
 

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from plumbline.functions.dates import utc_date
 from plumbline.operators.portfolio.action_log import (
     ACTION_SCHEMA,
+    STATE_FIELDS,
     action_states,
     match_suggestions,
     suggested_actions,
 )
-from plumbline.operators.portfolio.imports import IMPORT_ORDER, current_imports, position_changes
-from plumbline.operators.relational import lookup
+from plumbline.operators.portfolio.imports import (
+    IMPORT_ORDER,
+    current_imports,
+    imported_holding_id,
+    position_changes,
+)
+from plumbline.operators.relational import lookup, salted_lookup
 from plumbline.session import checkpointed, concurrently, written
 from plumbline.sinks.dated import publish_tables
-from plumbline.sinks.merged import DEFAULT_BUCKETS, MergedTable, by_hash, by_month
+from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, MergedTable, by_hash, by_month
 from plumbline.sources.broker_imports import (
     accepted_positions,
     import_statuses,
@@ -26,7 +32,7 @@ from plumbline.sources.broker_imports import (
 )
 from plumbline.sources.warehouse import Warehouse
 
-# A position has a `holding_id` if it came from the holdings table, else its import and record.
+# A position that didn't come from the holdings table also has its import and record.
 _POSITIONS_SCHEMA = (
     "portfolio_id bigint, symbol string, quantity double, price double, asset_class string, "
     "theme string, beta double, duration double, unit_cost double, holding_id bigint, "
@@ -56,7 +62,7 @@ def positions_table(
     spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS
 ) -> MergedTable:
     key, partition = ["portfolio_id"], by_hash("portfolio_id", buckets)
-    return MergedTable(spark, f"{output_dir}/positions", _POSITIONS_SCHEMA, key, partition)
+    return AppendedTable(spark, f"{output_dir}/positions", _POSITIONS_SCHEMA, key, partition)
 
 
 def merge_broker_holdings(
@@ -64,12 +70,13 @@ def merge_broker_holdings(
 ) -> DataFrame:
     """Replace each portfolio in `positions` with its newest usable import.
 
-    The first run fills the table from the holdings. All portfolios switch in one commit, and an
-    import never replaces a newer one, so running again changes nothing. Returns what changed.
+    The first run fills the table from the holdings; after that only replaced portfolios are
+    written. They all switch in one commit, and an import never replaces a newer one, so running
+    again changes nothing. Returns what changed.
     """
     spark = warehouse.spark
     positions = positions_table(spark, output_dir, buckets)
-    changes = MergedTable(
+    changes = AppendedTable(
         spark,
         f"{output_dir}/position_changes",
         _CHANGES_SCHEMA,
@@ -80,14 +87,14 @@ def merge_broker_holdings(
     seed = partial(positions.seed, partial(warehouse.table, "holdings"))
     imported, _ = concurrently(spark, [partial(written, parsed), seed])
 
-    stored = positions.read(positions.partitions_of(imported))
+    stored = positions.read_matching(imported)
     newer = written(_newer_imports(imported, stored))
     incoming = imported.join(newer, "import_id", "left_semi")
 
     # The report goes first. If the job stops in between, a rerun finds the same changes again.
-    outgoing = stored.drop(*IMPORT_ORDER).join(newer, "portfolio_id")
+    outgoing = salted_lookup(stored.drop(*IMPORT_ORDER), newer, "portfolio_id", ["holding_id"])
     changes.upsert(position_changes(outgoing, incoming))
-    positions.upsert(incoming)
+    positions.upsert(incoming.withColumn("holding_id", imported_holding_id()))
 
     in_effect = current_imports(imported)
     return lookup(changes.read(), in_effect, "import_id", "left_semi").select(
@@ -117,11 +124,12 @@ def action_queue_table(spark: SparkSession, output_dir: str) -> MergedTable:
 def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
     """Add the day's rebalancing trades to `action_queue`, unless their user has them open.
 
-    The first run fills the queue from the change log. Returns every trade with its outcome.
-    Existing actions never change, and a rerun for the same date inserts nothing twice.
+    The queue first catches up with the change log, so an action that has been executed no longer
+    holds its trade back. Returns every trade with its outcome. Only events change an existing
+    action, and a rerun for the same date inserts nothing twice.
     """
     queue = action_queue_table(warehouse.spark, output_dir)
-    queue.seed(lambda: action_states(warehouse.table("action_events")))
+    _catch_up(queue, action_states(warehouse.table("action_events")))
     own_run = F.col("suggested_for").eqNullSafe(F.lit(as_of))
     stored = queue.read()
 
@@ -130,3 +138,21 @@ def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> Da
     new = suggested_actions(matches, as_of).join(stored.where(own_run), "action_id", "left_anti")
     queue.upsert(new.withColumn("suggested_for", F.lit(as_of)))
     return matches
+
+
+def _catch_up(queue: MergedTable, logged: DataFrame) -> None:
+    """Store the actions that have new events. What no event says stays as it was suggested."""
+    if not queue.last_commit()["partitions"]:
+        queue.replace(logged)
+        return
+    before = queue.read().select("action_id", F.struct("*").alias("before"))
+    changed = checkpointed(
+        logged.join(before, "action_id", "left").where(
+            ~F.col("n_events").eqNullSafe(F.col("before.n_events"))
+        )
+    )
+    fields = {name: F.coalesce(name, f"before.{name}") for name in STATE_FIELDS}
+    fields["created_at"] = F.least("created_at", "before.created_at")
+    fields["suggested_for"] = F.col("before.suggested_for")
+    months_before = queue.partitions_of(changed.where("before IS NOT NULL").select("before.*"))
+    queue.upsert(changed.withColumns(fields), moved_from=months_before)

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.dates import utc_date
 from plumbline.operators.prices import PRICE_KEY, price_defect
-from plumbline.operators.returns import DAY_KEY, latest_values, usd_returns_from_local
+from plumbline.operators.relational import latest_per_key
+from plumbline.operators.returns import DAY_KEY, usd_returns_from_local
 from plumbline.session import checkpointed, concurrently
 from plumbline.sinks.dated import publish_tables
 from plumbline.sinks.exports import export
 from plumbline.sinks.merged import MergedTable, by_month
+from plumbline.sources.deliveries import Delivery
 from plumbline.sources.return_files import OK, parse_return_files, rejected_lines
 from plumbline.sources.warehouse import Warehouse
 
 _HISTORY_SCHEMA = (
-    "benchmark_id string, trade_date date, total_return_local double, was_stored boolean, "
+    "benchmark_id string, trade_date date, total_return_local double, fx_rate_to_usd double, "
+    "vendor_batch_id string, was_stored boolean, "
     "received_at timestamp, file_id bigint, line_no bigint"
 )
 _REJECTED_LINES_SCHEMA = (
@@ -29,6 +32,11 @@ _PRICE_COLUMNS = (
     "ticker string, trade_date date, close_price double, adjusted_close double, volume double, "
     "fx_rate_to_usd double, vendor_batch_id string"
 )
+# The batch comes first, so that versions sort by it.
+_VERSION_FIELDS = (
+    "vendor_batch_id string, close_price double, adjusted_close double, volume double, "
+    "fx_rate_to_usd double"
+)
 
 
 def standardize_return_files(
@@ -62,8 +70,8 @@ def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
 
     def stored_history() -> DataFrame:
         feed = warehouse.table("benchmark_returns")
-        latest = latest_values(feed, "total_return_local", "vendor_batch_id")
-        return latest.selectExpr(*DAY_KEY, "return AS total_return_local", "true AS was_stored")
+        latest = latest_per_key(feed, DAY_KEY, ["vendor_batch_id"])
+        return latest.withColumn("was_stored", F.lit(True))
 
     def parse_and_quarantine() -> DataFrame:
         parsed = checkpointed(parse_return_files(warehouse.table("return_files")))
@@ -85,25 +93,28 @@ def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
 def _latest_lines(rows: DataFrame) -> DataFrame:
     origin = ["received_at", "file_id", "line_no"]
     latest = F.max_by(F.struct("total_return_local", *origin), F.struct(*origin)).alias("latest")
-    resolved = rows.groupBy(*DAY_KEY).agg(latest, F.bool_or("was_stored").alias("was_stored"))
-    return resolved.select("*", "latest.*")
+    # Only the feed gives these, and a corrected return keeps them.
+    kept = (F.max(name).alias(name) for name in ("fx_rate_to_usd", "vendor_batch_id", "was_stored"))
+    return rows.groupBy(*DAY_KEY).agg(latest, *kept).select("*", "latest.*")
 
 
 def merge_price_revisions(
     warehouse: Warehouse, output_dir: str, cutoffs: Sequence[str] = ()
 ) -> DataFrame:
-    """Load the price batches that are new since the last load into `prices`.
+    """Load the price files that are new or changed since the last load into `prices`.
 
-    Batch ids sort in delivery order, so the table only has to record the greatest one loaded;
-    it does so in the same commit as the rows. `cutoffs` divides the load into increments: the
-    batches below each cutoff in turn, then the rest. Rows without a batch id count as oldest.
+    Each key remembers its distinct valid rows. So batches may come late, in pieces, without an id
+    or twice, and the table still equals one full load. A source that isn't files is read whole.
     Invalid rows go to `rejected_prices` and never replace a valid one.
+
+    `cutoffs` divides the load into increments: the batches below each cutoff in turn, then the
+    rest. An increment is recorded in the same commit as its rows, and isn't redone after a stop.
     """
     spark, batch = warehouse.spark, F.col("vendor_batch_id")
     prices = MergedTable(
         spark,
         f"{output_dir}/prices",
-        f"{_PRICE_COLUMNS}, n_versions bigint",
+        f"{_PRICE_COLUMNS}, superseded array<struct<{_VERSION_FIELDS}>>",
         PRICE_KEY,
         by_month("trade_date"),
     )
@@ -114,28 +125,37 @@ def merge_price_revisions(
         PRICE_KEY,
         F.year("trade_date"),
     )
-    pending = warehouse.table("prices_snapshots").withColumn("reason", price_defect())
-    if progress := prices.progress:
-        loaded = progress["last_batch"]
-        pending = pending.where(batch.isNotNull() if loaded is None else batch > loaded)
+    delivery = Delivery(warehouse, "prices_snapshots", f"{output_dir}/loaded_price_files")
+    pending = delivery.rows.withColumn("reason", price_defect())
 
-    number = sum((F.when(batch >= cutoff, 1).otherwise(0) for cutoff in cutoffs), F.lit(0.0))
-    last_batches = pending.groupBy(number).agg(F.max(batch))
+    number = sum((F.when(batch >= cutoff, 1).otherwise(0) for cutoff in cutoffs), F.lit(0))
     set_aside = partial(quarantine.add_distinct, pending.where("reason IS NOT NULL"))
-    increments, _ = concurrently(spark, [last_batches.collect, set_aside])
+    increments, _ = concurrently(spark, [pending.select(number).distinct().collect, set_aside])
 
-    valid = pending.where("reason IS NULL").withColumn("n_versions", F.lit(1))
-    for each, last_batch in sorted(increments):
-        increment = valid.where(number == each)
-        prices.upsert(increment, _latest_prices, progress={"last_batch": last_batch})
-    return prices.read()
+    load, earlier = [delivery.identity, *cutoffs], prices.progress
+    done_through = earlier["increment"] if earlier.get("load") == load else -1
+    for (each,) in sorted(increments):
+        if each > done_through:
+            increment = pending.where(F.isnull("reason") & (number == each))
+            prices.upsert(increment, _latest_prices, progress={"load": load, "increment": each})
+    prices.seed(prices.read)
+    delivery.mark_loaded()
+    n_versions = (F.size("superseded") + 1).cast("bigint")
+    return prices.read().withColumn("n_versions", n_versions).drop("superseded")
 
 
 def _latest_prices(rows: DataFrame) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in [*PRICE_KEY, "n_versions"]))
-    latest = F.max_by(values, F.struct("vendor_batch_id")).alias("latest")
-    n_versions = F.sum("n_versions").alias("n_versions")
-    return rows.distinct().groupBy(*PRICE_KEY).agg(latest, n_versions).select("*", "latest.*")
+    """One row per key from the greatest batch, with the key's other distinct rows beside it."""
+    own = F.struct(*(field.split()[0] for field in _VERSION_FIELDS.split(",")))
+    version = F.explode(F.concat(F.array(own), F.coalesce("superseded", F.array())))
+    newest_first = F.sort_array(F.collect_set("version"), asc=False).alias("versions")
+    return (
+        rows.select(*PRICE_KEY, version.alias("version"))
+        .groupBy(*PRICE_KEY)
+        .agg(newest_first)
+        .withColumn("latest", F.col("versions")[0])
+        .select(*PRICE_KEY, "latest.*", F.expr("slice(versions, 2, size(versions)) AS superseded"))
+    )
 
 
 def build_usd_returns(warehouse: Warehouse, output_dir: str) -> DataFrame:
