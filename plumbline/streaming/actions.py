@@ -1,13 +1,20 @@
 """Live tables fed by the action change log."""
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import utc_date
-from plumbline.operators.portfolio.action_log import ACTION_SCHEMA, action_responses, action_states
-from plumbline.operators.relational import lookup
-from plumbline.session import checkpointed
-from plumbline.sinks.merged import by_month, in_months
+from plumbline.operators.portfolio.action_log import (
+    ACTION_SCHEMA,
+    action_states,
+    response_rates,
+    suggestion_outcomes,
+)
+from plumbline.session import checkpointed, concurrently
+from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, by_month
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
@@ -17,31 +24,26 @@ _EVENT_SCHEMA = (
 )
 
 
-def _by_creation() -> Column:
-    return by_month(utc_date("created_at"))
-
-
 class ActionEventsStream(TableStream):
     """Keeps each event once, so that an action can be judged again when a late event arrives.
 
-    Tables are partitioned by month, not by the random action id: a batch then rewrites only the
-    few months in which its actions were active.
+    Events are stored by action. A batch looks up, and writes, only the actions that it mentions.
     """
 
     source = "action_events"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
-        self._events = self._table("events", _EVENT_SCHEMA, ["event_id"], _by_creation())
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
+        self._events = self._table_by_id("events", _EVENT_SCHEMA, "action_id")
 
-    def _record(self, batch: DataFrame) -> DataFrame:
-        """Store the batch, and return all events so far of the actions that it mentions."""
-        self._events.add_distinct(batch)
-        return self._events_of(batch)
+    @abstractmethod
+    def judge(self, events: DataFrame) -> None:
+        """Update the job's tables from all events so far of some actions."""
 
-    def _events_of(self, actions: DataFrame) -> DataFrame:
-        ids = actions.select("action_id").distinct()
-        return lookup(self._events.read(), ids, "action_id", "left_semi")
+    def apply(self, batch: DataFrame) -> None:
+        events = checkpointed(self._events.read_matching(batch).unionByName(batch).distinct())
+        steps = [partial(self._events.upsert, events), partial(self.judge, events)]
+        concurrently(self._warehouse.spark, steps)
 
 
 class ActionQueueStream(ActionEventsStream):
@@ -49,14 +51,12 @@ class ActionQueueStream(ActionEventsStream):
 
     name = "action_states"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
-        self._actions = self._table("actions", ACTION_SCHEMA, ["action_id"], _by_creation())
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
+        self._actions = self._table_by_id("actions", ACTION_SCHEMA, "action_id")
 
-    def apply(self, batch: DataFrame) -> None:
-        events = checkpointed(self._record(batch))
-        # A late first event moves an action to an earlier month. Both are months of its events.
-        self._actions.upsert(action_states(events), moved_from=self._actions.partitions_of(events))
+    def judge(self, events: DataFrame) -> None:
+        self._actions.upsert(action_states(events))
 
     def result(self) -> DataFrame:
         return self._actions.read()
@@ -67,20 +67,33 @@ class ActionResponsesStream(ActionEventsStream):
 
     name = "action_responses"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
+        self._outcomes = AppendedTable(
+            warehouse.spark,
+            f"{self._root}/outcomes",
+            "suggested_on date, action_id string, action_type string, status string, hours double",
+            ["suggested_on", "action_id"],
+            by_month("suggested_on"),
+        )
         schema = (
             "suggested_on date, action_type string, n_suggested bigint, n_accepted bigint, "
             "n_deferred bigint, mean_response_hours double"
         )
         self._responses = self._table("responses", schema)
 
-    def apply(self, batch: DataFrame) -> None:
-        is_suggestion = F.col("status") == "suggested"
-        touched = self._events.partitions_of(self._record(batch).where(is_suggestion))
-        events = self._events_of(self._events.read(touched).where(is_suggestion))
-        responses = action_responses(checkpointed(events))
-        self._responses.replace_where(in_months("suggested_on", touched), responses)
+    def judge(self, events: DataFrame) -> None:
+        # A late, earlier suggestion moves an action to another day. It then leaves a row without
+        # a type on each of its other days.
+        day = utc_date("created_at").alias("suggested_on")
+        suggested = events.where(F.col("status") == "suggested").select(day, "action_id").distinct()
+        outcomes = suggested.join(suggestion_outcomes(events), suggested.columns, "left")
+        months = self._outcomes.upsert(outcomes)
+
+        days = [each for (each,) in suggested.select("suggested_on").distinct().collect()]
+        is_touched = F.col("suggested_on").isin(days)
+        counted = self._outcomes.read(months).where(is_touched & F.isnotnull("action_type"))
+        self._responses.replace_where(is_touched, response_rates(counted))
 
     def result(self) -> DataFrame:
         return self._responses.read()

@@ -13,9 +13,9 @@ from plumbline.operators.portfolio.imports import IMPORT_ORDER, import_reviews
 from plumbline.operators.portfolio.marking import last_two_closes, marked_holdings, portfolio_tiles
 from plumbline.operators.portfolio.policies import portfolio_book
 from plumbline.operators.prices import PRICE_KEY
-from plumbline.operators.relational import latest_per_key, union_all
-from plumbline.session import checkpointed, concurrently
-from plumbline.sinks.merged import DEFAULT_BUCKETS, by_hash, by_month
+from plumbline.operators.relational import latest_per_key, union_all, with_keys_of
+from plumbline.session import checkpointed, concurrently, written
+from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, by_month
 from plumbline.sources.broker_imports import (
     accepted_positions,
     parse_broker_imports,
@@ -30,38 +30,57 @@ _CLOSE_COLUMNS = "ticker string, trade_date date, usd_close double"
 class MarkedPortfoliosStream(TableStream):
     """Keeps each ticker's last two closes current, and a table of the holdings marked to them.
 
-    Nearly every portfolio holds something that a price batch moves, so that table is replaced
-    whole. Holdings are read anew for each batch.
+    A batch re-marks only the portfolios that hold a ticker whose last two closes it changed, so a
+    revision of older prices doesn't read the holdings at all. The whole book is marked anew when
+    the market's latest day moves, or when one of the `inputs` may have changed.
     """
 
     source = "prices_snapshots"
+    inputs = ("holdings",)
     schema: str
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
         history_schema = f"{_CLOSE_COLUMNS}, vendor_batch_id string"
         self._history = self._table("closes", history_schema, PRICE_KEY, by_month("trade_date"))
         self._recent = self._table("recent_closes", f"{_CLOSE_COLUMNS}, rank bigint")
-        self._current = self._table("current", self.schema)
+        self._current = self._table_by_id("current", self.schema, "portfolio_id")
 
     @abstractmethod
     def summarize(self, marked: DataFrame) -> DataFrame:
-        """The rows of the job's table, from `marked_holdings`."""
+        """One row of the job's table per portfolio, from `marked_holdings`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usd_close = in_usd("close_price").alias("usd_close")
         return stream.select(*PRICE_KEY, usd_close, "vendor_batch_id")
 
     def apply(self, batch: DataFrame) -> None:
+        versions = [self._warehouse.version(name) for name in self.inputs]
         latest = partial(latest_per_key, keys=PRICE_KEY, version=["vendor_batch_id"])
         touched = self._history.upsert(batch, latest)
-        self._recent.replace(last_two_closes(self._candidate_closes(touched)))
-        marked = marked_holdings(self._warehouse.table("holdings"), self._recent.read())
-        self._current.replace(self.summarize(marked))
+        recent = written(last_two_closes(self._candidate_closes(touched)))
+        holdings = self._warehouse.table("holdings")
+        market_day = str(recent.agg(F.max("trade_date")).first()[0])
+        basis = [market_day, *versions]
+        if None in basis or basis != self._current.progress.get("basis"):
+            everyone = self.summarize(marked_holdings(holdings, recent))
+            self._current.replace(everyone, {"basis": basis})
+        else:
+            affected = self._affected(holdings, recent)
+            self._current.upsert(self.summarize(marked_holdings(affected, recent)))
+        # This comes last, so that a batch that is replayed finds the same changes again.
+        self._recent.replace(recent)
 
     def result(self) -> DataFrame:
         return self._current.read()
 
+    def _affected(self, holdings: DataFrame, recent: DataFrame) -> DataFrame:
+        """All holdings of the portfolios that hold a ticker whose last two closes have changed."""
+        both = recent.unionByName(self._recent.read())
+        differing = both.groupBy(*both.columns).count().where(F.col("count") == 1)
+        moved = with_keys_of(holdings, differing.withColumnRenamed("ticker", "symbol"), "symbol")
+        return with_keys_of(holdings, moved, "portfolio_id")
+
     def _candidate_closes(self, touched: set[str]) -> DataFrame:
         """Usable closes that are sure to include each ticker's last two.
 
@@ -92,14 +111,18 @@ class RebalanceNudgesStream(MarkedPortfoliosStream):
     """The asset classes that prices have pushed off target. A nudge lapses when they return."""
 
     name = "rebalance_nudges"
+    inputs = ("holdings", "portfolios")
     schema = (
-        "portfolio_id bigint, asset_class string, current_weight double, target_weight double, "
-        "drift double"
+        "portfolio_id bigint, nudges array<struct<asset_class string, current_weight double, "
+        "target_weight double, drift double>>"
     )
 
     def summarize(self, marked: DataFrame) -> DataFrame:
         book = portfolio_book(marked, self._warehouse.table("portfolios"))
-        return book.select("portfolio_id", F.inline(drifted_targets()))
+        return book.select("portfolio_id", drifted_targets().alias("nudges"))
+
+    def result(self) -> DataFrame:
+        return super().result().select("portfolio_id", F.inline("nudges"))
 
 
 class BrokerImportReviewsStream(TableStream):
@@ -109,17 +132,14 @@ class BrokerImportReviewsStream(TableStream):
     source = "broker_imports"
 
     def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, output_dir)
+        super().__init__(warehouse, output_dir, buckets)
         origin = "portfolio_id bigint, import_id bigint, received_at timestamp"
         figures = "total_value double, herfindahl_index double, worst_pnl double"
-        self._reviews = self._table(
-            "reviews",
-            f"{origin}, n_positions bigint, {figures}",
-            ["portfolio_id"],
-            by_hash("portfolio_id", buckets),
-        )
-        self.quarantine = self._table(
-            "quarantine",
+        schema = f"{origin}, n_positions bigint, {figures}"
+        self._reviews = self._table_by_id("reviews", schema, "portfolio_id")
+        self.quarantine = AppendedTable(
+            warehouse.spark,
+            f"{self._root}/quarantine",
             f"{origin}, record_no bigint, raw_text string, reason string",
             ["import_id"],
             by_month(utc_date("received_at")),

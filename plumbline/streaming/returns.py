@@ -13,7 +13,7 @@ from plumbline.operators.relational import latest_per_key
 from plumbline.operators.research.coverage import daily_coverage
 from plumbline.operators.returns import DAY_KEY
 from plumbline.session import checkpointed
-from plumbline.sinks.merged import by_month, in_months
+from plumbline.sinks.merged import DEFAULT_BUCKETS, by_month, in_months
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
@@ -32,8 +32,8 @@ class UsdReturnsStream(TableStream):
     name = "usd_returns"
     source = "benchmark_returns_fx"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
         self._days = self._table("days", _USD_RETURNS_SCHEMA, DAY_KEY, by_month("trade_date"))
 
     def apply(self, batch: DataFrame) -> None:
@@ -52,8 +52,8 @@ class MonthlyReturnsStream(TableStream):
     name = "monthly_returns"
     source = "benchmark_returns_fx"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
         schema = "benchmark_id string, month date, n_days bigint, monthly_return double"
         self._days = self._table("days", _USD_RETURNS_SCHEMA, DAY_KEY, by_month("trade_date"))
         self._months = self._table("months", schema, partition=F.year("month"))
@@ -74,8 +74,8 @@ class ExtremeReturnAlertsStream(TableStream):
     name = "extreme_return_alerts"
     source = "benchmark_returns_fx"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
         loads = f"{_DAY_COLUMNS}, newest {_LOAD_TYPE}, alert {_LOAD_TYPE}"
         # Ordinary days are remembered too: a correction may arrive before the value it corrects.
         self._days = self._table("days", loads, DAY_KEY, by_month("trade_date"))
@@ -111,8 +111,8 @@ class UniverseCoverageStream(TableStream):
     name = "universe_coverage"
     source = "benchmark_returns"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
         schema = (
             "trade_date date, asset_class string, expected bigint, actual bigint, "
             "coverage double, alert boolean"
@@ -144,8 +144,8 @@ class FeedFreshnessStream(TableStream):
     source = "benchmark_returns_fx"
     output_mode = "complete"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str):
-        super().__init__(warehouse, output_dir)
+    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(warehouse, output_dir, buckets)
         schema = (
             "benchmark_id string, latest_date date, rows_loaded bigint, last_load timestamp, "
             "max_delay_days bigint, lag_days bigint, stale boolean"

@@ -1,8 +1,11 @@
 """Looking at query plans, and making jobs fail on cue."""
 
 import io
-from collections.abc import Iterator
+import json
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -44,3 +47,27 @@ def stopped_before_writing(path_part: str) -> Iterator[None]:
     with mock.patch.object(Folder, "write_text", failing):
         with pytest.raises(Exception, match="stopped on cue"):
             yield
+
+
+def rows_scanned(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> int:
+    """The rows that some work reads from storage, by an event log that is kept just for it."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings, name = context.getConf(), uuid.uuid4().hex
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    log_dir.mkdir(parents=True, exist_ok=True)
+    logger = java.org.apache.spark.scheduler.EventLoggingListener(
+        name, java.scala.Option.empty(), java.java.net.URI(log_dir.as_uri()), settings
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (log_dir / name).read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
