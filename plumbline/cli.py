@@ -10,21 +10,39 @@ from pathlib import Path
 import yaml
 from pyspark.sql import SparkSession
 
-from plumbline.plans import benchmark_analytics, household_loads, market_loads, portfolio_review
+from plumbline.plans import (
+    benchmark_analytics,
+    end_to_end,
+    household_loads,
+    market_loads,
+    portfolio_review,
+)
 from plumbline.plans.research import CADENCES, backfill_research, run_research
+from plumbline.plans.risk_metrics import run_risk_metrics
 from plumbline.session import session_builder, written
 from plumbline.settings import ResearchSettings
+from plumbline.sinks.files import resolve
+from plumbline.sinks.merged import DEFAULT_BUCKETS
 from plumbline.sources.documents import household_tables, universe_table
 from plumbline.sources.remote import RemoteWarehouse, fetch_returns
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming import actions, portfolios, returns
 
 # Jobs that take `(warehouse, as_of, output_dir)`.
+DASHBOARDS = {
+    "benchmark-overview": benchmark_analytics.publish_overview,
+    "benchmark-composition": benchmark_analytics.publish_composition,
+    "benchmark-valuation": benchmark_analytics.publish_valuation,
+    "benchmark-attribution": benchmark_analytics.publish_attribution,
+    "health-board": benchmark_analytics.publish_health_board,
+}
 DATED_JOBS = {
+    **DASHBOARDS,
     "portfolio-review": portfolio_review.run_portfolio_review,
     "benchmark-analytics": benchmark_analytics.run_benchmark_analytics,
-    "benchmark-overview": benchmark_analytics.publish_overview,
-    "health-board": benchmark_analytics.publish_health_board,
+    "risk-metrics": run_risk_metrics,
+    "merged-research": end_to_end.research_merged_returns,
+    "merged-review": end_to_end.review_merged_book,
     "standardize-return-files": market_loads.standardize_return_files,
     "load-broker-holdings": household_loads.load_broker_holdings,
     "merge-action-queue": household_loads.merge_action_queue,
@@ -89,6 +107,13 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add_job("stream", "Keep a table current as rows arrive.")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute' (default: catch up, then stop)")
+    for name in ("merge-broker-holdings", "merged-review", "stream"):
+        jobs.choices[name].add_argument(
+            "--buckets",
+            type=int,
+            default=DEFAULT_BUCKETS,
+            help="hash buckets of tables that are keyed by an id; the same on every run",
+        )
     return parser
 
 
@@ -119,6 +144,10 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = read_yaml(options.settings) if options.settings else {}
     research = ResearchSettings.from_mapping(settings.get("research", {}))
     warehouse, output_dir = open_warehouse(spark, options, settings), options.output
+    if options.job in DASHBOARDS and (location := settings.get("dashboards", {}).get(options.job)):
+        output_dir = resolve(output_dir, location)
+    own_settings = {"risk-metrics": [research.risk], "merged-research": [research]}
+    more = [options.buckets] if "buckets" in options else own_settings.get(options.job, [])
 
     if options.job in CADENCES:
         run_research(warehouse, options.job, options.as_of, output_dir, research)
@@ -126,14 +155,15 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         period = (options.start, options.end)
         backfill_research(warehouse, options.cadences, *period, output_dir, research)
     elif options.job == "stream":
-        STREAMS[options.name](warehouse, output_dir).start(options.interval).awaitTermination()
+        stream = STREAMS[options.name](warehouse, output_dir, options.buckets)
+        stream.start(options.interval).awaitTermination()
     elif options.job == "portfolio-review" and options.household:
         review = portfolio_review.run_portfolio_review(warehouse, options.as_of, output_dir)
-        portfolio_review.write_statement_files(review["statements"], output_dir)
+        portfolio_review.write_statement_files(review["statements"], options.as_of, output_dir)
     elif options.job in DATED_JOBS:
-        DATED_JOBS[options.job](warehouse, options.as_of, output_dir)
+        DATED_JOBS[options.job](warehouse, options.as_of, output_dir, *more)
     else:
-        TABLE_JOBS[options.job](warehouse, output_dir)
+        TABLE_JOBS[options.job](warehouse, output_dir, *more)
 
 
 def main() -> None:

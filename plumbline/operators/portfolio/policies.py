@@ -8,13 +8,15 @@ from plumbline.operators.portfolio.valuation import largest_positions, portfolio
 from plumbline.operators.relational import never_broadcast
 
 
-def portfolio_book(holdings: DataFrame, portfolios: DataFrame, top: int | None = None) -> DataFrame:
+def portfolio_book(
+    holdings: DataFrame, portfolios: DataFrame, top: int | None = None, negligible: float = 0.0
+) -> DataFrame:
     """One row per held portfolio: its `portfolio_totals` beside its document, if it has one.
 
     Stress tests, projections and actions are all expressions on this row, so any number of them
     costs no further shuffle. With `top`, the row also lists that many `top_positions`.
     """
-    book = portfolio_totals(holdings)
+    book = portfolio_totals(holdings, negligible)
     if top is not None:
         position = F.struct("rank", "symbol", "asset_class", "value")
         largest = (

@@ -11,20 +11,23 @@ from plumbline.operators.portfolio.actions import planned_actions
 from plumbline.operators.portfolio.planning import projection, with_growth_terms
 from plumbline.operators.portfolio.policies import joined_lists, portfolio_book
 from plumbline.operators.portfolio.scenarios import stress_results
-from plumbline.operators.portfolio.valuation import TOP_POSITIONS, positions
+from plumbline.operators.portfolio.valuation import TOP_POSITIONS
 
 
 def snapshot_id(as_of: date) -> Column:
     return stable_uuid(F.lit("snapshot"), "portfolio_id", F.lit(as_of)).alias("snapshot_id")
 
 
-def portfolio_snapshots(holdings: DataFrame, portfolios: DataFrame, as_of: date) -> DataFrame:
+def portfolio_snapshots(
+    holdings: DataFrame, portfolios: DataFrame, as_of: date, negligible: float = 0.0
+) -> DataFrame:
     """One record per held portfolio with everything its statement shows. `as_of` is a label."""
     weights = F.transform(
         F.filter("classes", lambda held: held["asset_class"].isNotNull()),
         lambda held: held.withField("weight", F.try_divide(held["value"], "classified_value")),
     )
-    return with_growth_terms(portfolio_book(holdings, portfolios, top=TOP_POSITIONS)).select(
+    book = portfolio_book(holdings, portfolios, TOP_POSITIONS, negligible)
+    return with_growth_terms(book).select(
         F.lit(as_of).alias("as_of"),
         snapshot_id(as_of),
         "portfolio_id",
@@ -41,17 +44,14 @@ def portfolio_snapshots(holdings: DataFrame, portfolios: DataFrame, as_of: date)
     )
 
 
-def snapshot_holdings(holdings: DataFrame, as_of: date) -> DataFrame:
-    """The valued positions, linked to their snapshot. The link is computed, so it needs no join."""
-    return positions(holdings).select(
-        "holding_id",
-        snapshot_id(as_of),
-        "portfolio_id",
-        "symbol",
-        "asset_class",
-        "quantity",
-        "price",
-        "value",
+def snapshot_holdings(valued: DataFrame, as_of: date) -> DataFrame:
+    """Valued positions, with their weights if they have any, linked to their snapshot.
+
+    The link is computed, so it needs no join.
+    """
+    figures = [name for name in ("quantity", "price", "value", "weight") if name in valued.columns]
+    return valued.select(
+        "holding_id", snapshot_id(as_of), "portfolio_id", "symbol", "asset_class", *figures
     )
 
 

@@ -22,20 +22,27 @@ def positions(holdings: DataFrame) -> DataFrame:
     return holdings.withColumn("value", F.col("quantity") * F.col("price"))
 
 
-def value_holdings(holdings: DataFrame) -> DataFrame:
+def _settled(amount: Column, negligible: float) -> Column:
+    """A total, or exactly 0 if it is no further from that than rounding may leave it."""
+    return F.when(F.abs(amount) > negligible, amount).otherwise(0.0)
+
+
+def value_holdings(holdings: DataFrame, negligible: float = 0.0) -> DataFrame:
     """Every position with its `value`, its portfolio's `total_value`, and its `weight` in that.
 
     The total is joined back per slice of neighbouring holding ids. Ids are unique, so a huge
-    portfolio has many slices, while a small one usually has a single one.
+    portfolio has many slices, while a small one usually has a single one. A total within
+    `negligible` of 0 counts as 0.
     """
     key = ["portfolio_id", "slice"]
     sliced = positions(holdings).withColumn(
         "slice", F.floor(F.col("holding_id") / _IDS_PER_SLICE) % _MAX_SLICES
     )
+    whole = _settled(F.sum("value").over(Window.partitionBy("portfolio_id")), negligible)
     totals = (
         sliced.groupBy(*key)
         .agg(total("value").alias("value"))
-        .select(*key, F.sum("value").over(Window.partitionBy("portfolio_id")).alias("total_value"))
+        .select(*key, whole.alias("total_value"))
     )
     return sliced.join(totals, key, "left").select(
         *holdings.columns,
@@ -90,7 +97,7 @@ def top_positions(holdings: DataFrame, k: int = TOP_POSITIONS) -> DataFrame:
     )
 
 
-def portfolio_totals(holdings: DataFrame) -> DataFrame:
+def portfolio_totals(holdings: DataFrame, negligible: float = 0.0) -> DataFrame:
     """One row per portfolio: `n_positions, total_value, herfindahl_index` and `classes`.
 
     `classes` lists `(asset_class, value)` in order of class, the null class first. It is all
@@ -107,11 +114,13 @@ def portfolio_totals(holdings: DataFrame) -> DataFrame:
         )
     )
     by_portfolio = spread(classes, "portfolio_id").groupBy("portfolio_id")
+    whole = _settled(F.sum(value), negligible)
+    classified = _settled(F.sum(F.when(F.col("asset_class").isNotNull(), value)), negligible)
     return by_portfolio.agg(
         F.sum("n_positions").alias("n_positions"),
-        F.sum(value).alias("total_value"),
-        total(F.when(F.col("asset_class").isNotNull(), value)).alias("classified_value"),
-        F.try_divide(F.sum("squares"), F.sum(value) * F.sum(value)).alias("herfindahl_index"),
+        whole.alias("total_value"),
+        classified.alias("classified_value"),
+        F.try_divide(F.sum("squares"), whole * whole).alias("herfindahl_index"),
         F.sort_array(F.collect_list(F.struct("asset_class", value))).alias("classes"),
     )
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from plumbline.operators.benchmarks import dashboards
 from plumbline.operators.benchmarks.attribution import attribution_fact
 from plumbline.operators.benchmarks.composition import latest_constituents
 from plumbline.operators.benchmarks.fundamentals import weighted_fundamentals
@@ -49,12 +50,15 @@ def run_benchmark_analytics(
     for check in checks.where("issue_count > 0").collect():
         log.warning("%s: %d rows as of %s", check.check_name, check.issue_count, as_of)
 
+    # A table has no order, so the reports skip their sorts.
     reports = publish(
-        benchmark_freshness=benchmark_freshness(returns),
-        fx_normalized_returns=fx_normalized_returns(returns, master, as_of),
-        monthly_drawdowns=monthly_drawdowns(usd_returns),
-        latest_constituents=latest_constituents(constituents, master),
-        weighted_fundamentals=weighted_fundamentals(constituents, fundamentals, master),
+        benchmark_freshness=benchmark_freshness(returns, ordered=False),
+        fx_normalized_returns=fx_normalized_returns(returns, master, as_of, ordered=False),
+        monthly_drawdowns=monthly_drawdowns(usd_returns, ordered=False),
+        latest_constituents=latest_constituents(constituents, master, ordered=False),
+        weighted_fundamentals=weighted_fundamentals(
+            constituents, fundamentals, master, ordered=False
+        ),
         attribution_fact=attribution_fact(usd_returns, constituents, fundamentals, master, as_of),
     )
     return reports | {"data_quality_checks": checks}
@@ -86,12 +90,44 @@ def publish_overview(warehouse: Warehouse, as_of: date, output_dir: str) -> Data
     """
     inputs = warehouse.tables("benchmark_master", "benchmark_returns_fx", "prices_snapshots")
     overview = checkpointed(benchmark_overview(*inputs, as_of))
-    versions = {"json": overview, "csv": overview.drop("drawdown_series")}
+    flat = overview.drop("drawdown_series")
+    return _export_both(overview, flat, output_dir, "benchmark_overview")
+
+
+def publish_composition(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
+    """Export the composition dashboard, which shows the newest lists whatever the date."""
+    inputs = warehouse.tables("benchmark_constituents", "benchmark_master")
+    return _export_feed(dashboards.composition_feed(*inputs), output_dir, "benchmark_composition")
+
+
+def publish_valuation(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
+    """Export the valuation dashboard, which shows all rebalances whatever the date."""
+    names = "benchmark_constituents", "constituent_fundamentals", "benchmark_master"
+    feed = dashboards.valuation_feed(*warehouse.tables(*names))
+    return _export_feed(feed, output_dir, "benchmark_valuation")
+
+
+def publish_attribution(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:
+    """Export the attribution dashboard, over all months up to the date."""
+    inputs = warehouse.tables(
+        "benchmark_constituents", "prices_snapshots", "constituent_fundamentals", "benchmark_master"
+    )
+    feed = dashboards.attribution_feed(*inputs, as_of)
+    return _export_feed(feed, output_dir, "benchmark_attribution")
+
+
+def _export_feed(feed: DataFrame, output_dir: str, name: str) -> DataFrame:
+    feed = checkpointed(feed)
+    return _export_both(feed, dashboards.flatten_feed(feed), output_dir, name)
+
+
+def _export_both(nested: DataFrame, flat: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write the nested form as JSON and the flat one as CSV, and read the JSON back."""
     exports = [
-        partial(export, rows, output_dir, "benchmark_overview", file_format)
-        for file_format, rows in versions.items()
+        partial(export, nested, output_dir, name, "json"),
+        partial(export, flat, output_dir, name, "csv"),
     ]
-    return concurrently(warehouse.spark, exports)[0]
+    return concurrently(nested.sparkSession, exports)[0]
 
 
 def publish_health_board(warehouse: Warehouse, as_of: date, output_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 It writes four tables under the output folder, each partitioned by `as_of`: `snapshots`,
 `holdings`, `actions` and `statements`. Statements are rows, because a file per portfolio would
-be millions of tiny files; `write_statement_files` makes files of a chosen few.
+be millions of tiny files; `write_statement_files` makes files of those chosen.
 """
 
 from datetime import date
@@ -16,25 +16,30 @@ from plumbline.operators.portfolio.snapshots import (
     snapshot_holdings,
 )
 from plumbline.operators.portfolio.statements import portfolio_statements
+from plumbline.operators.portfolio.valuation import positions, value_holdings
 from plumbline.sinks.dated import publish_tables
 from plumbline.sinks.files import Folder
 from plumbline.sources.warehouse import Warehouse
 
-MAX_STATEMENT_FILES = 1000
-
 
 def run_portfolio_review(
-    warehouse: Warehouse, as_of: date, output_dir: str
+    warehouse: Warehouse,
+    as_of: date,
+    output_dir: str,
+    with_weights: bool = False,
+    negligible: float = 0.0,
 ) -> dict[str, DataFrame]:
     """Value, stress, project and plan every portfolio.
 
-    Returns the written tables by name.
+    `with_weights` adds each holding's weight, which costs a shuffle of all holdings. A total
+    within `negligible` of 0 counts as 0. Returns the written tables by name.
     """
     holdings, portfolios = warehouse.tables("holdings", "portfolios")
     publish = partial(publish_tables, output_dir, as_of)
+    rows = value_holdings(holdings, negligible) if with_weights else positions(holdings)
     valued = publish(
-        snapshots=portfolio_snapshots(holdings, portfolios, as_of),
-        holdings=snapshot_holdings(holdings, as_of),
+        snapshots=portfolio_snapshots(holdings, portfolios, as_of, negligible),
+        holdings=snapshot_holdings(rows, as_of),
     )
     # The written snapshots hold everything else, so the holdings aren't read again.
     snapshots = valued["snapshots"]
@@ -56,11 +61,10 @@ def publish_statements(warehouse: Warehouse, as_of: date, output_dir: str) -> Da
     return publish_tables(output_dir, as_of, statements=statements)["statements"]
 
 
-def write_statement_files(statements: DataFrame, output_dir: str) -> None:
-    """Write each of a few statements as `reports/portfolios/<date>/portfolio_<id>.md`."""
-    rows = statements.take(MAX_STATEMENT_FILES + 1)
-    if len(rows) > MAX_STATEMENT_FILES:
-        raise ValueError(f"over {MAX_STATEMENT_FILES} statements: read the table instead")
+def write_statement_files(statements: DataFrame, as_of: date, output_dir: str) -> None:
+    """Let executors write each statement into `reports/portfolios/<date>/portfolio_id=<id>`."""
     folder = Folder(statements.sparkSession, f"{output_dir}/reports/portfolios")
-    for row in rows:
-        folder.write_text(f"{row.as_of}/portfolio_{row.portfolio_id}.md", row.statement)
+    draft = folder.new_draft()
+    writer = statements.select("portfolio_id", "statement").write.partitionBy("portfolio_id")
+    writer.text(folder.path(draft))
+    folder.swap_in(draft, str(as_of))

@@ -4,7 +4,7 @@ Under the output folder::
 
     reports/<cadence>/summary_<date>.md
     feeds/<cadence>/<date>/<feed>.json
-    dashboards/<cadence>_<feed>.json      the newest of each feed, at a fixed path
+    dashboards/<cadence>_<feed>.json      the newest of each feed, unless it names another file
     alerts/daily/as_of=<date>/            Parquet
     finished/<cadence>/<date>             written last
 """
@@ -30,7 +30,7 @@ from plumbline.operators.returns import class_returns
 from plumbline.session import checkpointed, concurrently, settings_frame
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.dated import DatedTable
-from plumbline.sinks.files import Folder
+from plumbline.sinks.files import Folder, resolve
 from plumbline.sources.warehouse import Warehouse
 
 # The days on which each cadence is due: Monday to Friday, Fridays, and the first of the month.
@@ -132,7 +132,7 @@ class ResearchOutputs:
             runs = [run for run in research.runs if run.cadence == feed.cadence]
             targets = [(run, run.feed_file(feed.name)) for run in runs]
             if runs and not self._is_superseded(max(runs)):
-                targets.append((max(runs), f"dashboards/{feed.cadence}_{feed.name}.json"))
+                targets.append((max(runs), feed.target))
             details = {"feed": feed.name, "description": feed.description}
             files += [{**run._asdict(), **details, "file": file} for run, file in targets]
         self._write_documents(research, files, feed_text(research.settings))
@@ -169,7 +169,11 @@ class ResearchOutputs:
             self._write_files(documents.select("file", text).collect())
 
     def _write_files(self, files: Iterable[tuple[str, str]]) -> None:
-        concurrently(self._spark, (partial(self._folder.write_text, *file) for file in files))
+        concurrently(self._spark, (partial(self._write_file, *file) for file in files))
+
+    def _write_file(self, location: str, text: str) -> None:
+        parent, _, name = resolve(self._folder.root, location).rpartition("/")
+        Folder(self._spark, parent).write_text(name, text)
 
 
 def run_research(

@@ -13,8 +13,15 @@ from plumbline.operators.benchmarks import (
     fundamentals,
     performance,
 )
+from plumbline.operators.benchmarks.dashboards import flatten_feed
 from plumbline.operators.relational import union_all
-from plumbline.plans.benchmark_analytics import publish_overview, run_benchmark_analytics
+from plumbline.plans.benchmark_analytics import (
+    publish_attribution,
+    publish_composition,
+    publish_overview,
+    publish_valuation,
+    run_benchmark_analytics,
+)
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder, settings_frame
 from plumbline.sources.warehouse import Warehouse
@@ -61,6 +68,28 @@ def benchmark_overview_feed(
     return publish_overview(Warehouse(spark, data_dir), as_of, output_dir).drop("drawdown_series")
 
 
+def benchmark_composition_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the composition dashboard: largest members, sector and country weights, and drift."""
+    output_dir = scratch_folder(spark, "composition")
+    return flatten_feed(publish_composition(Warehouse(spark, data_dir), DEFAULT_AS_OF, output_dir))
+
+
+def benchmark_valuation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the valuation dashboard: current weighted ratios, and their trend."""
+    output_dir = scratch_folder(spark, "valuation")
+    return flatten_feed(publish_valuation(Warehouse(spark, data_dir), DEFAULT_AS_OF, output_dir))
+
+
+def benchmark_attribution_feed(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the attribution dashboard: monthly contributions by sector, country and style."""
+    output_dir = scratch_folder(spark, "attribution")
+    rows = flatten_feed(publish_attribution(Warehouse(spark, data_dir), as_of, output_dir))
+    key = ["benchmark_id", "benchmark_name", "month", F.col("section").alias("dimension"), "bucket"]
+    return rows.select(*key, "n_member_days", "contribution", "month_total")
+
+
 def fx_normalized_returns(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

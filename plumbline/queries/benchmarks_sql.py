@@ -294,3 +294,43 @@ BENCHMARK_ANALYTICS_RUN = "UNION ALL".join(
         _counted("data_quality_checks", DATA_QUALITY_CHECKS, "NULL"),
     ]
 )
+
+BENCHMARK_COMPOSITION_FEED = f"""
+    SELECT benchmark_id, benchmark_name, section,
+           row_number() OVER (PARTITION BY benchmark_id, section ORDER BY rank, label) AS seq,
+           label, weight, target_weight, drift
+    FROM (
+        SELECT benchmark_id, 'top' AS section, rank, ticker AS label, weight
+        FROM ({TOP_CONSTITUENTS})
+        UNION ALL BY NAME
+        SELECT benchmark_id, level AS section, weight,
+               if(level = 'sector', sector, country) AS label
+        FROM ({COMPOSITION_EXPOSURE}) WHERE level IN ('sector', 'country')
+        UNION ALL BY NAME
+        SELECT benchmark_id, 'drift' AS section, ticker AS label, weight, target_weight, drift
+        FROM ({CONSTITUENT_DRIFT})
+    ) JOIN benchmark_master USING (benchmark_id)
+"""
+
+BENCHMARK_VALUATION_FEED = f"""
+    SELECT benchmark_id, benchmark_name, section,
+           row_number() OVER (PARTITION BY benchmark_id, section ORDER BY as_of_date) AS seq,
+           as_of_date, weighted_pe, weighted_pb, weighted_dividend_yield, weighted_revenue_growth
+    FROM (
+        SELECT * EXCLUDE (benchmark_name), 'current' AS section,
+               (SELECT max(as_of_date) FROM benchmark_constituents) AS as_of_date
+        FROM ({WEIGHTED_FUNDAMENTALS})
+        UNION ALL BY NAME
+        SELECT *, 'trend' AS section FROM ({FUNDAMENTAL_TRENDS})
+    ) JOIN benchmark_master USING (benchmark_id)
+"""
+
+BENCHMARK_ATTRIBUTION_FEED = f"""
+    SELECT benchmark_id, benchmark_name, month, dimension, bucket, n_member_days, contribution,
+           sum(contribution) OVER (PARTITION BY benchmark_id, month) / 3 AS month_total
+    FROM (
+        SELECT * FROM ({RETURN_CONTRIBUTION})
+        UNION ALL BY NAME
+        SELECT *, 'factor_proxy' AS dimension, band AS bucket FROM ({FACTOR_PROXY_CONTRIBUTION})
+    ) JOIN benchmark_master USING (benchmark_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import returns
 from plumbline.operators.panels import unit_vectors
+from plumbline.operators.relational import lookup
 from plumbline.operators.research import (
     allocation,
     forecast,
@@ -15,7 +16,9 @@ from plumbline.operators.research import (
     structure,
     timing,
 )
+from plumbline.plans.risk_metrics import run_risk_metrics
 from plumbline.queries import DEFAULT_AS_OF
+from plumbline.session import scratch_folder
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -42,6 +45,13 @@ def volatility(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     return risk.volatility(returns.member_returns(feed, universe, as_of), universe, as_of)
 
 
+def risk_metrics_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Do the risk run, and give each member's volatility and correlation with its class's lead."""
+    written = run_risk_metrics(Warehouse(spark, data_dir), as_of, scratch_folder(spark, "risk"))
+    key = ["as_of", "asset_class", "benchmark_id"]
+    return written["volatility"].join(written["correlations"], key)
+
+
 def cross_asset_heatmap(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -82,6 +92,14 @@ def correlations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
     return similarity.correlations(_member_returns(spark, data_dir, as_of), as_of)
 
 
+def pair_correlations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each well-covered member's correlation with the benchmark that its class lists first."""
+    feed, universe = _inputs(spark, data_dir)
+    pairs = lookup(universe, similarity.class_leads(universe), "asset_class")
+    pairs = pairs.selectExpr("benchmark_id AS benchmark_a", "lead_id AS benchmark_b")
+    return similarity.pair_correlations(returns.member_returns(feed, universe, as_of), pairs, as_of)
+
+
 def near_duplicate_benchmarks(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The model reports that DuckDB SQL can state exactly."""
 
 from plumbline.queries.research_sql import WEEKLY_FACTOR_REVIEW_RUN
-from plumbline.queries.shared_sql import PRICES, UNIVERSE, compounded
+from plumbline.queries.shared_sql import AS_OF, PRICES, UNIVERSE, compounded
 
 FACTOR_TIMING_GRID = f"SELECT * EXCLUDE (as_of) FROM ({WEEKLY_FACTOR_REVIEW_RUN})"
 
@@ -40,6 +40,37 @@ CORRELATIONS = f"""
     GROUP BY 1, 2
 """
 
+_EVERY_ORDERED_PAIR = f"""
+    {_WINDOW},
+    covered AS (SELECT * FROM recent QUALIFY count(*) OVER (PARTITION BY benchmark_id) >= 227),
+    pairs AS (
+        SELECT a.benchmark_id, b.benchmark_id AS lead_id, count(*) AS n_shared,
+               CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+                    THEN corr(a.r, b.r) END AS correlation
+        FROM covered a JOIN covered b USING (trade_date) GROUP BY 1, 2)
+"""
+
+PAIR_CORRELATIONS = f"""
+    WITH {_EVERY_ORDERED_PAIR},
+    wanted AS (
+        SELECT DISTINCT benchmark_id,
+               arg_min(benchmark_id, entry_id) OVER (PARTITION BY asset_class) AS lead_id
+        FROM benchmark_universe WHERE benchmark_id IS NOT NULL)
+    SELECT benchmark_id AS benchmark_a, lead_id AS benchmark_b, n_shared AS n_obs, correlation
+    FROM wanted JOIN pairs USING (benchmark_id, lead_id)
+"""
+
+RISK_METRICS_RUN = f"""
+    WITH {_EVERY_ORDERED_PAIR},
+    leads AS (
+        SELECT asset_class, arg_min(benchmark_id, entry_id) AS lead_id
+        FROM benchmark_universe SEMI JOIN covered USING (benchmark_id) GROUP BY 1)
+    SELECT {AS_OF} AS as_of, asset_class, benchmark_id, n_obs, coverage, volatility,
+           lead_id, n_shared, correlation
+    FROM ({VOLATILITY}) LEFT JOIN leads USING (asset_class)
+    LEFT JOIN pairs USING (benchmark_id, lead_id)
+"""
+
 RISK_FACTOR_ZSCORES = f"""
     WITH {UNIVERSE}
     SELECT benchmark_id, trade_date, r AS "return",

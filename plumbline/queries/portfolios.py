@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.operators.portfolio import (
     actions,
@@ -15,9 +16,10 @@ from plumbline.operators.portfolio import (
     valuation,
     value_at_risk,
 )
-from plumbline.plans import portfolio_review
+from plumbline.plans import end_to_end, portfolio_review
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder
+from plumbline.sinks.merged import read_merged
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -34,6 +36,24 @@ def portfolio_review_run(
     return snapshots.snapshot_headlines(written["snapshots"])
 
 
+def merged_book_review_run(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 10)
+) -> DataFrame:
+    """Merge imports and prices, review the merged book, and give each portfolio's key figures."""
+    output_dir, key = scratch_folder(spark, "merged-review"), "portfolio_id"
+    written = end_to_end.review_merged_book(Warehouse(spark, data_dir), as_of, output_dir)
+    imports = read_merged(spark, f"{output_dir}/positions").select(key, "import_id").dropna()
+    heading = ["as_of", key, "user_id", "import_id", "n_positions", "total_value", "weight_sum"]
+    figures = ["herfindahl_index", "worst_pnl", "projected_value", "n_actions", "market_value"]
+    return (
+        snapshots.snapshot_headlines(written["snapshots"])
+        .join(written["holdings"].groupBy(key).agg(F.sum("weight").alias("weight_sum")), key)
+        .join(written["tiles"].select(key, "market_value"), key)
+        .join(imports.distinct(), key, "left")
+        .select(*heading, *figures)
+    )
+
+
 def portfolio_snapshots(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

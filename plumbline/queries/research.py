@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.operators import returns
 from plumbline.operators.relational import union_all
 from plumbline.operators.research import reports
+from plumbline.plans.end_to_end import research_merged_returns
 from plumbline.plans.research import (
     ALERTING_CADENCE,
     CADENCES,
@@ -20,6 +21,7 @@ from plumbline.plans.research import (
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder
 from plumbline.settings import AllocationSettings, ResearchSettings
+from plumbline.sinks.merged import read_merged
 from plumbline.sources.warehouse import Warehouse
 
 _COVERAGE = ["asset_class", "expected", "actual", "coverage"]
@@ -55,6 +57,31 @@ def daily_cross_asset_run(
     )
 
 
+def merged_returns_research_run(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 16)
+) -> DataFrame:
+    """Merge the vendor files and do the daily run; give each class's results, and how fresh."""
+    warehouse, output_dir = Warehouse(spark, data_dir), scratch_folder(spark, "merged-research")
+    outputs = research_merged_returns(warehouse, as_of, output_dir)
+    freshness = (
+        read_merged(spark, f"{output_dir}/return_history")
+        .where(F.col("trade_date") <= as_of)
+        .groupBy("benchmark_id")
+        .agg(F.max("trade_date").alias("latest"), F.count("file_id").alias("n"))
+        .join(returns.universe_members(warehouse.table("benchmark_universe")), "benchmark_id")
+        .groupBy("asset_class")
+        .agg(F.max("latest").alias("latest_date"), F.sum("n").alias("n_from_files"))
+    )
+    classes = reports.feed_class_rows(outputs.read_feeds("cross_asset_heatmap"))
+    models = ["trailing_return_21", "signal_21", "base_tilt"]
+    return (
+        _with_alerts(classes, outputs)
+        .join(freshness, "asset_class", "left")
+        .fillna({"n_from_files": 0})
+        .select("as_of", *_COVERAGE, "alert", "latest_date", "n_from_files", *models)
+    )
+
+
 def weekly_factor_review_run(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

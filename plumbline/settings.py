@@ -39,11 +39,35 @@ class AllocationSettings:
     )
 
 
+@dataclass(frozen=True)
+class RiskSettings:
+    """The windows of the risk job, in trading dates, and the share that a series must cover."""
+
+    vol_lookback_days: int = TRADING_DAYS
+    corr_lookback_days: int = TRADING_DAYS
+    min_data_coverage: float = 0.9
+
+    @property
+    def volatility_lookback(self) -> Lookback:
+        return Lookback(self.vol_lookback_days, self.min_data_coverage)
+
+    @property
+    def correlation_lookback(self) -> Lookback:
+        return Lookback(self.corr_lookback_days, self.min_data_coverage)
+
+
 @dataclass(frozen=True)
 class Feed:
+    """`file` is where dashboards find the newest copy: absolute, or under the output folder."""
+
     cadence: str
     name: str
     description: str = ""
+    file: str | None = None
+
+    @property
+    def target(self) -> str:
+        return self.file or f"dashboards/{self.cadence}_{self.name}.json"
 
 
 # The dashboard feeds that are published unless others are configured.
@@ -69,6 +93,7 @@ class ResearchSettings:
     allocation: AllocationSettings = field(default_factory=AllocationSettings)
     feeds: Sequence[Feed] = DEFAULT_FEEDS
     alert_below: float = ALERT_BELOW
+    risk: RiskSettings = RiskSettings()
 
     @classmethod
     def from_mapping(cls, values: Mapping) -> "ResearchSettings":
@@ -76,6 +101,7 @@ class ResearchSettings:
         sections = {
             "timing": lambda section: TimingSettings(**section),
             "allocation": lambda section: AllocationSettings(**section),
+            "risk": lambda section: RiskSettings(**section),
             "feeds": lambda section: tuple(Feed(**feed) for feed in section),
         }
         parsed = {name: parse(values[name]) for name, parse in sections.items() if name in values}

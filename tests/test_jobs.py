@@ -14,10 +14,11 @@ from plumbline.plans.research import CADENCES, Run, backfill_research, run_resea
 from plumbline.queries import loads_sql, research_sql
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.dated import DatedTable
-from plumbline.sinks.merged import MergedTable
+from plumbline.sinks.exports import export
+from plumbline.sinks.merged import AppendedTable, MergedTable, read_merged
 from plumbline.sources.formats import READ_OPTIONS
 from plumbline.sources.warehouse import Warehouse
-from tests.builders import AS_OF, day, deliver, write_tables
+from tests.builders import AS_OF, day, deliver, instant, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import odd_tables
 from tests.plans import stopped_before_writing
@@ -81,7 +82,7 @@ def test_the_example_files_work_from_the_command_line(spark, folder, tmp_path):
     summary = (tmp_path / "reports/monthly/summary_2025-12-31.md").read_text("utf-8")
     assert "- **Equity**: coverage 0.0% (0 of 3 benchmarks)" in summary
     run("portfolio-review", "--household", "household.yaml")
-    statement = tmp_path / "reports/portfolios/2025-12-31/portfolio_1.md"
+    (statement,) = tmp_path.glob("reports/portfolios/2025-12-31/portfolio_id=1/part-*")
     assert "- Total value: $40,000" in statement.read_text("utf-8")
 
 
@@ -246,3 +247,90 @@ def test_suggestions_are_queued_once(spark, warehouse, folder, tmp_path):
 
     next_day = household_loads.merge_action_queue(warehouse, day("2026-01-01"), str(tmp_path))
     assert set(rows_of(next_day, "outcome")) == {("already_open",)}
+
+
+def test_late_split_and_unnamed_price_batches_equal_one_full_load(spark, tmp_path):
+    def price(ticker: str, close: float, batch: str | None) -> dict:
+        closes = {"close_price": close, "adjusted_close": close}
+        return {"ticker": ticker, "trade_date": AS_OF, "vendor_batch_id": batch, **closes}
+
+    def load(name: str) -> tuple[list, list]:
+        merged = market_loads.merge_price_revisions(warehouse, f"{tmp_path}/{name}", ["VB2"])
+        rejected = read_merged(spark, f"{tmp_path}/{name}/rejected_prices")
+        kept = rows_of(merged, "ticker", "close_price", "vendor_batch_id", "n_versions")
+        return sorted(kept), rows_of(rejected, "ticker", "reason")
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    deliver(tmp_path, "prices_snapshots", [price("A", 3, "VB3")])
+    load("stepwise")
+    late = [price("A", 1, "VB1"), price("B", 3, "VB3"), price("C", 5, None), price("A", 4, None)]
+    deliver(tmp_path, "prices_snapshots", [*late, price("A", 3, "VB3"), price("A", 0, "VB2")])
+    for commit in ("/prices/commits/0000000003", "/loaded_price_files/commits"):
+        with stopped_before_writing(commit):
+            load("stepwise")
+    kept = [("A", 3, "VB3", 3), ("B", 3, "VB3", 1), ("C", 5, None, 1)]
+    for name in ("stepwise", "stepwise", "full"):
+        assert load(name) == (kept, [("A", "bad_close_price")])
+    assert len(list(tmp_path.glob("stepwise/prices/commits/*.json"))) == 3
+
+
+def test_a_price_file_that_is_rewritten_in_place_is_loaded_again(spark, tmp_path):
+    prices = odd_tables()["prices_snapshots"]
+    for rows in (prices[::2], prices):
+        folder = write_tables(tmp_path, prices_snapshots=rows)
+        merged = market_loads.merge_price_revisions(Warehouse(spark, folder), f"{tmp_path}/out")
+    assert_matches_sql(merged, folder, loads_sql.MERGE_PRICE_REVISIONS)
+
+
+def test_an_executed_action_frees_its_suggestion(spark, folder, tmp_path):
+    def run(as_of: str):
+        return household_loads.merge_action_queue(warehouse, day(as_of), str(tmp_path))
+
+    warehouse = growing_warehouse(spark, folder, tmp_path, "action_events")
+    queue = household_loads.action_queue_table(spark, str(tmp_path))
+    deliver(tmp_path, "action_events", odd_tables()["action_events"])
+    outcomes = rows_of(run("2025-12-31"), "outcome")
+    assert ("already_open",) in outcomes
+    before = rows_of(queue.read(), "action_id", "user_id", "payload", "suggested_for")
+
+    done = {"status": "executed", "created_at": instant("2027-01-01")}
+    events = [
+        {"event_id": 10**9 + at, "action_id": action_id, "user_id": user_id, **done}
+        for at, (action_id, user_id, _, _) in enumerate(before)
+    ]
+    deliver(tmp_path, "action_events", events)
+    for _ in range(2):
+        assert rows_of(run("2027-01-02"), "outcome") == [("inserted",)] * len(outcomes)
+        assert queue.read().count() == len(before) + len(outcomes)
+    executed = queue.read().where("status = 'executed'")
+    assert_rows(rows_of(executed, "action_id", "user_id", "payload", "suggested_for"), before)
+
+
+def test_a_failed_write_leaves_the_old_output_in_place(spark, tmp_path):
+    failing = spark.range(1).select(F.raise_error("stopped on cue").cast("bigint").alias("id"))
+    writers = {
+        "ids.parquet": lambda rows: export(rows, str(tmp_path), "ids", "parquet"),
+        "dated": lambda rows: DatedTable(spark, f"{tmp_path}/dated").replace(rows, AS_OF),
+    }
+    for name, write in writers.items():
+        write(spark.range(5))
+        write(spark.range(3))
+        with pytest.raises(Exception, match="stopped on cue"):
+            write(failing)
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 3
+
+
+def test_an_appended_table_hides_replaced_rows_and_compacts_itself(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return spark.createDataFrame(values, "key int, n int")
+
+    monkeypatch.setattr("plumbline.sinks.merged._COMPACT_EVERY", 3)
+    table = AppendedTable(spark, str(tmp_path), "key int, n int", ["key"], F.col("key") % 2)
+    table.upsert(rows((1, 1), (1, 2), (3, 3)))
+    table.upsert(rows((1, 4), (1, 5), (2, 6)))
+    table.upsert(rows((1, 10)), lambda both: both.groupBy("key").agg(F.sum("n").alias("n")))
+    assert_rows(rows_of(read_merged(spark, str(tmp_path))), [(1, 19), (2, 6), (3, 3)])
+    assert not table.unused_paths()
+    table.upsert(rows((5, 7)))
+    assert_rows(rows_of(table.read()), [(1, 19), (2, 6), (3, 3), (5, 7)])
+    assert len(table.unused_paths()) == 4
