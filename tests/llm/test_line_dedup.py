@@ -43,7 +43,8 @@ def expected_rows(texts: list, max_edits: int, min_chars: int) -> list[tuple]:
 def test_close_lines_share_a_signature_and_pass_verification(max_edits):
     dice, pairs = random.Random(max_edits), []
     for _ in range(400 if max_edits < 8 else 40):
-        base = dice.choices("abé😀"[: dice.randint(2, 4)], k=dice.randint(3 * max_edits + 4, 110))
+        letters = "abé😀"[: dice.randint(2, 4)]
+        base = dice.choices(letters, k=dice.randint(3 * max_edits + 4, 110))
         other = corpora.edited(dice, base, dice.randint(0, max_edits + 3), list("abé"))
         pairs.append(("".join(base), "".join(other)))
     lines = Lines(pa.array([line for pair in pairs for line in pair]), max_edits)
