@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from plumbline.llm.arrays import offsets_of, ranges
+from plumbline.llm.arrays import offsets_of, ranges, raw_bytes
 from plumbline.llm.words import split_words
 
 MAX_REMEMBERED_BYTES = 32 << 20
@@ -38,7 +38,8 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once and remembers it, which is many times faster.
 
-    It gives the same ids if the tokenizer splits at white space and drops it.
+    It gives the same ids if the tokenizer splits at white space, drops it, and splits between a
+    letter and a comma or full stop.
     """
 
     def __init__(self, definition: str):
@@ -51,7 +52,7 @@ class WordEncoder(TextEncoder):
             raise ValueError("this tokenizer keeps white space, so it can't encode word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, lower=False)
+        words = split_words(_with_loose_punctuation(texts), lower=False)
         distinct, numbers = words.numbered()
         entries = self._entries(distinct)
         starts, ends = self._offsets[entries], self._offsets[entries + 1]
@@ -92,3 +93,14 @@ class WordEncoder(TextEncoder):
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+
+def _with_loose_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between A-Z or a-z and a comma or full stop, so that far fewer words are new."""
+    data, offsets = raw_bytes(texts)
+    codes = np.frombuffer(data, np.uint8)
+    marks = np.flatnonzero((codes[1:] == ord(",")) | (codes[1:] == ord("."))) + 1
+    before = codes[marks - 1] | ord(" ")
+    marks = marks[(before >= ord("a")) & (before <= ord("z"))]
+    spaced = offsets + marks.searchsorted(offsets), np.insert(codes, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, spaced))

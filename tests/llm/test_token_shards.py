@@ -16,7 +16,8 @@ from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 
 TRICKY_TEXTS = [
-    "It's 'll don't' s",
+    "It's, 'll don't' s",
+    ", a... b,c !, @. [. Z.\u0301 1.5 é,",
     "e ́ é ΟΔΟΣ ΟΔΟΣ. İ x\x1cy\x85z  ",
     "a<|endoftext|>b <|startoftext|> 12345!! \x7f a\x7f",
 ]
