@@ -119,6 +119,20 @@ class _Network:
                 odds /= np.einsum("ij,j->i", odds, ones)[:, None]
                 yield _Choices(step, rows, odds, outcomes)
 
+    def feature_counts(self, tokens: _Tokens) -> np.ndarray:
+        """How often each weight's outcome came, and how often the model expected it."""
+        sums = np.zeros((2, *self.weights.shape), np.float32)
+        observed, expected = sums.reshape(2, -1)
+        # Scattered additions cost by their number, so two floats go as one complex number.
+        expected, width = expected.view(np.complex64), _FAN_OUT // 2
+        for choice in self.choices(tokens, self.look_up(tokens.vocabulary)[0].take(tokens.numbers)):
+            columns = np.tile(np.arange(width), len(choice.outcomes))
+            probabilities = choice.probabilities.view(np.complex64).ravel()
+            for rows in choice.rows:
+                np.add.at(observed, rows * _FAN_OUT + choice.outcomes, np.float32(1))
+                np.add.at(expected, np.repeat(rows * width, width) + columns, probabilities)
+        return sums
+
 
 @dataclass(frozen=True)
 class MaxentModel:
@@ -208,8 +222,11 @@ def fit_maxent_model(
     batch_of = F.pmod(F.xxhash64("text"), F.lit(n_batches))
     # This keeps every sum of weights within what exp() can take in single precision.
     largest = 40 / len(features)
+    # A task sends a number for every weight, so it should read at least as many tokens.
+    n_tasks = min(1 + n_tokens // (n_batches * weights.size), parallelism(docs.sparkSession))
     for update in range(n_batches * n_epochs):
-        observed, expected = _feature_counts(texts.where(batch_of == update % n_batches), network)
+        batch = texts.where(batch_of == update % n_batches).coalesce(n_tasks)
+        observed, expected = _feature_counts(batch, network)
         curvature = (observed + expected) / 2
         # A token's features all move at once, so each may take only its share of the step.
         step = (observed - expected) / (precision + len(features) * curvature)
@@ -243,21 +260,13 @@ def _slots(counts: np.ndarray) -> np.ndarray:
 
 
 def _feature_counts(texts: DataFrame, network: _Network) -> np.ndarray:
-    """How often each weight's outcome came, and how often the model expected it."""
+    """The network's `feature_counts` over all texts. Each task sends one table, in blocks."""
     shape = (2, *network.weights.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         sums = np.zeros(shape)
-        observed, expected = sums.reshape(2, -1)
         for piece in pieces(batches, _PIECE_BYTES):
-            tokens = _Tokens(piece["text"])
-            slots = network.look_up(tokens.vocabulary)[0].take(tokens.numbers)
-            for choice in network.choices(tokens, slots):
-                outcomes = np.tile(np.arange(_FAN_OUT), len(choice.outcomes))
-                for firsts in choice.rows * _FAN_OUT:
-                    np.add.at(observed, firsts + choice.outcomes, 1.0)
-                    cells = np.repeat(firsts, _FAN_OUT) + outcomes
-                    np.add.at(expected, cells, choice.probabilities.ravel().astype(np.float64))
+            sums += network.feature_counts(_Tokens(piece["text"]))
         for first in range(0, shape[1], _ROWS_PER_GRADIENT_BLOCK):
             if (block := sums[:, first : first + _ROWS_PER_GRADIENT_BLOCK]).any():
                 yield [first], [block.astype("<f4").tobytes()]
@@ -271,7 +280,7 @@ def _feature_counts(texts: DataFrame, network: _Network) -> np.ndarray:
         yield list(totals), [total.astype("<f4").tobytes() for total in totals.values()]
 
     schema = "first int, block binary"
-    blocks = map_batches(texts.coalesce(parallelism(texts.sparkSession)), count, schema)
+    blocks = map_batches(texts, count, schema)
     sums = np.zeros(shape, np.float32)
     for first, block in staged(map_batches(spread(blocks, "first"), add_up, schema)).collect():
         rows = slice(first, first + _ROWS_PER_GRADIENT_BLOCK)
