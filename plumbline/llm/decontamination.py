@@ -121,10 +121,11 @@ def longest_matches(
         columns = "item_id", "item_start", "best.length", "best.doc_id", "best.doc_start"
         return staged(found.groupBy("item_id", "item_start").agg(best).select(*columns))
 
-    return union_all(
+    per_block = [
         best_of(map_batches(texts, partial(search, block=block), schema))
         for block in _item_blocks(items, block_bytes)
-    )
+    ]
+    return best_of(union_all(per_block))
 
 
 class _Texts:
@@ -165,7 +166,7 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[_Items]:
     items = items.select(item_id.alias("item_id"), well_formed().alias("text")).dropna().distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     for number in range(n_blocks):
         yield _Items(items.where(block == number).toArrow())
 

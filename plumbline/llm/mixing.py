@@ -13,6 +13,8 @@ from plumbline.session import staged
 
 BLOCK_TOKENS = 1 << 18
 
+# One task puts a source's blocks in order, so beyond this many they grow instead.
+_MAX_BLOCKS = 1 << 19
 _BISECTIONS = 50
 
 
@@ -58,7 +60,8 @@ def mix_sources(
     exponent = choose_exponent(tokens, n_sources, budget, target_entropy, max_epochs)
     weight = F.pow("total", F.lit(exponent)) / (float(tokens**exponent @ n_sources) or 1.0)
 
-    block = F.pmod("draw", F.lit(math.ceil(tokens.max(initial=1) / block_tokens))).alias("block")
+    n_blocks = min(math.ceil(tokens.max(initial=1) / block_tokens), _MAX_BLOCKS)
+    block = F.pmod("draw", F.lit(n_blocks)).alias("block")
     blocks = (
         sizes.groupBy("origin", block)
         .agg(F.sum("size").alias("size"))
