@@ -1,9 +1,9 @@
 """Bringing together the items that share a signature, for exact similarity joins.
 
-Items post keys, such that two similar items always have one in common. A key's *anchor* is the
-smallest id that holds it, and the items with a key of the same anchor form a *cell*. Near copies
-share dozens of keys but only a few anchors, so each is shipped a few times and no pair is ever
-listed. Cells are then cut into *tiles* that fit a task.
+Items post keys, such that two similar items always have one in common. A key's *anchor* is one
+of the smallest ids that hold it, and the items with a key of the same anchor form a *cell*. Near
+copies share dozens of keys but only a few anchors, so each is shipped a few times and no pair is
+ever listed. Cells are then cut into *tiles* that fit a task.
 """
 
 import math
@@ -21,8 +21,8 @@ from plumbline.session import parallelism, staged
 
 POSTINGS_PER_BUCKET = 500_000
 
-# In each piece of input, one posting of a key leads, and counts the piece's holders of that key.
-# The others follow: they count nothing, and say how far above the leader's their own id is.
+# In each task, one posting of a key leads, and counts the task's holders of that key. The others
+# follow: they count nothing, and say how far above the leader's their own id is.
 _POSTING = np.dtype(
     [("key", "<i8"), ("id", "<i8"), ("above_leader", "<i8"), ("n_holders", "<u4"), ("indexed", "?")]
 )
@@ -41,17 +41,23 @@ def shared_keys(
     total, for sizing tasks.
 
     Most keys occur once, so postings travel as packed records until those are gone. Only leaders
-    go to their key's task, so a key that a third of all items hold is no hot key.
+    go to their key's bucket, so a key that a third of all items hold sends one record per task.
+    A task that is run again must appoint the same leaders, so `items` must be read from storage.
     """
     n_buckets = max(math.ceil(n_postings / POSTINGS_PER_BUCKET), parallelism(items.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        held = np.zeros(0, _POSTING)
         for piece in pieces(batches, piece_bytes):
             keys, counts, indexed = postings(piece["text"])
             records = np.zeros(len(keys), _POSTING)
             records["key"], records["indexed"] = keys, indexed
             records["id"] = np.repeat(piece["id"].to_numpy(), counts)
-            yield _packed(records, n_buckets)
+            ready, held = _with_leaders(records, held)
+            if len(held) > POSTINGS_PER_BUCKET:
+                ready, held = np.concatenate([ready, held]), held[:0]
+            yield _packed(ready, n_buckets)
+        yield _packed(held, n_buckets)
 
     packed = map_batches(items.select("text", "id"), scatter, "bucket long, records binary")
     counted = packed.groupBy("bucket").applyInArrow(
@@ -178,16 +184,33 @@ def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return records, *runs(records["key"])
 
 
-def _packed(records: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.Array]:
-    """Appoint the leaders among one piece's postings, and pack the postings by bucket."""
+def _with_leaders(records: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give a piece's postings their leaders: the postings to send now, and the leaders to hold.
+
+    The leader of a key that has come twice is held back, in key order, to lead later pieces too.
+    """
     records, starts, lengths = _by_key(records)
     leaders = np.minimum.reduceat(records["id"], starts)
+    indexed = np.logical_or.reduceat(records["indexed"], starts)
+    _, known, at = np.intersect1d(records["key"][starts], held["key"], True, return_indices=True)
+    leaders[known] = held["id"][at]
+    held["n_holders"][at] += lengths[known].astype(np.uint32)
+    held["indexed"][at] |= indexed[known]
+
+    is_new = np.ones(len(starts), bool)
+    is_new[known] = False
     records["above_leader"] = records["id"] - np.repeat(leaders, lengths)
-    could_lead = np.flatnonzero(records["above_leader"] == 0)
+    could_lead = np.flatnonzero((records["above_leader"] == 0) & np.repeat(is_new, lengths))
     leading = could_lead[runs(records["key"][could_lead])[0]]
-    records["n_holders"][leading] = lengths
-    records["indexed"][leading] = np.logical_or.reduceat(records["indexed"], starts)
+    records["n_holders"][leading], records["indexed"][leading] = lengths[is_new], indexed[is_new]
 
+    stays = records["n_holders"] > 1
+    held = np.insert(held, held["key"].searchsorted(records["key"][stays]), records.compress(stays))
+    return records.compress(~stays), held
+
+
+def _packed(records: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.Array]:
+    """Pack postings by bucket: leaders by their key, and followers by their id."""
     route = np.where(records["n_holders"] > 0, records["key"], records["id"])
     buckets = (mix(route) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")

@@ -42,6 +42,8 @@ class JaccardJoin:
     null or blank text has none and links with nothing, and so does a row whose `doc_id` is null.
     A tie with the threshold links. Rows that share a `doc_id` are one node of the graph, with the
     links of all their texts. Texts of any length are taken whole; other columns are ignored.
+
+    `docs` is read several times and in a fixed order, so store a computed frame first.
     """
 
     def __init__(

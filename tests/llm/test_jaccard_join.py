@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plumbline.llm import queries
-from plumbline.llm.candidates import Tiling
+from plumbline.llm.candidates import Tiling, shared_keys
 from plumbline.llm.components import connected_components
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.set_trie import SetTrie
@@ -113,6 +114,27 @@ def test_components_are_found_across_many_blocks(spark):
     assert_rows(rows_of(connected_components(edges, edges_per_block=100)), expected)
 
 
+@pytest.mark.parametrize("held_at_most", [3, 1_000])
+def test_shared_keys_are_counted_exactly_across_pieces_and_tasks(spark, monkeypatch, held_at_most):
+    def postings(texts):
+        lists = [list(map(int, text.split())) for text in texts.to_pylist()]
+        keys = np.concatenate(lists)
+        return keys, list(map(len, lists)), keys % 7 > 0
+
+    monkeypatch.setattr("plumbline.llm.candidates.POSTINGS_PER_BUCKET", held_at_most)
+    dice = random.Random(12)
+    keys = {item: {1, *dice.choices(range(900), k=3)} for item in range(600)}
+    rows = [(item, " ".join(map(str, own))) for item, own in keys.items()]
+    items = corpora.frame(spark, rows).toDF("id", "text")
+    found = rows_of(shared_keys(items, postings, n_postings=30, piece_bytes=300))
+
+    holders = Counter(key for own in keys.values() for key in own)
+    expected = [(item, key, holders[key]) for item, own in keys.items() for key in own if key % 7]
+    assert_rows([row[:3] for row in found], [row for row in expected if row[2] > 1])
+    anchors = {(key, anchor) for _, key, _, anchor in found}
+    assert len(anchors) == len(dict(anchors)) and all(key in keys[item] for key, item in anchors)
+
+
 def test_a_huge_cell_of_near_copies_takes_bounded_tiles_and_linear_work(spark):
     members = spark.range(30_000).selectExpr("0L AS anchor", "id", "1 AS load", "id AS rank")
     tiling = Tiling(members, block_load=100)
