@@ -97,5 +97,7 @@ def _map_batches(rows: DataFrame, work: Callable, schema: T.StructType) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(map(typed, columns, arrow_schema.types)), arrow_schema)
+            # Arrow's allocator would otherwise keep its peak, which NumPy then cannot reuse.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
