@@ -1,5 +1,8 @@
 """Turning batches of texts into token ids with a ready-made vocabulary."""
 
+from collections.abc import Callable
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,6 +49,9 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         marker_ids, _ = super().encode(pa.array([_MARKER]))
         self._marker_id = marker_ids[0] if len(marker_ids) == 1 else -1
+        added, plain = self._tokenizer.get_added_tokens_decoder().values(), [ascii_letters, "It"]
+        is_same = np.array_equal(self._encode_plain(plain)[0], self._encode_words(plain)[0])
+        self._passes_plain_words = is_same and not any(each.content.isalpha() for each in added)
         self._forget()
         probe = pa.array([_SPACING_PROBE])
         if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
@@ -67,18 +73,27 @@ class WordEncoder(TextEncoder):
         wanted_as = pc.index_in(self._words, value_set=words)
         entries = np.full(len(words), -1)
         entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
-        is_new = entries < 0
-        entries[is_new] = len(self._words) + np.arange(is_new.sum())
+        new = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.ascii_is_alpha(words.take(new))) & self._passes_plain_words
+        for some, way in (new[is_plain], self._encode_plain), (new[~is_plain], self._encode_words):
+            entries[some] = len(self._words) + np.arange(len(some))
+            self._remember(words.take(some), way)
+        return entries
 
-        new = words.filter(is_new)
-        listed = new.to_numpy(zero_copy_only=False).tolist()
+    def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple]) -> None:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(listed), _WORDS_PER_CALL)
-        encoded = [self._encode_words(listed[at : at + _WORDS_PER_CALL]) for at in calls]
+        encoded = [encode(listed[at : at + _WORDS_PER_CALL]) for at in calls]
         lengths = np.concatenate([[len(self._ids)], *(lengths for _, lengths in encoded)])
-        self._words = pa.concat_arrays([self._words, new])
+        self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.concatenate([self._offsets[:-1], lengths.cumsum()])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
-        return entries
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Hand words of A-Z and a-z straight to the model, if earlier steps only fold them."""
+        tokens = list(map(self._tokenizer.model.tokenize, map(str.lower, words)))
+        ids = np.array([token.id for word in tokens for token in word], np.uint32)
+        return ids, list(map(len, tokens))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as a few texts, with a marker after each. That saves a set-up per word."""
