@@ -16,18 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import offsets_of, owners_of, ranges, to_lists
-from plumbline.llm.batches import (
-    annotate,
-    map_batches,
-    pieces,
-    unused_name,
-    well_formed,
-    without_flagged,
-)
+from plumbline.llm.batches import annotate, map_batches, pieces, well_formed, without_flagged
 from plumbline.llm.suffix_array import SuffixArray
 from plumbline.llm.words import NOT_ALPHANUMERIC, split_words
 from plumbline.operators.relational import union_all
@@ -36,7 +29,8 @@ from plumbline.session import staged
 SHARD_BYTES = 4 << 20
 ITEM_BLOCK_BYTES = 8 << 20
 
-_MATCHES = "array<struct<start: long, length: long>>"
+# What a document carries from one block of items to the next.
+_FINDINGS = {"matches": "array<struct<start: long, length: long>>", "item_ids": "array<string>"}
 
 
 def find_contamination(
@@ -57,29 +51,25 @@ def find_contamination(
     all is clean. Each row is judged by its whole text alone, so null and repeated ids don't matter.
     Items that share an id count once. Other columns pass through.
     """
-    found, named = unused_name(docs, "found"), unused_name(docs, "named")
-    nothing = {"matches": F.array().cast(_MATCHES), "item_ids": F.array().cast("array<string>")}
-    searched = docs.withColumns(nothing)
+    searched = docs.withColumns({name: F.array().cast(kind) for name, kind in _FINDINGS.items()})
+    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
     for number, block in enumerate(_item_blocks(items, block_bytes)):
         searched = annotate(
             staged(searched) if number else searched,
             partial(_matches_in_shard, items=block, window=window),
-            f"n_words long, {found} {_MATCHES}, {named} array<string>",
+            f"n_words long, n_hit long, {findings}",
+            reads=[well_formed(), *map(F.col, _FINDINGS)],
             piece_bytes=SHARD_BYTES,
         )
-        merged = {"matches": F.concat("matches", found), "item_ids": F.concat("item_ids", named)}
-        searched = searched.withColumns(merged).drop(found, named)
 
     part, whole = Fraction(min_share).limit_denominator(1_000_000).as_integer_ratio()
-    n_hit = F.col(found)["n_hit"]
+    n_hit = F.col("n_hit")
     summary = {
-        "matches": F.col(found)["matches"],
         "longest_match": F.coalesce(F.array_max("matches.length"), F.lit(0)),
-        "n_hit": n_hit,
         "item_ids": F.sort_array(F.array_distinct("item_ids")),
         "contaminated": (n_hit > 0) & (n_hit * whole >= F.col("n_words") * part),
     }
-    return searched.withColumn(found, _outermost(F.col("matches"))).withColumns(summary).drop(found)
+    return searched.withColumns(summary)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -154,6 +144,10 @@ class _Texts:
         """Which text each place is in, and how many of its words come before."""
         return self.owner[places], places - self._starts[self.owner[places]]
 
+    def place(self, owners: np.ndarray, n_before: np.ndarray) -> np.ndarray:
+        """The reverse of `locate`."""
+        return self._starts[owners] + n_before
+
 
 class _Items(_Texts):
     def __init__(self, items: pa.Table):
@@ -178,8 +172,10 @@ def _distinct_ranges(index: SuffixArray, low: np.ndarray, high: np.ndarray) -> t
     return which, index.order[ranges(low[first], counts)], counts
 
 
-def _matches_in_shard(texts: pa.Array, items: _Items, window: int) -> tuple:
-    """Per text: its number of words, its outermost matches and the ids of their items."""
+def _matches_in_shard(
+    texts: pa.Array, known: pa.ListArray, known_ids: pa.ListArray, items: _Items, window: int
+) -> tuple:
+    """Per text: its words, those hit, and its matches and items, with the `known` ones included."""
     shard, n_items = _Texts(texts), max(len(items.ids), 1)
     index = SuffixArray(shard.symbols())
     shortest = np.minimum(items.n_words, window)[items.owner]
@@ -196,40 +192,29 @@ def _matches_in_shard(texts: pa.Array, items: _Items, window: int) -> tuple:
             docs = docs[ranges(offsets_of(n_docs)[which], n_docs[which])]
             pairs.append(np.unique(docs * n_items + np.repeat(item, n_docs[which])))
 
-    places = np.flatnonzero(longest)
-    reach = np.maximum.accumulate(places + longest[places])
-    places = places[np.diff(reach, prepend=0) > 0]
-    matched, starts = shard.locate(places)
-    matches = pa.StructArray.from_arrays([starts, longest[places]], ["start", "length"])
     named, item = np.divmod(np.unique(np.concatenate(pairs)), n_items)
-    return (
-        shard.n_words,
-        to_lists(matches, np.bincount(matched, minlength=len(texts))),
-        to_lists(items.ids.take(item), np.bincount(named, minlength=len(texts))),
-    )
+    named = np.concatenate([pc.list_parent_indices(known_ids).to_numpy(), named])
+    ids = pa.concat_arrays([known_ids.flatten().cast(items.ids.type), items.ids.take(item)])
+    ids = to_lists(ids.take(np.argsort(named)), np.bincount(named, minlength=len(texts)))
+
+    starts, lengths = (field.to_numpy() for field in known.flatten().flatten())
+    np.maximum.at(longest, shard.place(pc.list_parent_indices(known).to_numpy(), starts), lengths)
+    return shard.n_words, *_outermost(shard, longest), ids
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray, n_second: int) -> tuple:
     return np.divmod(np.unique(first * n_second + second), n_second)
 
 
-def _outermost(matches: Column) -> Column:
-    """A struct of the `matches` that lie in no other, in order, and the `n_hit` words in them."""
-
-    def add(so_far: Column, match: Column) -> Column:
-        end = match["start"] + match["length"]
-        kept = F.struct(match["start"].alias("start"), match["length"].alias("length"))
-        extended = F.struct(
-            F.array_append(so_far["matches"], kept).alias("matches"),
-            (so_far["n_hit"] + end - F.greatest(so_far["end"], match["start"])).alias("n_hit"),
-            end.alias("end"),
-        )
-        return F.when(end > so_far["end"], extended).otherwise(so_far)
-
-    def longest_first(match: Column) -> Column:
-        start, length = match["start"].alias("start"), match["length"].alias("length")
-        return F.struct(start, (-match["length"]).alias("descending"), length)
+def _outermost(shard: _Texts, longest: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Per text, the words in any match and the matches that lie in no other.
 
-    none, zero = F.slice(matches, 1, 0), F.lit(0).cast("long")
-    empty = F.struct(none.alias("matches"), zero.alias("n_hit"), zero.alias("end"))
-    return F.aggregate(F.sort_array(F.transform(matches, longest_first)), empty, add)
+    `longest` is the length of the longest match that starts at each place of the shard.
+    """
+    places, n_texts = np.flatnonzero(longest), len(shard.n_words)
+    advance = np.diff(np.maximum.accumulate(places + longest[places]), prepend=0)
+    places, advance = places[advance > 0], advance[advance > 0]
+    (matched, starts), lengths = shard.locate(places), longest[places]
+    n_hit = np.bincount(matched, np.minimum(lengths, advance), n_texts).astype(np.int64)
+    matches = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
+    return n_hit, to_lists(matches, np.bincount(matched, minlength=n_texts))

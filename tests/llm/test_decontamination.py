@@ -101,3 +101,18 @@ def test_a_tie_is_contaminated_and_kept_rows_are_unchanged(spark):
     assert_rows(rows_of(decontaminate(docs, items)), rows_of(docs.where("doc_id > 1")))
     assert decontaminate(docs, items.limit(0)).count() == 3
     assert decontaminate(docs.limit(0), items).isEmpty()
+
+
+def test_matches_from_different_blocks_of_items_merge_as_from_one(spark):
+    dice = random.Random(13)
+    docs = corpora.frame(spark, repetitive_rows(dice, 40, 200))
+    items = corpora.frame(spark, repetitive_rows(dice, 20, 12), "item_id text")
+    whole, in_blocks = (find_contamination(docs, items, 4, block_bytes=n) for n in (1 << 20, 200))
+    assert whole.toArrow().sort_by("doc_id") == in_blocks.toArrow().sort_by("doc_id")
+
+
+def test_a_long_text_keeps_every_one_of_very_many_matches(spark):
+    docs = corpora.frame(spark, [(1, "yes or " * 300_000)])
+    found = find_contamination(docs, corpora.frame(spark, [(1, "yes")], "item_id text"))
+    summary = found.selectExpr("n_words", "n_hit", "size(matches) n", "array_max(matches.start) at")
+    assert rows_of(summary) == [(600_000, 300_000, 300_000, 599_998)]
