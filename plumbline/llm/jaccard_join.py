@@ -106,6 +106,22 @@ class JaccardJoin:
         found = map_tiles(tiles, self._shingles, work, "doc_a long, doc_b long, similarity double")
         return found.where(F.col("doc_a") != F.col("doc_b")).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: `doc_id, n_links`, the number of other documents that it links with.
+
+        Copies are counted by the size of their class and never paired. Each id must have one text.
+        """
+        classes = staged(self._copies.select("id", "first").distinct())
+        sizes = classes.groupBy("first").agg(F.count("*").alias("n"))
+        links = staged(self.links().select("doc_a", "doc_b"))
+        both_ways = links.union(links.select("doc_b", "doc_a")).toDF("own", "first")
+        in_others = lookup(both_ways, sizes, "first").select("own", "n")
+        partners = sizes.withColumn("n", F.col("n") - 1).union(in_others)
+        counts = lookup(classes, partners.groupBy("first").agg(F.sum("n").alias("n")), "first")
+        return lookup(self._sets, counts, "id", "left").select(
+            F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_links")
+        )
+
     def _roots(self) -> DataFrame:
         """Tiles report only enough links to connect what they found, however many there are."""
         work = partial(_spanning_links, threshold=self._threshold)

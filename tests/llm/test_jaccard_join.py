@@ -80,6 +80,9 @@ def test_links_and_components_equal_brute_force(spark, n_words, threshold, block
     links = links_between({doc_id: own for own, doc_id in first.items()}, threshold)
     assert_rows(rows_of(join.links()), [(*pair, value) for pair, value in links.items()])
 
+    n_links = Counter(doc_id for pair in links_between(sets, threshold) for doc_id in pair)
+    assert_rows(rows_of(join.link_counts()), [(doc_id, n_links[doc_id]) for doc_id in sets])
+
 
 def test_the_sample_corpus_equals_brute_force(spark):
     sets = {row["doc_id"]: shingles(row["text"], 4) for row in corpora.sample_rows()}
