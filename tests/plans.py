@@ -50,7 +50,19 @@ def stopped_before_writing(path_part: str) -> Iterator[None]:
 
 
 def rows_scanned(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> int:
-    """The rows that some work reads from storage, by an event log that is kept just for it."""
+    """The rows that some work reads from storage."""
+    tasks = _task_metrics(spark, work, log_dir)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> int:
+    """The most rows that any task of some work gets from a shuffle."""
+    tasks = _task_metrics(spark, work, log_dir)
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> list[dict]:
+    """The figures of every task of some work, from an event log that is kept just for it."""
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     settings, name = context.getConf(), uuid.uuid4().hex
     for option in ("compress", "rolling.enabled"):
@@ -69,5 +81,4 @@ def rows_scanned(spark: SparkSession, work: Callable[[], object], log_dir: Path)
         context.removeSparkListener(logger)
         logger.stop()
     events = map(json.loads, (log_dir / name).read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

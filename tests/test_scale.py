@@ -1,11 +1,13 @@
 """Plan properties that decide whether a report survives large and skewed inputs."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators.benchmarks.membership import member_spans, newest_lists, with_names
+from plumbline.operators.portfolio.exposure import symbol_reach
 from plumbline.operators.portfolio.marking import marked_holdings
 from plumbline.operators.portfolio.valuation import value_holdings
 from plumbline.operators.portfolio.value_at_risk import dealt_into_tiles
@@ -17,6 +19,7 @@ from plumbline.operators.relational import (
     with_group_totals,
 )
 from plumbline.operators.research.similarity import likely_pairs
+from plumbline.plans.household_loads import merge_broker_holdings, positions_table
 from plumbline.queries import (
     benchmarks,
     benchmarks_sql,
@@ -27,8 +30,11 @@ from plumbline.queries import (
     research,
 )
 from plumbline.session import checkpointed
+from plumbline.sinks.merged import MergedTable
+from plumbline.sources.warehouse import Warehouse
+from tests.builders import instant
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of
-from tests.plans import executed_plan, session_settings
+from tests.plans import executed_plan, most_rows_in_a_task, session_settings
 
 # Under these settings, small test data is planned and split as large data would be.
 AS_IF_LARGE = {
@@ -155,6 +161,35 @@ def test_a_symbol_that_everyone_holds_is_marked_across_tasks(unaided):
     assert largest_task_share(marked_holdings(holdings, closes)) < 0.06
 
 
+def test_an_omnibus_portfolio_meets_its_owner_across_tasks(spark, unaided, tmp_path):
+    columns = "id holding_id", "key portfolio_id", "string(id % 7) symbol"
+    holdings = unaided.selectExpr(*columns, "1d quantity", "2d price")
+    owners = spark.range(-1, 50_000).selectExpr("id portfolio_id", "id user_id")
+    assert most_rows_in_a_task(spark, symbol_reach(holdings, owners).collect, tmp_path) < 40_000
+
+
+def test_a_large_upsert_passes_over_a_hot_key_across_tasks(spark, unaided, tmp_path, monkeypatch):
+    monkeypatch.setattr("plumbline.sinks.merged.MAX_BROADCAST_KEYS", 0)
+    stored = MergedTable(spark, str(tmp_path / "table"), "key bigint, id bigint", ["key"])
+    stored.replace(unaided)
+    upsert = partial(stored.upsert, spark.range(1_000).withColumn("key", F.col("id")))
+    assert most_rows_in_a_task(spark, upsert, tmp_path / "log") < 40_000
+    assert stored.read().count() == 600_000 - 7 * 1_000
+
+
+def test_an_omnibus_portfolio_is_replaced_across_tasks(spark, table, unaided, tmp_path):
+    columns = "id holding_id", "key portfolio_id", "string(id % 7) symbol", "1d quantity"
+    holdings = unaided.selectExpr(*columns).unionByName(table("holdings"), allowMissingColumns=True)
+    upload = 1, -1, instant("2026-01-05"), "csv", "symbol,quantity,price\nA,1,2"
+    uploads = table(
+        "broker_imports", "import_id portfolio_id received_at payload_format payload", upload
+    )
+    warehouse = Warehouse(spark, frames={"holdings": holdings, "broker_imports": uploads})
+    merge = partial(merge_broker_holdings, warehouse, str(tmp_path))
+    assert most_rows_in_a_task(spark, merge, tmp_path / "log") < 40_000
+    assert positions_table(spark, str(tmp_path)).read().count() == 400_001
+
+
 def test_an_all_world_benchmark_is_joined_across_tasks(unaided):
     dates = "DATE '2025-01-02' as_of_date", "date(NULL) next_rebalance_date"
     members = unaided.selectExpr("string(key) benchmark_id", "string(id) ticker", *dates)
