@@ -1,10 +1,12 @@
 """Reads from a remote SQL warehouse over JDBC."""
 
 import os
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
+from itertools import takewhile
 from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,6 +19,7 @@ MAX_PUSHED_IDS = 1000
 MAX_PUSHED_LISTS = 10
 
 _ENVIRONMENT_PREFIX = "PLUMBLINE_JDBC_"
+_CUT_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class RemoteWarehouse:
         split_by: str | None = None,
         through: date | None = None,
     ) -> DataFrame:
-        """A remote table, fetched in parallel by ranges of a date or number column.
+        """A remote table, fetched in parallel by ranges of a date, number or text column.
 
         `through` only keeps the ranges even when later rows will be filtered out.
         """
@@ -60,6 +63,10 @@ class RemoteWarehouse:
         lowest, highest = self._reader(spark, extremes).load().first()
         if lowest is None:
             return reader.load()
+        if isinstance(lowest, str):
+            url = next(value for option, value in self.options.items() if option.lower() == "url")
+            ranges = _text_ranges(split_by, lowest, highest, self.max_connections)
+            return reader.jdbc(url, name, predicates=ranges)
         return reader.options(
             partitionColumn=split_by,
             lowerBound=str(lowest),
@@ -72,6 +79,24 @@ class RemoteWarehouse:
         return spark.read.format("jdbc").options(**options)
 
 
+def _text_ranges(column: str, lowest: str, highest: str, most: int) -> list[str]:
+    """At most so many conditions, of which every row meets exactly one, under any collation.
+
+    They cut the alphabet where the two extremes begin to differ. Only letters and digits go into
+    the statement, so no value needs quoting.
+    """
+    stem = "".join(takewhile(_CUT_CHARACTERS.__contains__, os.path.commonprefix([lowest, highest])))
+    inside = [stem + each for each in _CUT_CHARACTERS if lowest < stem + each <= highest]
+    cuts = sorted({inside[len(inside) * at // most] for at in range(1, most) if inside})
+    if not cuts:
+        return ["1 = 1"]
+    passed = [f"{column} >= '{cut}'" for cut in cuts]
+    first, *others = (
+        " AND ".join([*passed[:at], f"{column} < '{cut}'"]) for at, cut in enumerate(cuts)
+    )
+    return [f"{first} OR {column} IS NULL", *others, " AND ".join(passed)]
+
+
 def fetch_returns(remote: RemoteWarehouse, universe: DataFrame, as_of: date) -> DataFrame:
     """The remote feed through `as_of` as a `benchmark_returns` table, for the research runs.
 

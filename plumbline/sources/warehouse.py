@@ -199,6 +199,7 @@ class Warehouse:
 
 
 def _range_column(name: str) -> str | None:
-    """The key column, if any, by whose ranges a remote table can be fetched in parallel."""
+    """The key column by whose ranges to fetch a remote table. Text splits the least evenly."""
     spec = TABLES[name]
-    return next((key for key in spec.key if spec.schema[key].dataType in (DATE, BIGINT)), None)
+    even = [key for key in spec.key if spec.schema[key].dataType in (DATE, BIGINT)]
+    return next(iter(even or spec.key), None)

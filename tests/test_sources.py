@@ -204,6 +204,27 @@ def test_remote_returns_are_fetched_in_parallel_and_filtered_remotely(
     assert set(rows_of(fetched, "benchmark_id")) == {("B'",)}
 
 
+@pytest.mark.parametrize(
+    "name, ids, n_parts",
+    [
+        ("SPREAD", ["0", "A'", "AB", "K", "K", "Z_", "a", "é", "", None], 4),
+        ("STEMMED", [f"IX{number}" for number in range(100)], 4),
+        ("QUOTED", ["'1", "'2"], 1),
+        ("SINGLE", ["A"], 1),
+    ],
+)
+def test_a_table_with_a_text_key_is_fetched_whole_over_several_connections(
+    spark, database_url, name, ids, n_parts
+):
+    stored = spark.createDataFrame([(each,) for each in ids if each is not None], "ID string")
+    stored.write.option("createTableColumnTypes", "ID VARCHAR(9)").jdbc(database_url, name)
+    nulls = f"UNION ALL SELECT MAX(ID) AS ID FROM {name} WHERE 1 = 0" * ids.count(None)
+    source = RemoteWarehouse({"URL": database_url}, max_connections=4)
+    found = source.table(spark, f"(SELECT ID FROM {name} {nulls}) listed", "ID")
+    assert_rows(rows_of(found), [(each,) for each in ids])
+    assert f"numPartitions={n_parts}" in executed_plan(found)
+
+
 def test_a_research_run_needs_only_settings_and_the_remote_feed(spark, database_url, tmp_path):
     universe = {"x": {"universe": ["A", "C"]}}
     settings = {"universe": universe, "remote": {"options": {"url": database_url}}}
