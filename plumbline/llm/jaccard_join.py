@@ -109,7 +109,8 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """Per input row: `doc_id, n_links`, the number of other documents that it links with.
 
-        Copies are counted by the size of their class and never paired. Each id must have one text.
+        Copies are counted by the size of their class and never paired. A class goes by its smallest
+        id, and an id that has several texts gets the sum over its classes.
         """
         classes = staged(self._copies.select("id", "first").distinct())
         sizes = classes.groupBy("first").agg(F.count("*").alias("n"))
@@ -117,7 +118,9 @@ class JaccardJoin:
         both_ways = links.union(links.select("doc_b", "doc_a")).toDF("own", "first")
         in_others = lookup(both_ways, sizes, "first").select("own", "n")
         partners = sizes.withColumn("n", F.col("n") - 1).union(in_others)
-        counts = lookup(classes, partners.groupBy("first").agg(F.sum("n").alias("n")), "first")
+        total = F.sum("n").alias("n")
+        by_class = partners.groupBy("first").agg(total)
+        counts = lookup(classes, by_class, "first").groupBy("id").agg(total)
         return lookup(self._sets, counts, "id", "left").select(
             F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_links")
         )

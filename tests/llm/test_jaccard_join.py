@@ -100,13 +100,18 @@ def test_ties_null_ids_repeated_rows_and_clashing_columns(spark):
         rows_of(join.components(), "doc_id", "component_id"),
         [(1, 1), (1, 1), (2, 1), (None, None), (3, 3), (4, 4), (5, 4), (5, 4), (6, 4)],
     )
+    assert_rows(
+        rows_of(join.link_counts()),
+        [(1, 1), (1, 1), (2, 1), (None, 0), (3, 0), (4, 1), (5, 2), (5, 2), (6, 1)],
+    )
     kept = join.deduplicated()
     assert kept.columns == docs.columns
     assert_rows(rows_of(kept, "doc_id", "place"), [(each, "place") for each in (1, None, 3, 4)])
 
 
 def test_an_empty_table_has_no_components(spark):
-    assert JaccardJoin(corpora.frame(spark, [])).components().isEmpty()
+    join = JaccardJoin(corpora.frame(spark, []))
+    assert join.components().isEmpty() and join.link_counts().isEmpty()
 
 
 def test_components_are_found_across_many_blocks(spark):
