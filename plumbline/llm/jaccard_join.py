@@ -100,30 +100,33 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """`doc_a < doc_b, similarity`: every link between the representatives of different sets."""
-        no_labels = empty_frame(self._docs.sparkSession, "id long, label long")
-        tiles = self._tiling.first_round().unionByName(self._tiling.second_round(no_labels))
+        tiles = self._all_tiles()
         work = partial(_all_links, threshold=self._threshold)
         found = map_tiles(tiles, self._shingles, work, "doc_a long, doc_b long, similarity double")
         return found.where(F.col("doc_a") != F.col("doc_b")).distinct()
 
     def link_counts(self) -> DataFrame:
-        """Per input row: `doc_id, n_links`, the number of other documents that it links with.
+        """Per input row: `doc_id, n_links`, the number of other documents that its text links with.
 
-        Copies are counted by the size of their class and never paired. A class goes by its smallest
-        id, and an id that has several texts gets the sum over its classes.
+        Copies are counted by the size of their class and never paired. Rows that share an id are
+        one document here only if their sets are equal too.
         """
-        classes = staged(self._copies.select("id", "first").distinct())
-        sizes = classes.groupBy("first").agg(F.count("*").alias("n"))
-        links = staged(self.links().select("doc_a", "doc_b"))
-        both_ways = links.union(links.select("doc_b", "doc_a")).toDF("own", "first")
-        in_others = lookup(both_ways, sizes, "first").select("own", "n")
+        candidates = self._sets.where(F.col("digest").isNotNull())
+        sizes = candidates.groupBy("digest").agg(F.count_distinct("id").alias("n"))
+        sets = candidates.select("id", "digest", "shingles").distinct()
+        work = partial(_linked_digests, threshold=self._threshold)
+        found = map_tiles(self._all_tiles(), sets, work, "own binary, digest binary")
+        links = found.where(F.col("own") != F.col("digest")).distinct()
+        in_others = lookup(links, sizes, "digest").select("own", "n")
         partners = sizes.withColumn("n", F.col("n") - 1).union(in_others)
-        total = F.sum("n").alias("n")
-        by_class = partners.groupBy("first").agg(total)
-        counts = lookup(classes, by_class, "first").groupBy("id").agg(total)
-        return lookup(self._sets, counts, "id", "left").select(
-            F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_links")
-        )
+        counts = partners.groupBy("digest").agg(F.sum("n").alias("n"))
+        linked = lookup(candidates, counts, "digest").select("id", "n")
+        alone = self._sets.where(F.isnull("digest")).select("id", F.lit(0))
+        return linked.union(alone).toDF("doc_id", "n_links")
+
+    def _all_tiles(self) -> DataFrame:
+        no_labels = empty_frame(self._docs.sparkSession, "id long, label long")
+        return self._tiling.first_round().unionByName(self._tiling.second_round(no_labels))
 
     def _roots(self) -> DataFrame:
         """Tiles report only enough links to connect what they found, however many there are."""
@@ -223,6 +226,13 @@ def _all_links(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple]:
         yield np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), similarity
 
 
+def _linked_digests(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple]:
+    """Every link, in both directions, by the digests of its sets."""
+    for start, (_, trie) in zip(arrays.runs(tiles["tile"].to_numpy())[0], _tries(tiles)):
+        a, b = (tiles["digest"].take(start + ends) for ends in trie.similar_pairs(threshold)[:2])
+        yield pa.concat_arrays([a, b]), pa.concat_arrays([b, a])
+
+
 def _spanning_links(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple]:
     roots = [
         ids[smallest_reachable(len(ids), *trie.similar_pairs(threshold)[:2])]

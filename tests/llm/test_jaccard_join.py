@@ -102,7 +102,7 @@ def test_ties_null_ids_repeated_rows_and_clashing_columns(spark):
     )
     assert_rows(
         rows_of(join.link_counts()),
-        [(1, 1), (1, 1), (2, 1), (None, 0), (3, 0), (4, 1), (5, 2), (5, 2), (6, 1)],
+        [(1, 1), (1, 1), (2, 1), (None, 0), (3, 0), (4, 1), (5, 1), (5, 1), (6, 1)],
     )
     kept = join.deduplicated()
     assert kept.columns == docs.columns
