@@ -4,6 +4,27 @@ import numpy as np
 import pyarrow as pa
 
 
+class GrowingArray:
+    """An array to append to. Its room doubles when it is full, so old values are seldom copied."""
+
+    def __init__(self, values: np.ndarray):
+        self._room, self._used = values, len(values)
+
+    def __len__(self) -> int:
+        return self._used
+
+    @property
+    def values(self) -> np.ndarray:
+        return self._room[: self._used]
+
+    def extend(self, more: np.ndarray) -> None:
+        old, needed = self.values, self._used + len(more)
+        if needed > len(self._room):
+            self._room = np.empty(max(needed, 2 * len(old)), old.dtype)
+            self._room[: len(old)] = old
+        self._room[len(old) : needed], self._used = more, needed
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into 64 bits, with the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64)
@@ -46,6 +67,25 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
+def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Like `np.add.at(table, rows, values)` on a contiguous table, but moving whole rows at once.
+
+    Only repeats go number by number, into their row's last use, whose sum is stored last.
+    """
+    uses, width = np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), table.shape[1]
+    last_uses = np.empty(len(table), uses.dtype)
+    last_uses.put(rows, uses)
+    last = last_uses.take(rows)
+    repeats = np.flatnonzero(last != uses)
+
+    sums = table.take(rows, axis=0)
+    sums += values
+    cells = np.arange(width)[:, None] + last.take(repeats).astype(np.intp) * width
+    np.add.at(sums.reshape(-1), cells.ravel(), values.take(repeats, axis=0).T.ravel())
+    whole_row = f"V{width * table.itemsize}"
+    table.view(whole_row).put(rows, sums.view(whole_row))
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

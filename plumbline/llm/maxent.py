@@ -18,13 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import arrays
 from plumbline.llm.batches import annotate, map_batches, pieces, unused_name, well_formed
 from plumbline.llm.counting import lowest_kept_count
+from plumbline.llm.word_index import ABSENT, WordIndex
 from plumbline.llm.words import hash_strings, split_words
 from plumbline.operators.relational import lookup, spread
 from plumbline.session import parallelism, staged
@@ -39,7 +39,9 @@ _N_OWN_SLOTS = 208
 _RARE_SLOT = _N_SLOTS - 1
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_PIECE_BYTES = 4 << 20
+# Words and gradients are summed over large pieces. The network runs on pieces that fit a cache.
+_SUMMED_BYTES = 4 << 20
+_SCORED_BYTES = 1 << 20
 _TOKENS_PER_STEP = 4096
 _COUNTED_WORDS_PER_FLUSH = 1_000_000
 _ROWS_PER_GRADIENT_BLOCK = 1024
@@ -79,26 +81,30 @@ class _Choices(NamedTuple):
 
 @dataclass(frozen=True)
 class _Network:
-    """The part of the model that tasks hold. Its size is fixed by the parameters."""
+    """The part of the model that tasks hold. Its size is fixed by the parameters.
+
+    `factors` are the exponentials of the weights, so a softmax needs only products.
+    """
 
     features: Sequence[Sequence[int]]
-    weights: np.ndarray
-    common_words: pa.Array
+    factors: np.ndarray
+    common_words: WordIndex
     common_counts: np.ndarray
     common_slots: np.ndarray
     slot_masses: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The slots of distinct words, and their counts if they are common, else 0."""
-        wanted_as = pc.index_in(self.common_words, value_set=words)
-        found, entries = wanted_as.drop_null().to_numpy(), pc.indices_nonzero(wanted_as.is_valid())
+        numbers = self.common_words.find(words)
+        found = np.flatnonzero(numbers != ABSENT)
+        entries = numbers[found]
         slots, counts = np.full(len(words), _RARE_SLOT), np.zeros(len(words), np.int64)
         slots[found], counts[found] = self.common_slots[entries], self.common_counts[entries]
         return slots, counts
 
     def choices(self, tokens: _Tokens, slots: np.ndarray) -> Iterator[_Choices]:
         """The choice of a class and of a slot for all tokens, a cache's worth at a time."""
-        last_row, ones = len(self.weights) - 1, np.ones(_FAN_OUT, np.float32)
+        last_row, ones = len(self.factors) - 1, np.ones(_FAN_OUT, np.float32)
         hashes = tokens.feature_hashes(self.features)
         first_rows = np.array([each.view(np.int64) & last_row for each in hashes])
         slot_priors = self.slot_masses.astype(np.float32).reshape(_FAN_OUT, _FAN_OUT)
@@ -111,26 +117,25 @@ class _Network:
                 (first_rows[:, step], class_priors, classes),
                 (in_class, slot_priors.take(classes, axis=0), places),
             ):
-                odds = self.weights.take(rows[0], axis=0)
+                odds = self.factors.take(rows[0], axis=0)
                 for more in rows[1:]:
-                    odds += self.weights.take(more, axis=0)
-                np.exp(odds, out=odds)
+                    odds *= self.factors.take(more, axis=0)
                 odds *= priors
                 odds /= np.einsum("ij,j->i", odds, ones)[:, None]
                 yield _Choices(step, rows, odds, outcomes)
 
-    def feature_counts(self, tokens: _Tokens) -> np.ndarray:
+    def feature_counts(self, batch: pa.RecordBatch) -> np.ndarray:
         """How often each weight's outcome came, and how often the model expected it."""
-        sums = np.zeros((2, *self.weights.shape), np.float32)
-        observed, expected = sums.reshape(2, -1)
+        sums = np.zeros((2, *self.factors.shape), np.float32)
         # Scattered additions cost by their number, so two floats go as one complex number.
-        expected, width = expected.view(np.complex64), _FAN_OUT // 2
-        for choice in self.choices(tokens, self.look_up(tokens.vocabulary)[0].take(tokens.numbers)):
-            columns = np.tile(np.arange(width), len(choice.outcomes))
-            probabilities = choice.probabilities.view(np.complex64).ravel()
-            for rows in choice.rows:
-                np.add.at(observed, rows * _FAN_OUT + choice.outcomes, np.float32(1))
-                np.add.at(expected, np.repeat(rows * width, width) + columns, probabilities)
+        observed, expected = sums[0].reshape(-1), sums[1].view(np.complex64)
+        for piece in pieces([batch], _SCORED_BYTES):
+            tokens = _Tokens(piece["text"])
+            slots, _ = self.look_up(tokens.vocabulary)
+            for choice in self.choices(tokens, slots.take(tokens.numbers)):
+                for rows in choice.rows:
+                    np.add.at(observed, rows * _FAN_OUT + choice.outcomes, np.float32(1))
+                    arrays.add_rows(expected, rows, choice.probabilities.view(np.complex64))
         return sums
 
 
@@ -170,7 +175,7 @@ class MaxentModel:
         row, rare, found = (unused_name(docs, name) for name in ("row_id", "rare", "found"))
         figures = "n_tokens long, n_known long, base_score double, score double"
         added = f"{figures}, {rare} array<string>"
-        scored = annotate(docs, work, added, drop=["text"], piece_bytes=_PIECE_BYTES)
+        scored = annotate(docs, work, added, drop=["text"], piece_bytes=_SCORED_BYTES)
         scored = staged(scored.withColumn(row, F.monotonically_increasing_id()))
 
         # Under either model, a rare word is likelier than an unknown one by its count plus one.
@@ -215,8 +220,8 @@ def fit_maxent_model(
     masses = np.bincount(slots, common_counts + 1, _N_SLOTS)
     masses[_RARE_SLOT] = n_tokens + n_words + 1 - masses.sum()
     weights = np.zeros((1 << table_bits, _FAN_OUT), np.float32)
-    words = common["word"].combine_chunks()
-    network = _Network(features, weights, words, common_counts, slots, masses)
+    words = WordIndex(common["word"].combine_chunks())
+    network = _Network(features, np.exp(weights), words, common_counts, slots, masses)
 
     precision = np.full_like(weights, penalty)
     batch_of = F.pmod(F.xxhash64("text"), F.lit(n_batches))
@@ -230,7 +235,8 @@ def fit_maxent_model(
         curvature = (observed + expected) / 2
         # A token's features all move at once, so each may take only its share of the step.
         step = (observed - expected) / (precision + len(features) * curvature)
-        network = replace(network, weights=np.clip(network.weights + step, -largest, largest))
+        weights = np.clip(weights + step, -largest, largest)
+        network = replace(network, factors=np.exp(weights))
         precision += curvature
     return MaxentModel(n_tokens, network, counts.where(~is_common))
 
@@ -243,7 +249,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return [total[name].combine_chunks() for name in ("word", "n_sum")]
 
     tables = []
-    for piece in pieces(batches, _PIECE_BYTES):
+    for piece in pieces(batches, _SUMMED_BYTES):
         tokens = _Tokens(piece["text"])
         tables.append(pa.table({"word": tokens.vocabulary, "n": np.bincount(tokens.numbers)}))
         if sum(map(len, tables)) > _COUNTED_WORDS_PER_FLUSH:
@@ -261,12 +267,12 @@ def _slots(counts: np.ndarray) -> np.ndarray:
 
 def _feature_counts(texts: DataFrame, network: _Network) -> np.ndarray:
     """The network's `feature_counts` over all texts. Each task sends one table, in blocks."""
-    shape = (2, *network.weights.shape)
+    shape = (2, *network.factors.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         sums = np.zeros(shape)
-        for piece in pieces(batches, _PIECE_BYTES):
-            sums += network.feature_counts(_Tokens(piece["text"]))
+        for piece in pieces(batches, _SUMMED_BYTES):
+            sums += network.feature_counts(piece)
         for first in range(0, shape[1], _ROWS_PER_GRADIENT_BLOCK):
             if (block := sums[:, first : first + _ROWS_PER_GRADIENT_BLOCK]).any():
                 yield [first], [block.astype("<f4").tobytes()]

@@ -4,9 +4,11 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
 from plumbline.llm import queries
+from plumbline.llm.arrays import add_rows
 from plumbline.llm.maxent import fit_maxent_model
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
@@ -28,6 +30,17 @@ def unigram_scores(rows: list[tuple], training_texts: list) -> list[tuple]:
     return scores
 
 
+@pytest.mark.parametrize("n_uses, n_rows", [(0, 3), (1, 1), (255, 1), (256, 40), (70_000, 9_000)])
+def test_gradient_rows_add_up_however_often_they_repeat(n_uses, n_rows):
+    dice = np.random.default_rng(4)
+    rows, values = dice.integers(n_rows, size=n_uses), dice.random((n_uses, 8))
+    found = dice.random((n_rows, 8))
+    expected = found.copy()
+    add_rows(found, rows, values)
+    np.add.at(expected, rows, values)
+    assert np.allclose(found, expected)
+
+
 def test_the_sample_corpus_is_counted_exactly_and_beats_the_unigram_model(spark):
     rows = [(row["doc_id"], row["text"]) for row in corpora.sample_rows()]
     training = [text for doc_id, text in rows if zlib.crc32(str(doc_id).encode()) % 7 != 2]
