@@ -7,7 +7,6 @@ off. The planes take about the entropy of the tokens, and answer questions witho
 
 import heapq
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 
@@ -15,15 +14,12 @@ from plumbline.llm.arrays import offsets_of
 
 
 class BitPlane:
-    """Packed bits with rank and select. The directory for those is built on first use."""
+    """Packed bits with rank and select. The directory for those is counted here, not stored."""
 
     def __init__(self, packed: bytes, size: int):
         self.packed, self.size = packed, size
         self._words = np.frombuffer(packed + bytes(8 - len(packed) % 8), "<u8")
-
-    @cached_property
-    def _ones_before(self) -> np.ndarray:
-        return offsets_of(np.bitwise_count(self._words))
+        self._ones_before = offsets_of(np.bitwise_count(self._words))
 
     @property
     def n_zeros(self) -> int:
