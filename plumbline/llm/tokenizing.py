@@ -8,10 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from plumbline.llm.arrays import offsets_of, ranges, raw_bytes
+from plumbline.llm.arrays import GrowingArray, offsets_of, ranges, raw_bytes
+from plumbline.llm.word_index import ABSENT, WordIndex
 from plumbline.llm.words import split_words
 
-MAX_REMEMBERED_BYTES = 32 << 20
+# The words and their index: room for about two million.
+MAX_REMEMBERED_BYTES = 64 << 20
 
 _MARKER = "\x7f"
 _WORDS_PER_TEXT = 32
@@ -61,33 +63,29 @@ class WordEncoder(TextEncoder):
         words = split_words(_with_loose_punctuation(texts), lower=False)
         distinct, numbers = words.numbered()
         entries = self._entries(distinct)
-        starts, ends = self._offsets[entries], self._offsets[entries + 1]
+        starts, ends = self._offsets.values[entries], self._offsets.values[entries + 1]
         lengths = (ends - starts).take(numbers)
-        ids = self._ids.take(ranges(starts.take(numbers), lengths))
+        ids = self._ids.values.take(ranges(starts.take(numbers), lengths))
         return ids, np.diff(offsets_of(lengths)[offsets_of(words.counts)])
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of these distinct words is remembered, once the new ones are added."""
         if self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._words, value_set=words)
-        entries = np.full(len(words), -1)
-        entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
-        new = np.flatnonzero(entries < 0)
+        entries = self._words.find(words)
+        new = np.flatnonzero(entries == ABSENT)
         is_plain = np.asarray(pc.ascii_is_alpha(words.take(new))) & self._passes_plain_words
         for some, way in (new[is_plain], self._encode_plain), (new[~is_plain], self._encode_words):
-            entries[some] = len(self._words) + np.arange(len(some))
-            self._remember(words.take(some), way)
+            entries[some] = self._remember(words.take(some), way)
         return entries
 
-    def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple]) -> None:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        calls = range(0, len(listed), _WORDS_PER_CALL)
-        encoded = [encode(listed[at : at + _WORDS_PER_CALL]) for at in calls]
-        lengths = np.concatenate([[len(self._ids)], *(lengths for _, lengths in encoded)])
-        self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.concatenate([self._offsets[:-1], lengths.cumsum()])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
+    def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple]) -> np.ndarray:
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(at, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            ids, lengths = encode(some.tolist())
+            self._offsets.extend(len(self._ids) + np.cumsum(lengths))
+            self._ids.extend(ids)
+        return self._words.add(words)
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
         """Hand words of A-Z and a-z straight to the model, if earlier steps only fold them."""
@@ -106,8 +104,9 @@ class WordEncoder(TextEncoder):
         return np.delete(ids, markers), np.diff(markers, prepend=-1) - 1
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._words = WordIndex()
+        self._ids = GrowingArray(np.zeros(0, np.uint32))
+        self._offsets = GrowingArray(np.zeros(1, np.int64))
 
 
 def _with_loose_punctuation(texts: pa.Array) -> pa.Array:

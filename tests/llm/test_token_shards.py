@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,6 +107,15 @@ def test_an_empty_table_is_an_empty_stream_and_is_not_overwritten(spark, tmp_pat
         write_token_shards(*arguments)
 
 
+@pytest.mark.parametrize("room", [50_000, 1 << 30])
+def test_ids_are_the_same_whether_words_are_remembered_or_forgotten(monkeypatch, room):
+    monkeypatch.setattr("plumbline.llm.tokenizing.MAX_REMEMBERED_BYTES", room)
+    encoder = WordEncoder(Tokenizer.from_file(tokenizer_file()).to_str())
+    texts = [row["text"] for row in corpora.sample_rows(scale="sf0.001")[:40]] + TRICKY_TEXTS
+    found = [[*encoder.encode(pa.array([text], pa.string()))[0], 2] for text in texts * 2]
+    assert found == encoded(texts, tokenizer_file(), 2) * 2
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).to_str())
