@@ -20,7 +20,7 @@ from plumbline.operators.portfolio.imports import (
     imported_holding_id,
     position_changes,
 )
-from plumbline.operators.relational import lookup, salted_lookup
+from plumbline.operators.relational import lookup, salted_lookup, with_keys_of
 from plumbline.session import checkpointed, concurrently, written
 from plumbline.sinks.dated import publish_tables
 from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, MergedTable, by_hash, by_month
@@ -30,6 +30,7 @@ from plumbline.sources.broker_imports import (
     parse_broker_imports,
     rejected_records,
 )
+from plumbline.sources.deliveries import Delivery
 from plumbline.sources.warehouse import Warehouse
 
 # A position that didn't come from the holdings table also has its import and record.
@@ -129,7 +130,9 @@ def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> Da
     action, and a rerun for the same date inserts nothing twice.
     """
     queue = action_queue_table(warehouse.spark, output_dir)
-    _catch_up(queue, action_states(warehouse.table("action_events")))
+    delivery = Delivery(warehouse, "action_events", f"{output_dir}/loaded_event_files")
+    _catch_up(queue, warehouse.table("action_events"), delivery.rows)
+    delivery.mark_loaded()
     own_run = F.col("suggested_for").eqNullSafe(F.lit(as_of))
     stored = queue.read()
 
@@ -140,12 +143,18 @@ def merge_action_queue(warehouse: Warehouse, as_of: date, output_dir: str) -> Da
     return matches
 
 
-def _catch_up(queue: MergedTable, logged: DataFrame) -> None:
-    """Store the actions that have new events. What no event says stays as it was suggested."""
+def _catch_up(queue: MergedTable, events: DataFrame, arrived: DataFrame) -> None:
+    """Judge again, by all their events, the actions that the `arrived` events mention.
+
+    What no event says stays as it was suggested.
+    """
     if not queue.last_commit()["partitions"]:
-        queue.replace(logged)
+        queue.replace(action_states(events))
         return
-    before = queue.read().select("action_id", F.struct("*").alias("before"))
+    mentioned = written(arrived.select("action_id").distinct())
+    logged = action_states(with_keys_of(events, mentioned, "action_id"))
+    stored = with_keys_of(queue.read(), mentioned, "action_id")
+    before = stored.select("action_id", F.struct("*").alias("before"))
     changed = checkpointed(
         logged.join(before, "action_id", "left").where(
             ~F.col("n_events").eqNullSafe(F.col("before.n_events"))

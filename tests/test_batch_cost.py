@@ -6,12 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from plumbline.plans.household_loads import merge_broker_holdings
+from plumbline.plans.household_loads import (
+    action_queue_table,
+    merge_action_queue,
+    merge_broker_holdings,
+)
 from plumbline.queries import streams_sql
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming import actions, portfolios
 from tests.builders import day, deliver, instant, write_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.plans import rows_scanned
 
 STORED = 48_000
@@ -103,3 +107,25 @@ def test_new_imports_write_only_their_own_portfolios(spark, tmp_path):
     # A position, a change and a review for each.
     assert cost_of(spark, tmp_path / "out", both_jobs)[1] == 3 * 50
     assert reviews.result().count() == 3_020
+
+
+def test_the_action_queue_judges_only_the_actions_that_new_files_mention(spark, tmp_path):
+    def event(number: int, action: int, status: str) -> dict:
+        month = action * 48 // STORED
+        created_at = instant(f"{2020 + month // 12}-{1 + month % 12:02d}-15")
+        return dict(event_id=number, action_id=f"{action:05}", status=status, created_at=created_at)
+
+    def merge() -> None:
+        merge_action_queue(Warehouse(spark, str(tmp_path)), day("2025-12-31"), f"{tmp_path}/out")
+
+    write_tables(tmp_path, holdings=[], portfolios=[])
+    for first in range(0, STORED, 1_000):
+        done = [event(n, n, "executed") for n in range(first, first + 1_000)]
+        deliver(tmp_path, "action_events", done)
+    merge()
+    deliver(tmp_path, "action_events", [event(STORED, 7, "failed"), event(7, 7, "executed")])
+    scanned, written = cost_of(spark, tmp_path / "out", merge)
+    one_month, listed_files = 1_000, 49
+    assert 0 < scanned < STORED / 10 and written == one_month + listed_files
+    failed = action_queue_table(spark, f"{tmp_path}/out").read().where("status != 'executed'")
+    assert rows_of(failed, "action_id", "status", "n_events") == [("00007", "failed", 2)]
