@@ -213,34 +213,40 @@ def fit_maxent_model(
     counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = F.col("n") >= lowest_kept_count(counts, "n", max_common_words)
-    common = counts.where(is_common).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, common_counts = _by_frequency(counts.where(is_common))
+    pa.default_memory_pool().release_unused()
 
-    common_counts = common["n"].to_numpy()
     slots = _slots(common_counts)
-    masses = np.bincount(slots, common_counts + 1, _N_SLOTS)
+    masses = np.bincount(slots, common_counts + 1.0, _N_SLOTS)
     masses[_RARE_SLOT] = n_tokens + n_words + 1 - masses.sum()
     weights = np.zeros((1 << table_bits, _FAN_OUT), np.float32)
-    words = WordIndex(common["word"].combine_chunks())
     network = _Network(features, np.exp(weights), words, common_counts, slots, masses)
 
     precision = np.full_like(weights, penalty)
     batch_of = F.pmod(F.xxhash64("text"), F.lit(n_batches))
-    # This keeps every sum of weights within what exp() can take in single precision.
-    largest = 40 / len(features)
     # A task sends a number for every weight, so it should read at least as many tokens.
     n_tasks = min(1 + n_tokens // (n_batches * weights.size), parallelism(docs.sparkSession))
     for update in range(n_batches * n_epochs):
         batch = texts.where(batch_of == update % n_batches).coalesce(n_tasks)
-        observed, expected = _feature_counts(batch, network)
-        curvature = (observed + expected) / 2
-        # A token's features all move at once, so each may take only its share of the step.
-        step = (observed - expected) / (precision + len(features) * curvature)
-        weights = np.clip(weights + step, -largest, largest)
+        _take_step(weights, precision, _feature_counts(batch, network), len(features))
         network = replace(network, factors=np.exp(weights))
-        precision += curvature
     return MaxentModel(n_tokens, network, counts.where(~is_common))
 
 
+def _take_step(
+    weights: np.ndarray, precision: np.ndarray, feature_counts: np.ndarray, n_features: int
+) -> None:
+    """Update the weights, and the precision that damps their later steps, in place."""
+    observed, expected = feature_counts
+    curvature = (observed + expected) / 2
+    # A token's features all move at once, so each may take only its share of the step.
+    weights += (observed - expected) / (precision + n_features * curvature)
+    # This keeps every product of factors within single precision.
+    largest = 40 / n_features
+    weights.clip(-largest, largest, out=weights)
+    precision += curvature
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     def merged() -> list:
         by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
@@ -258,11 +264,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield merged()
 
 
+def _by_frequency(counts: DataFrame) -> tuple[WordIndex, np.ndarray]:
+    """A bounded table's words and their counts, from the most frequent down."""
+    ranked = counts.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    n_uses = ranked["n"].to_numpy()
+    narrowest = np.min_scalar_type(n_uses.max(initial=0))
+    return WordIndex(ranked["word"].combine_chunks()), n_uses.astype(narrowest)
+
+
 def _slots(counts: np.ndarray) -> np.ndarray:
     """Slots for words in descending order of count: one each, and then bins of equal mass."""
     before = arrays.offsets_of(counts[_N_OWN_SLOTS:])
     shared = _N_OWN_SLOTS + before[:-1] * (_RARE_SLOT - _N_OWN_SLOTS) // max(before[-1], 1)
-    return np.concatenate([np.arange(min(len(counts), _N_OWN_SLOTS)), shared])
+    return np.concatenate([np.arange(min(len(counts), _N_OWN_SLOTS)), shared]).astype(np.uint8)
 
 
 def _feature_counts(texts: DataFrame, network: _Network) -> np.ndarray:
