@@ -78,10 +78,11 @@ def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     last = last_uses.take(rows)
     repeats = np.flatnonzero(last != uses)
 
-    sums = table.take(rows, axis=0)
-    sums += values
+    sums = values.astype(table.dtype)
     cells = np.arange(width)[:, None] + last.take(repeats).astype(np.intp) * width
     np.add.at(sums.reshape(-1), cells.ravel(), values.take(repeats, axis=0).T.ravel())
+    # The table comes last, or a large total would round away small values one by one.
+    sums += table.take(rows, axis=0)
     whole_row = f"V{width * table.itemsize}"
     table.view(whole_row).put(rows, sums.view(whole_row))
 

@@ -1,50 +1,49 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-Words are ranked by frequency into 16 classes of 16 slots. The most frequent have a slot each, and
-the others share slots in proportion to their counts:
+Every training word is a leaf of a 16-way Huffman tree of classes, and so is the unknown word:
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
+    P(word | history) = the product of P(child | class, history) from the root down to the word
 
-The first two factors are softmaxes over n-gram and skip features, hashed into one table (Mikolov
-et al., 2011). A token costs the same however large the vocabulary is. With all weights at zero
-this is the add-one unigram model, so whatever the score gains on that comes from the history.
+Each factor is a softmax over n-gram and skip features, hashed into one table (Mikolov et al., 2011)
+that grows with the corpus. With all weights at zero this is the add-one unigram model, so whatever
+the score gains on that comes from the history.
 
 Tokens are the words between ASCII white space, with A-Z folded, and one end per text.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import arrays
-from plumbline.llm.batches import annotate, map_batches, pieces, unused_name, well_formed
+from plumbline.llm.batches import annotate, map_batches, pieces, well_formed
 from plumbline.llm.counting import lowest_kept_count
 from plumbline.llm.word_index import ABSENT, WordIndex
 from plumbline.llm.words import hash_strings, split_words
-from plumbline.operators.relational import lookup, spread
-from plumbline.session import parallelism, staged
+from plumbline.operators.relational import spread
+from plumbline.session import empty_frame, staged
 
 # Each feature lists how far back its words stand: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
 MAX_COMMON_WORDS = 500_000
 
 _FAN_OUT = 16
-_N_SLOTS = _FAN_OUT**2
-_N_OWN_SLOTS = 208
-_RARE_SLOT = _N_SLOTS - 1
+_LEAST_ROWS = 1 << 17
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-# Words and gradients are summed over large pieces. The network runs on pieces that fit a cache.
+# Words are summed over large pieces. The network runs on pieces that fit a cache.
 _SUMMED_BYTES = 4 << 20
 _SCORED_BYTES = 1 << 20
 _TOKENS_PER_STEP = 4096
 _COUNTED_WORDS_PER_FLUSH = 1_000_000
-_ROWS_PER_GRADIENT_BLOCK = 1024
+_ROWS_PER_BLOCK = 1024
+_LEARNED = "first long, weights binary, precision binary"
 
 
 class _Tokens:
@@ -70,10 +69,68 @@ class _Tokens:
             yield arrays.mix(combined)
 
 
+class _Vocabulary:
+    """All words of a table of counts, numbered: common ones, rare ones, and the unknown word.
+
+    Rare words are held as 64-bit hashes, without their spelling.
+    """
+
+    def __init__(self, counts: DataFrame, max_common_words: int):
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                yield hash_strings(batch["word"]).view(np.int64), batch["n"]
+
+        is_common = F.col("n") >= lowest_kept_count(counts, "n", max_common_words)
+        self._common, common_counts = _by_frequency(counts.where(is_common))
+        rare = map_batches(counts.where(~is_common), hashed, "hash long, n long")
+        rare = rare.toArrow().sort_by("hash")
+        self._rare = rare["hash"].to_numpy()
+        self.counts = np.concatenate([common_counts, rare["n"].to_numpy(), [0]], dtype=np.int64)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        numbers = self._common.find(words)
+        others = np.flatnonzero(numbers == ABSENT)
+        numbers[others] = len(self.counts) - 1
+        if len(self._rare):
+            hashes = hash_strings(words.take(others)).view(np.int64)
+            at = self._rare.searchsorted(hashes)
+            is_rare = self._rare.take(at, mode="clip") == hashes
+            numbers[others[is_rare]] = len(self._common) + at[is_rare]
+        return numbers
+
+
+class _Tree:
+    """A Huffman tree over words of the given masses. Its last class is the root.
+
+    `priors` has the masses of each class's children. A word's or a class's cell is its place there.
+    """
+
+    def __init__(self, masses: np.ndarray):
+        n_words = len(masses)
+        n_classes = max(-(-(n_words - 1) // (_FAN_OUT - 1)), 1)
+        # Leaves without mass fill up the lightest class.
+        n_leaves = n_classes * (_FAN_OUT - 1) + 1
+        waiting, masses = np.arange(n_leaves), np.pad(masses, (0, n_leaves - n_words))
+        cells, priors = (np.empty(n_classes * _FAN_OUT, kind) for kind in (np.int64, np.float32))
+        done = 0
+        while len(waiting) > 1:
+            order = np.argsort(masses, kind="stable")
+            waiting, masses = waiting[order], masses[order]
+            # All that are no heavier than the next class can be grouped in one go.
+            n = masses.searchsorted(masses[:_FAN_OUT].sum(), "right") // _FAN_OUT * _FAN_OUT
+            cells[waiting[:n]], priors[done : done + n] = done + np.arange(n), masses[:n]
+            classes = np.arange(done, done + n, _FAN_OUT) // _FAN_OUT
+            waiting = np.append(waiting[n:], n_leaves + classes)
+            masses = np.append(masses[n:], masses[:n].reshape(-1, _FAN_OUT).sum(axis=1))
+            done += n
+        self.word_cells, self.class_cells = cells[:n_words], cells[n_leaves:]
+        self.priors = priors.reshape(-1, _FAN_OUT)
+
+
 class _Choices(NamedTuple):
     """One softmax for some `tokens`: their `rows` of the table, and the outcome that came."""
 
-    tokens: slice
+    tokens: np.ndarray
     rows: np.ndarray
     probabilities: np.ndarray
     outcomes: np.ndarray
@@ -81,71 +138,56 @@ class _Choices(NamedTuple):
 
 @dataclass(frozen=True)
 class _Network:
-    """The part of the model that tasks hold. Its size is fixed by the parameters.
+    """The part of the model that tasks hold. It grows with the corpus.
 
     `factors` are the exponentials of the weights, so a softmax needs only products.
     """
 
     features: Sequence[Sequence[int]]
     factors: np.ndarray
-    common_words: WordIndex
-    common_counts: np.ndarray
-    common_slots: np.ndarray
-    slot_masses: np.ndarray
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slots of distinct words, and their counts if they are common, else 0."""
-        numbers = self.common_words.find(words)
-        found = np.flatnonzero(numbers != ABSENT)
-        entries = numbers[found]
-        slots, counts = np.full(len(words), _RARE_SLOT), np.zeros(len(words), np.int64)
-        slots[found], counts[found] = self.common_slots[entries], self.common_counts[entries]
-        return slots, counts
-
-    def choices(self, tokens: _Tokens, slots: np.ndarray) -> Iterator[_Choices]:
-        """The choice of a class and of a slot for all tokens, a cache's worth at a time."""
-        last_row, ones = len(self.factors) - 1, np.ones(_FAN_OUT, np.float32)
+    vocabulary: _Vocabulary
+    tree: _Tree
+
+    def choices(self, tokens: _Tokens, words: np.ndarray) -> Iterator[_Choices]:
+        """Every choice from each token's word up to the root, a cache's worth at a time."""
+        n_rows, ones = len(self.factors), np.ones(_FAN_OUT, np.float32)
         hashes = tokens.feature_hashes(self.features)
-        first_rows = np.array([each.view(np.int64) & last_row for each in hashes])
-        slot_priors = self.slot_masses.astype(np.float32).reshape(_FAN_OUT, _FAN_OUT)
-        class_priors = slot_priors.sum(axis=1)
-        for start in range(0, len(slots), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            classes, places = np.divmod(slots[step], _FAN_OUT)
-            in_class = (first_rows[:, step] + 1 + classes) & last_row
-            for rows, priors, outcomes in (
-                (first_rows[:, step], class_priors, classes),
-                (in_class, slot_priors.take(classes, axis=0), places),
-            ):
-                odds = self.factors.take(rows[0], axis=0)
-                for more in rows[1:]:
-                    odds *= self.factors.take(more, axis=0)
-                odds *= priors
+        first_rows = np.array([each >> 2 for each in hashes]).view(np.int64)
+        live, cells = np.arange(len(words)), self.tree.word_cells.take(words)
+        while len(live):
+            classes, places = cells // _FAN_OUT, cells & (_FAN_OUT - 1)
+            for start in range(0, len(live), _TOKENS_PER_STEP):
+                step = slice(start, start + _TOKENS_PER_STEP)
+                rows = (first_rows.take(live[step], axis=1) + classes[step]) % n_rows
+                odds = self.tree.priors.take(classes[step], axis=0)
+                for each in rows:
+                    odds *= self.factors.take(each, axis=0)
                 odds /= np.einsum("ij,j->i", odds, ones)[:, None]
-                yield _Choices(step, rows, odds, outcomes)
+                yield _Choices(live[step], rows, odds, places[step])
+            has_parent = np.flatnonzero(classes < len(self.tree.class_cells))
+            live, cells = live[has_parent], self.tree.class_cells.take(classes[has_parent])
 
-    def feature_counts(self, batch: pa.RecordBatch) -> np.ndarray:
+    def feature_counts(self, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         """How often each weight's outcome came, and how often the model expected it."""
-        sums = np.zeros((2, *self.factors.shape), np.float32)
+        observed, expected = (np.zeros(self.factors.shape, of) for of in (np.uint32, np.float32))
         # Scattered additions cost by their number, so two floats go as one complex number.
-        observed, expected = sums[0].reshape(-1), sums[1].view(np.complex64)
-        for piece in pieces([batch], _SCORED_BYTES):
+        cells, pairs = observed.reshape(-1), expected.view(np.complex64)
+        for piece in pieces(batches, _SCORED_BYTES):
             tokens = _Tokens(piece["text"])
-            slots, _ = self.look_up(tokens.vocabulary)
-            for choice in self.choices(tokens, slots.take(tokens.numbers)):
+            words = self.vocabulary.find(tokens.vocabulary).take(tokens.numbers)
+            for choice in self.choices(tokens, words):
                 for rows in choice.rows:
-                    np.add.at(observed, rows * _FAN_OUT + choice.outcomes, np.float32(1))
-                    arrays.add_rows(expected, rows, choice.probabilities.view(np.complex64))
-        return sums
+                    np.add.at(cells, rows * _FAN_OUT + choice.outcomes, np.uint32(1))
+                    arrays.add_rows(pairs, rows, choice.probabilities.view(np.complex64))
+        return observed, expected
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """A trained model. The counts of its `rare_words` stay in a table, which grows as it needs."""
+    """A trained model: the number of tokens it learned from, and its broadcast network."""
 
     n_tokens: int
-    network: _Network
-    rare_words: DataFrame
+    network: Broadcast
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with `n_tokens, n_known, base_score, score` in place of `text`.
@@ -155,46 +197,27 @@ class MaxentModel:
         word with a count of 0. A null or empty text is its end alone. Each row is scored by its
         text, so null ids, repeated rows and empty tables need no care. Other columns pass through.
         """
-        network, all_mass = self.network, self.network.slot_masses.sum()
 
         def work(texts: pa.Array) -> tuple:
-            """Score as if only the common words were known, and list the other words."""
-            tokens = _Tokens(texts)
-            slots, counts = network.look_up(tokens.vocabulary)
-            logs = np.log10((counts + 1) / network.slot_masses[slots]).take(tokens.numbers)
-            for choice in network.choices(tokens, slots.take(tokens.numbers)):
+            network, tokens = self.network.value, _Tokens(texts)
+            words = network.vocabulary.find(tokens.vocabulary).take(tokens.numbers)
+            logs = np.zeros(len(words))
+            for choice in network.choices(tokens, words):
                 chosen = choice.probabilities[np.arange(len(choice.outcomes)), choice.outcomes]
                 logs[choice.tokens] += np.log10(chosen)
-            starts = arrays.offsets_of(tokens.counts)[:-1]
-            base = np.add.reduceat(np.log10((counts + 1) / all_mass).take(tokens.numbers), starts)
-            is_rare = (counts == 0).take(tokens.numbers)
-            n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
-            rare = arrays.to_lists(tokens.vocabulary.take(tokens.numbers[is_rare]), n_rare)
-            return tokens.counts, tokens.counts - n_rare, base, np.add.reduceat(logs, starts), rare
-
-        row, rare, found = (unused_name(docs, name) for name in ("row_id", "rare", "found"))
-        figures = "n_tokens long, n_known long, base_score double, score double"
-        added = f"{figures}, {rare} array<string>"
-        scored = annotate(docs, work, added, drop=["text"], piece_bytes=_SCORED_BYTES)
-        scored = staged(scored.withColumn(row, F.monotonically_increasing_id()))
-
-        # Under either model, a rare word is likelier than an unknown one by its count plus one.
-        uses = scored.select(F.col(row).alias("row"), F.explode(rare).alias("word"))
-        total = F.struct(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
-        known = lookup(uses, self.rare_words, "word").groupBy("row").agg(total).toDF(row, found)
-        n, gain = (F.coalesce(F.col(found)[name], F.lit(0)) for name in ("n", "gain"))
-        mended = {
-            "n_known": F.col("n_known") + n,
-            "base_score": F.col("base_score") + gain,
-            "score": F.col("score") + gain,
-        }
-        return scored.join(known, row, "left").withColumns(mended).drop(row, rare, found)
+            counts = network.vocabulary.counts.take(words)
+            base = np.log10((counts + 1) / (self.n_tokens + len(network.vocabulary.counts)))
+            starts, figures = arrays.offsets_of(tokens.counts)[:-1], (np.sign(counts), base, logs)
+            return tokens.counts, *(np.add.reduceat(each, starts) for each in figures)
+
+        added = "n_tokens long, n_known long, base_score double, score double"
+        return annotate(docs, work, added, drop=["text"], piece_bytes=_SCORED_BYTES)
 
 
 def fit_maxent_model(
     docs: DataFrame,
     features: Sequence[Sequence[int]] = FEATURES,
-    table_bits: int = 17,
+    table_bits: int | None = None,
     n_batches: int = 4,
     n_epochs: int = 1,
     penalty: float = 12.0,
@@ -202,35 +225,38 @@ def fit_maxent_model(
 ) -> MaxentModel:
     """Count and train on every `text`. Without rows, all tokens are unknown and score 0.
 
-    The table has 2^`table_bits` rows of 16 weights. Texts are hashed into `n_batches`. For each,
-    the tasks sum the gradient of the likelihood, a shuffle adds up their sums, and the weights
-    take a diagonal Newton step that `penalty` damps. So the partitioning has no effect on them.
+    The table has a weight for each training token, in rows of 16, and at least 2^17 rows;
+    `table_bits` sets 2^`table_bits` rows instead. A task holds all of it: 12 bytes a weight to
+    train, and 4 to score.
+
+    Texts are hashed into `n_batches`. For each, the tasks sum the gradient of the likelihood, a
+    shuffle adds up their sums, and the weights take a diagonal Newton step that `penalty` damps.
+    So the partitioning has no effect on them.
 
-    Up to `max_common_words` counts are sent to the tasks. Scoring joins the others.
+    Up to `max_common_words` go to the tasks spelled out, and the others as hashes. The model
+    predicts both kinds alike.
     """
-    texts = docs.select(well_formed().alias("text"))
+    spark, texts = docs.sparkSession, docs.select(well_formed().alias("text"))
     counts = map_batches(texts, _count_words, "word string, n long")
     counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_common = F.col("n") >= lowest_kept_count(counts, "n", max_common_words)
-    words, common_counts = _by_frequency(counts.where(is_common))
+    vocabulary = _Vocabulary(counts, max_common_words)
     pa.default_memory_pool().release_unused()
 
-    slots = _slots(common_counts)
-    masses = np.bincount(slots, common_counts + 1.0, _N_SLOTS)
-    masses[_RARE_SLOT] = n_tokens + n_words + 1 - masses.sum()
-    weights = np.zeros((1 << table_bits, _FAN_OUT), np.float32)
-    network = _Network(features, np.exp(weights), words, common_counts, slots, masses)
+    n_tokens, tree = int(vocabulary.counts.sum()), _Tree(vocabulary.counts + 1)
+    n_rows = max(-(-n_tokens // _FAN_OUT), _LEAST_ROWS) if table_bits is None else 1 << table_bits
+    network = _Network(features, np.ones((n_rows, _FAN_OUT), np.float32), vocabulary, tree)
 
-    precision = np.full_like(weights, penalty)
-    batch_of = F.pmod(F.xxhash64("text"), F.lit(n_batches))
-    # A task sends a number for every weight, so it should read at least as many tokens.
-    n_tasks = min(1 + n_tokens // (n_batches * weights.size), parallelism(docs.sparkSession))
+    learned, batch_of = empty_frame(spark, _LEARNED), F.pmod(F.xxhash64("text"), F.lit(n_batches))
+    # A task sends a number for every weight, so a core runs only one, and small corpora use fewer.
+    n_tasks = min(1 + n_tokens // (_LEAST_ROWS * _FAN_OUT), spark.sparkContext.defaultParallelism)
     for update in range(n_batches * n_epochs):
         batch = texts.where(batch_of == update % n_batches).coalesce(n_tasks)
-        _take_step(weights, precision, _feature_counts(batch, network), len(features))
-        network = replace(network, factors=np.exp(weights))
-    return MaxentModel(n_tokens, network, counts.where(~is_common))
+        sent = spark.sparkContext.broadcast(network)
+        learned = staged(_stepped(learned, _feature_counts(batch, sent), penalty, len(features)))
+        sent.destroy()
+        for first, block in learned.select("first", "weights").toLocalIterator(True):
+            network.factors[first : first + _ROWS_PER_BLOCK] = np.exp(_rows_of(block))
+    return MaxentModel(n_tokens, spark.sparkContext.broadcast(network))
 
 
 def _take_step(
@@ -272,37 +298,42 @@ def _by_frequency(counts: DataFrame) -> tuple[WordIndex, np.ndarray]:
     return WordIndex(ranked["word"].combine_chunks()), n_uses.astype(narrowest)
 
 
-def _slots(counts: np.ndarray) -> np.ndarray:
-    """Slots for words in descending order of count: one each, and then bins of equal mass."""
-    before = arrays.offsets_of(counts[_N_OWN_SLOTS:])
-    shared = _N_OWN_SLOTS + before[:-1] * (_RARE_SLOT - _N_OWN_SLOTS) // max(before[-1], 1)
-    return np.concatenate([np.arange(min(len(counts), _N_OWN_SLOTS)), shared]).astype(np.uint8)
+def _rows_of(block: bytes) -> np.ndarray:
+    return np.frombuffer(block, "<f4").reshape(-1, _FAN_OUT)
 
 
-def _feature_counts(texts: DataFrame, network: _Network) -> np.ndarray:
-    """The network's `feature_counts` over all texts. Each task sends one table, in blocks."""
-    shape = (2, *network.factors.shape)
+def _feature_counts(texts: DataFrame, network: Broadcast) -> DataFrame:
+    """The network's `feature_counts` of each task's texts, in blocks named by their `first` row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        sums = np.zeros(shape)
-        for piece in pieces(batches, _SUMMED_BYTES):
-            sums += network.feature_counts(piece)
-        for first in range(0, shape[1], _ROWS_PER_GRADIENT_BLOCK):
-            if (block := sums[:, first : first + _ROWS_PER_GRADIENT_BLOCK]).any():
-                yield [first], [block.astype("<f4").tobytes()]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        totals = {}
-        for batch in batches:
-            for first, block in zip(batch["first"].to_pylist(), batch["block"]):
-                values = np.frombuffer(block.as_buffer(), "<f4").astype(np.float64)
-                totals[first] = totals.get(first, 0) + values
-        yield list(totals), [total.astype("<f4").tobytes() for total in totals.values()]
-
-    schema = "first int, block binary"
-    blocks = map_batches(texts, count, schema)
-    sums = np.zeros(shape, np.float32)
-    for first, block in staged(map_batches(spread(blocks, "first"), add_up, schema)).collect():
-        rows = slice(first, first + _ROWS_PER_GRADIENT_BLOCK)
-        sums[:, rows] = np.frombuffer(block, "<f4").reshape(2, -1, _FAN_OUT)
-    return sums
+        sums = network.value.feature_counts(batches)
+        for first in range(0, len(sums[0]), _ROWS_PER_BLOCK):
+            block = np.array([each[first : first + _ROWS_PER_BLOCK] for each in sums], "<f4")
+            if block.any():
+                yield [first], [block.tobytes()]
+
+    return map_batches(texts, count, "first long, counts binary")
+
+
+def _stepped(learned: DataFrame, counts: DataFrame, penalty: float, n_features: int) -> DataFrame:
+    """The blocks of weights and of their precision, after a step on the sum of their counts."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        totals, states = {}, {}
+        for row in rows:
+            first = row["first"]
+            if row["counts"] is None:
+                states[first] = [_rows_of(row[name]).copy() for name in ("weights", "precision")]
+            else:
+                totals[first] = totals.get(first, 0) + _rows_of(row["counts"]).astype(np.float64)
+        for first, total in totals.items():
+            sums = total.reshape(2, -1, _FAN_OUT)
+            if first not in states:
+                states[first] = [np.full(sums[0].shape, start, "<f4") for start in (0, penalty)]
+            _take_step(*states[first], sums, n_features)
+        for first, (weights, precision) in states.items():
+            yield [first], [weights.tobytes()], [precision.tobytes()]
+
+    blocks = counts.unionByName(learned, allowMissingColumns=True)
+    return map_batches(spread(blocks, "first"), step, _LEARNED)

@@ -63,6 +63,22 @@ def test_skip_features_are_learned_alike_on_any_partitioning(spark):
     assert one == pytest.approx(other, rel=1e-5)
 
 
+@pytest.mark.parametrize("max_common_words", [10, 10_000])
+def test_every_word_is_predicted_from_its_history(spark, max_common_words):
+    docs = corpora.frame(spark, [(f"a{n:03} b{n:03}",) for n in range(600)] * 10, "text")
+    model = fit_maxent_model(docs, n_batches=1, max_common_words=max_common_words)
+    probes = [f"a{n:03} b{n ^ swap:03}" for n in range(600) for swap in (0, 1)]
+    found = model.score(corpora.frame(spark, list(enumerate(probes))))
+    scores = np.array([score for _, score in sorted(rows_of(found, "doc_id", "score"))])
+    assert (scores[::2] > scores[1::2] + 0.1).all()
+
+
+def test_the_table_grows_with_the_corpus(spark):
+    docs = spark.range(300).selectExpr("repeat('a b ', 4000) AS text")
+    model = fit_maxent_model(docs, n_batches=1)
+    assert model.network.value.factors.size >= model.n_tokens == 300 * 8001
+
+
 def test_the_probabilities_of_all_texts_sum_to_one(spark):
     docs = corpora.frame(spark, [("",)] * 200 + [("a",)] * 20 + [("a b",)] * 3, "text")
     model = fit_maxent_model(docs, table_bits=8, n_batches=1, max_common_words=2)
