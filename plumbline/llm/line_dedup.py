@@ -1,10 +1,11 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits."""
 
 from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +18,45 @@ from plumbline.operators.relational import never_broadcast
 from plumbline.session import staged
 
 BLOCK_CHARS = 500_000
+CHARS_PER_EDIT = 10
 
 # A line counts as at least this long, which bounds the number of lines in a block.
 _LEAST_LOAD = 250
 _PAIRS_PER_WAVE = 50_000
 
 
+class _Band(NamedTuple):
+    """The lengths of the lines that are compared with each other within `n_edits`."""
+
+    n_edits: int
+    shortest: int
+    longest: float = np.inf
+
+    def places(self, texts: pa.Array) -> np.ndarray:
+        lengths = pc.utf8_length(texts).to_numpy()
+        return np.flatnonzero((self.shortest <= lengths) & (lengths <= self.longest))
+
+
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = 3, min_chars: int = 30, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    max_edits: int = 3,
+    min_chars: int | None = None,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The documents with repeated lines cut from `text`, and `n_lines, exact_lines, near_lines`.
 
     Lines end at a line feed and are ordered by `doc_id`, then by place. A line goes if an earlier
     one equals it (`exact_lines`, numbered from 0), or else if an earlier one, kept or not, is
-    within `max_edits` edits of it and both have `min_chars` code points (`near_lines`).
+    close to it (`near_lines`): within one edit for every ten code points of the shorter line, up
+    to `max_edits`. So "Yes." is no repeat of "No.". Given `min_chars`, lines of at least that many
+    code points may differ by all `max_edits` instead, and shorter ones by none.
 
     Blank lines stay. A null text stays null and has no lines; a text that loses every line
     becomes empty. A null id comes first, and texts that share an id are ordered by their hash.
     Rows equal in id and text are one document, and each gets its result. Lines of any length are
     compared whole, and other columns pass through.
     """
-    if not 0 <= max_edits <= 31 or min_chars <= 2 * max_edits:
+    if not 0 <= max_edits <= 31 or (min_chars is not None and min_chars <= 2 * max_edits):
         raise ValueError("max_edits must be 0 to 31, and min_chars more than twice as much")
     document = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     all_lines = F.split(well_formed(), "\n")
@@ -51,7 +70,9 @@ def deduplicate_lines(
         .select("text", "rank", F.length("text").alias("n_chars"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    near = _near_repeats(first_seen.where(F.col("n_chars") >= min_chars), max_edits, block_chars)
+    bands = _scaled_bands(max_edits) if min_chars is None else [_Band(max_edits, min_chars)]
+    compared = first_seen.where(F.col("n_chars") >= bands[0].shortest)
+    near = _near_repeats(compared, bands, block_chars)
 
     is_near, number = F.col("label").isNotNull(), F.col("rank.number")
     owner, verdict, split = (unused_name(docs, name) for name in ("owner", "verdict", "split"))
@@ -70,6 +91,14 @@ def deduplicate_lines(
     return cut.drop(owner, verdict, split)
 
 
+def _scaled_bands(max_edits: int) -> list[_Band]:
+    """A band per number of edits. Each reaches into the next, to hold its lines' partners."""
+    fewer = (
+        _Band(n, n * CHARS_PER_EDIT, (n + 1) * CHARS_PER_EDIT - 1 + n) for n in range(1, max_edits)
+    )
+    return [*fewer, _Band(max_edits, max_edits * CHARS_PER_EDIT)]
+
+
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(WHITE_SPACE.decode())) == ""
 
@@ -91,19 +120,29 @@ def _cut(lines: Column, verdict: Column) -> dict[str, Column]:
     }
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, block_chars: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, bands: list[_Band], block_chars: int) -> DataFrame:
     """The `id`s of the distinct lines that are close to one of lower `rank`, under one `label`."""
 
     def postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, is_own = Lines(texts, max_edits).signatures(range(max_edits + 1))
-        return keys.ravel(), np.full(len(texts), len(is_own)), np.tile(is_own, len(texts))
+        parts = []
+        for band in bands:
+            at = band.places(texts)
+            keys, is_own = Lines(texts.take(at), band.n_edits).signatures(range(band.n_edits + 1))
+            parts.append((keys.ravel(), np.repeat(at, len(is_own)), np.tile(is_own, len(at))))
+        keys, owners, is_own = map(np.concatenate, zip(*parts))
+        order = np.argsort(owners, kind="stable")
+        return keys[order], np.bincount(owners, minlength=len(texts)), is_own[order]
+
+    def work(tiles: pa.RecordBatch) -> Iterator[list]:
+        for band in bands:
+            if len(at := band.places(tiles["text"])):
+                yield from _repeats_in_tiles(tiles.take(at), band.n_edits)
 
     def found_in(tiles: DataFrame) -> DataFrame:
-        work = partial(_repeats_in_tiles, max_edits=max_edits)
         found = map_tiles(tiles, lines.select("id", "rank", "text"), work, "id long", "rank")
         return found.withColumn("label", F.lit(1))
 
-    n_postings = lines.count() * (max_edits + 1) ** 3 / 2
+    n_postings = lines.count() * (bands[-1].n_edits + 1) ** 3 / 2
     cells = shared_keys(lines, postings, n_postings, PIECE_BYTES // 2).select("anchor", "id")
     loads = lines.select("id", "rank", F.greatest("n_chars", F.lit(_LEAST_LOAD)).alias("load"))
     tiling = Tiling(cells.distinct().join(loads, "id"), block_chars)

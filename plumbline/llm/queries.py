@@ -120,7 +120,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that repeat an earlier one within three edits."""
+    """Each text without the lines that repeat an earlier one, exactly or nearly.
+
+    Two lines may differ by one edit from 10 code points, by two from 20 and by three from 30.
+    """
     return deduplicate_lines(read_table(spark, data_dir).select("doc_id", "text"))
 
 

@@ -71,6 +71,23 @@ def test_removed_lines_equal_brute_force(spark, block_chars):
     assert_rows(rows_of(found), expected_rows(texts, 3, 12))
 
 
+def test_shorter_lines_are_allowed_fewer_edits(spark):
+    # These lines and their corruptions are made up for the test.
+    dice, lines = random.Random(5), ["Are, is anwh reenen.", "Are. Is anwh reenen.", "No.", "Yes."]
+    for length in [*range(7, 35)] * 12:
+        base = dice.choices("abcdé😀", k=length)
+        lines += map("".join, (base, corpora.edited(dice, base, dice.randint(1, 4), list("xy"))))
+    lines = list(dict.fromkeys(lines))
+    expected = [
+        at
+        for at, line in enumerate(lines)
+        if any(is_within(line, old, min(len(line), len(old), 30) // 10) for old in lines[:at])
+    ]
+    found = deduplicate_lines(corpora.frame(spark, list(enumerate(lines))))
+    assert sorted(row.doc_id for row in found.collect() if row.near_lines) == expected
+    assert 1 in expected and 3 not in expected
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(1, "a\nb\nb"), (1, "a\nb\nb"), (None, "a"), (2, "b")]
     docs = corpora.with_clashing_columns(corpora.frame(spark, rows), "owner split id n_lines")
