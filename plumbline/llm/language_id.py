@@ -7,7 +7,7 @@ each distinct word once.
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import multipliers, owners_of
-from plumbline.llm.batches import annotate, map_batches, pieces, well_formed, without_flagged
+from plumbline.llm.arrays import from_lists, multipliers, offsets_of, owners_of, ranges
+from plumbline.llm.batches import (
+    annotate,
+    map_batches,
+    pieces,
+    unused_name,
+    well_formed,
+    without_flagged,
+)
 from plumbline.llm.counting import lowest_kept_count
 from plumbline.llm.words import NOT_ALPHABETIC, code_points, split_words
+from plumbline.operators.relational import lookup
 from plumbline.session import staged
 
 UNDETERMINED = "und"
-MAX_NGRAMS = 1_000_000
+MAX_HELD_NGRAMS = 1_000_000
 
 # About as many letters as Unicode has. A model's last resort is to find all equally likely.
 _ALPHABET_SIZE = 1 << 17
@@ -60,12 +68,60 @@ class CharacterModel(NamedTuple):
         return -np.log2(probability)
 
 
+class StoredModels(NamedTuple):
+    """Models too large for a task: their sorted `names`, and a table of `lang, ngram, share`."""
+
+    names: list[str]
+    shares: DataFrame
+
+    def text_bits(self, texts: DataFrame, order: int) -> DataFrame:
+        """`row, bits` for each `text, row` that has symbols: its cost under each model."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for piece in pieces(batches):
+                spelling = _Spelling(piece["text"], order)
+                owners, numbers, counts = spelling.counts_by_text()
+                yield piece["row"].take(owners), spelling.strings().take(numbers), counts
+
+        uses = staged(map_batches(texts, count, "row long, ngram string, n long"))
+        costs = staged(self._bits(uses.select("ngram").distinct(), order))
+        totals = (F.sum(F.col("n") * F.col("bits")[at]) for at in range(len(self.names)))
+        return lookup(uses, costs, "ngram").groupBy("row").agg(F.array(*totals).alias("bits"))
+
+    def _bits(self, ngrams: DataFrame, order: int) -> DataFrame:
+        """`ngram, bits`, like `CharacterModel.bits`. Every model knows the empty context."""
+        length = F.length("ngram").alias("length")
+        shares = self.shares.select("lang", length, F.col("ngram").alias("part"), "share")
+        contexts = self.shares.groupBy("lang", length, F.left("ngram", length - 1).alias("part"))
+        leftovers = contexts.agg((1 - F.sum("share")).alias("leftover"))
+        entry = F.struct("lang", "length", "share", "leftover")
+        entries = shares.unionByName(leftovers, allowMissingColumns=True)
+        entries = entries.groupBy(F.concat_ws(":", "length", "part").alias("key"))
+        entries = entries.agg(F.collect_list(entry).alias("entries"))
+
+        keys, probability = [], F.lit(1 / _ALPHABET_SIZE)
+        for n in range(1, order + 1):
+            parts = (F.substring("ngram", order - n + 1, size) for size in (n - 1, n))
+            keys += [F.concat(F.lit(f"{n}:"), part) for part in parts]
+            leftover, share = (
+                F.coalesce(F.max(F.when(F.col("length") == n, F.col(name))), F.lit(default))
+                for name, default in (("leftover", 1.0), ("share", 0.0))
+            )
+            probability = probability * leftover + share
+        asked = ngrams.select("ngram", F.explode(F.array(*keys)).alias("key"))
+        found = lookup(asked, entries, "key").where(F.col("entries").isNotNull())
+        found = found.select("ngram", F.inline("entries"))
+        costs = found.groupBy("ngram", "lang").agg((-F.log2(probability)).alias("bits"))
+        by_name = F.sort_array(F.collect_list(F.struct("lang", "bits")))
+        return costs.groupBy("ngram").agg(by_name["bits"].alias("bits"))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A model per language, and `limits`: its usual cross-entropy and the tolerance above that."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | StoredModels
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -80,7 +136,23 @@ class LanguageIdentifier:
         no care, and other columns pass through.
         """
         added = "lang_pred string, score double, cross_entropy double, n_symbols long"
-        return annotate(docs, self._identified, f"{added}, rejected boolean")
+        added = f"{added}, rejected boolean"
+        if not isinstance(self.models, StoredModels):
+            return annotate(docs, self._identified, added)
+
+        # Tasks can't be sent a table, so they judge without the models.
+        names, judge = self.models.names, replace(self, models={})
+
+        def work(texts: pa.Array, costs: pa.Array) -> tuple:
+            by_model = from_lists(costs)[0].reshape(len(texts), len(names)).T
+            return judge._judged(_Spelling(texts, judge.order), names, list(by_model))
+
+        row, bits = (unused_name(docs, name) for name in ("row_id", "bits"))
+        docs = staged(docs.withColumn(row, F.monotonically_increasing_id()))
+        texts = docs.select(well_formed(), row).toDF("text", "row")
+        costed = docs.join(self.models.text_bits(texts, self.order).toDF(row, bits), row, "left")
+        reads = [well_formed(), F.coalesce(bits, F.array_repeat(F.lit(0.0), len(names)))]
+        return annotate(costed, work, added, reads, drop=[row, bits])
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, that `identify` doesn't reject."""
@@ -88,9 +160,12 @@ class LanguageIdentifier:
 
     def _identified(self, texts: pa.Array) -> tuple:
         spelling, names = _Spelling(texts, self.order), sorted(self.models)
-        n_symbols = spelling.text_totals(np.ones(len(spelling.ngrams))).astype(np.int64)
         costs = [spelling.text_totals(self.models[name].bits(spelling.ngrams)) for name in names]
-        bits = np.array(costs or [np.zeros(len(texts))])
+        return self._judged(spelling, names, costs)
+
+    def _judged(self, spelling: "_Spelling", names: list[str], costs: list[np.ndarray]) -> tuple:
+        n_symbols = spelling.text_totals(np.ones(len(spelling.ngrams))).astype(np.int64)
+        bits = np.array(costs or [np.zeros(len(n_symbols))])
         is_known = spelling.has_letters & bool(names)
         best = np.where(is_known, bits.argmin(axis=0), len(names))
 
@@ -112,12 +187,15 @@ def fit_language_identifier(
     docs: DataFrame,
     order: int = 4,
     max_false_rejections: float = 0.005,
-    max_ngrams: int = MAX_NGRAMS,
+    max_ngrams: int | None = None,
+    max_held_ngrams: int = MAX_HELD_NGRAMS,
 ) -> LanguageIdentifier:
     """Learn from the `text` of every row whose `lang` isn't null.
 
-    All of them are counted. The models then keep up to `max_ngrams` n-grams between them, the most
-    frequent, and pass the share of any others on to shorter contexts.
+    The models keep every n-gram. Up to `max_held_ngrams` of them are sent to the tasks; larger
+    models stay in a table that texts are joined with, which is slower and gives the same results.
+    Only if `max_ngrams` is given are they pruned: to that many n-grams between them, the most
+    frequent, with the share of any others passed on to shorter contexts.
 
     For calibration, an eighth of the texts are judged by models of the rest. By Cantelli's
     inequality, at most `max_false_rejections` of texts like those exceed their language's limit,
@@ -135,7 +213,7 @@ def fit_language_identifier(
                 chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["is_spare"], spare))
                 for piece in pieces([batch.filter(chosen)]):
                     spelling = _Spelling(piece["text"], order)
-                    ngrams = pa.array(spelling.ngrams.view(f"<U{order}").ravel(), pa.string())
+                    ngrams = spelling.strings()
                     keys = pa.repeat(lang, len(ngrams)), pa.repeat(spare, len(ngrams))
                     yield *keys, ngrams, spelling.ngram_counts()
 
@@ -143,13 +221,22 @@ def fit_language_identifier(
     counts = staged(counts.groupBy("lang", "is_spare", "ngram").agg(F.sum("n").alias("n")))
     in_models = F.when(F.col("is_spare"), F.lit([True])).otherwise(F.lit([True, False]))
     shares = staged(_discounted_shares(counts.withColumn("is_final", F.explode(in_models)), order))
-    # The trial models' counts are no higher than the final ones', so the same floor bounds both.
-    floor = lowest_kept_count(shares.where("is_final"), "n", max_ngrams)
-    kept = shares.where(F.col("n") >= floor).drop("n").toArrow()
-
-    trial = LanguageIdentifier(order, _models(kept.filter(pc.invert(kept["is_final"])), order))
+    is_final = F.col("is_final")
+    if max_ngrams is not None:
+        # The trial models' counts are no higher than the final ones', so one floor bounds both.
+        floor = lowest_kept_count(shares.where(is_final), "n", max_ngrams)
+        shares = shares.where(F.col("n") >= floor)
+
+    def models(own: DataFrame) -> dict[str, CharacterModel] | StoredModels:
+        own = own.select("lang", "ngram", "share")
+        if own.count() <= max_held_ngrams:
+            return _models(own.toArrow(), order)
+        names = sorted(lang for (lang,) in own.select("lang").distinct().collect())
+        return StoredModels(names, own)
+
+    trial = LanguageIdentifier(order, models(shares.where(~is_final)))
     limits = _limits(trial.identify(labelled.where("is_spare")), max_false_rejections)
-    return LanguageIdentifier(order, _models(kept.filter(kept["is_final"]), order), limits)
+    return LanguageIdentifier(order, models(shares.where(is_final)), limits)
 
 
 class _Spelling:
@@ -186,6 +273,18 @@ class _Spelling:
         uses = np.bincount(self._word_numbers, minlength=self._n_words)[self._word_of]
         return np.bincount(self._ngram_numbers, uses, len(self.ngrams)).astype(np.int64)
 
+    def counts_by_text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of each text and n-gram that go together, and how often they do."""
+        sizes = np.bincount(self._word_of, minlength=self._n_words)
+        starts, sizes = offsets_of(sizes)[self._word_numbers], sizes[self._word_numbers]
+        pairs = np.repeat(self._text_of * len(self.ngrams), sizes)
+        pairs += self._ngram_numbers[ranges(starts, sizes)]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        return *np.divmod(pairs, len(self.ngrams)), counts
+
+    def strings(self) -> pa.Array:
+        return pa.array(self.ngrams.view(f"<U{self.ngrams.shape[1]}").ravel(), pa.string())
+
     def text_totals(self, per_ngram: np.ndarray) -> np.ndarray:
         per_word = np.bincount(self._word_of, per_ngram.take(self._ngram_numbers), self._n_words)
         return self._per_text(per_word)

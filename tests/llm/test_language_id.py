@@ -70,6 +70,17 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark, two_languages):
     assert np.exp2(-models["x"].bits(ngrams)).sum() == pytest.approx(1)
 
 
+def test_models_too_large_for_a_task_give_the_same_results(spark, two_languages):
+    docs = corpora.frame(spark, [*two_languages, ("small", "где еж")], "lang text")
+    texts = [*corpora.ODD_TEXTS, "еж", "еж", *(text for _, text in two_languages)]
+    probes = corpora.frame(spark, list(enumerate(texts)))
+    probes = corpora.with_clashing_columns(probes, "row row_id bits score")
+    held, stored = (fit_language_identifier(docs, max_held_ngrams=n) for n in (10_000, 60))
+    found = stored.identify(probes).toArrow()
+    assert_rows(rows_of(found), rows_of(held.identify(probes)))
+    assert ("еж", "small") in rows_of(found, "text", "lang_pred")
+
+
 def test_held_out_documents_are_identified_and_kept(spark):
     labels = {row["doc_id"]: row["lang"] for row in corpora.sample_rows()}
     found = queries.document_languages(spark, data_dir("sf0.01")).where("held_out").collect()
