@@ -3,6 +3,7 @@ import random
 import string
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -99,6 +100,16 @@ def test_unknown_languages_are_rejected(spark, identifier):
     assert all(row.rejected and row.lang_pred in identifier.models for row in found)
 
 
+def test_a_language_that_is_left_out_is_mostly_rejected(spark):
+    docs = queries.read_table(spark, data_dir("sf0.1"))
+    fitted = fit_language_identifier(docs)
+    assert fitted.accepted(docs).count() >= 0.999 * docs.count()
+    for lang in fitted.models:
+        others = {name: model for name, model in fitted.models.items() if name != lang}
+        foreign = docs.where(docs["lang"] == lang)
+        assert replace(fitted, models=others).accepted(foreign).count() <= 0.11 * foreign.count()
+
+
 def test_odd_rows_and_clashing_columns(spark, identifier):
     sample = corpora.sample_rows()[0]["text"]
     rows = [*enumerate([*corpora.ODD_TEXTS, "12 … 😀 ́"]), *[(None, sample)] * 2]
