@@ -23,9 +23,12 @@ def well_formed(column: str = "text") -> Column:
 def pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the bytes in their first column, a text. A row is never cut."""
+    """Cut batches by the bytes in their first column, a text or a vector. A row is never cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
+        if pa.types.is_list(batch.column(0).type):
+            sizes = 8 * batch.column(0).value_lengths().fill_null(0).to_numpy()
+        else:
+            sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
         for start, length in zip(*runs(offsets_of(sizes)[:-1] // piece_bytes)):
             yield batch.slice(start, length)
 
