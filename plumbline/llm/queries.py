@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from plumbline.llm.decontamination import find_contamination
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.language_id import fit_language_identifier
+from plumbline.llm.lexical_search import write_search_index
 from plumbline.llm.line_dedup import deduplicate_lines
 from plumbline.llm.maxent import fit_maxent_model
 from plumbline.llm.mixing import mix_sources, with_word_counts
 from plumbline.llm.pseudonyms import pseudonymize
 from plumbline.llm.sharding import assign_shards, shard_grid, shard_of
+from plumbline.llm.token_counts import count_tokens
 from plumbline.llm.token_shards import write_token_shards
-from plumbline.session import scratch_folder
+from plumbline.llm.whitening import fit_whitener
+from plumbline.session import scratch_folder, staged
 
 N_SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+COUNTING_TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+N_COMPONENTS = 16
 
 _RECORD_OVERHEAD_BYTES = 16
+# Embeddings are whitened as whole numbers: this many steps to a unit, counted from this origin.
+_GRID_STEPS, _GRID_ORIGIN = 64, 1_000_000
 # Public, and so fit only for sample data.
 _SAMPLE_KEY = "a public key for sample data"
 
@@ -81,7 +89,7 @@ def stored_token_digests(
     The shards go to scratch space unless a `folder` is given. The vocabulary comes from
     `TOKENIZER_DIR` unless a `tokenizer_dir` is.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     stored = write_token_shards(docs, folder, tokenizer, END_ID, by_word=True).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -127,6 +135,69 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_lines(read_table(spark, data_dir).select("doc_id", "text"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first whitened coordinates, fitted on every distinct vector once.
+
+    Vectors are put on a grid first. One that is null, or has an entry that is null, not finite or
+    beyond the grid's 64 bits, gets no rows. `deviation` is the squared distance from the mean times
+    `n` squared, exactly; null if that is beyond 64 bits.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * _GRID_STEPS
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + _GRID_ORIGIN)
+
+    gridded = F.transform("embedding", on_grid).alias("embedding")
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", gridded)
+    rows = staged(rows).where(F.forall("embedding", F.isnotnull))
+    distinct = staged(rows.select("embedding").distinct())
+    whitener = fit_whitener(distinct, N_COMPONENTS)
+
+    fitted = distinct.where(F.size("embedding") == len(whitener.mean))
+    sums = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    n = F.lit(whitener.n).cast("long")
+    apart = F.zip_with(
+        "embedding",
+        F.lit([total for _, total in sorted(sums)]).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total),
+    )
+    deviation = F.aggregate(
+        apart, F.lit(0).cast("long"), lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by))
+    )
+    explained = F.lit(whitener.explained.tolist()).cast("array<double>")
+    whitened = whitener.transform(rows.withColumn("deviation", deviation), keep_vector=False)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(whitener.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a model's context."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = read_table(spark, data_dir).select("doc_id", n_bytes, "text")
+    tokenizer = _tokenizer_path(COUNTING_TOKENIZER_FILE, tokenizer_dir)
+    counted = count_tokens(docs, tokenizer, keep_text=False)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each evaluation item."""
+    docs, items = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return write_search_index(docs, scratch_folder(spark, "index"), items).search(items)
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Folds go by the CRC-32 of the id as text. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
