@@ -63,7 +63,8 @@ class SearchIndex:
         A term counts once however often the item's `text` has it. Equal scores go by ascending
         `doc_id`, null last. An item with a null or empty text gets no rows. Repeated items count
         once, a null `item_id` is an id like any other, and different texts under one id are each
-        ranked by themselves. Other columns are ignored. An empty table on either side gives no rows.
+        ranked by themselves. Other columns are ignored. An empty table on either side gives no
+        rows.
         """
         if k < 1:
             raise ValueError("k must be positive")
@@ -110,7 +111,8 @@ class SearchIndex:
                     totals += np.append(_read_array("list_lengths", lengths), 0)[places]
             yield np.flatnonzero(totals), totals[totals > 0]
 
-        parts = map_batches(self._shards.select("terms", "list_lengths"), count, "term long, n long")
+        lexicons = self._shards.select("terms", "list_lengths")
+        parts = map_batches(lexicons, count, "term long, n long")
         totals = np.zeros(len(queries.terms), np.int64)
         totals.put(*(each.to_numpy() for each in parts.groupBy("term").sum("n").toArrow().columns))
         return totals
@@ -131,7 +133,8 @@ def write_search_index(
     compared exactly. `k1` is taken in tenths and `b` in hundredths.
 
     `query_log` has the `item_id, text` of typical queries. A sample of about `log_bytes` of them
-    decides which term pairs get lists. That affects only the speed of searches, never their results.
+    decides which term pairs get lists. That affects only the speed of searches, never their
+    results.
 
     A text is never cut, however long. A null or empty one has no terms and is never found. Every
     row is a document, also if it is repeated or its `doc_id` is null. Other columns are ignored,

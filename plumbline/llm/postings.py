@@ -68,7 +68,7 @@ class Queries(NamedTuple):
         return places
 
     def in_search_order(self, vocabulary: pa.Array, list_lengths: np.ndarray) -> tuple:
-        """The owners and the places of the terms that a shard has; per query, longest list first."""
+        """The owners and places of the terms that a shard has; per query, longest list first."""
         places = self.places_in(vocabulary)[self.numbers]
         owners, places = self.owners[places >= 0], places[places >= 0]
         order = np.lexsort((places, -list_lengths[places].astype(np.int64), owners))

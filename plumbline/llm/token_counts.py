@@ -146,7 +146,8 @@ def _spliced_counts(texts: DataFrame, tokenizer: Callable, stride: int, overlap:
 def _encoded_chunks(texts: DataFrame, tokenizer: Callable, stride: int, overlap: int) -> DataFrame:
     """Per chunk: the tokens before each stable place in its first and in its last overlap.
 
-    Places count from the start of their overlap. Only a text's last chunk reports its `whole` count.
+    Places count from the start of their overlap. Only a text's last chunk reports its `whole`
+    count.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
