@@ -20,6 +20,14 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
+def shaped_like(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with exactly the model's columns and types; a column that they lack is null."""
+    given = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in model.dtypes)
+    )
+
+
 def for_each(frame: DataFrame, name: str, values: Sequence, data_type: str) -> DataFrame:
     """Repeat every row once per configured value, such as a horizon or an as-of date."""
     return frame.withColumn(name, F.explode(F.lit(list(values)).cast(f"array<{data_type}>")))
@@ -116,20 +124,23 @@ def salted_lookup(
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable, Column | str]
+    rows: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    **totals: tuple[Callable, Column | str],
 ) -> DataFrame:
     """Give each row totals over all rows of its key, as a window would, but in many tasks.
 
     A total is a pair such as `(F.sum, "weight")`, whose function must be able to merge its own
     results. It is taken per slice of a key, then over the slices. Null keys are left out.
     """
-    n_slices = F.lit(parallelism(rows.sparkSession))
+    key, n_slices = _as_list(key), F.lit(parallelism(rows.sparkSession))
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), n_slices))
-    parts = sliced.groupBy(key, "_slice").agg(
+    parts = sliced.groupBy(*key, "_slice").agg(
         *(merge(value).alias(name) for name, (merge, value) in totals.items())
     )
     whole = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in totals.items()}
-    return sliced.join(parts.withColumns(whole), [key, "_slice"]).drop("_slice")
+    return sliced.join(parts.withColumns(whole), [*key, "_slice"]).drop("_slice")
 
 
 def salted_join(

@@ -87,6 +87,15 @@ DEFAULT_FEEDS = (
 ALERT_BELOW = 0.8
 
 
+@dataclass(frozen=True)
+class GateSettings:
+    """What a class's load needs to be published: coverage, and few stale members and bad rows."""
+
+    min_coverage: float = ALERT_BELOW
+    max_stale_percent: float = 20
+    max_bad_percent: float = 1
+
+
 @dataclass(frozen=True)
 class ResearchSettings:
     timing: TimingSettings = TimingSettings()
@@ -94,6 +103,7 @@ class ResearchSettings:
     feeds: Sequence[Feed] = DEFAULT_FEEDS
     alert_below: float = ALERT_BELOW
     risk: RiskSettings = RiskSettings()
+    gate: GateSettings = GateSettings()
 
     @classmethod
     def from_mapping(cls, values: Mapping) -> "ResearchSettings":
@@ -102,6 +112,7 @@ class ResearchSettings:
             "timing": lambda section: TimingSettings(**section),
             "allocation": lambda section: AllocationSettings(**section),
             "risk": lambda section: RiskSettings(**section),
+            "gate": lambda section: GateSettings(**section),
             "feeds": lambda section: tuple(Feed(**feed) for feed in section),
         }
         parsed = {name: parse(values[name]) for name, parse in sections.items() if name in values}

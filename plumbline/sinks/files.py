@@ -50,6 +50,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full address. A catalog would take a relative path to be within its own folder."""
+        return self._locate(name).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
@@ -101,8 +105,8 @@ class Folder:
         """
         self._system.mkdirs(self._locate(draft))
         if self.exists(name):
-            self._move(name, f"_replaced/{uuid.uuid4().hex}/{name}")
-        self._move(draft, name)
+            self.move(name, f"_replaced/{uuid.uuid4().hex}/{name}")
+        self.move(draft, name)
 
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder under a new name, which is removed when the application ends."""
@@ -111,9 +115,10 @@ class Folder:
         self._system.deleteOnExit(self._locate(name))
         return self.path(name)
 
-    def _move(self, old: str, new: str) -> None:
+    def move(self, old: str, new: str) -> None:
+        """Rename an entry, to a name that must be free."""
         self._system.mkdirs(self._locate(new).getParent())
-        if not self._system.rename(self._locate(old), self._locate(new)):
+        if self.exists(new) or not self._system.rename(self._locate(old), self._locate(new)):
             raise OSError(f"could not move {self.path(old)} to {self.path(new)}")
 
     def _locate(self, name: str):

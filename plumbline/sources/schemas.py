@@ -146,6 +146,25 @@ RESEARCH_TABLES = (
         ("file_id",),
         _record(file_id=BIGINT, file_name=STRING, received_at=TIMESTAMP, csv_text=STRING),
     ),
+    TableSpec(
+        "benchmark_target_weights",
+        "Approved member weights. A list holds until the benchmark's next replaces it whole.",
+        ("benchmark_id", "effective_date", "ticker"),
+        _record(effective_date=DATE, benchmark_id=STRING, ticker=STRING, target_weight=DOUBLE),
+    ),
+    TableSpec(
+        "saa_base_weights",
+        "Strategic base allocations by version, with the range allowed for each class.",
+        ("base_saa_id", "effective_date", "asset_class"),
+        _record(
+            base_saa_id=STRING,
+            effective_date=DATE,
+            asset_class=STRING,
+            base_weight=DOUBLE,
+            min_weight=DOUBLE,
+            max_weight=DOUBLE,
+        ),
+    ),
 )
 
 HOUSEHOLD_TABLES = (
@@ -219,6 +238,12 @@ HOUSEHOLD_TABLES = (
             created_at=TIMESTAMP,
         ),
     ),
+    TableSpec(
+        "household_documents",
+        "Raw JSON documents of new households, each with its positions and its policy.",
+        ("portfolio_id",),
+        _record(portfolio_id=BIGINT, user_id=BIGINT, document=STRING),
+    ),
 )
 
 TABLES = {spec.name: spec for spec in MARKET_TABLES + RESEARCH_TABLES + HOUSEHOLD_TABLES}

@@ -26,7 +26,13 @@ from plumbline.sources.schemas import (
     require_columns,
 )
 
-_FREE_TEXT_TABLES = ("benchmark_master", "return_files", "broker_imports", "action_events")
+_FREE_TEXT_TABLES = (
+    "benchmark_master",
+    "return_files",
+    "broker_imports",
+    "action_events",
+    "household_documents",
+)
 
 
 class Location(NamedTuple):
@@ -70,7 +76,7 @@ class Warehouse:
         self._tables = tables or {}
         self._frames = frames or {}
         self._read_options = read_options or {}
-        self._merged: dict[str, str] = {}
+        self._relocated: dict[str, Location] = {}
         self._remote = remote.with_environment(environ)
         self._environ = environ
         namespace = (
@@ -79,16 +85,26 @@ class Warehouse:
         )
         self._namespace = [part.upper() for part in namespace if part]
 
+    def with_locations(self, **locations: Location) -> "Warehouse":
+        """The same warehouse, with these logical names standing for tables that a job stored."""
+        changed = copy.copy(self)
+        changed._relocated = self._relocated | locations
+        changed._frames = {name: self._frames[name] for name in self._frames.keys() - locations}
+        return changed
+
     def with_merged(self, **folders: str) -> "Warehouse":
-        """The same warehouse, with these logical names standing for merged tables."""
+        """The same for merged tables."""
+        return self.with_locations(**{name: Location("merged", folders[name]) for name in folders})
+
+    def with_frames(self, **frames: DataFrame) -> "Warehouse":
+        """The same for tables that are already open."""
         changed = copy.copy(self)
-        changed._merged = self._merged | folders
-        changed._frames = {name: rows for name, rows in self._frames.items() if name not in folders}
+        changed._frames = {**self._frames, **frames}
         return changed
 
     def locate(self, name: str) -> Location:
-        if name in self._merged:
-            return Location("merged", self._merged[name])
+        if name in self._relocated:
+            return self._relocated[name]
         setting = self._environ.get(f"PLUMBLINE_TABLE_{name.upper()}", self._tables.get(name, name))
         kind, colon, address = setting.partition(":")
         if not colon and self._root:

@@ -34,6 +34,9 @@ def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
         "holdings": maker.holdings(),
         "broker_imports": maker.broker_imports(),
         "action_events": maker.action_events(),
+        "benchmark_target_weights": maker.target_weights(),
+        "saa_base_weights": maker.base_weights(),
+        "household_documents": maker.household_documents(),
     }
 
 
@@ -322,3 +325,85 @@ class _Maker:
             for number in range(450)
         ]
         return self.with_copies(rows)
+
+    def target_weights(self) -> list[dict]:
+        dates = ["2024-06-01", "2025-03-17", "2025-09-15", "2026-01-20"]
+        rows = [
+            {
+                "benchmark_id": benchmark,
+                "effective_date": day(start),
+                "ticker": ticker,
+                "target_weight": self.mostly(self.random.randint(1, 3) / 8, None, NAN, 0.0, -0.125),
+            }
+            for benchmark in [*BENCHMARKS[:6], "UNUSED"]
+            for start in self.some_of(dates, at_least=1)
+            for ticker in self.some_of(TICKERS, at_least=1)
+        ]
+        return self.with_copies(rows)
+
+    def base_weights(self) -> list[dict]:
+        classes = ["equity", "frontier FX", "écu", "silent", "Equity "]
+        rows = [
+            {
+                "base_saa_id": base,
+                "effective_date": day(start),
+                "asset_class": name,
+                "base_weight": self.mostly(self.random.randint(1, 4) / 8, None, NAN, 0.0),
+                "min_weight": self.one_of(None, NAN, -0.25, 0.125, 0.375),
+                "max_weight": self.one_of(None, NAN, 0.25, 0.625, 50.0),
+            }
+            for base in ["GLOBAL_MULTI_ASSET", *map(str, range(40))]
+            for start in self.some_of(["2024-01-01", "2025-12-31", "2026-01-01"], at_least=1)
+            for name in self.some_of(classes, at_least=1)
+        ]
+        return self.with_copies(rows)
+
+    def household_documents(self) -> list[dict]:
+        def spoiled(value):
+            return self.mostly(value, None, "2", True, [], {"x": 1}, json.dumps(value), 4, rate=0.1)
+
+        def mapping(**members) -> dict:
+            names = self.some_of(members, at_least=max(len(members) - 1, 0))
+            return spoiled({name: spoiled(members[name]) for name in names})
+
+        def by_class(*values: float) -> dict:
+            return mapping(**{name: self.one_of(*values) for name in self.some_of(CLASSES)})
+
+        def holding() -> dict:
+            return mapping(
+                symbol=self.one_of(*TICKERS, "指数"),
+                quantity=self.one_of(1, 2.0, -1, 0.5),
+                price=self.one_of(8, 16.0, 2469.0),
+                asset_class=self.one_of(*CLASSES),
+                beta=1.25,
+                Price=3,
+            )
+
+        def document() -> str:
+            scenarios = {
+                name: mapping(description="why", shocks=by_class(-0.25, 0, 0.125))
+                for name in self.some_of(["crash", "Boom", 'a "b".c'])
+            }
+            sections = mapping(
+                user_profile=mapping(risk_tolerance="low", investment_horizon_years=10),
+                portfolio=mapping(holdings=[holding() for _ in range(self.random.randint(0, 9))]),
+                policy_targets=by_class(0, 0.125, 0.5, 1),
+                expected_returns=by_class(0.07, -0.11, 1e-9),
+                stress_tests=mapping(**scenarios),
+                action_templates=mapping(
+                    rebalance_threshold=self.one_of(0, 0.25, 2),
+                    max_single_position=0.5,
+                    monthly_contribution=25,
+                    notes=[spoiled("a"), spoiled("é")],
+                ),
+                other={"portfolio": {"holdings": [{}]}},
+            )
+            style = {"indent": self.one_of(None, 1), "ensure_ascii": self.one_of(True, False)}
+            text = json.dumps(sections, **style)
+            broken = None, "", "<html>", text[:-1], text + " x", f"[{text}]", text.replace('"', "'")
+            return self.mostly(text, *broken)
+
+        return [
+            {"portfolio_id": number, "user_id": number % 7, "document": document()}
+            for number in range(-3, 300)
+        ]

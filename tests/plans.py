@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.sinks.files import Folder
 
+# Under these settings, small test data is planned and split as large data would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -36,15 +45,18 @@ def executed_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def stopped_before_writing(path_part: str) -> Iterator[None]:
-    """Expect the enclosed job to die when it is about to write a small file with such a path."""
-    write_text = Folder.write_text
+    """Expect the enclosed job to die just before a small file or a batch gets such a path."""
+
+    def failing(step: Callable, target_at: int) -> Callable:
+        def checked(folder: Folder, *arguments, **options) -> None:
+            if path_part in folder.path(arguments[target_at]):
+                raise OSError("stopped on cue")
+            step(folder, *arguments, **options)
 
-    def failing(folder: Folder, name: str, *arguments, **options) -> None:
-        if path_part in folder.path(name):
-            raise OSError("stopped on cue")
-        write_text(folder, name, *arguments, **options)
+        return checked
 
-    with mock.patch.object(Folder, "write_text", failing):
+    steps = {"write_text": failing(Folder.write_text, 0), "move": failing(Folder.move, 1)}
+    with mock.patch.multiple(Folder, **steps):
         with pytest.raises(Exception, match="stopped on cue"):
             yield
 

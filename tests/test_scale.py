@@ -34,16 +34,7 @@ from plumbline.sinks.merged import MergedTable
 from plumbline.sources.warehouse import Warehouse
 from tests.builders import instant
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of
-from tests.plans import executed_plan, most_rows_in_a_task, session_settings
-
-# Under these settings, small test data is planned and split as large data would be.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-}
+from tests.plans import AS_IF_LARGE, executed_plan, most_rows_in_a_task, session_settings
 
 
 @pytest.fixture
