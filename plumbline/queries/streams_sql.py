@@ -32,6 +32,25 @@ STREAM_FEED_FRESHNESS = f"""
     FROM lags
 """
 
+STREAM_SILENCE_ALERTS = f"""
+    WITH heard AS (
+        SELECT DISTINCT benchmark_id, {_utc_date("load_timestamp")} AS day
+        FROM benchmark_returns_fx WHERE load_timestamp IS NOT NULL),
+    clock AS (
+        SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM heard),
+    watched AS (
+        SELECT benchmark_id, min(max_lag_days) AS allowed, min(day) AS first_heard
+        FROM benchmark_universe LEFT JOIN heard USING (benchmark_id)
+        WHERE benchmark_id IS NOT NULL GROUP BY 1),
+    silent AS (
+        SELECT *, day - (row_number() OVER (PARTITION BY benchmark_id ORDER BY day))::INT AS stretch
+        FROM (FROM watched, clock) ANTI JOIN heard USING (benchmark_id, day)
+        WHERE first_heard IS NULL OR day > first_heard)
+    SELECT benchmark_id, min(day) AS silent_from, min(day) + allowed AS alert_date,
+           nullif(max(day), (SELECT max(day) FROM clock)) + 1 AS resumed_on, count(*) AS n_days
+    FROM silent GROUP BY benchmark_id, allowed, stretch HAVING count(*) > allowed
+"""
+
 STREAM_UNIVERSE_COVERAGE = """
     WITH reported AS (
         SELECT trade_date, asset_class, count(DISTINCT benchmark_id) AS n
