@@ -162,6 +162,19 @@ def contributions(
     )
 
 
+def member_day_returns(
+    constituents: DataFrame, prices: DataFrame, as_of: date, *columns: str
+) -> DataFrame:
+    """Each weighted member's USD `return` on every `trade_date` on which it is in force."""
+    members = member_spans(constituents, "weight", *columns, since=_first_priced(prices))
+    return (
+        _member_months(members, prices, as_of)
+        .select("*", F.inline("days"))
+        .where(F.col("trade_date").between(F.col("first_in_force"), F.col("last_in_force")))
+        .select(*DAY_KEY, "ticker", "weight", *columns, "return")
+    )
+
+
 def _style_band() -> Column:
     ratio = F.col("pb_ratio")
     return (

@@ -1,5 +1,6 @@
 """Reports on benchmark performance, composition and attribution."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 from plumbline.operators import prices
 from plumbline.operators.benchmarks import (
+    active_return,
     attribution,
     composition,
     factor_returns,
     fundamentals,
+    levels,
     performance,
+    targets,
 )
 from plumbline.operators.benchmarks.dashboards import flatten_feed
 from plumbline.operators.relational import union_all
@@ -22,6 +26,7 @@ from plumbline.plans.benchmark_analytics import (
     publish_valuation,
     run_benchmark_analytics,
 )
+from plumbline.plans.series_store import store_return_feeds
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder, settings_frame
 from plumbline.sources.warehouse import Warehouse
@@ -206,3 +211,24 @@ def factor_proxy_returns(
     """Daily factor returns: the highest fifth of tickers on each ratio minus the lowest."""
     inputs = Warehouse(spark, data_dir).tables(PRICES, FUNDAMENTALS)
     return factor_returns.factor_proxy_returns(*inputs, as_of)
+
+
+def benchmark_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both feeds by benchmark, and give each one's daily total-return index from there."""
+    output_dir, prefix = scratch_folder(spark, "series"), f"scratch_{uuid.uuid4().hex}_"
+    stored = store_return_feeds(Warehouse(spark, data_dir), output_dir, prefix)
+    return levels.index_levels(*stored.tables(RETURNS, USD_RETURNS))
+
+
+def target_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every member list stood from the approved target weights in force."""
+    tables = Warehouse(spark, data_dir).tables(CONSTITUENTS, "benchmark_target_weights")
+    return targets.target_weight_drift(*tables)
+
+
+def active_return_attribution(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each benchmark's monthly lead over the broadest one, from sector weights and from members."""
+    tables = Warehouse(spark, data_dir).tables(CONSTITUENTS, PRICES)
+    return active_return.active_return_attribution(*tables, as_of)

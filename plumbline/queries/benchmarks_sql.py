@@ -9,6 +9,7 @@ from plumbline.queries.shared_sql import (
     PRICES,
     USD_FEED,
     compounded,
+    number,
 )
 
 FX_NORMALIZED_RETURNS = f"""
@@ -334,3 +335,62 @@ BENCHMARK_ATTRIBUTION_FEED = f"""
         SELECT *, 'factor_proxy' AS dimension, band AS bucket FROM ({FACTOR_PROXY_CONTRIBUTION})
     ) JOIN benchmark_master USING (benchmark_id)
 """
+
+BENCHMARK_INDEX_LEVELS = f"""
+    WITH {LOCAL_FEED}, {USD_FEED}
+    SELECT benchmark_id, trade_date,
+           100 * (1 + {compounded("total_return_local", "OVER so_far")}) AS local_level,
+           100 * (1 + {compounded("total_return_usd", "OVER so_far")}) AS usd_level
+    FROM local_days FULL JOIN usd_days USING (benchmark_id, trade_date)
+    WINDOW so_far AS (PARTITION BY benchmark_id ORDER BY trade_date)
+"""
+
+TARGET_WEIGHT_DRIFT = f"""
+    WITH {CONSTITUENTS},
+    in_force AS (
+        SELECT benchmark_id, as_of_date, max(effective_date) AS effective_date
+        FROM lists JOIN benchmark_target_weights USING (benchmark_id)
+        WHERE effective_date <= as_of_date GROUP BY ALL),
+    held AS (
+        SELECT in_force.*, ticker, coalesce(weight, 0) AS actual
+        FROM in_force JOIN list_members USING (benchmark_id, as_of_date)),
+    wanted AS (
+        SELECT DISTINCT in_force.*, ticker, coalesce({number("target_weight")}, 0) AS approved
+        FROM in_force JOIN benchmark_target_weights USING (benchmark_id, effective_date))
+    SELECT benchmark_id, as_of_date, ticker, effective_date, coalesce(actual, 0) AS weight,
+           coalesce(approved, 0) AS target_weight, weight - target_weight AS drift,
+           CASE WHEN approved IS NULL THEN 'untargeted' WHEN actual IS NULL THEN 'unheld'
+                ELSE 'matched' END AS status,
+           sum(abs(drift)) OVER (PARTITION BY benchmark_id, as_of_date) / 2 AS list_drift
+    FROM held FULL JOIN wanted USING (benchmark_id, as_of_date, effective_date, ticker)
+"""
+
+ACTIVE_RETURN_ATTRIBUTION = f"""
+    WITH {_MEMBER_DAYS},
+    parent AS (
+        SELECT benchmark_id FROM newest_rows WHERE weight > 0
+        GROUP BY 1 ORDER BY count(DISTINCT ticker) DESC, 1 LIMIT 1),
+    sectors AS (
+        SELECT benchmark_id, trade_date, month, coalesce(sector, 'Unknown') AS sector,
+               sum(weight) / sum(sum(weight)) OVER (PARTITION BY benchmark_id, trade_date) AS w,
+               sum(weight * r) / sum(weight) AS r
+        FROM member_days WHERE weight > 0 GROUP BY 1, 2, 3, 4),
+    days AS (
+        SELECT DISTINCT own.benchmark_id, parent_id, trade_date, whole
+        FROM sectors own JOIN (
+            SELECT benchmark_id AS parent_id, trade_date, sum(w * r) AS whole
+            FROM sectors JOIN parent USING (benchmark_id) GROUP BY ALL) USING (trade_date)
+        WHERE own.benchmark_id <> parent_id),
+    compared AS (
+        SELECT d.benchmark_id, parent_id, month, sector, trade_date, whole,
+               coalesce(max(w) FILTER (s.benchmark_id <> parent_id), 0) AS own_share,
+               coalesce(max(w) FILTER (s.benchmark_id = parent_id), 0) AS parent_share,
+               coalesce(max(r) FILTER (s.benchmark_id = parent_id), whole) AS parent_r,
+               coalesce(max(r) FILTER (s.benchmark_id <> parent_id), parent_r) AS own_r
+        FROM days d JOIN sectors s USING (trade_date)
+        WHERE s.benchmark_id IN (d.benchmark_id, parent_id) GROUP BY 1, 2, 3, 4, 5, 6)
+    SELECT benchmark_id, parent_id, month, sector,
+           sum((own_share - parent_share) * (parent_r - whole)) AS allocation,
+           sum(own_share * (own_r - parent_r)) AS selection
+    FROM compared GROUP BY ALL
+"""
