@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.operators.portfolio import lots
 from plumbline.operators.relational import union_all
 from plumbline.plans import household_loads, market_loads
 from plumbline.queries import DEFAULT_AS_OF
-from plumbline.session import scratch_folder
+from plumbline.session import scratch_folder, written
+from plumbline.sources.broker_imports import accepted_positions, parse_broker_imports
 from plumbline.sources.return_files import OK
 from plumbline.sources.warehouse import Warehouse
 
@@ -26,9 +28,9 @@ def standardize_return_files(
 ) -> DataFrame:
     """Load the vendor files, and give every line with its status and parsed values."""
     output_dir = scratch_folder(spark, "return-files")
-    written = market_loads.standardize_return_files(Warehouse(spark, data_dir), as_of, output_dir)
+    stored = market_loads.standardize_return_files(Warehouse(spark, data_dir), as_of, output_dir)
     status = F.coalesce("reason", F.lit(OK)).alias("status")
-    return union_all(written.values(), fill_missing=True).select(
+    return union_all(stored.values(), fill_missing=True).select(
         "file_id", "line_no", status, "as_of_date", "benchmark_id", "return"
     )
 
@@ -50,8 +52,8 @@ def merge_price_revisions(
 def build_usd_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD return table, built from the local-currency feed."""
     output_dir = scratch_folder(spark, "usd-returns")
-    written = market_loads.build_usd_returns(Warehouse(spark, data_dir), output_dir)
-    return written.drop("load_timestamp")
+    stored = market_loads.build_usd_returns(Warehouse(spark, data_dir), output_dir)
+    return stored.drop("load_timestamp")
 
 
 def load_broker_holdings(
@@ -59,8 +61,8 @@ def load_broker_holdings(
 ) -> DataFrame:
     """The valid positions in all broker imports."""
     output_dir = scratch_folder(spark, "imports")
-    written = household_loads.load_broker_holdings(Warehouse(spark, data_dir), as_of, output_dir)
-    return written["imported_positions"].drop("as_of", "received_at")
+    stored = household_loads.load_broker_holdings(Warehouse(spark, data_dir), as_of, output_dir)
+    return stored["imported_positions"].drop("as_of", "received_at")
 
 
 def merge_broker_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,22 @@ def merge_broker_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_loads.merge_broker_holdings(Warehouse(spark, data_dir), output_dir)
 
 
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gain on each lot that a broker import closes, first in, first out."""
+    return lots.realized_gains(_trades(spark, data_dir))
+
+
+def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lots that remain in each imported portfolio after those trades, with their costs."""
+    return lots.open_lots(_trades(spark, data_dir))
+
+
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    holdings, imports = Warehouse(spark, data_dir).tables("holdings", "broker_imports")
+    imported = written(accepted_positions(parse_broker_imports(imports)))
+    return lots.inferred_trades(holdings, imported)
+
+
 def merge_action_queue(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -159,3 +159,66 @@ MERGE_ACTION_QUEUE = f"""
          AND (details ->> 'asset_class') = asset_class AND (details ->> 'direction') = direction
     GROUP BY 1, 2, 3, 4, 5
 """
+
+# Each trade as an interval of its position's cumulative buys or sales.
+_TRADE_SPANS = f"""
+    {POSITIONS}, {IMPORTED_POSITIONS},
+    uploads AS (
+        SELECT DISTINCT portfolio_id, import_id,
+               dense_rank() OVER (PARTITION BY portfolio_id ORDER BY received_at, import_id) AS step
+        FROM imported),
+    stored_lots AS (
+        SELECT * REPLACE (upper(trim(symbol, ' ')) AS symbol)
+        FROM positions SEMI JOIN uploads USING (portfolio_id)
+        WHERE trim(positions.symbol, ' ') <> '' AND quantity IS NOT NULL),
+    listed AS (
+        SELECT portfolio_id, symbol, 0 AS step, sum(quantity) AS held,
+               last(price ORDER BY holding_id) AS quote
+        FROM stored_lots GROUP BY ALL
+        UNION ALL
+        SELECT portfolio_id, symbol, step, sum(quantity), first(price ORDER BY record_no)
+        FROM imported JOIN uploads USING (portfolio_id, import_id) GROUP BY ALL),
+    trades AS (
+        SELECT portfolio_id, symbol, 0 AS step, holding_id, quantity, unit_cost AS price
+        FROM stored_lots
+        UNION ALL BY NAME
+        SELECT portfolio_id, symbol, step, import_id,
+               coalesce(held, 0) - lag(coalesce(held, 0)) OVER history AS quantity,
+               last_value(quote IGNORE NULLS) OVER history AS price
+        FROM (SELECT DISTINCT portfolio_id, symbol FROM listed)
+        JOIN (FROM uploads UNION SELECT portfolio_id, NULL, 0 FROM uploads) USING (portfolio_id)
+        LEFT JOIN listed USING (portfolio_id, symbol, step)
+        WINDOW history AS (PARTITION BY portfolio_id, symbol ORDER BY step)),
+    spans AS (
+        SELECT *, sum(abs(quantity)) OVER side AS high, high - abs(quantity) AS low
+        FROM trades WHERE abs(quantity) > 1e-6
+        WINDOW side AS (PARTITION BY portfolio_id, symbol, quantity > 0 ORDER BY step, holding_id))
+"""
+
+REALIZED_GAINS = f"""
+    WITH {_TRADE_SPANS},
+    matches AS (
+        SELECT portfolio_id, symbol, trade.import_id, lot.low, lot.price AS unit_cost,
+               trade.price AS trade_price, sign(lot.quantity) AS side,
+               least(lot.high, trade.high) - greatest(lot.low, trade.low) AS closed
+        FROM spans lot JOIN spans trade USING (portfolio_id, symbol)
+        WHERE lot.quantity * trade.quantity < 0 AND lot.step < trade.step)
+    SELECT portfolio_id, symbol, import_id,
+           row_number() OVER (PARTITION BY import_id, symbol ORDER BY low) AS seq,
+           side * closed AS quantity, unit_cost, trade_price,
+           quantity * (trade_price - unit_cost) AS realized_gain
+    FROM matches WHERE closed > 1e-6
+"""
+
+OPEN_LOTS = f"""
+    WITH {_TRADE_SPANS},
+    rests AS (
+        SELECT *, high - greatest(low, (
+            SELECT max(high) FROM spans other
+            WHERE (other.portfolio_id, other.symbol) = (lot.portfolio_id, lot.symbol)
+              AND other.quantity * lot.quantity < 0)) AS rest
+        FROM spans lot)
+    SELECT portfolio_id, symbol, holding_id, import_id, sign(quantity) * rest AS quantity,
+           price AS unit_cost
+    FROM rests WHERE rest > 1e-6
+"""
