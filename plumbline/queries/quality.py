@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.operators.benchmarks import audits, quality
+from plumbline.operators.benchmarks import audits, breaks, quality
 from plumbline.operators.research import coverage
+from plumbline.operators.returns import current_returns
 from plumbline.plans.benchmark_analytics import publish_health_board
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder
@@ -69,3 +70,11 @@ def usd_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revisions changed monthly returns after they were first published."""
     return audits.vendor_revision_impact(Warehouse(spark, data_dir).table("benchmark_returns"))
+
+
+def return_feed_breaks(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each benchmark's history, split wherever the scale of its returns changes."""
+    feed = Warehouse(spark, data_dir).table("benchmark_returns")
+    return breaks.return_feed_breaks(current_returns(feed, as_of))
