@@ -1,5 +1,6 @@
 """Reports from the research runs: coverage, summaries, feeds and alerts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from plumbline.operators import returns
 from plumbline.operators.relational import union_all
 from plumbline.operators.research import reports
 from plumbline.plans.end_to_end import research_merged_returns
+from plumbline.plans.gated_publishing import publish_gated_returns
 from plumbline.plans.research import (
     ALERTING_CADENCE,
     CADENCES,
@@ -24,6 +26,8 @@ from plumbline.settings import AllocationSettings, ResearchSettings
 from plumbline.sinks.merged import read_merged
 from plumbline.sources.warehouse import Warehouse
 
+GATED_RUN_DATES = (date(2025, 10, 31), date(2025, 11, 28), date(2025, 12, 31), date(2026, 1, 16))
+
 _COVERAGE = ["asset_class", "expected", "actual", "coverage"]
 
 
@@ -163,3 +167,11 @@ def _with_alerts(classes: DataFrame, outputs: ResearchOutputs) -> DataFrame:
     alerts = outputs.read_alerts().withColumn("cadence", F.lit(ALERTING_CADENCE)).drop("coverage")
     joined = classes.join(alerts, ["cadence", "as_of", "asset_class"], "left")
     return joined.withColumn("alert", F.col("title").isNotNull())
+
+
+def gated_returns_publish_run(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] = GATED_RUN_DATES
+) -> DataFrame:
+    """Publish each class's returns behind the quality gate on each date, and give the verdicts."""
+    warehouse, output_dir = Warehouse(spark, data_dir), scratch_folder(spark, "gated")
+    return union_all([publish_gated_returns(warehouse, as_of, output_dir) for as_of in dates])

@@ -88,3 +88,30 @@ SCHEDULED_RESEARCH_BACKFILL = f"""
     FROM runs JOIN coverages USING (as_of)
     LEFT JOIN (SELECT * FROM grid WHERE horizon = 21) USING (as_of, asset_class)
 """
+
+GATED_RETURNS_PUBLISH_RUN = f"""
+    WITH {LOCAL_FEED},
+    runs AS (
+        SELECT unnest(['2025-10-31', '2025-11-28', '2025-12-31', '2026-01-16'])::DATE AS as_of),
+    entries AS (
+        SELECT asset_class, benchmark_id, count(benchmark_id) AS n, min(max_lag_days) AS allowed
+        FROM benchmark_universe GROUP BY ALL),
+    loads AS (
+        SELECT as_of, entries.*, count(trade_date) AS n_days, as_of - max(trade_date) AS lag,
+               count(trade_date) FILTER ((abs(total_return_local) <= 0.3e0) IS NOT TRUE) AS bad
+        FROM runs CROSS JOIN entries LEFT JOIN local_days
+             ON local_days.benchmark_id = entries.benchmark_id AND trade_date <= as_of
+        GROUP BY 1, 2, 3, 4, 5),
+    verdicts AS (
+        SELECT as_of, asset_class, sum(n_days)::BIGINT AS n_rows, sum(bad)::BIGINT AS n_bad,
+               coalesce(count(lag) / nullif(sum(n), 0), 1) AS coverage,
+               count(*) FILTER (lag > allowed) AS n_stale,
+               CASE WHEN n_rows = 0 THEN 'empty' WHEN coverage < 0.8e0 THEN 'low_coverage'
+                    WHEN 5 * n_stale > count(lag) THEN 'stale'
+                    WHEN 100 * n_bad > n_rows THEN 'bad_values' ELSE 'published' END AS verdict
+        FROM loads GROUP BY 1, 2)
+    SELECT *, max(as_of) FILTER (verdict = 'published') OVER so_far AS live_as_of,
+           coalesce(arg_max(n_rows, as_of) FILTER (verdict = 'published') OVER so_far, 0)
+               AS live_rows
+    FROM verdicts WINDOW so_far AS (PARTITION BY asset_class ORDER BY as_of)
+"""
