@@ -54,6 +54,37 @@ def long_only_weights(mean: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     raise ArithmeticError("the long-only allocation did not settle")
 
 
+def bounded_tilts(
+    mean: np.ndarray, penalty: np.ndarray, least: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """The same objective over tilts that sum to 0, each in a range that includes 0.
+
+    The active-set method starts without any tilt. It moves towards the best point for the free
+    classes and holds the first that meets a limit, or else frees the held class that gains most.
+    """
+    tilts, free = np.zeros(len(mean)), least < most
+    if not free.any():
+        return tilts
+    for _ in range(100 * len(mean)):
+        step = np.zeros(len(mean))
+        if free.sum() > 1:
+            gain = (mean - penalty @ tilts)[free]
+            step[free] = mean_variance_weights(gain, penalty[np.ix_(free, free)], 0.0)
+        limit = np.where(step > 0, most, least)
+        reach = np.divide(limit - tilts, step, out=np.full(len(mean), np.inf), where=step != 0)
+        tilts = np.clip(tilts + min(reach.min(), 1) * step, least, most)
+        if reach.min() < 1:
+            tilts[reach.argmin()], free[reach.argmin()] = limit[reach.argmin()], False
+            continue
+        gain = mean - penalty @ tilts
+        excess = gain - gain[free].mean()
+        pull = ~free * np.maximum(excess * (tilts < most), -excess * (tilts > least))
+        if pull.max() <= 1e-13 * np.abs(mean).max():
+            return tilts
+        free[pull.argmax()] = True
+    raise ArithmeticError("the bounded tilts did not settle")
+
+
 def parity_terms(vectors: np.ndarray, direction: np.ndarray, floor: float) -> np.ndarray:
     """These members' part of what `parity_direction` needs. Parts of several blocks add up.
 

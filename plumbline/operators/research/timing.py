@@ -70,7 +70,19 @@ def return_over(after: int, through: int) -> Column:
 def factor_timing_backtest(
     daily: DataFrame, settings: TimingSettings = TimingSettings()
 ) -> DataFrame:
-    """How holding the sign of the trailing return would have paid, per benchmark and horizon.
+    """How holding the sign of the trailing return would have paid, per benchmark and horizon."""
+    payoff, signals = F.col("payoff"), timing_payoffs(daily, settings)
+    return signals.groupBy("benchmark_id", "horizon").agg(
+        F.count("*").alias("n_days"),
+        (F.count_if(payoff > 0) / F.count("*")).alias("hit_rate"),
+        (F.avg(payoff) * TRADING_DAYS).alias("annual_return"),
+        annualized_volatility(payoff).alias("annual_volatility"),
+        F.count_if("switched").alias("n_switches"),
+    )
+
+
+def timing_payoffs(daily: DataFrame, settings: TimingSettings = TimingSettings()) -> DataFrame:
+    """Per benchmark, horizon and test day `at`: the `payoff`, and if the position `switched`.
 
     Every observation after the first `min_obs` is a test day. There are no trading costs.
     """
@@ -87,15 +99,13 @@ def factor_timing_backtest(
         .withColumn("positions", F.transform(test_days, _position))
         .select("*", F.posexplode("positions").alias("at", "position"))
     )
-    horizon = F.col("horizon").cast("bigint")
     payoff = F.col("position") * F.col("days")[F.col("at") + settings.min_obs]["return"]
-    switched = F.col("position") != F.get("positions", F.col("at") - 1)
-    return tests.groupBy("benchmark_id", horizon.alias("horizon")).agg(
-        F.count("*").alias("n_days"),
-        (F.count_if(payoff > 0) / F.count("*")).alias("hit_rate"),
-        (F.avg(payoff) * TRADING_DAYS).alias("annual_return"),
-        annualized_volatility(payoff).alias("annual_volatility"),
-        F.count_if(switched).alias("n_switches"),
+    return tests.select(
+        "benchmark_id",
+        F.col("horizon").cast("bigint"),
+        "at",
+        payoff.alias("payoff"),
+        (F.col("position") != F.get("positions", F.col("at") - 1)).alias("switched"),
     )
 
 

@@ -10,12 +10,15 @@ from plumbline.operators.relational import lookup
 from plumbline.operators.research import (
     allocation,
     forecast,
+    neighbors,
     risk,
     risk_parity,
+    significance,
     similarity,
     structure,
     timing,
 )
+from plumbline.plans.allocation_proposals import run_saa_proposals
 from plumbline.plans.risk_metrics import run_risk_metrics
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder
@@ -107,6 +110,13 @@ def near_duplicate_benchmarks(
     return similarity.near_duplicate_benchmarks(_unit_vectors(spark, data_dir, as_of))
 
 
+def nearest_benchmarks(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each benchmark's five most closely moving peers, as substitutes and proxies."""
+    return neighbors.NearestNeighbors(_unit_vectors(spark, data_dir, as_of)).neighbors()
+
+
 def statistical_risk_factors(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -143,6 +153,13 @@ def factor_timing_backtest(
     return timing.factor_timing_backtest(_member_returns(spark, data_dir, as_of))
 
 
+def timing_signal_significance(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Which of those payoffs are more than chance, given how many signals were tried."""
+    return significance.timing_signal_significance(_member_returns(spark, data_dir, as_of))
+
+
 def factor_timing_forecast(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -173,3 +190,8 @@ def saa_long_only_weights(
 def saa_backtest(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What each month's proposed tilts would have earned."""
     return allocation.saa_backtest(_class_returns(spark, data_dir, as_of))
+
+
+def saa_proposal_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Tilt every base allocation within its limits, and give the published weights."""
+    return run_saa_proposals(Warehouse(spark, data_dir), as_of, scratch_folder(spark, "proposals"))

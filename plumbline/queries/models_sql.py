@@ -1,7 +1,7 @@
 """The model reports that DuckDB SQL can state exactly."""
 
 from plumbline.queries.research_sql import WEEKLY_FACTOR_REVIEW_RUN
-from plumbline.queries.shared_sql import AS_OF, PRICES, UNIVERSE, compounded
+from plumbline.queries.shared_sql import AS_OF, LOCAL_FEED, PRICES, UNIVERSE, compounded
 
 FACTOR_TIMING_GRID = f"SELECT * EXCLUDE (as_of) FROM ({WEEKLY_FACTOR_REVIEW_RUN})"
 
@@ -111,8 +111,8 @@ ROLLING_CLASS_CORRELATIONS = f"""
     QUALIFY count(*) OVER recent = 252
 """
 
-FACTOR_TIMING_BACKTEST = f"""
-    WITH {UNIVERSE},
+_PAYOFFS = f"""
+    {UNIVERSE},
     tests AS (
         SELECT *, sign({compounded("r", "OVER earlier")}) AS stance
         FROM member_returns, (SELECT unnest([21, 63, 252])::BIGINT AS horizon)
@@ -124,8 +124,64 @@ FACTOR_TIMING_BACKTEST = f"""
         SELECT *, stance * r AS payoff, stance <> lag(stance) OVER (
                    PARTITION BY benchmark_id, horizon ORDER BY trade_date) AS switched
         FROM tests)
+"""
+
+FACTOR_TIMING_BACKTEST = f"""
+    WITH {_PAYOFFS}
     SELECT benchmark_id, horizon, count(*) AS n_days, avg((payoff > 0)::INT) AS hit_rate,
            avg(payoff) * 252 AS annual_return, stddev_samp(payoff) * sqrt(252) AS annual_volatility,
            count(*) FILTER (switched) AS n_switches
     FROM payoffs GROUP BY 1, 2
 """
+
+# The normal tail comes from the series of the incomplete gamma function.
+TIMING_SIGNAL_SIGNIFICANCE = f"""
+    WITH {_PAYOFFS},
+    days AS (
+        SELECT benchmark_id, horizon, payoff, payoff - avg(payoff) OVER signal AS demeaned,
+               row_number() OVER (signal ORDER BY trade_date) AS day_no
+        FROM payoffs WINDOW signal AS (PARTITION BY benchmark_id, horizon)),
+    variances AS (
+        SELECT benchmark_id, horizon,
+               sum((1 - abs(a.day_no - b.day_no) / 22) * a.demeaned * b.demeaned) AS weighted
+        FROM days a JOIN days b USING (benchmark_id, horizon)
+        WHERE abs(a.day_no - b.day_no) < 22 GROUP BY ALL),
+    scores AS (
+        SELECT benchmark_id, horizon, count(*) AS n_days, avg(payoff) AS mean_payoff,
+               CASE WHEN n_days >= 63 AND min(payoff) < max(payoff)
+                    THEN sqrt(any_value(weighted)) / n_days END AS std_error,
+               mean_payoff / std_error AS t_stat
+        FROM days JOIN variances USING (benchmark_id, horizon) GROUP BY 1, 2),
+    tails AS (
+        SELECT * EXCLUDE (x), (1 - sign(t_stat) * list_sum(
+                   [exp((k + 0.5e0) * ln(x) - x - lgamma(k + 1.5e0)) FOR k IN range(200)])) / 2
+               AS p_value
+        FROM (SELECT *, least(t_stat * t_stat / 2, 50) + 1e-300 AS x FROM scores)),
+    ranked AS (
+        SELECT *, p_value * count(p_value) OVER () / count(*) OVER (ORDER BY p_value) AS scaled
+        FROM tails)
+    SELECT * EXCLUDE (scaled), min(scaled) OVER (ORDER BY p_value DESC NULLS FIRST) AS q_value,
+           (q_value <= 0.05e0) IS TRUE AS significant
+    FROM ranked
+"""
+
+NEAREST_BENCHMARKS = f"""
+    WITH {LOCAL_FEED},
+    recent AS (
+        SELECT * FROM local_returns WHERE abs(r) <= 0.3e0
+        QUALIFY dense_rank() OVER (ORDER BY trade_date DESC) <= 252),
+    centred AS (
+        SELECT benchmark_id, trade_date, r - avg(r) OVER series AS x FROM recent
+        WINDOW series AS (PARTITION BY benchmark_id)
+        QUALIFY count(*) OVER series >= 227 AND min(r) OVER series < max(r) OVER series),
+    units AS (
+        SELECT *, x / sqrt(sum(x * x) OVER (PARTITION BY benchmark_id)) AS unit FROM centred),
+    pairs AS (
+        SELECT a.benchmark_id, b.benchmark_id AS neighbor_id, sum(a.unit * b.unit) AS similarity
+        FROM units a JOIN units b USING (trade_date)
+        WHERE a.benchmark_id <> b.benchmark_id GROUP BY ALL)
+    SELECT benchmark_id, row_number() OVER closest_first AS rank, neighbor_id, similarity FROM pairs
+    WINDOW closest_first AS (
+        PARTITION BY benchmark_id ORDER BY round(similarity, 10) DESC, neighbor_id)
+    QUALIFY rank <= 5
+"""
