@@ -65,11 +65,12 @@ def rebalance_trades() -> Column:
 
 def concentration_warnings() -> Column:
     """On a `portfolio_book` row with top positions: those that weigh more than the limit."""
-    breaches = F.filter("top_positions", lambda position: position["weight"] > _position_limit())
+    breaches = F.filter("top_positions", lambda position: position["weight"] > position_limit())
     return F.transform(breaches, _warning)
 
 
-def _position_limit() -> Column:
+def position_limit() -> Column:
+    """On a `portfolio_book` row: the most that a single position may weigh."""
     return action_setting("max_single_position", 1.0)
 
 
@@ -78,11 +79,11 @@ def _warning(position: Column) -> Column:
         CONCENTRATION_MESSAGE,
         symbol=position["symbol"],
         weight=percent(position["weight"]),
-        limit=percent(_position_limit(), 0),
+        limit=percent(position_limit(), 0),
     )
     return F.struct(
         *(position[name].alias(name) for name in ("rank", "symbol", "weight")),
-        _position_limit().alias("max_weight"),
+        position_limit().alias("max_weight"),
         message.alias("message"),
     )
 
@@ -130,7 +131,7 @@ def concentration_actions(
     breaches = (
         value_holdings(holdings)
         .join(portfolios, "portfolio_id", "left")
-        .where(F.col("weight") > _position_limit())
+        .where(F.col("weight") > position_limit())
     )
     rank = F.row_number().over(Window.partitionBy("portfolio_id").orderBy(*by_size()))
     return (

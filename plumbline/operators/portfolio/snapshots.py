@@ -71,8 +71,8 @@ def snapshot_actions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_headlines(snapshots: DataFrame) -> DataFrame:
-    """The key figures of each snapshot."""
+def snapshot_headlines(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """The key figures of each snapshot, and any `more` expressions on it."""
     return snapshots.select(
         "as_of",
         "portfolio_id",
@@ -83,6 +83,7 @@ def snapshot_headlines(snapshots: DataFrame) -> DataFrame:
         F.array_min("stress_tests.pnl").alias("worst_pnl"),
         F.try_element_at("projection.projected_value", F.lit(-1)).alias("projected_value"),
         F.size("actions.seq").cast("bigint").alias("n_actions"),
+        *more,
     )
 
 

@@ -9,6 +9,7 @@ from plumbline.operators.portfolio import (
     actions,
     exposure,
     marking,
+    orders,
     planning,
     policies,
     scenarios,
@@ -16,10 +17,11 @@ from plumbline.operators.portfolio import (
     valuation,
     value_at_risk,
 )
-from plumbline.plans import end_to_end, portfolio_review
+from plumbline.plans import end_to_end, household_documents, portfolio_review
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder
 from plumbline.sinks.merged import read_merged
+from plumbline.sources.household_documents import OK
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -54,6 +56,19 @@ def merged_book_review_run(
     )
 
 
+def household_documents_run(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Review the households' raw documents, and give each one's status and key figures."""
+    warehouse, output_dir = Warehouse(spark, data_dir), scratch_folder(spark, "documents")
+    written = household_documents.review_household_documents(warehouse, as_of, output_dir)
+    first_action = F.get("actions.message", 0).alias("first_action")
+    reviewed = snapshots.snapshot_headlines(written["snapshots"], first_action)
+    heading = ["as_of", "portfolio_id", "user_id"]
+    unusable = written["quarantined_documents"].select(*heading, F.col("reason").alias("status"))
+    return unusable.unionByName(reviewed.withColumn("status", F.lit(OK)), allowMissingColumns=True)
+
+
 def portfolio_snapshots(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -190,3 +205,8 @@ def fund_look_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many portfolios and users hold each symbol, and the value at stake."""
     return exposure.symbol_reach(*_households(spark, data_dir))
+
+
+def whole_share_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebalancing suggestions as orders for whole shares, within each portfolio's limits."""
+    return orders.whole_share_orders(*_households(spark, data_dir))
