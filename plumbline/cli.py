@@ -16,9 +16,14 @@ from plumbline.plans import (
     household_loads,
     market_loads,
     portfolio_review,
+    publications,
 )
+from plumbline.plans.allocation_proposals import run_saa_proposals
+from plumbline.plans.gated_publishing import publish_gated_returns
+from plumbline.plans.household_documents import review_household_documents
 from plumbline.plans.research import CADENCES, backfill_research, run_research
 from plumbline.plans.risk_metrics import run_risk_metrics
+from plumbline.plans.series_store import publish_index_levels
 from plumbline.session import session_builder, written
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.files import resolve
@@ -26,7 +31,7 @@ from plumbline.sinks.merged import DEFAULT_BUCKETS
 from plumbline.sources.documents import household_tables, universe_table
 from plumbline.sources.remote import RemoteWarehouse, fetch_returns
 from plumbline.sources.warehouse import Warehouse
-from plumbline.streaming import actions, portfolios, returns
+from plumbline.streaming import actions, portfolios, returns, silence
 
 # Jobs that take `(warehouse, as_of, output_dir)`.
 DASHBOARDS = {
@@ -41,6 +46,15 @@ DATED_JOBS = {
     "portfolio-review": portfolio_review.run_portfolio_review,
     "benchmark-analytics": benchmark_analytics.run_benchmark_analytics,
     "risk-metrics": run_risk_metrics,
+    "saa-proposals": run_saa_proposals,
+    "gated-returns": publish_gated_returns,
+    "household-documents": review_household_documents,
+    "tax-lots": publications.publish_tax_lots,
+    "orders": publications.publish_orders,
+    "feed-breaks": publications.publish_feed_breaks,
+    "nearest-benchmarks": publications.publish_nearest_benchmarks,
+    "signal-significance": publications.publish_signal_significance,
+    "active-management": publications.publish_active_management,
     "merged-research": end_to_end.research_merged_returns,
     "merged-review": end_to_end.review_merged_book,
     "standardize-return-files": market_loads.standardize_return_files,
@@ -53,6 +67,7 @@ TABLE_JOBS = {
     "merge-return-files": market_loads.merge_return_files,
     "merge-price-revisions": market_loads.merge_price_revisions,
     "build-usd-returns": market_loads.build_usd_returns,
+    "index-levels": publish_index_levels,
     "merge-broker-holdings": household_loads.merge_broker_holdings,
 }
 
@@ -64,6 +79,7 @@ STREAMS = {
         returns.ExtremeReturnAlertsStream,
         returns.UniverseCoverageStream,
         returns.FeedFreshnessStream,
+        silence.SilenceAlertsStream,
         portfolios.PortfolioTilesStream,
         portfolios.RebalanceNudgesStream,
         portfolios.BrokerImportReviewsStream,
@@ -146,7 +162,13 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, output_dir = open_warehouse(spark, options, settings), options.output
     if options.job in DASHBOARDS and (location := settings.get("dashboards", {}).get(options.job)):
         output_dir = resolve(output_dir, location)
-    own_settings = {"risk-metrics": [research.risk], "merged-research": [research]}
+    own_settings = {
+        "risk-metrics": [research.risk],
+        "merged-research": [research],
+        "saa-proposals": [research.allocation],
+        "gated-returns": [research.gate],
+        "signal-significance": [research.timing],
+    }
     more = [options.buckets] if "buckets" in options else own_settings.get(options.job, [])
 
     if options.job in CADENCES:
