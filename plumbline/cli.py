@@ -27,7 +27,6 @@ from plumbline.plans.series_store import publish_index_levels
 from plumbline.session import session_builder, written
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.files import resolve
-from plumbline.sinks.merged import DEFAULT_BUCKETS
 from plumbline.sources.documents import household_tables, universe_table
 from plumbline.sources.remote import RemoteWarehouse, fetch_returns
 from plumbline.sources.warehouse import Warehouse
@@ -123,13 +122,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add_job("stream", "Keep a table current as rows arrive.")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute' (default: catch up, then stop)")
-    for name in ("merge-broker-holdings", "merged-review", "stream"):
-        jobs.choices[name].add_argument(
-            "--buckets",
-            type=int,
-            default=DEFAULT_BUCKETS,
-            help="hash buckets of tables that are keyed by an id; the same on every run",
-        )
     return parser
 
 
@@ -169,7 +161,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         "gated-returns": [research.gate],
         "signal-significance": [research.timing],
     }
-    more = [options.buckets] if "buckets" in options else own_settings.get(options.job, [])
+    more = own_settings.get(options.job, [])
 
     if options.job in CADENCES:
         run_research(warehouse, options.job, options.as_of, output_dir, research)
@@ -177,7 +169,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         period = (options.start, options.end)
         backfill_research(warehouse, options.cadences, *period, output_dir, research)
     elif options.job == "stream":
-        stream = STREAMS[options.name](warehouse, output_dir, options.buckets)
+        stream = STREAMS[options.name](warehouse, output_dir)
         stream.start(options.interval).awaitTermination()
     elif options.job == "portfolio-review" and options.household:
         review = portfolio_review.run_portfolio_review(warehouse, options.as_of, output_dir)
@@ -185,7 +177,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.job in DATED_JOBS:
         DATED_JOBS[options.job](warehouse, options.as_of, output_dir, *more)
     else:
-        TABLE_JOBS[options.job](warehouse, output_dir, *more)
+        TABLE_JOBS[options.job](warehouse, output_dir)
 
 
 def main() -> None:

@@ -21,6 +21,8 @@ ACTION_SCHEMA = (
     "created_at timestamp, updated_at timestamp, n_events bigint"
 )
 
+_IDS_PER_ROW = 1 << 16
+
 
 def _event_order(where: Column | None = None) -> Column:
     """The order of events. `max_by` and `min_by` pass over those for which `where` fails."""
@@ -30,15 +32,44 @@ def _event_order(where: Column | None = None) -> Column:
 
 def action_states(events: DataFrame) -> DataFrame:
     """One row per action. Each field has the last value that any event gave it."""
-    fields = [
-        F.max_by(name, _event_order(F.col(name).isNotNull())).alias(name) for name in STATE_FIELDS
-    ]
-    return events.groupBy("action_id").agg(
-        *fields,
-        F.min("created_at").alias("created_at"),
-        F.max("created_at").alias("updated_at"),
-        F.count_distinct("event_id").alias("n_events"),
-    )
+    return _states(_stamped(events))
+
+
+def partial_states(events: DataFrame) -> DataFrame:
+    """What some events say about their actions, for `merged_states`.
+
+    Event ids are kept, so that a copy in another batch isn't counted again. An action has a row for
+    each range of them, which bounds the row.
+    """
+    id_range = F.floor(F.col("event_id") / _IDS_PER_ROW).alias("id_range")
+    event_ids = F.collect_set("event_id").alias("event_ids")
+    return _stamped(events).groupBy("action_id", id_range).agg(*_ends(), event_ids).drop("id_range")
+
+
+def merged_states(partial: DataFrame) -> DataFrame:
+    """The `action_states` of all events behind some `partial_states`, however these overlap."""
+    return _states(partial.withColumn("event_id", F.explode("event_ids")))
+
+
+def _stamped(events: DataFrame) -> DataFrame:
+    """Each value that an event gives, behind that event's place in the order."""
+    stamped = {
+        name: F.when(F.isnotnull(name), _event_order().withField("value", F.col(name)))
+        for name in STATE_FIELDS
+    }
+    return events.withColumns({**stamped, "updated_at": F.col("created_at")})
+
+
+def _ends() -> list[Column]:
+    latest = [F.max(name).alias(name) for name in (*STATE_FIELDS, "updated_at")]
+    return [*latest, F.min("created_at").alias("created_at")]
+
+
+def _states(stamped: DataFrame) -> DataFrame:
+    n_events = F.count_distinct("event_id").alias("n_events")
+    values = (F.col(name)["value"].alias(name) for name in STATE_FIELDS)
+    states = stamped.groupBy("action_id").agg(*_ends(), n_events)
+    return states.select("action_id", *values, "created_at", "updated_at", "n_events")
 
 
 def action_responses(events: DataFrame, within_hours: int = 168) -> DataFrame:

@@ -1,6 +1,5 @@
 """The allocation job, from stored base allocations to published proposals."""
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -46,5 +45,5 @@ def run_saa_proposals(
     meta = {"description": FEED_DESCRIPTION, "as_of": str(as_of)}
     listed = [profile.asDict(recursive=True) for profile in sorted(profiles.collect())]
     feed = {"meta": meta, "data": {"base_saa_id": settings.base_saa_id, "profiles": listed}}
-    Folder(warehouse.spark, output_dir).write_text(feed_file(as_of), json.dumps(feed, indent=2))
+    Folder(warehouse.spark, output_dir).write_json(feed_file(as_of), feed)
     return written

@@ -19,25 +19,23 @@ from plumbline.plans.research import ResearchOutputs, run_research
 from plumbline.session import concurrently, written
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.dated import publish_tables
-from plumbline.sinks.merged import DEFAULT_BUCKETS
-from plumbline.sources.warehouse import Warehouse
+from plumbline.sources.warehouse import Location, Warehouse
 
 
-def review_merged_book(
-    warehouse: Warehouse, as_of: date, output_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> dict[str, DataFrame]:
+def review_merged_book(warehouse: Warehouse, as_of: date, output_dir: str) -> dict[str, DataFrame]:
     """Merge broker imports and vendor prices, then review every portfolio from the result.
 
     Beside the review's tables, whose holdings here have a `weight`, it writes `tiles`: each
     portfolio at the latest valid prices. Returns the written tables by name.
     """
     loads = [
-        partial(merge_broker_holdings, warehouse, output_dir, buckets),
+        partial(merge_broker_holdings, warehouse, output_dir),
         partial(merge_price_revisions, warehouse, output_dir),
     ]
     concurrently(warehouse.spark, loads)
-    merged = warehouse.with_merged(
-        holdings=f"{output_dir}/positions", prices_snapshots=f"{output_dir}/prices"
+    merged = warehouse.with_locations(
+        holdings=Location("positions", f"{output_dir}/positions"),
+        prices_snapshots=Location("merged", f"{output_dir}/prices"),
     )
 
     def mark_to_market() -> dict[str, DataFrame]:
@@ -59,5 +57,6 @@ def research_merged_returns(
 ) -> ResearchOutputs:
     """Merge the vendor files into the return history, then do the daily run on the result."""
     merge_return_files(warehouse, output_dir)
-    merged = warehouse.with_merged(benchmark_returns=f"{output_dir}/return_history")
+    history = Location("merged", f"{output_dir}/return_history")
+    merged = warehouse.with_locations(benchmark_returns=history)
     return run_research(merged, "daily", as_of, output_dir, settings)

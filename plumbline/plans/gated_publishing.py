@@ -6,7 +6,6 @@ small file is the only step that readers can notice, so a load that fails or sto
 for them. A load that fails stays in its folder for inspection.
 """
 
-import json
 import uuid
 from datetime import date
 
@@ -48,10 +47,10 @@ def publish_gated_returns(
     counts = {name: [written[each][name] for each in classes] for name in COUNTS}
     figures = _by_class(spark, classes, pa.int64(), expected=map(expected.get, classes), **counts)
     verdicts = load_verdicts(figures, settings)
-    live = _live_loads(folder)
+    live = folder.read_json(_LIVE_FILE)
     for row in verdicts.where(F.col("verdict") == PUBLISHED).collect():
         live[row.asset_class] = {"as_of": str(as_of), "folder": written[row.asset_class]["folder"]}
-    folder.write_text(_LIVE_FILE, json.dumps(live, indent=1))
+    folder.write_json(_LIVE_FILE, live)
 
     outcomes = verdicts.join(_live_outputs(spark, output_dir), "asset_class", "left")
     published = publish_tables(output_dir, as_of, gate_verdicts=outcomes.fillna({"live_rows": 0}))
@@ -61,7 +60,7 @@ def publish_gated_returns(
 def live_returns(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every class's last published returns, in the standard schema."""
     folder = _returns_folder(spark, output_dir)
-    paths = [folder.path(load["folder"]) for load in _live_loads(folder).values()]
+    paths = [folder.path(load["folder"]) for load in folder.read_json(_LIVE_FILE).values()]
     if not paths:
         return empty_frame(spark, _STANDARD_SCHEMA)
     return spark.read.schema(_STANDARD_SCHEMA).parquet(*paths)
@@ -71,13 +70,9 @@ def _returns_folder(spark: SparkSession, output_dir: str) -> Folder:
     return Folder(spark, f"{output_dir}/gated_returns")
 
 
-def _live_loads(folder: Folder) -> dict[str, dict]:
-    return json.loads(folder.read_text(_LIVE_FILE)) if folder.exists(_LIVE_FILE) else {}
-
-
 def _live_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     """`asset_class, live_as_of, live_rows`, as a reader finds them."""
-    live = _live_loads(_returns_folder(spark, output_dir))
+    live = _returns_folder(spark, output_dir).read_json(_LIVE_FILE)
     dates = [date.fromisoformat(load["as_of"]) for load in live.values()]
     classes = live_returns(spark, output_dir).groupBy("asset_class")
     sizes = classes.agg(F.count("*").alias("live_rows"))

@@ -14,16 +14,13 @@ from plumbline.operators.portfolio.action_log import (
     match_suggestions,
     suggested_actions,
 )
-from plumbline.operators.portfolio.imports import (
-    IMPORT_ORDER,
-    current_imports,
-    imported_holding_id,
-    position_changes,
-)
+from plumbline.operators.portfolio.imports import IMPORT_ORDER, current_imports, position_changes
 from plumbline.operators.relational import lookup, salted_lookup, with_keys_of
 from plumbline.session import checkpointed, concurrently, written
 from plumbline.sinks.dated import publish_tables
-from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, MergedTable, by_hash, by_month
+from plumbline.sinks.journal import Journal
+from plumbline.sinks.merged import MergedTable, by_month
+from plumbline.sinks.positions import PositionsTable
 from plumbline.sources.broker_imports import (
     accepted_positions,
     import_statuses,
@@ -33,16 +30,14 @@ from plumbline.sources.broker_imports import (
 from plumbline.sources.deliveries import Delivery
 from plumbline.sources.warehouse import Warehouse
 
-# A position that didn't come from the holdings table also has its import and record.
-_POSITIONS_SCHEMA = (
-    "portfolio_id bigint, symbol string, quantity double, price double, asset_class string, "
-    "theme string, beta double, duration double, unit_cost double, holding_id bigint, "
-    "import_id bigint, record_no bigint, received_at timestamp"
-)
 _CHANGES_SCHEMA = (
     "portfolio_id bigint, symbol string, import_id bigint, old_quantity double, "
     "new_quantity double, change string, received_at timestamp"
 )
+_REJECTED_SCHEMA = (
+    "import_id bigint, record_no bigint, portfolio_id bigint, received_at timestamp, "
+    "raw_text string, reason string"
+)
 
 
 def load_broker_holdings(
@@ -59,57 +54,54 @@ def load_broker_holdings(
     )
 
 
-def positions_table(
-    spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> MergedTable:
-    key, partition = ["portfolio_id"], by_hash("portfolio_id", buckets)
-    return AppendedTable(spark, f"{output_dir}/positions", _POSITIONS_SCHEMA, key, partition)
+def positions_table(spark: SparkSession, output_dir: str) -> PositionsTable:
+    return PositionsTable(spark, f"{output_dir}/positions")
 
 
-def merge_broker_holdings(
-    warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_broker_holdings(warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Replace each portfolio in `positions` with its newest usable import.
 
-    The first run fills the table from the holdings; after that only replaced portfolios are
-    written. They all switch in one commit, and an import never replaces a newer one, so running
-    again changes nothing. Returns what changed.
+    The other portfolios follow the holdings table, which is copied whenever it has changed. Only
+    new import files are parsed, and their bad records go to `rejected_records`. An import never
+    replaces a newer one, so running again changes nothing. Returns what the imports in effect have
+    changed.
     """
-    spark = warehouse.spark
-    positions = positions_table(spark, output_dir, buckets)
-    changes = AppendedTable(
-        spark,
-        f"{output_dir}/position_changes",
-        _CHANGES_SCHEMA,
-        ["import_id"],
-        by_month(utc_date("received_at")),
-    )
-    parsed = accepted_positions(parse_broker_imports(warehouse.table("broker_imports")))
-    seed = partial(positions.seed, partial(warehouse.table, "holdings"))
-    imported, _ = concurrently(spark, [partial(written, parsed), seed])
-
-    stored = positions.read_matching(imported)
-    newer = written(_newer_imports(imported, stored))
-    incoming = imported.join(newer, "import_id", "left_semi")
-
-    # The report goes first. If the job stops in between, a rerun finds the same changes again.
-    outgoing = salted_lookup(stored.drop(*IMPORT_ORDER), newer, "portfolio_id", ["holding_id"])
-    changes.upsert(position_changes(outgoing, incoming))
-    positions.upsert(incoming.withColumn("holding_id", imported_holding_id()))
+    spark, positions = warehouse.spark, positions_table(warehouse.spark, output_dir)
+    changes = Journal(spark, f"{output_dir}/position_changes", _CHANGES_SCHEMA)
+    quarantine = Journal(spark, f"{output_dir}/rejected_records", _REJECTED_SCHEMA)
+    delivery = Delivery(warehouse, "broker_imports", f"{output_dir}/loaded_import_files")
+
+    holdings = partial(warehouse.table, "holdings")
+    copy = partial(positions.copy_holdings, holdings, warehouse.version("holdings"))
+    records, _ = concurrently(spark, [partial(written, parse_broker_imports(delivery.rows)), copy])
+    imported = accepted_positions(records)
+    newer = written(_newer_imports(imported, positions.imported()))
+    incoming = lookup(imported, newer, "import_id", "left_semi")
+
+    # The reports go first. If the job stops in between, a rerun finds the same changes again.
+    stored = with_keys_of(positions.read(), newer, "portfolio_id").drop(*IMPORT_ORDER)
+    outgoing = salted_lookup(stored, newer, "portfolio_id", ["holding_id"])
+    reports = [
+        partial(changes.append, position_changes(outgoing, incoming)),
+        partial(quarantine.append, rejected_records(records)),
+    ]
+    concurrently(spark, reports)
+    positions.add_imports(incoming)
+    delivery.mark_loaded()
 
-    in_effect = current_imports(imported)
-    return lookup(changes.read(), in_effect, "import_id", "left_semi").select(
+    reported, in_effect = changes.latest(["import_id", "symbol"]), positions.imported()
+    return lookup(reported, current_imports(in_effect), "import_id", "left_semi").select(
         "portfolio_id", "symbol", "import_id", "old_quantity", "new_quantity", "change"
     )
 
 
-def _newer_imports(imported: DataFrame, stored: DataFrame) -> DataFrame:
+def _newer_imports(imported: DataFrame, earlier: DataFrame) -> DataFrame:
     """The `current_imports` that are later than what their portfolio was last loaded from."""
     order = F.struct(*IMPORT_ORDER)
-    loaded = current_imports(stored.where(F.col("import_id").isNotNull()))
+    loaded = current_imports(earlier).select("portfolio_id", order.alias("loaded"))
     return (
         current_imports(imported)
-        .join(loaded.select("portfolio_id", order.alias("loaded")), "portfolio_id", "left")
+        .join(loaded, "portfolio_id", "left")
         .where(F.col("loaded").isNull() | (order > F.col("loaded")))
         .drop("loaded")
     )

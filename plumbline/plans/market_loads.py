@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.dates import utc_date
 from plumbline.operators.prices import PRICE_KEY, price_defect
-from plumbline.operators.relational import latest_per_key
 from plumbline.operators.returns import DAY_KEY, usd_returns_from_local
 from plumbline.session import checkpointed, concurrently
 from plumbline.sinks.dated import publish_tables
@@ -24,6 +23,8 @@ _HISTORY_SCHEMA = (
     "vendor_batch_id string, was_stored boolean, "
     "received_at timestamp, file_id bigint, line_no bigint"
 )
+# A corrected return keeps these. They are in the order in which versions sort.
+_FROM_THE_FEED = ("was_stored", "vendor_batch_id", "fx_rate_to_usd")
 _REJECTED_LINES_SCHEMA = (
     "file_id bigint, file_name string, received_at timestamp, line_no bigint, raw_text string, "
     "reason string"
@@ -51,10 +52,11 @@ def standardize_return_files(
 
 
 def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
-    """Upsert the vendor files into `return_history`, which the first run fills from the feed.
+    """Upsert the vendor files into `return_history`, which otherwise follows the return feed.
 
-    Each row remembers the line it came from, and the latest line wins. So files may be applied
-    in any order and any number of times. Returns the table, with how each row has changed.
+    Each row remembers the line it came from, and the latest line wins, also over a later revision
+    in the feed. So files may be applied in any order and any number of times. Of the feed, only new
+    files are read, unless an old one has changed. Returns the table, with how each row has changed.
     """
     spark = warehouse.spark
     history = MergedTable(
@@ -68,17 +70,22 @@ def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
         by_month(utc_date("received_at")),
     )
 
-    def stored_history() -> DataFrame:
-        feed = warehouse.table("benchmark_returns")
-        latest = latest_per_key(feed, DAY_KEY, ["vendor_batch_id"])
-        return latest.withColumn("was_stored", F.lit(True))
+    def follow_feed() -> None:
+        delivery = Delivery(warehouse, "benchmark_returns", f"{output_dir}/loaded_feed_files")
+        rows = delivery.rows.withColumn("was_stored", F.lit(True))
+        if delivery.only_adds:
+            history.upsert(rows, _latest_lines)
+        else:
+            corrections = history.read().where(F.col("file_id").isNotNull()).drop(*_FROM_THE_FEED)
+            history.replace(_latest_lines(rows.unionByName(corrections, allowMissingColumns=True)))
+        delivery.mark_loaded()
 
     def parse_and_quarantine() -> DataFrame:
         parsed = checkpointed(parse_return_files(warehouse.table("return_files")))
         quarantine.add_distinct(rejected_lines(parsed))
         return parsed
 
-    lines, _ = concurrently(spark, [parse_and_quarantine, partial(history.seed, stored_history)])
+    lines, _ = concurrently(spark, [parse_and_quarantine, follow_feed])
     changes = lines.where(F.col("return").isNotNull()).withColumnsRenamed(
         {"as_of_date": "trade_date", "return": "total_return_local"}
     )
@@ -92,10 +99,10 @@ def merge_return_files(warehouse: Warehouse, output_dir: str) -> DataFrame:
 
 def _latest_lines(rows: DataFrame) -> DataFrame:
     origin = ["received_at", "file_id", "line_no"]
-    latest = F.max_by(F.struct("total_return_local", *origin), F.struct(*origin)).alias("latest")
-    # Only the feed gives these, and a corrected return keeps them.
-    kept = (F.max(name).alias(name) for name in ("fx_rate_to_usd", "vendor_batch_id", "was_stored"))
-    return rows.groupBy(*DAY_KEY).agg(latest, *kept).select("*", "latest.*")
+    line = F.max_by(F.struct("total_return_local", *origin), F.struct(*origin, "vendor_batch_id"))
+    feed = F.max(F.struct(*_FROM_THE_FEED))
+    resolved = rows.groupBy(*DAY_KEY).agg(line.alias("line"), feed.alias("feed"))
+    return resolved.select(*DAY_KEY, "line.*", "feed.*")
 
 
 def merge_price_revisions(

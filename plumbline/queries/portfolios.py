@@ -17,10 +17,11 @@ from plumbline.operators.portfolio import (
     valuation,
     value_at_risk,
 )
+from plumbline.operators.portfolio.imports import current_imports
 from plumbline.plans import end_to_end, household_documents, portfolio_review
+from plumbline.plans.household_loads import positions_table
 from plumbline.queries import DEFAULT_AS_OF
 from plumbline.session import scratch_folder
-from plumbline.sinks.merged import read_merged
 from plumbline.sources.household_documents import OK
 from plumbline.sources.warehouse import Warehouse
 
@@ -44,14 +45,14 @@ def merged_book_review_run(
     """Merge imports and prices, review the merged book, and give each portfolio's key figures."""
     output_dir, key = scratch_folder(spark, "merged-review"), "portfolio_id"
     written = end_to_end.review_merged_book(Warehouse(spark, data_dir), as_of, output_dir)
-    imports = read_merged(spark, f"{output_dir}/positions").select(key, "import_id").dropna()
+    imports = current_imports(positions_table(spark, output_dir).imported())
     heading = ["as_of", key, "user_id", "import_id", "n_positions", "total_value", "weight_sum"]
     figures = ["herfindahl_index", "worst_pnl", "projected_value", "n_actions", "market_value"]
     return (
         snapshots.snapshot_headlines(written["snapshots"])
         .join(written["holdings"].groupBy(key).agg(F.sum("weight").alias("weight_sum")), key)
         .join(written["tiles"].select(key, "market_value"), key)
-        .join(imports.distinct(), key, "left")
+        .join(imports, key, "left")
         .select(*heading, *figures)
     )
 

@@ -1,6 +1,7 @@
 """Small files on whichever file system Spark is configured for: local, HDFS or object store."""
 
 import hashlib
+import json
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
@@ -94,6 +95,13 @@ class Folder:
         context = contexts.getFileContext(self._system.getUri(), self._configuration)
         context.rename(draft, target, options)
 
+    def read_json(self, name: str) -> dict:
+        """A JSON object; an empty one if the file doesn't exist."""
+        return json.loads(self.read_text(name)) if self.exists(name) else {}
+
+    def write_json(self, name: str, value: dict) -> None:
+        self.write_text(name, json.dumps(value, indent=2, default=str))
+
     def new_draft(self) -> str:
         """A hidden name to write under, before `swap_in`."""
         return f"_drafts/{uuid.uuid4().hex}"

@@ -18,20 +18,25 @@ class Journal:
     twice can't change, such as a maximum or a distinct count. There may be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
+        self._partition_by = list(partition_by)
         self._folder = Folder(spark, root)
         self._empty = empty_frame(spark, f"{schema}, batch bigint")
 
     def last_batch(self) -> int:
         """Batches are numbered from 1."""
-        names = self._folder.names("")
-        return int(names[-1].removeprefix("batch=")) if names else 0
+        entries = (name.partition("=") for name in self._folder.names(""))
+        return max((int(number) for column, _, number in entries if column == "batch"), default=0)
 
     def append(self, rows: DataFrame) -> int:
         """Add a batch, which readers see whole or not at all, and return its number."""
-        draft = self._folder.new_draft()
-        shaped_like(self._empty.drop("batch"), rows).write.parquet(self._folder.path(draft))
+        draft, rows = self._folder.new_draft(), shaped_like(self._empty.drop("batch"), rows)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        rows.write.partitionBy(self._partition_by).parquet(self._folder.path(draft))
         number = self.last_batch() + 1
         self._folder.move(draft, f"batch={number:010d}")
         return number

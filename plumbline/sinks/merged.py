@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import month_of
-from plumbline.operators.relational import salted_lookup, with_keys_of
+from plumbline.operators.relational import salted_lookup, shaped_like
 from plumbline.session import checkpointed, empty_frame
 from plumbline.sinks.files import Folder
 
-DEFAULT_BUCKETS = 16
 MAX_BROADCAST_KEYS = 500_000
 
 # This often, an upsert regroups all rows of its partitions, so that small files don't pile up.
-_COMPACT_EVERY = 16
+_REGROUP_EVERY = 16
 _PARTITION = "partition"
 _WRITE_NUMBER = r"/data/(\d{10})-\w+/[^/]+/[^/]+$"
 
@@ -31,21 +30,16 @@ def in_months(day: str, months: Collection[str]) -> Column:
     return by_month(day).isin(list(months))
 
 
-def by_hash(key: str, buckets: int) -> Column:
-    """Partitioning for tables without a date. A table must keep its number of buckets."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    """The current rows of the merged table in a folder, with the schema and key it records."""
+    """The current rows of the merged table in a folder, with the schema that it records."""
     commit = MergedTable(spark, root, "unknown int").last_commit()
     if commit["version"] == 0:
         raise FileNotFoundError(f"no merged table has been written to {root}")
-    return MergedTable(spark, root, commit["schema"], commit["key"]).read()
+    return MergedTable(spark, root, commit["schema"]).read()
 
 
 class MergedTable:
@@ -85,15 +79,8 @@ class MergedTable:
         """The current rows of the given partitions, or of all."""
         return self._read(self.last_commit(), partitions)
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows that have the same first key column as any of `rows`."""
-        commit = self.last_commit()
-        if not commit["partitions"]:
-            return self._empty
-        return with_keys_of(self._read(commit, self.partitions_of(rows)), rows, self._key[0])
-
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """How many rows fall into each partition: at most the months or buckets of the table."""
+        """How many rows fall into each partition: at most the months of the table."""
         return dict(rows.groupBy(self._partition).count().collect())
 
     def seed(self, starting_rows: Callable[[], DataFrame]) -> None:
@@ -141,7 +128,7 @@ class MergedTable:
         sizes = self.partitions_of(changes)
         touched = {*sizes, *moved_from}
         stored, keys = self._read(base, touched), changes.select(*self._key)
-        if sum(sizes.values()) <= MAX_BROADCAST_KEYS and base["version"] % _COMPACT_EVERY:
+        if sum(sizes.values()) <= MAX_BROADCAST_KEYS and base["version"] % _REGROUP_EVERY:
             # Few changes: all other rows are copied from file to file without any shuffle.
             unchanged = stored.join(F.broadcast(keys), self._key, "left_anti")
             stored = stored.join(F.broadcast(keys), self._key, "left_semi")
@@ -171,16 +158,10 @@ class MergedTable:
             if write < over
             for partition in self._folder.names(f"data/{write}")
         }
-        return sorted(stored.difference(*self._paths(commit, None)))
+        return sorted(stored.difference(self._paths(commit, None)))
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the table's columns and types; a column they lack is null."""
-        given = {name: f"`{name}`" for name in rows.columns}
-        casts = [
-            f"CAST({given.get(name, 'NULL')} AS {data_type}) AS `{name}`"
-            for name, data_type in self._empty.dtypes
-        ]
-        return rows.selectExpr(*casts)
+        return shaped_like(self._empty, rows)
 
     def last_commit(self) -> dict:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
@@ -195,36 +176,16 @@ class MergedTable:
             return {"version": 0, "partitions": {}, "progress": {}}
         return json.loads(self._folder.read_text(_commit_file(version)))
 
-    def _paths(self, commit: dict, partitions: Collection[str] | None) -> list[list[str]]:
-        """Each partition's folders: the one last written whole, then any appended since."""
-        appended = commit.get("appended", {})
+    def _paths(self, commit: dict, partitions: Collection[str] | None) -> list[str]:
         return [
-            [
-                self._folder.path(f"data/{write}/{_PARTITION}={name}")
-                for write in [first, *appended.get(name, [])]
-            ]
-            for name, first in commit["partitions"].items()
+            self._folder.path(f"data/{write}/{_PARTITION}={name}")
+            for name, write in commit["partitions"].items()
             if partitions is None or name in partitions
         ]
 
     def _read(self, commit: dict, partitions: Collection[str] | None) -> DataFrame:
-        """A key's rows are those in the last of its partition's folders that has any."""
         paths = self._paths(commit, partitions)
-        if not paths:
-            return self._empty
-        reader = self._spark.read.schema(self._empty.schema)
-        firsts, later = [each[0] for each in paths], [path for each in paths for path in each[1:]]
-        if not later:
-            return reader.parquet(*firsts)
-        write = F.regexp_extract("_metadata.file_path", _WRITE_NUMBER, 1).alias("_write")
-        rows, newest = (
-            reader.parquet(*some).select("*", write, F.col("_metadata.row_index").alias("_place"))
-            for some in ([*firsts, *later], later)
-        )
-        newest = newest.groupBy(*self._key).agg(F.max("_write").alias("_newest"))
-        marked = salted_lookup(rows, newest, self._key, ["_place"], "left")
-        is_current = F.isnull("_newest") | (F.col("_newest") == F.col("_write"))
-        return marked.where(is_current).select(*self._empty.columns)
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def _commit(
         self,
@@ -240,19 +201,11 @@ class MergedTable:
             if strays := written.difference(replaced):
                 raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
             kept = {name: old for name, old in base["partitions"].items() if name not in replaced}
-        appended = {name: more for name, more in base.get("appended", {}).items() if name in kept}
-        self._publish(base, kept | dict.fromkeys(sorted(written), write), appended)
-        return written
-
-    def _publish(self, base: dict, partitions: dict, appended: dict) -> None:
-        version = base["version"] + 1
-        layout = {"partitions": partitions, "appended": appended}
-        commit = {**base, "version": version, "schema": self._schema, "key": self._key, **layout}
+        version, partitions = base["version"] + 1, kept | dict.fromkeys(sorted(written), write)
+        commit = {**base, "version": version, "schema": self._schema, "partitions": partitions}
         # Of two writers that started from the same version, the second fails here.
         self._folder.write_text(_commit_file(version), json.dumps(commit), replace=False)
-
-    def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return written
 
     def _write(
         self, base: dict, rows: DataFrame, unchanged: DataFrame | None = None
@@ -269,42 +222,5 @@ class MergedTable:
         if unchanged is not None:
             content = content.unionByName(placed(unchanged))
         write = f"{base['version'] + 1:010d}-{uuid.uuid4().hex}"
-        writer = self._in_file_order(content).write.partitionBy(_PARTITION)
-        writer.parquet(self._folder.path(f"data/{write}"))
+        content.write.partitionBy(_PARTITION).parquet(self._folder.path(f"data/{write}"))
         return write, {name.split("=", 1)[1] for name in self._folder.names(f"data/{write}")}
-
-
-class AppendedTable(MergedTable):
-    """A merged table for scattered changes, which would touch every partition.
-
-    An upsert writes only the changed keys' rows, and readers pass over the older ones. Files are
-    sorted by key, so `read_matching` skips most of each. A partition is rewritten only once it
-    has gathered many small folders.
-    """
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        moved_from: Collection[str] = (),
-        progress: Mapping | None = None,
-    ) -> set[str]:
-        if moved_from:
-            raise ValueError("a key of an appended table must stay in its partition")
-        base, changes = self.last_commit(), self._shaped(changes)
-        base["progress"].update(progress or {})
-        if resolve and base["partitions"]:
-            changes = checkpointed(changes)
-            changes = self.read_matching(changes).unionByName(changes)
-        write, written = self._write(base, resolve(changes) if resolve else changes)
-
-        appended = base.get("appended", {})
-        for name in written.intersection(base["partitions"]):
-            appended[name] = [*appended.get(name, []), write]
-        self._publish(base, dict.fromkeys(sorted(written), write) | base["partitions"], appended)
-        if crowded := [name for name, writes in appended.items() if len(writes) >= _COMPACT_EVERY]:
-            self._commit(self.last_commit(), self.read(crowded), crowded)
-        return written
-
-    def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(_PARTITION, *self._key)

@@ -17,7 +17,8 @@ class Delivery:
 
     Rows that were loaded before may come along: those of a file with the very same modification
     time, or all if the table isn't plain files. `identity` is the same for two deliveries only if
-    their files are. The ledger is the last listing, so it is no larger than what any scan holds.
+    their files are. `only_adds` says that there was an earlier load, whose files are all as they
+    were. The ledger is the last listing, so it is no larger than what any scan holds.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, ledger_dir: str):
@@ -25,11 +26,13 @@ class Delivery:
         self._ledger = MergedTable(self._spark, ledger_dir, _LEDGER_SCHEMA)
         # Opened after the files were listed, so that it has every one that will be marked.
         self.rows, self.identity = warehouse.table(name), uuid.uuid4().hex
+        self.only_adds = False
         if self._files is not None:
             loaded = {StoredFile(*row) for row in self._ledger.read().collect()}
             new = [file for file in self._files if file not in loaded]
             self.identity = digest_of(new)
             if loaded:
+                self.only_adds = loaded.issubset(self._files)
                 modified_ms = F.unix_millis("_metadata.file_modification_time")
                 self.rows = self.rows.where(modified_ms.isin({file.modified_ms for file in new}))
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from plumbline.session import concurrently
 from plumbline.sinks.files import Folder, StoredFile, describe_files, digest_of
 from plumbline.sinks.merged import read_merged
+from plumbline.sinks.positions import PositionsTable
 from plumbline.sources.formats import READ_OPTIONS, TEXT_FORMATS
 from plumbline.sources.remote import RemoteWarehouse
 from plumbline.sources.schemas import (
@@ -36,7 +37,7 @@ _FREE_TEXT_TABLES = (
 
 
 class Location(NamedTuple):
-    """`kind` is a file format, 'merged', 'catalog' or 'jdbc'; `address` is a path or a name."""
+    """`kind` is a file format, 'merged', 'positions', 'catalog' or 'jdbc'."""
 
     kind: str
     address: str
@@ -46,9 +47,9 @@ class Warehouse:
     """The input of every job: logical table names resolved to typed DataFrames.
 
     `tables` maps a logical name to '<kind>:<address>', such as 'csv:s3a://feeds/master' or
-    'catalog:RETURNS_V2'; 'merged:<folder>' is a table that one of the loads maintains.
-    A name that isn't mapped stands for itself: `<root>/<name>.parquet` if
-    there is a root folder, else the catalog table `<database>.<schema>.<name>`.
+    'catalog:RETURNS_V2'; 'merged:<folder>' and 'positions:<folder>' are tables that the loads
+    maintain. A name that isn't mapped stands for itself: `<root>/<name>.parquet` if there is a root
+    folder, else the catalog table `<database>.<schema>.<name>`.
 
     The variables `PLUMBLINE_TABLE_<NAME>`, `PLUMBLINE_DATABASE` and `PLUMBLINE_SCHEMA` override
     the arguments. `frames` supplies tables directly, such as those made from configuration.
@@ -92,10 +93,6 @@ class Warehouse:
         changed._frames = {name: self._frames[name] for name in self._frames.keys() - locations}
         return changed
 
-    def with_merged(self, **folders: str) -> "Warehouse":
-        """The same for merged tables."""
-        return self.with_locations(**{name: Location("merged", folders[name]) for name in folders})
-
     def with_frames(self, **frames: DataFrame) -> "Warehouse":
         """The same for tables that are already open."""
         changed = copy.copy(self)
@@ -111,7 +108,7 @@ class Warehouse:
             return Location("parquet", f"{self._root}/{setting}.parquet")
         if not colon:
             kind, address = "catalog", setting
-        if kind in READ_OPTIONS or kind == "merged":
+        if kind in READ_OPTIONS or kind in ("merged", "positions"):
             return Location(kind, address)
         if kind not in ("catalog", "jdbc"):
             raise ValueError(f"{name} is mapped to an unknown kind of storage: {setting!r}")
@@ -128,6 +125,8 @@ class Warehouse:
             stored = self._remote.table(self.spark, location.address, _range_column(name))
         elif location.kind == "merged":
             stored = read_merged(self.spark, location.address)
+        elif location.kind == "positions":
+            stored = PositionsTable(self.spark, location.address).read()
         else:
             schema = self._file_schema(name, location)
             reader = self.spark.read.schema(schema).options(**self._options(name, location))

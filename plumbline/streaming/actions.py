@@ -1,98 +1,82 @@
-"""Live tables fed by the action change log."""
-
-from abc import abstractmethod
-from functools import partial
+"""Live tables fed by the action change log. Neither job reads earlier events back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.dates import utc_date
+from plumbline.functions.dates import month_of, utc_date
 from plumbline.operators.portfolio.action_log import (
-    ACTION_SCHEMA,
-    action_states,
+    RESPONSE_STATUSES,
+    merged_states,
+    partial_states,
     response_rates,
     suggestion_outcomes,
 )
-from plumbline.session import checkpointed, concurrently
-from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, by_month
+from plumbline.session import checkpointed, empty_frame
+from plumbline.sources.schemas import TABLES
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
-_EVENT_SCHEMA = (
-    "event_id bigint, action_id string, user_id bigint, action_type string, payload string, "
-    "status string, created_at timestamp"
-)
-
 
-class ActionEventsStream(TableStream):
-    """Keeps each event once, so that an action can be judged again when a late event arrives.
+class ActionQueueStream(TableStream):
+    """The current state of every action.
 
-    Events are stored by action. A batch looks up, and writes, only the actions that it mentions.
+    Each batch stores what its own events say about their actions, in a form that can be merged.
     """
 
+    name = "action_states"
     source = "action_events"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, output_dir, buckets)
-        self._events = self._table_by_id("events", _EVENT_SCHEMA, "action_id")
-
-    @abstractmethod
-    def judge(self, events: DataFrame) -> None:
-        """Update the job's tables from all events so far of some actions."""
+    def __init__(self, warehouse: Warehouse, output_dir: str):
+        super().__init__(warehouse, output_dir)
+        no_events = empty_frame(warehouse.spark, TABLES[self.source].schema.toDDL())
+        schema = partial_states(no_events).schema.toNullable().toDDL()
+        self._actions = self._journal("actions", schema)
 
     def apply(self, batch: DataFrame) -> None:
-        events = checkpointed(self._events.read_matching(batch).unionByName(batch).distinct())
-        steps = [partial(self._events.upsert, events), partial(self.judge, events)]
-        concurrently(self._warehouse.spark, steps)
-
+        self._actions.append(partial_states(batch))
 
-class ActionQueueStream(ActionEventsStream):
-    """The current state of every action."""
-
-    name = "action_states"
+    def result(self) -> DataFrame:
+        return merged_states(self._actions.rows())
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, output_dir, buckets)
-        self._actions = self._table_by_id("actions", ACTION_SCHEMA, "action_id")
 
-    def judge(self, events: DataFrame) -> None:
-        self._actions.upsert(action_states(events))
+class ActionResponsesStream(TableStream):
+    """By day and type, how many suggestions users accepted or deferred within a week.
 
-    def result(self) -> DataFrame:
-        return self._actions.read()
+    A late suggestion can change which reply counts. So Spark's state store keeps each action's
+    distinct suggestions and replies, and hands them all over whenever one is added.
+    """
 
+    name = "action_responses"
+    source = "action_events"
+    output_mode = "update"
 
-class ActionResponsesStream(ActionEventsStream):
-    """By day and type, how many suggestions users accepted or deferred within a week."""
+    def __init__(self, warehouse: Warehouse, output_dir: str):
+        super().__init__(warehouse, output_dir)
+        kind = "suggested_on date, action_type string"
+        outcome = f"{kind}, action_id string, status string, hours double, month date"
+        self._outcomes = self._journal("outcomes", outcome, ["month"])
+        counts = "n_suggested bigint, n_accepted bigint, n_deferred bigint"
+        self._responses = self._table("responses", f"{kind}, {counts}, mean_response_hours double")
 
-    name = "action_responses"
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        event = F.struct("event_id", "action_type", "status", "created_at")
+        relevant = stream.where(F.col("status").isin("suggested", *RESPONSE_STATUSES))
+        return relevant.groupBy("action_id").agg(F.collect_set(event).alias("events"))
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, output_dir, buckets)
-        self._outcomes = AppendedTable(
-            warehouse.spark,
-            f"{self._root}/outcomes",
-            "suggested_on date, action_id string, action_type string, status string, hours double",
-            ["suggested_on", "action_id"],
-            by_month("suggested_on"),
-        )
-        schema = (
-            "suggested_on date, action_type string, n_suggested bigint, n_accepted bigint, "
-            "n_deferred bigint, mean_response_hours double"
-        )
-        self._responses = self._table("responses", schema)
-
-    def judge(self, events: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
+        events = checkpointed(batch.select("action_id", F.inline("events")))
         # A late, earlier suggestion moves an action to another day. It then leaves a row without
         # a type on each of its other days.
         day = utc_date("created_at").alias("suggested_on")
         suggested = events.where(F.col("status") == "suggested").select(day, "action_id").distinct()
         outcomes = suggested.join(suggestion_outcomes(events), suggested.columns, "left")
-        months = self._outcomes.upsert(outcomes)
+        self._outcomes.append(outcomes.withColumn("month", month_of("suggested_on")))
 
         days = [each for (each,) in suggested.select("suggested_on").distinct().collect()]
         is_touched = F.col("suggested_on").isin(days)
-        counted = self._outcomes.read(months).where(is_touched & F.isnotnull("action_type"))
+        stored = self._outcomes.latest(["month", *suggested.columns])
+        stored = stored.where(F.col("month").isin({each.replace(day=1) for each in days}))
+        counted = stored.where(is_touched & F.isnotnull("action_type"))
         self._responses.replace_where(is_touched, response_rates(counted))
 
     def result(self) -> DataFrame:

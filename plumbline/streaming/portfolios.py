@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.dates import utc_date
 from plumbline.functions.numeric import in_usd, is_positive
 from plumbline.operators.portfolio.actions import drifted_targets
 from plumbline.operators.portfolio.imports import IMPORT_ORDER, import_reviews
@@ -15,7 +14,7 @@ from plumbline.operators.portfolio.policies import portfolio_book
 from plumbline.operators.prices import PRICE_KEY
 from plumbline.operators.relational import latest_per_key, union_all, with_keys_of
 from plumbline.session import checkpointed, concurrently, written
-from plumbline.sinks.merged import DEFAULT_BUCKETS, AppendedTable, by_month
+from plumbline.sinks.merged import by_month
 from plumbline.sources.broker_imports import (
     accepted_positions,
     parse_broker_imports,
@@ -25,6 +24,8 @@ from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.base import TableStream
 
 _CLOSE_COLUMNS = "ticker string, trade_date date, usd_close double"
+# What the whole book was last marked from, and in which batch.
+_MARKING_FILE = "marking.json"
 
 
 class MarkedPortfoliosStream(TableStream):
@@ -39,12 +40,12 @@ class MarkedPortfoliosStream(TableStream):
     inputs = ("holdings",)
     schema: str
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, output_dir, buckets)
+    def __init__(self, warehouse: Warehouse, output_dir: str):
+        super().__init__(warehouse, output_dir)
         history_schema = f"{_CLOSE_COLUMNS}, vendor_batch_id string"
         self._history = self._table("closes", history_schema, PRICE_KEY, by_month("trade_date"))
         self._recent = self._table("recent_closes", f"{_CLOSE_COLUMNS}, rank bigint")
-        self._current = self._table_by_id("current", self.schema, "portfolio_id")
+        self._current = self._journal("current", self.schema)
 
     @abstractmethod
     def summarize(self, marked: DataFrame) -> DataFrame:
@@ -62,17 +63,19 @@ class MarkedPortfoliosStream(TableStream):
         holdings = self._warehouse.table("holdings")
         market_day = str(recent.agg(F.max("trade_date")).first()[0])
         basis = [market_day, *versions]
-        if None in basis or basis != self._current.progress.get("basis"):
+        if None in basis or basis != self._folder.read_json(_MARKING_FILE).get("basis"):
             everyone = self.summarize(marked_holdings(holdings, recent))
-            self._current.replace(everyone, {"basis": basis})
+            marking = {"basis": basis, "batch": self._current.append(everyone)}
+            self._folder.write_json(_MARKING_FILE, marking)
         else:
             affected = self._affected(holdings, recent)
-            self._current.upsert(self.summarize(marked_holdings(affected, recent)))
+            self._current.append(self.summarize(marked_holdings(affected, recent)))
         # This comes last, so that a batch that is replayed finds the same changes again.
         self._recent.replace(recent)
 
     def result(self) -> DataFrame:
-        return self._current.read()
+        since = self._folder.read_json(_MARKING_FILE).get("batch", 1)
+        return self._current.latest(["portfolio_id"], since)
 
     def _affected(self, holdings: DataFrame, recent: DataFrame) -> DataFrame:
         """All holdings of the portfolios that hold a ticker whose last two closes have changed."""
@@ -126,34 +129,32 @@ class RebalanceNudgesStream(MarkedPortfoliosStream):
 
 
 class BrokerImportReviewsStream(TableStream):
-    """A review of each portfolio's newest usable import. Bad records go to `quarantine`."""
+    """A review of each portfolio's newest usable import. Bad records are `quarantined`."""
 
     name = "broker_import_reviews"
     source = "broker_imports"
 
-    def __init__(self, warehouse: Warehouse, output_dir: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(warehouse, output_dir, buckets)
+    def __init__(self, warehouse: Warehouse, output_dir: str):
+        super().__init__(warehouse, output_dir)
         origin = "portfolio_id bigint, import_id bigint, received_at timestamp"
         figures = "total_value double, herfindahl_index double, worst_pnl double"
-        schema = f"{origin}, n_positions bigint, {figures}"
-        self._reviews = self._table_by_id("reviews", schema, "portfolio_id")
-        self.quarantine = AppendedTable(
-            warehouse.spark,
-            f"{self._root}/quarantine",
-            f"{origin}, record_no bigint, raw_text string, reason string",
-            ["import_id"],
-            by_month(utc_date("received_at")),
-        )
+        self._reviews = self._journal("reviews", f"{origin}, n_positions bigint, {figures}")
+        defect = "record_no bigint, raw_text string, reason string"
+        self._quarantine = self._journal("quarantine", f"{origin}, {defect}")
 
     def apply(self, batch: DataFrame) -> None:
         records = checkpointed(parse_broker_imports(batch))
         reviews = import_reviews(accepted_positions(records), self._warehouse.table("portfolios"))
-        newest = partial(latest_per_key, keys=["portfolio_id"], version=IMPORT_ORDER)
         updates = [
-            partial(self.quarantine.add_distinct, rejected_records(records)),
-            partial(self._reviews.upsert, reviews, newest),
+            partial(self._quarantine.append, rejected_records(records)),
+            partial(self._reviews.append, reviews),
         ]
         concurrently(self._warehouse.spark, updates)
 
     def result(self) -> DataFrame:
-        return self._reviews.read().drop("received_at")
+        newest = latest_per_key(self._reviews.rows(), ["portfolio_id"], [*IMPORT_ORDER, "batch"])
+        return newest.drop("received_at", "batch")
+
+    def quarantined(self) -> DataFrame:
+        """Each invalid record and unreadable payload once, with its reason."""
+        return self._quarantine.latest(["import_id", "record_no"])

@@ -19,13 +19,12 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.plans import rows_scanned
 
 STORED = 48_000
-BUCKETS = 48
 
 
 def cost_of(spark, output_dir: Path, work: Callable[[], object]) -> tuple[int, int]:
     """The rows that some work scans, and the rows that it writes to an output folder."""
     files = set(output_dir.rglob("*.parquet"))
-    scanned = rows_scanned(spark, work, output_dir / "event-logs")
+    scanned = rows_scanned(spark, work, output_dir / "_event-logs")
     new_files = set(output_dir.rglob("*.parquet")) - files
     return scanned, sum(pq.read_metadata(file).num_rows for file in new_files)
 
@@ -44,7 +43,7 @@ def test_a_late_event_touches_only_its_own_action(spark, tmp_path, job, statemen
         return dict(event_id=number, action_id=f"a{action}", status=status, created_at=created_at)
 
     deliver(tmp_path, job.source, [event(n, n, "suggested", n % 48) for n in range(STORED)])
-    stream = job(Warehouse(spark, str(tmp_path)), str(tmp_path / "out"), BUCKETS)
+    stream = job(Warehouse(spark, str(tmp_path)), str(tmp_path / "out"))
     stream.catch_up()
     deliver(tmp_path, job.source, [event(-2, 7, "suggested", 3), event(-1, 7, "accepted", 3)])
     scanned, written = cost_of(spark, tmp_path / "out", stream.catch_up)
@@ -104,8 +103,8 @@ def test_new_imports_write_only_their_own_portfolios(spark, tmp_path):
     deliver(tmp_path, "broker_imports", [upload(n, n) for n in range(3_000)])
     both_jobs()
     deliver(tmp_path, "broker_imports", [upload(9_000 + n, 100 * n) for n in range(50)])
-    # A position, a change and a review for each.
-    assert cost_of(spark, tmp_path / "out", both_jobs)[1] == 3 * 50
+    # A position, a change and a review for each, and the list of the two loaded files.
+    assert cost_of(spark, tmp_path / "out", both_jobs)[1] == 3 * 50 + 2
     assert reviews.result().count() == 3_020
 
 
@@ -129,3 +128,28 @@ def test_the_action_queue_judges_only_the_actions_that_new_files_mention(spark,
     assert 0 < scanned < STORED / 10 and written == one_month + listed_files
     failed = action_queue_table(spark, f"{tmp_path}/out").read().where("status != 'executed'")
     assert rows_of(failed, "action_id", "status", "n_events") == [("00007", "failed", 2)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        actions.ActionQueueStream,
+        actions.ActionResponsesStream,
+        portfolios.BrokerImportReviewsStream,
+    ],
+    ids=lambda job: job.name,
+)
+def test_thousands_of_scattered_keys_do_not_scan_the_store(spark, tmp_path, job):
+    def row(number: int, key: int, status: str) -> dict:
+        time = instant(f"{2020 + key % 48 // 12}-{1 + key % 12:02d}-15")
+        event = dict(event_id=number, action_id=f"a{key}", status=status, created_at=time)
+        upload = dict(import_id=number, portfolio_id=key, received_at=time, payload_format="csv")
+        return {**event, **upload, "payload": "symbol,quantity,price\nA,1,2"}
+
+    deliver(tmp_path, job.source, [row(n, n, "suggested") for n in range(STORED)])
+    stream = job(Warehouse(spark, write_tables(tmp_path, portfolios=[])), str(tmp_path / "out"))
+    stream.catch_up()
+    deliver(tmp_path, job.source, [row(STORED + n, n, "accepted") for n in range(0, STORED, 24)])
+    scanned, written = cost_of(spark, tmp_path / "out", stream.catch_up)
+    # Each step that reads the batch's own checkpoint counts too.
+    assert scanned < 10 * 2_000 and written < 2_100

@@ -70,7 +70,7 @@ def test_imported_positions_keep_their_ids_and_a_total_of_noise_is_zero(spark, t
     imports = [{"import_id": each, "portfolio_id": each, **upload} for each in (0, -5, 1 << 60)]
     empty = dict.fromkeys(["holdings", "portfolios", "prices_snapshots"], [])
     warehouse = Warehouse(spark, write_tables(tmp_path, broker_imports=imports, **empty))
-    with stopped_before_writing("positions/commits/0000000002"):
+    with stopped_before_writing("positions/batch=0000000002"):
         review_merged_book(warehouse, AS_OF, f"{tmp_path}/stopped")
 
     runs = [review_merged_book(warehouse, AS_OF, f"{tmp_path}/{run}") for run in ("stopped", "new")]

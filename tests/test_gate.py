@@ -1,7 +1,5 @@
 """Publishing behind the quality gate."""
 
-import pytest
-
 from plumbline.plans.gated_publishing import live_returns, publish_gated_returns
 from plumbline.sources.warehouse import Warehouse
 from tests.builders import AS_OF, NAN, day, days_until, write_tables

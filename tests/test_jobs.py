@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,11 @@ from plumbline.queries import loads_sql, research_sql
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.dated import DatedTable
 from plumbline.sinks.exports import export
-from plumbline.sinks.merged import AppendedTable, MergedTable, read_merged
+from plumbline.sinks.journal import Journal
+from plumbline.sinks.merged import MergedTable, read_merged
 from plumbline.sources.formats import READ_OPTIONS
 from plumbline.sources.warehouse import Warehouse
-from tests.builders import AS_OF, day, deliver, instant, write_tables
+from tests.builders import AS_OF, arrow_table, day, deliver, instant, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import odd_tables
 from tests.plans import stopped_before_writing
@@ -220,7 +222,7 @@ def test_prices_load_incrementally_and_after_a_stop(spark, folder, tmp_path):
 
 def test_imports_replace_whole_portfolios_even_after_a_stop(spark, warehouse, folder, tmp_path):
     positions = household_loads.positions_table(spark, str(tmp_path))
-    with stopped_before_writing("positions/commits/0000000002"):
+    with stopped_before_writing("positions/batch=0000000002"):
         household_loads.merge_broker_holdings(warehouse, str(tmp_path))
     assert positions.read().count() == warehouse.table("holdings").count()
 
@@ -320,17 +322,44 @@ def test_a_failed_write_leaves_the_old_output_in_place(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{name}").count() == 3
 
 
-def test_an_appended_table_hides_replaced_rows_and_compacts_itself(spark, tmp_path, monkeypatch):
+def test_a_journal_is_plain_parquet_and_shows_only_whole_batches(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "key int, n int")
 
-    monkeypatch.setattr("plumbline.sinks.merged._COMPACT_EVERY", 3)
-    table = AppendedTable(spark, str(tmp_path), "key int, n int", ["key"], F.col("key") % 2)
-    table.upsert(rows((1, 1), (1, 2), (3, 3)))
-    table.upsert(rows((1, 4), (1, 5), (2, 6)))
-    table.upsert(rows((1, 10)), lambda both: both.groupBy("key").agg(F.sum("n").alias("n")))
-    assert_rows(rows_of(read_merged(spark, str(tmp_path))), [(1, 19), (2, 6), (3, 3)])
-    assert not table.unused_paths()
-    table.upsert(rows((5, 7)))
-    assert_rows(rows_of(table.read()), [(1, 19), (2, 6), (3, 3), (5, 7)])
-    assert len(table.unused_paths()) == 4
+    journal = Journal(spark, str(tmp_path), "key int, n int")
+    assert journal.latest(["key"]).isEmpty()
+    journal.append(rows((1, 1), (3, 3)))
+    with stopped_before_writing("batch="):
+        journal.append(rows((3, 9)))
+    assert journal.append(rows((1, None), (2, 6))) == 2
+    assert_rows(rows_of(journal.latest(["key"])), [(1, None), (2, 6), (3, 3)])
+    assert_rows(rows_of(spark.read.parquet(str(tmp_path)), "batch"), [(1,), (1,), (2,), (2,)])
+
+
+def test_the_return_history_follows_a_feed_that_grows_or_is_rewritten(spark, tmp_path):
+    def merge_and_compare() -> None:
+        merged = market_loads.merge_return_files(Warehouse(spark, folder), f"{tmp_path}/out")
+        assert_matches_sql(merged, folder, loads_sql.MERGE_RETURN_FILES)
+
+    folder = write_tables(tmp_path, return_files=odd_tables()["return_files"])
+    feed = [row for row in odd_tables()["benchmark_returns"] if row["trade_date"] >= AS_OF]
+    for part in (feed[::2], feed[1::2]):
+        deliver(tmp_path, "benchmark_returns", part)
+        merge_and_compare()
+    for file in tmp_path.glob("benchmark_returns.parquet/*"):
+        pq.write_table(arrow_table("benchmark_returns", feed[:9]), file)
+    merge_and_compare()
+
+
+def test_positions_follow_changed_holdings_while_imports_still_win(spark, tmp_path):
+    def merged_into(name: str) -> list[tuple]:
+        household_loads.merge_broker_holdings(Warehouse(spark, folder), f"{tmp_path}/{name}")
+        stored = Warehouse(spark, tables={"holdings": f"positions:{tmp_path}/{name}/positions"})
+        return rows_of(stored.table("holdings"))
+
+    folder = write_tables(tmp_path, **odd_tables())
+    before = merged_into("kept")
+    write_tables(tmp_path, holdings=[row | {"price": 3} for row in odd_tables()["holdings"][::2]])
+    after = merged_into("kept")
+    assert len(after) < len(before)
+    assert_rows(after, merged_into("fresh"))

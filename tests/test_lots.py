@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.operators.portfolio.lots import inferred_trades, open_lots, realized_gains
+from plumbline.operators.portfolio.lots import inferred_trades, realized_gains
 from plumbline.queries import loads, loads_sql, portfolios_sql
 from tests.builders import instant, write_tables
 from tests.comparison import assert_rows, data_dir, rows_of, run_sql

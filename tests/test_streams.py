@@ -10,23 +10,26 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.odd_tables import odd_tables
 from tests.plans import stopped_before_writing
 
-# Each job, the table that it commits last in a batch, and its expected end state.
-JOBS = [
-    (returns.UsdReturnsStream, "days", streams_sql.STREAM_USD_RETURNS_UPSERT),
-    (returns.MonthlyReturnsStream, "months", streams_sql.STREAM_MONTHLY_RETURNS),
-    (returns.ExtremeReturnAlertsStream, "alerts", streams_sql.STREAM_EXTREME_RETURN_ALERTS),
-    (returns.UniverseCoverageStream, "coverage", streams_sql.STREAM_UNIVERSE_COVERAGE),
-    (returns.FeedFreshnessStream, "freshness", streams_sql.STREAM_FEED_FRESHNESS),
-    (portfolios.PortfolioTilesStream, "current", streams_sql.STREAM_PORTFOLIO_TILES),
-    (portfolios.RebalanceNudgesStream, "current", streams_sql.STREAM_REBALANCE_NUDGES),
-    (portfolios.BrokerImportReviewsStream, "reviews", streams_sql.STREAM_BROKER_IMPORT_REVIEWS),
-    (actions.ActionQueueStream, "actions", streams_sql.STREAM_ACTION_QUEUE),
-    (actions.ActionResponsesStream, "responses", streams_sql.STREAM_ACTION_RESPONSES),
-]
-
-
-@pytest.mark.parametrize("job, last_table, statement", JOBS, ids=[job.name for job, *_ in JOBS])
-def test_a_stream_survives_shuffled_batches_and_a_stop(spark, tmp_path, job, last_table, statement):
+COMMIT, BATCH = "commits/0000000002", "batch=0000000002"
+
+# Each job, and the step of its second batch that changes its main table.
+JOBS = {
+    "STREAM_USD_RETURNS_UPSERT": (returns.UsdReturnsStream, f"days/{COMMIT}"),
+    "STREAM_MONTHLY_RETURNS": (returns.MonthlyReturnsStream, f"months/{COMMIT}"),
+    "STREAM_EXTREME_RETURN_ALERTS": (returns.ExtremeReturnAlertsStream, f"alerts/{COMMIT}"),
+    "STREAM_UNIVERSE_COVERAGE": (returns.UniverseCoverageStream, f"coverage/{COMMIT}"),
+    "STREAM_FEED_FRESHNESS": (returns.FeedFreshnessStream, f"freshness/{COMMIT}"),
+    "STREAM_PORTFOLIO_TILES": (portfolios.PortfolioTilesStream, f"current/{BATCH}"),
+    "STREAM_REBALANCE_NUDGES": (portfolios.RebalanceNudgesStream, f"current/{BATCH}"),
+    "STREAM_BROKER_IMPORT_REVIEWS": (portfolios.BrokerImportReviewsStream, f"reviews/{BATCH}"),
+    "STREAM_ACTION_QUEUE": (actions.ActionQueueStream, f"actions/{BATCH}"),
+    "STREAM_ACTION_RESPONSES": (actions.ActionResponsesStream, f"responses/{COMMIT}"),
+}
+
+
+@pytest.mark.parametrize("name", JOBS, ids=str.lower)
+def test_a_stream_survives_shuffled_batches_and_a_stop(spark, tmp_path, name):
+    (job, step), statement = JOBS[name], getattr(streams_sql, name)
     folder = write_tables(tmp_path / "inputs", **odd_tables())
     location = f"parquet:{tmp_path}/{job.source}.parquet"
     warehouse = Warehouse(spark, folder, tables={job.source: location})
@@ -37,7 +40,7 @@ def test_a_stream_survives_shuffled_batches_and_a_stop(spark, tmp_path, job, las
 
     deliver(tmp_path, job.source, rows[3::2])
     deliver(tmp_path, job.source, rows[4::2])
-    with stopped_before_writing(f"/{last_table}/commits/0000000002"):
+    with stopped_before_writing(f"/{step}"):
         restart()
     deliver(tmp_path, job.source, rows[:3])
     assert_matches_sql(restart(), folder, statement)
