@@ -20,6 +20,11 @@ def well_formed(column: str = "text") -> Column:
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that only equal texts share. A null text is the empty one."""
+    return F.unhex(F.left(F.sha2(F.coalesce(well_formed(), F.lit("")), 256), F.lit(32)))
+
+
 def pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -34,10 +39,13 @@ def pieces(
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
+    schema: str | T.StructType,
 ) -> DataFrame:
     """Like `mapInArrow`, where `work` yields the columns of each batch as arrays or lists."""
-    return _map_batches(rows, work, T.StructType.fromDDL(schema))
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _map_batches(rows, work, schema)
 
 
 def annotate(
