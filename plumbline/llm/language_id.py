@@ -5,6 +5,7 @@ of a word, and its end, from the characters before it. Since words start afresh,
 each distinct word once.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -16,18 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.arrays import from_lists, multipliers, offsets_of, owners_of, ranges
+from plumbline.functions.vectors import from_matrix, to_matrix
+from plumbline.llm.arrays import multipliers, owners_of
 from plumbline.llm.batches import (
     annotate,
     map_batches,
     pieces,
+    text_digest,
     unused_name,
     well_formed,
     without_flagged,
 )
 from plumbline.llm.counting import lowest_kept_count
 from plumbline.llm.words import NOT_ALPHABETIC, code_points, split_words
-from plumbline.operators.relational import lookup
+from plumbline.operators.relational import lookup, union_all
 from plumbline.session import staged
 
 UNDETERMINED = "und"
@@ -68,52 +71,36 @@ class CharacterModel(NamedTuple):
         return -np.log2(probability)
 
 
-class StoredModels(NamedTuple):
-    """Models too large for a task: their sorted `names`, and a table of `lang, ngram, share`."""
-
-    names: list[str]
-    shares: DataFrame
-
-    def text_bits(self, texts: DataFrame, order: int) -> DataFrame:
-        """`row, bits` for each `text, row` that has symbols: its cost under each model."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for piece in pieces(batches):
-                spelling = _Spelling(piece["text"], order)
-                owners, numbers, counts = spelling.counts_by_text()
-                yield piece["row"].take(owners), spelling.strings().take(numbers), counts
-
-        uses = staged(map_batches(texts, count, "row long, ngram string, n long"))
-        costs = staged(self._bits(uses.select("ngram").distinct(), order))
-        totals = (F.sum(F.col("n") * F.col("bits")[at]) for at in range(len(self.names)))
-        return lookup(uses, costs, "ngram").groupBy("row").agg(F.array(*totals).alias("bits"))
-
-    def _bits(self, ngrams: DataFrame, order: int) -> DataFrame:
-        """`ngram, bits`, like `CharacterModel.bits`. Every model knows the empty context."""
-        length = F.length("ngram").alias("length")
-        shares = self.shares.select("lang", length, F.col("ngram").alias("part"), "share")
-        contexts = self.shares.groupBy("lang", length, F.left("ngram", length - 1).alias("part"))
-        leftovers = contexts.agg((1 - F.sum("share")).alias("leftover"))
-        entry = F.struct("lang", "length", "share", "leftover")
-        entries = shares.unionByName(leftovers, allowMissingColumns=True)
-        entries = entries.groupBy(F.concat_ws(":", "length", "part").alias("key"))
-        entries = entries.agg(F.collect_list(entry).alias("entries"))
-
-        keys, probability = [], F.lit(1 / _ALPHABET_SIZE)
-        for n in range(1, order + 1):
-            parts = (F.substring("ngram", order - n + 1, size) for size in (n - 1, n))
-            keys += [F.concat(F.lit(f"{n}:"), part) for part in parts]
-            leftover, share = (
-                F.coalesce(F.max(F.when(F.col("length") == n, F.col(name))), F.lit(default))
-                for name, default in (("leftover", 1.0), ("share", 0.0))
-            )
-            probability = probability * leftover + share
-        asked = ngrams.select("ngram", F.explode(F.array(*keys)).alias("key"))
-        found = lookup(asked, entries, "key").where(F.col("entries").isNotNull())
-        found = found.select("ngram", F.inline("entries"))
-        costs = found.groupBy("ngram", "lang").agg((-F.log2(probability)).alias("bits"))
-        by_name = F.sort_array(F.collect_list(F.struct("lang", "bits")))
-        return costs.groupBy("ngram").agg(by_name["bits"].alias("bits"))
+class StoredModels:
+    """Models too large for a task, as groups of sorted arrays that each fit one.
+
+    Every context of a character ends with the same character before it. So a group has the whole
+    models for the characters after some others, and a text's cost is the sum over the groups.
+    """
+
+    def __init__(self, shares: DataFrame, n_groups: int):
+        self.names = sorted(lang for (lang,) in shares.select("lang").distinct().collect())
+        self._shares, self._n_groups = shares, n_groups
+
+    def text_costs(self, texts: DataFrame, order: int) -> DataFrame:
+        """`key, n_symbols, has_letters, bits` per distinct `text, key`. A group takes a pass."""
+        passes = [staged(self._costs(texts, order, group)) for group in range(self._n_groups)]
+        bits = F.array(*(F.sum(F.col("bits")[at]) for at in range(len(self.names))))
+        return union_all(passes).groupBy("key", "n_symbols", "has_letters").agg(bits.alias("bits"))
+
+    def _costs(self, texts: DataFrame, order: int, group: int) -> DataFrame:
+        n_groups, previous = self._n_groups, F.ascii(F.right("ngram", F.lit(2)))
+        own = self._shares.where((F.length("ngram") == 1) | (previous % n_groups == group))
+        models = _models(own.toArrow(), order)
+
+        def work(texts: pa.Array) -> tuple:
+            spelling = _Spelling(texts, order)
+            in_group = spelling.ngrams[:, max(order - 2, 0)] % n_groups == group
+            bits = from_matrix(spelling.costs(models, in_group).T)
+            return spelling.n_symbols(), spelling.has_letters, bits
+
+        added = "n_symbols long, has_letters boolean, bits array<double>"
+        return annotate(texts, work, added, drop=["text"]).dropDuplicates(["key"])
 
 
 @dataclass(frozen=True)
@@ -133,7 +120,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is `und`, scores 0 and is rejected. If no language was
         learned, other texts are `und` too, but stay. Null ids, repeated rows and empty tables need
-        no care, and other columns pass through.
+        no care. Other columns pass through, but for those named like the five, which are replaced.
         """
         added = "lang_pred string, score double, cross_entropy double, n_symbols long"
         added = f"{added}, rejected boolean"
@@ -143,30 +130,29 @@ class LanguageIdentifier:
         # Tasks can't be sent a table, so they judge without the models.
         names, judge = self.models.names, replace(self, models={})
 
-        def work(texts: pa.Array, costs: pa.Array) -> tuple:
-            by_model = from_lists(costs)[0].reshape(len(texts), len(names)).T
-            return judge._judged(_Spelling(texts, judge.order), names, list(by_model))
+        def work(costs: pa.Array, *figures: pa.Array) -> tuple:
+            return judge._judged(names, to_matrix(costs).T, *map(np.asarray, figures))
 
-        row, bits = (unused_name(docs, name) for name in ("row_id", "bits"))
-        docs = staged(docs.withColumn(row, F.monotonically_increasing_id()))
-        texts = docs.select(well_formed(), row).toDF("text", "row")
-        costed = docs.join(self.models.text_bits(texts, self.order).toDF(row, bits), row, "left")
-        reads = [well_formed(), F.coalesce(bits, F.array_repeat(F.lit(0.0), len(names)))]
-        return annotate(costed, work, added, reads, drop=[row, bits])
+        key, digest = unused_name(docs, "key"), text_digest()
+        costs = self.models.text_costs(docs.select("text", digest.alias("key")), self.order)
+        reads = ["bits", "n_symbols", "has_letters"]
+        judged = staged(annotate(costs, work, added, list(map(F.col, reads)), reads))
+        keyed = docs.drop(*judged.columns[1:]).withColumn(key, digest)
+        return lookup(keyed, judged.withColumnRenamed("key", key), key).drop(key)
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, that `identify` doesn't reject."""
         return without_flagged(docs, self.identify, "rejected")
 
     def _identified(self, texts: pa.Array) -> tuple:
-        spelling, names = _Spelling(texts, self.order), sorted(self.models)
-        costs = [spelling.text_totals(self.models[name].bits(spelling.ngrams)) for name in names]
-        return self._judged(spelling, names, costs)
-
-    def _judged(self, spelling: "_Spelling", names: list[str], costs: list[np.ndarray]) -> tuple:
-        n_symbols = spelling.text_totals(np.ones(len(spelling.ngrams))).astype(np.int64)
-        bits = np.array(costs or [np.zeros(len(n_symbols))])
-        is_known = spelling.has_letters & bool(names)
+        spelling = _Spelling(texts, self.order)
+        bits = spelling.costs(self.models) if self.models else np.zeros((1, len(texts)))
+        return self._judged(sorted(self.models), bits, spelling.n_symbols(), spelling.has_letters)
+
+    def _judged(
+        self, names: list[str], bits: np.ndarray, n_symbols: np.ndarray, has_letters: np.ndarray
+    ) -> tuple:
+        is_known = has_letters & bool(names)
         best = np.where(is_known, bits.argmin(axis=0), len(names))
 
         length = np.maximum(n_symbols, 1)
@@ -179,7 +165,7 @@ class LanguageIdentifier:
             is_known / np.exp2(bits.min(axis=0) - bits).sum(axis=0),
             pa.array(entropy, mask=~is_known),
             n_symbols,
-            is_misfit | ~spelling.has_letters,
+            is_misfit | ~has_letters,
         )
 
 
@@ -192,14 +178,15 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the `text` of every row whose `lang` isn't null.
 
-    The models keep every n-gram. Up to `max_held_ngrams` of them are sent to the tasks; larger
-    models stay in a table that texts are joined with, which is slower and gives the same results.
+    The models keep every n-gram. Tasks get about `max_held_ngrams` of them at a time, so larger
+    models take several passes over the texts, with the same results.
     Only if `max_ngrams` is given are they pruned: to that many n-grams between them, the most
     frequent, with the share of any others passed on to shorter contexts.
 
     For calibration, an eighth of the texts are judged by models of the rest. By Cantelli's
     inequality, at most `max_false_rejections` of texts like those exceed their language's limit,
-    whatever their distribution. A language with too few such texts rejects nothing.
+    whatever their distribution. A language with too few such texts takes the entropy of its single
+    characters for their usual cost, so a rare label can't let other scripts through.
     """
     is_spare = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.select(
@@ -229,14 +216,14 @@ def fit_language_identifier(
 
     def models(own: DataFrame) -> dict[str, CharacterModel] | StoredModels:
         own = own.select("lang", "ngram", "share")
-        if own.count() <= max_held_ngrams:
-            return _models(own.toArrow(), order)
-        names = sorted(lang for (lang,) in own.select("lang").distinct().collect())
-        return StoredModels(names, own)
+        n_groups = math.ceil(own.count() / max_held_ngrams)
+        return StoredModels(own, n_groups) if n_groups > 1 else _models(own.toArrow(), order)
 
     trial = LanguageIdentifier(order, models(shares.where(~is_final)))
     limits = _limits(trial.identify(labelled.where("is_spare")), max_false_rejections)
-    return LanguageIdentifier(order, models(shares.where(is_final)), limits)
+    final = shares.where(is_final)
+    fallbacks = _fallback_limits(final, max_false_rejections)
+    return LanguageIdentifier(order, models(final), fallbacks | limits)
 
 
 class _Spelling:
@@ -273,19 +260,21 @@ class _Spelling:
         uses = np.bincount(self._word_numbers, minlength=self._n_words)[self._word_of]
         return np.bincount(self._ngram_numbers, uses, len(self.ngrams)).astype(np.int64)
 
-    def counts_by_text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of each text and n-gram that go together, and how often they do."""
-        sizes = np.bincount(self._word_of, minlength=self._n_words)
-        starts, sizes = offsets_of(sizes)[self._word_numbers], sizes[self._word_numbers]
-        pairs = np.repeat(self._text_of * len(self.ngrams), sizes)
-        pairs += self._ngram_numbers[ranges(starts, sizes)]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        return *np.divmod(pairs, len(self.ngrams)), counts
-
     def strings(self) -> pa.Array:
         return pa.array(self.ngrams.view(f"<U{self.ngrams.shape[1]}").ravel(), pa.string())
 
-    def text_totals(self, per_ngram: np.ndarray) -> np.ndarray:
+    def n_symbols(self) -> np.ndarray:
+        return self._text_totals(np.ones(len(self.ngrams))).astype(np.int64)
+
+    def costs(self, models: dict, counted: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Per model, in order of name, and text: the bits of the `counted` n-grams."""
+        bits, totals = np.zeros(len(self.ngrams)), []
+        for name in sorted(models):
+            bits[counted] = models[name].bits(self.ngrams[counted])
+            totals.append(self._text_totals(bits))
+        return np.array(totals, float)
+
+    def _text_totals(self, per_ngram: np.ndarray) -> np.ndarray:
         per_word = np.bincount(self._word_of, per_ngram.take(self._ngram_numbers), self._n_words)
         return self._per_text(per_word)
 
@@ -356,5 +345,18 @@ def _limits(judged: DataFrame, max_false_rejections: float) -> dict[str, tuple[f
             mean = total / total_weight
             # Texts that are all alike would leave no tolerance, so a bit per symbol is the least.
             variance = max((squares - mean * total) / (n_texts - 1), 1.0)
-            limits[lang] = mean, (variance * (1 / max_false_rejections - 1)) ** 0.5
+            limits[lang] = mean, _tolerance(variance, max_false_rejections)
     return limits
+
+
+def _fallback_limits(shares: DataFrame, max_false_rejections: float) -> dict[str, tuple]:
+    """The same without held-out texts: what a language's characters cost without any context."""
+    share, tolerance = F.col("share"), _tolerance(1.0, max_false_rejections)
+    unseen = 1 - F.sum(share)
+    entropy = F.sum(-share * F.log2(share)) - unseen * F.log2(unseen / _ALPHABET_SIZE)
+    usual = shares.where(F.length("ngram") == 1).groupBy("lang").agg(entropy)
+    return {lang: (bits, tolerance) for lang, bits in usual.collect()}
+
+
+def _tolerance(variance: float, max_false_rejections: float) -> float:
+    return math.sqrt(variance * (1 / max_false_rejections - 1))

@@ -100,6 +100,22 @@ def test_unknown_languages_are_rejected(spark, identifier):
     assert all(row.rejected and row.lang_pred in identifier.models for row in found)
 
 
+def test_a_rare_label_keeps_its_text_and_lets_no_junk_through(spark):
+    dice = random.Random(14)
+    alphabets = ["абвгдежз", string.ascii_lowercase, "漢字かなカナ", "αβγδε"] * 10
+    junk = [(None, " ".join(corpora.made_up_words(dice, 80, letters))) for letters in alphabets]
+    rare = ("it", "una sola frase scritta in una lingua che nessun altro testo usa")
+    rows = [(row["lang"], row["text"]) for row in corpora.sample_rows()]
+    fitted = fit_language_identifier(corpora.frame(spark, [*rows, rare], "lang text"))
+    assert rows_of(fitted.accepted(corpora.frame(spark, [*junk, rare], "lang text"))) == [rare]
+
+
+def test_equal_models_tie_to_the_first_name(spark):
+    docs = corpora.frame(spark, [("b", "same words"), ("a", "same words")], "lang text")
+    found = fit_language_identifier(docs).identify(docs)
+    assert rows_of(found, "lang_pred", "score") == [("a", 0.5)] * 2
+
+
 def test_a_language_that_is_left_out_is_mostly_rejected(spark):
     docs = queries.read_table(spark, data_dir("sf0.1"))
     fitted = fit_language_identifier(docs)
