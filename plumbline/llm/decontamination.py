@@ -5,13 +5,15 @@ so the corpus is never shuffled. Words are parted by all ASCII characters but le
 and A-Z is folded. They are compared exactly, not by hash.
 
 Items have an `item_id` and a `text`. They go to the tasks in blocks of about `block_bytes`, and
-each block takes one pass over the corpus. Ids are read as strings, a null id as the empty one.
+each block takes one pass over the corpus, which stores nothing but its findings. Ids are read as
+strings, a null id as the empty one.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import offsets_of, owners_of, ranges, to_lists
-from plumbline.llm.batches import annotate, map_batches, pieces, well_formed, without_flagged
+from plumbline.llm.batches import (
+    annotate,
+    map_batches,
+    pieces,
+    text_digest,
+    unused_name,
+    well_formed,
+    without_flagged,
+)
+from plumbline.llm.key_filter import KeyFilter
 from plumbline.llm.suffix_array import SuffixArray
 from plumbline.llm.words import NOT_ALPHANUMERIC, split_words
-from plumbline.operators.relational import union_all
+from plumbline.operators.relational import lookup, union_all
 from plumbline.session import staged
 
 SHARD_BYTES = 4 << 20
 ITEM_BLOCK_BYTES = 8 << 20
 
-# What a document carries from one block of items to the next.
+# What the last block of items takes over from the others.
 _FINDINGS = {"matches": "array<struct<start: long, length: long>>", "item_ids": "array<string>"}
 
 
@@ -49,18 +60,25 @@ def find_contamination(
 
     A null or empty text has no words and is clean, and such an item matches nothing. Without items
     all is clean. Each row is judged by its whole text alone, so null and repeated ids don't matter.
-    Items that share an id count once. Other columns pass through.
+    Items that share an id count once. Other columns pass through, but for those named like the
+    added ones, which are replaced.
     """
-    searched = docs.withColumns({name: F.array().cast(kind) for name, kind in _FINDINGS.items()})
-    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
-    for number, block in enumerate(_item_blocks(items, block_bytes)):
-        searched = annotate(
-            staged(searched) if number else searched,
-            partial(_matches_in_shard, items=block, window=window),
-            f"n_words long, n_hit long, {findings}",
-            reads=[well_formed(), *map(F.col, _FINDINGS)],
-            piece_bytes=SHARD_BYTES,
-        )
+    n_blocks, blocks = _item_blocks(items, block_bytes)
+    nothing = {name: F.array().cast(kind) for name, kind in _FINDINGS.items()}
+    prepared, key = docs.withColumns(nothing), unused_name(docs, "key")
+    if n_blocks > 1:
+        texts = prepared.select(text_digest().alias(key), "text", *_FINDINGS)
+        passes = (_searched(texts, block, window) for block in islice(blocks, n_blocks - 1))
+        hits = (each.where("n_hit > 0").select(key, *_FINDINGS) for each in passes)
+        hits = [staged(each.dropDuplicates([key])) for each in hits]
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in _FINDINGS)
+        earlier = staged(union_all(hits).groupBy(key).agg(*merged))
+
+        suspects, keyed = KeyFilter(earlier.select(key)), prepared.withColumn(key, text_digest())
+        joined = lookup(suspects.possible(keyed, F.col(key)).drop(*_FINDINGS), earlier, key, "left")
+        joined = joined.withColumns({name: F.coalesce(name, nothing[name]) for name in _FINDINGS})
+        prepared = suspects.impossible(keyed, F.col(key)).unionByName(joined).drop(key)
+    searched = _searched(prepared, next(blocks), window)
 
     part, whole = Fraction(min_share).limit_denominator(1_000_000).as_integer_ratio()
     n_hit = F.col("n_hit")
@@ -72,6 +90,18 @@ def find_contamination(
     return searched.withColumns(summary)
 
 
+def _searched(docs: DataFrame, block: "_Items", window: int) -> DataFrame:
+    """Add one block's findings to those that the documents already have."""
+    findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
+    return annotate(
+        docs,
+        partial(_matches_in_shard, items=block, window=window),
+        f"n_words long, n_hit long, {findings}",
+        reads=[well_formed(), *map(F.col, _FINDINGS)],
+        piece_bytes=SHARD_BYTES,
+    )
+
+
 def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, that `find_contamination` doesn't call contaminated."""
     judge = partial(find_contamination, items=items, **options)
@@ -98,7 +128,11 @@ def longest_matches(
                 which, places, counts = _distinct_ranges(index, low, high)
                 length[starts] = n_words
                 place[starts] = np.minimum.reduceat(places, offsets_of(counts)[:-1])[which]
+            # A suffix that left the search early ends where an earlier one does.
             found = np.flatnonzero(length)
+            ends = np.maximum.accumulate(found + length[found])
+            source = np.maximum.accumulate(found * (found + length[found] == ends))
+            length[found], place[found] = ends - found, place[source] + found - source
             (item, item_start), (doc, doc_start) = block.locate(found), shard.locate(place[found])
             doc_id = piece["doc_id"].take(doc)
             yield block.ids.take(item), item_start, length[found], doc_id, doc_start
@@ -113,7 +147,7 @@ def longest_matches(
 
     per_block = [
         best_of(map_batches(texts, partial(search, block=block), schema))
-        for block in _item_blocks(items, block_bytes)
+        for block in _item_blocks(items, block_bytes)[1]
     ]
     return best_of(union_all(per_block))
 
@@ -155,14 +189,14 @@ class _Items(_Texts):
         self.ids = items["item_id"].combine_chunks()
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[_Items]:
+def _item_blocks(items: DataFrame, block_bytes: int) -> tuple[int, Iterator[_Items]]:
+    """How many blocks there are, and the blocks, fetched one at a time."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = items.select(item_id.alias("item_id"), well_formed().alias("text")).dropna().distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    for number in range(n_blocks):
-        yield _Items(items.where(block == number).toArrow())
+    return n_blocks, (_Items(items.where(block == at).toArrow()) for at in range(n_blocks))
 
 
 def _distinct_ranges(index: SuffixArray, low: np.ndarray, high: np.ndarray) -> tuple:
@@ -180,7 +214,7 @@ def _matches_in_shard(
     index = SuffixArray(shard.symbols())
     shortest = np.minimum(items.n_words, window)[items.owner]
     longest, pairs = np.zeros(len(shard.owner), np.int64), [np.zeros(0, np.int64)]
-    for length, starts, low, high in index.search(items.spelled_as(shard)):
+    for length, starts, low, high in index.search(items.spelled_as(shard), window):
         is_match, is_window = shortest[starts] <= length, shortest[starts] == length
         longest[_distinct_ranges(index, low[is_match], high[is_match])[1]] = length
         if is_window.any():

@@ -28,23 +28,32 @@ class SuffixArray:
             rank[suffixes] = np.repeat(tied[starts], lengths)
             tied, known = tied[np.repeat(lengths > 1, lengths)], 2 * known
 
-    def search(self, pattern: np.ndarray) -> Iterator[tuple]:
+    def search(self, pattern: np.ndarray, min_length: int = 1) -> Iterator[tuple]:
         """Binary-search every suffix of a pattern at once, one symbol further at each step.
 
         Each step gives a length, the places in the pattern from which that many symbols occur,
         and for each the range `low, high` of `order` where they do. The symbol -1 matches
         nothing, and the pattern must end with it.
+
+        Beyond `min_length`, a suffix leaves the search once it occurs only inside the occurrences
+        of an earlier one, which then has all its longer matches too. So a long verbatim match takes
+        linear time.
         """
         starts, length = np.flatnonzero(pattern >= 0), 0
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
+        narrowed_at = np.zeros_like(starts)
         while True:
-            wanted = pattern[starts + length]
+            wanted, n_before = pattern[starts + length], high - low
             low = self._first_reaching(wanted, length, low, high)
             high = self._first_reaching(wanted + 1, length, low, high)
-            found = low < high
-            if not found.any():
+            stays, n_now, length = low < high, high - low, length + 1
+            if length > min_length:
+                is_covered = narrowed_at[1:] + np.diff(starts) <= length
+                stays[1:] &= ~(is_covered & (n_before[1:] == n_now[:-1]))
+            if not stays.any():
                 return
-            starts, low, high, length = starts[found], low[found], high[found], length + 1
+            narrowed_at = np.where(n_now < n_before, length, narrowed_at)[stays]
+            starts, low, high = starts[stays], low[stays], high[stays]
             yield length, starts, low, high
 
     def _first_reaching(

@@ -1,8 +1,10 @@
 import hashlib
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from plumbline.llm import queries
 from plumbline.llm.decontamination import decontaminate, find_contamination, longest_matches
 from plumbline.llm.suffix_array import SuffixArray
+from plumbline.session import checkpoint_folder
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 
@@ -116,3 +119,22 @@ def test_a_long_text_keeps_every_one_of_very_many_matches(spark):
     found = find_contamination(docs, corpora.frame(spark, [(1, "yes")], "item_id text"))
     summary = found.selectExpr("n_words", "n_hit", "size(matches) n", "array_max(matches.start) at")
     assert rows_of(summary) == [(600_000, 300_000, 300_000, 599_998)]
+
+
+def test_further_blocks_of_items_store_no_text(spark):
+    def stored() -> set[Path]:
+        return set(Path(checkpoint_folder(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    folder, before = data_dir("sf0.01"), stored()
+    docs, items = (queries.read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    assert 0 < decontaminate(docs, items, block_bytes=3_000).count() < docs.count()
+    columns = {name for file in stored() - before for name in pq.read_schema(file).names}
+    assert "matches" in columns and "text" not in columns
+
+
+@pytest.mark.parametrize("min_length", [1, 13])
+def test_a_long_verbatim_match_takes_nearly_linear_work(min_length):
+    words = np.random.default_rng(1).integers(50, size=4_000)
+    index = SuffixArray(np.concatenate([words, words, [50]]))
+    steps = list(index.search(np.append(words, -1), min_length))
+    assert steps[-1][0] == 4_000 and sum(len(step[1]) for step in steps) < 20 * 4_000
