@@ -3,13 +3,50 @@
 import math
 import re
 import string
+import unicodedata
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
+# The length of an IBAN in some countries. In others, any from 15 to 34 passes.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI NL",
+        19: "SI",
+        20: "AT EE LT LU",
+        21: "CH HR LI LV",
+        22: "BG DE GB IE RS",
+        23: "AE IL",
+        24: "CZ ES RO SA SE SK",
+        25: "PT",
+        26: "IS TR",
+        27: "FR GR IT MC",
+        28: "CY HU PL",
+        29: "BR UA",
+        31: "MT",
+    }.items()
+    for country in countries.split()
+}
+# The usual number of digits in a phone number, with its calling code, where a plan has one.
+_PHONE_LENGTHS = {
+    code: length
+    for length, codes in {
+        10: "45 47 65",
+        11: "1 7 27 31 33 34 41 48 61",
+        12: "30 44 52 90 91",
+    }.items()
+    for code in codes.split()
+}
+# The accented Latin, the Greek and the Cyrillic letters, and the combining accents.
+_LETTERS = r"\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0300-\u036f\u0386\u0388-\u03ce\u0400-\u0481"
+
 
 class Value(NamedTuple):
     """A valid value as number `rank` of `size`. `spell` writes any of them in the same layout."""
@@ -54,14 +91,24 @@ def _refilled(text: str, characters: str) -> str:
 
 
 def _free_characters(characters: str, spell: Callable[[str], str]) -> Value:
-    """Each digit may become any digit, and each letter any letter of the same case."""
-    options = [string.digits if old.isdigit() else string.ascii_lowercase for old in characters]
+    """Each digit may become any digit, and each letter any letter of the same kind and case."""
+    folded = [old.lower() if old.isascii() else old for old in characters]
 
     def cased(parts: list[str]) -> str:
-        pairs = zip(characters, parts)
-        return spell("".join(new.upper() if old.isupper() else new for old, new in pairs))
+        triples = zip(characters, folded, parts)
+        return spell("".join(new if old == low else new.upper() for old, low, new in triples))
+
+    return _choices(folded, list(map(_peers, folded)), cased)
 
-    return _choices(characters.lower(), options, cased)
+
+@cache
+def _peers(character: str) -> str:
+    """Beyond ASCII, these are the letters of the same category in the same 128 code points."""
+    if character.isascii():
+        return string.digits if character.isdigit() else string.ascii_lowercase
+    first, category = ord(character) // 128 * 128, unicodedata.category(character)
+    block = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(first, first + 128))))
+    return "".join(each for each in block if unicodedata.category(each) == category)
 
 
 def _card(text: str) -> Value:
@@ -86,7 +133,8 @@ def _iban(text: str) -> Value:
         number = int("".join(str(int(each, 36)) for each in f"{account}{country}00"))
         return f"{country}{98 - number % 97:02d}{account}"
 
-    if not 15 <= len(characters) <= 34 or checked(account) != characters:
+    length = _IBAN_LENGTHS.get(country, min(max(len(characters), 15), 34))
+    if len(characters) != length or checked(account) != characters:
         raise ValueError("wrong length or check digits")
     return _free_characters(account, lambda account: _refilled(text, checked(account)))
 
@@ -100,6 +148,14 @@ def _phone(text: str) -> Value:
     return _free_characters(digits[fixed:], lambda rest: _refilled(text, digits[:fixed] + rest))
 
 
+def _phone_of_usual_length(text: str) -> Value:
+    """The same, if the length is its country's. That tells a number from digits that follow it."""
+    digits = _characters(text)
+    if len(digits) not in (_PHONE_LENGTHS.get(digits[:1]), _PHONE_LENGTHS.get(digits[:2])):
+        raise ValueError("not the usual length")
+    return _phone(text)
+
+
 def _social_security_number(text: str) -> Value:
     issued = [*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000)
     parts = [int(part) for part in text.split("-")]
@@ -115,14 +171,25 @@ def _ip_address(text: str) -> Value:
 
 
 def _date(text: str, fields: Sequence[str]) -> Value:
-    day = date(**dict(zip(fields, map(int, re.findall(r"\d+", text)))))
+    """A month or day below 10 stays below 10, so the pseudonym fits layouts without padding too."""
+    written = dict(zip(fields, re.findall(r"\d+", text)))
+    day = date(**{field: int(digits) for field, digits in written.items()})
+    if not FIRST_DATE <= day <= LAST_DATE:
+        raise ValueError("too early or too late")
+    days = _dates_like(day.month < 10, day.day < 10)
 
-    def spell(parts: list[int]) -> str:
-        new = date.fromordinal(parts[0])
-        return _refilled(text, "".join(f"{getattr(new, field):02d}" for field in fields))
+    def spell(rank: int) -> str:
+        new = (str(getattr(days[rank], field)).zfill(len(written[field])) for field in fields)
+        return _refilled(text, "".join(new))
 
-    days = range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1)
-    return _choices([day.toordinal()], [days], spell)
+    return Value(bisect_left(days, day), len(days), spell)
+
+
+@cache
+def _dates_like(*are_short: bool) -> list[date]:
+    """The dates whose month and day are below 10, or aren't."""
+    days = map(date.fromordinal, range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1))
+    return [day for day in days if (day.month < 10, day.day < 10) == are_short]
 
 
 def _email(text: str) -> Value:
@@ -137,31 +204,36 @@ def _format(kind: str, pattern: str, read: Callable[[str], Value]) -> Format:
     return Format(kind, re.compile(ended, re.ASCII), read)
 
 
+_EMAIL = rf"[\w.%+{_LETTERS}-]{{1,64}}@(?:[\w{_LETTERS}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
+_INTERNATIONAL = r"\+\d{8,15}|\+\d{1,3}[ -](?:\(\d{1,4}\)|\d{1,12})(?:[ -]\d{2,8}){0,4}"
+
 # Where several formats fit the same place, the first that validates wins.
 FORMATS = {
-    "email": _format("email", r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": _format("email", _EMAIL, _email),
     "iban": _format("iban", r"[A-Z]{2}\d\d[A-Z\d]{11,30}", _iban),
-    "spaced_iban": _format("iban", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?", _iban),
+    "spaced_iban": _format("iban", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?", _iban),
     "card": _format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "american_phone": _format(
-        "phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone
-    ),
-    "international_phone": _format(
-        "phone", r"\+\d{8,15}|\+\d{1,3}[ -](?:\(\d{1,4}\)|\d{1,4})(?:[ -]\d{2,8}){1,4}", _phone
+        "phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone
     ),
+    "international_phone": _format("phone", _INTERNATIONAL, _phone_of_usual_length),
+    "other_phone": _format("phone", _INTERNATIONAL, _phone),
     "ssn": _format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ipv4": _format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     "year_first_date": _format(
         "date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", partial(_date, fields=("year", "month", "day"))
     ),
     "month_first_date": _format(
-        "date", r"\d\d/\d\d/\d{4}", partial(_date, fields=("month", "day", "year"))
+        "date", r"\d\d?/\d\d?/\d{4}", partial(_date, fields=("month", "day", "year"))
     ),
     "day_first_date": _format(
-        "date", r"\d\d[./-]\d\d[./-]\d{4}", partial(_date, fields=("day", "month", "year"))
+        "date", r"\d\d?[./-]\d\d?[./-]\d{4}", partial(_date, fields=("day", "month", "year"))
     ),
 }
 
+# Every identifier has one of these in it, and years, prices and counts have none.
+TELLTALE = r"\S@\S|[A-Z]{2}\d\d|\d\.\d+\.\d+\.\d|(?:\d[ ()./-]{0,2}){6}"
+
 _ANY_PATTERN = "|".join(each.pattern.pattern for each in FORMATS.values())
 _ANY_FORMAT = re.compile(rf"(?:(?<![^\W_])(?<!\d\.)|(?=[+(]))(?:{_ANY_PATTERN})", re.ASCII)
 
@@ -171,12 +243,20 @@ def find_identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     position = 0
     while candidate := _ANY_FORMAT.search(text, position):
         start, position = candidate.start(), candidate.start() + 1
-        for name, (_, pattern, read) in FORMATS.items():
-            if match := pattern.match(text, start):
-                try:
-                    read(match[0])
-                except ValueError:
-                    continue
-                yield name, start, len(match[0])
-                position = match.end()
+        for name, each in FORMATS.items():
+            if length := _longest_valid(each, text, start):
+                yield name, start, length
+                position = start + length
                 break
+
+
+def _longest_valid(each: Format, text: str, start: int) -> int:
+    """What follows a value may look like another of its groups, so shorter matches are tried."""
+    end = len(text)
+    while end > start and (match := each.pattern.match(text, start, end)):
+        try:
+            each.read(match[0])
+            return len(match[0])
+        except ValueError:
+            end = max(text.rfind(gap, start, match.end()) for gap in " -")
+    return 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.batches import annotate, well_formed
 from plumbline.llm.feistel import Feistel
-from plumbline.llm.identifiers import FORMATS, find_identifiers
+from plumbline.llm.identifiers import FORMATS, TELLTALE, find_identifiers
 
 _SPANS = "array<struct<format: string, start: long, length: long>>"
 
@@ -23,14 +23,14 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     pseudonym in every document and layout, and no other value has it. Look-alikes that fail
     their check, such as 30 February, stay as they are. Anyone with the key can undo this.
 
-    A null or empty text stays so and has no spans. Each row is handled by its whole text alone,
-    so null ids, repeated rows and empty tables need no care. Other columns pass through.
+    A null or empty text stays so and has no spans. Each row is handled by its whole text alone, so
+    null ids, repeated rows and empty tables need no care. Other columns pass through, but for one
+    named `pii_spans`, which is replaced.
     """
     cipher = Feistel(key)
 
     def work(texts: pa.Array) -> tuple:
-        # Every format has a digit or an at sign, and most prose has neither.
-        is_suspect = pc.match_substring_regex(texts, "[0-9@]").fill_null(False)
+        is_suspect = pc.match_substring_regex(texts, TELLTALE).fill_null(False)
         spans, rewritten = [[]] * len(texts), []
         for row in pc.indices_nonzero(is_suspect).to_pylist():
             text = texts[row].as_py()

@@ -1,11 +1,17 @@
 import ipaddress
+import random
 import re
+import unicodedata
+from contextlib import suppress
 from datetime import date
+from itertools import combinations_with_replacement
 
+import pyarrow.compute as pc
 import pytest
 
+from plumbline.llm import queries
 from plumbline.llm.feistel import Feistel
-from plumbline.llm.identifiers import find_identifiers
+from plumbline.llm.identifiers import FORMATS, TELLTALE, find_identifiers
 from plumbline.llm.pseudonyms import pseudonymize, restore
 from plumbline.llm.queries import read_table
 from tests.comparison import assert_rows, data_dir, rows_of
@@ -19,15 +25,23 @@ VALID = {
     "3782 822463 10005": "card",
     "GB82WEST12345698765432": "iban",
     "GB82 WEST 1234 5698 7654 32": "spaced_iban",
+    "BE68 5390 0754 7034": "spaced_iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "spaced_iban",
     "+1 (202) 555-0143": "american_phone",
     "202.555.0143": "american_phone",
     "+44 20 7946 0958": "international_phone",
+    "+49 30 901820": "other_phone",
+    "202 555 0143": "american_phone",
     "123-45-6789": "ssn",
     "192.0.2.17": "ipv4",
     "2024-02-29": "year_first_date",
     "02/29/2024": "month_first_date",
     "29/02/2024": "day_first_date",
+    "3/7/1985": "month_first_date",
+    "1985-03-07": "year_first_date",
     "Jo.Doe+7@mail.example.com": "email",
+    "josé@example.com": "email",
+    "Ёлка@münchen.example": "email",
 }
 LOOK_ALIKES = [
     "4111111111111112",
@@ -73,7 +87,7 @@ def test_only_valid_values_are_found():
 
 def test_pseudonyms_differ_but_keep_their_format(pseudonyms):
     def shape(value):
-        return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", value)))
+        return [(c.isascii(), unicodedata.category(c)) if c.isalnum() else c for c in value]
 
     assert all(new != old and shape(new) == shape(old) for old, new in pseudonyms.items())
     card, iban = pseudonyms["4111111111111111"], pseudonyms["GB82WEST12345698765432"]
@@ -90,6 +104,45 @@ def test_a_value_has_one_pseudonym_in_all_its_layouts(pseudonyms):
     assert plain["+1 (202) 555-0143"] == "1" + plain["202.555.0143"]
     day = date.fromisoformat(pseudonyms["2024-02-29"])
     assert (plain["02/29/2024"], plain["29/02/2024"]) == (f"{day:%m%d%Y}", f"{day:%d%m%Y}")
+    day = date.fromisoformat(pseudonyms["1985-03-07"])
+    assert pseudonyms["3/7/1985"] == f"{day.month}/{day.day}/{day.year}"
+
+
+@pytest.mark.parametrize("neighbour", ["100 euros", "2024", "24 hours", "EUR", "NEXT WEEK", "7"])
+def test_numbers_and_capitals_beside_a_value_do_not_change_what_is_found(neighbour):
+    for value, name in VALID.items():
+        # Where a country's numbers vary in length, nothing tells where one ends.
+        if name != "other_phone":
+            found = find_identifiers(f"{neighbour} {value} {neighbour}")
+            assert list(found) == [(name, len(neighbour) + 1, len(value))]
+
+
+def test_no_valid_run_of_words_is_left_whole():
+    def is_valid(part: str) -> bool:
+        for _, pattern, read in FORMATS.values():
+            with suppress(ValueError):
+                if pattern.fullmatch(part) and read(part):
+                    return True
+        return False
+
+    dice, supply = random.Random(3), [*VALID, *LOOK_ALIKES, *["12", "345", "2024", "EUR", "so"] * 5]
+    for _ in range(1_000):
+        text = " ".join(dice.choices(supply, k=4))
+        found = {at for _, start, n in find_identifiers(text) for at in range(start, start + n)}
+        assert not found or pc.match_substring_regex(text, TELLTALE).as_py()
+        for first, last in combinations_with_replacement(re.finditer(r"\S+", text), 2):
+            span = range(first.start(), last.end())
+            assert found.intersection(span) or not is_valid(text[span.start : span.stop])
+
+
+def test_the_report_needs_a_key(spark, monkeypatch):
+    monkeypatch.delenv("PLUMBLINE_PSEUDONYM_KEY", raising=False)
+    with pytest.raises(KeyError, match="PLUMBLINE_PSEUDONYM_KEY"):
+        queries.pseudonymized_documents(spark, data_dir("sf0.01"))
+    found = queries.pseudonymized_documents(spark, data_dir("sf0.01"), KEY)
+    texts = ((row["doc_id"], row["text"] or "") for row in corpora.sample_rows())
+    expected = [(doc_id, len(list(find_identifiers(text)))) for doc_id, text in texts]
+    assert_rows(rows_of(found, "doc_id", "n_replaced"), expected)
 
 
 def test_the_sample_corpus_makes_an_exact_round_trip(spark):
