@@ -43,15 +43,11 @@ def mix_sources(
 
     A null source is a source of its own. Rows without a positive `n_tokens` add nothing and are
     left out, so a table without tokens gives no rows. Repeated rows and rows with a null id each
-    count as a document. Other columns pass through.
+    count as a document. Rows that share an id are told apart by their `text`, if they have one, and
+    then by their other columns, never by their order. Those pass through, but for any that are
+    named like the added ones.
     """
-    rows = docs.where(F.col("n_tokens") > 0).select(
-        F.struct("*").alias("row"),
-        # Unlike plain columns, structs match in joins when their fields are null.
-        F.struct("source").alias("origin"),
-        F.col("n_tokens").cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "n_tokens").alias("draw"),
-    )
+    rows = _drawn(docs, seed)
     sizes = staged(rows.drop("row"))
     # Totals that sum to n take under sqrt(2n) distinct values, however many sources there are.
     totals = sizes.groupBy("origin").agg(F.sum("size").alias("total")).groupBy("total").count()
@@ -60,8 +56,7 @@ def mix_sources(
     exponent = choose_exponent(tokens, n_sources, budget, target_entropy, max_epochs)
     weight = F.pow("total", F.lit(exponent)) / (float(tokens**exponent @ n_sources) or 1.0)
 
-    n_blocks = min(math.ceil(tokens.max(initial=1) / block_tokens), _MAX_BLOCKS)
-    block = F.pmod("draw", F.lit(n_blocks)).alias("block")
+    block = _block(max(budget, int(tokens.max(initial=0))), block_tokens)
     blocks = (
         sizes.groupBy("origin", block)
         .agg(F.sum("size").alias("size"))
@@ -69,7 +64,8 @@ def mix_sources(
         .withColumn("weight", weight)
         .withColumn("source_budget", F.round(F.col("weight") * budget).cast("long"))
     )
-    in_block = Window.partitionBy("origin", "block").orderBy("draw")
+    tie_breaker = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    in_block = Window.partitionBy("origin", "block").orderBy("draw", tie_breaker)
     uses = (
         rows.select("*", block)
         .withColumn("offset", _size_before(in_block))
@@ -86,6 +82,28 @@ def mix_sources(
     return uses.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
+def reading_order(mixed: DataFrame, seed: int = 0, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """`doc_id, source, epoch, offset, position` for a mix of which only the rows have been kept.
+
+    A document's n-th copy is its use in the n-th epoch, and the blocks are permuted as
+    `mix_sources` does. The offsets are that mix's own, unless its overrun has doubled the number of
+    blocks. `position` is the share of the source's mixed tokens that come before a use.
+    """
+    rows = _drawn(mixed, seed).withColumn("row", F.col("row.doc_id"))
+    copies = rows.groupBy(*rows.columns).count()
+    uses = staged(copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("count") - 1))))
+    uses = uses.select("*", _block(uses.agg(F.sum("size")).first()[0] or 0, block_tokens))
+
+    key, source = ["origin", "epoch", "block"], Window.partitionBy("origin")
+    starts = _size_before(source.orderBy("epoch", *_block_order(seed))).alias("block_offset")
+    blocks = uses.groupBy(*key).agg(F.sum("size").alias("size"))
+    blocks = blocks.select(*key, starts, F.sum("size").over(source).alias("total"))
+    offset = F.col("block_offset") + _size_before(Window.partitionBy(*key).orderBy("draw"))
+    placed = uses.join(blocks, key).withColumn("offset", offset)
+    position = (F.col("offset") / F.col("total")).alias("position")
+    return placed.select(F.col("row").alias("doc_id"), "origin.source", "epoch", "offset", position)
+
+
 def choose_exponent(
     tokens: np.ndarray,
     n_sources: np.ndarray,
@@ -126,12 +144,32 @@ def _lowest_exponent(holds: Callable[[float], bool]) -> float:
     return high
 
 
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` that has tokens, with its `origin`, its `size` and the `draw` that places it."""
+    identity = [name for name in ("doc_id", "n_tokens", "text") if name in docs.columns]
+    return docs.where(F.col("n_tokens") > 0).select(
+        F.struct("*").alias("row"),
+        # Unlike plain columns, structs match in joins when their fields are null.
+        F.struct("source").alias("origin"),
+        F.col("n_tokens").cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), *identity).alias("draw"),
+    )
+
+
+def _block(n_tokens: int, block_tokens: int) -> Column:
+    """A row's block, of a power of two that would do even if one source had all the tokens."""
+    n_blocks = min(1 << (n_tokens // block_tokens).bit_length(), _MAX_BLOCKS)
+    return F.pmod("draw", F.lit(n_blocks)).alias("block")
+
+
+def _block_order(seed: int) -> list:
+    return [F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block"]
+
+
 def _readings(blocks: DataFrame, seed: int) -> DataFrame:
     """Each block once per epoch that reaches it, with the source's tokens that come before it."""
     epochs = F.sequence(F.lit(0), F.expr("(source_budget - 1) div total"))
-    shuffled = Window.partitionBy("origin", "epoch").orderBy(
-        F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block"
-    )
+    shuffled = Window.partitionBy("origin", "epoch").orderBy(*_block_order(seed))
     return (
         blocks.where(F.col("source_budget") > 0)
         .withColumn("epoch", F.explode(epochs))

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from plumbline.llm.mixing import choose_exponent, mix_sources, with_word_counts
-from tests.comparison import assert_rows, rows_of
+from plumbline.llm import queries
+from plumbline.llm.mixing import choose_exponent, mix_sources, reading_order, with_word_counts
+from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 
 TOKENS, N_SOURCES = np.array([100, 1_000, 50_000]), np.array([3, 2, 1])
@@ -70,3 +71,42 @@ def test_odd_rows_and_clashing_columns(spark):
         [(doc_id, count, 1.0, "row", "a.b") for doc_id, count in counted if count],
     )
     assert mix_sources(docs.limit(0)).isEmpty()
+
+
+def test_the_chosen_rows_are_those_of_reading_the_permuted_blocks_in_turn(spark):
+    rows = [(n, "ab"[n % 9 == 0], 1 + n % 7) for n in range(400)]
+    docs = corpora.frame(spark, rows, "doc_id source n_tokens")
+    draw = "xxhash64(0, doc_id, n_tokens)"
+    order = "source", "epoch", f"xxhash64(0, source, epoch, pmod({draw}, 16))", draw
+    everything = docs.selectExpr("*", "explode(sequence(0L, 9L)) epoch")
+    uses, read, expected = everything.selectExpr(*order, "doc_id", "n_tokens"), Counter(), []
+    for source, *_, doc_id, size in sorted(rows_of(uses)):
+        if read[source] < 700:
+            expected.append((doc_id, read[source]))
+        read[source] += size
+    mixed = mix_sources(docs, None, None, budget=1_400, block_tokens=150)
+    assert_rows(rows_of(mixed, "doc_id", "offset"), expected)
+    recovered = reading_order(mixed.select(*docs.columns), block_tokens=150)
+    assert_rows(rows_of(recovered, "doc_id", "offset"), expected)
+
+
+@pytest.mark.parametrize("telling", ["text", "note"])
+def test_rows_without_an_id_are_chosen_by_content_and_not_by_order(spark, telling):
+    rows = [(None, "a", 5, letter) for letter in "pqrstuvw"]
+    columns = f"doc_id source n_tokens {telling}"
+    frames = (corpora.frame(spark, each, columns) for each in (rows, rows[::-1]))
+    one, other = (sorted(rows_of(mix_sources(docs, budget=15), telling)) for docs in frames)
+    assert one == other and len(one) == 3
+
+
+def test_the_report_evens_out_the_sample_corpus(spark):
+    totals = Counter()
+    for row in corpora.sample_rows():
+        totals[row["source"]] += len(corpora.words_of(row["text"]))
+    mixed = queries.source_mix(spark, data_dir("sf0.01")).toArrow()
+    shares = np.array([dict(rows_of(mixed, "source", "weight"))[source] for source in totals])
+    assert -(shares @ np.log(shares)) == pytest.approx(0.9999 * math.log(len(totals)))
+    powers = np.array(list(totals.values())) ** mixed["exponent"][0].as_py()
+    assert shares == pytest.approx(powers / powers.sum())
+    uses = Counter(mixed["doc_id"].to_pylist())
+    assert max(uses.values()) == 2 and len(uses) < 0.98 * len(corpora.sample_rows())
