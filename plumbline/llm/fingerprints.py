@@ -8,7 +8,8 @@ real document, so the angle between two fingerprints also tells how many paragra
 A paragraph is a line that isn't blank, without the white space around it. Null, empty and blank
 texts have none, and their fingerprint is all zeros. A repeated paragraph counts each time. Every
 function here reads whole texts, handles each row by itself and passes other columns through, so
-null ids, repeated rows and empty tables need no care.
+null ids, repeated rows and empty tables need no care. A column that is named like a result is
+replaced.
 """
 
 import hashlib

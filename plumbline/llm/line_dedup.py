@@ -51,10 +51,10 @@ def deduplicate_lines(
     to `max_edits`. So "Yes." is no repeat of "No.". Given `min_chars`, lines of at least that many
     code points may differ by all `max_edits` instead, and shorter ones by none.
 
-    Blank lines stay. A null text stays null and has no lines; a text that loses every line
-    becomes empty. A null id comes first, and texts that share an id are ordered by their hash.
-    Rows equal in id and text are one document, and each gets its result. Lines of any length are
-    compared whole, and other columns pass through.
+    Blank lines stay. A null text stays null and has no lines; a text that loses every line becomes
+    empty. A null id comes first, and texts that share an id are ordered by their hash. Rows equal
+    in id and text are one document, and each gets its result. Lines of any length are compared
+    whole, and other columns pass through, but for those named like the three, which are replaced.
     """
     if not 0 <= max_edits <= 31 or (min_chars is not None and min_chars <= 2 * max_edits):
         raise ValueError("max_edits must be 0 to 31, and min_chars more than twice as much")

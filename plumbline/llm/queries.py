@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.decontamination import find_contamination
+from plumbline.llm.edits import with_borrowed_endings
+from plumbline.llm.fingerprints import compare_texts
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.language_id import fit_language_identifier
 from plumbline.llm.lexical_search import write_search_index
@@ -25,12 +27,13 @@ END_ID = 2
 COUNTING_TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 N_COMPONENTS = 16
+# Sources are made all but equal, unless that would read one more than one and a half times.
+MIX_TARGETS = {"target_entropy": 0.9999, "max_epochs": 1.5}
+REPORTED_LANES = 64
 
 _RECORD_OVERHEAD_BYTES = 16
 # Embeddings are whitened as whole numbers: this many steps to a unit, counted from this origin.
 _GRID_STEPS, _GRID_ORIGIN = 64, 1_000_000
-# Public, and so fit only for sample data.
-_SAMPLE_KEY = "a public key for sample data"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -42,12 +45,15 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir), n_words=4, threshold=0.85).components()
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with pseudonyms under `PLUMBLINE_PSEUDONYM_KEY`, and the spans that changed.
+def pseudonymized_documents(
+    spark: SparkSession, data_dir: str, key: bytes | None = None
+) -> DataFrame:
+    """Each text with pseudonyms, and the spans that changed.
 
-    Without that variable a public sample key is used, which protects nothing.
+    The secret `key` has at least 16 bytes. Unless it is given, `PLUMBLINE_PSEUDONYM_KEY` must be
+    set.
     """
-    key = os.environ.get("PLUMBLINE_PSEUDONYM_KEY", _SAMPLE_KEY).encode()
+    key = key or os.environ["PLUMBLINE_PSEUDONYM_KEY"].encode()
     changed = pseudonymize(read_table(spark, data_dir).select("doc_id", "text"), key)
     return changed.withColumn("n_replaced", F.size("pii_spans").cast("long"))
 
@@ -73,7 +79,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a temperature mix with as many words as the corpus has."""
     docs = read_table(spark, data_dir).select("doc_id", "source", "text")
-    return mix_sources(with_word_counts(docs, keep_text=False))
+    return mix_sources(with_word_counts(docs, keep_text=False), **MIX_TARGETS)
 
 
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +108,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.identify(docs.select("doc_id", "held_out", "text")).drop("text")
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's fingerprint against that of its edited version, and against the next text's.
+
+    `with_borrowed_endings` makes the edit. Likenesses come from the whole vectors. The strings are
+    their first `REPORTED_LANES` in hex, which are themselves fingerprints that can be updated.
+    """
+    edited = with_borrowed_endings(read_table(spark, data_dir))
+    edited = edited.withColumn("edited_sha256", F.sha2("edited", 256))
+    names = "fingerprint", "edited_fingerprint"
+    shown = (F.lower(F.hex(F.substring(name, 1, 4 * REPORTED_LANES))).alias(name) for name in names)
+    compared = compare_texts(edited, {"edited": "edited", "next": "next"})
+    return compared.select("doc_id", "n_chars", "edited_sha256", *shown, "near_edited", "near_next")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability, under a model that has not seen the held-out seventh."""
     docs = read_table(spark, data_dir).select("doc_id", _in_fold(2, 7).alias("held_out"), "text")

@@ -99,8 +99,9 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its `shard`, and its `slot` there: gapless from 0, in a shuffled order.
 
-    The key and the `tie_breakers` decide the order. Rows equal in all of them, nulls included,
-    take neighbouring slots. No other column is read, and an empty frame stays empty.
+    The key and the `tie_breakers` decide the order. Rows equal in all of them, nulls included, take
+    neighbouring slots. No other column is read, one named `shard` or `slot` is replaced, and an
+    empty frame stays empty.
 
     Slots are counted within blocks of a shard, so no task has to hold a whole shard.
     """
