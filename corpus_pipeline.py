@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return rows of their input, unchanged. Each stage's result is written and
 read back, so a lost executor costs only part of one stage. An empty table stays empty throughout.
+Every stage takes texts whole, however long, and no name of a further column can get in its way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.llm.decontamination import decontaminate
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.language_id import fit_language_identifier
-from plumbline.llm.mixing import mix_sources, with_word_counts
-from plumbline.llm.queries import read_table, stored_token_digests
-from plumbline.session import staged
+from plumbline.llm.mixing import mix_sources, reading_order, with_word_counts
+from plumbline.llm.queries import MIX_TARGETS, read_table, stored_token_digests
+from plumbline.session import scratch_folder, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,18 +40,29 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per use in a temperature mix: large sources lose documents, small ones repeat some.
 
-    A null source is a source of its own, and texts without words go.
+    A null source is a source of its own, and texts without words go. Rows that share an id are
+    told apart by their content.
     """
     names = [f"c{at}" for at in range(len(docs.columns))]
     for needed in ("doc_id", "source", "text"):
         names[docs.columns.index(needed)] = needed
-    return mix_sources(with_word_counts(docs.toDF(*names))).select(*names).toDF(*docs.columns)
+    mixed = mix_sources(with_word_counts(docs.toDF(*names)), **MIX_TARGETS)
+    return mixed.select(*names).toDF(*docs.columns)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every row's token ids, repeats too, and report each row's place and checksum."""
+    """Store every row's token ids, repeats too, and report each row's place and checksum.
+
+    The shards are in order of `doc_id`, null last and ties by a hash of the text, so that a
+    document can be looked up. A null text is the end id alone. Beside them, `reading_order` lists
+    the uses in the order of the mix: sources interleaved, and a document's repeats an epoch apart.
+    """
+    output_dir = output_dir or scratch_folder(spark, "tokens")
+    sized = with_word_counts(docs.select("doc_id", "source", "text"))
+    order = reading_order(sized).orderBy("position", "source")
+    order.write.parquet(f"{output_dir}/reading_order")
     return stored_token_digests(docs, output_dir)
 
 
