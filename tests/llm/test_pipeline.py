@@ -73,3 +73,13 @@ def test_the_mix_takes_effect_and_is_encoded_whole(results):
 def test_an_empty_corpus_gives_an_empty_stream(spark, tmp_path):
     found = corpus_pipeline.run(spark, store(tmp_path, [], ["a question"]), f"{tmp_path}/tokens")
     assert found.isEmpty() and (tmp_path / "tokens" / "manifest.json").exists()
+
+
+def test_the_reading_order_interleaves_sources_and_keeps_repeats_apart(spark, results, tmp_path):
+    mixed = results["source_mixing"]
+    corpus_pipeline.write_tokens(spark, spark.createDataFrame(mixed), "", str(tmp_path))
+    order = pq.read_table(sorted(tmp_path.glob("reading_order/*.parquet"))).to_pylist()
+    assert Counter(use["doc_id"] for use in order) == Counter(mixed["doc_id"].to_pylist())
+    assert {use["source"] for use in order[:20]} == {"web", None}
+    epochs = [use["epoch"] for use in order if use["source"] is None]
+    assert epochs == sorted(epochs) and epochs[-1] == 1
