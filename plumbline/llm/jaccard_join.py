@@ -4,13 +4,14 @@
    shingles, so only those prefixes are posted and counted over the corpus.
 2. Since they share several, each document can also give up its most widely held ones. That keeps
    boilerplate from bringing documents together, and most documents are left with no cell at all.
-3. Equal sets collapse to one, and the sets of each tile are joined in a `SetTrie`.
+3. Equal sets collapse to one. Only the texts that are left then are shuffled, and the sets of each
+   tile are joined in a `SetTrie`.
 
 Shingles are compared by their length and a 57-bit hash. Nothing else is approximate.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -23,9 +24,10 @@ from plumbline.llm import arrays
 from plumbline.llm.batches import annotate, unused_name, well_formed
 from plumbline.llm.candidates import Tiling, map_tiles, shared_keys
 from plumbline.llm.components import connected_components, smallest_reachable
+from plumbline.llm.key_filter import KeyFilter
 from plumbline.llm.set_trie import SetTrie
 from plumbline.llm.words import hash_strings, split_words
-from plumbline.operators.relational import lookup, never_broadcast, with_group_totals
+from plumbline.operators.relational import lookup, with_group_totals
 from plumbline.session import empty_frame, staged
 
 BLOCK_SHINGLES = 400_000
@@ -58,15 +60,17 @@ class JaccardJoin:
         self._docs = docs
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         texts = docs.select(well_formed().alias("text"), F.col("doc_id").cast("long").alias("id"))
-        self._sets = staged(_sets_with_cells(texts, n_words, self._threshold))
+        self._sets = staged(_described(texts, n_words).drop("shingles"))
+        self._named = self._sets.dropna()
 
-        candidates = self._sets.where(F.col("digest").isNotNull())
-        self._shingles = candidates.select("id", "shingles").distinct()
-        copies = with_group_totals(candidates.drop("shingles"), "digest", "id", first=(F.min, "id"))
+        candidates = _candidates(texts, self._named, n_words, self._threshold)
+        copies = with_group_totals(candidates, "digest", "id", first=(F.min, "id"))
         self._copies = staged(copies.drop("digest"))
+        representatives = self._copies.where(F.col("id") == F.col("first"))
+        wanted = KeyFilter(representatives.select("id")).possible(texts, F.col("id"))
+        self._shingles = staged(_described(wanted.dropna().distinct(), n_words, with_shingles=True))
         members = (
-            self._copies.where(F.col("id") == F.col("first"))
-            .select("id", "n_shingles", F.explode("anchors").alias("anchor"))
+            representatives.select("id", "n_shingles", F.explode("anchors").alias("anchor"))
             .groupBy("anchor", "id")
             .agg(F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load"))
         )
@@ -86,12 +90,15 @@ class JaccardJoin:
         Of rows that share that id, the one whose text has the lowest hash stays.
         """
         later, place = unused_name(self._docs, "later_id"), unused_name(self._docs, "place")
+        doc_id, named = F.col("doc_id").cast("long"), self._docs.where(F.isnotnull("doc_id"))
         dropped = self._roots().select(F.col("id").alias(later))
-        has_id = F.col("doc_id").isNotNull()
-        kept = self._docs.where(has_id).join(dropped, F.col("doc_id") == F.col(later), "left_anti")
-        same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+        repeated = self._sets.groupBy("id").count().where("count > 1").select("id")
+        suspects = KeyFilter(staged(dropped.union(repeated)))
+        kept = suspects.possible(named, doc_id).join(dropped, doc_id == F.col(later), "left_anti")
+        same_id = Window.partitionBy(doc_id).orderBy(F.xxhash64("text"))
         first = kept.withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1)
-        return first.drop(place).union(self._docs.where(~has_id))
+        unaffected = suspects.impossible(named, doc_id).union(self._docs.where(doc_id.isNull()))
+        return first.drop(place).union(unaffected)
 
     def copies(self) -> DataFrame:
         """`doc_id, representative_id` for each document whose very set a smaller id has too."""
@@ -100,9 +107,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """`doc_a < doc_b, similarity`: every link between the representatives of different sets."""
-        tiles = self._all_tiles()
-        work = partial(_all_links, threshold=self._threshold)
-        found = map_tiles(tiles, self._shingles, work, "doc_a long, doc_b long, similarity double")
+        schema = "doc_a long, doc_b long, similarity double"
+        found = self._joined(self._all_tiles(), _all_links, schema)
         return found.where(F.col("doc_a") != F.col("doc_b")).distinct()
 
     def link_counts(self) -> DataFrame:
@@ -111,29 +117,31 @@ class JaccardJoin:
         Copies are counted by the size of their class and never paired. Rows that share an id are
         one document here only if their sets are equal too.
         """
-        candidates = self._sets.where(F.col("digest").isNotNull())
-        sizes = candidates.groupBy("digest").agg(F.count_distinct("id").alias("n"))
-        sets = candidates.select("id", "digest", "shingles").distinct()
-        work = partial(_linked_digests, threshold=self._threshold)
-        found = map_tiles(self._all_tiles(), sets, work, "own binary, digest binary")
+        sizes = self._named.groupBy("digest").agg(F.count_distinct("id").alias("n"))
+        found = self._joined(self._all_tiles(), _linked_digests, "own binary, digest binary")
         links = found.where(F.col("own") != F.col("digest")).distinct()
         in_others = lookup(links, sizes, "digest").select("own", "n")
         partners = sizes.withColumn("n", F.col("n") - 1).union(in_others)
         counts = partners.groupBy("digest").agg(F.sum("n").alias("n"))
-        linked = lookup(candidates, counts, "digest").select("id", "n")
-        alone = self._sets.where(F.isnull("digest")).select("id", F.lit(0))
+        linked = lookup(self._named, counts, "digest").select("id", "n")
+        alone = self._sets.where(F.isnull("digest") | F.isnull("id")).select("id", F.lit(0))
         return linked.union(alone).toDF("doc_id", "n_links")
 
+    def _joined(self, tiles: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Run `work` on the tiles. Only the sets that are in one are shuffled."""
+        tiles = staged(tiles)
+        sets = KeyFilter(tiles.select("id")).possible(self._shingles, F.col("id"))
+        return map_tiles(tiles, sets, partial(work, threshold=self._threshold), schema)
+
     def _all_tiles(self) -> DataFrame:
         no_labels = empty_frame(self._docs.sparkSession, "id long, label long")
         return self._tiling.first_round().unionByName(self._tiling.second_round(no_labels))
 
     def _roots(self) -> DataFrame:
         """Tiles report only enough links to connect what they found, however many there are."""
-        work = partial(_spanning_links, threshold=self._threshold)
 
         def extended(known: DataFrame, tiles: DataFrame) -> DataFrame:
-            found = map_tiles(tiles, self._shingles, work, "a long, b long")
+            found = self._joined(tiles, _spanning_links, "a long, b long")
             return connected_components(found.unionByName(known.toDF("a", "b")))
 
         roots = extended(self._copies.select("id", "first"), self._tiling.first_round())
@@ -143,48 +151,44 @@ class JaccardJoin:
         return extended(roots, self._tiling.second_round(labels.toDF("id", "label")))
 
 
-def _sets_with_cells(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    """Each row's `id, n_shingles`; and `anchors, digest, shingles` if it may have a link."""
-    part, whole = threshold.as_integer_ratio()
+def _described(texts: DataFrame, n_words: int, with_shingles: bool = False) -> DataFrame:
+    """Each row's `id, n_shingles`, its set's `digest` (null if it is empty), and its `shingles`."""
+
+    def describe(texts: pa.Array) -> tuple:
+        shingles, sizes = _shingle_sets(texts, n_words)
+        sets = np.split(shingles, np.cumsum(sizes)[:-1])
+        digests = [hashlib.sha256(each).digest()[:16] if len(each) else None for each in sets]
+        listed = arrays.to_lists(shingles, sizes) if with_shingles else pa.nulls(len(sizes))
+        return sizes, digests, listed
 
-    def least_overlap(sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes * part // whole)
+    added = "n_shingles long, digest binary, shingles array<long>"
+    return annotate(texts, describe, added, [F.col("text")], drop=["text"])
 
-    def n_assured(sizes: np.ndarray) -> np.ndarray:
-        """How many shingles of its overlap with any partner a set's prefix is sure to hold."""
-        return np.minimum(1 + (sizes - least_overlap(sizes)) // 2, least_overlap(sizes))
+
+def _candidates(texts: DataFrame, sets: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+    """The distinct `sets` that may have a link, with the `anchors` of their cells."""
+    part, whole = threshold.as_integer_ratio()
 
     def prefixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, bool]:
         shingles, sizes = _shingle_sets(texts, n_words)
-        lengths = sizes - least_overlap(sizes) + n_assured(sizes)
+        least_overlap = -(-sizes * part // whole)
+        # The prefix is sure to hold this many shingles of its overlap with any partner.
+        n_assured = np.minimum(1 + (sizes - least_overlap) // 2, least_overlap)
+        lengths = sizes - least_overlap + n_assured
         return shingles[arrays.ranges(arrays.offsets_of(sizes)[:-1], lengths)], lengths, True
 
-    def describe(texts: pa.Array, anchors: pa.ListArray) -> tuple:
-        shingles, sizes = _shingle_sets(texts, n_words)
-        anchors, n_shared = arrays.from_lists(anchors)
-        # Even the smallest partner's prefix has this many in common, and one is enough.
-        n_kept = np.clip(n_shared - n_assured(least_overlap(sizes)) + 1, 0, n_shared)
-        kept = anchors[arrays.ranges(arrays.offsets_of(n_shared)[:-1], n_kept)]
-        sets = arrays.to_lists(shingles[np.repeat(n_kept > 0, sizes)], sizes * (n_kept > 0))
-        digests = [
-            hashlib.sha256(each.values.to_numpy()).digest()[:16] if count else None
-            for each, count in zip(sets, n_kept)
-        ]
-        return sizes, arrays.to_lists(kept, n_kept), digests, sets
-
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_postings = 1.5 * float(1 - threshold) * n_bytes / _BYTES_PER_WORD
+    n_postings = 1.5 * float(1 - threshold) * (sets.agg(F.sum("n_shingles")).first()[0] or 0)
     shared = shared_keys(texts.where(F.col("id").isNotNull()), prefixes, n_postings)
     rarest_first = F.sort_array(F.collect_set(F.struct("n_holders", "key", "anchor")))
-    anchors = staged(shared.groupBy("id").agg(rarest_first["anchor"].alias("anchors")))
-    described = annotate(
-        texts.join(never_broadcast(anchors), "id", "left"),
-        describe,
-        "n_shingles long, anchors array<long>, digest binary, shingles array<long>",
-        reads=[F.col("text"), F.col("anchors")],
-        drop=["text"],
-    )
-    return described.withColumn("anchors", F.array_distinct("anchors"))
+    anchors = shared.groupBy("id").agg(rarest_first["anchor"].alias("anchors"))
+
+    # The same figures for the smallest partner. Of the shingles that it assures, one is enough.
+    smallest = f"((n_shingles * {part} + {whole - 1}) div {whole})"
+    least_overlap = f"(({smallest} * {part} + {whole - 1}) div {whole})"
+    n_assured = F.expr(f"least(1 + ({smallest} - {least_overlap}) div 2, {least_overlap})")
+    n_kept = (F.size("anchors") - n_assured + 1).cast("int")
+    with_cells = sets.distinct().join(anchors, "id").where(n_kept > 0)
+    return staged(with_cells.withColumn("anchors", F.array_distinct(F.slice("anchors", 1, n_kept))))
 
 
 def _shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:

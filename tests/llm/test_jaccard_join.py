@@ -13,6 +13,7 @@ from plumbline.llm import queries
 from plumbline.llm.candidates import Tiling, shared_keys
 from plumbline.llm.components import connected_components
 from plumbline.llm.jaccard_join import JaccardJoin
+from plumbline.llm.key_filter import KeyFilter
 from plumbline.llm.set_trie import SetTrie
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
@@ -150,3 +151,11 @@ def test_a_huge_cell_of_near_copies_takes_bounded_tiles_and_linear_work(spark):
     for tiles in (tiling.first_round(), tiling.second_round(all_but_five)):
         sizes = [size for _, size in tiles.groupBy("tile").count().collect()]
         assert max(sizes) < 200 and sum(sizes) < 33_000
+
+
+def test_the_key_filter_passes_every_key_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("nullif(id, 1) AS word", "id AS bits")
+    keys = KeyFilter(rows.where("word % 10 = 0").select("word"))
+    passed, others = keys.possible(rows, F.col("word")), keys.impossible(rows, F.col("word"))
+    assert passed.where("word % 10 = 0").count() == 10_000 <= passed.count() < 11_000
+    assert passed.count() + others.count() == 100_000
