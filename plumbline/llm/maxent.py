@@ -1,339 +1,411 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-Every training word is a leaf of a 16-way Huffman tree of classes, and so is the unknown word:
+Every word is predicted from n-gram and skip features, hashed into tables (Mikolov et al., 2011).
+The tree of classes is cut in two, so that the model can grow with the corpus:
 
-    P(word | history) = the product of P(child | class, history) from the root down to the word
+- The *head* chooses a common word, or else a shard. It has a bounded size and goes to every task,
+  and the tasks send back the gradient of the rows that they touched.
+- Each *shard* chooses among the other words whose hash leads there. Its words and weights are one
+  row of a table. They never reach the driver: tokens travel to them, as packed hashes.
 
-Each factor is a softmax over n-gram and skip features, hashed into one table (Mikolov et al., 2011)
-that grows with the corpus. With all weights at zero this is the add-one unigram model, so whatever
-the score gains on that comes from the history.
+With all weights at zero this is an add-one unigram model with one unknown word in each shard, so
+what the score gains on the unigram model comes from the history.
 
-Tokens are the words between ASCII white space, with A-Z folded, and one end per text.
+Tokens are the words between ASCII white space, with A-Z folded, and one end per text. Words are
+told apart by a 64-bit hash.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.llm import arrays
-from plumbline.llm.batches import annotate, map_batches, pieces, well_formed
-from plumbline.llm.counting import lowest_kept_count
-from plumbline.llm.word_index import ABSENT, WordIndex
+from plumbline.llm.batches import column_named, map_batches, pieces, well_formed
+from plumbline.llm.softmax_tree import FAN_OUT, SoftmaxTree, take_step
 from plumbline.llm.words import hash_strings, split_words
-from plumbline.operators.relational import spread
-from plumbline.session import empty_frame, staged
+from plumbline.operators.relational import spread, union_all
+from plumbline.session import staged
 
 # Each feature lists how far back its words stand: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
-MAX_COMMON_WORDS = 500_000
-
-_FAN_OUT = 16
-_LEAST_ROWS = 1 << 17
-# No word is empty, so the empty string can stand for the end of a text.
-_END = ""
-# Words are summed over large pieces. The network runs on pieces that fit a cache.
-_SUMMED_BYTES = 4 << 20
-_SCORED_BYTES = 1 << 20
-_TOKENS_PER_STEP = 4096
-_COUNTED_WORDS_PER_FLUSH = 1_000_000
+MAX_COMMON_WORDS = 4096
+TOKENS_PER_SHARD = 1 << 20
+
+# Beyond these bounds shards get more tokens, and then share their weights more.
+_MAX_SHARDS = 1 << 18
+_MAX_SHARD_ROWS = 1 << 20
+_LEAST_SHARD_ROWS = 1 << 14
+_TOKENS_PER_ROW = 8
+_TOKENS_PER_HEAD_TASK = 1 << 23
 _ROWS_PER_BLOCK = 1024
-_LEARNED = "first long, weights binary, precision binary"
+_PIECE_BYTES = 4 << 20
+_END = 1
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SUMS = np.dtype([("text", "<u4"), ("n_known", "<u4"), ("log_counts", "<f8"), ("score", "<f4")])
+_GRADIENT = np.dtype([("row", "<u4"), ("sums", "<f4", (2, FAN_OUT))])
 
 
-class _Tokens:
-    """A batch of texts as tokens: their `numbers` in a `vocabulary`, and each text's count."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts)
-        distinct, numbers = words.numbered()
-        self.vocabulary = pa.concat_arrays([distinct, pa.array([_END])])
-        self.numbers = np.insert(numbers, np.cumsum(words.counts), len(distinct))
-        self.counts = words.counts + 1
-
-    def feature_hashes(self, features: Sequence[Sequence[int]]) -> Iterator[np.ndarray]:
-        """Per feature, a hash of each token's history. Places before a text's start are zero."""
-        hashes = hash_strings(self.vocabulary).take(self.numbers)
-        starts = arrays.offsets_of(self.counts)[:-1]
-        for distances, salt in zip(features, arrays.multipliers(len(features))):
-            combined = np.full(len(hashes), salt)
-            for distance, factor in zip(distances, arrays.multipliers(len(distances))):
-                earlier = np.roll(hashes, distance)
-                earlier[arrays.ranges(starts, np.minimum(self.counts, distance))] = 0
-                combined += earlier * factor
-            yield arrays.mix(combined)
-
-
-class _Vocabulary:
-    """All words of a table of counts, numbered: common ones, rare ones, and the unknown word.
-
-    Rare words are held as 64-bit hashes, without their spelling.
-    """
-
-    def __init__(self, counts: DataFrame, max_common_words: int):
-        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in batches:
-                yield hash_strings(batch["word"]).view(np.int64), batch["n"]
-
-        is_common = F.col("n") >= lowest_kept_count(counts, "n", max_common_words)
-        self._common, common_counts = _by_frequency(counts.where(is_common))
-        rare = map_batches(counts.where(~is_common), hashed, "hash long, n long")
-        rare = rare.toArrow().sort_by("hash")
-        self._rare = rare["hash"].to_numpy()
-        self.counts = np.concatenate([common_counts, rare["n"].to_numpy(), [0]], dtype=np.int64)
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        numbers = self._common.find(words)
-        others = np.flatnonzero(numbers == ABSENT)
-        numbers[others] = len(self.counts) - 1
-        if len(self._rare):
-            hashes = hash_strings(words.take(others)).view(np.int64)
-            at = self._rare.searchsorted(hashes)
-            is_rare = self._rare.take(at, mode="clip") == hashes
-            numbers[others[is_rare]] = len(self._common) + at[is_rare]
-        return numbers
-
-
-class _Tree:
-    """A Huffman tree over words of the given masses. Its last class is the root.
-
-    `priors` has the masses of each class's children. A word's or a class's cell is its place there.
-    """
-
-    def __init__(self, masses: np.ndarray):
-        n_words = len(masses)
-        n_classes = max(-(-(n_words - 1) // (_FAN_OUT - 1)), 1)
-        # Leaves without mass fill up the lightest class.
-        n_leaves = n_classes * (_FAN_OUT - 1) + 1
-        waiting, masses = np.arange(n_leaves), np.pad(masses, (0, n_leaves - n_words))
-        cells, priors = (np.empty(n_classes * _FAN_OUT, kind) for kind in (np.int64, np.float32))
-        done = 0
-        while len(waiting) > 1:
-            order = np.argsort(masses, kind="stable")
-            waiting, masses = waiting[order], masses[order]
-            # All that are no heavier than the next class can be grouped in one go.
-            n = masses.searchsorted(masses[:_FAN_OUT].sum(), "right") // _FAN_OUT * _FAN_OUT
-            cells[waiting[:n]], priors[done : done + n] = done + np.arange(n), masses[:n]
-            classes = np.arange(done, done + n, _FAN_OUT) // _FAN_OUT
-            waiting = np.append(waiting[n:], n_leaves + classes)
-            masses = np.append(masses[n:], masses[:n].reshape(-1, _FAN_OUT).sum(axis=1))
-            done += n
-        self.word_cells, self.class_cells = cells[:n_words], cells[n_leaves:]
-        self.priors = priors.reshape(-1, _FAN_OUT)
-
-
-class _Choices(NamedTuple):
-    """One softmax for some `tokens`: their `rows` of the table, and the outcome that came."""
-
-    tokens: np.ndarray
-    rows: np.ndarray
-    probabilities: np.ndarray
-    outcomes: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Network:
-    """The part of the model that tasks hold. It grows with the corpus.
-
-    `factors` are the exponentials of the weights, so a softmax needs only products.
-    """
+class _Layout(NamedTuple):
+    """What every task knows: the features, and the head's words and shards with their sizes."""
 
     features: Sequence[Sequence[int]]
-    factors: np.ndarray
-    vocabulary: _Vocabulary
-    tree: _Tree
-
-    def choices(self, tokens: _Tokens, words: np.ndarray) -> Iterator[_Choices]:
-        """Every choice from each token's word up to the root, a cache's worth at a time."""
-        n_rows, ones = len(self.factors), np.ones(_FAN_OUT, np.float32)
-        hashes = tokens.feature_hashes(self.features)
-        first_rows = np.array([each >> 2 for each in hashes]).view(np.int64)
-        live, cells = np.arange(len(words)), self.tree.word_cells.take(words)
-        while len(live):
-            classes, places = cells // _FAN_OUT, cells & (_FAN_OUT - 1)
-            for start in range(0, len(live), _TOKENS_PER_STEP):
-                step = slice(start, start + _TOKENS_PER_STEP)
-                rows = (first_rows.take(live[step], axis=1) + classes[step]) % n_rows
-                odds = self.tree.priors.take(classes[step], axis=0)
-                for each in rows:
-                    odds *= self.factors.take(each, axis=0)
-                odds /= np.einsum("ij,j->i", odds, ones)[:, None]
-                yield _Choices(live[step], rows, odds, places[step])
-            has_parent = np.flatnonzero(classes < len(self.tree.class_cells))
-            live, cells = live[has_parent], self.tree.class_cells.take(classes[has_parent])
-
-    def feature_counts(self, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-        """How often each weight's outcome came, and how often the model expected it."""
-        observed, expected = (np.zeros(self.factors.shape, of) for of in (np.uint32, np.float32))
-        # Scattered additions cost by their number, so two floats go as one complex number.
-        cells, pairs = observed.reshape(-1), expected.view(np.complex64)
-        for piece in pieces(batches, _SCORED_BYTES):
-            tokens = _Tokens(piece["text"])
-            words = self.vocabulary.find(tokens.vocabulary).take(tokens.numbers)
-            for choice in self.choices(tokens, words):
-                for rows in choice.rows:
-                    np.add.at(cells, rows * _FAN_OUT + choice.outcomes, np.uint32(1))
-                    arrays.add_rows(pairs, rows, choice.probabilities.view(np.complex64))
-        return observed, expected
+    words: np.ndarray
+    counts: np.ndarray
+    shard_masses: np.ndarray
+    n_head_rows: int
+
+    @property
+    def token_type(self) -> np.dtype:
+        """A word, and a part of the hash of each earlier word that a feature needs."""
+        distances = sorted(set(chain(*self.features)))
+        return np.dtype([("word", "<i8"), *((str(each), "<u4") for each in distances)])
+
+    def head(self) -> SoftmaxTree:
+        return SoftmaxTree(np.append(self.counts + 1, self.shard_masses), self.n_head_rows)
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens with their histories, and how many each text has."""
+        words, counts = _word_hashes(texts)
+        tokens, starts = np.empty(len(words), self.token_type), arrays.offsets_of(counts)[:-1]
+        tokens["word"], short = words, (words >> 32).astype(np.uint32)
+        for distance in self.token_type.names[1:]:
+            tokens[distance] = np.roll(short, int(distance))
+            tokens[distance][arrays.ranges(starts, np.minimum(counts, int(distance)))] = 1
+        return tokens, counts
+
+    def hashed_features(self, tokens: np.ndarray) -> np.ndarray:
+        hashed = np.empty((len(self.features), len(tokens)), np.uint32)
+        factors = iter(arrays.multipliers(sum(map(len, self.features))))
+        for row, distances in zip(hashed, self.features):
+            earlier = (tokens[str(distance)] + np.uint64(1) for distance in distances)
+            row[:] = sum(words * next(factors) for words in earlier) >> 32
+        return hashed
+
+    def outcomes(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's leaf of the head: its word, or after all of those its shard."""
+        shards = tokens["word"] % len(self.shard_masses)
+        numbers = _numbers(tokens["word"], self.words)
+        return numbers + shards * (numbers == len(self.words))
+
+    def by_shard(self, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shards that have tokens, how many each has, and the tokens' places in that order."""
+        rare = np.flatnonzero(outcomes >= len(self.words))
+        shards = outcomes[rare] - len(self.words)
+        order = np.argsort(shards.astype(np.min_scalar_type(len(self.shard_masses))), kind="stable")
+        starts, lengths = arrays.runs(shards[order])
+        return shards[order[starts]], lengths, rare[order]
+
+
+class _Shard:
+    """A shard's words and their counts, then the unknown word with a count of 0."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self._words = row["words"][0].values.to_numpy()
+        self.counts = np.append(row["counts"][0].values.to_numpy(), 0)
+        n_rows = np.clip(self.counts.sum() // _TOKENS_PER_ROW, _LEAST_SHARD_ROWS, _MAX_SHARD_ROWS)
+        self.tree = SoftmaxTree(self.counts + 1, int(n_rows))
+
+    def outcomes(self, tokens: np.ndarray) -> np.ndarray:
+        return _numbers(tokens["word"], self._words)
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """A trained model: the number of tokens it learned from, and its broadcast network."""
+    """A model of `n_tokens` training tokens, `n_words` of them distinct.
+
+    `shards` is a stored table of `shard, words, counts, weights`.
+    """
 
     n_tokens: int
-    network: Broadcast
+    n_words: int
+    layout: _Layout
+    head_factors: Broadcast
+    shards: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with `n_tokens, n_known, base_score, score` in place of `text`.
 
-        `score` is the log10 probability of the whole text, and `base_score` the same under the
-        add-one unigram model. `n_known` tokens were seen in training; all others are one unknown
-        word with a count of 0. A null or empty text is its end alone. Each row is scored by its
-        text, so null ids, repeated rows and empty tables need no care. Other columns pass through.
-        """
-
-        def work(texts: pa.Array) -> tuple:
-            network, tokens = self.network.value, _Tokens(texts)
-            words = network.vocabulary.find(tokens.vocabulary).take(tokens.numbers)
-            logs = np.zeros(len(words))
-            for choice in network.choices(tokens, words):
-                chosen = choice.probabilities[np.arange(len(choice.outcomes)), choice.outcomes]
-                logs[choice.tokens] += np.log10(chosen)
-            counts = network.vocabulary.counts.take(words)
-            base = np.log10((counts + 1) / (self.n_tokens + len(network.vocabulary.counts)))
-            starts, figures = arrays.offsets_of(tokens.counts)[:-1], (np.sign(counts), base, logs)
-            return tokens.counts, *(np.add.reduceat(each, starts) for each in figures)
+        `score` is the log10 probability of the whole text, however long, and `base_score` the same
+        under the add-one unigram model. `n_known` tokens were seen in training. A null or empty
+        text is its end alone. Each row is scored by its text, so null ids, repeated rows and empty
+        tables need no care. Other columns pass through, but for those named like the four, which
+        are replaced.
 
-        added = "n_tokens long, n_known long, base_score double, score double"
-        return annotate(docs, work, added, drop=["text"], piece_bytes=_SCORED_BYTES)
+        The rows of a piece of input meet their shards' sums again by the piece's number. A task
+        that is run again must cut the same pieces, so store a shuffled frame first.
+        """
+        added = T.StructType.fromDDL(_SCORES)
+        kept = docs.drop("text", *added.names).schema
+        given = [well_formed(), *map(column_named, kept.names)]
+        rows = docs.select(*given).toDF(*(f"c{at}" for at in range(len(given))))
+        sent = "shard long, piece long, tokens binary, texts binary, rows binary"
+        parts = union_all([self.shards, map_batches(rows, self._head_scorer(), sent)], True)
+        # A shard's own row has no piece, and so comes first.
+        at_shards = spread(parts, "shard").sortWithinPartitions("shard", "piece")
+        sums = map_batches(at_shards, self._shard_scorer(), "piece long, sums binary, rows binary")
+        at_pieces = spread(sums, "piece").sortWithinPartitions("piece", F.isnull("rows"))
+        schema = T.StructType(kept.fields + added.fields).toNullable()
+        return map_batches(at_pieces, self._gatherer(), schema)
+
+    def _head_scorer(self):
+        layout, factors = self.layout, self.head_factors
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            head, first = layout.head(), TaskContext.get().partitionId() << 32
+            for number, piece in enumerate(pieces(batches, _PIECE_BYTES), first):
+                tokens, n_tokens = layout.tokens(piece[0])
+                outcomes, texts = layout.outcomes(tokens), arrays.owners_of(n_tokens).astype("<u4")
+                features = layout.hashed_features(tokens)
+                logs = head.log_probabilities(factors.value, features, outcomes)
+                counts = np.append(layout.counts, 0).take(outcomes, mode="clip")
+                sums = _text_sums(texts, arrays.offsets_of(n_tokens)[:-1], counts, logs)
+                figures = n_tokens, *(sums[name].copy() for name in _SUMS.names[1:])
+                rows = _packed_columns([*piece.columns[1:], *figures])
+                yield [~number], [number], [None], [None], [rows]
+
+                shards, lengths, rare = layout.by_shard(outcomes)
+                packed = (arrays.to_binaries(each.take(rare), lengths) for each in (tokens, texts))
+                yield shards, np.full(len(shards), number), *packed, pa.nulls(len(shards))
+
+        return score
+
+    def _shard_scorer(self):
+        layout = self.layout
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for number, first, parts in _groups(batches, "shard"):
+                if number < 0:
+                    yield first["piece"], [None], first["rows"]
+                    continue
+                shard = _Shard(first)
+                weights = _unpacked(first["weights"], "<f2")[0].reshape(shard.tree.shape)
+                factors = np.exp(weights.astype(np.float32))
+                for part in parts:
+                    tokens, bounds = _unpacked(part["tokens"], layout.token_type)
+                    texts, outcomes = _unpacked(part["texts"], "<u4")[0], shard.outcomes(tokens)
+                    features = layout.hashed_features(tokens)
+                    logs = shard.tree.log_probabilities(factors, features, outcomes)
+                    starts, _ = arrays.runs(arrays.owners_of(np.diff(bounds)) << 32 | texts)
+                    sums = _text_sums(texts, starts, shard.counts.take(outcomes), logs)
+                    packed = arrays.to_binaries(sums, np.diff(starts.searchsorted(bounds)))
+                    yield part["piece"], packed, pa.nulls(len(part))
+
+        return score
+
+    def _gatherer(self):
+        log_mass = math.log10(self.n_tokens + self.n_words + 1)
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for _, first, parts in _groups(batches, "piece"):
+                *kept, n_tokens, n_known, log_counts, score = _unpacked_columns(first["rows"][0])
+                totals = np.array([n_known, log_counts, score], np.float64)
+                for part in parts:
+                    sums, _ = _unpacked(part["sums"], _SUMS)
+                    for total, name in zip(totals, _SUMS.names[1:]):
+                        total += np.bincount(sums["text"], sums[name], len(total))
+                base_score = totals[1] - n_tokens.to_numpy() * log_mass
+                yield *kept, n_tokens, totals[0].astype(np.int64), base_score, totals[2]
+
+        return gather
 
 
 def fit_maxent_model(
     docs: DataFrame,
     features: Sequence[Sequence[int]] = FEATURES,
-    table_bits: int | None = None,
+    table_bits: int = 18,
     n_batches: int = 4,
-    n_epochs: int = 1,
     penalty: float = 12.0,
     max_common_words: int = MAX_COMMON_WORDS,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> MaxentModel:
-    """Count and train on every `text`. Without rows, all tokens are unknown and score 0.
-
-    The table has a weight for each training token, in rows of 16, and at least 2^17 rows;
-    `table_bits` sets 2^`table_bits` rows instead. A task holds all of it: 12 bytes a weight to
-    train, and 4 to score.
+    """Count and train on every whole `text`. Without rows, all tokens are unknown and score 0.
 
-    Texts are hashed into `n_batches`. For each, the tasks sum the gradient of the likelihood, a
-    shuffle adds up their sums, and the weights take a diagonal Newton step that `penalty` damps.
-    So the partitioning has no effect on them.
+    The head has the `max_common_words` most frequent words and 2^`table_bits` rows of 16 weights.
+    The other words' tokens make shards of about `tokens_per_shard`, with two weights for each.
 
-    Up to `max_common_words` go to the tasks spelled out, and the others as hashes. The model
-    predicts both kinds alike.
+    Texts are hashed into `n_batches`. For each in turn, the gradient of the likelihood is summed,
+    and the weights take a diagonal Newton step that `penalty` damps. So the partitioning has no
+    effect on them. `docs` is read once for each batch and twice more.
     """
-    spark, texts = docs.sparkSession, docs.select(well_formed().alias("text"))
-    counts = map_batches(texts, _count_words, "word string, n long")
+    texts = docs.select(well_formed().alias("text"))
+    counts = map_batches(texts, _count_words, "word long, n long")
     counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    vocabulary = _Vocabulary(counts, max_common_words)
-    pa.default_memory_pool().release_unused()
-
-    n_tokens, tree = int(vocabulary.counts.sum()), _Tree(vocabulary.counts + 1)
-    n_rows = max(-(-n_tokens // _FAN_OUT), _LEAST_ROWS) if table_bits is None else 1 << table_bits
-    network = _Network(features, np.ones((n_rows, _FAN_OUT), np.float32), vocabulary, tree)
-
-    learned, batch_of = empty_frame(spark, _LEARNED), F.pmod(F.xxhash64("text"), F.lit(n_batches))
-    # A task sends a number for every weight, so a core runs only one, and small corpora use fewer.
-    n_tasks = min(1 + n_tokens // (_LEAST_ROWS * _FAN_OUT), spark.sparkContext.defaultParallelism)
-    for update in range(n_batches * n_epochs):
-        batch = texts.where(batch_of == update % n_batches).coalesce(n_tasks)
-        sent = spark.sparkContext.broadcast(network)
-        learned = staged(_stepped(learned, _feature_counts(batch, sent), penalty, len(features)))
-        sent.destroy()
-        for first, block in learned.select("first", "weights").toLocalIterator(True):
-            network.factors[first : first + _ROWS_PER_BLOCK] = np.exp(_rows_of(block))
-    return MaxentModel(n_tokens, spark.sparkContext.broadcast(network))
-
-
-def _take_step(
-    weights: np.ndarray, precision: np.ndarray, feature_counts: np.ndarray, n_features: int
-) -> None:
-    """Update the weights, and the precision that damps their later steps, in place."""
-    observed, expected = feature_counts
-    curvature = (observed + expected) / 2
-    # A token's features all move at once, so each may take only its share of the step.
-    weights += (observed - expected) / (precision + n_features * curvature)
-    # This keeps every product of factors within single precision.
-    largest = 40 / n_features
-    weights.clip(-largest, largest, out=weights)
-    precision += curvature
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    def merged() -> list:
-        by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
-        total = by_word.aggregate([("n", "sum")])
-        tables.clear()
-        return [total[name].combine_chunks() for name in ("word", "n_sum")]
-
-    tables = []
-    for piece in pieces(batches, _SUMMED_BYTES):
-        tokens = _Tokens(piece["text"])
-        tables.append(pa.table({"word": tokens.vocabulary, "n": np.bincount(tokens.numbers)}))
-        if sum(map(len, tables)) > _COUNTED_WORDS_PER_FLUSH:
-            yield merged()
-    if tables:
-        yield merged()
-
-
-def _by_frequency(counts: DataFrame) -> tuple[WordIndex, np.ndarray]:
-    """A bounded table's words and their counts, from the most frequent down."""
-    ranked = counts.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    n_uses = ranked["n"].to_numpy()
-    narrowest = np.min_scalar_type(n_uses.max(initial=0))
-    return WordIndex(ranked["word"].combine_chunks()), n_uses.astype(narrowest)
-
-
-def _rows_of(block: bytes) -> np.ndarray:
-    return np.frombuffer(block, "<f4").reshape(-1, _FAN_OUT)
-
-
-def _feature_counts(texts: DataFrame, network: Broadcast) -> DataFrame:
-    """The network's `feature_counts` of each task's texts, in blocks named by their `first` row."""
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = counts.orderBy(F.desc("n"), "word").limit(max_common_words)
+    words, uses = (column.to_numpy() for column in common.toArrow().columns)
+
+    n_shards = min(max(math.ceil((n_tokens - uses.sum()) / tokens_per_shard), 1), _MAX_SHARDS)
+    vocabularies = _vocabularies(counts.join(F.broadcast(common), "word", "left_anti"), n_shards)
+    masses = vocabularies.select("shard", "mass").toArrow().sort_by("shard")["mass"].to_numpy()
+    layout = _Layout(features, words, uses, masses, 1 << table_bits)
+
+    texts = texts.withColumn("batch", F.pmod(F.xxhash64("text"), F.lit(n_batches)))
+    head_factors = _trained_head(texts, layout, n_batches, n_tokens, penalty)
+    shards = staged(_trained_shards(texts, vocabularies.drop("mass"), layout, penalty))
+    return MaxentModel(n_tokens, n_words, layout, head_factors, shards)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    hashes = hash_strings(words.values).view(np.int64)
+    return np.insert(hashes, np.cumsum(words.counts), _END), words.counts.astype(np.int64) + 1
+
+
+def _numbers(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each word's place among the known ones, or the place after them all."""
+    return pc.index_in(words, pa.array(known)).fill_null(len(known)).to_numpy()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for piece in pieces(batches, 2 * _PIECE_BYTES):
+        words = np.sort(_word_hashes(piece["text"])[0])
+        starts, lengths = arrays.runs(words)
+        yield words[starts], lengths
+
+
+def _vocabularies(counts: DataFrame, n_shards: int) -> DataFrame:
+    """`shard, words, counts, mass` for every shard, also one without words."""
+    placed = counts.withColumn("shard", F.pmod("word", F.lit(n_shards)))
+    unknown = counts.sparkSession.range(n_shards).selectExpr("id AS shard", "0L AS n")
+    known = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("word", "n"))))
+    columns = {"words": known["word"], "counts": known["n"], "mass": F.sum(F.col("n") + 1)}
+    by_shard = spread(union_all([placed, unknown], fill_missing=True), "shard").groupBy("shard")
+    return staged(by_shard.agg(*(column.alias(name) for name, column in columns.items())))
+
+
+def _trained_head(
+    texts: DataFrame, layout: _Layout, n_batches: int, n_tokens: int, penalty: float
+) -> Broadcast:
+    context, shape = texts.sparkSession.sparkContext, layout.head().shape
+    weights, precision = np.zeros(shape, np.float32), np.full(shape, penalty, np.float32)
+    # A task's gradient can be as large as the table, so it should stand for many tokens.
+    per_batch = n_tokens // n_batches
+    n_busy = min(context.defaultParallelism, 1 + per_batch // (4 * len(weights)))
+    n_tasks = max(n_busy, per_batch // _TOKENS_PER_HEAD_TASK)
+    for batch in range(n_batches):
+        factors, own = context.broadcast(np.exp(weights)), texts.where(F.col("batch") == batch)
+        sums = np.zeros((2, *shape), np.float32)
+        for block in _head_gradient(own.coalesce(n_tasks), layout, factors).toLocalIterator(True):
+            touched = np.frombuffer(block["touched"], _GRADIENT)
+            sums[:, touched["row"]] = touched["sums"].swapaxes(0, 1)
+        factors.destroy()
+        take_step(weights, precision, sums, len(layout.features))
+    return context.broadcast(np.exp(weights))
+
+
+def _head_gradient(texts: DataFrame, layout: _Layout, factors: Broadcast) -> DataFrame:
+    """The observed and expected counts of the head's `touched` rows, summed by `block` of rows."""
+
+    def sparse(sums: np.ndarray, first_row: int) -> tuple:
+        rows = np.flatnonzero(sums[0].any(axis=1))
+        touched = np.empty(len(rows), _GRADIENT)
+        touched["row"], touched["sums"] = first_row + rows, sums[:, rows].swapaxes(0, 1)
+        return [first_row], [touched.tobytes()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        sums = network.value.feature_counts(batches)
-        for first in range(0, len(sums[0]), _ROWS_PER_BLOCK):
-            block = np.array([each[first : first + _ROWS_PER_BLOCK] for each in sums], "<f4")
-            if block.any():
-                yield [first], [block.tobytes()]
-
-    return map_batches(texts, count, "first long, counts binary")
-
-
-def _stepped(learned: DataFrame, counts: DataFrame, penalty: float, n_features: int) -> DataFrame:
-    """The blocks of weights and of their precision, after a step on the sum of their counts."""
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        totals, states = {}, {}
-        for row in rows:
-            first = row["first"]
-            if row["counts"] is None:
-                states[first] = [_rows_of(row[name]).copy() for name in ("weights", "precision")]
-            else:
-                totals[first] = totals.get(first, 0) + _rows_of(row["counts"]).astype(np.float64)
-        for first, total in totals.items():
-            sums = total.reshape(2, -1, _FAN_OUT)
-            if first not in states:
-                states[first] = [np.full(sums[0].shape, start, "<f4") for start in (0, penalty)]
-            _take_step(*states[first], sums, n_features)
-        for first, (weights, precision) in states.items():
-            yield [first], [weights.tobytes()], [precision.tobytes()]
-
-    blocks = counts.unionByName(learned, allowMissingColumns=True)
-    return map_batches(spread(blocks, "first"), step, _LEARNED)
+        head = layout.head()
+        sums = np.zeros((2, *head.shape), np.float32)
+        for piece in pieces(batches):
+            tokens, _ = layout.tokens(piece["text"])
+            head.count(factors.value, layout.hashed_features(tokens), layout.outcomes(tokens), sums)
+        for first_row in range(0, sums.shape[1], _ROWS_PER_BLOCK):
+            yield sparse(sums[:, first_row : first_row + _ROWS_PER_BLOCK], first_row)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for first_row, first, parts in _groups(batches, "block"):
+            sums = np.zeros((_ROWS_PER_BLOCK, 2, FAN_OUT))
+            for block in chain.from_iterable(part["touched"] for part in chain([first], parts)):
+                touched = np.frombuffer(block.as_buffer(), _GRADIENT)
+                sums[touched["row"] - first_row] += touched["sums"]
+            yield sparse(sums.swapaxes(0, 1), first_row)
+
+    schema = "block long, touched binary"
+    blocks = map_batches(texts.select("text"), count, schema).repartition("block")
+    return staged(map_batches(blocks.sortWithinPartitions("block"), add_up, schema))
+
+
+def _trained_shards(
+    texts: DataFrame, vocabularies: DataFrame, layout: _Layout, penalty: float
+) -> DataFrame:
+    """Send each token to its shard, where the batches stream past the weights in turn."""
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for piece in pieces(batches, 2 * _PIECE_BYTES):
+            for batch in pc.unique(piece["batch"]):
+                tokens, _ = layout.tokens(piece["text"].filter(pc.equal(piece["batch"], batch)))
+                shards, lengths, rare = layout.by_shard(layout.outcomes(tokens))
+                packed = arrays.to_binaries(tokens.take(rare), lengths)
+                yield shards, pa.repeat(batch, len(shards)), packed
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, first, parts in _groups(batches, "shard"):
+            shard = _Shard(first)
+            weights, precision = (np.full(shard.tree.shape, at, np.float32) for at in (0, penalty))
+            for _, one, others in _groups(parts, "batch"):
+                factors, sums = np.exp(weights), np.zeros((2, *weights.shape), np.float32)
+                for part in chain([one], others):
+                    tokens, _ = _unpacked(part["tokens"], layout.token_type)
+                    features = layout.hashed_features(tokens)
+                    shard.tree.count(factors, features, shard.outcomes(tokens), sums)
+                take_step(weights, precision, sums, len(layout.features))
+            yield first["shard"], first["words"], first["counts"], [weights.astype("<f2").tobytes()]
+
+    tokens = map_batches(texts, scatter, "shard long, batch long, tokens binary")
+    parts = spread(union_all([vocabularies, tokens], fill_missing=True), "shard")
+    schema = "shard long, words array<long>, counts array<long>, weights binary"
+    return map_batches(parts.sortWithinPartitions("shard", "batch"), train, schema)
+
+
+def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple]:
+    """Of sorted batches: each key, its first row, and its other rows a few megabytes at a time."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for start, length in zip(*arrays.runs(batch[key].to_numpy())):
+                run = batch.slice(start, length)
+                step = max(length * _PIECE_BYTES // run.nbytes, 1)
+                parts = [run[:1], *(run[at : at + step] for at in range(1, length, step))]
+                yield from ((run[key][0].as_py(), part) for part in parts)
+
+    for value, keyed in groupby(slices(), itemgetter(0)):
+        parts = map(itemgetter(1), keyed)
+        yield value, next(parts), parts
+
+
+def _text_sums(
+    texts: np.ndarray, starts: np.ndarray, counts: np.ndarray, logs: np.ndarray
+) -> np.ndarray:
+    """The sums over each run of tokens of one text, from their training counts and scores."""
+    sums = np.empty(len(starts), _SUMS)
+    sums["text"] = texts[starts]
+    for name, values in zip(_SUMS.names[1:], (np.sign(counts), np.log10(counts + 1), logs)):
+        sums[name] = np.add.reduceat(values, starts)
+    return sums
+
+
+def _unpacked(packed: pa.Array, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The values in a column of binaries, end to end, and their offsets."""
+    data, offsets = arrays.raw_bytes(packed)
+    return np.frombuffer(data, kind), offsets // np.dtype(kind).itemsize
+
+
+def _packed_columns(columns: list) -> bytes:
+    batch, stream = pa.record_batch(columns, [""] * len(columns)), pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, batch.schema) as writer:
+        writer.write_batch(batch)
+    return stream.getvalue().to_pybytes()
+
+
+def _unpacked_columns(packed: pa.Scalar) -> list[pa.Array]:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch().columns

@@ -1,8 +1,8 @@
 import math
 import random
 import zlib
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -66,17 +66,61 @@ def test_skip_features_are_learned_alike_on_any_partitioning(spark):
 @pytest.mark.parametrize("max_common_words", [10, 10_000])
 def test_every_word_is_predicted_from_its_history(spark, max_common_words):
     docs = corpora.frame(spark, [(f"a{n:03} b{n:03}",) for n in range(600)] * 10, "text")
-    model = fit_maxent_model(docs, n_batches=1, max_common_words=max_common_words)
+    options = {"max_common_words": max_common_words, "tokens_per_shard": 3_000}
+    model = fit_maxent_model(docs, n_batches=1, **options)
     probes = [f"a{n:03} b{n ^ swap:03}" for n in range(600) for swap in (0, 1)]
     found = model.score(corpora.frame(spark, list(enumerate(probes))))
     scores = np.array([score for _, score in sorted(rows_of(found, "doc_id", "score"))])
     assert (scores[::2] > scores[1::2] + 0.1).all()
 
 
-def test_the_table_grows_with_the_corpus(spark):
-    docs = spark.range(300).selectExpr("repeat('a b ', 4000) AS text")
-    model = fit_maxent_model(docs, n_batches=1)
-    assert model.network.value.factors.size >= model.n_tokens == 300 * 8001
+def test_the_shards_grow_with_the_corpus_and_the_head_does_not(spark):
+    def sizes(n_texts: int) -> tuple[int, int]:
+        docs = spark.range(n_texts).selectExpr("repeat(concat('a ', id, ' '), 100) AS text")
+        options = {"table_bits": 10, "max_common_words": 2, "tokens_per_shard": 10_000}
+        model = fit_maxent_model(docs, n_batches=1, **options)
+        stored = model.shards.selectExpr("sum(size(words))", "sum(length(weights))").first()
+        assert stored[0] + 2 == model.n_words == n_texts + 2
+        return model.head_factors.value.size, stored[1]
+
+    small, large = sizes(200), sizes(1_200)
+    assert large == (small[0], pytest.approx(6 * small[1], rel=0.001))
+
+
+@pytest.mark.parametrize("max_common_words", [0, 100])
+def test_scores_and_steps_equal_a_plain_softmax(spark, max_common_words):
+    def events(text: str):
+        tokens = ["", "", *tokens_of(text)]
+        for far, near, word in zip(tokens, tokens[1:], tokens[2:]):
+            yield [(1, near), (near, far), (2, far)], vocabulary.index(word)
+
+    def predicted(features: list) -> np.ndarray:
+        odds = masses * np.exp(sum(weights[feature] for feature in features))
+        return odds / odds.sum()
+
+    dice, vocabulary = random.Random(1), [*"abc", None, "unknown"]
+    phrases = ["a b", "a c c", "b"]
+    rows = [(" ".join(dice.choices(phrases, k=dice.randrange(9))),) for _ in range(200)]
+    docs = corpora.frame(spark, rows, "text")
+    batched = rows_of(docs.selectExpr("text", "pmod(xxhash64(text), 3)"))
+    counts = Counter(token for (text,) in rows for token in tokens_of(text))
+    masses = np.array([counts[word] + 1 for word in vocabulary])
+    weights, precision = defaultdict(lambda: np.zeros(5)), defaultdict(lambda: np.full(5, 12.0))
+    for batch in range(3):
+        sums = defaultdict(lambda: np.zeros((2, 5)))
+        for features, word in chain(*(events(text) for text, own in batched if own == batch)):
+            for feature in features:
+                sums[feature] += np.eye(5)[word], predicted(features)
+        for feature, (observed, expected) in sums.items():
+            curvature = (observed + expected) / 2
+            weights[feature] += (observed - expected) / (precision[feature] + 3 * curvature)
+            precision[feature] += curvature
+
+    probes = list(enumerate(["", "a b a c c", "c unknown b b"]))
+    expected = {n: sum(math.log10(predicted(f)[w]) for f, w in events(text)) for n, text in probes}
+    model = fit_maxent_model(docs, n_batches=3, max_common_words=max_common_words)
+    found = rows_of(model.score(corpora.frame(spark, probes)), "doc_id", "score")
+    assert dict(found) == pytest.approx(expected, rel=1e-3)
 
 
 def test_the_probabilities_of_all_texts_sum_to_one(spark):
