@@ -67,26 +67,6 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Like `np.add.at(table, rows, values)` on a contiguous table, but moving whole rows at once.
-
-    Only repeats go number by number, into their row's last use, whose sum is stored last.
-    """
-    uses, width = np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), table.shape[1]
-    last_uses = np.empty(len(table), uses.dtype)
-    last_uses.put(rows, uses)
-    last = last_uses.take(rows)
-    repeats = np.flatnonzero(last != uses)
-
-    sums = values.astype(table.dtype)
-    cells = np.arange(width)[:, None] + last.take(repeats).astype(np.intp) * width
-    np.add.at(sums.reshape(-1), cells.ravel(), values.take(repeats, axis=0).T.ravel())
-    # The table comes last, or a large total would round away small values one by one.
-    sums += table.take(rows, axis=0)
-    whole_row = f"V{width * table.itemsize}"
-    table.view(whole_row).put(rows, sums.view(whole_row))
-
-
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

@@ -45,11 +45,12 @@ TOKENS_PER_SHARD = 1 << 20
 # Beyond these bounds shards get more tokens, and then share their weights more.
 _MAX_SHARDS = 1 << 18
 _MAX_SHARD_ROWS = 1 << 20
-_LEAST_SHARD_ROWS = 1 << 14
-_TOKENS_PER_ROW = 8
+_LEAST_SHARD_ROWS = 1 << 15
+_TOKENS_PER_ROW = FAN_OUT // 2
 _TOKENS_PER_HEAD_TASK = 1 << 23
-_ROWS_PER_BLOCK = 1024
-_PIECE_BYTES = 4 << 20
+_ROWS_PER_BLOCK = 2048
+_PIECE_BYTES = 1 << 20
+_PIECE_BYTES_PER_SHARD = 64
 _END = 1
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _SUMS = np.dtype([("text", "<u4"), ("n_known", "<u4"), ("log_counts", "<f8"), ("score", "<f4")])
@@ -71,6 +72,11 @@ class _Layout(NamedTuple):
         distances = sorted(set(chain(*self.features)))
         return np.dtype([("word", "<i8"), *((str(each), "<u4") for each in distances)])
 
+    @property
+    def piece_bytes(self) -> int:
+        """Enough text to have several tokens for each shard."""
+        return max(_PIECE_BYTES, _PIECE_BYTES_PER_SHARD * len(self.shard_masses))
+
     def head(self) -> SoftmaxTree:
         return SoftmaxTree(np.append(self.counts + 1, self.shard_masses), self.n_head_rows)
 
@@ -163,7 +169,7 @@ class MaxentModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             head, first = layout.head(), TaskContext.get().partitionId() << 32
-            for number, piece in enumerate(pieces(batches, _PIECE_BYTES), first):
+            for number, piece in enumerate(pieces(batches, layout.piece_bytes), first):
                 tokens, n_tokens = layout.tokens(piece[0])
                 outcomes, texts = layout.outcomes(tokens), arrays.owners_of(n_tokens).astype("<u4")
                 features = layout.hashed_features(tokens)
@@ -223,7 +229,7 @@ class MaxentModel:
 def fit_maxent_model(
     docs: DataFrame,
     features: Sequence[Sequence[int]] = FEATURES,
-    table_bits: int = 18,
+    table_bits: int = 19,
     n_batches: int = 4,
     penalty: float = 12.0,
     max_common_words: int = MAX_COMMON_WORDS,
@@ -231,15 +237,16 @@ def fit_maxent_model(
 ) -> MaxentModel:
     """Count and train on every whole `text`. Without rows, all tokens are unknown and score 0.
 
-    The head has the `max_common_words` most frequent words and 2^`table_bits` rows of 16 weights.
+    The head has the `max_common_words` most frequent words and 2^`table_bits` rows of 8 weights.
     The other words' tokens make shards of about `tokens_per_shard`, with two weights for each.
 
     Texts are hashed into `n_batches`. For each in turn, the gradient of the likelihood is summed,
     and the weights take a diagonal Newton step that `penalty` damps. So the partitioning has no
     effect on them. `docs` is read once for each batch and twice more.
     """
-    texts = docs.select(well_formed().alias("text"))
-    counts = map_batches(texts, _count_words, "word long, n long")
+    batch = F.pmod(F.xxhash64("text"), F.lit(n_batches)).alias("batch")
+    texts = docs.select(well_formed().alias("text"), batch)
+    counts = map_batches(texts.select("text"), _count_words, "word long, n long")
     counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.orderBy(F.desc("n"), "word").limit(max_common_words)
@@ -250,7 +257,6 @@ def fit_maxent_model(
     masses = vocabularies.select("shard", "mass").toArrow().sort_by("shard")["mass"].to_numpy()
     layout = _Layout(features, words, uses, masses, 1 << table_bits)
 
-    texts = texts.withColumn("batch", F.pmod(F.xxhash64("text"), F.lit(n_batches)))
     head_factors = _trained_head(texts, layout, n_batches, n_tokens, penalty)
     shards = staged(_trained_shards(texts, vocabularies.drop("mass"), layout, penalty))
     return MaxentModel(n_tokens, n_words, layout, head_factors, shards)
@@ -268,8 +274,9 @@ def _numbers(words: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for piece in pieces(batches, 2 * _PIECE_BYTES):
-        words = np.sort(_word_hashes(piece["text"])[0])
+    for large in pieces(batches, 16 * _PIECE_BYTES):
+        words = np.concatenate([_word_hashes(each[0])[0] for each in pieces([large], _PIECE_BYTES)])
+        words.sort()
         starts, lengths = arrays.runs(words)
         yield words[starts], lengths
 
@@ -316,7 +323,7 @@ def _head_gradient(texts: DataFrame, layout: _Layout, factors: Broadcast) -> Dat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         head = layout.head()
         sums = np.zeros((2, *head.shape), np.float32)
-        for piece in pieces(batches):
+        for piece in pieces(batches, _PIECE_BYTES):
             tokens, _ = layout.tokens(piece["text"])
             head.count(factors.value, layout.hashed_features(tokens), layout.outcomes(tokens), sums)
         for first_row in range(0, sums.shape[1], _ROWS_PER_BLOCK):
@@ -341,7 +348,7 @@ def _trained_shards(
     """Send each token to its shard, where the batches stream past the weights in turn."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for piece in pieces(batches, 2 * _PIECE_BYTES):
+        for piece in pieces(batches, 4 * layout.piece_bytes):
             for batch in pc.unique(piece["batch"]):
                 tokens, _ = layout.tokens(piece["text"].filter(pc.equal(piece["batch"], batch)))
                 shards, lengths, rare = layout.by_shard(layout.outcomes(tokens))

@@ -1,6 +1,6 @@
 """A class-factored softmax over hashed features, for a set of outcomes that fits one task.
 
-The outcomes are the leaves of a 16-way Huffman tree, and
+The outcomes are the leaves of a 8-way Huffman tree, and
 
     P(outcome | features) = the product of P(child | class, features) from the root down.
 
@@ -12,12 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from plumbline.llm.arrays import add_rows
-
-FAN_OUT = 16
+FAN_OUT = 8
 
 # The arrays of a step fit a cache.
-_TOKENS_PER_STEP = 4096
+_TOKENS_PER_STEP = 8192
 _ONES = np.ones(FAN_OUT, np.float32)
 
 
@@ -51,43 +49,61 @@ class SoftmaxTree:
         self._priors, self._n_slots = priors.reshape(-1, FAN_OUT), n_slots
         self.shape = (n_slots + n_classes, FAN_OUT)
 
+        parents, depths = self._class_cells // FAN_OUT, np.ones(n_classes, np.int8)
+        while not np.array_equal(deeper := depths[parents] + 1, depths[:-1]):
+            depths[:-1] = deeper
+        self._depths = depths[self._outcome_cells // FAN_OUT]
+
     def log_probabilities(
         self, factors: np.ndarray, features: np.ndarray, outcomes: np.ndarray
     ) -> np.ndarray:
         """The log10 probability of each token's outcome."""
-        probabilities = np.ones(len(outcomes))
-        for tokens, _, odds, came in self._choices(factors, features, outcomes):
-            chosen = odds.take(np.arange(0, odds.size, FAN_OUT) + came)
-            probabilities[tokens] *= chosen / np.einsum("ij,j->i", odds, _ONES)
-        return np.log10(probabilities)
+        logs, firsts = np.empty(len(outcomes)), np.arange(_TOKENS_PER_STEP) * FAN_OUT
+        for tokens in self._steps(outcomes):
+            probabilities = np.ones(len(tokens))
+            for _, odds, came in self._choices(factors, features, outcomes, tokens):
+                probabilities *= odds.take(firsts[: len(came)] + came) / _row_sums(odds)
+            logs[tokens] = np.log10(probabilities)
+        return logs
 
     def count(
         self, factors: np.ndarray, features: np.ndarray, outcomes: np.ndarray, sums: np.ndarray
     ) -> None:
         """Add to two tables how often each weight's child came, and how often it was expected."""
         # Scattered additions cost by their number, so two floats go as one complex number.
-        observed, expected = sums[0].reshape(-1), sums[1].view(np.complex64)
-        for _, rows, odds, came in self._choices(factors, features, outcomes):
-            odds /= np.einsum("ij,j->i", odds, _ONES)[:, None]
-            for own in rows:
-                np.add.at(observed, own * FAN_OUT + came, np.float32(1))
-                add_rows(expected, own, odds.view(np.complex64))
-
-    def _choices(self, factors: np.ndarray, features: np.ndarray, outcomes: np.ndarray) -> Iterator:
-        """Every softmax from the outcomes up: tokens, their rows, the odds, and what child came."""
-        slots = features.astype(np.int64) * self._n_slots >> 32
-        live, cells = np.arange(len(outcomes)), self._outcome_cells.take(outcomes)
-        while len(live):
-            classes, places = cells // FAN_OUT, cells & (FAN_OUT - 1)
-            for start in range(0, len(live), _TOKENS_PER_STEP):
-                step = slice(start, start + _TOKENS_PER_STEP)
-                rows = slots.take(live[step], axis=1) + classes[step]
-                odds = self._priors.take(classes[step], axis=0)
+        observed, expected = sums[0].reshape(-1), sums[1].view(np.complex64).T
+        for tokens in self._steps(outcomes):
+            for rows, odds, came in self._choices(factors, features, outcomes, tokens):
+                pairs = np.ascontiguousarray(odds.view(np.complex64).T)
+                shares = pairs.view(np.float32)
+                shares *= np.repeat(1 / _row_sums(odds), 2)
                 for own in rows:
-                    odds *= factors.take(own, axis=0)
-                yield live[step], rows, odds, places[step]
-            has_parent = np.flatnonzero(classes < len(self._class_cells))
-            live, cells = live[has_parent], self._class_cells.take(classes[has_parent])
+                    np.add.at(observed, own * FAN_OUT + came, np.float32(1))
+                    for column, values in zip(expected, pairs):
+                        np.add.at(column, own, values)
+
+    def _steps(self, outcomes: np.ndarray) -> Iterator[np.ndarray]:
+        """The tokens, in lots whose outcomes are equally deep in the tree."""
+        depths = self._depths.take(outcomes)
+        for level in np.split(np.argsort(depths, kind="stable"), np.bincount(depths).cumsum()):
+            for start in range(0, len(level), _TOKENS_PER_STEP):
+                yield level[start : start + _TOKENS_PER_STEP]
+
+    def _choices(
+        self, factors: np.ndarray, features: np.ndarray, outcomes: np.ndarray, tokens: np.ndarray
+    ) -> Iterator[tuple]:
+        """Each softmax from a step's outcomes up: its rows, its odds, and the child that came."""
+        slots = features.take(tokens, axis=1).astype(np.int64) * self._n_slots >> 32
+        cells = self._outcome_cells.take(outcomes.take(tokens))
+        while True:
+            classes = cells // FAN_OUT
+            rows, odds = slots + classes, self._priors.take(classes, axis=0)
+            for own in rows:
+                odds *= factors.take(own, axis=0)
+            yield rows, odds, cells & (FAN_OUT - 1)
+            if classes[0] == len(self._class_cells):
+                return
+            cells = self._class_cells.take(classes)
 
 
 def take_step(
@@ -104,3 +120,8 @@ def take_step(
         step = (observed - expected) / (precision[rows] + n_features * curvature)
         weights[rows] = (weights[rows] + step).clip(-largest, largest)
         precision[rows] += curvature
+
+
+def _row_sums(odds: np.ndarray) -> np.ndarray:
+    """Far faster than `sum` on short rows, and unlike a matrix product it starts no threads."""
+    return np.einsum("ij,j->i", odds, _ONES)

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from plumbline.llm import queries
-from plumbline.llm.arrays import add_rows
 from plumbline.llm.maxent import fit_maxent_model
+from plumbline.llm.softmax_tree import SoftmaxTree
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 
@@ -30,15 +30,23 @@ def unigram_scores(rows: list[tuple], training_texts: list) -> list[tuple]:
     return scores
 
 
-@pytest.mark.parametrize("n_uses, n_rows", [(0, 3), (1, 1), (255, 1), (256, 40), (70_000, 9_000)])
-def test_gradient_rows_add_up_however_often_they_repeat(n_uses, n_rows):
+@pytest.mark.parametrize("n_outcomes, n_slots", [(1, 1), (9, 3), (700, 50)])
+def test_a_tree_sums_to_one_and_its_counts_are_the_gradient(n_outcomes, n_slots):
+    def likelihood(weights: np.ndarray) -> float:
+        return tree.log_probabilities(np.exp(weights), features, outcomes).sum() * math.log(10)
+
     dice = np.random.default_rng(4)
-    rows, values = dice.integers(n_rows, size=n_uses), dice.random((n_uses, 8))
-    found = dice.random((n_rows, 8))
-    expected = found.copy()
-    add_rows(found, rows, values)
-    np.add.at(expected, rows, values)
-    assert np.allclose(found, expected)
+    tree = SoftmaxTree(1 + 5_000 // np.arange(1, n_outcomes + 1), n_slots)
+    weights, nudge = dice.standard_normal((2, *tree.shape), np.float32) / 4
+    same_history = np.tile(dice.integers(1 << 32, size=(2, 1)), n_outcomes)
+    logs = tree.log_probabilities(np.exp(weights), same_history, np.arange(n_outcomes))
+    assert (10**logs).sum() == pytest.approx(1)
+
+    features, outcomes = dice.integers(1 << 32, size=(2, 20_000)), np.arange(20_000) % n_outcomes
+    observed, expected = sums = np.zeros((2, *tree.shape), np.float32)
+    tree.count(np.exp(weights), features, outcomes, sums)
+    slope = (likelihood(weights + nudge / 20) - likelihood(weights - nudge / 20)) * 10
+    assert ((observed - expected) * nudge).sum() == pytest.approx(slope, rel=0.01, abs=0.1)
 
 
 def test_the_sample_corpus_is_counted_exactly_and_beats_the_unigram_model(spark):
