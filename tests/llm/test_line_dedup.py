@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from plumbline.llm import queries
 from plumbline.llm.edit_distance import Lines
 from plumbline.llm.line_dedup import deduplicate_lines
 from tests.comparison import assert_rows, rows_of
@@ -71,7 +72,7 @@ def test_removed_lines_equal_brute_force(spark, block_chars):
     assert_rows(rows_of(found), expected_rows(texts, 3, 12))
 
 
-def test_shorter_lines_are_allowed_fewer_edits(spark):
+def test_shorter_lines_are_allowed_fewer_edits(spark, tmp_path):
     # These lines and their corruptions are made up for the test.
     dice, lines = random.Random(5), ["Are, is anwh reenen.", "Are. Is anwh reenen.", "No.", "Yes."]
     for length in [*range(7, 35)] * 12:
@@ -83,7 +84,8 @@ def test_shorter_lines_are_allowed_fewer_edits(spark):
         for at, line in enumerate(lines)
         if any(is_within(line, old, min(len(line), len(old), 30) // 10) for old in lines[:at])
     ]
-    found = deduplicate_lines(corpora.frame(spark, list(enumerate(lines))))
+    corpora.frame(spark, list(enumerate(lines))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.deduplicated_lines(spark, str(tmp_path))
     assert sorted(row.doc_id for row in found.collect() if row.near_lines) == expected
     assert 1 in expected and 3 not in expected
 

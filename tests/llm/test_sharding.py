@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -5,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from plumbline.llm import queries
-from plumbline.llm.sharding import Shard, assign_shards, shard_grid, shard_of
+from plumbline.llm.sharding import Shard, _seed_of, assign_shards, shard_grid, shard_of
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 from tests.plans import executed_plan, session_settings
@@ -66,6 +67,33 @@ def test_slots_are_gapless_whatever_the_partitioning_and_need_no_python(spark):
         assert_rows(rows_of(queries.document_shards(spark, data_dir("sf0.01"))), rows_of(rows))
 
 
+def test_every_row_goes_to_the_winner_of_the_races_on_its_way(spark, tmp_path):
+    def race(path: tuple, hashes: dict, n_shards: int) -> tuple[float, int]:
+        """How long after a subtree's winner its first shard in service arrives, and that shard."""
+        if len(path) == 3:
+            return 0.0 if path[2] < n_shards else math.inf, path[2]
+        times = {
+            child: -math.log((hashes[child] % 2**64 // 2**12 + 0.5) / 2**52) / weights[child]
+            for child in weights
+            if child[:-1] == path
+        }
+        arrivals = ((time, *race(child, hashes, n_shards)) for child, time in times.items())
+        arrival, shard = min((time + late, shard) for time, late, shard in arrivals)
+        return arrival - min(times.values()), shard
+
+    paths = [(shard.region, shard.rack, shard.number) for shard in shard_grid(40)]
+    weights = Counter(path[:depth] for path in paths for depth in (1, 2, 3))
+    docs = corpora.frame(spark, [(doc_id, None) for doc_id in range(-200, 200)])
+    draws = (f"xxhash64(xxhash64(0, doc_id), {_seed_of(path)}L)" for path in weights)
+    expected = [
+        (doc_id, 16, 0, *(race((), dict(zip(weights, hashes)), n)[1] for n in (40, 41)))
+        for doc_id, *hashes in docs.selectExpr("doc_id", *draws).collect()
+    ]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_shards(spark, str(tmp_path))
+    assert_rows(rows_of(found, "doc_id", "size", "text_crc32", "shard", "grown_shard"), expected)
+
+
 def test_null_keys_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = [*enumerate(corpora.ODD_TEXTS), (None, "a"), (None, "b")] * 2
     docs = corpora.with_clashing_columns(corpora.frame(spark, rows), "block before count slot")
