@@ -23,6 +23,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
@@ -35,7 +36,7 @@ from plumbline.llm.batches import column_named, map_batches, pieces, well_formed
 from plumbline.llm.softmax_tree import FAN_OUT, SoftmaxTree, take_step
 from plumbline.llm.words import hash_strings, split_words
 from plumbline.operators.relational import spread, union_all
-from plumbline.session import staged
+from plumbline.session import parallelism, staged
 
 # Each feature lists how far back its words stand: a bigram, a trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
@@ -61,7 +62,7 @@ class _Layout(NamedTuple):
     """What every task knows: the features, and the head's words and shards with their sizes."""
 
     features: Sequence[Sequence[int]]
-    words: np.ndarray
+    words: pd.Index
     counts: np.ndarray
     shard_masses: np.ndarray
     n_head_rows: int
@@ -117,7 +118,7 @@ class _Shard:
     """A shard's words and their counts, then the unknown word with a count of 0."""
 
     def __init__(self, row: pa.RecordBatch):
-        self._words = row["words"][0].values.to_numpy()
+        self._words = pd.Index(row["words"][0].values.to_numpy())
         self.counts = np.append(row["counts"][0].values.to_numpy(), 0)
         n_rows = np.clip(self.counts.sum() // _TOKENS_PER_ROW, _LEAST_SHARD_ROWS, _MAX_SHARD_ROWS)
         self.tree = SoftmaxTree(self.counts + 1, int(n_rows))
@@ -157,8 +158,7 @@ class MaxentModel:
         rows = docs.select(*given).toDF(*(f"c{at}" for at in range(len(given))))
         sent = "shard long, piece long, tokens binary, texts binary, rows binary"
         parts = union_all([self.shards, map_batches(rows, self._head_scorer(), sent)], True)
-        # A shard's own row has no piece, and so comes first.
-        at_shards = spread(parts, "shard").sortWithinPartitions("shard", "piece")
+        at_shards = _by_shard(parts, "piece")
         sums = map_batches(at_shards, self._shard_scorer(), "piece long, sums binary, rows binary")
         at_pieces = spread(sums, "piece").sortWithinPartitions("piece", F.isnull("rows"))
         schema = T.StructType(kept.fields + added.fields).toNullable()
@@ -255,7 +255,7 @@ def fit_maxent_model(
     n_shards = min(max(math.ceil((n_tokens - uses.sum()) / tokens_per_shard), 1), _MAX_SHARDS)
     vocabularies = _vocabularies(counts.join(F.broadcast(common), "word", "left_anti"), n_shards)
     masses = vocabularies.select("shard", "mass").toArrow().sort_by("shard")["mass"].to_numpy()
-    layout = _Layout(features, words, uses, masses, 1 << table_bits)
+    layout = _Layout(features, pd.Index(words), uses, masses, 1 << table_bits)
 
     head_factors = _trained_head(texts, layout, n_batches, n_tokens, penalty)
     shards = staged(_trained_shards(texts, vocabularies.drop("mass"), layout, penalty))
@@ -268,9 +268,17 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, np.cumsum(words.counts), _END), words.counts.astype(np.int64) + 1
 
 
-def _numbers(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _numbers(words: np.ndarray, known: pd.Index) -> np.ndarray:
     """Each word's place among the known ones, or the place after them all."""
-    return pc.index_in(words, pa.array(known)).fill_null(len(known)).to_numpy()
+    places = known.get_indexer(words)
+    return np.where(places < 0, len(known), places)
+
+
+def _by_shard(rows: DataFrame, then_by: str) -> DataFrame:
+    """Deal shards out in turn, since they are equally large. A shard's own row sorts first."""
+    n_tasks = parallelism(rows.sparkSession)
+    dealt = rows.repartitionById(n_tasks, F.pmod("shard", F.lit(n_tasks)).cast("int"))
+    return dealt.sortWithinPartitions("shard", then_by)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -294,18 +302,16 @@ def _vocabularies(counts: DataFrame, n_shards: int) -> DataFrame:
 def _trained_head(
     texts: DataFrame, layout: _Layout, n_batches: int, n_tokens: int, penalty: float
 ) -> Broadcast:
-    context, shape = texts.sparkSession.sparkContext, layout.head().shape
-    weights, precision = np.zeros(shape, np.float32), np.full(shape, penalty, np.float32)
+    context, head = texts.sparkSession.sparkContext, layout.head()
+    weights, precision = (np.full(head.shape, start, np.float32) for start in (0, penalty))
     # A task's gradient can be as large as the table, so it should stand for many tokens.
-    per_batch = n_tokens // n_batches
-    n_busy = min(context.defaultParallelism, 1 + per_batch // (4 * len(weights)))
-    n_tasks = max(n_busy, per_batch // _TOKENS_PER_HEAD_TASK)
+    n_tasks = max(context.defaultParallelism, n_tokens // n_batches // _TOKENS_PER_HEAD_TASK)
     for batch in range(n_batches):
         factors, own = context.broadcast(np.exp(weights)), texts.where(F.col("batch") == batch)
-        sums = np.zeros((2, *shape), np.float32)
+        sums = head.no_sums()
         for block in _head_gradient(own.coalesce(n_tasks), layout, factors).toLocalIterator(True):
             touched = np.frombuffer(block["touched"], _GRADIENT)
-            sums[:, touched["row"]] = touched["sums"].swapaxes(0, 1)
+            sums[touched["row"]] = touched["sums"]
         factors.destroy()
         take_step(weights, precision, sums, len(layout.features))
     return context.broadcast(np.exp(weights))
@@ -315,19 +321,19 @@ def _head_gradient(texts: DataFrame, layout: _Layout, factors: Broadcast) -> Dat
     """The observed and expected counts of the head's `touched` rows, summed by `block` of rows."""
 
     def sparse(sums: np.ndarray, first_row: int) -> tuple:
-        rows = np.flatnonzero(sums[0].any(axis=1))
+        rows = np.flatnonzero(sums[:, 0].any(axis=1))
         touched = np.empty(len(rows), _GRADIENT)
-        touched["row"], touched["sums"] = first_row + rows, sums[:, rows].swapaxes(0, 1)
+        touched["row"], touched["sums"] = first_row + rows, sums[rows]
         return [first_row], [touched.tobytes()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         head = layout.head()
-        sums = np.zeros((2, *head.shape), np.float32)
+        sums = head.no_sums()
         for piece in pieces(batches, _PIECE_BYTES):
             tokens, _ = layout.tokens(piece["text"])
             head.count(factors.value, layout.hashed_features(tokens), layout.outcomes(tokens), sums)
-        for first_row in range(0, sums.shape[1], _ROWS_PER_BLOCK):
-            yield sparse(sums[:, first_row : first_row + _ROWS_PER_BLOCK], first_row)
+        for first_row in range(0, len(sums), _ROWS_PER_BLOCK):
+            yield sparse(sums[first_row : first_row + _ROWS_PER_BLOCK], first_row)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for first_row, first, parts in _groups(batches, "block"):
@@ -335,7 +341,7 @@ def _head_gradient(texts: DataFrame, layout: _Layout, factors: Broadcast) -> Dat
             for block in chain.from_iterable(part["touched"] for part in chain([first], parts)):
                 touched = np.frombuffer(block.as_buffer(), _GRADIENT)
                 sums[touched["row"] - first_row] += touched["sums"]
-            yield sparse(sums.swapaxes(0, 1), first_row)
+            yield sparse(sums, first_row)
 
     schema = "block long, touched binary"
     blocks = map_batches(texts.select("text"), count, schema).repartition("block")
@@ -359,8 +365,10 @@ def _trained_shards(
         for _, first, parts in _groups(batches, "shard"):
             shard = _Shard(first)
             weights, precision = (np.full(shard.tree.shape, at, np.float32) for at in (0, penalty))
+            factors, sums = np.ones_like(weights), shard.tree.no_sums()
             for _, one, others in _groups(parts, "batch"):
-                factors, sums = np.exp(weights), np.zeros((2, *weights.shape), np.float32)
+                np.exp(weights, out=factors)
+                sums.fill(0)
                 for part in chain([one], others):
                     tokens, _ = _unpacked(part["tokens"], layout.token_type)
                     features = layout.hashed_features(tokens)
@@ -369,9 +377,9 @@ def _trained_shards(
             yield first["shard"], first["words"], first["counts"], [weights.astype("<f2").tobytes()]
 
     tokens = map_batches(texts, scatter, "shard long, batch long, tokens binary")
-    parts = spread(union_all([vocabularies, tokens], fill_missing=True), "shard")
+    parts = union_all([vocabularies, tokens], fill_missing=True)
     schema = "shard long, words array<long>, counts array<long>, weights binary"
-    return map_batches(parts.sortWithinPartitions("shard", "batch"), train, schema)
+    return map_batches(_by_shard(parts, "batch"), train, schema)
 
 
 def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple]:

@@ -16,6 +16,7 @@ FAN_OUT = 8
 
 # The arrays of a step fit a cache.
 _TOKENS_PER_STEP = 8192
+_FLOATS_PER_LINE = 16
 _ONES = np.ones(FAN_OUT, np.float32)
 
 
@@ -54,6 +55,13 @@ class SoftmaxTree:
             depths[:-1] = deeper
         self._depths = depths[self._outcome_cells // FAN_OUT]
 
+    def no_sums(self) -> np.ndarray:
+        """Zeros for `count` to add to, with every row on a cache line of its own."""
+        size = self.shape[0] * 2 * FAN_OUT
+        room = np.zeros(size + _FLOATS_PER_LINE, np.float32)
+        start = -room.ctypes.data // room.itemsize % _FLOATS_PER_LINE
+        return room[start : start + size].reshape(-1, 2, FAN_OUT)
+
     def log_probabilities(
         self, factors: np.ndarray, features: np.ndarray, outcomes: np.ndarray
     ) -> np.ndarray:
@@ -69,16 +77,16 @@ class SoftmaxTree:
     def count(
         self, factors: np.ndarray, features: np.ndarray, outcomes: np.ndarray, sums: np.ndarray
     ) -> None:
-        """Add to two tables how often each weight's child came, and how often it was expected."""
+        """Add to each row of `sums` how often each child came, and how often it was expected."""
         # Scattered additions cost by their number, so two floats go as one complex number.
-        observed, expected = sums[0].reshape(-1), sums[1].view(np.complex64).T
+        observed, expected = sums.reshape(-1), sums[:, 1].view(np.complex64).T
         for tokens in self._steps(outcomes):
             for rows, odds, came in self._choices(factors, features, outcomes, tokens):
                 pairs = np.ascontiguousarray(odds.view(np.complex64).T)
                 shares = pairs.view(np.float32)
                 shares *= np.repeat(1 / _row_sums(odds), 2)
                 for own in rows:
-                    np.add.at(observed, own * FAN_OUT + came, np.float32(1))
+                    np.add.at(observed, own * (2 * FAN_OUT) + came, np.float32(1))
                     for column, values in zip(expected, pairs):
                         np.add.at(column, own, values)
 
@@ -114,7 +122,7 @@ def take_step(
     largest = 40 / n_features
     for start in range(0, len(weights), _TOKENS_PER_STEP):
         rows = slice(start, start + _TOKENS_PER_STEP)
-        observed, expected = sums[:, rows]
+        observed, expected = np.ascontiguousarray(sums[rows].swapaxes(0, 1))
         curvature = (observed + expected) / 2
         # A token's features all move at once, so each may take only its share of the step.
         step = (observed - expected) / (precision[rows] + n_features * curvature)

@@ -9,7 +9,7 @@ import pytest
 
 from plumbline.llm import queries
 from plumbline.llm.maxent import fit_maxent_model
-from plumbline.llm.softmax_tree import SoftmaxTree
+from plumbline.llm.softmax_tree import FAN_OUT, SoftmaxTree
 from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 
@@ -43,8 +43,8 @@ def test_a_tree_sums_to_one_and_its_counts_are_the_gradient(n_outcomes, n_slots)
     assert (10**logs).sum() == pytest.approx(1)
 
     features, outcomes = dice.integers(1 << 32, size=(2, 20_000)), np.arange(20_000) % n_outcomes
-    observed, expected = sums = np.zeros((2, *tree.shape), np.float32)
-    tree.count(np.exp(weights), features, outcomes, sums)
+    tree.count(np.exp(weights), features, outcomes, sums := tree.no_sums())
+    observed, expected = sums.swapaxes(0, 1)
     slope = (likelihood(weights + nudge / 20) - likelihood(weights - nudge / 20)) * 10
     assert ((observed - expected) * nudge).sum() == pytest.approx(slope, rel=0.01, abs=0.1)
 
@@ -92,7 +92,8 @@ def test_the_shards_grow_with_the_corpus_and_the_head_does_not(spark):
         return model.head_factors.value.size, stored[1]
 
     small, large = sizes(200), sizes(1_200)
-    assert large == (small[0], pytest.approx(6 * small[1], rel=0.001))
+    # Ten more shards are ten more leaves, for which the head's tree needs one more class.
+    assert large == (small[0] + FAN_OUT, pytest.approx(6 * small[1], rel=0.001))
 
 
 @pytest.mark.parametrize("max_common_words", [0, 100])
