@@ -14,6 +14,7 @@ from plumbline.operators.portfolio.policies import portfolio_book
 from plumbline.operators.prices import PRICE_KEY
 from plumbline.operators.relational import latest_per_key, union_all, with_keys_of
 from plumbline.session import checkpointed, concurrently, written
+from plumbline.sinks.exports import export
 from plumbline.sinks.merged import by_month
 from plumbline.sources.broker_imports import (
     accepted_positions,
@@ -26,6 +27,7 @@ from plumbline.streaming.base import TableStream
 _CLOSE_COLUMNS = "ticker string, trade_date date, usd_close double"
 # What the whole book was last marked from, and in which batch.
 _MARKING_FILE = "marking.json"
+_HOLDERS_FILE = "holders.json"
 
 
 class MarkedPortfoliosStream(TableStream):
@@ -68,7 +70,7 @@ class MarkedPortfoliosStream(TableStream):
             marking = {"basis": basis, "batch": self._current.append(everyone)}
             self._folder.write_json(_MARKING_FILE, marking)
         else:
-            affected = self._affected(holdings, recent)
+            affected = self._affected(holdings, versions[0], recent)
             self._current.append(self.summarize(marked_holdings(affected, recent)))
         # This comes last, so that a batch that is replayed finds the same changes again.
         self._recent.replace(recent)
@@ -77,12 +79,24 @@ class MarkedPortfoliosStream(TableStream):
         since = self._folder.read_json(_MARKING_FILE).get("batch", 1)
         return self._current.latest(["portfolio_id"], since)
 
-    def _affected(self, holdings: DataFrame, recent: DataFrame) -> DataFrame:
+    def _affected(self, holdings: DataFrame, version: str, recent: DataFrame) -> DataFrame:
         """All holdings of the portfolios that hold a ticker whose last two closes have changed."""
         both = recent.unionByName(self._recent.read())
         differing = both.groupBy(*both.columns).count().where(F.col("count") == 1)
-        moved = with_keys_of(holdings, differing.withColumnRenamed("ticker", "symbol"), "symbol")
-        return with_keys_of(holdings, moved, "portfolio_id")
+        moved = differing.select(F.col("ticker").alias("symbol"))
+        if moved.isEmpty():
+            return holdings.limit(0)
+        holders = with_keys_of(self._holders(holdings, version), moved, "symbol")
+        return with_keys_of(holdings, holders, "portfolio_id")
+
+    def _holders(self, holdings: DataFrame, version: str) -> DataFrame:
+        """`symbol, portfolio_id`, stored in that order once for each version of the holdings."""
+        pairs = holdings.select("symbol", "portfolio_id")
+        if self._folder.read_json(_HOLDERS_FILE).get("version") != version:
+            export(pairs.distinct().orderBy(*pairs.columns), self._root, "holders", "parquet")
+            self._folder.write_json(_HOLDERS_FILE, {"version": version})
+        reader = self._warehouse.spark.read.schema(pairs.schema)
+        return reader.parquet(self._folder.path("holders.parquet"))
 
     def _candidate_closes(self, touched: set[str]) -> DataFrame:
         """Usable closes that are sure to include each ticker's last two.
