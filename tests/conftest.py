@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
+        # Most plans run once on a few rows, so optimizing their code costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "960k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

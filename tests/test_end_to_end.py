@@ -143,3 +143,28 @@ def test_a_dashboard_has_the_same_rows_as_json_and_csv(spark, odd_folder, tmp_pa
     reader = spark.read.schema(as_json.schema).options(**READ_OPTIONS["csv"])
     assert_rows(rows_of(reader.csv(f"{location}/benchmark_{name}.csv")), expected)
     assert expected and len(list(location.glob("_replaced/*"))) == 2
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        ("tax-lots", ["trades", "realized_gains", "open_lots"]),
+        ("orders", ["orders"]),
+        ("feed-breaks", ["feed_segments"]),
+        ("nearest-benchmarks", ["neighbors", "neighbor_search"]),
+        ("signal-significance", ["signal_significance"]),
+        ("active-management", ["target_drift", "active_returns"]),
+        ("saa-proposals", ["proposed_weights"]),
+    ],
+)
+def test_a_job_publishes_its_tables_under_the_date(spark, odd_folder, tmp_path, job, tables):
+    run_command(spark, job, odd_folder, tmp_path, {})
+    for name in tables:
+        assert set(rows_of(spark.read.parquet(f"{tmp_path}/{name}"), "as_of")) == {(AS_OF,)}
+
+
+def test_the_gate_follows_its_settings(spark, odd_folder, tmp_path):
+    lenient = {"min_coverage": 0, "max_stale_percent": 100, "max_bad_percent": 100}
+    run_command(spark, "gated-returns", odd_folder, tmp_path, {"research": {"gate": lenient}})
+    verdicts = rows_of(spark.read.parquet(f"{tmp_path}/gate_verdicts"), "verdict")
+    assert set(verdicts) == {("published",), ("empty",)}
