@@ -3,13 +3,12 @@
 import math
 import os
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plumbline.sources.schemas import TABLES
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -20,12 +19,10 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            source = f"read_parquet('{files}', can_have_nan = true)"
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        source = f"read_parquet('{files}', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM {source}")
     return connection
 
 
