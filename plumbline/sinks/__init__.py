@@ -1 +1 @@
-"""Writers for dated tables, upserted tables, exports and small documents."""
+"""Writers for dated, upserted and bucketed tables, journals, exports and small documents."""
