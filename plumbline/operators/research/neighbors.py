@@ -1,10 +1,15 @@
 """Each series' most similar others: an exact top-k join with pivot bounds, after Lu et al. (2012).
 
-The angle between unit vectors is a metric. Every vector belongs to the cell of its nearest pivot,
+Most of the angle between two return series is their own noise, which blunts any bound. So bounds
+are taken on *sketches*: a vector's loadings on the leading factors, and the length of the rest. A
+sketch is a unit vector too, and two sketches are never further apart than their vectors.
+
+The angle between unit vectors is a metric. Every sketch belongs to the cell of its nearest pivot,
 a cell is cut into *shells* by the angle to that pivot, and a shell into blocks that fit a task.
 
 1. Each vector is compared with one block near it. Its k-th best match there is a floor.
-2. It then visits only those shells in which the triangle inequality allows a better match.
+2. It then visits only those shells in which both the triangle inequality and the box around the
+   shell's sketches allow a better match.
 
 The bounds decide only where to look, so no neighbour is missed. They prune as far as the series
 form groups. For series without any structure the work is quadratic, though the output stays linear.
@@ -20,13 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.vectors import pack_rows, to_matrix, unpack_rows
+from plumbline.functions.vectors import from_matrix, pack_rows, to_matrix, unpack_rows
 from plumbline.operators.relational import lookup, spread, top_per_key, union_all
 from plumbline.session import checkpointed
 
 BLOCK_SIZE = 1024
 MAX_PIVOTS = 512
 PIVOT_SAMPLE = 8192
+SKETCH_FACTORS = 16
 
 _CENTRING_STEPS = 8
 _RINGS = 64
@@ -38,8 +44,18 @@ _ANGLE_MARGIN = 1e-4
 _MATCHES = "benchmark_id string, neighbor_id string, similarity double, level bigint"
 
 
+class _Space(NamedTuple):
+    """Orthonormal `factors` of the vectors, and `pivots` among their sketches, both as rows."""
+
+    factors: np.ndarray
+    pivots: np.ndarray
+
+
 class _Shells(NamedTuple):
-    """Per shell: its pivot, the range of its members' angles to that, and its blocks."""
+    """Per shell: its pivot, its blocks, and the range of its members' extents.
+
+    A member's extents are its angle to the pivot, and then the entries of its sketch.
+    """
 
     cell: np.ndarray
     low: np.ndarray
@@ -47,38 +63,40 @@ class _Shells(NamedTuple):
     first_block: np.ndarray
     n_blocks: np.ndarray
 
-    def least_angles(self, to_pivots: np.ndarray) -> np.ndarray:
-        """From a vector's angles to the pivots: per shell, the least that a member could have."""
+    def least_angles(self, sketch: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
+        """From a sketch and its angles to the pivots: per shell, the least that a member can have."""
         angle = to_pivots[self.cell]
         # Members are nearer to their own pivot than to the vector's.
         to_border = (angle - to_pivots.min()) / 2
-        return np.maximum.reduce([to_border, angle - self.high, self.low - angle])
+        to_ring = np.maximum(angle - self.high[:, 0], self.low[:, 0] - angle)
+        best_corner = self.high[:, 1:] @ sketch.clip(min=0) + self.low[:, 1:] @ sketch.clip(max=0)
+        return np.maximum.reduce([to_border, to_ring, _angles(best_corner)])
 
 
 class NearestNeighbors:
     """The `k` others with the greatest dot product, for each of some `unit_vectors`.
 
-    Similarities are compared to ten decimals, and ties go to the smaller id. Pivots are fitted on a
-    sample of at most `PIVOT_SAMPLE` vectors, which affects only the speed.
+    Similarities are compared to ten decimals, and ties go to the smaller id. Factors and pivots are
+    fitted on a sample of at most `PIVOT_SAMPLE` vectors, which affects only the speed.
     """
 
     def __init__(self, vectors: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE):
         vectors = checkpointed(vectors.select("benchmark_id", "vector"))
         self._k, self._n_vectors = k, vectors.count()
-        self._pivots = _fit_pivots(vectors, self._n_vectors)
-        placed = checkpointed(_in_cells(vectors, self._pivots))
+        self._space = _fit_space(vectors, self._n_vectors)
+        placed = checkpointed(_in_cells(vectors, self._space))
 
         # Of equal vectors only the first few can be anyone's neighbour.
-        first_few = top_per_key(placed, ["vector"], [F.asc("benchmark_id")], k + 1)
-        self._shells, self._members = _in_blocks(checkpointed(first_few), block_size)
+        first_few = checkpointed(top_per_key(placed, ["vector"], [F.asc("benchmark_id")], k + 1))
+        self._shells, self._members = _in_blocks(first_few, self._space, block_size)
 
-        everyone = placed.select("benchmark_id", "vector")
-        near = self._routed(everyone.withColumn("floor", F.lit(None).cast("double")))
+        near = self._routed(placed, F.lit(None), F.lit(None))
         found = checkpointed(self._compared(near))
         floors = found.groupBy("benchmark_id").agg(
             F.when(F.count("*") == k, F.min("similarity")).alias("floor")
         )
-        far = self._routed(everyone.join(floors, "benchmark_id", "left").fillna({"floor": -1.0}))
+        floor, home = F.coalesce("floor", F.lit(-1.0)), F.col("blocks")[0]
+        far = self._routed(near.join(floors, "benchmark_id", "left"), floor, home)
         self._visits, self._matches = near.union(far), found.union(self._compared(far))
 
     def neighbors(self) -> DataFrame:
@@ -93,28 +111,36 @@ class NearestNeighbors:
         met = lookup(visits, self._members.groupBy("block").count(), "block")
         return 1 - (met.agg(F.sum("count")).first()[0] or 0) / max(self._n_vectors**2, 1)
 
-    def _routed(self, visitors: DataFrame) -> DataFrame:
-        """Add the `blocks` to visit: without a `floor` the home block, else all others in reach."""
-        pivots, shells = self._pivots, self._shells
+    def _routed(self, visitors: DataFrame, floor: Column, home: Column) -> DataFrame:
+        """Set the `blocks` to visit: a `home` if there is none yet, else all others in reach."""
+        (factors, pivots), shells = self._space, self._shells
+
+        def blocks_for(least: np.ndarray, floor: float, home: int | None, draw: int) -> np.ndarray:
+            if home is None:
+                nearest = least.argmin(keepdims=True)
+                return shells.first_block[nearest] + draw % shells.n_blocks[nearest]
+            in_reach = np.repeat(least <= _angles(floor) + _ANGLE_MARGIN, shells.n_blocks)
+            in_reach[home] = False
+            return np.flatnonzero(in_reach)
 
         @F.arrow_udf("array<bigint>")
-        def route(vectors: pa.Array, floors: pa.Array, draws: pa.Array) -> pa.Array:
-            floors, draws, routes = floors.to_numpy(zero_copy_only=False), draws.to_numpy(), []
-            angles = _angles(unpack_rows(vectors, pivots.shape[1]) @ pivots.T)
-            for to_pivots, floor, draw in zip(angles, floors, draws):
-                least = shells.least_angles(to_pivots)
-                home = shells.first_block[least.argmin()] + draw % shells.n_blocks[least.argmin()]
-                in_reach = np.repeat(least <= _angles(floor) + _ANGLE_MARGIN, shells.n_blocks)
-                in_reach[home] = np.isnan(floor)
-                routes.append(np.flatnonzero(in_reach))
+        def route(vectors: pa.Array, states: pa.Array) -> pa.Array:
+            sketches = _sketches(unpack_rows(vectors, factors.shape[1]), factors)
+            bounds = map(shells.least_angles, sketches, _angles(sketches @ pivots.T))
+            routes = [blocks_for(least, **own) for least, own in zip(bounds, states.to_pylist())]
             return pa.array(routes, pa.list_(pa.int64()))
 
-        blocks = route("vector", "floor", F.xxhash64("benchmark_id")).alias("blocks")
+        state = F.struct(
+            floor.cast("double").alias("floor"),
+            home.cast("bigint").alias("home"),
+            F.xxhash64("benchmark_id").alias("draw"),
+        )
+        blocks = route("vector", state).alias("blocks")
         return checkpointed(visitors.select("benchmark_id", "vector", blocks))
 
     def _compared(self, routed: DataFrame) -> DataFrame:
         """Each visitor's best `k` in each of its blocks. A block with many visitors is tiled."""
-        k, width = self._k, self._pivots.shape[1]
+        k, width = self._k, self._space.factors.shape[1]
         visits = routed.select("benchmark_id", "vector", F.explode("blocks").alias("block"))
         n_tiles = F.ceil(F.count("*") / _VISITORS_PER_TILE).alias("n_tiles")
         loads = checkpointed(visits.groupBy("block").agg(n_tiles))
@@ -134,51 +160,66 @@ def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _fit_pivots(vectors: DataFrame, n_vectors: int) -> np.ndarray:
-    """Centres of a sample, by spherical k-means."""
+def _sketches(vectors: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    loadings = vectors @ factors.T
+    return np.column_stack([loadings, np.linalg.norm(vectors - loadings @ factors, axis=1)])
+
+
+def _fit_space(vectors: DataFrame, n_vectors: int) -> _Space:
+    """A sample's leading singular vectors, and centres of its sketches by spherical k-means."""
     if not n_vectors:
-        return np.ones((1, 1))
+        return _Space(np.eye(1), np.eye(1, 2))
     drawn = vectors.orderBy(F.xxhash64("benchmark_id")).limit(PIVOT_SAMPLE)
-    sample = to_matrix(drawn.toArrow()["vector"])
-    pivots = sample[: min(math.ceil(math.sqrt(n_vectors) / 2), MAX_PIVOTS)].copy()
+    whole = to_matrix(drawn.toArrow()["vector"])
+    factors = np.linalg.svd(whole, full_matrices=False)[2][:SKETCH_FACTORS]
+    sample = _sketches(whole, factors)
+    pivots = sample[: min(math.ceil(math.sqrt(n_vectors)), MAX_PIVOTS)].copy()
     for _ in range(_CENTRING_STEPS):
         sums = pivots * _RESOLUTION
         np.add.at(sums, (sample @ pivots.T).argmax(axis=1), sample)
         pivots = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return pivots
+    return _Space(factors, pivots)
 
 
-def _in_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Pack each vector into bytes, and add its `cell` and its `angle` to that cell's pivot."""
+def _in_cells(vectors: DataFrame, space: _Space) -> DataFrame:
+    """Pack each vector into bytes, and add its `cell` and its `extents` there."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             matrix = to_matrix(batch["vector"])
-            angles = _angles(matrix @ pivots.T)
-            columns = batch["benchmark_id"], pack_rows(matrix), angles.argmin(1), angles.min(1)
-            yield pa.record_batch(list(columns), ["benchmark_id", "vector", "cell", "angle"])
+            sketches = _sketches(matrix, space.factors)
+            angles = _angles(sketches @ space.pivots.T)
+            extents = from_matrix(np.column_stack([angles.min(1), sketches]))
+            columns = batch["benchmark_id"], pack_rows(matrix), angles.argmin(1), extents
+            yield pa.record_batch(list(columns), ["benchmark_id", "vector", "cell", "extents"])
 
-    schema = "benchmark_id string, vector binary, cell bigint, angle double"
+    schema = "benchmark_id string, vector binary, cell bigint, extents array<double>"
     return vectors.mapInArrow(place, schema)
 
 
-def _in_blocks(members: DataFrame, block_size: int) -> tuple[_Shells, DataFrame]:
+def _in_blocks(members: DataFrame, space: _Space, block_size: int) -> tuple[_Shells, DataFrame]:
     """Join each cell's rings into shells of up to a block, and give every member its `block`.
 
-    Only the rings' sizes come here, and there are at most `_RINGS` for each pivot. A ring that is
-    larger than a block is a shell of several.
+    Only the rings' sizes and ranges come here, and there are at most `_RINGS` for each pivot. A
+    ring that is larger than a block is a shell of several.
     """
-    members = members.withColumn("ring", F.floor(F.col("angle") * (_RINGS / math.pi)))
-    rings = members.groupBy("cell", "ring").agg(F.count("*"), F.min("angle"), F.max("angle"))
+    extents = [F.col("extents")[at] for at in range(1 + space.pivots.shape[1])]
+    members = members.withColumn("ring", F.floor(extents[0] * (_RINGS / math.pi)))
+    ranges = (F.array(*map(extreme, extents)) for extreme in (F.min, F.max))
+    rings = members.groupBy("cell", "ring").agg(F.count("*"), *ranges)
     shells, placements = [], []
     for cell, ring, size, low, high in sorted(rings.collect()):
         if not shells or shells[-1]["cell"] != cell or shells[-1]["size"] + size > block_size:
-            shells.append({"cell": cell, "low": low, "size": 0})
-        shells[-1].update(high=high, size=shells[-1]["size"] + size)
+            shells.append({"cell": cell, "low": low, "high": high, "size": 0})
+        last = shells[-1]
+        last.update(low=np.minimum(last["low"], low), high=np.maximum(last["high"], high))
+        last["size"] += size
         placements.append((cell, ring, len(shells) - 1))
 
     cells, sizes = (np.array([each[name] for each in shells], int) for name in ("cell", "size"))
-    lows, highs = (np.array([each[name] for each in shells]) for name in ("low", "high"))
+    lows, highs = (
+        np.reshape([each[name] for each in shells], (-1, len(extents))) for name in ("low", "high")
+    )
     n_blocks = -(-sizes // block_size)
     first_block = n_blocks.cumsum() - n_blocks
     cell, ring, shell = np.array(placements, int).reshape(-1, 3).T.copy()

@@ -33,6 +33,14 @@ def test_series_in_groups_are_compared_with_few_others(spark):
     assert joined_like_all_pairs(spark, points, block_size=50).pruned_share() > 0.8
 
 
+def test_noisy_series_that_share_a_market_factor_are_still_pruned(spark):
+    dice = np.random.default_rng(3)
+    market, classes = dice.standard_normal(252), dice.standard_normal((8, 252))
+    common = 0.5 * market + 0.7 * np.repeat(classes, 100, axis=0)
+    points = common + 0.5 * dice.standard_normal(common.shape)
+    assert joined_like_all_pairs(spark, points).pruned_share() > 0.7
+
+
 @pytest.mark.parametrize("width", [2, 3, 30])
 def test_series_without_structure_lose_no_neighbor(spark, monkeypatch, width):
     monkeypatch.setattr("plumbline.operators.research.neighbors._VISITORS_PER_TILE", 100)
