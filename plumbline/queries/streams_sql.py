@@ -51,6 +51,27 @@ STREAM_SILENCE_ALERTS = f"""
     FROM silent GROUP BY benchmark_id, allowed, stretch HAVING count(*) > allowed
 """
 
+STREAM_CLASS_OUTAGES = f"""
+    WITH alerts AS ({STREAM_SILENCE_ALERTS}),
+    members AS (
+        SELECT *, count(*) OVER (PARTITION BY asset_class) AS n_watched
+        FROM (SELECT DISTINCT asset_class, benchmark_id FROM benchmark_universe)
+        SEMI JOIN (FROM benchmark_universe WHERE max_lag_days IS NOT NULL) USING (benchmark_id)),
+    silent_days AS (
+        SELECT benchmark_id, alert_date, silent_from + unnest(range(n_days))::INT AS day
+        FROM alerts),
+    bad_days AS (
+        SELECT asset_class, n_watched, day, count(*) AS n_silent,
+               day - (row_number() OVER (PARTITION BY asset_class ORDER BY day))::INT AS stretch
+        FROM silent_days JOIN members USING (benchmark_id) WHERE day >= alert_date
+        GROUP BY 1, 2, 3 HAVING 5 * count(*) > n_watched),
+    last_day AS (SELECT max({_utc_date("load_timestamp")}) FROM benchmark_returns_fx)
+    SELECT asset_class, min(day) AS started_on, nullif(max(day), (FROM last_day)) + 1 AS ended_on,
+           count(*) AS n_days, n_watched, max(n_silent) AS peak_silent,
+           sum(n_silent)::BIGINT AS member_days
+    FROM bad_days GROUP BY asset_class, n_watched, stretch
+"""
+
 STREAM_UNIVERSE_COVERAGE = """
     WITH reported AS (
         SELECT trade_date, asset_class, count(DISTINCT benchmark_id) AS n
