@@ -23,7 +23,7 @@ from plumbline.plans.gated_publishing import publish_gated_returns
 from plumbline.plans.household_documents import review_household_documents
 from plumbline.plans.research import CADENCES, backfill_research, run_research
 from plumbline.plans.risk_metrics import run_risk_metrics
-from plumbline.plans.series_store import publish_index_levels
+from plumbline.plans.series_store import publish_index_levels, refresh_return_feeds
 from plumbline.session import session_builder, written
 from plumbline.settings import ResearchSettings
 from plumbline.sinks.files import resolve
@@ -67,6 +67,7 @@ TABLE_JOBS = {
     "merge-price-revisions": market_loads.merge_price_revisions,
     "build-usd-returns": market_loads.build_usd_returns,
     "index-levels": publish_index_levels,
+    "refresh-series-store": refresh_return_feeds,
     "merge-broker-holdings": household_loads.merge_broker_holdings,
 }
 

@@ -1,10 +1,12 @@
 """Both return feeds, stored by benchmark for repeated work on whole series.
 
 Resolving revisions and running windows over a series each cost a shuffle of the feed. The store
-pays for one when it is written, and any operator that groups by benchmark then plans none.
+pays for one when it is written, and any operator that groups by benchmark then plans none. A
+daily refresh pays only for the files that have arrived since.
 """
 
 import math
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +16,15 @@ from plumbline.operators.benchmarks.levels import index_levels
 from plumbline.operators.relational import union_all
 from plumbline.operators.returns import DAY_KEY
 from plumbline.session import concurrently
-from plumbline.sinks.bucketed import register, store_by_key
+from plumbline.sinks.bucketed import append_by_key, last_load, register, store_by_key
 from plumbline.sinks.exports import export
+from plumbline.sinks.files import StoredFile
 from plumbline.sources.warehouse import Location, Warehouse
 
 FEEDS = ("benchmark_returns", "benchmark_returns_fx")
 DEFAULT_PREFIX = "series_"
 ROWS_PER_BUCKET = 20_000_000
+MAX_LOADS = 64
 
 # Spark's own default limit.
 _MAX_BUCKETS = 100_000
@@ -40,19 +44,69 @@ def store_return_feeds(
 
     A rerun replaces the tables. Returns the warehouse in which the feeds' names stand for them.
     """
-    spark, feeds = warehouse.spark, warehouse.tables(*FEEDS)
-    sizes = union_all(feed.select("benchmark_id") for feed in feeds).groupBy("benchmark_id").count()
-    n_rows, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+    spark, feeds = warehouse.spark, _listed_feeds(warehouse)
+    n_rows, largest = _sizes(rows for rows, _ in feeds.values())
     wanted = max(math.ceil(n_rows / rows_per_bucket), spark.sparkContext.defaultParallelism)
     n_buckets = min(wanted, _MAX_BUCKETS) if largest <= rows_per_bucket else None
-    writes = [
-        partial(store_by_key, feed, prefix + name, output_dir, DAY_KEY, n_buckets)
-        for name, feed in zip(FEEDS, feeds)
-    ]
-    concurrently(spark, writes)
+    layout = {"n_buckets": n_buckets, "n_rows": n_rows, "largest": largest}
+
+    def store(name: str, rows: DataFrame, files: list[StoredFile] | None) -> None:
+        store_by_key(rows, prefix + name, output_dir, DAY_KEY, n_buckets, layout | {"files": files})
+
+    concurrently(spark, [partial(store, name, *feed) for name, feed in feeds.items()])
     return _reading_from_store(warehouse, prefix)
 
 
+def refresh_return_feeds(
+    warehouse: Warehouse,
+    output_dir: str,
+    prefix: str = DEFAULT_PREFIX,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_loads: int = MAX_LOADS,
+) -> Warehouse:
+    """Add the feeds' new files to the store, without reading their old ones or what is stored.
+
+    The tables then have the same rows as after `store_return_feeds`. Each load lists the files that
+    the store has up to it, so a stopped or repeated refresh doubles nothing.
+
+    The store is written anew if there is none, a loaded file has changed or gone, a feed isn't
+    plain files, a table would pass `max_loads`, the buckets would be twice as full as they should
+    be, or one benchmark might outgrow a bucket.
+    """
+    spark, feeds = warehouse.spark, _listed_feeds(warehouse)
+    rebuild = partial(store_return_feeds, warehouse, output_dir, prefix, rows_per_bucket)
+    arrived, layouts = {}, []
+    for name, (rows, files) in feeds.items():
+        n_loads, notes = last_load(spark, prefix + name, output_dir)
+        times = _arrival_times(files, notes.get("files"))
+        if times is None or (times and n_loads >= max_loads):
+            return rebuild()
+        if times:
+            modified_ms = F.unix_millis("_metadata.file_modification_time")
+            arrived[name] = rows.where(modified_ms.isin(times))
+        layouts.append(notes)
+
+    # The two differ if a rebuild was stopped between them.
+    n_buckets, *others = {each["n_buckets"] for each in layouts}
+    if others:
+        return rebuild()
+    if not arrived:
+        return open_series_store(warehouse, output_dir, prefix)
+
+    # Adding up each load's largest benchmark can only overstate the largest of all.
+    added = zip(("n_rows", "largest"), _sizes(arrived.values()))
+    sizes = {name: more + max(each[name] for each in layouts) for name, more in added}
+    if n_buckets and max(sizes["n_rows"] / (2 * n_buckets), sizes["largest"]) > rows_per_bucket:
+        return rebuild()
+
+    def append(name: str) -> None:
+        notes = {"n_buckets": n_buckets, **sizes, "files": feeds[name][1]}
+        append_by_key(arrived[name], prefix + name, output_dir, DAY_KEY, n_buckets, notes)
+
+    concurrently(spark, [partial(append, name) for name in arrived])
+    return open_series_store(warehouse, output_dir, prefix)
+
+
 def open_series_store(
     warehouse: Warehouse, output_dir: str, prefix: str = DEFAULT_PREFIX
 ) -> Warehouse:
@@ -70,5 +124,26 @@ def publish_index_levels(
     return export(index_levels(*stored.tables(*FEEDS)), output_dir, "index_levels", "parquet")
 
 
+def _listed_feeds(warehouse: Warehouse) -> dict[str, tuple[DataFrame, list[StoredFile] | None]]:
+    opening = [partial(warehouse.listed_table, name) for name in FEEDS]
+    return dict(zip(FEEDS, concurrently(warehouse.spark, opening)))
+
+
+def _sizes(feeds: Iterable[DataFrame]) -> list[int]:
+    """How many rows the feeds have together, and the most that one benchmark has."""
+    sizes = union_all(feed.select("benchmark_id") for feed in feeds).groupBy("benchmark_id").count()
+    return [size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first()]
+
+
+def _arrival_times(files: list[StoredFile] | None, noted: list[list] | None) -> set[int] | None:
+    """The modification times that pick out just the new files; None if adding those won't do."""
+    if files is None or noted is None:
+        return None
+    loaded = {StoredFile(*each) for each in noted}
+    times = {file.modified_ms for file in files if file not in loaded}
+    is_clear = loaded.issubset(files) and times.isdisjoint(file.modified_ms for file in loaded)
+    return times if is_clear else None
+
+
 def _reading_from_store(warehouse: Warehouse, prefix: str) -> Warehouse:
     return warehouse.with_locations(**{name: Location("catalog", prefix + name) for name in FEEDS})

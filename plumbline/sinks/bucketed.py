@@ -1,4 +1,8 @@
-"""Catalog tables that are stored by key, so that work per key needs no shuffle."""
+"""Catalog tables that are stored by key, so that work per key needs no shuffle.
+
+A table is partitioned by `load`, and every load has the same buckets. Spark reads a bucket from all
+loads in one task, so rows can be added without touching those that are stored.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -8,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.operators.relational import sorted_by
 from plumbline.sinks.files import Folder
 
-# Beside the data: how to declare it to a catalog. Readers of Parquet pass over it.
+# Beside the data: how to declare it to a catalog, and what the writer noted about each load.
+# Readers of Parquet pass over both.
 _DECLARATION_FILE = "_declaration.sql"
+_NOTES_FILE = "_notes.json"
 
 
 def store_by_key(
-    rows: DataFrame, table: str, root: str, order: Sequence[str], n_buckets: int | None
+    rows: DataFrame, table: str, root: str, order: Sequence[str], n_buckets: int | None, notes: dict
 ) -> None:
     """Make the rows the external table in `<root>/<table>`, in place of what was there.
 
@@ -23,23 +29,37 @@ def store_by_key(
     """
     spark = rows.sparkSession
     _require_external(spark, table)
-    folder, declaration = Folder(spark, root), f"({rows.schema.toDDL()}) USING parquet"
-    draft = folder.new_draft()
+    declaration = f"({rows.schema.toDDL()}, load INT) USING parquet PARTITIONED BY (load)"
     if n_buckets:
-        # Spark writes buckets only for a named table. Dropping an external one leaves its files.
-        unfinished = f"{table}_{uuid.uuid4().hex}"
-        writer = rows.repartition(n_buckets, order[0]).write.bucketBy(n_buckets, order[0])
-        writer.sortBy(*order).saveAsTable(unfinished, "parquet", path=folder.uri(draft))
-        spark.sql("DROP TABLE IDENTIFIER(?)", [unfinished])
         declaration += f" CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)})"
         declaration += f" INTO {n_buckets} BUCKETS"
-    else:
-        sorted_by(rows, *order).write.parquet(folder.path(draft))
+    folder = Folder(spark, root)
+    draft = folder.new_draft()
+    folder.move(_drafted_load(rows, table, folder, order, n_buckets, notes), f"{draft}/load=1")
     folder.write_text(f"{draft}/{_DECLARATION_FILE}", declaration)
     folder.swap_in(draft, table)
     register(spark, table, root)
 
 
+def append_by_key(
+    rows: DataFrame, table: str, root: str, order: Sequence[str], n_buckets: int | None, notes: dict
+) -> None:
+    """Add a load to a table that was stored with the same `order` and `n_buckets`.
+
+    The rows and their `notes` appear together or not at all. Readers see them after `register`.
+    """
+    folder = Folder(rows.sparkSession, root)
+    draft = _drafted_load(rows, table, folder, order, n_buckets, notes)
+    folder.move(draft, f"{table}/load={len(folder.names(table)) + 1}")
+
+
+def last_load(spark: SparkSession, table: str, root: str) -> tuple[int, dict]:
+    """The number of a table's newest load, and its notes; 0 and none if there is no such table."""
+    folder = Folder(spark, root)
+    number = len(folder.names(table))
+    return number, folder.read_json(f"{table}/load={number}/{_NOTES_FILE}")
+
+
 def register(spark: SparkSession, table: str, root: str) -> None:
     """Declare a stored table to this session's catalog, which may not be the one that wrote it."""
     _require_external(spark, table)
@@ -47,6 +67,28 @@ def register(spark: SparkSession, table: str, root: str) -> None:
     declaration = folder.read_text(f"{table}/{_DECLARATION_FILE}")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
     spark.sql(f"CREATE TABLE IDENTIFIER(?) {declaration} LOCATION ?", [table, folder.uri(table)])
+    spark.catalog.recoverPartitions(table)
+
+
+def _drafted_load(
+    rows: DataFrame,
+    table: str,
+    folder: Folder,
+    order: Sequence[str],
+    n_buckets: int | None,
+    notes: dict,
+) -> str:
+    draft = folder.new_draft()
+    if n_buckets:
+        # Spark writes buckets only for a named table. Dropping an external one leaves its files.
+        unfinished = f"{table}_{uuid.uuid4().hex}"
+        writer = rows.repartition(n_buckets, order[0]).write.bucketBy(n_buckets, order[0])
+        writer.sortBy(*order).saveAsTable(unfinished, "parquet", path=folder.uri(draft))
+        rows.sparkSession.sql("DROP TABLE IDENTIFIER(?)", [unfinished])
+    else:
+        sorted_by(rows, *order).write.parquet(folder.path(draft))
+    folder.write_json(f"{draft}/{_NOTES_FILE}", notes)
+    return draft
 
 
 def _require_external(spark: SparkSession, table: str) -> None:

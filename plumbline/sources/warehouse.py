@@ -143,9 +143,12 @@ class Warehouse:
 
     def files(self, name: str) -> list[StoredFile] | None:
         """A table's files, from their listing alone; None if it isn't just files."""
-        if name in self._frames or self.locate(name).kind not in READ_OPTIONS:
-            return None
-        return describe_files(self.spark, self.table(name).inputFiles())
+        return self.listed_table(name)[1] if self._is_files(name) else None
+
+    def listed_table(self, name: str) -> tuple[DataFrame, list[StoredFile] | None]:
+        """The table and exactly the `files` that it reads, whatever arrives meanwhile."""
+        rows = self.table(name)
+        return rows, describe_files(self.spark, rows.inputFiles()) if self._is_files(name) else None
 
     def version(self, name: str) -> str | None:
         """A text that changes whenever a table's `files` do; None if that can't be known."""
@@ -164,6 +167,9 @@ class Warehouse:
         reader = reader.options(**self._options(name, location), enforceSchema=False)
         return conform(reader.load(self._stream_path(location.address), location.kind), name)
 
+    def _is_files(self, name: str) -> bool:
+        return name not in self._frames and self.locate(name).kind in READ_OPTIONS
+
     def _options(self, name: str, location: Location) -> dict:
         splitting = {"multiLine": name in _FREE_TEXT_TABLES} if location.kind == "csv" else {}
         return {**READ_OPTIONS[location.kind], **splitting, **self._read_options.get(name, {})}
