@@ -18,7 +18,7 @@ from plumbline.session import checkpointed, written
 POSITION_KEY = ["portfolio_id", "symbol"]
 
 # Stored lots are step 0, in the order of their ids. A portfolio's imports are steps 1, 2 and so on.
-_TRADE_ORDER = ["step", "holding_id"]
+TRADE_ORDER = ["step", "holding_id"]
 
 
 def inferred_trades(holdings: DataFrame, imported: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def inferred_trades(holdings: DataFrame, imported: DataFrame) -> DataFrame:
         .transform(held, F.min_by("price", "later"))
     )
     traded = salted_lookup(changes, steps, ["portfolio_id", "step"], ["symbol"])
-    opened = lots.selectExpr(*POSITION_KEY, *_TRADE_ORDER, "quantity", "unit_cost AS price")
+    opened = lots.selectExpr(*POSITION_KEY, *TRADE_ORDER, "quantity", "unit_cost AS price")
     return union_all([opened, traded], fill_missing=True).where(F.abs("quantity") > NEGLIGIBLE)
 
 
@@ -87,7 +87,7 @@ def realized_gains(trades: DataFrame) -> DataFrame:
         .withColumn("quantity", F.signum("quantity") * F.least(overlap, "size", "trade.size"))
     )
     counted = with_sums_before(
-        checkpointed(matches), ["import_id", "symbol"], _TRADE_ORDER, seq=F.lit(1)
+        checkpointed(matches), ["import_id", "symbol"], TRADE_ORDER, seq=F.lit(1)
     )
     return counted.select(
         *POSITION_KEY,
@@ -110,7 +110,7 @@ def open_lots(trades: DataFrame) -> DataFrame:
     closed = opposite.groupBy(*side).agg(F.max("end").alias("closed"))
     rest = F.least("size", F.col("end") - F.col("closed"))
     return (
-        salted_lookup(spans, closed, side, _TRADE_ORDER, "left")
+        salted_lookup(spans, closed, side, TRADE_ORDER, "left")
         .where(rest > NEGLIGIBLE)
         .select(
             *POSITION_KEY,
@@ -125,6 +125,6 @@ def open_lots(trades: DataFrame) -> DataFrame:
 def _with_spans(trades: DataFrame) -> DataFrame:
     """Each trade's `start` and `end` in the cumulative quantity of its position's buys or sales."""
     sided = trades.withColumns({"is_buy": F.col("quantity") > 0, "size": F.abs("quantity")})
-    ordered, side = in_blocks(sided, *POSITION_KEY, *_TRADE_ORDER), [*POSITION_KEY, "is_buy"]
-    started = with_sums_before(ordered, side, _TRADE_ORDER, start=F.col("size"))
+    ordered, side = in_blocks(sided, *POSITION_KEY, *TRADE_ORDER), [*POSITION_KEY, "is_buy"]
+    started = with_sums_before(ordered, side, TRADE_ORDER, start=F.col("size"))
     return checkpointed(started.withColumn("end", F.col("start") + F.col("size")))

@@ -8,6 +8,7 @@ from plumbline.operators.benchmarks.active_return import active_return_attributi
 from plumbline.operators.benchmarks.breaks import return_feed_breaks
 from plumbline.operators.benchmarks.targets import target_weight_drift
 from plumbline.operators.panels import unit_vectors
+from plumbline.operators.portfolio.average_cost import average_cost_ledger, gains_by_method
 from plumbline.operators.portfolio.lots import inferred_trades, open_lots, realized_gains
 from plumbline.operators.portfolio.orders import whole_share_orders
 from plumbline.operators.research.neighbors import NearestNeighbors
@@ -23,14 +24,20 @@ Tables = dict[str, DataFrame]
 
 
 def publish_tax_lots(warehouse: Warehouse, as_of: date, output_dir: str) -> Tables:
-    """Infer trades from the broker imports, and write realized gains and the lots still open."""
+    """Infer trades from the broker imports, and write their gains by lots and at average cost."""
     holdings, imports = warehouse.tables("holdings", "broker_imports")
     imported = written(accepted_positions(parse_broker_imports(imports)))
     stored = publish_tables(output_dir, as_of, trades=inferred_trades(holdings, imported))
     trades = stored["trades"]
-    return stored | publish_tables(
-        output_dir, as_of, realized_gains=realized_gains(trades), open_lots=open_lots(trades)
+    stored |= publish_tables(
+        output_dir,
+        as_of,
+        realized_gains=realized_gains(trades),
+        open_lots=open_lots(trades),
+        average_costs=average_cost_ledger(trades),
     )
+    compared = gains_by_method(stored["realized_gains"], stored["average_costs"])
+    return stored | publish_tables(output_dir, as_of, gains_by_method=compared)
 
 
 def publish_orders(warehouse: Warehouse, as_of: date, output_dir: str) -> Tables:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.portfolio import lots
+from plumbline.operators.portfolio import average_cost, lots
 from plumbline.operators.relational import union_all
 from plumbline.plans import household_loads, market_loads
 from plumbline.queries import DEFAULT_AS_OF
@@ -81,6 +81,18 @@ def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.open_lots(_trades(spark, data_dir))
 
 
+def average_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of those trades with the position's average cost after it, and the gain at that cost."""
+    return average_cost.average_cost_ledger(_trades(spark, data_dir))
+
+
+def gains_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each imported portfolio has realized, first in, first out and at average cost."""
+    trades = written(_trades(spark, data_dir))
+    ledger = average_cost.average_cost_ledger(trades)
+    return average_cost.gains_by_method(lots.realized_gains(trades), ledger)
+
+
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings, imports = Warehouse(spark, data_dir).tables("holdings", "broker_imports")
     imported = written(accepted_positions(parse_broker_imports(imports)))

@@ -222,3 +222,41 @@ OPEN_LOTS = f"""
            price AS unit_cost
     FROM rests WHERE rest > 1e-6
 """
+
+# One trade of every position at a time.
+AVERAGE_COST_LEDGER = f"""
+    WITH RECURSIVE numbered AS MATERIALIZED (
+        WITH {_TRADE_SPANS}
+        SELECT *, row_number() OVER (
+            PARTITION BY portfolio_id, symbol ORDER BY step, holding_id) AS trade_no
+        FROM spans),
+    states (portfolio_id, symbol, trade_no, held, average_cost, closed, realized_gain) AS (
+        SELECT DISTINCT portfolio_id, symbol, 0::BIGINT, 0e0, NULL::DOUBLE, 0e0, 0e0 FROM numbered
+        UNION ALL
+        SELECT portfolio_id, symbol, trade.trade_no,
+               if(abs(held + quantity) > 1e-6, held + quantity, 0) AS now_held,
+               CASE WHEN now_held = 0 THEN NULL WHEN held * now_held <= 0 THEN price
+                    WHEN held * quantity < 0 THEN average_cost
+                    ELSE (held * average_cost + quantity * price) / now_held END,
+               if(held * quantity < 0, sign(held) * least(abs(held), abs(quantity)), 0) AS ended,
+               if(ended = 0, 0, ended * (price - average_cost))
+        FROM states JOIN numbered trade USING (portfolio_id, symbol)
+        WHERE trade.trade_no = states.trade_no + 1)
+    SELECT portfolio_id, symbol, holding_id, import_id, quantity, price, held, average_cost, closed,
+           realized_gain
+    FROM numbered JOIN states USING (portfolio_id, symbol, trade_no)
+"""
+
+GAINS_BY_METHOD = f"""
+    WITH by_lots AS (
+        SELECT import_id, symbol,
+               if(count(realized_gain) = count(*), sum(realized_gain), NULL) AS lot_gain
+        FROM ({REALIZED_GAINS}) GROUP BY ALL),
+    compared AS (
+        SELECT *, lot_gain + realized_gain IS NOT NULL AS is_priced
+        FROM by_lots JOIN ({AVERAGE_COST_LEDGER}) USING (import_id, symbol))
+    SELECT portfolio_id, count(*) AS n_closing, count(*) FILTER (NOT is_priced) AS n_unpriced,
+           sum(lot_gain) FILTER (is_priced) AS fifo_gain,
+           sum(realized_gain) FILTER (is_priced) AS average_gain
+    FROM compared GROUP BY 1
+"""
