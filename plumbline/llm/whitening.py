@@ -5,9 +5,11 @@
 3. All vectors are projected on the leading axes, and a Rayleigh-Ritz step on those projections
    removes the rounding that the updates have gathered.
 
-Only one spectrum and one small matrix reach the driver, however many vectors there are.
+Only one spectrum and one small matrix reach the driver, however many vectors there are. A whitener
+keeps its spectrum, so a later job can load it and fold in just the vectors that are new.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -15,16 +17,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import offsets_of
 from plumbline.llm.batches import annotate, column_named, map_batches
 from plumbline.llm.spectrum import Spectrum
 from plumbline.session import staged
+from plumbline.sinks.files import Folder
 
 BLOCK_ROWS = 4096
 
+_MODEL_FILE = "whitener.json"
 _FAN_IN = 16
 # The refinement takes this many further axes along, in case their values are close to the last.
 _GUARD_AXES = 8
@@ -35,19 +39,50 @@ _SPECTRUM = "part long, n long, mean binary, values binary, axes binary"
 
 @dataclass(frozen=True)
 class Whitener:
-    """The `mean` of `n` vectors, and their unit `components` as columns, by falling `variances`."""
+    """Some vectors' `spectrum`, and their unit `components` as columns, by falling `variances`."""
 
     column: str
-    n: int
-    mean: np.ndarray
+    spectrum: Spectrum
     components: np.ndarray
     variances: np.ndarray
-    total_variance: float
+
+    @property
+    def n(self) -> int:
+        return self.spectrum.n
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.spectrum.mean
 
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
-        return self.variances / self.total_variance
+        return self.variances * self.n / self.spectrum.values.sum()
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store it to the last digit, in a folder that has no whitener yet."""
+        text = json.dumps(vars(self), default=np.ndarray.tolist)
+        Folder(spark, folder).write_text(_MODEL_FILE, text, replace=False)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitener":
+        stored = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        (n, mean, values, axes), variances = stored["spectrum"], np.array(stored["variances"])
+        axes = np.reshape(axes, (len(mean), len(mean)))
+        components = np.reshape(stored["components"], (len(mean), len(variances)))
+        spectrum = Spectrum(n, np.array(mean), np.array(values), axes)
+        return cls(stored["column"], spectrum, components, variances)
+
+    def updated(self, new_rows: DataFrame, all_rows: DataFrame, n_components: int) -> "Whitener":
+        """The whitener of `all_rows`, which are those of this one together with `new_rows`.
+
+        Only the new rows go through rank-one updates; all are read once, for the refinement.
+        Vectors of another length than the fitted ones are ignored.
+        """
+        if not self.n:
+            return fit_whitener(all_rows, n_components, self.column)
+        added = _spectrum_of(new_rows.select(_as_doubles(self.column)), len(self.mean), BLOCK_ROWS)
+        return _refined(self.spectrum.merged(added), all_rows, self.column, n_components)
 
     def transform(self, rows: DataFrame, keep_vector: bool = True) -> DataFrame:
         """Add `whitened`: the centred vector's coordinates, in standard deviations.
@@ -96,8 +131,16 @@ def fit_whitener(
     vectors = rows.select(_as_doubles(column))
     widths = vectors.groupBy(F.array_size("vector").alias("width")).count().where("width > 0")
     width = widths.agg(F.max_by("width", F.struct("count", "width"))).first()[0] or 0
-    spectrum = _combined(staged(_partition_spectra(vectors, width, block_rows)), width)
+    return _refined(_spectrum_of(vectors, width, block_rows), rows, column, n_components)
+
+
+def _spectrum_of(vectors: DataFrame, width: int, block_rows: int) -> Spectrum:
+    return _combined(staged(_partition_spectra(vectors, width, block_rows)), width)
+
 
+def _refined(spectrum: Spectrum, rows: DataFrame, column: str, n_components: int) -> Whitener:
+    """The Rayleigh-Ritz step, within the spectrum's leading axes."""
+    vectors, width = rows.select(_as_doubles(column)), len(spectrum.mean)
     leading = spectrum.axes[:, ::-1][:, : n_components + _GUARD_AXES]
     variances, rotation = np.linalg.eigh(_projected_covariance(vectors, spectrum.mean, leading))
     # Far from the origin, even equal vectors may be centred a few last digits apart.
@@ -107,8 +150,7 @@ def fit_whitener(
     components = leading @ rotation[:, chosen]
     for axis in components.T:
         axis *= np.sign(axis[np.abs(axis).argmax()])
-    total = spectrum.values.sum() / max(spectrum.n, 1)
-    return Whitener(column, spectrum.n, spectrum.mean, components, variances[chosen], total)
+    return Whitener(column, spectrum, components, variances[chosen])
 
 
 def _as_doubles(column: str) -> Column:

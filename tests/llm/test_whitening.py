@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from plumbline.llm import queries
 from plumbline.llm.spectrum import Spectrum, rank_one_update
-from plumbline.llm.whitening import fit_whitener
+from plumbline.llm.whitening import Whitener, fit_whitener
 from tests.comparison import data_dir, rows_of
 from tests.llm import corpora
 
@@ -120,3 +120,20 @@ def test_without_variance_there_is_no_component(spark, tmp_path, vectors):
     assert len(whitener.variances) == 0 and whitener.transform(rows).count() == len(vectors)
     rows.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.whitened_embeddings(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("n_old", [0, 1, 300, 500])
+def test_a_stored_whitener_takes_in_new_vectors_as_if_fitted_on_all(spark, tmp_path, n_old):
+    cloud = stretched_cloud(500, 12)
+    cloud[300:] += 5
+    old, new = cloud[:n_old].tolist(), [*cloud[n_old:].tolist(), None, [1.0], [math.nan] * 12]
+    fitted = fit_whitener(vector_frame(spark, old), 3)
+    fitted.save(spark, str(tmp_path))
+    loaded = Whitener.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.components, fitted.components)
+    assert all(map(np.array_equal, loaded.spectrum, fitted.spectrum))
+
+    found = loaded.updated(vector_frame(spark, new), vector_frame(spark, old + new), 3)
+    variances, axes = np.linalg.eigh(np.cov(cloud, rowvar=False, bias=True))
+    assert found.n == 500 and np.allclose(found.explained, variances[:-4:-1] / variances.sum())
+    assert np.allclose(np.abs(found.components.T @ axes[:, :-4:-1]), np.eye(3))
