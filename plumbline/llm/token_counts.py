@@ -5,20 +5,24 @@ its edges a chunk's tokens may be wrong. So two neighbours are spliced at a *sta
 both have: one across which the tokenizer provably can't look.
 
 - In a SentencePiece model, that is between two characters that no piece has side by side.
-- In a `tokenizers` file, it is between two pre-tokens, since each is encoded alone. The left
-  chunk's boundary is the whole text's, and from there on the right chunk splits as the text does.
+- In a `tokenizers` or `tiktoken` file, it is between two pre-tokens, since each is encoded alone.
+  The left chunk's boundary is the whole text's, and from there on the right chunk splits as the
+  text does.
 
 Where an overlap has no such boundary, the rest of the text is cut again with wider overlaps.
 """
 
+from base64 import b64decode
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from plumbline.llm.batches import annotate, map_batches, pieces, unused_name, well_formed
@@ -32,6 +36,8 @@ _WIDENING = 8
 # No normalisation rule reads further ahead than this many code points.
 _RULE_REACH = 32
 _PIECE_BYTES = 256 << 10
+# A rank file doesn't say how to split. This is the usual pattern of byte-level vocabularies.
+_RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENCODED = "row long, start long, whole long, head map<long, long>, tail map<long, long>"
 
 
@@ -85,7 +91,29 @@ class _SplittingTokenizer:
         }
 
 
-_TOKENIZERS = {".model": _PieceTokenizer, ".json": _SplittingTokenizer}
+class _RankTokenizer:
+    def __init__(self, definition: bytes):
+        entries = map(bytes.split, definition.splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in entries}
+        self._model = Encoding("", pat_str=_RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def counts(self, texts: list[str]) -> list[int]:
+        return [len(self._model.encode_ordinary(text)) for text in texts]
+
+    def boundaries(self, text: str, is_wanted: Callable[[int], bool]) -> tuple[int, dict[int, int]]:
+        """The same. Tokens may end inside a character, so they meet pre-tokens by their bytes."""
+        tokens = self._model.decode_tokens_bytes(self._model.encode_ordinary(text))
+        n_before = {size: n for n, size in enumerate(accumulate(map(len, tokens)), 1)}
+        words, last = regex.findall(_RANK_PATTERN, text)[:-2], len(text) - _RULE_REACH
+        ends = zip(accumulate(map(len, words)), accumulate(len(word.encode()) for word in words))
+        return len(tokens), {
+            end: n_before[size]
+            for end, size in ends
+            if is_wanted(end) and end <= last and size in n_before
+        }
+
+
+_TOKENIZERS = {".model": _PieceTokenizer, ".json": _SplittingTokenizer, ".tiktoken": _RankTokenizer}
 
 
 def count_tokens(
@@ -97,9 +125,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add `n_tokens`: as many as the tokenizer gives for the whole `text`, without added ones.
 
-    `tokenizer_file` is a SentencePiece `.model` or a `tokenizers` `.json`. It is read here and sent
-    to the executors. A text that fits one chunk is counted where it lies, and only longer ones are
-    shuffled. A stretch without any stable boundary ends up in one chunk, however long it is.
+    `tokenizer_file` is a SentencePiece `.model`, a `tokenizers` `.json`, or `.tiktoken` ranks that
+    split by `_RANK_PATTERN`. It is read here and sent to the executors. A text that fits one chunk
+    is counted where it lies, and only longer ones are shuffled. A stretch without any stable
+    boundary ends up in one chunk, however long it is.
 
     A null or empty text has no tokens. Each row is counted by its text alone, so null and repeated
     ids, repeated rows and empty tables need no care. Other columns pass through, but for one named
@@ -107,7 +136,7 @@ def count_tokens(
     """
     path = Path(tokenizer_file)
     if path.suffix not in _TOKENIZERS or not 0 < overlap_chars <= chunk_chars:
-        raise ValueError("give a .model or .json file, and an overlap from 1 to the chunk's size")
+        raise ValueError(f"give one of {list(_TOKENIZERS)}, and an overlap from 1 to a whole chunk")
     kind = _TOKENIZERS[path.suffix]
     shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_bytes()})
 

@@ -1,10 +1,12 @@
 import os
 import random
+from base64 import b64decode
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from plumbline.llm import queries, token_counts
@@ -13,6 +15,8 @@ from tests.comparison import assert_rows, data_dir, rows_of
 from tests.llm import corpora
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
+RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["the", "ing", "A", " ", " ", "  ", "\n", "'", "ll", "é", "é", "漢", "😀", "𠀀", "7", "."]
 SPECIAL = ["<s>", "</s>", "▁", "<|endoftext|>", "<|startoftext|>", "<0x41>"]
 
@@ -25,6 +29,11 @@ def whole_counts(name: str, texts: list) -> list[int]:
     texts = [text or "" for text in texts]
     if name.endswith(".model"):
         return list(map(len, SentencePieceProcessor(model_file=path_of(name)).encode(texts)))
+    if name.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path_of(name)).read_bytes().splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        encoding = Encoding(name, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return list(map(len, encoding.encode_ordinary_batch(texts)))
     tokenizer = Tokenizer.from_file(path_of(name))
     return list(map(len, tokenizer.encode_batch(texts, add_special_tokens=False)))
 
@@ -42,7 +51,7 @@ def overlaps(monkeypatch) -> list[int]:
     return used
 
 
-@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("name", FILES + RANK_FILES)
 def test_spliced_counts_equal_those_of_whole_texts(spark, name):
     dice = random.Random(3)
 
@@ -98,4 +107,4 @@ def test_null_and_repeated_ids_clashing_columns_and_an_empty_table(spark):
     assert_rows(rows_of(found, "doc_id", "text", "row", "a.b", "n_tokens"), expected)
     assert count_tokens(docs.limit(0), path_of(FILES[0])).isEmpty()
     with pytest.raises(ValueError, match="json"):
-        count_tokens(docs, path_of("byte_bpe_50k.tiktoken"))
+        count_tokens(docs, path_of("vocabulary.txt"))
