@@ -16,7 +16,8 @@ from plumbline.llm.words import NOT_ALPHANUMERIC, split_words
 
 _IMPACT_BITS = 20
 _IMPACT_MASK = (1 << _IMPACT_BITS) - 1
-_PAIRS_PER_STEP = 1024
+# Pairs are intersected in a table of impacts by term and document that has at most this many cells.
+_TABLE_CELLS = 1 << 19
 
 
 class Bm25(NamedTuple):
@@ -104,14 +105,18 @@ class Shard(NamedTuple):
 
         def joint_maxima(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             longer, shorter = np.divmod(some, len(terms))
-            second = ranges(offsets[shorter], list_lengths[shorter])
-            pair = owners_of(list_lengths[shorter])
-            wanted = longer[pair] * n_docs + docs[second]
-            first = postings.searchsorted(wanted)
-            both = postings.take(first, mode="clip") == wanted
-            return _unbeaten(pair[both], impacts[first[both]], impacts[second[both]], len(some))
-
-        steps = np.split(pairs, range(_PAIRS_PER_STEP, len(pairs), _PAIRS_PER_STEP))
+            tabled, row = np.unique(longer, return_inverse=True)
+            table = np.zeros(len(tabled) * n_docs, np.int32)
+            own = ranges(offsets[tabled], list_lengths[tabled])
+            table[owners_of(list_lengths[tabled]) * n_docs + docs[own]] = impacts[own]
+
+            lengths = list_lengths[shorter]
+            second = ranges(offsets[shorter], lengths)
+            first = table[np.repeat(row * n_docs, lengths) + docs[second]]
+            return _unbeaten(*_contenders(first, impacts[second], lengths), len(some))
+
+        per_step = max(_TABLE_CELLS // n_docs, 1)
+        steps = np.split(pairs, range(per_step, len(pairs), per_step))
         lists = map(np.concatenate, zip(*map(joint_maxima, steps)))
         maxima = _maxima(impacts, list_lengths)
         return cls(terms, list_lengths, maxima, words.counts, docs, counts, pairs, *lists)
@@ -195,6 +200,20 @@ def _neighbours(owners: np.ndarray, places: np.ndarray, n_terms: int) -> np.ndar
     return np.where(np.diff(owners, prepend=-1) == 0, np.roll(places, 1) * n_terms + places, -1)
 
 
+def _contenders(first: np.ndarray, second: np.ndarray, lengths: np.ndarray) -> tuple:
+    """The pair and impacts of the entries that have both terms and may be unbeaten.
+
+    A pair's entry with the greatest sum beats nearly all others, which spares sorting them.
+    """
+    by_sum = ((first + second) << _IMPACT_BITS | second) * (first > 0)
+    leaders = np.maximum.reduceat(by_sum, offsets_of(lengths)[:-1])
+    best_second = leaders & _IMPACT_MASK
+    best_first = (leaders >> _IMPACT_BITS) - best_second
+    beyond = (first >= np.repeat(best_first, lengths)) | (second > np.repeat(best_second, lengths))
+    kept = np.flatnonzero(beyond & (first > 0))
+    return lengths.cumsum().searchsorted(kept, "right"), first[kept].astype(np.int64), second[kept]
+
+
 def _unbeaten(pair: np.ndarray, first: np.ndarray, second: np.ndarray, n_pairs: int) -> tuple:
     """How many entries of each pair no other beats in both impacts, and their packed impacts."""
     falling = (_IMPACT_MASK - first) << _IMPACT_BITS | (_IMPACT_MASK - second)

@@ -110,3 +110,25 @@ def test_a_term_that_every_document_has_scores_nothing_and_tiny_texts_fill_shard
     found = write_search_index(docs, str(tmp_path), asked).search(asked)
     expected = [(2, 1, 0), (2, 2, 65_535), (2, 3, 131_070)]
     assert_rows(rows_of(found, "item_id", "rank", "doc_id"), expected)
+
+
+@pytest.mark.parametrize("table_cells", [1, 1 << 19])
+def test_a_pair_list_has_exactly_the_unbeaten_impacts_of_its_intersection(monkeypatch, table_cells):
+    monkeypatch.setattr("plumbline.llm.postings._TABLE_CELLS", table_cells)
+    dice, vocabulary = random.Random(6), [f"w{number}" for number in range(40)]
+
+    def text(longest: int) -> str:
+        chances = [1 / rank**2 for rank in range(1, len(vocabulary) + 1)]
+        return " ".join(dice.choices(vocabulary, chances, k=dice.randint(1, longest)))
+
+    texts, scoring = [text(60) for _ in range(300)] * 2, Bm25(600, 18_000, 8, 90)
+    expected = Queries.of(pa.array([" ".join(dice.sample(vocabulary, 4)) for _ in range(200)]))
+    shard = Shard.of(pa.array(texts), scoring, expected)
+    counted, damping = [Counter(each.split()) for each in texts], scoring.damping(shard.doc_lengths)
+    assert shard.pair_lengths.min() == 0 and shard.pair_lengths.max() > 2
+    for pair, stored in zip(shard.pairs, np.split(shard.pair_impacts, shard.pair_lengths.cumsum())):
+        terms = shard.terms.take(list(divmod(pair, len(shard.terms)))).to_pylist()
+        counts = np.array([[each[term] for term in terms] for each in counted])
+        both = set(map(tuple, scoring.impacts(counts, damping[:, None])[counts.all(axis=1)]))
+        unbeaten = [(a, b) for a, b in both if sum(c >= a and d >= b for c, d in both) == 1]
+        assert sorted(divmod(entry, 1 << 20) for entry in stored) == sorted(unbeaten)
