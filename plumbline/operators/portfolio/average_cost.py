@@ -59,7 +59,7 @@ def average_cost_ledger(trades: DataFrame) -> DataFrame:
 
 
 def gains_by_method(lot_gains: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per portfolio whose imports closed anything: the gain first in, first out and at average cost.
+    """Per portfolio whose imports closed anything: its gain by lots and at average cost.
 
     `lot_gains` are the `realized_gains` of the ledger's trades. So that the two sums compare, both
     leave out the `n_unpriced` of the `n_closing` trades whose gain either method can't tell.

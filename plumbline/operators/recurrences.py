@@ -21,8 +21,8 @@ def with_values_before(
 ) -> DataFrame:
     """Add, under each name, the value that its `(keep, add)` steps have reached before each row.
 
-    Values start at 0 and run through all rows in a unique `order`. A group starts afresh by a `keep`
-    of 0 in its first row. Steps must be finite and not null.
+    Values start at 0 and run through all rows in a unique `order`. A group starts afresh by a
+    `keep` of 0 in its first row. Steps must be finite and not null.
     """
     n_blocks = parallelism(rows.sparkSession)
     keep, add = (F.array(*parts).cast("array<double>") for parts in zip(*steps.values()))

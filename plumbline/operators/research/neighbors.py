@@ -64,7 +64,7 @@ class _Shells(NamedTuple):
     n_blocks: np.ndarray
 
     def least_angles(self, sketch: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
-        """From a sketch and its angles to the pivots: per shell, the least that a member can have."""
+        """From a sketch and its angles to the pivots: per shell, the least angle to any member."""
         angle = to_pivots[self.cell]
         # Members are nearer to their own pivot than to the vector's.
         to_border = (angle - to_pivots.min()) / 2
