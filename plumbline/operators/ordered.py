@@ -24,6 +24,11 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     return checkpointed(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
+def of_block(values: Sequence[float]) -> Column:
+    """The value of a row's block, from a list that has one for every block."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")[F.col(BLOCK)]
+
+
 def with_sums_before(
     rows: DataFrame,
     key: Sequence[str],

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.operators.ordered import BLOCK, in_blocks
+from plumbline.operators.ordered import BLOCK, in_blocks, of_block
 from plumbline.operators.research.timing import timing_payoffs
 from plumbline.session import checkpointed, parallelism
 from plumbline.settings import TimingSettings
@@ -92,21 +92,17 @@ def with_q_values(tests: DataFrame, key: Sequence[str]) -> DataFrame:
 
     sizes = dict(ordered.groupBy(BLOCK).count().collect())
     *n_before, n_tests = accumulate((sizes.get(block, 0) for block in blocks), initial=0)
-    ranked = ordered.withColumn("rank", _of_block(n_before) + F.row_number().over(rising))
+    ranked = ordered.withColumn("rank", of_block(n_before) + F.row_number().over(rising))
     scaled = ranked.withColumn("q_value", p_value * n_tests / F.col("rank"))
 
     minima = dict(scaled.groupBy(BLOCK).min("q_value").collect())
     backwards = accumulate((minima.get(block, 1.0) for block in blocks[:0:-1]), min, initial=1.0)
     from_the_end = Window.partitionBy(BLOCK).orderBy(F.desc("rank"))
-    q_value = F.least(F.min("q_value").over(from_the_end), _of_block([*backwards][::-1]))
+    q_value = F.least(F.min("q_value").over(from_the_end), of_block([*backwards][::-1]))
     tested = scaled.select(*tests.columns, q_value.alias("q_value"))
     return tested.unionByName(tests.where(p_value.isNull()), allowMissingColumns=True)
 
 
-def _of_block(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")[F.col(BLOCK)]
-
-
 def _normal_tail(score: str) -> Column:
     """The probability that a standard normal exceeds the score. Spark has no error function."""
 

@@ -86,7 +86,7 @@ def timing_payoffs(daily: DataFrame, settings: TimingSettings = TimingSettings()
 
     Every observation after the first `min_obs` is a test day. There are no trading costs.
     """
-    day = F.struct("obs_no", "return", "log_level", "total_losses")
+    day = F.struct("obs_no", "trade_date", "return", "log_level", "total_losses")
     series = (
         with_running_growth(daily)
         .groupBy("benchmark_id")
@@ -99,12 +99,13 @@ def timing_payoffs(daily: DataFrame, settings: TimingSettings = TimingSettings()
         .withColumn("positions", F.transform(test_days, _position))
         .select("*", F.posexplode("positions").alias("at", "position"))
     )
-    payoff = F.col("position") * F.col("days")[F.col("at") + settings.min_obs]["return"]
+    tested = F.col("days")[F.col("at") + settings.min_obs]
     return tests.select(
         "benchmark_id",
         F.col("horizon").cast("bigint"),
         "at",
-        payoff.alias("payoff"),
+        tested["trade_date"].alias("trade_date"),
+        (F.col("position") * tested["return"]).alias("payoff"),
         (F.col("position") != F.get("positions", F.col("at") - 1)).alias("switched"),
     )
 
