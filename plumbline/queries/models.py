@@ -11,17 +11,19 @@ from plumbline.operators.research import (
     allocation,
     forecast,
     neighbors,
+    proxies,
     risk,
     risk_parity,
     significance,
     similarity,
+    step_down,
     structure,
     timing,
 )
 from plumbline.plans.allocation_proposals import run_saa_proposals
 from plumbline.plans.risk_metrics import run_risk_metrics
 from plumbline.queries import DEFAULT_AS_OF
-from plumbline.session import scratch_folder
+from plumbline.session import scratch_folder, written
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -37,9 +39,13 @@ def _class_returns(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame
     return returns.class_returns(*_inputs(spark, data_dir), as_of)
 
 
-def _unit_vectors(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def _plausible_returns(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     feed = Warehouse(spark, data_dir).table("benchmark_returns")
-    return unit_vectors(returns.without_extremes(returns.current_returns(feed, as_of)), as_of)
+    return returns.without_extremes(returns.current_returns(feed, as_of))
+
+
+def _unit_vectors(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return unit_vectors(_plausible_returns(spark, data_dir, as_of), as_of)
 
 
 def volatility(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -117,6 +123,18 @@ def nearest_benchmarks(
     return neighbors.NearestNeighbors(_unit_vectors(spark, data_dir, as_of)).neighbors()
 
 
+def proxy_fits(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How well each of those peers has tracked its benchmark over the last year."""
+    peers = written(nearest_benchmarks(spark, data_dir, as_of))
+    return proxies.proxy_fits(_plausible_returns(spark, data_dir, as_of), peers, as_of)
+
+
+def proxy_returns(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Estimates from those peers for the last year's missing, late and extreme returns."""
+    peers = written(nearest_benchmarks(spark, data_dir, as_of))
+    return proxies.proxy_returns(_plausible_returns(spark, data_dir, as_of), peers, as_of)
+
+
 def statistical_risk_factors(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -160,6 +178,13 @@ def timing_signal_significance(
     return significance.timing_signal_significance(_member_returns(spark, data_dir, as_of))
 
 
+def timing_signal_step_down(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Which of them beat the luckiest signal, when whole months are flipped for all at once."""
+    return step_down.timing_signal_step_down(_member_returns(spark, data_dir, as_of))
+
+
 def factor_timing_forecast(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -165,6 +165,34 @@ TIMING_SIGNAL_SIGNIFICANCE = f"""
     FROM ranked
 """
 
+TIMING_SIGNAL_STEP_DOWN = f"""
+    WITH {_PAYOFFS},
+    months AS (
+        SELECT benchmark_id, horizon, year(trade_date) * 12 + month(trade_date) AS period,
+               sum(payoff) AS payoff
+        FROM payoffs GROUP BY 1, 2, 3),
+    scores AS (
+        SELECT benchmark_id, horizon, count(*) AS n_periods, avg(payoff) AS mean_payoff,
+               sqrt(sum(payoff * payoff)) AS norm,
+               CASE WHEN n_periods >= 12 AND norm > 0 THEN sum(payoff) / norm END AS score
+        FROM months GROUP BY 1, 2),
+    coins AS (
+        SELECT period, draw, if(sha256(draw || ':' || period) < '8', 1, -1) AS coin
+        FROM (SELECT DISTINCT period FROM months), range(999) AS draws(draw)),
+    draws AS (
+        SELECT benchmark_id, horizon, score,
+               max(sum(coin * payoff / norm)) OVER (PARTITION BY draw ORDER BY score) AS luckiest
+        FROM months JOIN scores USING (benchmark_id, horizon) JOIN coins USING (period)
+        WHERE score IS NOT NULL GROUP BY benchmark_id, horizon, score, draw),
+    chances AS (
+        SELECT benchmark_id, horizon,
+               (1 + count(*) FILTER (luckiest >= score - 1e-9)) / 1000 AS chance
+        FROM draws GROUP BY 1, 2)
+    SELECT * EXCLUDE (norm, chance), max(chance) OVER (ORDER BY score DESC NULLS FIRST) AS p_value,
+           (p_value <= 0.05e0) IS TRUE AS significant
+    FROM scores LEFT JOIN chances USING (benchmark_id, horizon)
+"""
+
 NEAREST_BENCHMARKS = f"""
     WITH {LOCAL_FEED},
     recent AS (
@@ -185,3 +213,36 @@ NEAREST_BENCHMARKS = f"""
         PARTITION BY benchmark_id ORDER BY round(similarity, 10) DESC, neighbor_id)
     QUALIFY rank <= 5
 """
+
+_PROXY_FITS = f"""
+    {LOCAL_FEED},
+    last_year AS (SELECT * FROM local_returns WHERE abs(r) <= 0.3e0 AND trade_date > {AS_OF} - 365),
+    peer_days AS (
+        SELECT n.benchmark_id, rank, neighbor_id, p.trade_date, p.r AS peer, own.r AS own
+        FROM ({NEAREST_BENCHMARKS}) n JOIN last_year p ON p.benchmark_id = neighbor_id
+        LEFT JOIN last_year own
+               ON own.benchmark_id = n.benchmark_id AND own.trade_date = p.trade_date),
+    estimates AS (
+        SELECT *, regr_intercept(own, peer) OVER pair AS alpha,
+               regr_slope(own, peer) OVER pair AS beta, alpha + beta * peer AS estimate
+        FROM peer_days WINDOW pair AS (PARTITION BY benchmark_id, rank)),
+    fits AS (
+        SELECT benchmark_id, rank, neighbor_id, count(own) AS n_shared, max(alpha) AS alpha,
+               max(beta) AS beta, corr(own, peer) ** 2 AS r_squared,
+               sqrt(sum((own - estimate) ** 2) / (n_shared - 2)) AS std_error
+        FROM estimates GROUP BY 1, 2, 3)
+"""
+
+PROXY_FITS = f"WITH {_PROXY_FITS} SELECT * FROM fits"
+
+PROXY_RETURNS = f"""
+    WITH {_PROXY_FITS},
+    spans AS (
+        SELECT benchmark_id, min(trade_date) AS first_day, max(trade_date) AS last_day
+        FROM last_year GROUP BY 1)
+    SELECT benchmark_id, trade_date, neighbor_id, estimate, std_error,
+           trade_date > last_day AS is_late
+    FROM estimates JOIN fits USING (benchmark_id, rank, neighbor_id) JOIN spans USING (benchmark_id)
+    WHERE own IS NULL AND trade_date > first_day AND n_shared >= 63 AND r_squared >= 0.25e0
+    QUALIFY row_number() OVER (PARTITION BY benchmark_id, trade_date ORDER BY rank) = 1
+"""
