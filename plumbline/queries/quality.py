@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.operators.benchmarks import audits, breaks, quality
+from plumbline.operators.benchmarks import audits, break_causes, breaks, quality
 from plumbline.operators.research import coverage
-from plumbline.operators.returns import current_returns
+from plumbline.operators.returns import current_returns, current_usd_returns
 from plumbline.plans.benchmark_analytics import publish_health_board
 from plumbline.queries import DEFAULT_AS_OF
-from plumbline.session import scratch_folder
+from plumbline.session import scratch_folder, written
 from plumbline.sources.warehouse import Warehouse
 
 
@@ -78,3 +78,19 @@ def return_feed_breaks(
     """Each benchmark's history, split wherever the scale of its returns changes."""
     feed = Warehouse(spark, data_dir).table("benchmark_returns")
     return breaks.return_feed_breaks(current_returns(feed, as_of))
+
+
+def feed_break_causes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Whether each of those breaks is a fault of the feed, a market event or a new regime."""
+    return break_causes.break_causes(*_segments_and_feeds(spark, data_dir, as_of))
+
+
+def repaired_returns(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every return, with values in percent rescaled and frozen stretches withheld."""
+    return break_causes.repaired_returns(*_segments_and_feeds(spark, data_dir, as_of))
+
+
+def _segments_and_feeds(spark: SparkSession, data_dir: str, as_of: date) -> list[DataFrame]:
+    local, usd = Warehouse(spark, data_dir).tables("benchmark_returns", "benchmark_returns_fx")
+    daily = written(current_returns(local, as_of))
+    return [written(breaks.return_feed_breaks(daily)), daily, current_usd_returns(usd, as_of)]

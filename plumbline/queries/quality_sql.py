@@ -163,3 +163,77 @@ VENDOR_REVISION_IMPACT = f"""
            {compounded("published")} AS first_return, {compounded("revised")} AS current_return
     FROM versions GROUP BY 1, 2 HAVING n_revised > 0
 """
+
+
+def _confirms(witness: str, ratio: str) -> str:
+    return f"(ln(nullif({witness}, 0)) / nullif(ln(nullif({ratio}, 0)), 0) >= 0.5e0) IS TRUE"
+
+
+# SQL can't search for breaks, so the next two statements take them from a table `feed_segments`.
+_SEGMENT_EVIDENCE = f"""
+    {LOCAL_FEED}, {USD_FEED},
+    segment_days AS (
+        SELECT benchmark_id, trade_date, segment_no, own.r, usd.r AS usd_r,
+               (own.r = lag(own.r) OVER (PARTITION BY benchmark_id ORDER BY trade_date)) IS TRUE
+               AS repeats
+        FROM local_returns own LEFT JOIN usd_returns usd USING (benchmark_id, trade_date)
+        JOIN feed_segments USING (benchmark_id) WHERE trade_date BETWEEN start_date AND end_date),
+    sizes AS (
+        SELECT benchmark_id, segment_no, min(trade_date) AS break_date, sqrt(avg(r * r)) AS rms,
+               median(abs(r)) AS usual, median(abs(usd_r)) AS usual_usd,
+               avg(repeats::INT) > 0.5 AS is_frozen
+        FROM segment_days GROUP BY 1, 2),
+    ratios AS (
+        SELECT *, rms > lag(rms) OVER series AS is_rise, lag(is_frozen) OVER series AS was_frozen,
+               rms / nullif(lag(rms) OVER series, 0) AS scale_ratio,
+               usual / nullif(lag(usual) OVER series, 0) AS median_ratio,
+               usual_usd / nullif(lag(usual_usd) OVER series, 0) AS second_ratio
+        FROM sizes WINDOW series AS (PARTITION BY benchmark_id ORDER BY segment_no)),
+    evidence AS (
+        SELECT *, CASE WHEN is_frozen OR was_frozen THEN 0
+                       WHEN {_confirms("second_ratio", "median_ratio")} THEN 0
+                       WHEN median_ratio BETWEEN 100 / 3 AND 300 THEN 1
+                       WHEN median_ratio BETWEEN 1 / 300 AND 3 / 100 THEN -1 ELSE 0 END AS unit_step
+        FROM ratios)
+"""
+
+CAUSES_OF_GIVEN_BREAKS = f"""
+    WITH {_SEGMENT_EVIDENCE},
+    reporting AS (SELECT trade_date, count(*) AS n FROM local_returns GROUP BY 1),
+    compared AS (
+        SELECT *, (SELECT count(*) FROM evidence peer
+                   WHERE peer.benchmark_id <> e.benchmark_id AND peer.is_rise = e.is_rise
+                     AND abs(peer.break_date - e.break_date) <= 10)
+                  / (SELECT greatest(max(n) - 1, 1) FROM reporting
+                     WHERE abs(trade_date - e.break_date) <= 10) AS peer_share
+        FROM evidence e WHERE segment_no > 1)
+    SELECT benchmark_id, break_date, scale_ratio, median_ratio, second_ratio, peer_share,
+           CASE WHEN is_frozen THEN 'frozen' WHEN was_frozen THEN 'thawed'
+                WHEN unit_step <> 0 THEN 'units'
+                WHEN NOT ({_confirms("median_ratio", "scale_ratio")}) THEN 'outliers'
+                WHEN peer_share >= 0.1e0 THEN 'market'
+                WHEN {_confirms("second_ratio", "median_ratio")} THEN 'regime'
+                ELSE 'unconfirmed' END AS cause
+    FROM compared
+"""
+
+REPAIRS_OF_GIVEN_BREAKS = f"""
+    WITH {_SEGMENT_EVIDENCE},
+    levels AS (
+        SELECT *, sum(unit_step) OVER (PARTITION BY benchmark_id ORDER BY segment_no) AS level
+        FROM evidence),
+    units AS (
+        SELECT *, 100 ** (level - min(level) OVER (PARTITION BY benchmark_id)) AS unit FROM levels),
+    judged AS (
+        SELECT *, CASE WHEN is_frozen AND repeats AND segment_no > 1 THEN 'withheld'
+                       WHEN abs(r) > 20 * usual AND abs(r / unit - usd_r) > near
+                            AND abs(r / unit / 100 - usd_r) <= near THEN 'slip'
+                       WHEN unit > 1 THEN 'rescaled' END AS repair
+        FROM (SELECT *, 6 * greatest(median(abs(r / unit - usd_r)) OVER series, 1e-6) AS near
+              FROM segment_days JOIN units USING (benchmark_id, segment_no)
+              WINDOW series AS (PARTITION BY benchmark_id)))
+    SELECT benchmark_id, trade_date, r AS delivered,
+           r / unit / CASE repair WHEN 'withheld' THEN NULL WHEN 'slip' THEN 100 ELSE 1 END
+           AS "return", repair
+    FROM judged
+"""

@@ -53,8 +53,10 @@ def assert_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
-    """The same column names, types and rows as the statement gives."""
+def assert_matches_sql(frame: DataFrame, folder: str, statement: str, **given: DataFrame) -> None:
+    """The same column names, types and rows as the statement gives, with any `given` tables."""
+    for name, rows in given.items():
+        database(str(folder)).register(name, rows.toArrow())
     actual, expected = frame.toArrow(), run_sql(folder, statement)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
