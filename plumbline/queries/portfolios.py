@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.operators.portfolio import (
     actions,
+    crossing,
     exposure,
     marking,
     orders,
@@ -21,7 +22,7 @@ from plumbline.operators.portfolio.imports import current_imports
 from plumbline.plans import end_to_end, household_documents, portfolio_review
 from plumbline.plans.household_loads import positions_table
 from plumbline.queries import DEFAULT_AS_OF
-from plumbline.session import scratch_folder
+from plumbline.session import scratch_folder, written
 from plumbline.sources.household_documents import OK
 from plumbline.sources.warehouse import Warehouse
 
@@ -211,3 +212,13 @@ def symbol_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_share_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebalancing suggestions as orders for whole shares, within each portfolio's limits."""
     return orders.whole_share_orders(*_households(spark, data_dir))
+
+
+def block_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those orders as one per symbol: the shares that cross in house, and those for the market."""
+    return crossing.block_orders(whole_share_orders(spark, data_dir))
+
+
+def crossed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's fair part of the shares that cross in house, and what it leaves to trade."""
+    return crossing.crossed_orders(written(whole_share_orders(spark, data_dir)))

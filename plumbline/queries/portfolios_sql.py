@@ -258,3 +258,38 @@ FUND_LOOK_THROUGH = f"""
     FROM positions JOIN mixes ON origin IS NOT DISTINCT FROM symbol
     WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+# Many sets of orders carry out a rebalancing, so these take theirs from a table `share_orders`.
+_PLACED = """
+    placed AS (
+        SELECT * REPLACE (nullif(upper(trim(symbol, ' ')), '') AS symbol)
+        FROM share_orders WHERE shares > 0),
+    blocks AS (
+        SELECT symbol, count(*) AS n_orders,
+               sum(if(direction = 'Add', shares, 0))::BIGINT AS bought,
+               sum(if(direction = 'Trim', shares, 0))::BIGINT AS sold,
+               if(symbol IS NULL, 0, least(bought, sold)) AS crossed_shares,
+               sum(shares * price) / sum(shares) AS mean_price
+        FROM placed GROUP BY symbol)
+"""
+
+BLOCKS_OF_GIVEN_ORDERS = f"""
+    WITH {_PLACED}
+    SELECT * EXCLUDE (mean_price),
+           CASE WHEN bought > sold THEN 'Add' WHEN bought < sold THEN 'Trim' END AS direction,
+           bought + sold - 2 * crossed_shares AS market_shares, mean_price AS price
+    FROM blocks
+"""
+
+CROSSES_OF_GIVEN_ORDERS = f"""
+    WITH {_PLACED},
+    parts AS (
+        SELECT placed.*, crossed_shares AS got, if(direction = 'Add', bought, sold) AS wanted,
+               shares::HUGEINT * got // wanted AS base, shares::HUGEINT * got % wanted AS rest
+        FROM placed JOIN blocks ON placed.symbol IS NOT DISTINCT FROM blocks.symbol)
+    SELECT holding_id, portfolio_id, symbol, direction, shares,
+           (base + (row_number() OVER (side ORDER BY rest DESC, holding_id)
+                    <= got - sum(base) OVER side)::INT)::BIGINT AS crossed_shares,
+           shares - crossed_shares AS market_shares
+    FROM parts WINDOW side AS (PARTITION BY symbol, direction)
+"""
