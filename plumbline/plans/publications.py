@@ -5,15 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from plumbline.operators.benchmarks.active_return import active_return_attribution
+from plumbline.operators.benchmarks.break_causes import break_causes, repaired_returns
 from plumbline.operators.benchmarks.breaks import return_feed_breaks
 from plumbline.operators.benchmarks.targets import target_weight_drift
 from plumbline.operators.panels import unit_vectors
 from plumbline.operators.portfolio.average_cost import average_cost_ledger, gains_by_method
+from plumbline.operators.portfolio.crossing import block_orders, crossed_orders
 from plumbline.operators.portfolio.lots import inferred_trades, open_lots, realized_gains
 from plumbline.operators.portfolio.orders import whole_share_orders
 from plumbline.operators.research.neighbors import NearestNeighbors
+from plumbline.operators.research.proxies import proxy_fits, proxy_returns
 from plumbline.operators.research.significance import timing_signal_significance
-from plumbline.operators.returns import current_returns, member_returns, without_extremes
+from plumbline.operators.research.step_down import timing_signal_step_down
+from plumbline.operators.returns import (
+    current_returns,
+    current_usd_returns,
+    member_returns,
+    without_extremes,
+)
 from plumbline.session import settings_frame, written
 from plumbline.settings import TimingSettings
 from plumbline.sinks.dated import publish_tables
@@ -41,23 +50,32 @@ def publish_tax_lots(warehouse: Warehouse, as_of: date, output_dir: str) -> Tabl
 
 
 def publish_orders(warehouse: Warehouse, as_of: date, output_dir: str) -> Tables:
-    """Write the orders for whole shares that carry out each portfolio's rebalancing."""
+    """Write the orders for whole shares that rebalance each portfolio, crossed and in blocks."""
     orders = whole_share_orders(*warehouse.tables("holdings", "portfolios"))
-    return publish_tables(output_dir, as_of, orders=orders.where("shares > 0"))
+    stored = publish_tables(output_dir, as_of, orders=orders.where("shares > 0"))
+    blocks, crossed = block_orders(stored["orders"]), crossed_orders(stored["orders"])
+    return stored | publish_tables(output_dir, as_of, block_orders=blocks, crossed_orders=crossed)
 
 
 def publish_feed_breaks(warehouse: Warehouse, as_of: date, output_dir: str) -> Tables:
-    """Write each benchmark's history in segments, split where the scale of its returns changes."""
-    daily = current_returns(warehouse.table("benchmark_returns"), as_of)
-    return publish_tables(output_dir, as_of, feed_segments=return_feed_breaks(daily))
+    """Write where the scale of each benchmark's returns changes, why, and the days to repair."""
+    local, usd = warehouse.tables("benchmark_returns", "benchmark_returns_fx")
+    daily = written(current_returns(local, as_of))
+    stored = publish_tables(output_dir, as_of, feed_segments=return_feed_breaks(daily))
+    evidence = stored["feed_segments"], daily, written(current_usd_returns(usd, as_of))
+    causes, repairs = break_causes(*evidence), repaired_returns(*evidence).dropna(subset="repair")
+    return stored | publish_tables(output_dir, as_of, break_causes=causes, feed_repairs=repairs)
 
 
 def publish_nearest_benchmarks(warehouse: Warehouse, as_of: date, output_dir: str) -> Tables:
-    """Write each benchmark's closest peers, and the share of pairs that the search could skip."""
+    """Write each benchmark's closest peers, how well they track it, and proxies for its gaps."""
     daily = without_extremes(current_returns(warehouse.table("benchmark_returns"), as_of))
     search = NearestNeighbors(unit_vectors(daily, as_of))
     effort = settings_frame(warehouse.spark, [{"pruned_share": search.pruned_share()}])
-    return publish_tables(output_dir, as_of, neighbors=search.neighbors(), neighbor_search=effort)
+    stored = publish_tables(output_dir, as_of, neighbors=search.neighbors(), neighbor_search=effort)
+    peers = stored["neighbors"]
+    fits, proxies = proxy_fits(daily, peers, as_of), proxy_returns(daily, peers, as_of)
+    return stored | publish_tables(output_dir, as_of, proxy_fits=fits, proxy_returns=proxies)
 
 
 def publish_signal_significance(
@@ -65,8 +83,12 @@ def publish_signal_significance(
 ) -> Tables:
     """Write which members' timing signals have paid more than chance would."""
     daily = member_returns(*warehouse.tables("benchmark_returns", "benchmark_universe"), as_of)
-    tests = timing_signal_significance(daily, settings)
-    return publish_tables(output_dir, as_of, signal_significance=tests)
+    return publish_tables(
+        output_dir,
+        as_of,
+        signal_significance=timing_signal_significance(daily, settings),
+        signal_step_down=timing_signal_step_down(daily, settings),
+    )
 
 
 def publish_active_management(warehouse: Warehouse, as_of: date, output_dir: str) -> Tables:

@@ -149,10 +149,10 @@ def test_a_dashboard_has_the_same_rows_as_json_and_csv(spark, odd_folder, tmp_pa
     "job, tables",
     [
         ("tax-lots", ["trades", "realized_gains", "open_lots"]),
-        ("orders", ["orders"]),
-        ("feed-breaks", ["feed_segments"]),
-        ("nearest-benchmarks", ["neighbors", "neighbor_search"]),
-        ("signal-significance", ["signal_significance"]),
+        ("orders", ["orders", "block_orders", "crossed_orders"]),
+        ("feed-breaks", ["feed_segments", "break_causes", "feed_repairs"]),
+        ("nearest-benchmarks", ["neighbors", "neighbor_search", "proxy_fits"]),
+        ("signal-significance", ["signal_significance", "signal_step_down"]),
         ("active-management", ["target_drift", "active_returns"]),
         ("saa-proposals", ["proposed_weights"]),
     ],
