@@ -4,6 +4,10 @@ The index is partitioned by document. Each task turns its texts into `Shard`s wh
 posting is ever shuffled and a term that every document has is no hot key. Queries go to the shards
 in blocks of a bounded size. A task carries each query's threshold from one shard to the next, and
 sends on no more than its best k.
+
+Bounds skip little until the threshold is high, and a task alone sees too few documents to raise it
+far. So a share of the shards is searched first. A query's k-th score there is a floor for its k-th
+score overall, and every other task starts from it.
 """
 
 import json
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import raw_bytes, to_lists
@@ -26,6 +30,7 @@ from plumbline.sinks.files import Folder
 
 SHARD_BYTES = 8 << 20
 QUERY_BLOCK_BYTES = 2 << 20
+PILOT_SHARE = 0.125
 
 _MANIFEST = "manifest.json"
 # A query counts as at least this many bytes, for the hits that a task keeps for it.
@@ -56,7 +61,11 @@ class SearchIndex:
         self._shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
 
     def search(
-        self, items: DataFrame, k: int = 10, block_bytes: int = QUERY_BLOCK_BYTES
+        self,
+        items: DataFrame,
+        k: int = 10,
+        block_bytes: int = QUERY_BLOCK_BYTES,
+        pilot_share: float = PILOT_SHARE,
     ) -> DataFrame:
         """`item_id, rank, doc_id, score`: each item's `k` best documents that score above 0.
 
@@ -65,16 +74,40 @@ class SearchIndex:
         once, a null `item_id` is an id like any other, and different texts under one id are each
         ranked by themselves. Other columns are ignored. An empty table on either side gives no
         rows.
+
+        Every shard is searched once. `pilot_share` of them go first, which affects only the speed.
         """
         if k < 1:
             raise ValueError("k must be positive")
         blocks = _query_blocks(items, block_bytes)
-        return union_all([staged(self._ranked(block, k)) for block in blocks])
+        return union_all([staged(self._ranked(block, k, pilot_share)) for block in blocks])
 
-    def _ranked(self, items: pa.Table, k: int) -> DataFrame:
-        spark, scoring, n_queries = self._shards.sparkSession, self.scoring, len(items)
+    def _ranked(self, items: pa.Table, k: int, pilot_share: float) -> DataFrame:
+        spark, n_queries = self._shards.sparkSession, len(items)
         queries = Queries.of(items["text"].combine_chunks())
-        weights = scoring.weights(self._n_holders(queries))
+        weights = self.scoring.weights(self._n_holders(queries))
+        best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]
+
+        # Spark applies this to the listing, so neither pass opens the other's files.
+        is_pilot = F.crc32(F.md5("_metadata.file_name")) < pilot_share * 2**32
+        floors = np.ones(n_queries, np.int64)
+        pilot = self._hits(is_pilot, queries, weights, floors.tolist(), k)
+        pilot = staged(top_per_key(pilot, ["query"], best_first, k))
+        reached = pilot.where(F.col("rank") == k).select("query", "score").toArrow()
+        floors.put(*(each.to_numpy() for each in reached.columns))
+        rest = self._hits(~is_pilot, queries, weights, floors.tolist(), k)
+
+        top = top_per_key(rest.union(pilot.drop("rank")), ["query"], best_first, k)
+        named = pa.table({"query": np.arange(n_queries), "item_id": items["item_id"]})
+        return top.join(F.broadcast(spark.createDataFrame(named)), "query").select(
+            "item_id", F.col("rank").cast("int"), "doc_id", "score"
+        )
+
+    def _hits(
+        self, chosen: Column, queries: Queries, weights: np.ndarray, floors: list[int], k: int
+    ) -> DataFrame:
+        """`query, doc_id, score`: each task's best `k` in the chosen shards that reach a floor."""
+        scoring, n_queries = self.scoring, len(floors)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             # Per query: rows of negated score, whether the id is null, and the id; best first.
@@ -83,7 +116,7 @@ class SearchIndex:
                 searcher = ShardSearch(shard, scoring, queries, weights)
                 ids = np.column_stack([doc_ids.is_null(), doc_ids.fill_null(0)])
                 for query, known in enumerate(best):
-                    threshold = -int(known[-1, 0]) if len(known) == k else 1
+                    threshold = -int(known[-1, 0]) if len(known) == k else floors[query]
                     docs, scores = searcher.reaching(query, threshold, k)
                     if len(docs):
                         hits = np.vstack([known, np.column_stack([-scores, ids[docs]])])
@@ -93,12 +126,8 @@ class SearchIndex:
                 owners = np.repeat(np.arange(n_queries), list(map(len, best)))
                 yield owners, pa.array(ids, mask=is_null > 0), -negated
 
-        hits = map_batches(self._shards, search, "query long, doc_id long, score long")
-        top = top_per_key(hits, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-        named = pa.table({"query": np.arange(n_queries), "item_id": items["item_id"]})
-        return top.join(F.broadcast(spark.createDataFrame(named)), "query").select(
-            "item_id", F.col("rank").cast("int"), "doc_id", "score"
-        )
+        shards = self._shards.where(chosen)
+        return map_batches(shards, search, "query long, doc_id long, score long")
 
     def _n_holders(self, queries: Queries) -> np.ndarray:
         """How many documents of the whole corpus have each term. No posting is read for this."""

@@ -62,6 +62,28 @@ def test_logged_and_unforeseen_queries_equal_an_exhaustive_search(
     assert_rows(rows_of(found), exhaustive_search(docs, items, k))
 
 
+def test_a_pilot_spares_other_tasks_most_hits_and_loses_no_tie(spark, tmp_path, monkeypatch):
+    dice, n_hits, hits_of = random.Random(3), [], SearchIndex._hits
+    texts = zipf_texts(dice, 900, 40)
+    texts += texts[:2] * 150
+    docs = list(zip(dice.sample(range(5_000), len(texts)), dice.sample(texts, len(texts))))
+    items = list(enumerate([*zipf_texts(dice, 30, 6), *texts[:2], "w399", "absent"]))
+    asked = corpora.frame(spark, items, "item_id text")
+    index = write_search_index(corpora.frame(spark, docs), str(tmp_path), asked, shard_bytes=1_000)
+
+    def counted(*arguments):
+        hits = hits_of(*arguments)
+        n_hits.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(SearchIndex, "_hits", counted)
+    for share in (0, 0.5, 1):
+        found = index.search(asked, 5, pilot_share=share)
+        assert_rows(rows_of(found), exhaustive_search(docs, items, 5))
+    unprimed, primed, nothing_left = n_hits[1::2]
+    assert nothing_left == 0 < primed < unprimed / 2
+
+
 def test_pair_bounds_skip_more_than_term_maxima_and_find_the_same():
     texts, asked = (
         pa.array([row["text"] for row in corpora.sample_rows(name)])
