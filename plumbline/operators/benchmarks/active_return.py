@@ -3,18 +3,18 @@
 The split is that of Brinson and Fachler (1985), taken day by day and summed over each month.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.dates import month_of
 from plumbline.functions.numeric import or_zero
-from plumbline.operators.benchmarks.attribution import member_day_returns
+from plumbline.operators.benchmarks.attribution import DAYS_OF_MONTH, member_month_returns
 from plumbline.operators.benchmarks.composition import UNKNOWN
 from plumbline.operators.benchmarks.membership import distinct_members, newest_lists
-from plumbline.operators.relational import lookup
-from plumbline.session import checkpointed
+from plumbline.operators.relational import spread
+from plumbline.session import written
 
 
 def broadest_benchmark(constituents: DataFrame) -> str | None:
@@ -36,44 +36,73 @@ def active_return_attribution(
     """
     parent_id = F.lit(parent_id or broadest_benchmark(constituents)).cast("string")
     is_parent = F.col("benchmark_id") == parent_id
-    days = checkpointed(_sector_profiles(constituents, prices, as_of))
-    parent = days.where(is_parent).select("trade_date", F.struct("*").alias("parent"))
-
-    profiles = "sectors", "parent.sectors"
-    either_holds = F.array_union(*map(F.map_keys, profiles))
-    own, theirs = (F.try_element_at(profile, F.col("sector")) for profile in profiles)
-    share = or_zero(own["weight"]) / F.col("weight")
-    parent_share = or_zero(theirs["weight"]) / F.col("parent.weight")
-    parent_return = F.coalesce(theirs["return"], "parent.return")
-    allocation = (share - parent_share) * (parent_return - F.col("parent.return"))
-    selection = share * or_zero(own["return"] - parent_return)
+    months = written(_sector_profiles(constituents, prices, as_of))
+    profile = (F.col(name).alias(f"parent_{name}") for name in ("weights", "returns", "sectors"))
+    # One row per month, with an entry per sector: neither grows with the benchmarks or members.
+    parent = F.broadcast(months.where(is_parent).select("month", *profile))
+
+    def both_trade(at: Column) -> Column:
+        return F.get("weights", at).isNotNull() & F.get("parent_weights", at).isNotNull()
+
+    effects = F.explode(F.map_zip_with("sectors", "parent_sectors", _sector_effects))
     return (
-        lookup(days.where(~is_parent), parent, "trade_date")
-        .withColumn("sector", F.explode(either_holds))
-        .withColumns({"parent_id": parent_id, "month": month_of("trade_date")})
-        .groupBy("benchmark_id", "parent_id", "month", "sector")
-        .agg(F.sum(allocation).alias("allocation"), F.sum(selection).alias("selection"))
+        months.where(~is_parent)
+        .join(parent, "month")
+        .withColumn("days", F.filter(F.lit(list(DAYS_OF_MONTH)), both_trade))
+        .select("benchmark_id", "month", effects.alias("sector", "effects"))
+        .where(F.col("effects").isNotNull())
+        .select("benchmark_id", parent_id.alias("parent_id"), "month", "sector", "effects.*")
     )
 
 
+def _sector_effects(_sector: Column, own: Column, theirs: Column) -> Column:
+    """A sector's two effects over a month's common `days`; null if neither side holds it on one."""
+
+    def share(at: Column) -> Column:
+        return or_zero(own["weights"][at]) / F.get("weights", at)
+
+    def parent_return(at: Column) -> Column:
+        return F.coalesce(theirs["returns"][at], F.get("parent_returns", at))
+
+    def allocation(at: Column) -> Column:
+        parent_share = or_zero(theirs["weights"][at]) / F.get("parent_weights", at)
+        return (share(at) - parent_share) * (parent_return(at) - F.get("parent_returns", at))
+
+    def selection(at: Column) -> Column:
+        return share(at) * or_zero(own["returns"][at] - parent_return(at))
+
+    def summed(effect: Callable[[Column], Column]) -> Column:
+        return F.aggregate("days", F.lit(0.0), lambda so_far, at: so_far + effect(at))
+
+    def either_holds(at: Column) -> Column:
+        return theirs["weights"][at].isNotNull() | own["weights"][at].isNotNull()
+
+    selected = F.when(own.isNotNull(), summed(selection)).otherwise(0.0)
+    effects = F.struct(summed(allocation).alias("allocation"), selected.alias("selection"))
+    return F.when(F.exists("days", either_holds), effects)
+
+
 def _sector_profiles(constituents: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
-    """Per benchmark and day: its `weight` and mean `return`, and the same in a map of `sectors`.
+    """Per benchmark and month: daily `weights` and mean `returns`, and a map of those by `sectors`.
 
-    Members are summed in the task that joins them, so a row has one entry per sector however many
-    members there are.
+    A month's days travel as one array, so no row per day is shuffled. Members are summed only after
+    the shuffle: before it they are laid out by ticker, where hardly two of a task share a group,
+    and summing would just fill its memory.
     """
-    weight = F.col("weight")
-    sums = [
-        F.sum(weight).alias("weight"),
-        (F.sum(weight * F.col("return")) / F.sum(weight)).alias("return"),
-    ]
-    entry = F.struct("sector", F.struct("weight", "return"))
-    return (
-        member_day_returns(constituents, prices, as_of, "sector")
-        .where(weight > 0)
-        .fillna({"sector": UNKNOWN})
-        .groupBy("benchmark_id", "trade_date", "sector")
-        .agg(*sums)
-        .groupBy("benchmark_id", "trade_date")
-        .agg(*sums, F.map_from_entries(F.collect_list(entry)).alias("sectors"))
-    )
+    n_rows = constituents.count()
+
+    def pooled(rows: DataFrame, key: list[str], weights: list[Column], *more: Column) -> DataFrame:
+        totals = [F.sum(weight) for weight in weights]
+        gains = [F.sum(weight * F.get("returns", at)) for at, weight in enumerate(weights)]
+        means = [gain / total for gain, total in zip(gains, totals)]
+        sums = F.array(*totals).alias("weights"), F.array(*means).alias("returns")
+        return spread(rows, *key, n_rows=n_rows).groupBy(*key).agg(*sums, *more)
+
+    key, weight = ["benchmark_id", "month"], F.col("weight")
+    members = member_month_returns(constituents, prices, as_of, "sector")
+    held = members.where(weight > 0).fillna({"sector": UNKNOWN}).drop("ticker")
+    counted = [F.when(F.get("returns", at).isNotNull(), weight) for at in DAYS_OF_MONTH]
+    sectors = pooled(held, [*key, "sector"], counted)
+    entries = F.collect_list(F.struct("sector", F.struct("weights", "returns")))
+    sector_weights = [F.get("weights", at) for at in DAYS_OF_MONTH]
+    return pooled(sectors, key, sector_weights, F.map_from_entries(entries).alias("sectors"))

@@ -22,6 +22,9 @@ from plumbline.operators.returns import DAY_KEY, current_usd_returns
 VALUE_BELOW = 1.0
 CORE_BELOW = 3.0
 
+# The places in an array that has one element for each day of a month.
+DAYS_OF_MONTH = range(31)
+
 _FACT_RATIOS = ("pe_ratio", "revenue_growth")
 
 
@@ -162,16 +165,30 @@ def contributions(
     )
 
 
-def member_day_returns(
+def member_month_returns(
     constituents: DataFrame, prices: DataFrame, as_of: date, *columns: str
 ) -> DataFrame:
-    """Each weighted member's USD `return` on every `trade_date` on which it is in force."""
+    """Each weighted member's daily USD `returns` in a `month`, as an array over `DAYS_OF_MONTH`.
+
+    An element is null if the member has no return on that day, or isn't in force on it.
+    """
+    place, month = F.dayofmonth("trade_date") - 1, F.col("month")
+    by_day = [F.max(F.when(F.col("place") == at, F.col("return"))) for at in DAYS_OF_MONTH]
+    ticker_months = (
+        ticker_returns(prices, as_of)
+        .withColumn("place", place)
+        .groupBy("ticker", month_of("trade_date").alias("month"))
+        .agg(F.array(*by_day).alias("returns"))
+    )
+    first, last = F.col("first_in_force"), F.col("last_in_force")
+    whole_month = (first <= month) & (F.last_day(month) <= last)
+    part = F.transform(
+        "returns", lambda each, at: F.when(F.date_add(month, at).between(first, last), each)
+    )
+    in_force = F.when(whole_month, F.col("returns")).otherwise(part)
     members = member_spans(constituents, "weight", *columns, since=_first_priced(prices))
-    return (
-        _member_months(members, prices, as_of)
-        .select("*", F.inline("days"))
-        .where(F.col("trade_date").between(F.col("first_in_force"), F.col("last_in_force")))
-        .select(*DAY_KEY, "ticker", "weight", *columns, "return")
+    return lookup(_by_month(members, prices, as_of), ticker_months, ["ticker", "month"]).select(
+        "benchmark_id", month, "ticker", "weight", *columns, in_force.alias("returns")
     )
 
 
@@ -207,18 +224,10 @@ def _member_months(members: DataFrame, prices: DataFrame, as_of: date) -> DataFr
         )
     )
     first, last = F.col("first_in_force"), F.col("last_in_force")
-    by_month = (
-        members.where(F.col("weight").isNotNull())
-        .withColumn("first_in_force", F.greatest("as_of_date", _first_priced(prices)))
-        .withColumn("last_in_force", F.least(F.date_sub("valid_until", 1), F.lit(as_of)))
-        .where(first <= last)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), _months_apart(first, last))))
-        .withColumn("month", F.add_months(month_of(first), F.col("offset")))
-    )
     whole_month = (first <= F.col("first_day")) & (F.col("last_day") <= last)
     part = F.filter("days", lambda each: each["trade_date"].between(first, last))["return"]
     return (
-        lookup(by_month, ticker_months, ["ticker", "month"])
+        lookup(_by_month(members, prices, as_of), ticker_months, ["ticker", "month"])
         .withColumn("n_days", F.when(whole_month, F.size("days")).otherwise(F.size(part)))
         .withColumn(
             "return_sum", F.when(whole_month, F.col("month_sum")).otherwise(array_total(part))
@@ -227,6 +236,19 @@ def _member_months(members: DataFrame, prices: DataFrame, as_of: date) -> DataFr
     )
 
 
+def _by_month(members: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
+    """Each weighted member once per `month` from its `first_in_force` to its `last_in_force`."""
+    first, last = F.col("first_in_force"), F.col("last_in_force")
+    return (
+        members.where(F.col("weight").isNotNull())
+        .withColumn("first_in_force", F.greatest("as_of_date", _first_priced(prices)))
+        .withColumn("last_in_force", F.least(F.date_sub("valid_until", 1), F.lit(as_of)))
+        .where(first <= last)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), _months_apart(first, last))))
+        .withColumn("month", F.add_months(month_of(first), F.col("offset")))
+    )
+
+
 def _months_apart(earlier: Column, later: Column) -> Column:
     return F.months_between(month_of(later), month_of(earlier)).cast("int")
 

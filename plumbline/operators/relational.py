@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.session import fits_broadcast, parallelism
 
 ROWS_PER_SLICE = 2_000
+ROWS_PER_TASK = 500_000
 MAX_HOT_KEYS = 10_000
 MAX_PUSHED_KEYS = 1_000
 
@@ -33,12 +34,14 @@ def for_each(frame: DataFrame, name: str, values: Sequence, data_type: str) -> D
     return frame.withColumn(name, F.explode(F.lit(list(values)).cast(f"array<{data_type}>")))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
     """Partition by the keys at full width, ahead of work that is heavy for its input's size.
 
-    Adaptive execution would see only the few bytes and merge the partitions.
+    Adaptive execution would see only the few bytes and merge the partitions. Given about how many
+    rows there are, it is the number of tasks that grows beyond `ROWS_PER_TASK`, not their size.
     """
-    return frame.repartition(parallelism(frame.sparkSession), *keys)
+    n_tasks = max(parallelism(frame.sparkSession), math.ceil(n_rows / ROWS_PER_TASK))
+    return frame.repartition(n_tasks, *keys)
 
 
 def in_fixed_layout(frame: DataFrame, unique_key: Sequence[str], n_tasks: float) -> DataFrame:

@@ -73,6 +73,13 @@ def most_rows_in_a_task(spark: SparkSession, work: Callable[[], object], log_dir
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def shuffled(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> tuple[int, int]:
+    """The rows and the bytes that some work writes to shuffles."""
+    writes = [task["Shuffle Write Metrics"] for task in _task_metrics(spark, work, log_dir)]
+    n_rows = sum(each["Shuffle Records Written"] for each in writes)
+    return n_rows, sum(each["Shuffle Bytes Written"] for each in writes)
+
+
 def _task_metrics(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> list[dict]:
     """The figures of every task of some work, from an event log that is kept just for it."""
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm

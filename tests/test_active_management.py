@@ -4,7 +4,7 @@ from plumbline.operators.benchmarks.active_return import active_return_attributi
 from plumbline.operators.benchmarks.targets import target_weight_drift
 from tests.builders import AS_OF, NAN, day
 from tests.comparison import assert_rows, rows_of
-from tests.plans import AS_IF_LARGE, most_rows_in_a_task, session_settings
+from tests.plans import AS_IF_LARGE, most_rows_in_a_task, session_settings, shuffled
 
 JANUARY, FEBRUARY, MARCH = (day(f"2025-0{month}-01") for month in (1, 2, 3))
 
@@ -43,6 +43,46 @@ def test_allocation_and_selection_add_up_to_the_lead(table):
     assert_rows(rows_of(found, "sector", "allocation", "selection"), expected)
 
 
+def test_a_list_counts_only_on_its_own_days_of_a_month(table):
+    dates = [day(f"2025-03-{each:02d}") for each in (1, 10, 20, 31)]
+    paths = {"flat": (1.0, 1.0, 1.0, 1.0), "up": (1.0, 2.0, 6.0, 24.0)}
+    closes = [(name, *each) for name, path in paths.items() for each in zip(dates, path)]
+    members = [(MARCH, "ALL", "flat", 1, "Cash"), (MARCH, "FUND", "up", 1, "Never")]
+    members += [(dates[1], "FUND", "up", 1, "Early"), (dates[3], "FUND", "up", 1, "Late")]
+    found = active_return_attribution(
+        table("benchmark_constituents", "as_of_date benchmark_id ticker weight sector", *members),
+        table("prices_snapshots", "ticker trade_date adjusted_close", *closes),
+        AS_OF,
+        "ALL",
+    )
+    assert_rows(rows_of(found, "sector", "selection"), [("Cash", 0), ("Early", 1 + 2), ("Late", 3)])
+
+
+def test_attribution_shuffles_months_and_not_days(spark, tmp_path):
+    n_members, n_days = 2_000, 90
+    members = spark.range(n_members).selectExpr(
+        "string(id DIV 20) benchmark_id",
+        "string(id % 20) ticker",
+        "string(id % 20) sector",
+        "1d weight",
+        "DATE '2025-01-01' as_of_date",
+        "date(NULL) next_rebalance_date",
+    )
+    prices = spark.range(20 * n_days).selectExpr(
+        "string(id % 20) ticker",
+        "DATE '2025-01-01' + int(id DIV 20) trade_date",
+        "2 + sin(id) adjusted_close",
+        "1d fx_rate_to_usd",
+        "'B' vendor_batch_id",
+    )
+
+    def work() -> None:
+        assert len(rows_of(active_return_attribution(members, prices, AS_OF))) == 99 * 3 * 20
+
+    n_rows, _ = shuffled(spark, work, tmp_path)
+    assert n_rows < n_members * n_days / 4
+
+
 def test_an_all_world_list_is_compared_across_tasks(spark, tmp_path):
     rows = spark.range(200_000).selectExpr("'ALL' benchmark_id", "string(id) ticker")
     members = rows.selectExpr("*", "DATE '2025-02-01' as_of_date", "2d weight")
