@@ -1,15 +1,17 @@
 """Historical value at risk: today's positions replayed through a window of actual price moves."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 from fractions import Fraction
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import TRADING_DAYS, total
@@ -17,18 +19,23 @@ from plumbline.functions.vectors import pack_rows, to_matrix, unpack_rows
 from plumbline.operators.panels import window_series
 from plumbline.operators.portfolio.valuation import positions
 from plumbline.operators.prices import ticker_returns
-from plumbline.operators.relational import spread
 from plumbline.session import parallelism
 
 TAIL_SHARE = Fraction(1, 20)
 
-# A tile holds up to about 64 MB of returns and 8 MB of positions, whatever the size of the data.
-# While one block holds all symbols, a second shuffle is saved.
-SYMBOLS_PER_BLOCK = 32_000
-POSITIONS_PER_TILE = 250_000
+# A task keeps 12 bytes per position, 120 per portfolio, and 168 per symbol for the dates at hand:
+# about 600 MB for a full tile. While one block holds all symbols, a second shuffle is saved.
+SYMBOLS_PER_BLOCK = 1_000_000
+POSITIONS_PER_TILE = 16_000_000
+PORTFOLIOS_PER_TILE = 2_000_000
 
 _MAX_BLOCKS = 1 << 15
-_PORTFOLIOS_PER_STEP = 64
+_MIN_TILES = 8
+_DATES_PER_STEP = 21
+_STAKES_AT_ONCE = 4096
+# A tile's parcels are read in order of their step: these two, then the returns from step 0 on.
+_SYMBOLS, _STAKES = -2, -1
+_PARCEL_DDL = "block bigint, shard bigint, step bigint, content binary"
 _MEASURES = ("var_95", "expected_shortfall", "pnl_volatility")
 _RESULT_DDL = ", ".join(["portfolio_id bigint", *(f"{name} double" for name in _MEASURES)])
 
@@ -46,6 +53,9 @@ def portfolio_value_at_risk(
     A missing return counts as 0. Joining positions to daily returns would multiply the largest
     table by the window's length, so this is a tiled product of the sparse portfolios-by-symbols
     matrix and the dense symbols-by-dates matrix instead.
+
+    Every tile needs a copy of its block's returns, so tiles must be few and large. They can be,
+    because a task goes through the dates in steps and keeps only each portfolio's running figures.
     """
     moves = ticker_returns(prices, as_of).withColumnRenamed("ticker", "symbol")
     series = window_series(moves, "symbol", as_of, n_dates)
@@ -56,12 +66,18 @@ def portfolio_value_at_risk(
 
     n_blocks = min(math.ceil(n_symbols / symbols_per_block), _MAX_BLOCKS)
     stakes, blocks = dealt_into_tiles(holdings, _as_bytes(series), n_blocks, positions_per_tile)
-    tiles = stakes.groupBy("block", "shard").cogroup(blocks.groupBy("block", "shard"))
+    parcels = stakes.mapInArrow(_stake_parcels, _PARCEL_DDL).union(
+        blocks.mapInArrow(partial(_return_parcels, window=window), _PARCEL_DDL)
+    )
+    # Hashing so few tiles would give some tasks several and others none.
+    spark = holdings.sparkSession
+    task = (F.col("block") * _fewest_shards(spark, n_blocks) + F.col("shard")).cast("int")
+    tiles = parcels.repartitionById(parallelism(spark), task)
+    tiles = tiles.sortWithinPartitions("block", "shard", "step")
     if n_blocks == 1:
-        return _replay(tiles, window, _tail_measures, _RESULT_DDL)
+        return tiles.mapInArrow(partial(_measure_tiles, window=window), _RESULT_DDL)
 
-    parts_ddl = "portfolio_id bigint, pnl binary"
-    parts = _replay(tiles, window, lambda pnl: {"pnl": pack_rows(pnl)}, parts_ddl)
+    parts = tiles.mapInArrow(_tile_parts, "portfolio_id bigint, step bigint, pnl binary")
     in_order = parts.repartition("portfolio_id").sortWithinPartitions("portfolio_id")
     return in_order.mapInArrow(partial(_measure_parts, window=window), _RESULT_DDL)
 
@@ -82,18 +98,21 @@ def dealt_into_tiles(
     """The stakes and the series, each with its `block` of symbols and `shard` of portfolios.
 
     A block gets as many shards as its positions need, and at least its part of the cluster's
-    tasks, so a symbol that everyone holds is spread out. Lots are merged first, so even an omnibus
+    cores, so a symbol that everyone holds is spread out. Lots are merged first, so even an omnibus
     portfolio brings one row per symbol.
     """
     block = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).alias("block")
-    fewest = math.ceil(parallelism(holdings.sparkSession) / n_blocks)
-    n_shards = F.greatest(F.ceil(F.count("*") / positions_per_tile), F.lit(fewest))
+    n_shards = F.greatest(
+        F.ceil(F.count("*") / positions_per_tile),
+        F.ceil(F.approx_count_distinct("portfolio_id") / PORTFOLIOS_PER_TILE),
+        F.lit(_fewest_shards(holdings.sparkSession, n_blocks)),
+    )
     # One row per block: `_MAX_BLOCKS` bounds this broadcast.
     shards = F.broadcast(holdings.groupBy(block).agg(n_shards.alias("n_shards")))
 
     def sharded(rows: DataFrame, shard: Column) -> DataFrame:
         placed = rows.select("*", block).join(shards, "block").withColumn("shard", shard)
-        return spread(placed.drop("n_shards"), "block", "shard")
+        return placed.drop("n_shards")
 
     lots = positions(holdings).groupBy("portfolio_id", "symbol")
     stakes = lots.agg(total("value").alias("value"))
@@ -102,44 +121,154 @@ def dealt_into_tiles(
     return sharded(stakes, own_shard), sharded(series, every_shard)
 
 
-def _replay(
-    tiles: PandasCogroupedOps, window: int, report: Callable[[np.ndarray], dict], schema: str
-) -> DataFrame:
-    """Per tile and portfolio, the columns that `report` makes of its profit or loss by date."""
+def _fewest_shards(spark: SparkSession, n_blocks: int) -> int:
+    """A tile per core, and a few even if the executors have yet to start."""
+    return math.ceil(max(spark.sparkContext.defaultParallelism, _MIN_TILES) / n_blocks)
+
+
+def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that all rows of a piece belong to one tile."""
+    for batch in batches:
+        tiles = batch.select(["block", "shard"]).to_pandas().groupby(["block", "shard"])
+        yield from map(batch.take, tiles.indices.values())
+
+
+def _parcel(tile: pa.RecordBatch, step: int, content: pa.RecordBatch) -> pa.RecordBatch:
+    """Many rows for a tile as one, which Spark sorts in a fraction of the memory."""
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, content.schema) as writer:
+        writer.write_batch(content)
+    address = {"block": tile["block"][:1], "shard": tile["shard"][:1], "step": [step]}
+    return pa.record_batch({**address, "content": [stream.getvalue().to_pybytes()]})
+
+
+def _stake_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stakes in _by_tile(batches):
+        yield _parcel(stakes, _STAKES, stakes.select(["portfolio_id", "symbol", "value"]))
+
+
+def _return_parcels(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The symbols, and their returns step by step. The last step is filled up with zeros."""
+    for series in _by_tile(batches):
+        symbols, returns = series.select(["symbol"]), unpack_rows(series["returns"], window)
+        yield _parcel(series, _SYMBOLS, symbols)
+        filled = np.pad(returns, [(0, 0), (0, -window % _DATES_PER_STEP)])
+        for step, dates in enumerate(np.hsplit(filled, filled.shape[1] // _DATES_PER_STEP)):
+            yield _parcel(series, step, symbols.append_column("returns", pack_rows(dates)))
+
+
+def _replayed_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Iterator]]:
+    """Per tile with any stake: its portfolio ids, and their `_profits`."""
+    parcels = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for _, tile in groupby(parcels, itemgetter("block", "shard")):
+        steps = (
+            (step, (pa.ipc.open_stream(each["content"]).read_next_batch() for each in same))
+            for step, same in groupby(tile, itemgetter("step"))
+        )
+        symbols = pd.Index([], dtype=object)
+        for step, contents in steps:
+            if step == _SYMBOLS:
+                symbols = _symbols_of(pa.Table.from_batches(contents))
+            elif step == _STAKES:
+                ids, *stakes = _sparse_stakes(contents, symbols)
+                yield ids, _profits(steps, symbols, *stakes)
+
+
+def _symbols_of(rows: pa.Table | pa.RecordBatch) -> pd.Index:
+    exact = rows["symbol"].cast(pa.binary())
+    return pd.Index(exact.to_numpy(zero_copy_only=False), dtype=object)
 
-    def replay_tile(stakes: pa.Table, block: pa.Table) -> pa.Table:
-        returns = unpack_rows(block["returns"], window) if len(block) else np.zeros((1, window))
-        stakes = stakes.sort_by("portfolio_id")
-        found = pc.index_in(stakes["symbol"], block["symbol"])
-        row = found.fill_null(0).to_numpy()
-        value = pc.if_else(found.is_valid(), stakes["value"], 0.0).to_numpy()
-        ids, starts = np.unique(stakes["portfolio_id"].to_numpy(), return_index=True)
-        bounds = np.append(starts, len(stakes))
 
-        def step(first: int) -> pa.Table:
-            own = bounds[first : first + _PORTFOLIOS_PER_STEP + 1]
-            held = slice(own[0], own[-1])
-            pnl = np.add.reduceat(returns[row[held]] * value[held, None], own[:-1] - own[0])
-            return pa.table({"portfolio_id": ids[first : first + len(pnl)], **report(pnl)})
+def _sparse_stakes(contents: Iterator[pa.RecordBatch], symbols: pd.Index) -> tuple[np.ndarray, ...]:
+    """The portfolio ids, the bounds of their stakes, and each stake's symbol number and value."""
 
-        steps = [step(first) for first in range(0, len(ids), _PORTFOLIOS_PER_STEP)]
-        return pa.concat_tables(steps).combine_chunks() if steps else pa.table({})
+    def numbered(stakes: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        row = symbols.get_indexer(_symbols_of(stakes)).astype(np.int32)
+        value = np.where(row >= 0, stakes["value"], 0.0)
+        return stakes["portfolio_id"].to_numpy().copy(), row.clip(0), value
 
-    return tiles.applyInArrow(replay_tile, schema)
+    owner, row, value = map(np.concatenate, zip(*map(numbered, contents)))
+    ids, counts = np.unique(owner, return_counts=True)
+    order = np.argsort(owner)
+    return ids, np.append(0, counts.cumsum()), row[order], value[order]
+
+
+def _profits(
+    steps: Iterator, symbols: pd.Index, bounds: np.ndarray, row: np.ndarray, value: np.ndarray
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Each step with each range of a tile's portfolios, and their profit or loss on its dates."""
+    returns = np.zeros((len(symbols), _DATES_PER_STEP))
+    cuts = np.unique(np.searchsorted(bounds, [*range(0, len(row), _STAKES_AT_ONCE), len(row)]))
+    for step, contents in steps:
+        for series in contents:
+            places = symbols.get_indexer(_symbols_of(series))
+            returns[places] = unpack_rows(series["returns"], _DATES_PER_STEP)
+        for first, end in pairwise(cuts):
+            held = slice(bounds[first], bounds[end])
+            moves = returns.take(row[held], axis=0)
+            moves *= value[held, None]
+            yield step, slice(first, end), np.add.reduceat(moves, bounds[first:end] - held.start)
+
+
+def _measure_tiles(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Measure whole portfolios from their worst days, mean and squared deviations so far."""
+    for ids, profits in _replayed_tiles(batches):
+        worst = np.full((len(ids), _tail_size(window)), np.nan)
+        mean, squares = np.zeros((2, len(ids)))
+        for step, own, filled in profits:
+            seen = step * _DATES_PER_STEP
+            pnl = filled[:, : window - seen]
+            added = pnl.shape[1]
+            shift, share = pnl.mean(axis=1) - mean[own], added / (seen + added)
+            squares[own] += pnl.var(axis=1) * added + shift**2 * seen * share
+            mean[own] += shift * share
+            worst[own] = _worst_days(np.hstack([worst[own], pnl]), window)
+        yield _measures(ids, worst, squares / (window - 1))
+
+
+def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each portfolio makes in each step on the symbols of one block."""
+    for ids, profits in _replayed_tiles(batches):
+        # A block may have stakes but no returns. Its portfolios still need a row.
+        for step, own, pnl in _or_nothing_made(profits, len(ids)):
+            steps = np.full(len(pnl), step)
+            yield pa.record_batch({"portfolio_id": ids[own], "step": steps, "pnl": pack_rows(pnl)})
+
+
+def _or_nothing_made(profits: Iterator, n_portfolios: int) -> Iterator:
+    yield next(profits, None) or (0, slice(None), np.zeros((n_portfolios, _DATES_PER_STEP)))
+    yield from profits
 
 
 def _measure_parts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Add up each portfolio's parts and measure it. A batch's last one may go on in the next."""
-    ids, pnl = np.empty(0, dtype=np.int64), np.empty((0, window))
+    shape = math.ceil(window / _DATES_PER_STEP), _DATES_PER_STEP
+
+    def measured(ids: np.ndarray, by_step: np.ndarray) -> pa.RecordBatch:
+        pnl = by_step.reshape(len(ids), math.prod(shape))[:, :window]
+        return _measures(ids, _worst_days(pnl, window), pnl.var(axis=1, ddof=1))
+
+    ids, sums = np.empty(0, dtype=np.int64), np.empty((0, *shape))
     for batch in batches:
-        ids, starts = np.unique(np.append(ids[-1:], batch["portfolio_id"]), return_index=True)
-        pnl = np.add.reduceat(np.vstack([pnl[-1:], unpack_rows(batch["pnl"], window)]), starts)
-        yield pa.record_batch({"portfolio_id": ids[:-1], **_tail_measures(pnl[:-1])})
-    yield pa.record_batch({"portfolio_id": ids[-1:], **_tail_measures(pnl[-1:])})
+        carried = sums[-1:]
+        ids, row = np.unique(np.append(ids[-1:], batch["portfolio_id"]), return_inverse=True)
+        sums = np.vstack([carried, np.zeros((len(ids) - len(carried), *shape))])
+        places = row[len(carried) :], batch["step"].to_numpy()
+        np.add.at(sums, places, unpack_rows(batch["pnl"], _DATES_PER_STEP))
+        yield measured(ids[:-1], sums[:-1])
+    yield measured(ids[-1:], sums[-1:])
+
+
+def _tail_size(window: int) -> int:
+    return math.ceil(window * TAIL_SHARE)
+
+
+def _worst_days(pnl: np.ndarray, window: int) -> np.ndarray:
+    """The lowest values of each row, as many as the tail has; the highest of them comes last."""
+    k = _tail_size(window)
+    return np.partition(pnl, k - 1, axis=1)[:, :k]
 
 
-def _tail_measures(pnl: np.ndarray) -> dict[str, np.ndarray]:
-    k = math.ceil(pnl.shape[1] * TAIL_SHARE)
-    losses = 0.0 - np.partition(pnl, k - 1, axis=1)[:, :k]
-    volatility = pnl.std(axis=1, ddof=1) * math.sqrt(TRADING_DAYS)
-    return dict(zip(_MEASURES, (losses[:, -1], losses.mean(axis=1), volatility)))
+def _measures(ids: np.ndarray, worst: np.ndarray, variance: np.ndarray) -> pa.RecordBatch:
+    figures = 0.0 - worst[:, -1], 0.0 - worst.mean(axis=1), np.sqrt(variance * TRADING_DAYS)
+    return pa.record_batch({"portfolio_id": ids, **dict(zip(_MEASURES, figures))})
