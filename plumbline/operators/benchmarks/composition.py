@@ -13,7 +13,13 @@ from plumbline.operators.benchmarks.membership import (
     newest_lists,
     with_names,
 )
-from plumbline.operators.relational import lookup, salted_lookup, sorted_by, top_per_key
+from plumbline.operators.relational import (
+    lookup,
+    salted_lookup,
+    sorted_by,
+    spread_if_large,
+    top_per_key,
+)
 from plumbline.session import checkpointed
 
 DIMENSIONS = ("sector", "country")
@@ -117,7 +123,8 @@ def constituent_drift(constituents: DataFrame, targets: DataFrame | None = None)
         actual = lookup(constituents, targeted, LIST_KEY).withColumn("is_new", F.lit(True))
         wanted = lookup(targets, targeted, "benchmark_id").withColumn("is_new", F.lit(False))
         sides = actual.select(*wanted.columns).unionByName(wanted)
-        changes = _side_by_side(sides.withColumn("previous_date", F.lit(None).cast("date")))
+        undated = sides.withColumn("previous_date", F.lit(None).cast("date"))
+        changes = _side_by_side(undated, constituents.count() + targets.count())
     change = F.when(~F.col("on_old"), "added").when(~F.col("on_new"), "dropped").otherwise("kept")
     return changes.select(
         "benchmark_id",
@@ -154,13 +161,20 @@ def _changes_since_previous(constituents: DataFrame, lists: DataFrame) -> DataFr
     )
     members = constituents.withColumnRenamed("as_of_date", "list_date")
     same_list = ["benchmark_id", "list_date"]
-    return _side_by_side(salted_lookup(members, compared, same_list, ["ticker"]))
+    sides = salted_lookup(members, compared, same_list, ["ticker"])
+    return _side_by_side(sides, 2 * constituents.count())
+
 
+def _side_by_side(sides: DataFrame, most_rows: int) -> DataFrame:
+    """One row per comparison and ticker. The grouping is an outer join that also drops copies.
 
-def _side_by_side(sides: DataFrame) -> DataFrame:
-    """One row per comparison and ticker. The grouping is an outer join that also drops copies."""
+    It keeps half of its rows or more in memory, and they compress so well that tasks sized by bytes
+    would get millions. So the rows are dealt out by their number first.
+    """
     is_new, weight = F.col("is_new"), F.col("weight")
-    return sides.groupBy(*LIST_KEY, "previous_date", "ticker").agg(
+    key = [*LIST_KEY, "previous_date", "ticker"]
+    dealt = spread_if_large(sides.select(*key, is_new, weight), *key, n_rows=most_rows)
+    return dealt.groupBy(*key).agg(
         F.bool_or(is_new).alias("on_new"),
         F.bool_or(~is_new).alias("on_old"),
         or_zero(F.max(F.when(is_new, weight))).alias("new_weight"),

@@ -44,6 +44,11 @@ def spread(frame: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
     return frame.repartition(n_tasks, *keys)
 
 
+def spread_if_large(frame: DataFrame, *keys: str, n_rows: int) -> DataFrame:
+    """`spread`, unless one task could take all the rows anyway."""
+    return spread(frame, *keys, n_rows=n_rows) if n_rows > ROWS_PER_TASK else frame
+
+
 def in_fixed_layout(frame: DataFrame, unique_key: Sequence[str], n_tasks: float) -> DataFrame:
     """Partition and order rows by their content alone.
 

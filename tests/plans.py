@@ -80,6 +80,11 @@ def shuffled(spark: SparkSession, work: Callable[[], object], log_dir: Path) ->
     return n_rows, sum(each["Shuffle Bytes Written"] for each in writes)
 
 
+def most_memory_in_a_task(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> int:
+    """The most bytes that any task of some work holds for sorting, grouping and joining."""
+    return max(task["Peak Execution Memory"] for task in _task_metrics(spark, work, log_dir))
+
+
 def _task_metrics(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> list[dict]:
     """The figures of every task of some work, from an event log that is kept just for it."""
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm

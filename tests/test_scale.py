@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.operators.benchmarks.composition import constituent_drift, rebalance_turnover
 from plumbline.operators.benchmarks.membership import member_spans, newest_lists, with_names
 from plumbline.operators.portfolio.exposure import symbol_reach
 from plumbline.operators.portfolio.marking import marked_holdings
@@ -34,7 +35,13 @@ from plumbline.sinks.merged import MergedTable
 from plumbline.sources.warehouse import Warehouse
 from tests.builders import instant
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of
-from tests.plans import AS_IF_LARGE, executed_plan, most_rows_in_a_task, session_settings
+from tests.plans import (
+    AS_IF_LARGE,
+    executed_plan,
+    most_memory_in_a_task,
+    most_rows_in_a_task,
+    session_settings,
+)
 
 
 @pytest.fixture
@@ -208,6 +215,23 @@ def test_reports_slice_hot_keys_and_keep_their_rows(spark, monkeypatch, report,
         assert_matches_sql(found, data_dir("sf0.001"), statement)
 
 
+@pytest.mark.parametrize("compare", [rebalance_turnover, constituent_drift])
+def test_longer_lists_are_compared_in_the_same_memory(spark, monkeypatch, tmp_path, compare):
+    def memory(n_rows: int) -> int:
+        folder = f"{tmp_path}/{n_rows}"
+        spark.range(0, n_rows, numPartitions=1).selectExpr(
+            "string(id DIV 2 % 10) benchmark_id",
+            "DATE '2025-01-01' + int(id % 2) as_of_date",
+            "string(id DIV 20) ticker",
+            "1d weight",
+        ).write.parquet(folder)
+        writer = compare(spark.read.parquet(folder)).write.format("noop").mode("overwrite")
+        return most_memory_in_a_task(spark, writer.save, tmp_path)
+
+    monkeypatch.setattr("plumbline.operators.relational.ROWS_PER_TASK", 50_000)
+    assert memory(1_200_000) < 1.5 * memory(200_000)
+
+
 def test_the_fact_table_scans_each_input_once_and_joins_by_month(spark):
     plan = executed_plan(benchmarks.attribution_fact(spark, data_dir("sf0.001")))
     final = plan.split("== Initial Plan ==")[0]
