@@ -25,6 +25,12 @@ def usd_closes(prices: DataFrame, as_of: date | None = None) -> DataFrame:
     return current_prices(prices, as_of, usd_close=in_usd("close_price")).where("usd_close > 0")
 
 
+def merged_usd_closes(prices: DataFrame) -> DataFrame:
+    """The same without a shuffle, from prices that already have one row per ticker and day."""
+    closes = prices.select(*PRICE_KEY, in_usd("close_price").alias("usd_close"))
+    return closes.where("usd_close > 0")
+
+
 def price_returns(prices: DataFrame, as_of: date) -> DataFrame:
     """Local and USD returns from each usable adjusted close to the next."""
     usable = current_prices(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.operators.portfolio.imports import NEGLIGIBLE
 from plumbline.operators.portfolio.marking import last_two_closes, marked_holdings, portfolio_tiles
-from plumbline.operators.prices import usd_closes
+from plumbline.operators.prices import merged_usd_closes
 from plumbline.plans.household_loads import merge_broker_holdings
 from plumbline.plans.market_loads import merge_price_revisions, merge_return_files
 from plumbline.plans.portfolio_review import run_portfolio_review
@@ -37,14 +37,15 @@ def review_merged_book(warehouse: Warehouse, as_of: date, output_dir: str) -> di
         holdings=Location("positions", f"{output_dir}/positions"),
         prices_snapshots=Location("merged", f"{output_dir}/prices"),
     )
+    holdings, prices = merged.tables("holdings", "prices_snapshots")
+    opened = merged.with_frames(holdings=holdings)
 
     def mark_to_market() -> dict[str, DataFrame]:
-        holdings, prices = merged.tables("holdings", "prices_snapshots")
-        marked = marked_holdings(holdings, written(last_two_closes(usd_closes(prices))))
+        marked = marked_holdings(holdings, written(last_two_closes(merged_usd_closes(prices))))
         return publish_tables(output_dir, as_of, tiles=portfolio_tiles(marked))
 
     options = {"with_weights": True, "negligible": NEGLIGIBLE}
-    review = partial(run_portfolio_review, merged, as_of, output_dir, **options)
+    review = partial(run_portfolio_review, opened, as_of, output_dir, **options)
     reviewed, marked = concurrently(warehouse.spark, [review, mark_to_market])
     return reviewed | marked
 

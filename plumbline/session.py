@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.sinks.files import Folder
@@ -84,6 +84,15 @@ def staged(frame: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer for a table that is kept: with Zstandard, unless the session names a codec.
+
+    Spark's default, Snappy, leaves tables of ids and prose about half as large again.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks in a full-width shuffle stage."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.session import concurrently
+from plumbline.session import concurrently, table_writer
 from plumbline.sinks.files import Folder
 
 
@@ -25,7 +25,7 @@ class DatedTable:
     def replace(self, rows: DataFrame, as_of: date) -> DataFrame:
         """Make `rows` the date's whole content, even if there are none, and read them back."""
         rows, draft, partition = rows.drop("as_of"), self._folder.new_draft(), f"as_of={as_of}"
-        rows.write.parquet(self._folder.path(draft))
+        table_writer(rows).parquet(self._folder.path(draft))
         self._folder.swap_in(draft, partition)
         written = self._spark.read.schema(rows.schema).parquet(self._folder.path(partition))
         return written.select(F.lit(as_of).alias("as_of"), "*")
@@ -36,7 +36,7 @@ class DatedTable:
             self.replace(rows, dates[0])
             return
         draft = self._folder.new_draft()
-        rows.write.partitionBy("as_of").parquet(self._folder.path(draft))
+        table_writer(rows).partitionBy("as_of").parquet(self._folder.path(draft))
         for as_of in set(dates):
             self._folder.swap_in(f"{draft}/as_of={as_of}", f"as_of={as_of}")
 

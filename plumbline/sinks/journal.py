@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.relational import latest_per_key, shaped_like
-from plumbline.session import empty_frame
+from plumbline.session import empty_frame, table_writer
 from plumbline.sinks.files import Folder
 
 
@@ -36,7 +36,7 @@ class Journal:
         draft, rows = self._folder.new_draft(), shaped_like(self._empty.drop("batch"), rows)
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(self._partition_by).parquet(self._folder.path(draft))
+        table_writer(rows).partitionBy(self._partition_by).parquet(self._folder.path(draft))
         number = self.last_batch() + 1
         self._folder.move(draft, f"batch={number:010d}")
         return number

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.dates import month_of
 from plumbline.operators.relational import salted_lookup, shaped_like
-from plumbline.session import checkpointed, empty_frame
+from plumbline.session import checkpointed, empty_frame, table_writer
 from plumbline.sinks.files import Folder
 
 MAX_BROADCAST_KEYS = 500_000
@@ -222,5 +222,5 @@ class MergedTable:
         if unchanged is not None:
             content = content.unionByName(placed(unchanged))
         write = f"{base['version'] + 1:010d}-{uuid.uuid4().hex}"
-        content.write.partitionBy(_PARTITION).parquet(self._folder.path(f"data/{write}"))
+        table_writer(content).partitionBy(_PARTITION).parquet(self._folder.path(f"data/{write}"))
         return write, {name.split("=", 1)[1] for name in self._folder.names(f"data/{write}")}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.portfolio.imports import IMPORT_ORDER, imported_holding_id
-from plumbline.operators.relational import salted_lookup
-from plumbline.session import written
+from plumbline.operators.relational import salted_lookup, union_all
+from plumbline.session import fits_broadcast, written
 from plumbline.sinks.files import Folder
 from plumbline.sinks.journal import Journal
 
@@ -41,11 +41,16 @@ class PositionsTable:
         """The positions of every import that was ever added."""
         return self._journal.rows().where(F.col("import_id").isNotNull())
 
-    def read(self) -> DataFrame:
+    def read(self, reused: bool = False) -> DataFrame:
+        """The current positions. If they are `reused`, no shuffle that finds them is repeated."""
         origin = F.struct(*IMPORT_ORDER, "batch")
         newest = written(self.imported().groupBy("portfolio_id").agg(F.max(origin).alias("newest")))
         in_copy = F.col("batch") == self._folder.read_json(_COPY_FILE).get("batch", 0)
-        rows = self._journal.rows().where(in_copy).union(self.imported())
-        marked = salted_lookup(rows, newest, "portfolio_id", ["holding_id"], "left")
-        is_current = F.isnull("newest") | (F.col("newest") == origin)
-        return marked.where(is_current).drop("newest", "batch")
+        copied, by_portfolio = self._journal.rows().where(in_copy), ("portfolio_id", ["holding_id"])
+        # The copy is by far the larger part. It meets only the ids, which fit a broadcast longest.
+        ids = newest.select("portfolio_id", F.lit(True).alias("newest"))
+        kept = salted_lookup(copied, ids, *by_portfolio, "left").where(F.isnull("newest"))
+        imports = salted_lookup(self.imported(), newest, *by_portfolio)
+        parts = kept, imports.where(F.col("newest") == origin)
+        current = union_all(part.drop("newest", "batch") for part in parts)
+        return written(current) if reused and not fits_broadcast(newest) else current

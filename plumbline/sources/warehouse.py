@@ -126,7 +126,7 @@ class Warehouse:
         elif location.kind == "merged":
             stored = read_merged(self.spark, location.address)
         elif location.kind == "positions":
-            stored = PositionsTable(self.spark, location.address).read()
+            stored = PositionsTable(self.spark, location.address).read(reused=True)
         else:
             schema = self._file_schema(name, location)
             reader = self.spark.read.schema(schema).options(**self._options(name, location))

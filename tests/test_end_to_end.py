@@ -3,6 +3,7 @@
 import json
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from plumbline.cli import build_parser, run_job
@@ -11,12 +12,13 @@ from plumbline.plans import benchmark_analytics
 from plumbline.plans.end_to_end import review_merged_book
 from plumbline.queries import loads_sql, portfolios, portfolios_sql, research, streams_sql
 from plumbline.session import checkpointed
+from plumbline.sinks.dated import publish_tables
 from plumbline.sources.formats import READ_OPTIONS
 from plumbline.sources.warehouse import Warehouse
-from tests.builders import AS_OF, day, instant, write_tables
+from tests.builders import AS_OF, day, days_until, instant, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of, run_sql
 from tests.odd_tables import odd_tables
-from tests.plans import stopped_before_writing
+from tests.plans import session_settings, shuffled, stopped_before_writing
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,45 @@ def test_imported_positions_keep_their_ids_and_a_total_of_noise_is_zero(spark, t
     assert rows_of(runs[0]["holdings"], "weight") == [(None,)] * 9
 
 
+def test_a_review_resolves_positions_once_and_leaves_merged_prices_in_place(spark, tmp_path):
+    n_rows, lot = 20_000, {"symbol": "T0", "quantity": 1, "price": 2, "asset_class": "x"}
+    quote = {"close_price": 3, "adjusted_close": 3}
+    upload = {"payload_format": "csv", "payload": "symbol,quantity,price\nT0,1,2"}
+    upload |= {"import_id": 1, "portfolio_id": 0, "received_at": instant("2026-01-05")}
+    folder = write_tables(
+        tmp_path,
+        holdings=[{"holding_id": at, "portfolio_id": at // 1000, **lot} for at in range(n_rows)],
+        prices_snapshots=[
+            {"ticker": f"T{at}", "trade_date": each, **quote}
+            for at in range(20)
+            for each in days_until(AS_OF, n_rows // 20)
+        ],
+        broker_imports=[upload],
+        portfolios=[],
+    )
+
+    def work() -> None:
+        tiles = review_merged_book(Warehouse(spark, folder), AS_OF, f"{tmp_path}/out")["tiles"]
+        assert sorted(rows_of(tiles, "market_value")) == [(3,)] + [(3000,)] * 19
+
+    work()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        n_shuffled, _ = shuffled(spark, work, tmp_path / "log")
+    # The positions meet their imports, their totals and their quotes.
+    assert n_shuffled < 3.5 * n_rows
+
+
+def test_published_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    def codec(session, name: str) -> str:
+        publish_tables(str(tmp_path), AS_OF, **{name: session.range(0, 5, numPartitions=1)})
+        file = next((tmp_path / name).rglob("part-*.parquet"))
+        return pq.read_metadata(file).row_group(0).column(0).compression
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert (codec(spark, "usual"), codec(other, "chosen")) == ("ZSTD", "SNAPPY")
+
+
 def test_research_on_merged_returns_equals_research_on_the_same_feed(spark, tmp_path):
     folder, as_of = data_dir("sf0.01"), day("2026-01-16")
     history = run_sql(folder, loads_sql.MERGE_RETURN_FILES)
