@@ -85,11 +85,12 @@ def marked_holdings(holdings: DataFrame, recent_closes: DataFrame) -> DataFrame:
     return quoted.withColumn("price", F.coalesce("close", "price")).drop("close")
 
 
-def portfolio_tiles(marked: DataFrame) -> DataFrame:
-    """Each portfolio's value and daily profit or loss, from `marked_holdings`."""
+def portfolio_tiles(marked: DataFrame, *more: Column) -> DataFrame:
+    """Each portfolio's value, daily profit or loss and `more` aggregates of `marked_holdings`."""
     quantity = F.col("quantity")
     return marked.groupBy("portfolio_id").agg(
         total(quantity * F.col("price")).alias("market_value"),
         total(quantity * F.col("move")).alias("daily_pnl"),
         F.max("priced_on").alias("priced_on"),
+        *more,
     )

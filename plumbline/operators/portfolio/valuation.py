@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import total
 from plumbline.functions.text import clean_symbol
-from plumbline.operators.relational import never_broadcast, spread, top_per_key
+from plumbline.operators.relational import MAX_HOT_KEYS, never_broadcast, spread, top_per_key
 
 TOP_POSITIONS = 5
 
@@ -27,29 +27,54 @@ def _settled(amount: Column, negligible: float) -> Column:
     return F.when(F.abs(amount) > negligible, amount).otherwise(0.0)
 
 
-def value_holdings(holdings: DataFrame, negligible: float = 0.0) -> DataFrame:
+def value_holdings(
+    holdings: DataFrame, negligible: float = 0.0, totals: DataFrame | None = None
+) -> DataFrame:
     """Every position with its `value`, its portfolio's `total_value`, and its `weight` in that.
 
-    The total is joined back per slice of neighbouring holding ids. Ids are unique, so a huge
-    portfolio has many slices, while a small one usually has a single one. A total within
-    `negligible` of 0 counts as 0.
+    A total within `negligible` of 0 counts as 0. Stored `totals`, which have each portfolio's
+    `n_positions` and `total_value` in one row, are used as they are and save a pass over holdings.
+    """
+    rows = positions(holdings)
+    valued = _with_totals(rows, negligible) if totals is None else _with_stored_totals(rows, totals)
+    weight = F.try_divide("value", "total_value").alias("weight")
+    return valued.select(*holdings.columns, "value", "total_value", weight)
+
+
+def _with_totals(rows: DataFrame, negligible: float) -> DataFrame:
+    """Sum each portfolio's `total_value`, and join it back per slice of neighbouring holding ids.
+
+    Ids are unique, so a huge portfolio has many slices, while a small one usually has a single one.
     """
     key = ["portfolio_id", "slice"]
-    sliced = positions(holdings).withColumn(
-        "slice", F.floor(F.col("holding_id") / _IDS_PER_SLICE) % _MAX_SLICES
-    )
+    sliced = rows.withColumn("slice", F.floor(F.col("holding_id") / _IDS_PER_SLICE) % _MAX_SLICES)
     whole = _settled(F.sum("value").over(Window.partitionBy("portfolio_id")), negligible)
     totals = (
         sliced.groupBy(*key)
         .agg(total("value").alias("value"))
         .select(*key, whole.alias("total_value"))
     )
-    return sliced.join(totals, key, "left").select(
-        *holdings.columns,
-        "value",
-        "total_value",
-        F.try_divide("value", "total_value").alias("weight"),
-    )
+    return sliced.join(totals, key, "left")
+
+
+def _with_stored_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join each portfolio's `total_value`, in as many slices as its `n_positions` call for.
+
+    Only the `MAX_HOT_KEYS` largest portfolios are sliced, which bounds the list of them.
+    """
+    key, size, holding_id = "portfolio_id", F.col("n_positions"), F.col("holding_id")
+    largest = totals.where(size > _IDS_PER_SLICE).orderBy(size.desc(), key).limit(MAX_HOT_KEYS)
+    hot = largest.select(key, F.least(F.ceil(size / _IDS_PER_SLICE), F.lit(_MAX_SLICES)).alias("n"))
+    # Rows without a portfolio match nothing, so they may go anywhere.
+    n_slices = F.coalesce("n", F.when(F.isnull(key), _MAX_SLICES), F.lit(1))
+
+    def sliced(frame: DataFrame, place: Column) -> DataFrame:
+        return frame.join(F.broadcast(hot), key, "left").withColumn("slice", place).drop("n")
+
+    dealt = sliced(rows, F.when(holding_id.isNotNull(), F.pmod(F.xxhash64(holding_id), n_slices)))
+    stored = totals.select(key, "total_value").where(F.isnotnull(key))
+    copied = sliced(stored, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return dealt.join(never_broadcast(copied), [key, "slice"], "left")
 
 
 def asset_allocation(holdings: DataFrame) -> DataFrame:

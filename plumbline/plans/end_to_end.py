@@ -8,6 +8,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.operators.portfolio.imports import NEGLIGIBLE
 from plumbline.operators.portfolio.marking import last_two_closes, marked_holdings, portfolio_tiles
@@ -26,7 +27,8 @@ def review_merged_book(warehouse: Warehouse, as_of: date, output_dir: str) -> di
     """Merge broker imports and vendor prices, then review every portfolio from the result.
 
     Beside the review's tables, whose holdings here have a `weight`, it writes `tiles`: each
-    portfolio at the latest valid prices. Returns the written tables by name.
+    portfolio at the latest valid prices, with the `weight_sum` of its written holdings. Returns the
+    written tables by name.
     """
     loads = [
         partial(merge_broker_holdings, warehouse, output_dir),
@@ -40,14 +42,14 @@ def review_merged_book(warehouse: Warehouse, as_of: date, output_dir: str) -> di
     holdings, prices = merged.tables("holdings", "prices_snapshots")
     opened = merged.with_frames(holdings=holdings)
 
-    def mark_to_market() -> dict[str, DataFrame]:
-        marked = marked_holdings(holdings, written(last_two_closes(merged_usd_closes(prices))))
-        return publish_tables(output_dir, as_of, tiles=portfolio_tiles(marked))
-
     options = {"with_weights": True, "negligible": NEGLIGIBLE}
     review = partial(run_portfolio_review, opened, as_of, output_dir, **options)
-    reviewed, marked = concurrently(warehouse.spark, [review, mark_to_market])
-    return reviewed | marked
+    recent_closes = partial(written, last_two_closes(merged_usd_closes(prices)))
+    reviewed, closes = concurrently(warehouse.spark, [review, recent_closes])
+    # One pass over the written holdings both reprices them and adds up their weights.
+    marked = marked_holdings(reviewed["holdings"], closes)
+    tiles = portfolio_tiles(marked, F.sum("weight").alias("weight_sum"))
+    return reviewed | publish_tables(output_dir, as_of, tiles=tiles)
 
 
 def research_merged_returns(

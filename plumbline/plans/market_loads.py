@@ -137,7 +137,9 @@ def merge_price_revisions(
 
     number = sum((F.when(batch >= cutoff, 1).otherwise(0) for cutoff in cutoffs), F.lit(0))
     set_aside = partial(quarantine.add_distinct, pending.where("reason IS NOT NULL"))
-    increments, _ = concurrently(spark, [pending.select(number).distinct().collect, set_aside])
+    # Without cutoffs all rows are one increment, and the first row shows that there is one.
+    numbers = pending.select(number).distinct() if cutoffs else pending.select(number).limit(1)
+    increments, _ = concurrently(spark, [numbers.collect, set_aside])
 
     load, earlier = [delivery.identity, *cutoffs], prices.progress
     done_through = earlier["increment"] if earlier.get("load") == load else -1

@@ -36,15 +36,14 @@ def run_portfolio_review(
     """
     holdings, portfolios = warehouse.tables("holdings", "portfolios")
     publish = partial(publish_tables, output_dir, as_of)
-    rows = value_holdings(holdings, negligible) if with_weights else positions(holdings)
-    valued = publish(
-        snapshots=portfolio_snapshots(holdings, portfolios, as_of, negligible),
+    reviewed = publish(snapshots=portfolio_snapshots(holdings, portfolios, as_of, negligible))
+    # The written snapshots hold every figure of a portfolio, so none is computed again.
+    snapshots = reviewed["snapshots"]
+    rows = value_holdings(holdings, totals=snapshots) if with_weights else positions(holdings)
+    return reviewed | publish(
         holdings=snapshot_holdings(rows, as_of),
-    )
-    # The written snapshots hold everything else, so the holdings aren't read again.
-    snapshots = valued["snapshots"]
-    return valued | publish(
-        actions=snapshot_actions(snapshots), statements=portfolio_statements(snapshots)
+        actions=snapshot_actions(snapshots),
+        statements=portfolio_statements(snapshots),
     )
 
 

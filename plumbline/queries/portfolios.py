@@ -51,8 +51,7 @@ def merged_book_review_run(
     figures = ["herfindahl_index", "worst_pnl", "projected_value", "n_actions", "market_value"]
     return (
         snapshots.snapshot_headlines(written["snapshots"])
-        .join(written["holdings"].groupBy(key).agg(F.sum("weight").alias("weight_sum")), key)
-        .join(written["tiles"].select(key, "market_value"), key)
+        .join(written["tiles"].select(key, "weight_sum", "market_value"), key)
         .join(imports, key, "left")
         .select(*heading, *figures)
     )

@@ -8,6 +8,7 @@ import pytest
 
 from plumbline.cli import build_parser, run_job
 from plumbline.operators.benchmarks.dashboards import flatten_feed
+from plumbline.operators.portfolio.valuation import portfolio_totals, value_holdings
 from plumbline.plans import benchmark_analytics
 from plumbline.plans.end_to_end import review_merged_book
 from plumbline.queries import loads_sql, portfolios, portfolios_sql, research, streams_sql
@@ -18,7 +19,14 @@ from plumbline.sources.warehouse import Warehouse
 from tests.builders import AS_OF, day, days_until, instant, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, data_dir, rows_of, run_sql
 from tests.odd_tables import odd_tables
-from tests.plans import session_settings, shuffled, stopped_before_writing
+from tests.plans import (
+    AS_IF_LARGE,
+    most_rows_in_a_task,
+    rows_scanned,
+    session_settings,
+    shuffled,
+    stopped_before_writing,
+)
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +118,51 @@ def test_a_review_resolves_positions_once_and_leaves_merged_prices_in_place(spar
     assert n_shuffled < 3.5 * n_rows
 
 
+def test_a_review_reads_positions_and_prices_no_more_often_than_it_must(spark, tmp_path):
+    n_rows, lot = 10_000, {"symbol": "T0", "quantity": 1, "price": 2, "asset_class": "x"}
+    quote = {"close_price": 3, "adjusted_close": 3}
+    folder = write_tables(
+        tmp_path,
+        holdings=[{"holding_id": at, "portfolio_id": at // 1000, **lot} for at in range(n_rows)],
+        prices_snapshots=[
+            {"ticker": f"T{at}", "trade_date": each, **quote}
+            for at in range(100)
+            for each in days_until(AS_OF, n_rows // 100)
+        ],
+        broker_imports=[],
+        portfolios=[],
+    )
+
+    def work() -> None:
+        found = portfolios.merged_book_review_run(spark, folder, AS_OF)
+        assert_rows(rows_of(found, "weight_sum", "market_value"), [(1, 3000)] * 10)
+
+    # Positions: the copy, class totals, largest positions, weights and tiles. Prices: the
+    # quarantine, the merge and the closes, and a first batch to see that there are any.
+    assert rows_scanned(spark, work, tmp_path / "log") < 8.9 * n_rows
+
+
+def test_stored_totals_give_the_same_weights_on_odd_rows(table):
+    lots = [(1, 1, 1, 2.0), (1, 1, 1, 2.0), (2, 1, None, 1.0), (None, 1, 1, 4.0), (3, None, 1, 1.0)]
+    lots += [(4, 2, 1, 1.0), (5, 2, -1, 1.0), (6, 3, None, None)]
+    holdings = table("holdings", "holding_id portfolio_id quantity price", *lots)
+    stored = value_holdings(holdings, totals=portfolio_totals(holdings))
+    assert_rows(rows_of(stored), rows_of(value_holdings(holdings)))
+
+
+def test_an_omnibus_portfolio_meets_its_stored_total_across_tasks(spark, tmp_path):
+    columns = "id holding_id", "0L portfolio_id", "1d quantity", "1d price", "'x' asset_class"
+    holdings = spark.range(200_000).selectExpr(*columns)
+    totals = checkpointed(portfolio_totals(holdings))
+
+    def work() -> None:
+        weights = value_holdings(holdings, totals=totals).groupBy("weight").count()
+        assert rows_of(weights) == [(1 / 200_000, 200_000)]
+
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert most_rows_in_a_task(spark, work, tmp_path) < 40_000
+
+
 def test_published_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
     def codec(session, name: str) -> str:
         publish_tables(str(tmp_path), AS_OF, **{name: session.range(0, 5, numPartitions=1)})
