@@ -13,7 +13,7 @@ from plumbline.functions.numeric import or_zero
 from plumbline.operators.benchmarks.attribution import DAYS_OF_MONTH, member_month_returns
 from plumbline.operators.benchmarks.composition import UNKNOWN
 from plumbline.operators.benchmarks.membership import distinct_members, newest_lists
-from plumbline.operators.relational import spread
+from plumbline.operators.relational import ROWS_PER_TASK, spread
 from plumbline.session import written
 
 
@@ -36,7 +36,7 @@ def active_return_attribution(
     """
     parent_id = F.lit(parent_id or broadest_benchmark(constituents)).cast("string")
     is_parent = F.col("benchmark_id") == parent_id
-    months = written(_sector_profiles(constituents, prices, as_of))
+    months = _sector_profiles(constituents, prices, as_of)
     profile = (F.col(name).alias(f"parent_{name}") for name in ("weights", "returns", "sectors"))
     # One row per month, with an entry per sector: neither grows with the benchmarks or members.
     parent = F.broadcast(months.where(is_parent).select("month", *profile))
@@ -88,21 +88,44 @@ def _sector_profiles(constituents: DataFrame, prices: DataFrame, as_of: date) ->
     A month's days travel as one array, so no row per day is shuffled. Members are summed only after
     the shuffle: before it they are laid out by ticker, where hardly two of a task share a group,
     and summing would just fill its memory.
-    """
-    n_rows = constituents.count()
-
-    def pooled(rows: DataFrame, key: list[str], weights: list[Column], *more: Column) -> DataFrame:
-        totals = [F.sum(weight) for weight in weights]
-        gains = [F.sum(weight * F.get("returns", at)) for at, weight in enumerate(weights)]
-        means = [gain / total for gain, total in zip(gains, totals)]
-        sums = F.array(*totals).alias("weights"), F.array(*means).alias("returns")
-        return spread(rows, *key, n_rows=n_rows).groupBy(*key).agg(*sums, *more)
 
+    That one shuffle brings a benchmark's whole month together, so its sectors need no second one.
+    Only a benchmark that is too large for a task goes there sector by sector, and is merged later.
+    """
+    n_rows, large = _benchmark_sizes(constituents)
     key, weight = ["benchmark_id", "month"], F.col("weight")
     members = member_month_returns(constituents, prices, as_of, "sector")
     held = members.where(weight > 0).fillna({"sector": UNKNOWN}).drop("ticker")
+    is_large = F.col("benchmark_id").isin(large)
+    part = [*key, "part"] if large else key
+    dealt = spread(held.withColumn("part", F.when(is_large, F.col("sector"))), *part, n_rows=n_rows)
     counted = [F.when(F.get("returns", at).isNotNull(), weight) for at in DAYS_OF_MONTH]
-    sectors = pooled(held, [*key, "sector"], counted)
+    parts = written(_profiles(_pooled(dealt, [*part, "sector"], counted), part).drop("part"))
+    if not large:
+        return parts
+    apart = parts.where(is_large).select(*key, F.explode("sectors").alias("sector", "sums"))
+    merged = _profiles(apart.select(*key, "sector", "sums.*"), key)
+    return parts.where(~is_large).unionByName(merged)
+
+
+def _benchmark_sizes(constituents: DataFrame) -> tuple[int, list[str]]:
+    """The number of rows, and the benchmarks that alone fill a task: at most one for each task."""
+    large = F.collect_list(F.when(F.col("count") > ROWS_PER_TASK, F.col("benchmark_id")))
+    n_rows, names = constituents.groupBy("benchmark_id").count().agg(F.sum("count"), large).first()
+    return n_rows or 0, names
+
+
+def _profiles(sectors: DataFrame, key: list[str]) -> DataFrame:
+    """The sectors of each key pooled, and beside that as a map."""
     entries = F.collect_list(F.struct("sector", F.struct("weights", "returns")))
-    sector_weights = [F.get("weights", at) for at in DAYS_OF_MONTH]
-    return pooled(sectors, key, sector_weights, F.map_from_entries(entries).alias("sectors"))
+    weights = [F.get("weights", at) for at in DAYS_OF_MONTH]
+    return _pooled(sectors, key, weights, F.map_from_entries(entries).alias("sectors"))
+
+
+def _pooled(rows: DataFrame, key: list[str], weights: list[Column], *more: Column) -> DataFrame:
+    """Each key's summed `weights` and weighted mean `returns`, day by day."""
+    totals = [F.sum(weight) for weight in weights]
+    gains = [F.sum(weight * F.get("returns", at)) for at, weight in enumerate(weights)]
+    means = [gain / total for gain, total in zip(gains, totals)]
+    sums = F.array(*totals).alias("weights"), F.array(*means).alias("returns")
+    return rows.groupBy(*key).agg(*sums, *more)

@@ -1,5 +1,8 @@
 """Drift from target weights and the split of active returns, worked by hand."""
 
+import pytest
+
+from plumbline.operators.benchmarks import active_return
 from plumbline.operators.benchmarks.active_return import active_return_attribution
 from plumbline.operators.benchmarks.targets import target_weight_drift
 from tests.builders import AS_OF, NAN, day
@@ -83,6 +86,52 @@ def test_attribution_shuffles_months_and_not_days(spark, tmp_path):
     assert n_rows < n_members * n_days / 4
 
 
+def test_the_sectors_of_a_month_are_not_shuffled_again(spark, tmp_path):
+    n_members = 4_000
+    members = spark.range(n_members).selectExpr(
+        "string(id DIV 20) benchmark_id",
+        "string(id % 20) ticker",
+        "string(id % 20) sector",
+        "1d weight",
+        "DATE '2025-12-01' as_of_date",
+        "date(NULL) next_rebalance_date",
+    )
+    prices = spark.range(40).selectExpr(
+        "string(id % 20) ticker",
+        "DATE '2025-12-01' + int(id DIV 20) trade_date",
+        "2 + sin(id) adjusted_close",
+        "1d fx_rate_to_usd",
+        "'B' vendor_batch_id",
+    )
+
+    def work() -> None:
+        assert len(rows_of(active_return_attribution(members, prices, AS_OF, "0"))) == 199 * 20
+
+    # Members are made distinct and meet their benchmark's month; the small prices are broadcast.
+    n_rows, _ = shuffled(spark, work, tmp_path)
+    assert n_rows < 2.5 * n_members
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 5, 100])
+def test_large_benchmarks_and_odd_members_give_the_same_effects(table, monkeypatch, rows_per_task):
+    monkeypatch.setattr(active_return, "ROWS_PER_TASK", rows_per_task)
+    moves = {"chip": 0.10, "code": 0.02, "corn": -0.04, "coal": 0.05}
+    closes = [(name, JANUARY, 1.0) for name in moves]
+    closes += [(name, FEBRUARY, 1 + move) for name, move in moves.items()]
+    held = [("ALL", "chip", 1, "Tech"), ("ALL", "code", 1, "Tech"), ("ALL", "corn", 2, "Food")] * 2
+    held += [("FUND", "chip", 3, "Tech"), ("FUND", "coal", 1, None), ("FUND", "corn", None, "Food")]
+    held += [("FUND", None, 1, "Tech"), (None, "chip", 1, "Tech")]
+    members = ((JANUARY, *row) for row in held)
+    found = active_return_attribution(
+        table("benchmark_constituents", "as_of_date benchmark_id ticker weight sector", *members),
+        table("prices_snapshots", "ticker trade_date adjusted_close", *closes),
+        AS_OF,
+        "ALL",
+    )
+    expected = [("Tech", 0.25 * 0.05, 0.75 * 0.04), ("Food", 0.5 * 0.05, 0), ("Unknown", 0, 0.01)]
+    assert_rows(rows_of(found, "sector", "allocation", "selection"), expected)
+
+
 def test_an_all_world_list_is_compared_across_tasks(spark, tmp_path):
     rows = spark.range(200_000).selectExpr("'ALL' benchmark_id", "string(id) ticker")
     members = rows.selectExpr("*", "DATE '2025-02-01' as_of_date", "2d weight")
