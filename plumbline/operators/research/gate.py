gated_returns_publish_run: drop unlisted benchmarks before shuffling

Symptom: Each run shuffled the whole feed twice, to pick each day's revision and to find each benchmark's last day, and only then dropped the benchmarks that no asset class lists.
Evidence: On 3 executors, with 1,132,981 rows read, the four runs wrote and read 25 MB of shuffle in 1,386,525 rows; the largest task held 68 MB.
Fix: The feed is filtered to listed benchmarks at the scan whenever Spark would broadcast the list anyway; a larger list keeps the former plan, and copies and revisions still collapse in each task first.
Effect: at 1 GB of input CPU 744 -> 622 s, shuffle 2.89 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 337 -> 269 MB; at 6 GB of input CPU 3040 -> 2530 s, shuffle 17.76 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.94 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 776 -> 877 MB; with hot keys, at 1 GB of input CPU 743 -> 664 s, shuffle 2.89 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 337 -> 269 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numeric import is_extreme
 from plumbline.operators.returns import latest_values
+from plumbline.session import fits_broadcast
 from plumbline.settings import GateSettings
 
 PUBLISHED = "published"
@@ -23,7 +24,10 @@ def class_loads(returns: DataFrame, universe: DataFrame, as_of: date) -> DataFra
     """
     members = universe.groupBy("asset_class", "benchmark_id")
     members = members.agg(F.min("max_lag_days").alias("max_lag_days"))
-    known = returns.where(F.col("trade_date") <= as_of)
+    known, listed = returns.where(F.col("trade_date") <= as_of), universe.select("benchmark_id")
+    # Unlisted benchmarks are left out before both shuffles, unless that would take another one.
+    if fits_broadcast(listed):
+        known = known.join(listed, "benchmark_id", "left_semi")
     last_date = F.max("trade_date").over(Window.partitionBy("benchmark_id"))
     lags = F.datediff(F.lit(as_of), "trade_date") > F.col("max_lag_days")
     return (

@@ -1,10 +1,18 @@
 """Publishing behind the quality gate."""
 
+import pytest
+
 from plumbline.plans.gated_publishing import live_returns, publish_gated_returns
 from plumbline.sources.warehouse import Warehouse
 from tests.builders import AS_OF, NAN, day, days_until, write_tables
 from tests.comparison import assert_rows, rows_of
-from tests.plans import rows_scanned, stopped_before_writing
+from tests.plans import (
+    most_rows_in_a_task,
+    rows_scanned,
+    session_settings,
+    shuffled,
+    stopped_before_writing,
+)
 
 LATER = day("2026-01-01")
 
@@ -76,3 +84,33 @@ def test_the_checks_need_no_scan_of_their_own(spark, tmp_path):
         assert rows_of(verdicts, "n_bad", "live_rows") == [(10_000, 0)]
 
     assert 10_000 <= rows_scanned(spark, work, tmp_path / "log") < 10_010
+
+
+def test_unlisted_benchmarks_are_not_shuffled(spark, tmp_path):
+    returns = series("a", [0.0] * 100) + series("unlisted", [0.0] * 5_000)
+    entries = universe({"one": "a"})
+    folder = write_tables(tmp_path, benchmark_returns=returns, benchmark_universe=entries)
+
+    def work() -> None:
+        verdicts = publish_gated_returns(Warehouse(spark, folder), AS_OF, folder)
+        assert rows_of(verdicts, "n_rows", "live_rows") == [(100, 100)]
+
+    n_rows, _ = shuffled(spark, work, tmp_path / "log")
+    assert n_rows < 250
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_copies_revisions_and_null_ids_change_no_load(spark, tmp_path, threshold):
+    (row,) = series("a", [0.1])
+    revised = row | {"total_return_local": None, "vendor_batch_id": "B"}
+    returns = [row, revised] * 2_000 + [row | {"benchmark_id": None}, row | {"trade_date": None}]
+    entries = universe({"one": "aa", "two": "a", "none": ""})
+    folder = write_tables(tmp_path, benchmark_returns=returns, benchmark_universe=entries)
+
+    def work() -> None:
+        verdicts = publish_gated_returns(Warehouse(spark, folder), AS_OF, folder)
+        expected = [("one", 1, 1, 0.5), ("two", 1, 1, 1.0), ("none", 0, 0, 1.0)]
+        assert_rows(rows_of(verdicts, "asset_class", "n_rows", "n_bad", "coverage"), expected)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert most_rows_in_a_task(spark, work, tmp_path / "log") < 20
